@@ -1,0 +1,51 @@
+"""Replacing some partitions of a table in a way that survives a stop at any point.
+
+Spark swaps partitions one by one, deleting each before it renames the new one in. A run that
+dies in between has lost stored rows that no input can give back. So new content that carries
+stored rows over is first saved inside the table's folder, and the next run finishes the swap.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from tripmill.sources.filesystem import StoragePath, temporary_folder
+from tripmill.tables.catalog import Table
+
+log = logging.getLogger(__name__)
+
+_PENDING = "_pending"
+_SAVED = "_SAVED"
+_APPLIED = "_APPLIED"
+
+
+def overwrite_partitions(table: Table, rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of the partitions they fall into.
+
+    For rows that a rerun can derive again without the table. Otherwise use :func:`rewrite_partitions`.
+    """
+    table.insert(table.require_layout().distribute(table.in_column_order(rows)), overwrite=True)
+
+
+def rewrite_partitions(table: Table, rows: DataFrame) -> None:
+    """As :func:`overwrite_partitions`, for rows that depend on what the table holds."""
+    layout = table.require_layout()
+    with temporary_folder(table.location / _PENDING, "rewrite", keep_on_error=True) as saved:
+        layout.cluster(layout.distribute(table.in_column_order(rows))).write.parquet(str(saved))
+        (saved / _SAVED).touch()
+        _apply(table, saved)
+
+
+def finish_stopped_rewrite(table: Table) -> None:
+    """Complete a rewrite that an earlier run saved but did not get through. Call before reading to write."""
+    for saved in (table.location / _PENDING).children():
+        if (saved / _SAVED).exists():
+            log.warning("finishing a stopped rewrite of %s; %s is not needed afterwards", table, saved)
+            _apply(table, saved)
+
+
+def _apply(table: Table, saved: StoragePath) -> None:
+    table.insert(table.spark.read.schema(table.scan().schema).parquet(str(saved)), overwrite=True)
+    (saved / _SAVED).move_to(saved / _APPLIED)
