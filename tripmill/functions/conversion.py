@@ -42,12 +42,12 @@ def parse_timestamp(text: str) -> str:
 
 
 def parse_value(text: str, target: str) -> str:
-    """One value of a CSV line as the ``target`` type; null if it is written wrongly or out of range.
+    """One value of a CSV line as the ``target`` type; null if it is empty, miswritten or out of range.
 
     An integer is any whole number (``2.0``); decimals round half away from zero.
     """
     if target == "string":
-        return text
+        return f"nullif({text}, '')"
     if target == "timestamp_ntz":
         return parse_timestamp(text)
     if target == "bigint":

@@ -10,7 +10,7 @@ from tripmill.functions.quoting import literal
 from tripmill.functions.times import within
 from tripmill.operators.filters import filter_interval
 from tripmill.periods import Interval
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 RECENT_DAYS = 28
 
@@ -25,7 +25,7 @@ def daily_demand_forecast(report: DataFrame, history: Interval, horizon: Interva
     forecast moves it towards the level of the last four weeks, taken as a median so that one
     freak day does not count. ``actual_trips`` comes from the daily ``report`` and plays no part.
     """
-    report = checkpointed(report.select("taxi_type", "trip_date", "trip_count"))
+    report = materialized(report.select("taxi_type", "trip_date", "trip_count"))
     last_day = (horizon.end - timedelta.resolution).date()
     calendar = (
         filter_interval(report, "trip_date", history)

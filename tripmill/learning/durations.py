@@ -17,7 +17,7 @@ from tripmill.functions.quoting import literal
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.joins import join_lookup
 from tripmill.reports.trips import IMPLAUSIBLE_MILES
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 PLAUSIBLE_TRIP = f"trip_distance > 0 AND trip_distance < {IMPLAUSIBLE_MILES} AND trip_duration_minutes BETWEEN 1 AND 180"
 
@@ -44,7 +44,7 @@ class DurationModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
         """Learn from plausible trips, which are read once."""
-        cells = checkpointed(
+        cells = materialized(
             summarize(
                 trips,
                 _LEVELS,
@@ -59,7 +59,7 @@ class DurationModel:
         effects = {}
         for name, (_, prior_trips) in _FACTORS.items():
             unexplained = f"sum(log_paces - trips * _log_pace) / (sum(trips) + {prior_trips})"
-            effects[name] = checkpointed(summarize(cells, [f"_{name} AS level"], effect=unexplained))
+            effects[name] = materialized(summarize(cells, [f"_{name} AS level"], effect=unexplained))
             cells = _with_effect(cells, name, effects[name])
         return cls(log_pace, minutes_per_mile, effects)
 

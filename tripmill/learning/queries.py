@@ -13,7 +13,7 @@ from tripmill.learning.evaluation import report_held_out_error
 from tripmill.models.derived import TripData
 from tripmill.models.interval import daily_report
 from tripmill.periods import Interval
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 TRAINING_ENDS = datetime(2020, 1, 1)
 DEMAND_HISTORY = Interval.of_months("2024-10", "2025-02")
@@ -30,7 +30,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and predicted minutes of the trips from 2020 on, learnt from the earlier ones."""
     reported = "service_type vendor_id pickup_datetime pickup_location_id trip_duration_minutes".split()
     fact = TripData(spark, data_dir).fact(*reported, "dropoff_location_id", "trip_distance")
-    trips = checkpointed(fact.where(PLAUSIBLE_TRIP))
+    trips = materialized(fact.where(PLAUSIBLE_TRIP))
     model = DurationModel.fit(trips.where(f"pickup_datetime < {literal(TRAINING_ENDS)}"))
     predicted = model.predict(trips.where(f"pickup_datetime >= {literal(TRAINING_ENDS)}"))
     report_held_out_error(predicted, "trip_duration_minutes", "predicted_minutes", "baseline_minutes")

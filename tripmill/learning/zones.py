@@ -10,7 +10,7 @@ from tripmill.errors import JobError
 from tripmill.models.mart import with_zones
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.pagerank import pagerank
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 HOURS = range(24)
 
@@ -21,7 +21,7 @@ _KMEANS_MAX_ITERATIONS = 500
 def zone_flow_rank(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Every zone's trips out and in, and its PageRank in the network of trips between known zones."""
     routes = summarize(fact, ["pickup_location_id", "dropoff_location_id"], weight="count(*)")
-    edges = checkpointed(
+    edges = materialized(
         with_zones(routes, zones, columns=[], how="inner").toDF("source", "target", "weight")
     )
     volumes = summarize(
@@ -59,7 +59,7 @@ def zone_demand_clusters(fact: DataFrame, zones: DataFrame, k: int = 4) -> DataF
     There are fewer clusters only if there are fewer different profiles. They are numbered from 0,
     in the order of their least location.
     """
-    profiles = checkpointed(demand_profiles(fact, zones))
+    profiles = materialized(demand_profiles(fact, zones))
     assigned = _assign_clusters(profiles, min(k, profiles.select("profile").distinct().count()))
     centres = summarize(
         assigned,

@@ -68,11 +68,18 @@ class TripData:
         return under_staged_names(self[f"{service}_parquet_trips"], service)
 
     def land_csv_files(
-        self, warehouse: Warehouse, services: Sequence[str] = TAXI_SERVICES, gzip: bool = False
+        self,
+        warehouse: Warehouse,
+        services: Sequence[str] = TAXI_SERVICES,
+        months: Interval | None = None,
+        gzip: bool = False,
     ) -> LandingArea:
         """Land the services' monthly CSV files, which the folder holds as tables of headers and lines."""
         landing = LandingArea(self.spark, warehouse.folder("landing"))
-        landing.land_lines(self["trip_csv_files"].where(one_of("taxi_type", services)), self["trip_csv_lines"], gzip)
+        files = self["trip_csv_files"].where(one_of("taxi_type", services))
+        if months is not None:
+            files = files.where(one_of("file_month", months.months()))
+        landing.land_lines(files, self["trip_csv_lines"], gzip)
         return landing
 
     def zones(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.joins import join_lookup
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 # A remainder of at most this many edges is not worth further Spark jobs.
 MAX_REMAINDER_EDGES = 10_000
@@ -36,19 +36,19 @@ def connected_components(links: DataFrame, max_remainder_edges: int = MAX_REMAIN
     labels = _label_remainder(edges)
     for step in reversed(steps):
         followed = join_lookup(step, labels, ("component", "node"), {"later": "component"})
-        labels = checkpointed(followed.selectExpr("node", "coalesce(later, component) AS component"))
+        labels = materialized(followed.selectExpr("node", "coalesce(later, component) AS component"))
     return labels
 
 
 def _simplified(links: DataFrame) -> DataFrame:
     pairs = links.toDF("x", "y").where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-    return checkpointed(pairs.distinct())
+    return materialized(pairs.distinct())
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
     choice = f"min(struct(xxhash64({seed}, candidate), candidate)).candidate"
-    return checkpointed(summarize(candidates, ["node"], component=choice))
+    return materialized(summarize(candidates, ["node"], component=choice))
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:

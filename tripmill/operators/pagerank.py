@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from tripmill.functions.quoting import literal
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.joins import join_summary
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 # Up to this many nodes, the summed edges fit a matrix of 8 MB, which is solved outright.
 MAX_DENSE_NODES = 1_000
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_WRITE = 4
 
 
 def pagerank(
@@ -54,19 +54,19 @@ def _solve(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _iterate(nodes: DataFrame, size: int, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    moves = checkpointed(
+    moves = materialized(
         join_summary(edges, ["source"], "true", leaving="sum(weight)").selectExpr(
             "source AS node", "target", f"{literal(damping)} * weight / leaving AS chance"
         )
     )
     starts = nodes.selectExpr("node", "1D AS visits")
     visits, total = starts, float(size)
-    decay = damping**_STEPS_PER_CHECKPOINT
+    decay = damping**_STEPS_PER_WRITE
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_WRITE):
             arrivals = moves.join(visits, "node").selectExpr("target AS node", "chance * visits AS visits")
             visits = summarize(starts.unionByName(arrivals), ["node"], visits="sum(visits)")
-        visits = checkpointed(visits)
+        visits = materialized(visits)
         before, total = total, visits.selectExpr("sum(visits)").first()[0]
         # Visits only grow, by at most ``decay`` times the last gain, which bounds what is still missing.
         if 2 * (total - before) * decay / (1 - decay) <= tolerance * total:

@@ -13,7 +13,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tripmill.errors import JobError, MalformedFileError
-from tripmill.functions.quoting import literal
+from tripmill.functions.quoting import literal, one_of
+from tripmill.functions.times import file_month
 from tripmill.models.interval import daily_report, read_harmonized, staging_trips
 from tripmill.periods import Interval
 from tripmill.quality.checks import CheckReport
@@ -60,15 +61,17 @@ class IntervalJob:
         A missing or malformed file raises before any table changes. ``full_refresh`` discards what
         both trip tables held. ``extracted_at`` defaults to the current UTC time.
         """
-        parsed = read_harmonized(self.landing, monthly_files(services, interval, GZIP_CSV))
-        if problems := parsed.report_problems():
-            raise MalformedFileError("; ".join(problems.values()))
-        extracts = _as_extracts(parsed.rows(), extracted_at)
+        with read_harmonized(self.landing, monthly_files(services, interval, GZIP_CSV)).cached() as parsed:
+            if problems := parsed.report_problems():
+                raise MalformedFileError("; ".join(problems.values()))
+            extracts = _as_extracts(parsed.rows(), extracted_at)
+            if full_refresh:
+                self.ingested.replace(extracts, self._layout, INGESTED_TRIPS)
+            else:
+                self.ingested.append(extracts)
         if full_refresh:
-            self.ingested.replace(extracts, self._layout, INGESTED_TRIPS)
             self.staged.replace(self._restaged(interval), self._layout, STAGED_TRIPS)
         else:
-            self.ingested.append(extracts)
             replace_interval(self.staged, self._restaged(interval), interval)
         return INTERVAL_CHECKS.run(checked_models(self.staged.read(interval), self.payments.read()))
 
@@ -95,13 +98,13 @@ class IntervalJob:
         wanted = [MonthlyFile(month, service, GZIP_CSV) for month in months for service in services]
         landed = [file for file in wanted if self.landing.has(file)]
         problems = {file.name: f"{file.name}: not landed" for file in wanted if file not in landed}
-        problems |= read_harmonized(self.landing, landed).report_problems()
-        refused = {file.month for file in wanted if file.name in problems}
+        with read_harmonized(self.landing, landed).cached() as parsed:
+            problems |= parsed.report_problems()
+            refused = {file.month for file in wanted if file.name in problems}
+            accepted = parsed.rows().where(f"NOT {one_of(file_month('filename'), refused)}")
+            self.ingested.create_if_absent(INGESTED_TRIPS, self._layout).append(_as_extracts(accepted, extracted_at))
         if problems:
             log.warning("refused the months of %s", ", ".join(problems))
-        accepted = read_harmonized(self.landing, [file for file in wanted if file.month not in refused])
-        self.ingested.create_if_absent(INGESTED_TRIPS, self._layout)
-        self.ingested.append(_as_extracts(accepted.rows(), extracted_at))
         return problems
 
     def _restaged(self, interval: Interval) -> DataFrame:

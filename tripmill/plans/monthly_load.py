@@ -8,17 +8,16 @@ stored once. A file with a malformed line is refused whole.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tripmill.errors import MalformedFileError
-from tripmill.functions.keys import joined_text, row_hash
+from tripmill.functions.keys import row_hash
 from tripmill.functions.quoting import one_of
-from tripmill.functions.times import file_month
+from tripmill.functions.times import day_of, file_month
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import literal_rows, tag, union_all
 from tripmill.operators.joins import keep_least
@@ -30,7 +29,7 @@ from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, MonthlyFile, month_grid, monthly_files
 from tripmill.tables.catalog import Namespace, Table
 from tripmill.tables.incremental import merge_insert_only
-from tripmill.tables.layout import Layout
+from tripmill.tables.layout import Layout, Partition
 
 log = logging.getLogger(__name__)
 
@@ -91,14 +90,10 @@ class MonthlyLoad:
 
     def load_lines(self, service: str, lines: DataFrame) -> list[FileOutcome]:
         """Check the lines of whole files, then merge those of the well-formed files."""
-        layout = CSV_LAYOUTS[service]
-        hashed = ["vendorid", *TIME_COLUMNS[service], "pulocationid", "dolocationid"]
-        parsed = parse_by_position(lines, layout)
-        files = parsed.file_summary(days=_days_spelled_in(hashed)).collect()
-        good = {file.filename: file.days for file in files if not file.malformed_lines}
-        if good:
-            rows = parsed.rows().where(one_of("filename", good))
-            self._merge(service, rows.selectExpr("*", f"{row_hash(hashed)} AS unique_row_id"), good)
+        with parse_by_position(lines, CSV_LAYOUTS[service]).cached() as parsed:
+            files = parsed.file_summary(**_search_hints(service)).collect()
+            if sound := [file for file in files if not file.malformed_lines]:
+                self._merge(service, parsed.rows(), sound)
         return [
             FileOutcome(file.filename, FAILED, file.lines_read, describe_problem(file))
             if file.malformed_lines
@@ -153,19 +148,30 @@ class MonthlyLoad:
         found = {outcome.filename: outcome for outcome in self.load_lines(service, self.landing.read_lines(files))}
         return [found.get(file.name, FileOutcome(file.name, LOADED, 0)) for file in files]
 
-    def _merge(self, service: str, rows: DataFrame, days_by_file: Mapping[str, Sequence[date]]) -> None:
-        if len(days_by_file) > 1:
+    def _merge(self, service: str, rows: DataFrame, files: Sequence[Row]) -> None:
+        hashed = ["vendorid", *TIME_COLUMNS[service], "pulocationid", "dolocationid"]
+        rows = rows.where(one_of("filename", [file.filename for file in files]))
+        rows = rows.selectExpr("*", f"{row_hash(hashed)} AS unique_row_id")
+        if len(files) > 1:
             rows = keep_least(rows, ["unique_row_id"], file_month("filename"))
-        days = {None}.union(*days_by_file.values())
-        merge_insert_only(self.table(service), rows, ["unique_row_id"], search_in=days)
+        merge_insert_only(self.table(service), rows, ["unique_row_id"], _days_to_search(files))
+
+
+def _search_hints(service: str) -> dict[str, str]:
+    """The aggregates of a file from which :func:`_days_to_search` works."""
+    pickups, dropoffs = (f"collect_set({day_of(time)})" for time in TIME_COLUMNS[service])
+    return {
+        "days": f"array_union({pickups}, {dropoffs})",
+        "ids_spell_times": "bool_or(contains(concat_ws('', vendorid, pulocationid, dolocationid), ':'))",
+    }
 
 
-def _days_spelled_in(hashed: Sequence[str]) -> str:
-    """SQL aggregate for all dates that occur in the rows' hashed text.
+def _days_to_search(files: Sequence[Row]) -> set[Partition] | None:
+    """The partitions that can hold a row with the hash of one of the files' rows; ``None`` for all.
 
-    A stored row with the same hash has its pickup in that text or none at all, so only those days
-    need to be searched. The rows' own pickup days would not do: without separators, a lone dropoff
-    hashes like a lone pickup.
+    Such a row has no pickup, or one that occurs in the hashed text. As that has no separators, it
+    may be the new row's dropoff, or even be spelt by a text id that looks like a time.
     """
-    dates = f"regexp_extract_all({joined_text(hashed)}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}) ')"
-    return f"transform(array_distinct(flatten(collect_set({dates}))), day -> TRY_CAST(day AS DATE))"
+    if any(file.ids_spell_times for file in files):
+        return None
+    return {None}.union(*(file.days for file in files))

@@ -82,7 +82,7 @@ def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after a full refresh of the interval job for January 2019; empty if the run fails."""
     data = TripData(spark, data_dir)
-    job = _interval_job(data).prepare(data["payment_lookup"])
+    job = _interval_job(data, JANUARY_2019).prepare(data["payment_lookup"])
     try:
         job.run(JANUARY_2019, full_refresh=True)
     except JobError as error:
@@ -168,6 +168,6 @@ def _refresh_fact_twice(spark: SparkSession, data_dir: str, lookback: timedelta)
     return refresh_fact(fact, data.fact(), lookback=lookback).read()
 
 
-def _interval_job(data: TripData) -> IntervalJob:
+def _interval_job(data: TripData, months: Interval | None = None) -> IntervalJob:
     warehouse = Warehouse.scratch(data.spark)
-    return IntervalJob(data.land_csv_files(warehouse, gzip=True), warehouse.namespace("trips"))
+    return IntervalJob(data.land_csv_files(warehouse, months=months, gzip=True), warehouse.namespace("trips"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from tripmill.functions.conversion import lenient_cast
-from tripmill.functions.keys import row_hash, to_whole_second_text
+from tripmill.functions.keys import joined_text, row_hash, to_whole_second_text
 from tripmill.functions.quoting import identifier, literal
 from tripmill.functions.times import day_of, file_month, month_of, within
 from tripmill.models.interval import REQUIRED_AMOUNTS, valid_copies
@@ -16,9 +16,11 @@ from tripmill.models.mart import TRIP_KEY
 from tripmill.operators.aggregates import as_rows, summarize
 from tripmill.operators.columns import literal_rows, union_by_name
 from tripmill.operators.filters import filter_not_null, valid_amounts
+from tripmill.operators.joins import semi_join
 from tripmill.operators.ranking import dedup_latest
 from tripmill.periods import Interval
 from tripmill.schemas import DATE, TIME, declare
+from tripmill.session import materialized
 
 # What tells one raw record from another when monthly files are merged.
 RECORD_KEY = ("vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id")
@@ -53,10 +55,16 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
 
 
 def row_hash_collisions(trips: DataFrame) -> DataFrame:
-    """The row hashes that stand for more than one record, so that a merge by hash would skip real trips."""
+    """The row hashes that stand for more than one record, so that a merge by hash would skip real trips.
+
+    Nearly all hashed texts occur once. A narrow first pass finds the others, and only their rows
+    go through the costly distinct counts.
+    """
     hashed = [to_whole_second_text(name) if name.endswith("datetime") else name for name in RECORD_KEY]
+    trips = trips.selectExpr("*", f"xxhash64(taxi_type, {joined_text(hashed)}) AS fingerprint")
+    repeated = materialized(summarize(trips, ["fingerprint"], rows="count(*)").where("rows > 1"))
     return summarize(
-        trips,
+        semi_join(trips, repeated, ["fingerprint"]),
         ["taxi_type", f"{row_hash(hashed)} AS unique_row_id"],
         distinct_keys=f"count(DISTINCT struct({', '.join(RECORD_KEY)}))",
         row_count="count(*)",

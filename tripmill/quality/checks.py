@@ -161,6 +161,10 @@ class CheckResult(NamedTuple):
         verdict = "passed" if self.passed else f"failed {self.failures} times"
         return f"{self.check_name} on {self.model}.{self.column_name} {verdict}"
 
+    def log(self) -> None:
+        """Log the verdict, as a warning if the check failed."""
+        log.log(logging.INFO if self.passed else logging.WARNING, "%s", self)
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -188,7 +192,7 @@ class Suite:
             results = store.replace(results).read()
         report = CheckReport(self, models, sorted(CheckResult(*row) for row in results.collect()))
         for result in report.results:
-            log.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
+            result.log()
         return report
 
 

@@ -10,7 +10,7 @@ from tripmill.operators.components import connected_components
 from tripmill.operators.filters import filter_not_null
 from tripmill.operators.joins import join_summary
 from tripmill.quality.accounting import RECORD_KEY
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 _METER = ["service_type", "vendor_id"]
 _START = ["pickup_datetime", "pickup_location_id", *_METER]
@@ -24,7 +24,7 @@ def duplicate_trip_clusters(trips: DataFrame) -> DataFrame:
     the ends that several starts share give edges. Each such start is tied to the least of them
     rather than to all, which keeps a crowded end linear in its size.
     """
-    records = checkpointed(
+    records = materialized(
         summarize(filter_not_null(trips, RECORD_KEY), ["service_type", *RECORD_KEY], copies="count(*)")
     ).selectExpr("*", f"{joined_text(_START, '|')} AS node")
 

@@ -16,9 +16,19 @@ from tripmill.operators.columns import literal_rows, tag, union_all
 from tripmill.plans.interval_job import checked_models
 from tripmill.plans.mart_build import refresh_fact
 from tripmill.quality import accounting, duplicates, suites
-from tripmill.quality.checks import Models, RowCheck, Suite, accepted_values, relationships, unique, violating_values
+from tripmill.quality.checks import (
+    CheckResult,
+    Models,
+    RowCheck,
+    Suite,
+    accepted_values,
+    relationships,
+    unique,
+    violating_values,
+)
 from tripmill.quality.contract import compare_schemas
 from tripmill.schemas import ALL_SERVICES, BOOLEAN, FACT_TRIPS, TEXT, declare
+from tripmill.session import materialized
 from tripmill.tables.catalog import Namespace
 
 log = logging.getLogger(__name__)
@@ -85,8 +95,10 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip keys that several raw rows share, with how many rows and files."""
     check = unique("service_type", "vendor_id", "pickup_datetime", "pickup_location_id")
     trips = TripData(spark, data_dir).raw_trips(*check.columns, "source_file")
-    Suite({"trips": [check]}).run({"trips": trips})
-    return check.violations(trips, {}, file_count="count(DISTINCT source_file)")
+    repeated = materialized(check.violations(trips, {}, file_count="count(DISTINCT source_file)"))
+    failures = repeated.count()
+    CheckResult("trips", check.name, check.column, failures, passed=failures == 0).log()
+    return repeated
 
 
 def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:

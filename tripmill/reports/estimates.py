@@ -15,7 +15,7 @@ from tripmill.functions.times import month_of
 from tripmill.operators.aggregates import as_rows, summarize
 from tripmill.operators.filters import filter_not_null
 from tripmill.operators.joins import join_summary
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 _LOG2_BUCKETS = 14
@@ -65,7 +65,7 @@ def approx_quantiles(
         | {label: f"{name}.at[{index}]" for index, label in enumerate(quantiles)}
         for name in measures
     )
-    estimates = checkpointed(summarize(dated, keys, **sketches).selectExpr(*keys, per_measure).where("value_count > 0"))
+    estimates = materialized(summarize(dated, keys, **sketches).selectExpr(*keys, per_measure).where("value_count > 0"))
     if estimates.where(" OR ".join(f"abs({label}) >= {_EXACT_AS_DOUBLE}" for label in quantiles)).isEmpty():
         return estimates
     values = dated.selectExpr(*keys, as_rows({"measure": literal(name), "value": name} for name in measures))

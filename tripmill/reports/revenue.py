@@ -43,20 +43,15 @@ def top_zones_per_month(revenue: DataFrame, k: int = 5) -> DataFrame:
 
 def zone_revenue_growth(revenue: DataFrame) -> DataFrame:
     """Each zone's monthly revenue and trips beside those of exactly twelve months earlier."""
-    current = _dated_totals(revenue)
-    prior = current.selectExpr(
-        "pickup_zone",
-        "add_months(revenue_month, 12) AS revenue_month",
-        "service_type",
-        "revenue AS prior_revenue",
-        "trip_count AS prior_trip_count",
-    )
-    return current.join(prior, list(REVENUE_KEY), "left").selectExpr(
+    a_year_earlier = """OVER (
+        PARTITION BY pickup_zone, service_type
+        ORDER BY year(revenue_month) * 12 + month(revenue_month) RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"""
+    return _dated_totals(revenue).selectExpr(
         *REVENUE_KEY,
         "revenue",
-        "prior_revenue",
+        f"max(revenue) {a_year_earlier} AS prior_revenue",
         "trip_count",
-        "prior_trip_count",
+        f"max(trip_count) {a_year_earlier} AS prior_trip_count",
         f"{_ratio_to_positive('revenue', 'prior_revenue')} AS revenue_ratio",
     )
 

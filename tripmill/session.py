@@ -6,6 +6,7 @@ import atexit
 import re
 import shutil
 import tempfile
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -38,9 +39,16 @@ def tune(spark: SparkSession) -> SparkSession:
         # Late rows scatter a few bytes over many partitions. Opening the files is then the cost,
         # so such a write should not be folded into a single task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # A key with a third of all rows is less than five times the median if the partitions are few.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         # List partition folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
+    if runs_in_one_process(spark):
+        # Spark's sizes for splitting a hot partition suit a cluster. One machine seldom reaches them,
+        # and would wait for a single core.
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        defaults["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "16m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
@@ -65,15 +73,20 @@ def shared_folder(spark: SparkSession) -> str:
             raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tripmill-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them from there.
+
+    Parquet rather than ``checkpoint()``, because later steps can then prune its columns, and Spark
+    decides on a broadcast from its true size instead of from an estimate.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/step_{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

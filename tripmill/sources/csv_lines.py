@@ -9,8 +9,9 @@ values or one that :func:`tripmill.functions.conversion.parse_value` does not ac
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from tripmill.functions.conversion import parse_value
 from tripmill.functions.quoting import identifier, literal
 from tripmill.operators.aggregates import summarize
 from tripmill.schemas import INTEGER, TEXT, TIME
+from tripmill.session import cached
 
 log = logging.getLogger(__name__)
 
@@ -39,21 +41,26 @@ class ParsedLines:
     schema: StructType
     carried: Sequence[str]
 
+    @contextmanager
+    def cached(self) -> Iterator[ParsedLines]:
+        """Parse once for both checking and loading. Within the block, :meth:`rejects` is not available."""
+        with cached(self.frame.selectExpr(*self._columns, "_fault")) as values:
+            yield replace(self, frame=values)
+
     def rows(self) -> DataFrame:
         """One row per well-formed line: the schema's columns, then those that came with the line."""
-        return self.frame.where("_fault IS NULL").selectExpr(*map(identifier, [*self.schema.names, *self.carried]))
+        return self.frame.where("_fault IS NULL").selectExpr(*self._columns)
 
     def rejects(self) -> DataFrame:
         """One row per malformed line: the ``line``, its ``value_count``, and the first thing wrong with it."""
         reasons = [_BAD_VALUE_REASONS.get(field.dataType, _BAD_NUMBER) for field in self.schema]
-        texts = ", ".join(f"_text_{index}" for index in range(len(self.schema)))
         return self.frame.where("_fault IS NOT NULL").selectExpr(
             *map(identifier, self.carried),
             "line",
             "BIGINT(size(split(line, ','))) AS value_count",
             f"{self._at_fault(reasons, TOO_FEW_VALUES)} AS reason",
             f"{self._at_fault(self.schema.names, None)} AS bad_column",
-            f"get(array({texts}), _fault) AS bad_value",
+            "get(_texts, _fault) AS bad_value",
         )
 
     def file_summary(self, **measures: str) -> DataFrame:
@@ -76,6 +83,10 @@ class ParsedLines:
             log.warning("%s", problem)
         return problems
 
+    @property
+    def _columns(self) -> list[str]:
+        return [identifier(name) for name in (*self.schema.names, *self.carried)]
+
     @staticmethod
     def _at_fault(by_column: Sequence[str], if_short: str | None) -> str:
         return f"coalesce(get(array({', '.join(map(literal, by_column))}), _fault), {literal(if_short)})"
@@ -98,7 +109,8 @@ def quarantine(rejects: DataFrame, file_column: str, folder: str) -> None:
 
 def parse_by_position(lines: DataFrame, layout: StructType) -> ParsedLines:
     """Fill ``layout`` from the first values of each ``line``. Further values are ignored."""
-    return _parse(lines, layout, str(len(layout)), [str(index) for index in range(len(layout))])
+    split = lines.selectExpr("*", f"split(line, ',', {len(layout) + 1}) AS _texts")
+    return _parse(split.selectExpr("*", f"size(_texts) < {len(layout)} AS _short"), layout, lines.columns)
 
 
 def parse_by_header(lines: DataFrame, schema: StructType, headers: Mapping[str, Sequence[str]]) -> ParsedLines:
@@ -109,31 +121,38 @@ def parse_by_header(lines: DataFrame, schema: StructType, headers: Mapping[str,
     """
     layouts = []
     for filename, names in headers.items():
-        positions = [names.index(name) if name in names else -1 for name in schema.names]
-        layouts.append(f"{literal(filename)}, array({', '.join(map(str, [*positions, len(names)]))})")
-    located = lines.selectExpr("*", f"CAST(map({', '.join(layouts)}) AS MAP<STRING, ARRAY<INT>>)[filename] AS _at")
-    return _parse(located, schema, f"_at[{len(schema)}]", [f"_at[{index}]" for index in range(len(schema))])
+        positions = ", ".join(str(names.index(name) if name in names else -1) for name in schema.names)
+        layouts.append(f"{literal(filename)}, struct({len(names)}, array({positions}))")
+    by_file = f"CAST(map({', '.join(layouts)}) AS MAP<STRING, STRUCT<width: INT, positions: ARRAY<INT>>>)"
+    aligned = (
+        lines.selectExpr("*", f"{by_file}[filename] AS _layout")
+        .selectExpr("*", "split(line, ',', _layout.width + 1) AS _values")
+        .selectExpr(
+            "*",
+            "transform(_layout.positions, position -> get(_values, position)) AS _texts",
+            "size(_values) < _layout.width AS _short",
+        )
+    )
+    return _parse(aligned, schema, lines.columns)
 
 
-def _parse(lines: DataFrame, schema: StructType, width: str, positions: Sequence[str]) -> ParsedLines:
-    carried = [name for name in lines.columns if name not in ("line", "_at")]
-    texts = [f"nullif(get(_values, {position}), '') AS _text_{index}" for index, position in enumerate(positions)]
+def _parse(lines: DataFrame, schema: StructType, own_columns: Sequence[str]) -> ParsedLines:
+    """Type and judge lines that have their values, in schema order, in the array ``_texts``."""
+    texts = [f"_text_{index}" for index in range(len(schema))]
     typed = [
-        f"{parse_value(f'_text_{index}', field.dataType.simpleString())} AS {identifier(field.name)}"
-        for index, field in enumerate(schema)
+        f"{parse_value(text, field.dataType.simpleString())} AS {identifier(field.name)}"
+        for text, field in zip(texts, schema)
     ]
     bad_values = " ".join(
-        f"WHEN _text_{index} IS NOT NULL AND {identifier(field.name)} IS NULL THEN {index}"
+        f"WHEN {identifier(field.name)} IS NULL AND {texts[index]} != '' THEN {index}"
         for index, field in enumerate(schema)
         if field.dataType != TEXT
     )
     # The verdict passes through a generator, which filters cannot be pushed below. Otherwise a
     # filter on it would be rewritten to split and parse the line anew for every value.
-    fault = f"explode(array(CASE WHEN size(_values) < {width} THEN -1 {bad_values} END)) AS _fault"
     parsed = (
-        lines.selectExpr("*", f"split(line, ',', {width} + 1) AS _values")
-        .selectExpr("*", *texts)
+        lines.selectExpr("*", *(f"get(_texts, {index}) AS {text}" for index, text in enumerate(texts)))
         .selectExpr("*", *typed)
-        .selectExpr("*", fault)
+        .selectExpr("*", f"explode(array(CASE WHEN _short THEN -1 {bad_values} END)) AS _fault")
     )
-    return ParsedLines(parsed, schema, carried)
+    return ParsedLines(parsed, schema, [name for name in own_columns if name != "line"])

@@ -20,7 +20,9 @@ PARQUET = "parquet"
 _NAME = "([a-z]+)_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))[.]([A-Za-z0-9._-]+)"
 
 # SQL for the monthly file that a scanned row came from: the file itself, or the folder of its pieces.
-SCANNED_FILENAME = f"regexp_extract(substring_index(_metadata.file_path, '/', -2), '^(?:[^/]*/)?({_NAME})', 1)"
+SCANNED_FILENAME = """
+    IF(contains(_metadata.file_name, '_tripdata_'), _metadata.file_name,
+       substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1))"""
 
 
 @dataclass(frozen=True, order=True)

@@ -14,7 +14,7 @@ from tripmill.sources import csv_files, landing_reports
 from tripmill.sources.csv_inference import infer_columns
 from tripmill.sources.csv_lines import parse_by_position, quarantine
 from tripmill.sources.jdbc import SLICE_COLUMN, Database, with_slice_column
-from tripmill.session import checkpointed
+from tripmill.session import materialized
 from tripmill.tables.catalog import Warehouse
 
 AUDITED_YEAR = Interval.of_year(2019)
@@ -33,7 +33,7 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV line that would fail a monthly load, and why. The lines themselves go to quarantine."""
     data = TripData(spark, data_dir)
     lines = data["trip_csv_lines"].withColumnRenamed("line_text", "line").where("trim(line) != ''")
-    rejects = checkpointed(
+    rejects = materialized(
         columns.union_all(
             parse_by_position(lines.where(lines.source_file.startswith(f"{service}_")), layout).rejects()
             for service, layout in CSV_LAYOUTS.items()

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tripmill.plans.monthly_load import MonthlyLoad
+from tripmill.plans.monthly_load import FileOutcome, MonthlyLoad
 from tripmill.schemas import TAXI_SERVICES
 from tripmill.streaming.runner import catch_up
 
 
-def ingest_new_files(load: MonthlyLoad, checkpoint: str) -> None:
-    """Load the files that have landed since ``checkpoint`` last saw the folder, and return.
+def ingest_new_files(load: MonthlyLoad, checkpoint: str) -> list[FileOutcome]:
+    """Load the files that have landed since ``checkpoint`` last saw the folder, and return their outcomes.
 
     A malformed file is refused and entered in the load log; the others still load. Each service is
     a stream of its own, as each has its own layout and table.
     """
-    for service in TAXI_SERVICES:
+    outcomes = []
 
-        def handle(lines: DataFrame, service: str = service) -> None:
-            load.record(load.load_lines(service, lines))
+    def handle(service: str, lines: DataFrame) -> None:
+        of_batch = load.load_lines(service, lines)
+        load.record(of_batch)
+        outcomes.extend(of_batch)
 
-        catch_up(load.landing.stream_lines(service), f"{checkpoint}/{service}", handle)
+    for service in TAXI_SERVICES:
+        catch_up(load.landing.stream_lines(service), f"{checkpoint}/{service}", partial(handle, service))
+    return outcomes

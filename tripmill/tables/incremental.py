@@ -60,10 +60,9 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine)
     touched = layout.partitions_of(batch)
     shared = touched & table.partitions()
     contested = layout.partitions_of(semi_join(table.read_partitions(shared), batch, keys)) if shared else set()
-    if contested:
-        rewrite_partitions(table, combine(table.read_partitions(contested), layout.rows_in(batch, contested)))
+    _rewrite_contested(table, batch, combine, contested)
     if touched - contested:
-        table.append(combine(table.read_partitions([]), layout.rows_in(batch, touched - contested)))
+        table.append(combine(table.read_partitions([]), batch.where(layout.belongs_in(touched - contested))))
     return touched
 
 
@@ -73,7 +72,7 @@ def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     The batch must have one row per key, and the key must settle a row's partition.
     """
     with cached(batch):
-        merge(table, batch, keys, lambda stored, incoming: anti_join(stored, incoming, keys).unionByName(incoming))
+        merge(table, batch, keys, _incoming_wins(keys))
 
 
 def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None:
@@ -110,9 +109,10 @@ def high_water_mark(table: Table) -> datetime | None:
 def merge_above_mark(table: Table, rows: DataFrame, keys: Sequence[str], lookback: timedelta = timedelta()) -> None:
     """Upsert only the rows that lie strictly after the table's high-water mark less ``lookback``.
 
-    The bound is a constant, so it reaches the scans below ``rows``. A table without a mark takes
-    all rows in place of its own. The mark is noted on the table until the merge is through, as a
-    half-done merge may already have raised it beyond rows that are still missing.
+    The key must settle a row's time. Then only stored rows beyond the bound can be matched, and the
+    bound, a constant, reaches the scans below ``rows``. A table without a mark takes all rows in
+    place of its own. The mark is noted on the table until the merge is through, as a half-done
+    merge may already have raised it beyond rows that are still missing.
     """
     layout = table.require_layout()
     noted = table.properties().get(_MARK_IN_USE)
@@ -121,8 +121,11 @@ def merge_above_mark(table: Table, rows: DataFrame, keys: Sequence[str], lookbac
         table.replace(evolve_schema(table, rows), layout, table.read().schema)
         return
     table.set_property(_MARK_IN_USE, mark.isoformat())
-    recent = rows.where(f"{identifier(layout.time_column)} > {literal(mark - lookback)}")
-    merge_upsert(table, evolve_schema(table, recent), keys)
+    beyond = Interval(mark - lookback + timedelta.resolution, datetime.max)
+    batch = evolve_schema(table, rows.where(f"{identifier(layout.time_column)} >= {literal(beyond.start)}"))
+    contested = layout.partitions_of(table.read(beyond))
+    _rewrite_contested(table, batch, _incoming_wins(keys), contested)
+    table.append(batch.where(f"NOT {layout.belongs_in(contested)}"))
     table.set_property(_MARK_IN_USE, None)
 
 
@@ -136,3 +139,13 @@ def evolve_schema(table: Table, batch: DataFrame) -> DataFrame:
     batch = rename_columns(batch, {name: name for name in known.names})
     table.add_columns(field for field in batch.schema if field.name not in known.names)
     return table.in_column_order(safe_cast_columns(fill_missing_columns(batch, known), types_of(known)))
+
+
+def _incoming_wins(keys: Sequence[str]) -> Combine:
+    return lambda stored, incoming: anti_join(stored, incoming, keys).unionByName(incoming)
+
+
+def _rewrite_contested(table: Table, batch: DataFrame, combine: Combine, contested: set[Partition]) -> None:
+    if contested:
+        incoming = batch.where(table.require_layout().belongs_in(contested))
+        rewrite_partitions(table, combine(table.read_partitions(contested), incoming))

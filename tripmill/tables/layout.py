@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
 from typing import Literal
@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from tripmill.functions.quoting import identifier, literal, one_of
-from tripmill.functions.times import day_of, month_of
+from tripmill.functions.times import day_of, month_of, within
 from tripmill.periods import Interval, month_start
 
 Grain = Literal["day", "month"]
@@ -73,9 +73,16 @@ class Layout:
         """The partitions into which ``rows`` fall: at most one per calendar day, however many rows."""
         return {partition for (partition,) in rows.selectExpr(self.partition_value).distinct().collect()}
 
-    def rows_in(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
-        """Those of ``rows``, which are not stored yet, that belong in ``partitions``."""
-        return rows.where(one_of(self.partition_value, partitions))
+    def belongs_in(self, partitions: Collection[Partition]) -> str:
+        """A filter, never null, for rows that are not stored yet and would fall into ``partitions``."""
+        time = identifier(self.time_column)
+        days = sorted(day for day in partitions if day is not None)
+        cases = [f"{time} IS NULL"] if None in partitions else []
+        if days:
+            # The enclosing range adds nothing to the list, but a source scan can skip data by it.
+            enclosing = Interval(self.span(days[0]).start, self.span(days[-1]).end)
+            cases.append(f"{time} IS NOT NULL AND {within(time, enclosing)} AND {one_of(self.partition_value, days)}")
+        return f"({' OR '.join(cases) or 'false'})"
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and bring each partition's rows together.
