@@ -25,6 +25,7 @@ UNKNOWN_ZONE = "Unknown Zone"
 # Records that agree in these are the same trip. Pickup time leads because it alone decides
 # nearly every comparison of a sort.
 TRIP_KEY = ("pickup_datetime", "vendor_id", "pickup_location_id", "service_type")
+TRIP_ENDS = ("pickup", "dropoff")
 
 _RECORD_COLUMNS = [name for name in STAGED_COLUMNS if name not in TRIP_KEY]
 _LEADING_TIE_BREAKS = {"dropoff_datetime": "ASC", "total_amount": "DESC"}
@@ -106,18 +107,19 @@ def with_zones(
     trips: DataFrame,
     zones: DataFrame,
     columns: Sequence[str] = ("zone",),
-    ends: Sequence[str] = ("pickup", "dropoff"),
+    ends: Sequence[str] = TRIP_ENDS,
     how: JoinKind = "left",
 ) -> DataFrame:
     """Attach ``columns`` of the zone dimension for the trips' ``{end}_location_id``, as ``{end}_{column}``."""
     return join_roles(trips, zones, "location_id", {end: f"{end}_location_id" for end in ends}, columns, how)
 
 
-def fct_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def fct_trips(trips: DataFrame, zones: DataFrame, columns: Sequence[str] = FACT_TRIPS.names) -> DataFrame:
     """The trip fact: deduplicated trips with their duration and, where known, borough and zone at both ends."""
     duration = f"{duration_minutes('pickup_datetime', 'dropoff_datetime')} AS trip_duration_minutes"
-    columns = [duration if name == "trip_duration_minutes" else name for name in FACT_TRIPS.names]
-    return with_zones(trips, zones, ["borough", "zone"]).selectExpr(*columns)
+    ends = [end for end in TRIP_ENDS if f"{end}_borough" in columns or f"{end}_zone" in columns]
+    located = with_zones(trips, zones, ["borough", "zone"], ends)
+    return located.selectExpr(*(duration if name == "trip_duration_minutes" else name for name in columns))
 
 
 def monthly_zone_revenue(fact: DataFrame, measures: Iterable[str] = tuple(REVENUE_MEASURES)) -> DataFrame:

@@ -1,85 +1,86 @@
-"""Each model built from a data folder, published in a scratch warehouse as its job would, and read back."""
+"""Each\u2028model\u2028built\u2028from\u2028a\u2028data\u2028folder,\u2028published\u2028in\u2028a\u2028scratch\u2028warehouse\u2028as\u2028its\u2028job\u2028would,\u2028and\u2028read\u2028back."""
 
-from __future__ import annotations
+from\u2028__future__\u2028import\u2028annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028SparkSession
 
-from tripmill.models import interval, mart, staging
-from tripmill.models.derived import EXTRACTED_MONTHS, TripData
-from tripmill.plans.mart_build import refresh_fact
-from tripmill.quality.checks import Suite, primary_key
-from tripmill.schemas import STAGED_TRIPS
-from tripmill.tables.catalog import Namespace, Table
-from tripmill.tables.incremental import replace_interval
-from tripmill.tables.layout import Layout
+from\u2028tripmill.models\u2028import\u2028interval,\u2028mart,\u2028staging
+from\u2028tripmill.models.derived\u2028import\u2028EXTRACTED_MONTHS,\u2028TripData
+from\u2028tripmill.plans.mart_build\u2028import\u2028refresh_fact
+from\u2028tripmill.quality.checks\u2028import\u2028Suite,\u2028primary_key
+from\u2028tripmill.schemas\u2028import\u2028STAGED_TRIPS
+from\u2028tripmill.tables.catalog\u2028import\u2028Namespace,\u2028Table
+from\u2028tripmill.tables.incremental\u2028import\u2028replace_interval
+from\u2028tripmill.tables.layout\u2028import\u2028Layout
 
 
-def stg_green(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green trips with a vendor, under standard names, with garbled codes as null."""
-    namespace = Namespace.scratch(spark)
-    return staging.stg_green.publish(namespace, TripData(spark, data_dir).register(namespace, "green_tripdata")).read()
+def\u2028stg_green(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Green\u2028trips\u2028with\u2028a\u2028vendor,\u2028under\u2028standard\u2028names,\u2028with\u2028garbled\u2028codes\u2028as\u2028null."""
+\u2028\u2028\u2028\u2028namespace\u2028=\u2028Namespace.scratch(spark)
+\u2028\u2028\u2028\u2028return\u2028staging.stg_green.publish(namespace,\u2028TripData(spark,\u2028data_dir).register(namespace,\u2028"green_tripdata")).read()
 
 
-def stg_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow trips with a vendor, under standard names and strictly typed."""
-    namespace = Namespace.scratch(spark)
-    return staging.stg_yellow.publish(namespace, TripData(spark, data_dir).register(namespace, "yellow_tripdata")).read()
+def\u2028stg_yellow(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Yellow\u2028trips\u2028with\u2028a\u2028vendor,\u2028under\u2028standard\u2028names\u2028and\u2028strictly\u2028typed."""
+\u2028\u2028\u2028\u2028namespace\u2028=\u2028Namespace.scratch(spark)
+\u2028\u2028\u2028\u2028raw\u2028=\u2028TripData(spark,\u2028data_dir).register(namespace,\u2028"yellow_tripdata")
+\u2028\u2028\u2028\u2028return\u2028staging.stg_yellow.publish(namespace,\u2028raw).read()
 
 
-def stg_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For-hire trips with a dispatching base, under standard names."""
-    namespace = Namespace.scratch(spark)
-    return staging.stg_fhv.publish(namespace, TripData(spark, data_dir).register(namespace, "fhv_tripdata")).read()
+def\u2028stg_fhv(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""For-hire\u2028trips\u2028with\u2028a\u2028dispatching\u2028base,\u2028under\u2028standard\u2028names."""
+\u2028\u2028\u2028\u2028namespace\u2028=\u2028Namespace.scratch(spark)
+\u2028\u2028\u2028\u2028return\u2028staging.stg_fhv.publish(namespace,\u2028TripData(spark,\u2028data_dir).register(namespace,\u2028"fhv_tripdata")).read()
 
 
-def trips_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged green and yellow records in one schema, tagged by service."""
-    return _publish_unioned(TripData(spark, data_dir), Namespace.scratch(spark)).read()
+def\u2028trips_unioned(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028staged\u2028green\u2028and\u2028yellow\u2028records\u2028in\u2028one\u2028schema,\u2028tagged\u2028by\u2028service."""
+\u2028\u2028\u2028\u2028return\u2028_publish_unioned(TripData(spark,\u2028data_dir),\u2028Namespace.scratch(spark)).read()
 
 
-def trips_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per trip, with a stable id and a payment label."""
-    data, namespace = TripData(spark, data_dir), Namespace.scratch(spark)
-    payment_types = data.register(namespace, "payment_type_lookup")
-    return mart.trips_deduped.publish(namespace, _publish_unioned(data, namespace), payment_types).read()
+def\u2028trips_deduped(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""One\u2028record\u2028per\u2028trip,\u2028with\u2028a\u2028stable\u2028id\u2028and\u2028a\u2028payment\u2028label."""
+\u2028\u2028\u2028\u2028data,\u2028namespace\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Namespace.scratch(spark)
+\u2028\u2028\u2028\u2028payment_types\u2028=\u2028data.register(namespace,\u2028"payment_type_lookup")
+\u2028\u2028\u2028\u2028return\u2028mart.trips_deduped.publish(namespace,\u2028_publish_unioned(data,\u2028namespace),\u2028payment_types).read()
 
 
-def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone dimension, stored once its key has proved filled and unique."""
-    zones = TripData(spark, data_dir).zones()
-    Suite({"dim_zones": primary_key("location_id")}).run({"dim_zones": zones}).raise_if_failed()
-    return Namespace.scratch(spark).table("dim_zones").replace(zones).read()
+def\u2028dim_zones(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028zone\u2028dimension,\u2028stored\u2028once\u2028its\u2028key\u2028has\u2028proved\u2028filled\u2028and\u2028unique."""
+\u2028\u2028\u2028\u2028zones\u2028=\u2028TripData(spark,\u2028data_dir).zones()
+\u2028\u2028\u2028\u2028Suite({"dim_zones":\u2028primary_key("location_id")}).run({"dim_zones":\u2028zones}).raise_if_failed()
+\u2028\u2028\u2028\u2028return\u2028Namespace.scratch(spark).table("dim_zones").replace(zones).read()
 
 
-def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full build of the trip fact: every trip once, with its zones and duration."""
-    return refresh_fact(Namespace.scratch(spark).table("fct_trips"), TripData(spark, data_dir).fact()).read()
+def\u2028fct_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""A\u2028full\u2028build\u2028of\u2028the\u2028trip\u2028fact:\u2028every\u2028trip\u2028once,\u2028with\u2028its\u2028zones\u2028and\u2028duration."""
+\u2028\u2028\u2028\u2028return\u2028refresh_fact(Namespace.scratch(spark).table("fct_trips"),\u2028TripData(spark,\u2028data_dir).fact()).read()
 
 
-def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, trips and means per pickup zone, month and service."""
-    report = mart.monthly_zone_revenue(TripData(spark, data_dir).fact())
-    return Namespace.scratch(spark).table("monthly_zone_revenue").replace(report).read()
+def\u2028monthly_zone_revenue(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Revenue,\u2028trips\u2028and\u2028means\u2028per\u2028pickup\u2028zone,\u2028month\u2028and\u2028service."""
+\u2028\u2028\u2028\u2028report\u2028=\u2028mart.monthly_zone_revenue(TripData(spark,\u2028data_dir).fact())
+\u2028\u2028\u2028\u2028return\u2028Namespace.scratch(spark).table("monthly_zone_revenue").replace(report).read()
 
 
-def staging_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest copy of each valid record in the extraction log, with its payment name."""
-    return _store_staged(TripData(spark, data_dir), Namespace.scratch(spark)).read()
+def\u2028staging_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028newest\u2028copy\u2028of\u2028each\u2028valid\u2028record\u2028in\u2028the\u2028extraction\u2028log,\u2028with\u2028its\u2028payment\u2028name."""
+\u2028\u2028\u2028\u2028return\u2028_store_staged(TripData(spark,\u2028data_dir),\u2028Namespace.scratch(spark)).read()
 
 
-def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and mean fare per day and taxi type, as a view over the staged trips."""
-    namespace = Namespace.scratch(spark)
-    return interval.daily_report.publish(namespace, _store_staged(TripData(spark, data_dir), namespace)).read()
+def\u2028daily_report(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Trips\u2028and\u2028mean\u2028fare\u2028per\u2028day\u2028and\u2028taxi\u2028type,\u2028as\u2028a\u2028view\u2028over\u2028the\u2028staged\u2028trips."""
+\u2028\u2028\u2028\u2028namespace\u2028=\u2028Namespace.scratch(spark)
+\u2028\u2028\u2028\u2028return\u2028interval.daily_report.publish(namespace,\u2028_store_staged(TripData(spark,\u2028data_dir),\u2028namespace)).read()
 
 
-def _publish_unioned(data: TripData, namespace: Namespace) -> Table:
-    green = staging.stg_green.publish(namespace, data.register(namespace, "green_tripdata"))
-    yellow = staging.stg_yellow.publish(namespace, data.register(namespace, "yellow_tripdata"))
-    return mart.trips_unioned.publish(namespace, green, yellow)
+def\u2028_publish_unioned(data:\u2028TripData,\u2028namespace:\u2028Namespace)\u2028->\u2028Table:
+\u2028\u2028\u2028\u2028green\u2028=\u2028staging.stg_green.publish(namespace,\u2028data.register(namespace,\u2028"green_tripdata"))
+\u2028\u2028\u2028\u2028yellow\u2028=\u2028staging.stg_yellow.publish(namespace,\u2028data.register(namespace,\u2028"yellow_tripdata"))
+\u2028\u2028\u2028\u2028return\u2028mart.trips_unioned.publish(namespace,\u2028green,\u2028yellow)
 
 
-def _store_staged(data: TripData, namespace: Namespace) -> Table:
-    staged = namespace.table("staging_trips").create_if_absent(STAGED_TRIPS, Layout.by_pickup("month"))
-    replace_interval(staged, data.staged(), EXTRACTED_MONTHS)
-    return staged
+def\u2028_store_staged(data:\u2028TripData,\u2028namespace:\u2028Namespace)\u2028->\u2028Table:
+\u2028\u2028\u2028\u2028staged\u2028=\u2028namespace.table("staging_trips").create_if_absent(STAGED_TRIPS,\u2028Layout.by_pickup("month"))
+\u2028\u2028\u2028\u2028replace_interval(staged,\u2028data.staged(),\u2028EXTRACTED_MONTHS)
+\u2028\u2028\u2028\u2028return\u2028staged

@@ -1,173 +1,174 @@
-"""Each job run from end to end on a data folder, in a scratch warehouse."""
+"""Each\u2028job\u2028run\u2028from\u2028end\u2028to\u2028end\u2028on\u2028a\u2028data\u2028folder,\u2028in\u2028a\u2028scratch\u2028warehouse."""
 
-from __future__ import annotations
+from\u2028__future__\u2028import\u2028annotations
 
-import logging
-from datetime import datetime, timedelta
+import\u2028logging
+from\u2028datetime\u2028import\u2028datetime,\u2028timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028SparkSession
 
-from tripmill.errors import JobError, MalformedFileError
-from tripmill.functions.times import month_of
-from tripmill.models.derived import FILES_UP_TO_2019, TripData, files_up_to
-from tripmill.operators.aggregates import summarize
-from tripmill.operators.columns import rename_columns, tag, union_all, union_by_name
-from tripmill.operators.joins import join_lookup
-from tripmill.periods import Interval, month_start
-from tripmill.plans import seeds
-from tripmill.plans.database_load import TRIP_TABLE, ZONE_TABLE, load_database
-from tripmill.plans.fhv_load import fhv_load_report, load_fhv
-from tripmill.plans.interval_job import IntervalJob
-from tripmill.plans.mart_build import MART_SOURCES, MartBuild, build_mart, refresh_fact
-from tripmill.plans.monthly_load import MonthlyLoad
-from tripmill.plans.warehouse_load import load_warehouse
-from tripmill.sources.csv_files import write_csv
-from tripmill.sources.jdbc import SLICE_COLUMN, Database
-from tripmill.sources.landing import LandingArea
-from tripmill.tables.catalog import Namespace, Warehouse
+from\u2028tripmill.errors\u2028import\u2028JobError,\u2028MalformedFileError
+from\u2028tripmill.functions.times\u2028import\u2028month_of
+from\u2028tripmill.models.derived\u2028import\u2028FILES_UP_TO_2019,\u2028TripData,\u2028files_up_to
+from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
+from\u2028tripmill.operators.columns\u2028import\u2028rename_columns,\u2028tag,\u2028union_all,\u2028union_by_name
+from\u2028tripmill.operators.joins\u2028import\u2028join_lookup
+from\u2028tripmill.periods\u2028import\u2028Interval,\u2028month_start
+from\u2028tripmill.plans\u2028import\u2028seeds
+from\u2028tripmill.plans.database_load\u2028import\u2028TRIP_TABLE,\u2028ZONE_TABLE,\u2028load_database
+from\u2028tripmill.plans.fhv_load\u2028import\u2028fhv_load_report,\u2028load_fhv
+from\u2028tripmill.plans.interval_job\u2028import\u2028IntervalJob
+from\u2028tripmill.plans.mart_build\u2028import\u2028MART_SOURCES,\u2028MartBuild,\u2028build_mart,\u2028refresh_fact
+from\u2028tripmill.plans.monthly_load\u2028import\u2028MonthlyLoad
+from\u2028tripmill.plans.warehouse_load\u2028import\u2028load_warehouse
+from\u2028tripmill.sources.csv_files\u2028import\u2028write_csv
+from\u2028tripmill.sources.jdbc\u2028import\u2028SLICE_COLUMN,\u2028Database
+from\u2028tripmill.sources.landing\u2028import\u2028LandingArea
+from\u2028tripmill.tables.catalog\u2028import\u2028Namespace,\u2028Warehouse
 
-log = logging.getLogger(__name__)
+log\u2028=\u2028logging.getLogger(__name__)
 
-JANUARY_2019 = Interval.of_months("2019-01")
-FIRST_HALF_OF_2019 = Interval.of_months("2019-01", "2019-06")
+JANUARY_2019\u2028=\u2028Interval.of_months("2019-01")
+FIRST_HALF_OF_2019\u2028=\u2028Interval.of_months("2019-01",\u2028"2019-06")
 
 
-def load_month_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow table after one load per monthly CSV file and a rerun of the first."""
-    return _load_month_by_month(spark, data_dir, "yellow")
+def\u2028load_month_yellow(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028yellow\u2028table\u2028after\u2028one\u2028load\u2028per\u2028monthly\u2028CSV\u2028file\u2028and\u2028a\u2028rerun\u2028of\u2028the\u2028first."""
+\u2028\u2028\u2028\u2028return\u2028_load_month_by_month(spark,\u2028data_dir,\u2028"yellow")
 
 
-def load_month_green(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The green table after one load per monthly CSV file and a rerun of the first."""
-    return _load_month_by_month(spark, data_dir, "green")
-
-
-def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load report of a backfill of all CSV files that stopped after February 2019 and was restarted."""
-    warehouse = Warehouse.scratch(spark)
-    load = MonthlyLoad(TripData(spark, data_dir).land_csv_files(warehouse), warehouse.namespace("raw"))
-    files = load.landing.files()
-    load.backfill_files([file for file in files if file.month <= month_start("2019-02")])
-    load.backfill_files(files)
-    return load.report(files)
-
-
-def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, total amount and check results of every model after a production build of the mart."""
-    return _build_mart(spark, data_dir, "prod").summary()
-
-
-def mart_build_dev(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue report of a development build of the mart, which covers January 2019."""
-    return _build_mart(spark, data_dir, "dev").model("monthly_zone_revenue").read()
-
-
-def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of the files up to 2019 after an incremental run on all files."""
-    return _refresh_fact_twice(spark, data_dir, lookback=timedelta())
-
-
-def fct_trips_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of the files up to 2019 after an incremental run on all files that looks back 31 days."""
-    return _refresh_fact_twice(spark, data_dir, lookback=timedelta(days=31))
-
-
-def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion log after taking in every month whose two CSV files are sound, as of 1 July 2019."""
-    job = _interval_job(TripData(spark, data_dir))
-    job.ingest(sorted({file.month for file in job.landing.files()}), extracted_at=datetime(2019, 7, 1))
-    return job.ingested.read()
-
-
-def interval_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report after a full refresh of the interval job for January 2019; empty if the run fails."""
-    data = TripData(spark, data_dir)
-    job = _interval_job(data, JANUARY_2019).prepare(data["payment_lookup"])
-    try:
-        job.run(JANUARY_2019, full_refresh=True)
-    except JobError as error:
-        log.warning("the full refresh failed: %s", error)
-    return job.report.read()
-
-
-def interval_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report after one run per month to June 2019 and a rerun of January for its late trips."""
-    data = TripData(spark, data_dir)
-    job = _interval_job(data).prepare(data["payment_lookup"])
-    job.run_months([*FIRST_HALF_OF_2019.months(), *JANUARY_2019.months()])
-    return job.report.read()
-
-
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same monthly figures from the external, materialized and optimized yellow tables."""
-    warehouse = Warehouse.scratch(spark)
-    trips = TripData(spark, data_dir)["yellow_parquet_trips"]
-    tables = load_warehouse(trips, "yellow", warehouse.folder("landing"), warehouse.namespace("rides"))
-    return summarize(
-        union_all(tag(table.read(), table_kind=kind) for kind, table in tables.items()),
-        ["table_kind", f"{month_of('tpep_dropoff_datetime')} AS dropoff_month"],
-        row_count="count(*)",
-        distinct_pu_locations="count(DISTINCT pu_location_id)",
-        zero_fare_count="count_if(fare_amount = 0)",
-    )
-
-
-def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The green Parquet trips with their pickup zone, both read back from a relational database."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    database = Database.of_session(spark, warehouse.folder("database"))
-    trip_table, zone_table = warehouse.prefix + TRIP_TABLE, warehouse.prefix + ZONE_TABLE
-    load_database(data["green_parquet_trips"], data["taxi_zones"], database, None, trip_table, zone_table)
-    trips = database.read_table(trip_table, SLICE_COLUMN).drop(SLICE_COLUMN)
-    return join_lookup(trips, database.read_table(zone_table), ("pulocationid", "locationid"), {"pickup_zone": "zone_name"})
+def\u2028load_month_green(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028green\u2028table\u2028after\u2028one\u2028load\u2028per\u2028monthly\u2028CSV\u2028file\u2028and\u2028a\u2028rerun\u2028of\u2028the\u2028first."""
+\u2028\u2028\u2028\u2028return\u2028_load_month_by_month(spark,\u2028data_dir,\u2028"green")
+
+
+def\u2028backfill_months(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028load\u2028report\u2028of\u2028a\u2028backfill\u2028of\u2028all\u2028CSV\u2028files\u2028that\u2028stopped\u2028after\u2028February\u20282019\u2028and\u2028was\u2028restarted."""
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028load\u2028=\u2028MonthlyLoad(TripData(spark,\u2028data_dir).land_csv_files(warehouse),\u2028warehouse.namespace("raw"))
+\u2028\u2028\u2028\u2028files\u2028=\u2028load.landing.files()
+\u2028\u2028\u2028\u2028load.backfill_files([file\u2028for\u2028file\u2028in\u2028files\u2028if\u2028file.month\u2028<=\u2028month_start("2019-02")])
+\u2028\u2028\u2028\u2028load.backfill_files(files)
+\u2028\u2028\u2028\u2028return\u2028load.report(files)
+
+
+def\u2028mart_build(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028rows,\u2028total\u2028amount\u2028and\u2028check\u2028results\u2028of\u2028every\u2028model\u2028after\u2028a\u2028production\u2028build\u2028of\u2028the\u2028mart."""
+\u2028\u2028\u2028\u2028return\u2028_build_mart(spark,\u2028data_dir,\u2028"prod").summary()
+
+
+def\u2028mart_build_dev(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028revenue\u2028report\u2028of\u2028a\u2028development\u2028build\u2028of\u2028the\u2028mart,\u2028which\u2028covers\u2028January\u20282019."""
+\u2028\u2028\u2028\u2028return\u2028_build_mart(spark,\u2028data_dir,\u2028"dev").model("monthly_zone_revenue").read()
+
+
+def\u2028fct_trips_incremental(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028fact\u2028of\u2028the\u2028files\u2028up\u2028to\u20282019\u2028after\u2028an\u2028incremental\u2028run\u2028on\u2028all\u2028files."""
+\u2028\u2028\u2028\u2028return\u2028_refresh_fact_twice(spark,\u2028data_dir,\u2028lookback=timedelta())
+
+
+def\u2028fct_trips_lookback(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028fact\u2028of\u2028the\u2028files\u2028up\u2028to\u20282019\u2028after\u2028an\u2028incremental\u2028run\u2028on\u2028all\u2028files\u2028that\u2028looks\u2028back\u202831\u2028days."""
+\u2028\u2028\u2028\u2028return\u2028_refresh_fact_twice(spark,\u2028data_dir,\u2028lookback=timedelta(days=31))
+
+
+def\u2028ingest_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028ingestion\u2028log\u2028after\u2028taking\u2028in\u2028every\u2028month\u2028whose\u2028two\u2028CSV\u2028files\u2028are\u2028sound,\u2028as\u2028of\u20281\u2028July\u20282019."""
+\u2028\u2028\u2028\u2028job\u2028=\u2028_interval_job(TripData(spark,\u2028data_dir))
+\u2028\u2028\u2028\u2028job.ingest(sorted({file.month\u2028for\u2028file\u2028in\u2028job.landing.files()}),\u2028extracted_at=datetime(2019,\u20287,\u20281))
+\u2028\u2028\u2028\u2028return\u2028job.ingested.read()
+
+
+def\u2028interval_full_refresh(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028daily\u2028report\u2028after\u2028a\u2028full\u2028refresh\u2028of\u2028the\u2028interval\u2028job\u2028for\u2028January\u20282019;\u2028empty\u2028if\u2028the\u2028run\u2028fails."""
+\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
+\u2028\u2028\u2028\u2028job\u2028=\u2028_interval_job(data,\u2028JANUARY_2019).prepare(data["payment_lookup"])
+\u2028\u2028\u2028\u2028try:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028job.run(JANUARY_2019,\u2028full_refresh=True)
+\u2028\u2028\u2028\u2028except\u2028JobError\u2028as\u2028error:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log.warning("the\u2028full\u2028refresh\u2028failed:\u2028%s",\u2028error)
+\u2028\u2028\u2028\u2028return\u2028job.report.read()
+
+
+def\u2028interval_monthly_runs(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028daily\u2028report\u2028after\u2028one\u2028run\u2028per\u2028month\u2028to\u2028June\u20282019\u2028and\u2028a\u2028rerun\u2028of\u2028January\u2028for\u2028its\u2028late\u2028trips."""
+\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
+\u2028\u2028\u2028\u2028job\u2028=\u2028_interval_job(data).prepare(data["payment_lookup"])
+\u2028\u2028\u2028\u2028job.run_months([*FIRST_HALF_OF_2019.months(),\u2028*JANUARY_2019.months()])
+\u2028\u2028\u2028\u2028return\u2028job.report.read()
+
+
+def\u2028warehouse_load(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028same\u2028monthly\u2028figures\u2028from\u2028the\u2028external,\u2028materialized\u2028and\u2028optimized\u2028yellow\u2028tables."""
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir)["yellow_parquet_trips"]
+\u2028\u2028\u2028\u2028tables\u2028=\u2028load_warehouse(trips,\u2028"yellow",\u2028warehouse.folder("landing"),\u2028warehouse.namespace("rides"))
+\u2028\u2028\u2028\u2028return\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028union_all(tag(table.read(),\u2028table_kind=kind)\u2028for\u2028kind,\u2028table\u2028in\u2028tables.items()),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["table_kind",\u2028f"{month_of('tpep_dropoff_datetime')}\u2028AS\u2028dropoff_month"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028row_count="count(*)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028distinct_pu_locations="count(DISTINCT\u2028pu_location_id)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028zero_fare_count="count_if(fare_amount\u2028=\u20280)",
+\u2028\u2028\u2028\u2028)
+
+
+def\u2028database_load(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028green\u2028Parquet\u2028trips\u2028with\u2028their\u2028pickup\u2028zone,\u2028both\u2028read\u2028back\u2028from\u2028a\u2028relational\u2028database."""
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028database\u2028=\u2028Database.of_session(spark,\u2028warehouse.folder("database"))
+\u2028\u2028\u2028\u2028trip_table,\u2028zone_table\u2028=\u2028warehouse.prefix\u2028+\u2028TRIP_TABLE,\u2028warehouse.prefix\u2028+\u2028ZONE_TABLE
+\u2028\u2028\u2028\u2028load_database(data["green_parquet_trips"],\u2028data["taxi_zones"],\u2028database,\u2028None,\u2028trip_table,\u2028zone_table)
+\u2028\u2028\u2028\u2028trips\u2028=\u2028database.read_table(trip_table,\u2028SLICE_COLUMN).drop(SLICE_COLUMN)
+\u2028\u2028\u2028\u2028zones\u2028=\u2028database.read_table(zone_table)
+\u2028\u2028\u2028\u2028return\u2028join_lookup(trips,\u2028materialized(zones),\u2028("pulocationid",\u2028"locationid"),\u2028{"pickup_zone":\u2028"zone_name"})
 
 
-def fhv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, the for-hire trips loaded after a landing that stopped at June 2019 and was restarted."""
-    warehouse = Warehouse.scratch(spark)
-    trips = TripData(spark, data_dir)["fhv_tripdata"]
-    landing = LandingArea(spark, warehouse.folder("landing"))
-    landing.land_csv(trips.where(files_up_to("2019-06")))
-    return fhv_load_report(load_fhv(landing, landing.land_csv(trips), warehouse.namespace("raw")).read())
+def\u2028fhv_load(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Per\u2028file,\u2028the\u2028for-hire\u2028trips\u2028loaded\u2028after\u2028a\u2028landing\u2028that\u2028stopped\u2028at\u2028June\u20282019\u2028and\u2028was\u2028restarted."""
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir)["fhv_tripdata"]
+\u2028\u2028\u2028\u2028landing\u2028=\u2028LandingArea(spark,\u2028warehouse.folder("landing"))
+\u2028\u2028\u2028\u2028landing.land_csv(trips.where(files_up_to("2019-06")))
+\u2028\u2028\u2028\u2028return\u2028fhv_load_report(load_fhv(landing,\u2028landing.land_csv(trips),\u2028warehouse.namespace("raw")).read())
 
 
-def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the three lookup tables after loading them from CSV seed files."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    folder = warehouse.folder("seeds")
-    for name in seeds.LOOKUP_SEEDS:
-        write_csv(data[name], seeds.seed_path(folder, name))
-    codes = dict.fromkeys(["payment_type_id", "payment_type", "locationid"], "code")
-    labels = dict.fromkeys(["payment_type_name", "description", "zone_name"], "label")
-    tables = seeds.load_seeds(warehouse.namespace("lookups"), folder)
-    loaded = union_by_name(tag(rename_columns(table.read(), codes | labels), seed=name) for name, table in tables.items())
-    return loaded.selectExpr("seed", "code", "label", "borough", "service_zone")
-
-
-def _load_month_by_month(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    load = MonthlyLoad(TripData(spark, data_dir).land_csv_files(warehouse, [service]), warehouse.namespace("raw"))
-    files = load.landing.files()
-    for file in files + files[:1]:
-        try:
-            load.load_month(service, file.month)
-        except MalformedFileError as error:
-            log.warning("refused %s", error)
-    return load.table(service).read()
-
-
-def _build_mart(spark: SparkSession, data_dir: str, target: str) -> MartBuild:
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    raw = warehouse.namespace("raw")
-    return build_mart({name: data.register(raw, name) for name in MART_SOURCES}, warehouse, target)
-
-
-def _refresh_fact_twice(spark: SparkSession, data_dir: str, lookback: timedelta) -> DataFrame:
-    data = TripData(spark, data_dir)
-    fact = refresh_fact(Namespace.scratch(spark).table("fct_trips"), data.fact(delivered=FILES_UP_TO_2019))
-    return refresh_fact(fact, data.fact(), lookback=lookback).read()
-
-
-def _interval_job(data: TripData, months: Interval | None = None) -> IntervalJob:
-    warehouse = Warehouse.scratch(data.spark)
-    return IntervalJob(data.land_csv_files(warehouse, months=months, gzip=True), warehouse.namespace("trips"))
+def\u2028load_seeds(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028rows\u2028of\u2028the\u2028three\u2028lookup\u2028tables\u2028after\u2028loading\u2028them\u2028from\u2028CSV\u2028seed\u2028files."""
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028folder\u2028=\u2028warehouse.folder("seeds")
+\u2028\u2028\u2028\u2028for\u2028name\u2028in\u2028seeds.LOOKUP_SEEDS:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028write_csv(data[name],\u2028seeds.seed_path(folder,\u2028name))
+\u2028\u2028\u2028\u2028codes\u2028=\u2028dict.fromkeys(["payment_type_id",\u2028"payment_type",\u2028"locationid"],\u2028"code")
+\u2028\u2028\u2028\u2028labels\u2028=\u2028dict.fromkeys(["payment_type_name",\u2028"description",\u2028"zone_name"],\u2028"label")
+\u2028\u2028\u2028\u2028tables\u2028=\u2028seeds.load_seeds(warehouse.namespace("lookups"),\u2028folder)
+\u2028\u2028\u2028\u2028loaded\u2028=\u2028union_by_name(tag(rename_columns(tables[name].read(),\u2028codes\u2028|\u2028labels),\u2028seed=name)\u2028for\u2028name\u2028in\u2028tables)
+\u2028\u2028\u2028\u2028return\u2028loaded.selectExpr("seed",\u2028"code",\u2028"label",\u2028"borough",\u2028"service_zone")
+
+
+def\u2028_load_month_by_month(spark:\u2028SparkSession,\u2028data_dir:\u2028str,\u2028service:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028load\u2028=\u2028MonthlyLoad(TripData(spark,\u2028data_dir).land_csv_files(warehouse,\u2028[service]),\u2028warehouse.namespace("raw"))
+\u2028\u2028\u2028\u2028files\u2028=\u2028load.landing.files()
+\u2028\u2028\u2028\u2028for\u2028file\u2028in\u2028files\u2028+\u2028files[:1]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028try:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.load_month(service,\u2028file.month)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028except\u2028MalformedFileError\u2028as\u2028error:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log.warning("refused\u2028%s",\u2028error)
+\u2028\u2028\u2028\u2028return\u2028load.table(service).read()
+
+
+def\u2028_build_mart(spark:\u2028SparkSession,\u2028data_dir:\u2028str,\u2028target:\u2028str)\u2028->\u2028MartBuild:
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028raw\u2028=\u2028warehouse.namespace("raw")
+\u2028\u2028\u2028\u2028return\u2028build_mart({name:\u2028data.register(raw,\u2028name)\u2028for\u2028name\u2028in\u2028MART_SOURCES},\u2028warehouse,\u2028target)
+
+
+def\u2028_refresh_fact_twice(spark:\u2028SparkSession,\u2028data_dir:\u2028str,\u2028lookback:\u2028timedelta)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
+\u2028\u2028\u2028\u2028fact\u2028=\u2028refresh_fact(Namespace.scratch(spark).table("fct_trips"),\u2028data.fact(delivered=FILES_UP_TO_2019))
+\u2028\u2028\u2028\u2028return\u2028refresh_fact(fact,\u2028data.fact(),\u2028lookback=lookback).read()
+
+
+def\u2028_interval_job(data:\u2028TripData,\u2028months:\u2028Interval\u2028|\u2028None\u2028=\u2028None)\u2028->\u2028IntervalJob:
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(data.spark)
+\u2028\u2028\u2028\u2028return\u2028IntervalJob(data.land_csv_files(warehouse,\u2028months=months,\u2028gzip=True),\u2028warehouse.namespace("trips"))

@@ -38,7 +38,7 @@ def load_warehouse(trips: DataFrame, service: str, landing_root: str, namespace:
     landing.land_parquet(rows)
 
     external = namespace.table(f"{name}_external").replace_with_external(
-        str(landing.root), rows.drop("source_file").schema, recursiveFileLookup="true"
+        str(landing.root.create_folder()), rows.drop("source_file").schema, recursiveFileLookup="true"
     )
     materialized = namespace.table(f"{name}_materialized").replace(external.read())
     optimized = namespace.table(f"{name}_optimized").replace(

@@ -19,7 +19,7 @@ from tripmill.operators.filters import filter_not_null, valid_amounts
 from tripmill.operators.joins import semi_join
 from tripmill.operators.ranking import dedup_latest
 from tripmill.periods import Interval
-from tripmill.schemas import DATE, TIME, declare
+from tripmill.schemas import DATE, FACT_TRIPS, TIME, declare
 from tripmill.session import materialized
 
 # What tells one raw record from another when monthly files are merged.
@@ -98,6 +98,48 @@ def high_water_mark_losses(trips: DataFrame) -> DataFrame:
     )
 
 
+def lookback_sizing(trips: DataFrame, lookback_days: Sequence[int]) -> DataFrame:
+    """Per service and candidate lookback, the share of late trips that a monthly run would still take in.
+
+    A trip is late if it was picked up before the month of the first file that holds it. A run for
+    that month reaches back ``lookback_days`` from the month's start.
+    """
+    dated = filter_not_null(trips, ["vendor_id", "pickup_datetime"])
+    arrivals = summarize(dated, TRIP_KEY, file_month=f"min({file_month('source_file')})")
+    days_late = f"datediff(file_month, {day_of('pickup_datetime')}) AS days_late"
+    delays = summarize(arrivals, ["service_type", days_late], trips="count(*)")
+    candidates = ", ".join(f"{int(days)}L" for days in lookback_days)
+    return summarize(
+        delays.selectExpr("*", f"explode(array({candidates})) AS lookback_days"),
+        ["service_type", "lookback_days"],
+        trip_count="sum(trips)",
+        late_trips="sum(IF(days_late > 0, trips, 0))",
+        recovered_trips="sum(IF(days_late BETWEEN 1 AND lookback_days, trips, 0))",
+    ).selectExpr("*", "try_divide(recovered_trips, late_trips) AS recovered_share")
+
+
+def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per service and pickup month, how far an incrementally kept fact has drifted from a full rebuild.
+
+    A trip is *stale* if both have it with different values, *missing* if only the rebuild has it,
+    and *surplus* if only the stored fact does. Rows travel as 64-bit fingerprints, not whole.
+    """
+
+    def fingerprints(fact: DataFrame, side: str) -> DataFrame:
+        values = ", ".join(f"{name} IS NULL, {name}" for name in FACT_TRIPS.names if name != "trip_id")
+        return fact.selectExpr(*TRIP_KEY, f"xxhash64({values}) AS {side}")
+
+    both = union_by_name([fingerprints(stored, "stored"), fingerprints(rebuilt, "rebuilt")])
+    return summarize(
+        summarize(both, TRIP_KEY, stored="max(stored)", rebuilt="max(rebuilt)"),
+        ["service_type", f"{month_of('pickup_datetime')} AS pickup_month"],
+        current_trips="count_if(stored = rebuilt)",
+        stale_trips="count_if(stored != rebuilt)",
+        missing_trips="count_if(stored IS NULL)",
+        surplus_trips="count_if(rebuilt IS NULL)",
+    )
+
+
 def mart_reconciliation(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Per service and pickup month, how raw rows and revenue divide into vendorless, duplicate and fact."""
     keys = ["service_type", f"{month_of('pickup_datetime')} AS pickup_month"]

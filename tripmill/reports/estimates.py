@@ -1,84 +1,85 @@
-"""Quick figures from one pass over raw trips, for sizing a build and watching for drift.
+"""Quick\u2028figures\u2028from\u2028one\u2028pass\u2028over\u2028raw\u2028trips,\u2028for\u2028sizing\u2028a\u2028build\u2028and\u2028watching\u2028for\u2028drift.
 
-None of them shuffles trips; only sketches or partial counts travel.
+None\u2028of\u2028them\u2028shuffles\u2028trips;\u2028only\u2028sketches\u2028or\u2028partial\u2028counts\u2028travel.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
-
-from tripmill.functions.keys import to_text
-from tripmill.functions.quoting import literal
-from tripmill.functions.times import month_of
-from tripmill.operators.aggregates import as_rows, summarize
-from tripmill.operators.filters import filter_not_null
-from tripmill.operators.joins import join_summary
-from tripmill.session import materialized
-
-# 2**14 HyperLogLog buckets give a standard error of 0.8%.
-_LOG2_BUCKETS = 14
-
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# The quantile sketch holds doubles. With nine decimal places, they are exact only below this.
-_EXACT_AS_DOUBLE = 1_000_000
-
-
-def approx_distinct_trips(trips: DataFrame) -> DataFrame:
-    """Rows and estimated distinct trips per service and pickup month, and for the period ``all``."""
-    monthly = summarize(
-        filter_not_null(trips, ["vendor_id", "pickup_datetime"]),
-        ["service_type", f"{month_of('pickup_datetime')} AS month"],
-        rows="count(*)",
-        sketch=f"hll_sketch_agg(xxhash64(vendor_id, pickup_datetime, pickup_location_id), {_LOG2_BUCKETS})",
-    )
-    periods = monthly.selectExpr("*", f"explode(array(substring_index({to_text('month')}, '-', 2), 'all')) AS period")
-    return summarize(
-        periods,
-        ["service_type", "period"],
-        row_count="sum(rows)",
-        approx_trips="hll_sketch_estimate(hll_union_agg(sketch))",
-    )
-
-
-def approx_quantiles(
-    trips: DataFrame,
-    measures: Sequence[str],
-    quantiles: Mapping[str, float] = QUANTILES,
-    rank_error: float = 0.0005,
-) -> DataFrame:
-    """Quantiles of each measure per service and pickup month.
-
-    Each is a value that occurs, whose rank is off by at most ``rank_error`` of the group's size.
-    """
-    keys = ["service_type", "pickup_month"]
-    dated = filter_not_null(trips, ["pickup_datetime"]).selectExpr("*", f"{month_of('pickup_datetime')} AS pickup_month")
-    wanted = f"array({', '.join(map(literal, quantiles.values()))})"
-    sketches = {
-        name: f"struct(count({name}) AS size, percentile_approx({name}, {wanted}, {round(1 / rank_error)}) AS at)"
-        for name in measures
-    }
-    per_measure = as_rows(
-        {"measure": literal(name), "value_count": f"{name}.size"}
-        | {label: f"{name}.at[{index}]" for index, label in enumerate(quantiles)}
-        for name in measures
-    )
-    estimates = materialized(summarize(dated, keys, **sketches).selectExpr(*keys, per_measure).where("value_count > 0"))
-    if estimates.where(" OR ".join(f"abs({label}) >= {_EXACT_AS_DOUBLE}" for label in quantiles)).isEmpty():
-        return estimates
-    values = dated.selectExpr(*keys, as_rows({"measure": literal(name), "value": name} for name in measures))
-    occurring = {label: f"min(IF(DOUBLE(value) = DOUBLE({label}), value, NULL))" for label in quantiles}
-    return summarize(values.join(estimates, [*keys, "measure"]), [*keys, "measure", "value_count"], **occurring)
-
-
-def frequent_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The pairs of pickup and dropoff location that hold at least ``min_share`` of a service's located rows.
-
-    Routes are few, so each task's counts are as small as a sketch would be, and they are exact.
-    """
-    route = ["pickup_location_id", "dropoff_location_id"]
-    counts = summarize(filter_not_null(trips, route), ["taxi_type", *route], approx_rows="count(*)")
-    with_total = join_summary(counts, ["taxi_type"], "true", total_rows="sum(approx_rows)")
-    return with_total.where(f"approx_rows / total_rows >= {literal(min_share)}")
+from\u2028__future__\u2028import\u2028annotations
+
+from\u2028collections.abc\u2028import\u2028Mapping,\u2028Sequence
+
+from\u2028pyspark.sql\u2028import\u2028DataFrame
+
+from\u2028tripmill.functions.keys\u2028import\u2028to_text
+from\u2028tripmill.functions.quoting\u2028import\u2028literal
+from\u2028tripmill.functions.times\u2028import\u2028month_of
+from\u2028tripmill.operators.aggregates\u2028import\u2028as_rows,\u2028summarize
+from\u2028tripmill.operators.filters\u2028import\u2028filter_not_null
+from\u2028tripmill.operators.joins\u2028import\u2028join_summary
+from\u2028tripmill.session\u2028import\u2028materialized
+
+#\u20282**14\u2028HyperLogLog\u2028buckets\u2028give\u2028a\u2028standard\u2028error\u2028of\u20280.8%.
+_LOG2_BUCKETS\u2028=\u202814
+
+QUANTILES\u2028=\u2028{"p50":\u20280.5,\u2028"p90":\u20280.9,\u2028"p99":\u20280.99}
+
+#\u2028The\u2028quantile\u2028sketch\u2028holds\u2028doubles.\u2028With\u2028nine\u2028decimal\u2028places,\u2028they\u2028are\u2028exact\u2028only\u2028below\u2028this.
+_EXACT_AS_DOUBLE\u2028=\u20281_000_000
+
+
+def\u2028approx_distinct_trips(trips:\u2028DataFrame)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Rows\u2028and\u2028estimated\u2028distinct\u2028trips\u2028per\u2028service\u2028and\u2028pickup\u2028month,\u2028and\u2028for\u2028the\u2028period\u2028``all``."""
+\u2028\u2028\u2028\u2028monthly\u2028=\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028filter_not_null(trips,\u2028["vendor_id",\u2028"pickup_datetime"]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["service_type",\u2028f"{month_of('pickup_datetime')}\u2028AS\u2028month"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows="count(*)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sketch=f"hll_sketch_agg(xxhash64(vendor_id,\u2028pickup_datetime,\u2028pickup_location_id),\u2028{_LOG2_BUCKETS})",
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028periods\u2028=\u2028monthly.selectExpr("*",\u2028f"explode(array(substring_index({to_text('month')},\u2028'-',\u20282),\u2028'all'))\u2028AS\u2028period")
+\u2028\u2028\u2028\u2028return\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028periods,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["service_type",\u2028"period"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028row_count="sum(rows)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028approx_trips="hll_sketch_estimate(hll_union_agg(sketch))",
+\u2028\u2028\u2028\u2028)
+
+
+def\u2028approx_quantiles(
+\u2028\u2028\u2028\u2028trips:\u2028DataFrame,
+\u2028\u2028\u2028\u2028measures:\u2028Sequence[str],
+\u2028\u2028\u2028\u2028quantiles:\u2028Mapping[str,\u2028float]\u2028=\u2028QUANTILES,
+\u2028\u2028\u2028\u2028rank_error:\u2028float\u2028=\u20280.0005,
+)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Quantiles\u2028of\u2028each\u2028measure\u2028per\u2028service\u2028and\u2028pickup\u2028month.
+
+\u2028\u2028\u2028\u2028Each\u2028is\u2028a\u2028value\u2028that\u2028occurs,\u2028whose\u2028rank\u2028is\u2028off\u2028by\u2028at\u2028most\u2028``rank_error``\u2028of\u2028the\u2028group's\u2028size.
+\u2028\u2028\u2028\u2028"""
+\u2028\u2028\u2028\u2028keys\u2028=\u2028["service_type",\u2028"pickup_month"]
+\u2028\u2028\u2028\u2028month\u2028=\u2028f"{month_of('pickup_datetime')}\u2028AS\u2028pickup_month"
+\u2028\u2028\u2028\u2028dated\u2028=\u2028filter_not_null(trips,\u2028["pickup_datetime"]).selectExpr("*",\u2028month)
+\u2028\u2028\u2028\u2028wanted\u2028=\u2028f"array({',\u2028'.join(map(literal,\u2028quantiles.values()))})"
+\u2028\u2028\u2028\u2028sketches\u2028=\u2028{
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028name:\u2028f"struct(count({name})\u2028AS\u2028size,\u2028percentile_approx({name},\u2028{wanted},\u2028{round(1\u2028/\u2028rank_error)})\u2028AS\u2028at)"
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name\u2028in\u2028measures
+\u2028\u2028\u2028\u2028}
+\u2028\u2028\u2028\u2028per_measure\u2028=\u2028as_rows(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028{"measure":\u2028literal(name),\u2028"value_count":\u2028f"{name}.size"}
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028|\u2028{label:\u2028f"{name}.at[{index}]"\u2028for\u2028index,\u2028label\u2028in\u2028enumerate(quantiles)}
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name\u2028in\u2028measures
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028estimates\u2028=\u2028materialized(summarize(dated,\u2028keys,\u2028**sketches).selectExpr(*keys,\u2028per_measure).where("value_count\u2028>\u20280"))
+\u2028\u2028\u2028\u2028if\u2028estimates.where("\u2028OR\u2028".join(f"abs({label})\u2028>=\u2028{_EXACT_AS_DOUBLE}"\u2028for\u2028label\u2028in\u2028quantiles)).isEmpty():
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028estimates
+\u2028\u2028\u2028\u2028values\u2028=\u2028dated.selectExpr(*keys,\u2028as_rows({"measure":\u2028literal(name),\u2028"value":\u2028name}\u2028for\u2028name\u2028in\u2028measures))
+\u2028\u2028\u2028\u2028occurring\u2028=\u2028{label:\u2028f"min(IF(DOUBLE(value)\u2028=\u2028DOUBLE({label}),\u2028value,\u2028NULL))"\u2028for\u2028label\u2028in\u2028quantiles}
+\u2028\u2028\u2028\u2028return\u2028summarize(values.join(estimates,\u2028[*keys,\u2028"measure"]),\u2028[*keys,\u2028"measure",\u2028"value_count"],\u2028**occurring)
+
+
+def\u2028frequent_routes(trips:\u2028DataFrame,\u2028min_share:\u2028float\u2028=\u20280.002)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028pairs\u2028of\u2028pickup\u2028and\u2028dropoff\u2028location\u2028that\u2028hold\u2028at\u2028least\u2028``min_share``\u2028of\u2028a\u2028service's\u2028located\u2028rows.
+
+\u2028\u2028\u2028\u2028Routes\u2028are\u2028few,\u2028so\u2028each\u2028task's\u2028counts\u2028are\u2028as\u2028small\u2028as\u2028a\u2028sketch\u2028would\u2028be,\u2028and\u2028they\u2028are\u2028exact.
+\u2028\u2028\u2028\u2028"""
+\u2028\u2028\u2028\u2028route\u2028=\u2028["pickup_location_id",\u2028"dropoff_location_id"]
+\u2028\u2028\u2028\u2028counts\u2028=\u2028summarize(filter_not_null(trips,\u2028route),\u2028["taxi_type",\u2028*route],\u2028approx_rows="count(*)")
+\u2028\u2028\u2028\u2028with_total\u2028=\u2028join_summary(counts,\u2028["taxi_type"],\u2028"true",\u2028total_rows="sum(approx_rows)")
+\u2028\u2028\u2028\u2028return\u2028with_total.where(f"approx_rows\u2028/\u2028total_rows\u2028>=\u2028{literal(min_share)}")

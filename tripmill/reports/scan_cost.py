@@ -2,44 +2,64 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from tripmill.operators.columns import literal_rows
+from tripmill.functions.quoting import identifier, literal
+from tripmill.operators.aggregates import summarize
+from tripmill.operators.columns import literal_rows, tag, union_all
+from tripmill.periods import Interval
 from tripmill.schemas import INTEGER, TEXT, declare
 from tripmill.tables.catalog import Table
 
-# Output columns, by the name of the counter that Spark keeps on a file scan.
-_SCAN_COUNTERS = {"numFiles": "files_read", "filesSize": "file_bytes", "numOutputRows": "rows_scanned"}
-_MEASURES = [*_SCAN_COUNTERS.values(), "columns_read", "result_rows"]
+# The counters that Spark keeps on a file scan, by output column.
+_SCAN_COUNTERS = {"files_read": "numFiles", "file_bytes": "filesSize", "rows_scanned": "numOutputRows"}
+_PAIR = ["query", "table_kind"]
 
 
-def measure_scans(tables: Mapping[str, Table], probes: Mapping[str, Callable[[Table], DataFrame]]) -> DataFrame:
-    """Run each probe, a query with a small result, on each table; one row per pair.
+@dataclass(frozen=True)
+class Probe:
+    """A query to measure: the number of distinct combinations of ``columns``, at all times or ``during`` some."""
 
-    ``files_read`` and ``file_bytes`` are the number and size of the files left after partition
-    pruning, of which only ``columns_read`` columns are fetched. ``rows_scanned`` is what remained
-    after Parquet had skipped the row groups and pages that cannot match.
+    columns: tuple[str, ...]
+    during: Interval | None = None
+
+
+def measure_scans(tables: Mapping[str, Table], probes: Mapping[str, Probe], time_column: str) -> DataFrame:
+    """Run each probe on each table; one row per ``query`` and ``table_kind``, with the probe's ``answer``.
+
+    From the executed scan come ``files_read`` and their ``file_bytes`` after partition pruning, and
+    ``rows_scanned`` after Parquet has skipped what cannot match. ``column_bytes`` is the compressed
+    size, in those files, of just the columns that the scan fetches.
     """
     spark = next(iter(tables.values())).spark
-    rows = []
+    measured, opened = [], []
     for name, probe in probes.items():
+        fetched = ", ".join(map(literal, [*probe.columns, *([time_column] if probe.during else [])]))
         for kind, table in tables.items():
-            cost = _measure(probe(table))
-            rows.append((name, kind, *(cost[measure] for measure in _MEASURES)))
-    return literal_rows(spark, rows, declare(query=TEXT, table_kind=TEXT, **dict.fromkeys(_MEASURES, INTEGER)))
+            rows = table.read_during(time_column, probe.during) if probe.during else table.read()
+            measured.append((name, kind, *_run_measured(rows.select(*map(identifier, probe.columns)))))
+            files = table.files(probe.during if table.is_partitioned_by(time_column) else None)
+            opened.append(tag(files.selectExpr("path", f"array({fetched}) AS columns"), query=name, table_kind=kind))
 
+    counters = dict.fromkeys(["answer", *_SCAN_COUNTERS], INTEGER)
+    runs = literal_rows(spark, measured, declare(query=TEXT, table_kind=TEXT, **counters))
+    sizes = summarize(_with_column_bytes(union_all(opened)), _PAIR, column_bytes="sum(bytes)")
+    return runs.join(sizes, _PAIR, "left").fillna(0)
 
-def _measure(query: DataFrame) -> Counter[str]:
-    cost = Counter(result_rows=len(query.collect()))
-    for scan in _file_scans(query._jdf.queryExecution().executedPlan()):
-        cost["columns_read"] += scan.requiredSchema().length()
-        for counter, measure in _SCAN_COUNTERS.items():
-            cost[measure] += scan.metrics().apply(counter).value()
-    return cost
+
+def _run_measured(rows: DataFrame) -> list[int]:
+    query = rows.distinct().selectExpr("count(*)")
+    ((answer,),) = query.collect()
+    scans = list(_file_scans(query._jdf.queryExecution().executedPlan()))
+    return [answer, *(sum(scan.metrics().apply(name).value() for scan in scans) for name in _SCAN_COUNTERS.values())]
 
 
 def _file_scans(plan: JavaObject) -> Iterator[JavaObject]:
@@ -53,3 +73,23 @@ def _file_scans(plan: JavaObject) -> Iterator[JavaObject]:
             yield from _file_scans(leaf.executedPlan())
         elif kind.endswith("QueryStageExec"):
             yield from _file_scans(leaf.plan())
+
+
+def _with_column_bytes(files: DataFrame) -> DataFrame:
+    """Add the ``bytes`` that the ``columns`` take up in the Parquet file at ``path``, from its footer."""
+
+    # Both functions are nested so that they travel to the tasks whole, without this package.
+    def column_bytes(path: str, columns: list[str]) -> int:
+        filesystem, inner_path = FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe="/:@"))
+        footer = pq.read_metadata(inner_path, filesystem=filesystem)
+        groups = map(footer.row_group, range(footer.num_row_groups))
+        chunks = (group.column(index) for group in groups for index in range(group.num_columns))
+        return sum(chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
+
+    def add_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = map(column_bytes, batch["path"].to_pylist(), batch["columns"].to_pylist())
+            yield batch.append_column("bytes", pa.array(sizes, pa.int64()))
+
+    spread = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(add_sizes, files.selectExpr("*", "BIGINT(NULL) AS bytes").schema)

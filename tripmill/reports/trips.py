@@ -1,111 +1,111 @@
-"""Questions about raw trips, in which repeated rows count each time.
+"""Questions\u2028about\u2028raw\u2028trips,\u2028in\u2028which\u2028repeated\u2028rows\u2028count\u2028each\u2028time.
 
-Trips have the staged column names, and ``zones`` is the zone dimension.
+Trips\u2028have\u2028the\u2028staged\u2028column\u2028names,\u2028and\u2028``zones``\u2028is\u2028the\u2028zone\u2028dimension.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tripmill.functions.conversion import nan_to_null
-from tripmill.functions.quoting import literal
-from tripmill.functions.times import date_parts, day_of, month_of
-from tripmill.models.mart import with_zones
-from tripmill.operators.aggregates import summarize
-from tripmill.operators.filters import filter_interval
-from tripmill.operators.ranking import dedup_first
-from tripmill.periods import Interval
-
-# A distance of this many miles or more is taken for a meter error.
-IMPLAUSIBLE_MILES = 100
-
-
-def short_trip_count(trips: DataFrame, pickups: Interval, miles: float = 1.0) -> DataFrame:
-    """How many trips picked up in the interval were at most ``miles`` long."""
-    short = filter_interval(trips, "pickup_datetime", pickups).where(F.col("trip_distance") <= miles)
-    return summarize(short, [], trip_count="count(*)")
-
-
-def zero_fare_count(trips: DataFrame) -> DataFrame:
-    """How many trips have a fare of exactly zero."""
-    # Parquet's own filters tell negative zero from zero, so the comparison must not be pushed to them.
-    return summarize(trips, [], zero_fare_count="count_if(fare_amount = 0)")
-
-
-def distinct_pickup_locations(trips: DataFrame) -> DataFrame:
-    """The exact number of different pickup locations."""
-    return summarize(trips, [], distinct_pu_locations="count(DISTINCT pickup_location_id)")
-
-
-def longest_trip_day(trips: DataFrame, below_miles: float = IMPLAUSIBLE_MILES) -> DataFrame:
-    """The pickup date and distance of the longest plausible trip; of equals, the earliest."""
-    plausible = trips.where(F.col("trip_distance") < below_miles)
-    longest = plausible.orderBy(F.desc("trip_distance"), F.asc_nulls_last("pickup_datetime")).limit(1)
-    return longest.selectExpr(f"{day_of('pickup_datetime')} AS pickup_date", "trip_distance")
-
-
-def longest_trip_per_day(trips: DataFrame, zones: DataFrame, below_miles: float = IMPLAUSIBLE_MILES) -> DataFrame:
-    """Each service's longest plausible trip of each day, with its zones; of equals, the earliest."""
-    plausible = trips.where(F.col("pickup_datetime").isNotNull() & (F.col("trip_distance") < below_miles))
-    longest = dedup_first(
-        plausible.selectExpr("*", f"{day_of('pickup_datetime')} AS pickup_date"),
-        ["pickup_date", "service_type"],
-        ["trip_distance DESC", "pickup_datetime", "pickup_location_id NULLS LAST", "dropoff_location_id NULLS LAST"],
-    )
-    return with_zones(longest, zones).selectExpr(
-        "service_type", "pickup_date", "pickup_datetime", "trip_distance", "pickup_zone", "dropoff_zone"
-    )
-
-
-def top_pickup_zone(trips: DataFrame, zones: DataFrame, pickups: Interval) -> DataFrame:
-    """The zone name with the greatest summed total among the trips picked up in the interval.
-
-    Sums compete in whole cents, so that the order of a floating-point sum cannot decide a tie.
-    """
-    by_location = summarize(
-        filter_interval(trips, "pickup_datetime", pickups),
-        ["pickup_location_id"],
-        total=f"sum({nan_to_null('total_amount')})",
-    )
-    named = with_zones(by_location, zones, ends=["pickup"], how="inner")
-    by_zone = summarize(named, ["pickup_zone"], total_amount_sum="sum(total)")
-    return by_zone.orderBy(F.round("total_amount_sum", 2).desc_nulls_last(), F.asc_nulls_last("pickup_zone")).limit(1)
-
-
-def largest_tip_dropoff(trips: DataFrame, zones: DataFrame, pickup_zone: str, pickups: Interval) -> DataFrame:
-    """The dropoff zone and amount of the largest single tip on a trip from the named zone."""
-    tipped = filter_interval(trips, "pickup_datetime", pickups).where("tip_amount IS NOT NULL AND NOT isnan(tip_amount)")
-    from_zone = with_zones(tipped, zones, how="inner").where(F.col("pickup_zone") == pickup_zone)
-    tips = from_zone.select("dropoff_zone", "tip_amount")
-    return tips.orderBy(F.desc("tip_amount"), F.asc_nulls_last("dropoff_zone")).limit(1)
-
-
-def period_trip_count(trips: DataFrame) -> DataFrame:
-    """Rows per taxi type and pickup month, and per year with a ``pickup_month`` of 0."""
-    year, month = date_parts("pickup_datetime")
-    monthly = summarize(
-        trips.where("pickup_datetime IS NOT NULL"),
-        ["taxi_type", f"{year} AS pickup_year", f"{month} AS month"],
-        trips="count(*)",
-    )
-    return summarize(
-        monthly.selectExpr("*", "stack(2, 'month', month, 'year', 0L) AS (grain, pickup_month)"),
-        ["taxi_type", "grain", "pickup_year", "pickup_month"],
-        trip_count="sum(trips)",
-    )
-
-
-def service_share_by_zone(trips: DataFrame, zones: DataFrame, services: Sequence[str], share_of: str) -> DataFrame:
-    """Each service's pickups per month and location, and the share that ``share_of`` has of them all."""
-    counts = {f"{service}_trips": f"count_if(taxi_type = {literal(service)})" for service in services}
-    monthly = summarize(trips, [f"{month_of('pickup_datetime')} AS pickup_month", "pickup_location_id"], **counts)
-    return with_zones(monthly, zones, ends=["pickup"]).selectExpr(
-        "pickup_month",
-        "pickup_location_id",
-        "pickup_zone",
-        *counts,
-        f"{share_of}_trips / ({' + '.join(counts)}) AS {share_of}_share",
-    )
+from\u2028__future__\u2028import\u2028annotations
+
+from\u2028collections.abc\u2028import\u2028Sequence
+
+from\u2028pyspark.sql\u2028import\u2028DataFrame
+from\u2028pyspark.sql\u2028import\u2028functions\u2028as\u2028F
+
+from\u2028tripmill.functions.conversion\u2028import\u2028nan_to_null
+from\u2028tripmill.functions.quoting\u2028import\u2028literal
+from\u2028tripmill.functions.times\u2028import\u2028date_parts,\u2028day_of,\u2028month_of
+from\u2028tripmill.models.mart\u2028import\u2028with_zones
+from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
+from\u2028tripmill.operators.filters\u2028import\u2028filter_interval
+from\u2028tripmill.operators.ranking\u2028import\u2028dedup_first
+from\u2028tripmill.periods\u2028import\u2028Interval
+
+#\u2028A\u2028distance\u2028of\u2028this\u2028many\u2028miles\u2028or\u2028more\u2028is\u2028taken\u2028for\u2028a\u2028meter\u2028error.
+IMPLAUSIBLE_MILES\u2028=\u2028100
+
+
+def\u2028short_trip_count(trips:\u2028DataFrame,\u2028pickups:\u2028Interval,\u2028miles:\u2028float\u2028=\u20281.0)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""How\u2028many\u2028trips\u2028picked\u2028up\u2028in\u2028the\u2028interval\u2028were\u2028at\u2028most\u2028``miles``\u2028long."""
+\u2028\u2028\u2028\u2028short\u2028=\u2028filter_interval(trips,\u2028"pickup_datetime",\u2028pickups).where(F.col("trip_distance")\u2028<=\u2028miles)
+\u2028\u2028\u2028\u2028return\u2028summarize(short,\u2028[],\u2028trip_count="count(*)")
+
+
+def\u2028zero_fare_count(trips:\u2028DataFrame)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""How\u2028many\u2028trips\u2028have\u2028a\u2028fare\u2028of\u2028exactly\u2028zero."""
+\u2028\u2028\u2028\u2028#\u2028Parquet's\u2028own\u2028filters\u2028tell\u2028negative\u2028zero\u2028from\u2028zero,\u2028so\u2028the\u2028comparison\u2028must\u2028not\u2028be\u2028pushed\u2028to\u2028them.
+\u2028\u2028\u2028\u2028return\u2028summarize(trips,\u2028[],\u2028zero_fare_count="count_if(fare_amount\u2028=\u20280)")
+
+
+def\u2028distinct_pickup_locations(trips:\u2028DataFrame)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028exact\u2028number\u2028of\u2028different\u2028pickup\u2028locations."""
+\u2028\u2028\u2028\u2028return\u2028summarize(trips,\u2028[],\u2028distinct_pu_locations="count(DISTINCT\u2028pickup_location_id)")
+
+
+def\u2028longest_trip_day(trips:\u2028DataFrame,\u2028below_miles:\u2028float\u2028=\u2028IMPLAUSIBLE_MILES)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028pickup\u2028date\u2028and\u2028distance\u2028of\u2028the\u2028longest\u2028plausible\u2028trip;\u2028of\u2028equals,\u2028the\u2028earliest."""
+\u2028\u2028\u2028\u2028plausible\u2028=\u2028trips.where(F.col("trip_distance")\u2028<\u2028below_miles)
+\u2028\u2028\u2028\u2028longest\u2028=\u2028plausible.orderBy(F.desc("trip_distance"),\u2028F.asc_nulls_last("pickup_datetime")).limit(1)
+\u2028\u2028\u2028\u2028return\u2028longest.selectExpr(f"{day_of('pickup_datetime')}\u2028AS\u2028pickup_date",\u2028"trip_distance")
+
+
+def\u2028longest_trip_per_day(trips:\u2028DataFrame,\u2028zones:\u2028DataFrame,\u2028below_miles:\u2028float\u2028=\u2028IMPLAUSIBLE_MILES)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Each\u2028service's\u2028longest\u2028plausible\u2028trip\u2028of\u2028each\u2028day,\u2028with\u2028its\u2028zones;\u2028of\u2028equals,\u2028the\u2028earliest."""
+\u2028\u2028\u2028\u2028plausible\u2028=\u2028trips.where(F.col("pickup_datetime").isNotNull()\u2028&\u2028(F.col("trip_distance")\u2028<\u2028below_miles))
+\u2028\u2028\u2028\u2028longest\u2028=\u2028dedup_first(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028plausible.selectExpr("*",\u2028f"{day_of('pickup_datetime')}\u2028AS\u2028pickup_date"),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["pickup_date",\u2028"service_type"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["trip_distance\u2028DESC",\u2028"pickup_datetime",\u2028"pickup_location_id\u2028NULLS\u2028LAST",\u2028"dropoff_location_id\u2028NULLS\u2028LAST"],
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028return\u2028with_zones(longest,\u2028zones).selectExpr(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"service_type",\u2028"pickup_date",\u2028"pickup_datetime",\u2028"trip_distance",\u2028"pickup_zone",\u2028"dropoff_zone"
+\u2028\u2028\u2028\u2028)
+
+
+def\u2028top_pickup_zone(trips:\u2028DataFrame,\u2028zones:\u2028DataFrame,\u2028pickups:\u2028Interval)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028zone\u2028name\u2028with\u2028the\u2028greatest\u2028summed\u2028total\u2028among\u2028the\u2028trips\u2028picked\u2028up\u2028in\u2028the\u2028interval.
+
+\u2028\u2028\u2028\u2028Sums\u2028compete\u2028in\u2028whole\u2028cents,\u2028so\u2028that\u2028the\u2028order\u2028of\u2028a\u2028floating-point\u2028sum\u2028cannot\u2028decide\u2028a\u2028tie.
+\u2028\u2028\u2028\u2028"""
+\u2028\u2028\u2028\u2028by_location\u2028=\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028filter_interval(trips,\u2028"pickup_datetime",\u2028pickups),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["pickup_location_id"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028total=f"sum({nan_to_null('total_amount')})",
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028named\u2028=\u2028with_zones(by_location,\u2028zones,\u2028ends=["pickup"],\u2028how="inner")
+\u2028\u2028\u2028\u2028by_zone\u2028=\u2028summarize(named,\u2028["pickup_zone"],\u2028total_amount_sum="sum(total)")
+\u2028\u2028\u2028\u2028return\u2028by_zone.orderBy(F.round("total_amount_sum",\u20282).desc_nulls_last(),\u2028F.asc_nulls_last("pickup_zone")).limit(1)
+
+
+def\u2028largest_tip_dropoff(trips:\u2028DataFrame,\u2028zones:\u2028DataFrame,\u2028pickup_zone:\u2028str,\u2028pickups:\u2028Interval)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028dropoff\u2028zone\u2028and\u2028amount\u2028of\u2028the\u2028largest\u2028single\u2028tip\u2028on\u2028a\u2028trip\u2028from\u2028the\u2028named\u2028zone."""
+\u2028\u2028\u2028\u2028tipped\u2028=\u2028filter_interval(trips,\u2028"pickup_datetime",\u2028pickups).where(f"{nan_to_null('tip_amount')}\u2028IS\u2028NOT\u2028NULL")
+\u2028\u2028\u2028\u2028from_zone\u2028=\u2028with_zones(tipped,\u2028zones,\u2028how="inner").where(F.col("pickup_zone")\u2028==\u2028pickup_zone)
+\u2028\u2028\u2028\u2028tips\u2028=\u2028from_zone.select("dropoff_zone",\u2028"tip_amount")
+\u2028\u2028\u2028\u2028return\u2028tips.orderBy(F.desc("tip_amount"),\u2028F.asc_nulls_last("dropoff_zone")).limit(1)
+
+
+def\u2028period_trip_count(trips:\u2028DataFrame)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Rows\u2028per\u2028taxi\u2028type\u2028and\u2028pickup\u2028month,\u2028and\u2028per\u2028year\u2028with\u2028a\u2028``pickup_month``\u2028of\u20280."""
+\u2028\u2028\u2028\u2028year,\u2028month\u2028=\u2028date_parts("pickup_datetime")
+\u2028\u2028\u2028\u2028monthly\u2028=\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips.where("pickup_datetime\u2028IS\u2028NOT\u2028NULL"),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["taxi_type",\u2028f"{year}\u2028AS\u2028pickup_year",\u2028f"{month}\u2028AS\u2028month"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips="count(*)",
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028return\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028monthly.selectExpr("*",\u2028"stack(2,\u2028'month',\u2028month,\u2028'year',\u20280L)\u2028AS\u2028(grain,\u2028pickup_month)"),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["taxi_type",\u2028"grain",\u2028"pickup_year",\u2028"pickup_month"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip_count="sum(trips)",
+\u2028\u2028\u2028\u2028)
+
+
+def\u2028service_share_by_zone(trips:\u2028DataFrame,\u2028zones:\u2028DataFrame,\u2028services:\u2028Sequence[str],\u2028share_of:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Each\u2028service's\u2028pickups\u2028per\u2028month\u2028and\u2028location,\u2028and\u2028the\u2028share\u2028that\u2028``share_of``\u2028has\u2028of\u2028them\u2028all."""
+\u2028\u2028\u2028\u2028counts\u2028=\u2028{f"{service}_trips":\u2028f"count_if(taxi_type\u2028=\u2028{literal(service)})"\u2028for\u2028service\u2028in\u2028services}
+\u2028\u2028\u2028\u2028monthly\u2028=\u2028summarize(trips,\u2028[f"{month_of('pickup_datetime')}\u2028AS\u2028pickup_month",\u2028"pickup_location_id"],\u2028**counts)
+\u2028\u2028\u2028\u2028return\u2028with_zones(monthly,\u2028zones,\u2028ends=["pickup"]).selectExpr(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"pickup_month",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"pickup_location_id",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"pickup_zone",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*counts,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"{share_of}_trips\u2028/\u2028({'\u2028+\u2028'.join(counts)})\u2028AS\u2028{share_of}_share",
+\u2028\u2028\u2028\u2028)

@@ -24,12 +24,12 @@ WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of any earlier output."""
-    rows.write.options(**WRITE_OPTIONS).mode("overwrite").csv(path)
+    """Write a new folder of CSV files, each with a header."""
+    rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
-    """As :func:`write_csv`, for tools that know one kind of gap: null, NaN and empty text are all left empty."""
+    """Write CSV for other tools, in place of any earlier export. Null, NaN and empty text are all left empty."""
     without_nan(rows).write.options(**WRITE_OPTIONS, emptyValue="").mode("overwrite").csv(path)
 
 

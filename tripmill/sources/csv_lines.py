@@ -102,9 +102,8 @@ def describe_problem(summary: Row) -> str:
 
 
 def quarantine(rejects: DataFrame, file_column: str, folder: str) -> None:
-    """Write malformed lines, unchanged, to one subfolder per file, in place of that file's earlier ones."""
-    writer = rejects.select(file_column, "line").write.partitionBy(file_column)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
+    """Write malformed lines, unchanged, to a new folder that has one subfolder per file."""
+    rejects.select(file_column, "line").write.partitionBy(file_column).text(folder)
 
 
 def parse_by_position(lines: DataFrame, layout: StructType) -> ParsedLines:

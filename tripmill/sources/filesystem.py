@@ -50,6 +50,10 @@ class StoragePath:
         names = sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def count_matches(self) -> int:
+        """How many files and folders match this path, taken as a wildcard pattern."""
+        return len(self._filesystem.globStatus(self._path) or ())
+
     def first_line(self) -> str | None:
         """The first line of a text file, plain or compressed; ``None`` if the file is empty."""
         stream = self._filesystem.open(self._path)

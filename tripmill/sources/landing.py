@@ -90,10 +90,13 @@ class LandingArea:
         rows = csv_files.read_csv(self.spark, self.require(files), schema)
         return rows.selectExpr("*", f"{SCANNED_FILENAME} AS source_file")
 
-    def read_parquet(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        """The rows of Parquet files, with their ``source_file``. A column that a month lacks is null."""
-        rows = self.spark.read.option("mergeSchema", len(files) > 1).parquet(*self.require(files))
-        return rows.selectExpr("*", f"{SCANNED_FILENAME} AS source_file")
+    def read_parquet(self, files: Sequence[MonthlyFile], schema: StructType | None = None) -> DataFrame:
+        """The rows of Parquet files, with their ``source_file``. A column that a month lacks is null.
+
+        Without a declared ``schema``, the columns are those of all the files together.
+        """
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        return reader.parquet(*self.require(files)).selectExpr("*", f"{SCANNED_FILENAME} AS source_file")
 
     def land_parquet(self, rows: DataFrame) -> list[MonthlyFile]:
         """Land one Parquet data set per ``source_file`` of ``rows``. Returns all of those files."""
@@ -134,23 +137,19 @@ class LandingArea:
     ) -> list[MonthlyFile]:
         """Write the files that are not landed yet, so that a stopped landing can simply be started again.
 
-        All new months are written in one pass to a hidden folder and then renamed into view. A month
-        that was left half copied, as an object store's rename allows, is written over.
+        They are written in one pass to a hidden folder and then renamed into view. A month that was
+        left half copied, as an object store's rename allows, is kept for inspection in ``_incomplete``.
         """
-        pending = [file.name for file in files if not self.has(file)]
-        half_landed = [name for name in pending if (self.root / name).exists()]
-        for name in half_landed:
-            month = rows.where(one_of("source_file", [name])).drop("source_file")
-            month.write.options(**options).save(str(self.root / name), file_format, "overwrite")
-            (self.root / name / SUCCESS_MARKER).touch()
-        if new := [name for name in pending if name not in half_landed]:
+        if pending := [file.name for file in files if not self.has(file)]:
             with temporary_folder(self.root, "_landing") as hidden:
-                months = rows.where(one_of("source_file", new))
+                months = rows.where(one_of("source_file", pending))
                 months.write.options(**options).partitionBy("source_file").save(str(hidden), file_format)
-                for name in new:
-                    written = hidden / f"source_file={name}"
-                    (written / SUCCESS_MARKER).touch()
-                    written.move_to(self.root / name)
+                for name in pending:
+                    written, place = hidden / f"source_file={name}", self.root / name
+                    if place.exists():
+                        place.move_to(self.root / "_incomplete" / hidden.name / name)
+                    written.move_to(place)
+                    (place / SUCCESS_MARKER).touch()
         log.info("landed %d files in %s; %d were there already", len(pending), self.root, len(files) - len(pending))
         return files
 

@@ -1,74 +1,76 @@
-"""What a landing area holds, file by file, before anything is loaded."""
+"""What\u2028a\u2028landing\u2028area\u2028holds,\u2028file\u2028by\u2028file,\u2028before\u2028anything\u2028is\u2028loaded."""
 
-from __future__ import annotations
+from\u2028__future__\u2028import\u2028annotations
 
-from collections.abc import Sequence
+from\u2028collections.abc\u2028import\u2028Sequence
 
-from pyspark.sql import DataFrame
+from\u2028pyspark.sql\u2028import\u2028DataFrame
 
-from tripmill.functions.conversion import parse_timestamp
-from tripmill.functions.times import within
-from tripmill.operators.aggregates import summarize
-from tripmill.operators.columns import literal_rows
-from tripmill.periods import Interval
-from tripmill.schemas import INTEGER, TEXT, declare
-from tripmill.sources.landing import LandingArea
-from tripmill.sources.monthly import CSV, GZIP_CSV, SCANNED_FILENAME, MonthlyFile, month_grid, monthly_files
+from\u2028tripmill.functions.conversion\u2028import\u2028parse_timestamp
+from\u2028tripmill.functions.times\u2028import\u2028within
+from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
+from\u2028tripmill.operators.columns\u2028import\u2028literal_rows
+from\u2028tripmill.periods\u2028import\u2028Interval
+from\u2028tripmill.schemas\u2028import\u2028INTEGER,\u2028TEXT,\u2028declare
+from\u2028tripmill.sources.landing\u2028import\u2028LandingArea
+from\u2028tripmill.sources.monthly\u2028import\u2028CSV,\u2028GZIP_CSV,\u2028SCANNED_FILENAME,\u2028MonthlyFile,\u2028month_grid,\u2028monthly_files
 
 
-def audit_landing(landing: LandingArea, services: Sequence[str], interval: Interval, extension: str = CSV) -> DataFrame:
-    """One row per expected CSV file: whether it is ``present``, its ``line_count`` and its ``size_bytes``.
+def\u2028audit_landing(landing:\u2028LandingArea,\u2028services:\u2028Sequence[str],\u2028interval:\u2028Interval,\u2028extension:\u2028str\u2028=\u2028CSV)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""One\u2028row\u2028per\u2028expected\u2028CSV\u2028file:\u2028whether\u2028it\u2028is\u2028``present``,\u2028its\u2028``line_count``\u2028and\u2028its\u2028``size_bytes``.
 
-    A missing file is reported, with null for both, and is not an error. Unexpected files are ignored.
-    """
-    expected = monthly_files(services, interval, extension)
-    sizes = _file_sizes(landing, [file for file in expected if landing.has(file)])
-    grid = month_grid(landing.spark, expected)
-    return grid.join(sizes, "filename", "left").selectExpr(
-        *grid.columns, "size_bytes IS NOT NULL AS present", "line_count", "size_bytes"
-    )
+\u2028\u2028\u2028\u2028A\u2028missing\u2028file\u2028is\u2028reported,\u2028with\u2028null\u2028for\u2028both,\u2028and\u2028is\u2028not\u2028an\u2028error.\u2028Unexpected\u2028files\u2028are\u2028ignored.
+\u2028\u2028\u2028\u2028"""
+\u2028\u2028\u2028\u2028expected\u2028=\u2028monthly_files(services,\u2028interval,\u2028extension)
+\u2028\u2028\u2028\u2028sizes\u2028=\u2028_file_sizes(landing,\u2028[file\u2028for\u2028file\u2028in\u2028expected\u2028if\u2028landing.has(file)])
+\u2028\u2028\u2028\u2028grid\u2028=\u2028month_grid(landing.spark,\u2028expected)
+\u2028\u2028\u2028\u2028return\u2028grid.join(sizes,\u2028"filename",\u2028"left").selectExpr(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*grid.columns,\u2028"size_bytes\u2028IS\u2028NOT\u2028NULL\u2028AS\u2028present",\u2028"line_count",\u2028"size_bytes"
+\u2028\u2028\u2028\u2028)
 
 
-def _file_sizes(landing: LandingArea, files: Sequence[MonthlyFile]) -> DataFrame:
-    """Each file's lines below the header, blank ones too, and its bytes as one uncompressed file."""
-    spark = landing.spark
-    if not files:
-        return literal_rows(spark, [], declare(filename=TEXT, line_count=INTEGER, size_bytes=INTEGER))
-    headers = literal_rows(
-        spark,
-        [(file.name, len(landing.header(file).encode()) + 1) for file in files],
-        declare(filename=TEXT, header_bytes=INTEGER),
-    )
-    lines = spark.read.text(landing.require(files)).selectExpr(
-        f"{SCANNED_FILENAME} AS filename", "_metadata.file_name AS piece", "octet_length(value) + 1 AS bytes"
-    )
-    totals = summarize(lines, ["filename"], pieces="count(DISTINCT piece)", lines="count(*)", bytes="sum(bytes)")
-    return headers.join(totals, "filename", "left").selectExpr(
-        "filename",
-        "coalesce(lines - pieces, 0) AS line_count",
-        "coalesce(bytes - (pieces - 1) * header_bytes, 0) AS size_bytes",
-    )
+def\u2028_file_sizes(landing:\u2028LandingArea,\u2028files:\u2028Sequence[MonthlyFile])\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Each\u2028file's\u2028lines\u2028below\u2028the\u2028header,\u2028blank\u2028ones\u2028too,\u2028and\u2028its\u2028bytes\u2028as\u2028one\u2028uncompressed\u2028file."""
+\u2028\u2028\u2028\u2028spark\u2028=\u2028landing.spark
+\u2028\u2028\u2028\u2028if\u2028not\u2028files:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028literal_rows(spark,\u2028[],\u2028declare(filename=TEXT,\u2028line_count=INTEGER,\u2028size_bytes=INTEGER))
+\u2028\u2028\u2028\u2028headers\u2028=\u2028literal_rows(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028spark,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028[(file.name,\u2028len(landing.header(file).encode())\u2028+\u20281)\u2028for\u2028file\u2028in\u2028files],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028declare(filename=TEXT,\u2028header_bytes=INTEGER),
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028lines\u2028=\u2028spark.read.text(landing.require(files)).selectExpr(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"{SCANNED_FILENAME}\u2028AS\u2028filename",\u2028"_metadata.file_name\u2028AS\u2028piece",\u2028"octet_length(value)\u2028+\u20281\u2028AS\u2028bytes"
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028totals\u2028=\u2028summarize(lines,\u2028["filename"],\u2028pieces="count(DISTINCT\u2028piece)",\u2028lines="count(*)",\u2028bytes="sum(bytes)")
+\u2028\u2028\u2028\u2028return\u2028headers.join(totals,\u2028"filename",\u2028"left").selectExpr(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"filename",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"coalesce(lines\u2028-\u2028pieces,\u20280)\u2028AS\u2028line_count",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"coalesce(bytes\u2028-\u2028(pieces\u2028-\u20281)\u2028*\u2028header_bytes,\u20280)\u2028AS\u2028size_bytes",
+\u2028\u2028\u2028\u2028)
 
 
-def scan_months(landing: LandingArea, services: Sequence[str], interval: Interval, extension: str = GZIP_CSV) -> DataFrame:
-    """Read only the files whose month overlaps ``interval``, and say how their pickups lie to it.
+def\u2028scan_months(
+\u2028\u2028\u2028\u2028landing:\u2028LandingArea,\u2028services:\u2028Sequence[str],\u2028interval:\u2028Interval,\u2028extension:\u2028str\u2028=\u2028GZIP_CSV
+)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Read\u2028only\u2028the\u2028files\u2028whose\u2028month\u2028overlaps\u2028``interval``,\u2028and\u2028say\u2028how\u2028their\u2028pickups\u2028lie\u2028to\u2028it.
 
-    One row per file. A wanted file that is not landed raises :class:`MissingFileError`.
-    """
-    wanted = monthly_files(services, interval, extension)
-    pickups = (
-        landing.read_lines(wanted)
-        .selectExpr("filename", "get(split(line, ',', 3), 1) AS text")
-        .selectExpr("filename", f"{parse_timestamp('text')} AS pickup")
-    )
-    counts = summarize(
-        pickups,
-        ["filename"],
-        row_count="count(*)",
-        rows_in_interval=f"count_if({within('pickup', interval)})",
-        first_pickup="min(pickup)",
-        last_pickup="max(pickup)",
-    )
-    grid = month_grid(landing.spark, wanted)
-    report = grid.join(counts, "filename", "left").fillna(0, ["row_count", "rows_in_interval"])
-    return report.select(*grid.columns, *counts.columns[1:])
+\u2028\u2028\u2028\u2028One\u2028row\u2028per\u2028file.\u2028A\u2028wanted\u2028file\u2028that\u2028is\u2028not\u2028landed\u2028raises\u2028:class:`MissingFileError`.
+\u2028\u2028\u2028\u2028"""
+\u2028\u2028\u2028\u2028wanted\u2028=\u2028monthly_files(services,\u2028interval,\u2028extension)
+\u2028\u2028\u2028\u2028pickups\u2028=\u2028(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028landing.read_lines(wanted)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.selectExpr("filename",\u2028"get(split(line,\u2028',',\u20283),\u20281)\u2028AS\u2028text")
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.selectExpr("filename",\u2028f"{parse_timestamp('text')}\u2028AS\u2028pickup")
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028counts\u2028=\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028pickups,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["filename"],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028row_count="count(*)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows_in_interval=f"count_if({within('pickup',\u2028interval)})",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028first_pickup="min(pickup)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028last_pickup="max(pickup)",
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028grid\u2028=\u2028month_grid(landing.spark,\u2028wanted)
+\u2028\u2028\u2028\u2028report\u2028=\u2028grid.join(counts,\u2028"filename",\u2028"left").fillna(0,\u2028["row_count",\u2028"rows_in_interval"])
+\u2028\u2028\u2028\u2028return\u2028report.select(*grid.columns,\u2028*counts.columns[1:])

@@ -10,17 +10,25 @@ from tripmill.operators import columns
 from tripmill.operators.aggregates import summarize
 from tripmill.periods import Interval
 from tripmill.schemas import CSV_LAYOUTS, TAXI_SERVICES, TIME_COLUMNS, YELLOW_CSV
+from tripmill.session import materialized
 from tripmill.sources import csv_files, landing_reports
 from tripmill.sources.csv_inference import infer_columns
 from tripmill.sources.csv_lines import parse_by_position, quarantine
 from tripmill.sources.jdbc import SLICE_COLUMN, Database, with_slice_column
-from tripmill.session import materialized
+from tripmill.sources.landing import LandingArea
 from tripmill.tables.catalog import Warehouse
 
 AUDITED_YEAR = Interval.of_year(2019)
 SCANNED_DATES = Interval.of("2019-01-15", "2019-04-10")
 
 
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow Parquet trips, read from one landed data set per month, each row with the file it came from."""
+    landing = LandingArea(spark, Warehouse.scratch(spark).folder("landing"))
+    trips = TripData(spark, data_dir)["yellow_parquet_trips"]
+    return landing.read_parquet(landing.land_parquet(trips), trips.drop("source_file").schema)
+
+
 def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the yellow CSV files in their declared layout; malformed ones are logged."""
     landing = TripData(spark, data_dir).land_csv_files(Warehouse.scratch(spark), ["yellow"])

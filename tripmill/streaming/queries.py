@@ -1,103 +1,106 @@
-"""Each streaming job fed with the trips of a data folder, stopped and restarted once, in a scratch warehouse."""
-
-from __future__ import annotations
-
-from collections.abc import Callable
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tripmill.functions.times import file_month
-from tripmill.models.derived import EXTRACTED_MONTHS, TripData, files_up_to
-from tripmill.operators.aggregates import summarize
-from tripmill.plans.monthly_load import MonthlyLoad
-from tripmill.schemas import TAXI_SERVICES
-from tripmill.sources.landing import LandingArea
-from tripmill.streaming.extracts import maintain_daily_report, maintain_staging
-from tripmill.streaming.file_checks import maintain_file_checks
-from tripmill.streaming.mart import maintain_fact
-from tripmill.streaming.new_files import ingest_new_files
-from tripmill.streaming.replay import replay
-from tripmill.tables.catalog import Table, Warehouse
-
-# Raw trips arrive with their monthly file and extracted rows with their run; these part the deliveries.
-FILE_MONTH_CUTS = (date(2019, 7, 1), date(2020, 1, 1))
-EXTRACTION_CUTS = (datetime(2024, 12, 2), datetime(2025, 2, 5))
-
-
-def stream_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and pickup day, what a watcher loaded of the CSV files up to February 2019 and then of the rest."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    load = MonthlyLoad(LandingArea(spark, warehouse.folder("landing")), warehouse.namespace("raw"))
-    early = files_up_to("2019-02")
-    for arriving in (early, f"NOT {early}"):
-        load.landing.land_lines(data["trip_csv_files"].where(arriving), data["trip_csv_lines"])
-        ingest_new_files(load, warehouse.folder("checkpoint"))
-    keys = ["taxi_type", "filename", "pickup_date"]
-    return summarize(
-        load.stored_rows(TAXI_SERVICES, *keys, "unique_row_id", "total_amount"),
-        keys,
-        row_count="count(*)",
-        distinct_ids="count(DISTINCT unique_row_id)",
-        total_amount="sum(total_amount)",
-    )
-
-
-def stream_staging_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table once the whole extraction log has streamed through it."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    staged, checkpoint = warehouse.namespace("trips").table("staging_trips"), warehouse.folder("checkpoint")
-    _replay_extracts(
-        data, warehouse, lambda log: maintain_staging(log, data["payment_lookup"], EXTRACTED_MONTHS, staged, checkpoint)
-    )
-    return staged.read()
-
-
-def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report once the whole extraction log has streamed through it."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    namespace, checkpoint = warehouse.namespace("trips"), warehouse.folder("checkpoint")
-    counted, report = namespace.table("counted_records"), namespace.table("daily_report")
-    _replay_extracts(data, warehouse, lambda log: maintain_daily_report(log, EXTRACTED_MONTHS, counted, report, checkpoint))
-    return report.read()
-
-
-def stream_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact once all raw green and yellow trips have streamed through it."""
-    warehouse = Warehouse.scratch(spark)
-    fact = warehouse.namespace("marts").table("fct_trips")
-    _replay_into_mart(TripData(spark, data_dir), warehouse, fact, revenue=None)
-    return fact.read()
-
-
-def stream_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue report once all raw green and yellow trips have streamed through it."""
-    warehouse = Warehouse.scratch(spark)
-    marts = warehouse.namespace("marts")
-    revenue = marts.table("monthly_zone_revenue")
-    _replay_into_mart(TripData(spark, data_dir), warehouse, marts.table("fct_trips"), revenue)
-    return revenue.read()
-
-
-def stream_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check failures per monthly file once all raw yellow trips have streamed by."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
-    results = warehouse.namespace("quality").table("file_checks")
-
-    def job(trips: DataFrame) -> None:
-        maintain_file_checks(trips, "yellow", data["taxi_zones"], results, warehouse.folder("checkpoint"))
-
-    replay([data["yellow_tripdata"]], file_month("source_file"), FILE_MONTH_CUTS, warehouse.folder("feed"), job)
-    return results.read()
-
-
-def _replay_extracts(data: TripData, warehouse: Warehouse, job: Callable[[DataFrame], None]) -> None:
-    replay([data["trip_extracts"]], "extracted_at", EXTRACTION_CUTS, warehouse.folder("feed"), job)
-
-
-def _replay_into_mart(data: TripData, warehouse: Warehouse, fact: Table, revenue: Table | None) -> None:
-    def job(green: DataFrame, yellow: DataFrame) -> None:
-        maintain_fact(green, yellow, data["payment_type_lookup"], data.zones(), fact, warehouse.folder("checkpoint"), revenue)
-
-    sources = [data["green_tripdata"], data["yellow_tripdata"]]
-    replay(sources, file_month("source_file"), FILE_MONTH_CUTS, warehouse.folder("feed"), job)
+"""Each\u2028streaming\u2028job\u2028fed\u2028with\u2028the\u2028trips\u2028of\u2028a\u2028data\u2028folder,\u2028stopped\u2028and\u2028restarted\u2028once,\u2028in\u2028a\u2028scratch\u2028warehouse."""
+
+from\u2028__future__\u2028import\u2028annotations
+
+from\u2028collections.abc\u2028import\u2028Callable
+from\u2028datetime\u2028import\u2028date,\u2028datetime
+
+from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028SparkSession
+
+from\u2028tripmill.functions.times\u2028import\u2028file_month
+from\u2028tripmill.models.derived\u2028import\u2028EXTRACTED_MONTHS,\u2028TripData,\u2028files_up_to
+from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
+from\u2028tripmill.plans.monthly_load\u2028import\u2028MonthlyLoad
+from\u2028tripmill.schemas\u2028import\u2028TAXI_SERVICES
+from\u2028tripmill.sources.landing\u2028import\u2028LandingArea
+from\u2028tripmill.streaming.extracts\u2028import\u2028maintain_daily_report,\u2028maintain_staging
+from\u2028tripmill.streaming.file_checks\u2028import\u2028maintain_file_checks
+from\u2028tripmill.streaming.mart\u2028import\u2028maintain_fact
+from\u2028tripmill.streaming.new_files\u2028import\u2028ingest_new_files
+from\u2028tripmill.streaming.replay\u2028import\u2028replay
+from\u2028tripmill.tables.catalog\u2028import\u2028Table,\u2028Warehouse
+
+#\u2028Raw\u2028trips\u2028arrive\u2028with\u2028their\u2028monthly\u2028file\u2028and\u2028extracted\u2028rows\u2028with\u2028their\u2028run;\u2028these\u2028part\u2028the\u2028deliveries.
+FILE_MONTH_CUTS\u2028=\u2028(date(2019,\u20287,\u20281),\u2028date(2020,\u20281,\u20281))
+EXTRACTION_CUTS\u2028=\u2028(datetime(2024,\u202812,\u20282),\u2028datetime(2025,\u20282,\u20285))
+
+
+def\u2028stream_ingest_new_files(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""Per\u2028file\u2028and\u2028pickup\u2028day,\u2028what\u2028a\u2028watcher\u2028loaded\u2028of\u2028the\u2028CSV\u2028files\u2028up\u2028to\u2028February\u20282019\u2028and\u2028then\u2028of\u2028the\u2028rest."""
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028load\u2028=\u2028MonthlyLoad(LandingArea(spark,\u2028warehouse.folder("landing")),\u2028warehouse.namespace("raw"))
+\u2028\u2028\u2028\u2028early\u2028=\u2028files_up_to("2019-02")
+\u2028\u2028\u2028\u2028for\u2028arriving\u2028in\u2028(early,\u2028f"NOT\u2028{early}"):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.landing.land_lines(data["trip_csv_files"].where(arriving),\u2028data["trip_csv_lines"])
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028ingest_new_files(load,\u2028warehouse.folder("checkpoint"))
+\u2028\u2028\u2028\u2028keys\u2028=\u2028["taxi_type",\u2028"filename",\u2028"pickup_date"]
+\u2028\u2028\u2028\u2028return\u2028summarize(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.stored_rows(TAXI_SERVICES,\u2028*keys,\u2028"unique_row_id",\u2028"total_amount"),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028keys,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028row_count="count(*)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028distinct_ids="count(DISTINCT\u2028unique_row_id)",
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028total_amount="sum(total_amount)",
+\u2028\u2028\u2028\u2028)
+
+
+def\u2028stream_staging_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028staging\u2028table\u2028once\u2028the\u2028whole\u2028extraction\u2028log\u2028has\u2028streamed\u2028through\u2028it."""
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028staged,\u2028checkpoint\u2028=\u2028warehouse.namespace("trips").table("staging_trips"),\u2028warehouse.folder("checkpoint")
+\u2028\u2028\u2028\u2028_replay_extracts(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028data,\u2028warehouse,\u2028lambda\u2028log:\u2028maintain_staging(log,\u2028data["payment_lookup"],\u2028EXTRACTED_MONTHS,\u2028staged,\u2028checkpoint)
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028return\u2028staged.read()
+
+
+def\u2028stream_daily_report(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028daily\u2028report\u2028once\u2028the\u2028whole\u2028extraction\u2028log\u2028has\u2028streamed\u2028through\u2028it."""
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028namespace,\u2028checkpoint\u2028=\u2028warehouse.namespace("trips"),\u2028warehouse.folder("checkpoint")
+\u2028\u2028\u2028\u2028counted,\u2028report\u2028=\u2028namespace.table("counted_records"),\u2028namespace.table("daily_report")
+\u2028\u2028\u2028\u2028_replay_extracts(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028data,\u2028warehouse,\u2028lambda\u2028log:\u2028maintain_daily_report(log,\u2028EXTRACTED_MONTHS,\u2028counted,\u2028report,\u2028checkpoint)
+\u2028\u2028\u2028\u2028)
+\u2028\u2028\u2028\u2028return\u2028report.read()
+
+
+def\u2028stream_fct_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028trip\u2028fact\u2028once\u2028all\u2028raw\u2028green\u2028and\u2028yellow\u2028trips\u2028have\u2028streamed\u2028through\u2028it."""
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028fact\u2028=\u2028warehouse.namespace("marts").table("fct_trips")
+\u2028\u2028\u2028\u2028_replay_into_mart(TripData(spark,\u2028data_dir),\u2028warehouse,\u2028fact,\u2028revenue=None)
+\u2028\u2028\u2028\u2028return\u2028fact.read()
+
+
+def\u2028stream_zone_revenue(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028revenue\u2028report\u2028once\u2028all\u2028raw\u2028green\u2028and\u2028yellow\u2028trips\u2028have\u2028streamed\u2028through\u2028it."""
+\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028marts\u2028=\u2028warehouse.namespace("marts")
+\u2028\u2028\u2028\u2028revenue\u2028=\u2028marts.table("monthly_zone_revenue")
+\u2028\u2028\u2028\u2028_replay_into_mart(TripData(spark,\u2028data_dir),\u2028warehouse,\u2028marts.table("fct_trips"),\u2028revenue)
+\u2028\u2028\u2028\u2028return\u2028revenue.read()
+
+
+def\u2028stream_file_checks(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
+\u2028\u2028\u2028\u2028"""The\u2028check\u2028failures\u2028per\u2028monthly\u2028file\u2028once\u2028all\u2028raw\u2028yellow\u2028trips\u2028have\u2028streamed\u2028by."""
+\u2028\u2028\u2028\u2028data,\u2028warehouse\u2028=\u2028TripData(spark,\u2028data_dir),\u2028Warehouse.scratch(spark)
+\u2028\u2028\u2028\u2028results\u2028=\u2028warehouse.namespace("quality").table("file_checks")
+
+\u2028\u2028\u2028\u2028def\u2028job(trips:\u2028DataFrame)\u2028->\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028maintain_file_checks(trips,\u2028"yellow",\u2028data["taxi_zones"],\u2028results,\u2028warehouse.folder("checkpoint"))
+
+\u2028\u2028\u2028\u2028replay([data["yellow_tripdata"]],\u2028file_month("source_file"),\u2028FILE_MONTH_CUTS,\u2028warehouse.folder("feed"),\u2028job)
+\u2028\u2028\u2028\u2028return\u2028results.read()
+
+
+def\u2028_replay_extracts(data:\u2028TripData,\u2028warehouse:\u2028Warehouse,\u2028job:\u2028Callable[[DataFrame],\u2028None])\u2028->\u2028None:
+\u2028\u2028\u2028\u2028replay([data["trip_extracts"]],\u2028"extracted_at",\u2028EXTRACTION_CUTS,\u2028warehouse.folder("feed"),\u2028job)
+
+
+def\u2028_replay_into_mart(data:\u2028TripData,\u2028warehouse:\u2028Warehouse,\u2028fact:\u2028Table,\u2028revenue:\u2028Table\u2028|\u2028None)\u2028->\u2028None:
+\u2028\u2028\u2028\u2028def\u2028job(green:\u2028DataFrame,\u2028yellow:\u2028DataFrame)\u2028->\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028checkpoint\u2028=\u2028warehouse.folder("checkpoint")
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028maintain_fact(green,\u2028yellow,\u2028data["payment_type_lookup"],\u2028data.zones(),\u2028fact,\u2028checkpoint,\u2028revenue)
+
+\u2028\u2028\u2028\u2028sources\u2028=\u2028[data["green_tripdata"],\u2028data["yellow_tripdata"]]
+\u2028\u2028\u2028\u2028replay(sources,\u2028file_month("source_file"),\u2028FILE_MONTH_CUTS,\u2028warehouse.folder("feed"),\u2028job)

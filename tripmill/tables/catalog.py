@@ -19,14 +19,18 @@ from pyspark.sql.types import StructField, StructType
 
 from tripmill.errors import ConfigurationError, ContractError
 from tripmill.functions.quoting import identifier, literal
+from tripmill.operators.columns import literal_rows
 from tripmill.operators.filters import filter_interval
 from tripmill.periods import Interval, month_start
+from tripmill.schemas import DATE, INTEGER, TEXT, declare
 from tripmill.session import shared_folder, tune
 from tripmill.sources.filesystem import StoragePath
 from tripmill.tables.layout import Layout, Partition
 
 _LAYOUT_PROPERTY = "tripmill.layout"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 class Table:
@@ -95,6 +99,28 @@ class Table:
             rows = filter_interval(rows.where(layout.overlapping(interval)), layout.time_column, interval)
         return rows.drop(self.layout.partition_column) if self.layout else rows
 
+    def is_partitioned_by(self, time_column: str) -> bool:
+        """Whether a filter on that time can skip whole partitions."""
+        return self.layout is not None and self.layout.time_column == time_column
+
+    def read_during(self, time_column: str, interval: Interval) -> DataFrame:
+        """The rows with that time in ``interval``, from only their partitions if the layout allows."""
+        if self.is_partitioned_by(time_column):
+            return self.read(interval)
+        return filter_interval(self.read(), time_column, interval)
+
+    def files(self, interval: Interval | None = None) -> DataFrame:
+        """The ``path``, ``length`` and partition of each stored file, or of those that ``interval`` needs."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", self.layout is None)
+        if self.layout is None:
+            return reader.load(str(self.location)).select("path", "length")
+        partition = self.layout.partition_column
+        if not self.partitions():
+            return literal_rows(self.spark, [], declare(path=TEXT, length=INTEGER, **{partition: DATE}))
+        reader.schema(f"{_FILE_LISTING}, {identifier(partition)} DATE")
+        files = reader.load(str(self.location)).drop("modificationTime", "content")
+        return files.where(self.layout.overlapping(interval)) if interval else files
+
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of the given partitions; no other is opened."""
         layout = self.require_layout()
@@ -134,6 +160,9 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self}")
         self.layout = layout
+        if layout is not None:
+            # A rename moves the folder, but not every catalog moves the partitions' addresses along.
+            self.sync_partitions()
         return self
 
     def replace_with_external(
@@ -163,6 +192,9 @@ class Table:
         With ``overwrite`` they replace the partitions that they fall into; all others stay.
         """
         rows = self.layout.cluster(distributed) if self.layout else distributed
+        # Hadoop commits every finished task that it finds under the job's attempt number. With the
+        # usual 0, that would include those that a killed run left behind, and double their rows.
+        rows.sparkSession.conf.set(_ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
         rows.write.insertInto(str(self), overwrite)
         # A micro-batch writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(str(self))
@@ -179,6 +211,10 @@ class Table:
         if added := list(fields):
             self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
 
+    def sync_partitions(self) -> None:
+        """Make the catalog list exactly the partition folders that exist."""
+        self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
+
     def drop_partitions(self, partitions: Iterable[date]) -> None:
         """Take whole days or months out of the table."""
         column = identifier(self.require_layout().partition_column)

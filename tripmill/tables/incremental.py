@@ -20,7 +20,7 @@ from tripmill.schemas import types_of
 from tripmill.session import cached
 from tripmill.tables.catalog import Table
 from tripmill.tables.layout import Partition
-from tripmill.tables.rewrite import finish_stopped_rewrite, overwrite_partitions, rewrite_partitions
+from tripmill.tables.rewrite import overwrite_partitions, recover, rewrite_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -38,7 +38,7 @@ def merge_insert_only(
     """
     layout = table.layout
     if layout is not None:
-        finish_stopped_rewrite(table)
+        recover(table)
         if search_in is None and layout.time_column in keys:
             search_in = layout.partitions_of(batch)
     stored = table.read() if search_in is None else table.read_partitions(search_in)
@@ -56,7 +56,7 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine)
     of them for new or merely late rows, just get more files.
     """
     layout = table.require_layout()
-    finish_stopped_rewrite(table)
+    recover(table)
     touched = layout.partitions_of(batch)
     shared = touched & table.partitions()
     contested = layout.partitions_of(semi_join(table.read_partitions(shared), batch, keys)) if shared else set()
@@ -82,7 +82,7 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
     changes, because repeating the run would double that row.
     """
     layout = table.require_layout()
-    finish_stopped_rewrite(table)
+    recover(table)
     inside = within(identifier(layout.time_column), interval)
     complaint = literal(f"the batch for {table} has a row outside {interval}")
     batch = batch.where(f"IF({inside}, true, raise_error({complaint}))")
@@ -98,7 +98,7 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
 def high_water_mark(table: Table) -> datetime | None:
     """The table's greatest time, read from its last partition alone; ``None`` if no row has one."""
     layout = table.require_layout()
-    finish_stopped_rewrite(table)
+    recover(table)
     for partition in sorted(table.partitions() - {None}, reverse=True):
         ((mark,),) = table.read_partitions([partition]).selectExpr(f"max({identifier(layout.time_column)})").collect()
         if mark is not None:

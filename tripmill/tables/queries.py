@@ -16,6 +16,7 @@ from tripmill.schemas import STAGED_TRIPS
 from tripmill.tables import incremental
 from tripmill.tables.catalog import Namespace
 from tripmill.tables.layout import Layout
+from tripmill.tables.rewrite import compact
 
 RAW_RECORD_KEY = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid")
 EXTRACT_KEY = ("pickup_datetime", "taxi_type", "vendor_id", "pu_location_id")
@@ -37,6 +38,16 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(trips, by_dropoff_and_vendor("yellow", "vendorid")).scan()
 
 
+def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extraction log, stored in two loads that each left files in most months, after compaction."""
+    extracts = TripData(spark, data_dir)["trip_extracts"]
+    log = Namespace.scratch(spark).table("ingested_trips").create_if_absent(extracts.schema, Layout.by_pickup("month"))
+    for load in (EARLY_EXTRACTIONS, f"NOT {EARLY_EXTRACTIONS}"):
+        log.append(extracts.where(load))
+    compact(log)
+    return log.read()
+
+
 def append_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per extraction in a log to which the later extractions were appended, and then appended again."""
     extracts = TripData(spark, data_dir)["trip_extracts"]

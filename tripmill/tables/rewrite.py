@@ -11,11 +11,16 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tripmill.functions.quoting import identifier
+from tripmill.operators.aggregates import summarize
 from tripmill.sources.filesystem import StoragePath, temporary_folder
 from tripmill.tables.catalog import Table
+from tripmill.tables.layout import Partition
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 2**20
+
 _PENDING = "_pending"
 _SAVED = "_SAVED"
 _APPLIED = "_APPLIED"
@@ -38,8 +43,29 @@ def rewrite_partitions(table: Table, rows: DataFrame) -> None:
         _apply(table, saved)
 
 
-def finish_stopped_rewrite(table: Table) -> None:
-    """Complete a rewrite that an earlier run saved but did not get through. Call before reading to write."""
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
+    """Rewrite the partitions that have several files, mostly small ones, and return them. No row changes.
+
+    Every load that brings late rows leaves a tiny file in each earlier partition.
+    """
+    recover(table)
+    partition = identifier(table.require_layout().partition_column)
+    sizes = summarize(table.files(), [partition], files="count(*)", typical="median(length)")
+    cluttered = {row[0] for row in sizes.where(f"files > 1 AND typical < {int(small_file_bytes)}").collect()}
+    if cluttered:
+        rewrite_partitions(table, table.read_partitions(cluttered))
+    return cluttered
+
+
+def recover(table: Table) -> None:
+    """Take up what a stopped run left half done. Call this before reading the table in order to write it.
+
+    Such a run may have moved files into partitions that the catalog has not heard of, or saved a
+    rewrite without getting through it.
+    """
+    folders = table.location / f"{table.require_layout().partition_column}=*"
+    if folders.count_matches() != len(table.partitions()):
+        table.sync_partitions()
     for saved in (table.location / _PENDING).children():
         if (saved / _SAVED).exists():
             log.warning("finishing a stopped rewrite of %s; %s is not needed afterwards", table, saved)

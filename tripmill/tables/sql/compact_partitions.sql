@@ -1,0 +1,2 @@
+-- Compaction changes files, never rows.
+SELECT * FROM trip_extracts

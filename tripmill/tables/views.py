@@ -52,8 +52,8 @@ class _TemporaryView:
     def __init__(self, rows: DataFrame) -> None:
         self.name = f"input_{uuid.uuid4().hex}"
         self._rows = rows
-        # Dropping a view also drops the cache of its exact plan; the projection shields the caller's.
-        rows.select("*").createGlobalTempView(self.name)
+        # Dropping a view also drops the cache of its exact plan; the idle filter shields the caller's.
+        rows.where("true").createGlobalTempView(self.name)
 
     def __str__(self) -> str:
         return f"global_temp.{self.name}"
