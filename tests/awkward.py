@@ -1,142 +1,142 @@
-"""A\u2028small\u2028data\u2028folder\u2028of\u2028made-up\u2028rows\u2028that\u2028are\u2028as\u2028awkward\u2028as\u2028their\u2028types\u2028allow.
+"""A small data folder of made-up rows that are as awkward as their types allow.
 
-Every\u2028value\u2028is\u2028drawn\u2028from\u2028a\u2028short\u2028list\u2028of\u2028edge\u2028cases,\u2028so\u2028keys\u2028repeat\u2028and\u2028ties\u2028are\u2028the\u2028rule.
+Every value is drawn from a short list of edge cases, so keys repeat and ties are the rule.
 """
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-import\u2028random
-from\u2028datetime\u2028import\u2028date
-from\u2028math\u2028import\u2028inf,\u2028nan
-from\u2028pathlib\u2028import\u2028Path
+import random
+from datetime import date
+from math import inf, nan
+from pathlib import Path
 
-from\u2028pyspark.sql.types\u2028import\u2028StructField
+from pyspark.sql.types import StructField
 
-from\u2028tests.support\u2028import\u2028csv_header,\u2028write_tables
-from\u2028tripmill.schemas\u2028import\u2028CSV_LAYOUTS,\u2028DECIMAL,\u2028DOUBLE,\u2028INTEGER,\u2028SOURCE_TABLES,\u2028TEXT,\u2028TIME
+from tests.support import csv_header, write_tables
+from tripmill.schemas import CSV_LAYOUTS, DECIMAL, DOUBLE, INTEGER, SOURCE_TABLES, TEXT, TIME
 
-_VALUES\u2028=\u2028{
-\u2028\u2028\u2028\u2028INTEGER:\u2028[None,\u20281,\u20281,\u20281,\u20282,\u20282,\u20283,\u202812,\u202823,\u20280,\u2028-1],
-\u2028\u2028\u2028\u2028DECIMAL:\u2028[None,\u2028*"0\u20281\u20281\u20282.5\u202817.25\u2028-3.5\u202899.999999999\u2028100\u20280.000000001\u2028123456789012.345678901".split()],
-\u2028\u2028\u2028\u2028DOUBLE:\u2028[None,\u2028nan,\u20280.0,\u2028-0.0,\u20281.0,\u20281.0,\u20281.5,\u20282.0,\u20282.0,\u20280.1\u2028+\u20280.2,\u20287.25,\u202899.99,\u2028100.0,\u20281e-10,\u20281234567.125,\u2028-2.5],
-\u2028\u2028\u2028\u2028TEXT:\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*(None,\u2028"",\u2028"\u2028",\u2028"Y",\u2028"N",\u2028"N\u2028",\u2028"n",\u2028"1",\u2028"1.0",\u2028"\u20281\u2028",\u2028"+01",\u2028"1.",\u2028"1.5",\u2028"１",\u2028"9"\u2028*\u202820),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*('a,"b"',\u2028"x\ny",\u2028"é😀"),
-\u2028\u2028\u2028\u2028],
+_VALUES = {
+    INTEGER: [None, 1, 1, 1, 2, 2, 3, 12, 23, 0, -1],
+    DECIMAL: [None, *"0 1 1 2.5 17.25 -3.5 99.999999999 100 0.000000001 123456789012.345678901".split()],
+    DOUBLE: [None, nan, 0.0, -0.0, 1.0, 1.0, 1.5, 2.0, 2.0, 0.1 + 0.2, 7.25, 99.99, 100.0, 1e-10, 1234567.125, -2.5],
+    TEXT: [
+        *(None, "", " ", "Y", "N", "N ", "n", "1", "1.0", " 1 ", "+01", "1.", "1.5", "１", "9" * 20),
+        *('a,"b"', "x\ny", "é😀"),
+    ],
 }
 
-#\u2028Around\u2028the\u2028bounds\u2028of\u2028the\u2028queries,\u2028in\u2028the\u2028hour\u2028that\u2028daylight\u2028saving\u2028skips,\u2028with\u2028fractions,\u2028and\u2028far\u2028away.
-_MART_TIMES\u2028=\u2028[
-\u2028\u2028\u2028\u2028*("1969-12-31\u202823:59:30",\u2028"2018-12-31\u202823:59:59.999999",\u2028"2019-01-01",\u2028"2019-01-01\u202800:00:00.5"),
-\u2028\u2028\u2028\u2028*("2019-01-01\u202800:20:01",\u2028"2019-02-01",\u2028"2019-03-10\u202801:59:59",\u2028"2019-03-10\u202802:30",\u2028"2019-03-10\u202803:10"),
-\u2028\u2028\u2028\u2028*("2019-10-31\u202823:59:59",\u2028"2019-12-01",\u2028"2019-12-01\u202800:00:01",\u2028"2020-01-01"),
+# Around the bounds of the queries, in the hour that daylight saving skips, with fractions, and far away.
+_MART_TIMES = [
+    *("1969-12-31 23:59:30", "2018-12-31 23:59:59.999999", "2019-01-01", "2019-01-01 00:00:00.5"),
+    *("2019-01-01 00:20:01", "2019-02-01", "2019-03-10 01:59:59", "2019-03-10 02:30", "2019-03-10 03:10"),
+    *("2019-10-31 23:59:59", "2019-12-01", "2019-12-01 00:00:01", "2020-01-01"),
 ]
-_LATER_MART_TIMES\u2028=\u2028[*_MART_TIMES,\u2028"2020-01-01\u202800:00:01",\u2028"2020-01-01\u202800:45",\u2028"2020-03-08\u202802:15",\u2028"2071-05-30"]
-_EXTRACT_TIMES\u2028=\u2028[
-\u2028\u2028\u2028\u2028*("2024-09-30\u202823:59:59.999999",\u2028"2024-10-01",\u2028"2024-10-09\u202823:59:59",\u2028"2024-10-10",\u2028"2024-10-13",\u2028"2024-11-01"),
-\u2028\u2028\u2028\u2028*("2024-11-03\u202801:30",\u2028"2025-01-01",\u2028"2025-03-09\u202802:30",\u2028"2025-04-01"),
+_LATER_MART_TIMES = [*_MART_TIMES, "2020-01-01 00:00:01", "2020-01-01 00:45", "2020-03-08 02:15", "2071-05-30"]
+_EXTRACT_TIMES = [
+    *("2024-09-30 23:59:59.999999", "2024-10-01", "2024-10-09 23:59:59", "2024-10-10", "2024-10-13", "2024-11-01"),
+    *("2024-11-03 01:30", "2025-01-01", "2025-03-09 02:30", "2025-04-01"),
 ]
-_SPRING_TIMES\u2028=\u2028["2024-02-29\u202823:59:59.999999",\u2028"2024-03-01",\u2028"2024-03-10\u202802:30",\u2028"2024-03-15\u202823:59:59.5",\u2028"2024-03-16"]
-_AUTUMN_TIMES\u2028=\u2028["2025-03-09\u202802:30",\u2028"2025-11-01",\u2028"2025-11-18",\u2028"2025-11-18\u202823:59:59.000001",\u2028"2025-12-01"]
-_RUNS\u2028=\u2028["2024-11-01\u202809:00",\u2028"2025-01-31\u202823:59:59.999999",\u2028"2025-02-01",\u2028"2025-03-01\u202809:00"]
-
-_SOUND_CELLS\u2028=\u2028{
-\u2028\u2028\u2028\u2028TEXT:\u2028["",\u2028"1",\u2028"1",\u2028"12",\u2028"23",\u2028"3",\u2028"1.0",\u2028"\u2028",\u2028'"x'],
-\u2028\u2028\u2028\u2028INTEGER:\u2028["",\u2028"1",\u2028"1",\u2028"2.0",\u2028"007",\u2028".0",\u2028"3.",\u2028"-1"],
-\u2028\u2028\u2028\u2028DECIMAL:\u2028["",\u2028"0",\u2028"1",\u2028"1",\u2028"2.50",\u2028".5",\u2028"5.",\u2028"-0",\u2028"0.0000000005",\u2028"12.3456789014",\u2028"-1.25"],
-\u2028\u2028\u2028\u2028TIME:\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*("",\u2028"2019-01-01\u202800:00:00",\u2028"2019-01-15\u202800:00:00",\u2028"2019-02-28\u202823:59:59"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*("2019-03-10\u202802:30:00",\u2028"2019-04-10\u202800:00:00"),
-\u2028\u2028\u2028\u2028],
+_SPRING_TIMES = ["2024-02-29 23:59:59.999999", "2024-03-01", "2024-03-10 02:30", "2024-03-15 23:59:59.5", "2024-03-16"]
+_AUTUMN_TIMES = ["2025-03-09 02:30", "2025-11-01", "2025-11-18", "2025-11-18 23:59:59.000001", "2025-12-01"]
+_RUNS = ["2024-11-01 09:00", "2025-01-31 23:59:59.999999", "2025-02-01", "2025-03-01 09:00"]
+
+_SOUND_CELLS = {
+    TEXT: ["", "1", "1", "12", "23", "3", "1.0", " ", '"x'],
+    INTEGER: ["", "1", "1", "2.0", "007", ".0", "3.", "-1"],
+    DECIMAL: ["", "0", "1", "1", "2.50", ".5", "5.", "-0", "0.0000000005", "12.3456789014", "-1.25"],
+    TIME: [
+        *("", "2019-01-01 00:00:00", "2019-01-15 00:00:00", "2019-02-28 23:59:59"),
+        *("2019-03-10 02:30:00", "2019-04-10 00:00:00"),
+    ],
 }
-#\u2028Deliberately\u2028corrupted\u2028values,\u2028made\u2028up\u2028for\u2028the\u2028tests.
-_BROKEN_CELLS\u2028=\u2028{
-\u2028\u2028\u2028\u2028INTEGER:\u2028["1.5",\u2028"+1",\u2028"\u20281",\u2028"1e2",\u2028"９",\u2028"9223372036854775808",\u2028"-",\u2028"."],
-\u2028\u2028\u2028\u2028DECIMAL:\u2028["1e2",\u2028"NaN",\u2028"1.2.3",\u2028"+1",\u2028"1\u2028",\u2028".",\u2028"--1",\u2028"1"\u2028+\u2028"0"\u2028*\u202829],
-\u2028\u2028\u2028\u2028TIME:\u2028["2019-02-29\u202800:00:00",\u2028"2019-01-01",\u2028"2019-01-01T00:00:00",\u2028"2019-01-01\u202824:00:00",\u2028"2019-1-01\u202800:00:00"],
+# Deliberately corrupted values, made up for the tests.
+_BROKEN_CELLS = {
+    INTEGER: ["1.5", "+1", " 1", "1e2", "９", "9223372036854775808", "-", "."],
+    DECIMAL: ["1e2", "NaN", "1.2.3", "+1", "1 ", ".", "--1", "1" + "0" * 29],
+    TIME: ["2019-02-29 00:00:00", "2019-01-01", "2019-01-01T00:00:00", "2019-01-01 24:00:00", "2019-1-01 00:00:00"],
 }
 
 
-def\u2028write_data_folder(folder:\u2028Path,\u2028seed:\u2028int)\u2028->\u2028str:
-\u2028\u2028\u2028\u2028draw\u2028=\u2028random.Random(seed)
-
-\u2028\u2028\u2028\u2028def\u2028rows(table:\u2028str,\u2028count:\u2028int,\u2028times:\u2028list[str],\u2028**choices:\u2028list)\u2028->\u2028list[dict]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028def\u2028values_of(field:\u2028StructField)\u2028->\u2028list:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028choices.get(field.name)\u2028or\u2028_VALUES.get(field.dataType)\u2028or\u2028[None,\u2028*times]
-
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028drawn\u2028=\u2028[{field.name:\u2028draw.choice(values_of(field))\u2028for\u2028field\u2028in\u2028SOURCE_TABLES[table]}\u2028for\u2028_\u2028in\u2028range(count)]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028original\u2028in\u2028draw.choices(drawn,\u2028k=count):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028changed\u2028=\u2028draw.sample(SOURCE_TABLES[table].fields,\u20282)\u2028+\u2028[SOURCE_TABLES[table].fields[-1]]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028changes\u2028=\u2028{field.name:\u2028draw.choice(values_of(field))\u2028for\u2028field\u2028in\u2028changed[draw.randrange(4)\u2028:]}
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028drawn.append(original\u2028|\u2028changes)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028drawn
-
-\u2028\u2028\u2028\u2028def\u2028raw_trips(service:\u2028str)\u2028->\u2028list[dict]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028def\u2028of_files(times:\u2028list[str],\u2028*months:\u2028str)\u2028->\u2028list[dict]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028rows(f"{service}_tripdata",\u2028120,\u2028times,\u2028source_file=_names(service,\u2028"csv",\u2028*months))
-
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028early\u2028=\u2028of_files(_MART_TIMES,\u2028"2019-01",\u2028"2019-08",\u2028"2019-12")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028early\u2028+\u2028of_files(_LATER_MART_TIMES,\u2028"2020-01",\u2028"2021-03")
-
-\u2028\u2028\u2028\u2028unbounded\u2028=\u2028{"extra":\u2028[*_VALUES[DOUBLE],\u2028inf,\u2028-inf,\u20281e30],\u2028"ratecodeid":\u2028[*_VALUES[DOUBLE],\u20282.0**63,\u2028-(2.0**63)]}
-\u2028\u2028\u2028\u2028files,\u2028lines\u2028=\u2028_csv_files(draw)
-\u2028\u2028\u2028\u2028return\u2028write_tables(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028folder,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028yellow_tripdata=raw_trips("yellow"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028green_tripdata=raw_trips("green"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028fhv_tripdata=rows("fhv_tripdata",\u202860,\u2028_MART_TIMES,\u2028source_file=_names("fhv",\u2028"csv.gz",\u2028"2019-06",\u2028"2019-07")),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028yellow_parquet_trips=rows(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"yellow_parquet_trips",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u202880,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028_SPRING_TIMES,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028source_file=_names("yellow",\u2028"parquet",\u2028"2024-02",\u2028"2024-03"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028**unbounded,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028green_parquet_trips=rows(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"green_parquet_trips",\u2028120,\u2028_AUTUMN_TIMES,\u2028source_file=_names("green",\u2028"parquet",\u2028"2025-11"),\u2028**unbounded
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip_extracts=rows("trip_extracts",\u2028400,\u2028_EXTRACT_TIMES,\u2028taxi_type=["yellow",\u2028"green"],\u2028extracted_at=_RUNS),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip_csv_files=files,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip_csv_lines=lines,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028taxi_zones=[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(1,\u2028"North",\u2028"Larkmoor\u2028North",\u2028""),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(2,\u2028None,\u2028'Quay,\u2028"Old"\u2028',\u2028"\u2028Outer"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(3,\u2028"North\u2028",\u2028None,\u2028None),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(12,\u2028"Süd",\u2028"Unknown\u2028Zone",\u2028"two\nlines"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(0,\u2028"",\u2028"Larkmoor\u2028North",\u2028"#1"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(77,\u2028"Far",\u2028"Unvisited",\u2028"\\"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028payment_lookup=[(0,\u2028"flexible"),\u2028(1,\u2028""),\u2028(2,\u2028"\u2028cash")],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028payment_type_lookup=[(1,\u2028"Card"),\u2028(2,\u2028None),\u2028(3,\u2028"Unknown")],
-\u2028\u2028\u2028\u2028)
-
-
-def\u2028_names(service:\u2028str,\u2028extension:\u2028str,\u2028*months:\u2028str)\u2028->\u2028list[str]:
-\u2028\u2028\u2028\u2028return\u2028[f"{service}_tripdata_{month}.{extension}"\u2028for\u2028month\u2028in\u2028months]
-
-
-def\u2028_csv_files(draw:\u2028random.Random)\u2028->\u2028tuple[list[tuple],\u2028list[tuple]]:
-\u2028\u2028\u2028\u2028"""Green\u2028February\u2028has\u2028no\u2028lines,\u2028yellow\u2028April\u2028and\u2028green\u2028May\u2028are\u2028broken,\u2028and\u2028June\u2028has\u2028no\u2028green\u2028file."""
-\u2028\u2028\u2028\u2028files,\u2028lines\u2028=\u2028[],\u2028[]
-\u2028\u2028\u2028\u2028for\u2028service,\u2028layout\u2028in\u2028CSV_LAYOUTS.items():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028month\u2028in\u2028range(1,\u20287\u2028if\u2028service\u2028==\u2028"yellow"\u2028else\u20286):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028name\u2028=\u2028f"{service}_tripdata_2019-{month:02}.csv"
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028added\u2028=\u2028["Airport_fee"]\u2028if\u2028month\u2028==\u20283\u2028else\u2028[]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028files.append((name,\u2028service,\u2028date(2019,\u2028month,\u20281),\u2028",".join([csv_header(service),\u2028*added])))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028(service,\u2028month)\u2028==\u2028("green",\u20282):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028continue
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028broken\u2028=\u2028(service,\u2028month)\u2028in\u2028(("yellow",\u20284),\u2028("green",\u20285))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028texts\u2028=\u2028["",\u2028"\u2028\u2028",\u2028*([csv_header(service),\u2028"1,2",\u2028","]\u2028if\u2028broken\u2028else\u2028[])]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(60):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028cells\u2028=\u2028[_cell(draw,\u2028field,\u2028broken)\u2028for\u2028field\u2028in\u2028layout]\u2028+\u2028["1.25"]\u2028*\u2028len(added)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028texts\u2028+=\u2028[",".join(cells\u2028+\u2028draw.choice([[],\u2028[],\u2028[""],\u2028["x",\u2028'"é']]))]\u2028*\u2028draw.choice([1,\u20281,\u20282])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028lines\u2028+=\u2028[(3\u2028*\u2028(len(lines)\u2028+\u2028index),\u2028name,\u2028text)\u2028for\u2028index,\u2028text\u2028in\u2028enumerate(texts)]
-\u2028\u2028\u2028\u2028return\u2028files,\u2028lines
-
-
-def\u2028_cell(draw:\u2028random.Random,\u2028field:\u2028StructField,\u2028broken:\u2028bool)\u2028->\u2028str:
-\u2028\u2028\u2028\u2028if\u2028broken\u2028and\u2028field.dataType\u2028!=\u2028TEXT\u2028and\u2028draw.random()\u2028<\u20280.08:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028draw.choice(_BROKEN_CELLS[field.dataType])
-\u2028\u2028\u2028\u2028#\u2028Ingestion\u2028by\u2028header\u2028reads\u2028the\u2028text\u2028ids\u2028as\u2028integers,\u2028so\u2028only\u2028the\u2028flag\u2028holds\u2028any\u2028text.
-\u2028\u2028\u2028\u2028is_id\u2028=\u2028field.dataType\u2028==\u2028TEXT\u2028and\u2028field.name\u2028!=\u2028"store_and_fwd_flag"
-\u2028\u2028\u2028\u2028return\u2028draw.choice(_SOUND_CELLS[field.dataType][:-2]\u2028if\u2028is_id\u2028else\u2028_SOUND_CELLS[field.dataType])
+def write_data_folder(folder: Path, seed: int) -> str:
+    draw = random.Random(seed)
+
+    def rows(table: str, count: int, times: list[str], **choices: list) -> list[dict]:
+        def values_of(field: StructField) -> list:
+            return choices.get(field.name) or _VALUES.get(field.dataType) or [None, *times]
+
+        drawn = [{field.name: draw.choice(values_of(field)) for field in SOURCE_TABLES[table]} for _ in range(count)]
+        for original in draw.choices(drawn, k=count):
+            changed = draw.sample(SOURCE_TABLES[table].fields, 2) + [SOURCE_TABLES[table].fields[-1]]
+            changes = {field.name: draw.choice(values_of(field)) for field in changed[draw.randrange(4) :]}
+            drawn.append(original | changes)
+        return drawn
+
+    def raw_trips(service: str) -> list[dict]:
+        def of_files(times: list[str], *months: str) -> list[dict]:
+            return rows(f"{service}_tripdata", 120, times, source_file=_names(service, "csv", *months))
+
+        early = of_files(_MART_TIMES, "2019-01", "2019-08", "2019-12")
+        return early + of_files(_LATER_MART_TIMES, "2020-01", "2021-03")
+
+    unbounded = {"extra": [*_VALUES[DOUBLE], inf, -inf, 1e30], "ratecodeid": [*_VALUES[DOUBLE], 2.0**63, -(2.0**63)]}
+    files, lines = _csv_files(draw)
+    return write_tables(
+        folder,
+        yellow_tripdata=raw_trips("yellow"),
+        green_tripdata=raw_trips("green"),
+        fhv_tripdata=rows("fhv_tripdata", 60, _MART_TIMES, source_file=_names("fhv", "csv.gz", "2019-06", "2019-07")),
+        yellow_parquet_trips=rows(
+            "yellow_parquet_trips",
+            80,
+            _SPRING_TIMES,
+            source_file=_names("yellow", "parquet", "2024-02", "2024-03"),
+            **unbounded,
+        ),
+        green_parquet_trips=rows(
+            "green_parquet_trips", 120, _AUTUMN_TIMES, source_file=_names("green", "parquet", "2025-11"), **unbounded
+        ),
+        trip_extracts=rows("trip_extracts", 400, _EXTRACT_TIMES, taxi_type=["yellow", "green"], extracted_at=_RUNS),
+        trip_csv_files=files,
+        trip_csv_lines=lines,
+        taxi_zones=[
+            (1, "North", "Larkmoor North", ""),
+            (2, None, 'Quay, "Old" ', " Outer"),
+            (3, "North ", None, None),
+            (12, "Süd", "Unknown Zone", "two\nlines"),
+            (0, "", "Larkmoor North", "#1"),
+            (77, "Far", "Unvisited", "\\"),
+        ],
+        payment_lookup=[(0, "flexible"), (1, ""), (2, " cash")],
+        payment_type_lookup=[(1, "Card"), (2, None), (3, "Unknown")],
+    )
+
+
+def _names(service: str, extension: str, *months: str) -> list[str]:
+    return [f"{service}_tripdata_{month}.{extension}" for month in months]
+
+
+def _csv_files(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
+    """Green February has no lines, yellow April and green May are broken, and June has no green file."""
+    files, lines = [], []
+    for service, layout in CSV_LAYOUTS.items():
+        for month in range(1, 7 if service == "yellow" else 6):
+            name = f"{service}_tripdata_2019-{month:02}.csv"
+            added = ["Airport_fee"] if month == 3 else []
+            files.append((name, service, date(2019, month, 1), ",".join([csv_header(service), *added])))
+            if (service, month) == ("green", 2):
+                continue
+            broken = (service, month) in (("yellow", 4), ("green", 5))
+            texts = ["", "  ", *([csv_header(service), "1,2", ","] if broken else [])]
+            for _ in range(60):
+                cells = [_cell(draw, field, broken) for field in layout] + ["1.25"] * len(added)
+                texts += [",".join(cells + draw.choice([[], [], [""], ["x", '"é']]))] * draw.choice([1, 1, 2])
+            lines += [(3 * (len(lines) + index), name, text) for index, text in enumerate(texts)]
+    return files, lines
+
+
+def _cell(draw: random.Random, field: StructField, broken: bool) -> str:
+    if broken and field.dataType != TEXT and draw.random() < 0.08:
+        return draw.choice(_BROKEN_CELLS[field.dataType])
+    # Ingestion by header reads the text ids as integers, so only the flag holds any text.
+    is_id = field.dataType == TEXT and field.name != "store_and_fwd_flag"
+    return draw.choice(_SOUND_CELLS[field.dataType][:-2] if is_id else _SOUND_CELLS[field.dataType])

@@ -1,63 +1,63 @@
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-import\u2028os
-import\u2028uuid
-from\u2028collections.abc\u2028import\u2028Iterator
-from\u2028pathlib\u2028import\u2028Path
+import os
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
 
-import\u2028pytest
-from\u2028pyspark.sql\u2028import\u2028SparkSession
+import pytest
+from pyspark.sql import SparkSession
 
-from\u2028tests\u2028import\u2028awkward
-from\u2028tripmill.session\u2028import\u2028build_session
-from\u2028tripmill.sources.landing\u2028import\u2028LandingArea
-from\u2028tripmill.tables.catalog\u2028import\u2028Namespace,\u2028Warehouse
+from tests import awkward
+from tripmill.session import build_session
+from tripmill.sources.landing import LandingArea
+from tripmill.tables.catalog import Namespace, Warehouse
 
 
 @pytest.fixture(scope="session")
-def\u2028spark(tmp_path_factory:\u2028pytest.TempPathFactory)\u2028->\u2028Iterator[SparkSession]:
-\u2028\u2028\u2028\u2028"""A\u2028session\u2028in\u2028a\u2028zone\u2028with\u2028daylight\u2028saving,\u2028so\u2028that\u2028any\u2028result\u2028which\u2028depends\u2028on\u2028the\u2028zone\u2028goes\u2028wrong."""
-\u2028\u2028\u2028\u2028session\u2028=\u2028build_session(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"local[*]",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.sql.shuffle.partitions":\u2028"8",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.sql.session.timeZone":\u2028"America/Los_Angeles",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.sql.warehouse.dir":\u2028str(tmp_path_factory.mktemp("warehouse")),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.checkpoint.dir":\u2028str(tmp_path_factory.mktemp("shared")),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.driver.memory":\u2028"4g",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028#\u2028The\u2028tests\u2028run\u2028many\u2028short\u2028jobs,\u2028which\u2028the\u2028optimizing\u2028compiler\u2028slows\u2028down\u2028more\u2028than\u2028it\u2028speeds\u2028up.
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.driver.extraJavaOptions":\u2028"-XX:TieredStopAtLevel=1\u2028-XX:ReservedCodeCacheSize=512m",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.sql.codegen.cache.maxEntries":\u2028"4000",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"spark.sql.artifact.isolation.enabled":\u2028"false",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028},
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028session.sparkContext.setLogLevel("OFF")
-\u2028\u2028\u2028\u2028yield\u2028session
-\u2028\u2028\u2028\u2028session.stop()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session in a zone with daylight saving, so that any result which depends on the zone goes wrong."""
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
+            # The tests run many short jobs, which the optimizing compiler slows down more than it speeds up.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.artifact.isolation.enabled": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
-def\u2028sample_dir()\u2028->\u2028str:
-\u2028\u2028\u2028\u2028return\u2028os.path.join(os.environ["TEST_DATA_DIR"],\u2028"sf0.001")
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def\u2028awkward_dir(tmp_path_factory:\u2028pytest.TempPathFactory)\u2028->\u2028str:
-\u2028\u2028\u2028\u2028return\u2028awkward.write_data_folder(tmp_path_factory.mktemp("awkward"),\u2028seed=1)
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return awkward.write_data_folder(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
 @pytest.fixture
-def\u2028warehouse(spark:\u2028SparkSession,\u2028tmp_path:\u2028Path)\u2028->\u2028Warehouse:
-\u2028\u2028\u2028\u2028return\u2028Warehouse(spark,\u2028str(tmp_path\u2028/\u2028"ware\u2028house"),\u2028f"t{uuid.uuid4().hex[:8]}_")
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "ware house"), f"t{uuid.uuid4().hex[:8]}_")
 
 
 @pytest.fixture
-def\u2028namespace(warehouse:\u2028Warehouse)\u2028->\u2028Namespace:
-\u2028\u2028\u2028\u2028return\u2028warehouse.namespace("tables")
+def namespace(warehouse: Warehouse) -> Namespace:
+    return warehouse.namespace("tables")
 
 
 @pytest.fixture
-def\u2028landing(spark:\u2028SparkSession,\u2028tmp_path:\u2028Path)\u2028->\u2028LandingArea:
-\u2028\u2028\u2028\u2028folder\u2028=\u2028tmp_path\u2028/\u2028"landing\u2028area"
-\u2028\u2028\u2028\u2028folder.mkdir()
-\u2028\u2028\u2028\u2028return\u2028LandingArea(spark,\u2028str(folder))
+def landing(spark: SparkSession, tmp_path: Path) -> LandingArea:
+    folder = tmp_path / "landing area"
+    folder.mkdir()
+    return LandingArea(spark, str(folder))

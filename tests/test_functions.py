@@ -1,99 +1,99 @@
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028datetime\u2028import\u2028date,\u2028datetime,\u2028timedelta
-from\u2028decimal\u2028import\u2028Decimal
-from\u2028hashlib\u2028import\u2028md5
-from\u2028math\u2028import\u2028inf,\u2028nan
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from hashlib import md5
+from math import inf, nan
 
-import\u2028pytest
-from\u2028hypothesis\u2028import\u2028given,\u2028settings
-from\u2028hypothesis\u2028import\u2028strategies\u2028as\u2028st
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from\u2028tests.support\u2028import\u2028at,\u2028bag,\u2028frame
-from\u2028tripmill.functions.conversion\u2028import\u2028lenient_cast,\u2028parse_value
-from\u2028tripmill.functions.keys\u2028import\u2028row_hash,\u2028surrogate_key,\u2028to_whole_second_text
-from\u2028tripmill.functions.quoting\u2028import\u2028identifier,\u2028literal,\u2028one_of
-from\u2028tripmill.functions.times\u2028import\u2028duration_minutes
+from tests.support import at, bag, frame
+from tripmill.functions.conversion import lenient_cast, parse_value
+from tripmill.functions.keys import row_hash, surrogate_key, to_whole_second_text
+from tripmill.functions.quoting import identifier, literal, one_of
+from tripmill.functions.times import duration_minutes
 
 
-def\u2028applied(spark,\u2028kind,\u2028values,\u2028expression):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028frame(spark,\u2028f"position\u2028INT,\u2028x\u2028{kind}",\u2028*enumerate(values)).selectExpr("position",\u2028expression)
-\u2028\u2028\u2028\u2028return\u2028[result\u2028for\u2028_,\u2028result\u2028in\u2028sorted(rows.collect())]
+def applied(spark, kind, values, expression):
+    rows = frame(spark, f"position INT, x {kind}", *enumerate(values)).selectExpr("position", expression)
+    return [result for _, result in sorted(rows.collect())]
 
 
-def\u2028test_literals_and_names_survive_any_characters(spark):
-\u2028\u2028\u2028\u2028values\u2028=\u2028["it's",\u2028"back\\slash\\",\u2028"${spark.app.name}",\u2028"é😀\n",\u2028"",\u2028None,\u2028True,\u2028-7,\u20280.1,\u2028-inf]
-\u2028\u2028\u2028\u2028values\u2028+=\u2028[Decimal("1E-9"),\u2028date(2019,\u20281,\u20281),\u2028at("2019-03-10\u202802:30:00.000001")]
-\u2028\u2028\u2028\u2028assert\u2028list(spark.sql(f"SELECT\u2028{',\u2028'.join(map(literal,\u2028values))}").first())\u2028==\u2028values
-\u2028\u2028\u2028\u2028assert\u2028spark.sql(f"SELECT\u20281\u2028AS\u2028{identifier('a`b.c\u2028d')}").columns\u2028==\u2028["a`b.c\u2028d"]
+def test_literals_and_names_survive_any_characters(spark):
+    values = ["it's", "back\\slash\\", "${spark.app.name}", "é😀\n", "", None, True, -7, 0.1, -inf]
+    values += [Decimal("1E-9"), date(2019, 1, 1), at("2019-03-10 02:30:00.000001")]
+    assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
+    assert spark.sql(f"SELECT 1 AS {identifier('a`b.c d')}").columns == ["a`b.c d"]
 
 
-def\u2028test_one_of_matches_null_only_if_listed(spark):
-\u2028\u2028\u2028\u2028conditions\u2028=\u2028f"array({one_of('x',\u2028[1,\u2028None])},\u2028{one_of('x',\u2028[1])}\u2028IS\u2028TRUE,\u2028{one_of('x',\u2028[])})"
-\u2028\u2028\u2028\u2028assert\u2028applied(spark,\u2028"INT",\u2028[1,\u2028None],\u2028conditions)\u2028==\u2028[[True,\u2028True,\u2028False],\u2028[True,\u2028False,\u2028False]]
+def test_one_of_matches_null_only_if_listed(spark):
+    conditions = f"array({one_of('x', [1, None])}, {one_of('x', [1])} IS TRUE, {one_of('x', [])})"
+    assert applied(spark, "INT", [1, None], conditions) == [[True, True, False], [True, False, False]]
 
 
 @pytest.mark.parametrize(
-\u2028\u2028\u2028\u2028("target",\u2028"cases"),
-\u2028\u2028\u2028\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("string",\u2028{"":\u2028None,\u2028"\u20281.0\u2028":\u2028"\u20281.0\u2028"}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("bigint",\u2028{"2.0":\u20282,\u2028"2.":\u20282,\u2028"-.0":\u20280,\u2028"007":\u20287,\u2028str(-(2**63)):\u2028-(2**63)}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("bigint",\u2028dict.fromkeys(["",\u2028".",\u2028"-",\u2028"1.5",\u2028"+1",\u2028"\u20281",\u2028"1e2",\u2028"１",\u2028"1 ",\u2028str(2**63)])),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("decimal(38,9)",\u2028{".5":\u2028Decimal("0.5"),\u2028"-0.0000000005":\u2028Decimal("-1E-9"),\u2028"9"\u2028*\u202829:\u2028Decimal("9"\u2028*\u202829)}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("decimal(38,9)",\u2028dict.fromkeys(["1e2",\u2028"1.2.3",\u2028"NaN",\u2028"9"\u2028*\u202829\u2028+\u2028".9999999995"])),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("double",\u2028{"0.1":\u20280.1,\u2028"5.":\u20285.0,\u2028"1d":\u2028None,\u2028"Infinity":\u2028None,\u2028"9"\u2028*\u2028400:\u2028None}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("timestamp_ntz",\u2028{"2019-03-10\u202802:30:00":\u2028at("2019-03-10\u202802:30"),\u2028"2020-02-29\u202800:00:00":\u2028at("2020-02-29")}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("timestamp_ntz",\u2028dict.fromkeys(["2019-02-29\u202800:00:00",\u2028"2019-01-01",\u2028"2019-01-01\u202823:59:60",\u2028"2019"])),
-\u2028\u2028\u2028\u2028],
+    ("target", "cases"),
+    [
+        ("string", {"": None, " 1.0 ": " 1.0 "}),
+        ("bigint", {"2.0": 2, "2.": 2, "-.0": 0, "007": 7, str(-(2**63)): -(2**63)}),
+        ("bigint", dict.fromkeys(["", ".", "-", "1.5", "+1", " 1", "1e2", "１", "1\u2028", str(2**63)])),
+        ("decimal(38,9)", {".5": Decimal("0.5"), "-0.0000000005": Decimal("-1E-9"), "9" * 29: Decimal("9" * 29)}),
+        ("decimal(38,9)", dict.fromkeys(["1e2", "1.2.3", "NaN", "9" * 29 + ".9999999995"])),
+        ("double", {"0.1": 0.1, "5.": 5.0, "1d": None, "Infinity": None, "9" * 400: None}),
+        ("timestamp_ntz", {"2019-03-10 02:30:00": at("2019-03-10 02:30"), "2020-02-29 00:00:00": at("2020-02-29")}),
+        ("timestamp_ntz", dict.fromkeys(["2019-02-29 00:00:00", "2019-01-01", "2019-01-01 23:59:60", "2019"])),
+    ],
 )
-def\u2028test_values_of_a_csv_line(spark,\u2028target,\u2028cases):
-\u2028\u2028\u2028\u2028assert\u2028applied(spark,\u2028"STRING",\u2028cases,\u2028parse_value("x",\u2028target))\u2028==\u2028list(cases.values())
+def test_values_of_a_csv_line(spark, target, cases):
+    assert applied(spark, "STRING", cases, parse_value("x", target)) == list(cases.values())
 
 
 @pytest.mark.parametrize(
-\u2028\u2028\u2028\u2028("source",\u2028"target",\u2028"cases"),
-\u2028\u2028\u2028\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("string",\u2028"bigint",\u2028{"01":\u20281,\u2028"\u20281\u2028":\u20281,\u2028"+1.00":\u20281,\u2028"1.":\u2028None,\u2028"1.5":\u2028None,\u2028"\t1":\u2028None,\u2028"":\u2028None}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("double",\u2028"bigint",\u2028{2.0:\u20282,\u20282.0**62:\u20282**62,\u20282.0**63:\u2028None,\u20281.5:\u2028None,\u2028nan:\u2028None,\u2028inf:\u2028None}),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("double",\u2028"decimal(38,9)",\u2028{1.0000000005:\u2028Decimal("1.000000001"),\u20281e29:\u2028None,\u2028nan:\u2028None,\u2028-inf:\u2028None}),
-\u2028\u2028\u2028\u2028],
+    ("source", "target", "cases"),
+    [
+        ("string", "bigint", {"01": 1, " 1 ": 1, "+1.00": 1, "1.": None, "1.5": None, "\t1": None, "": None}),
+        ("double", "bigint", {2.0: 2, 2.0**62: 2**62, 2.0**63: None, 1.5: None, nan: None, inf: None}),
+        ("double", "decimal(38,9)", {1.0000000005: Decimal("1.000000001"), 1e29: None, nan: None, -inf: None}),
+    ],
 )
-def\u2028test_lenient_conversion_gives_null_instead_of_a_wrong_value(spark,\u2028source,\u2028target,\u2028cases):
-\u2028\u2028\u2028\u2028assert\u2028applied(spark,\u2028source,\u2028cases,\u2028lenient_cast("x",\u2028source,\u2028target))\u2028==\u2028list(cases.values())
+def test_lenient_conversion_gives_null_instead_of_a_wrong_value(spark, source, target, cases):
+    assert applied(spark, source, cases, lenient_cast("x", source, target)) == list(cases.values())
 
 
-def\u2028test_duration_counts_minute_boundaries_on_the_wall_clock(spark):
-\u2028\u2028\u2028\u2028trips\u2028=\u2028frame(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028spark,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"start\u2028TIMESTAMP_NTZ,\u2028end\u2028TIMESTAMP_NTZ,\u2028expected\u2028BIGINT",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("2019-01-01\u202810:00:59",\u2028"2019-01-01\u202810:01:01",\u20281),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("2019-01-01\u202810:00:00",\u2028"2019-01-01\u202810:00:59.999999",\u20280),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("2019-03-10\u202801:30",\u2028"2019-03-10\u202802:30",\u202860),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("2019-01-02",\u2028"2019-01-01",\u2028-1440),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("2019-01-01",\u2028None,\u2028None),
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028assert\u2028bag(trips,\u2028f"{duration_minutes('start',\u2028'end')}\u2028<=>\u2028expected")\u2028==\u2028{True:\u20285}
+def test_duration_counts_minute_boundaries_on_the_wall_clock(spark):
+    trips = frame(
+        spark,
+        "start TIMESTAMP_NTZ, end TIMESTAMP_NTZ, expected BIGINT",
+        ("2019-01-01 10:00:59", "2019-01-01 10:01:01", 1),
+        ("2019-01-01 10:00:00", "2019-01-01 10:00:59.999999", 0),
+        ("2019-03-10 01:30", "2019-03-10 02:30", 60),
+        ("2019-01-02", "2019-01-01", -1440),
+        ("2019-01-01", None, None),
+    )
+    assert bag(trips, f"{duration_minutes('start', 'end')} <=> expected") == {True: 5}
 
 
-@settings(max_examples=5,\u2028deadline=None,\u2028database=None)
-@given(st.lists(st.tuples(st.datetimes(),\u2028st.datetimes()),\u2028min_size=20,\u2028max_size=40))
-def\u2028test_duration_agrees_with_the_calendar(spark,\u2028pairs):
-\u2028\u2028\u2028\u2028def\u2028minute(time):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028(time\u2028-\u2028datetime.min)\u2028//\u2028timedelta(minutes=1)
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.tuples(st.datetimes(), st.datetimes()), min_size=20, max_size=40))
+def test_duration_agrees_with_the_calendar(spark, pairs):
+    def minute(time):
+        return (time - datetime.min) // timedelta(minutes=1)
 
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[(a,\u2028b,\u2028minute(b)\u2028-\u2028minute(a))\u2028for\u2028a,\u2028b\u2028in\u2028pairs]
-\u2028\u2028\u2028\u2028trips\u2028=\u2028frame(spark,\u2028"a\u2028TIMESTAMP_NTZ,\u2028b\u2028TIMESTAMP_NTZ,\u2028n\u2028BIGINT",\u2028*rows)
-\u2028\u2028\u2028\u2028assert\u2028bag(trips,\u2028f"{duration_minutes('a',\u2028'b')}\u2028=\u2028n")\u2028==\u2028{True:\u2028len(pairs)}
+    rows = [(a, b, minute(b) - minute(a)) for a, b in pairs]
+    trips = frame(spark, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ, n BIGINT", *rows)
+    assert bag(trips, f"{duration_minutes('a', 'b')} = n") == {True: len(pairs)}
 
 
-def\u2028test_row_hash_runs_values_together_unless_given_a_separator(spark):
-\u2028\u2028\u2028\u2028time\u2028=\u2028"2019-01-01\u202800:00:00.5"
-\u2028\u2028\u2028\u2028rows\u2028=\u2028frame(spark,\u2028"v\u2028INT,\u2028t\u2028TIMESTAMP_NTZ,\u2028a\u2028INT,\u2028b\u2028INT",\u2028(None,\u2028time,\u20281,\u202823),\u2028(None,\u2028time,\u202812,\u20283))
-\u2028\u2028\u2028\u2028values\u2028=\u2028["v",\u2028to_whole_second_text("t"),\u2028"a",\u2028"b"]
-\u2028\u2028\u2028\u2028assert\u2028bag(rows,\u2028row_hash(values))\u2028==\u2028{md5(b"2019-01-01\u202800:00:00123").hexdigest():\u20282}
-\u2028\u2028\u2028\u2028assert\u2028len(bag(rows,\u2028row_hash(values,\u2028"|")))\u2028==\u20282
+def test_row_hash_runs_values_together_unless_given_a_separator(spark):
+    time = "2019-01-01 00:00:00.5"
+    rows = frame(spark, "v INT, t TIMESTAMP_NTZ, a INT, b INT", (None, time, 1, 23), (None, time, 12, 3))
+    values = ["v", to_whole_second_text("t"), "a", "b"]
+    assert bag(rows, row_hash(values)) == {md5(b"2019-01-01 00:00:00123").hexdigest(): 2}
+    assert len(bag(rows, row_hash(values, "|"))) == 2
 
 
-def\u2028test_surrogate_key_tells_nulls_and_positions_apart(spark):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028frame(spark,\u2028"a\u2028INT,\u2028b\u2028INT",\u2028(1,\u2028None),\u2028(None,\u20281),\u2028(1,\u202823),\u2028(12,\u20283),\u2028(None,\u2028None),\u2028(None,\u2028None))
-\u2028\u2028\u2028\u2028assert\u2028sorted(bag(rows,\u2028surrogate_key(["a",\u2028"b"])).values())\u2028==\u2028[1,\u20281,\u20281,\u20281,\u20282]
+def test_surrogate_key_tells_nulls_and_positions_apart(spark):
+    rows = frame(spark, "a INT, b INT", (1, None), (None, 1), (1, 23), (12, 3), (None, None), (None, None))
+    assert sorted(bag(rows, surrogate_key(["a", "b"])).values()) == [1, 1, 1, 1, 2]

@@ -1,130 +1,130 @@
-from\u2028__future__\u2028import\u2028annotations
-
-import\u2028gzip
-from\u2028collections\u2028import\u2028Counter
-from\u2028pathlib\u2028import\u2028Path
-
-import\u2028pytest
-from\u2028hypothesis\u2028import\u2028given,\u2028settings
-from\u2028hypothesis\u2028import\u2028strategies\u2028as\u2028st
-
-from\u2028tests.support\u2028import\u2028at,\u2028bag,\u2028csv_header,\u2028csv_line,\u2028deliver,\u2028frame
-from\u2028tripmill.errors\u2028import\u2028MissingFileError
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.schemas\u2028import\u2028FHV_CSV,\u2028SOURCE_TABLES,\u2028YELLOW_CSV
-from\u2028tripmill.sources\u2028import\u2028csv_files
-from\u2028tripmill.sources\u2028import\u2028landing\u2028as\u2028landing_module
-from\u2028tripmill.sources.csv_inference\u2028import\u2028read_inferred
-from\u2028tripmill.sources.csv_lines\u2028import\u2028parse_by_position,\u2028quarantine
-from\u2028tripmill.sources.landing_reports\u2028import\u2028audit_landing,\u2028scan_months
-from\u2028tripmill.sources.monthly\u2028import\u2028MonthlyFile
-
-JANUARY\u2028=\u2028"yellow_tripdata_2019-01.csv"
-
-
-def\u2028fhv_rows(spark,\u2028*months):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028({"dispatching_base_num":\u2028"B1",\u2028"source_file":\u2028f"fhv_tripdata_{month}.csv.gz"}\u2028for\u2028month\u2028in\u2028months)
-\u2028\u2028\u2028\u2028return\u2028frame(spark,\u2028SOURCE_TABLES["fhv_tripdata"],\u2028*rows)
-
-
-def\u2028test_a_large_file_is_landed_in_even_pieces_that_each_start_with_the_header(spark,\u2028landing,\u2028monkeypatch):
-\u2028\u2028\u2028\u2028monkeypatch.setattr(landing_module,\u2028"MAX_PIECE_LINES",\u2028100)
-\u2028\u2028\u2028\u2028lines\u2028=\u2028frame(spark,\u2028SOURCE_TABLES["trip_csv_lines"],\u2028*((index,\u2028JANUARY,\u2028"é,1")\u2028for\u2028index\u2028in\u2028range(1000)))
-\u2028\u2028\u2028\u2028headers\u2028=\u2028frame(spark,\u2028"source_file\u2028STRING,\u2028header_line\u2028STRING",\u2028(JANUARY,\u2028"a,b"))
-\u2028\u2028\u2028\u2028files\u2028=\u2028landing.land_lines(headers,\u2028lines,\u2028gzip=True)
-
-\u2028\u2028\u2028\u2028pieces\u2028=\u2028[gzip.decompress(path.read_bytes()).splitlines()\u2028for\u2028path\u2028in\u2028Path(str(landing.root)).glob("*/part-*")]
-\u2028\u2028\u2028\u2028assert\u2028len(pieces)\u2028==\u202810
-\u2028\u2028\u2028\u2028assert\u2028all(piece[0]\u2028==\u2028b"a,b"\u2028and\u202850\u2028<\u2028len(piece)\u2028<\u2028150\u2028for\u2028piece\u2028in\u2028pieces)
-\u2028\u2028\u2028\u2028assert\u2028bag(landing.read_lines(files))\u2028==\u2028{(f"{JANUARY}.gz",\u2028"é,1"):\u20281000}
-\u2028\u2028\u2028\u2028audit\u2028=\u2028audit_landing(landing,\u2028["yellow"],\u2028Interval.of_months("2019-01",\u2028"2019-02"),\u2028"csv.gz")
-\u2028\u2028\u2028\u2028assert\u2028bag(audit,\u2028"present",\u2028"line_count",\u2028"size_bytes")\u2028==\u2028Counter([(True,\u20281000,\u20284\u2028+\u20285000),\u2028(False,\u2028None,\u2028None)])
-
-
-def\u2028test_a_restarted_landing_skips_complete_months_and_redoes_half_landed_ones(spark,\u2028landing):
-\u2028\u2028\u2028\u2028root\u2028=\u2028Path(str(landing.root))
-\u2028\u2028\u2028\u2028landing.land_csv(fhv_rows(spark,\u2028"2019-01",\u2028"2019-02"))
-\u2028\u2028\u2028\u2028january\u2028=\u2028set(root.glob("*2019-01*/*"))
-\u2028\u2028\u2028\u2028(root\u2028/\u2028"fhv_tripdata_2019-02.csv.gz"\u2028/\u2028"_SUCCESS").unlink()
-\u2028\u2028\u2028\u2028assert\u2028[file.month.month\u2028for\u2028file\u2028in\u2028landing.files()]\u2028==\u2028[1]
-
-\u2028\u2028\u2028\u2028files\u2028=\u2028landing.land_csv(fhv_rows(spark,\u2028"2019-01",\u2028"2019-02",\u2028"2019-03"))
-\u2028\u2028\u2028\u2028assert\u2028set(root.glob("*2019-01*/*"))\u2028==\u2028january
-\u2028\u2028\u2028\u2028assert\u2028bag(landing.read_csv(files,\u2028FHV_CSV),\u2028"source_file")\u2028==\u2028Counter(file.name\u2028for\u2028file\u2028in\u2028files)
-\u2028\u2028\u2028\u2028assert\u2028[path.name\u2028for\u2028path\u2028in\u2028root.glob("_*")]\u2028==\u2028["_incomplete"]
-
-
-def\u2028test_a_file_name_in_the_data_cannot_lead_out_of_the_landing_area(spark,\u2028landing):
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ValueError,\u2028match="not\u2028named\u2028like"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028landing.land_parquet(frame(spark,\u2028"a\u2028INT,\u2028source_file\u2028STRING",\u2028(1,\u2028"../yellow_tripdata_2019-01.parquet")))
-
-
-def\u2028test_parquet_months_with_different_columns_read_as_one(spark,\u2028landing):
-\u2028\u2028\u2028\u2028landing.land_parquet(frame(spark,\u2028"a\u2028INT,\u2028source_file\u2028STRING",\u2028(1,\u2028"green_tripdata_2024-01.parquet")))
-\u2028\u2028\u2028\u2028landing.land_parquet(frame(spark,\u2028"b\u2028INT,\u2028a\u2028INT,\u2028source_file\u2028STRING",\u2028(3,\u20282,\u2028"green_tripdata_2024-02.parquet")))
-\u2028\u2028\u2028\u2028assert\u2028bag(landing.read_parquet(landing.files()),\u2028"a",\u2028"b")\u2028==\u2028{(1,\u2028None):\u20281,\u2028(2,\u20283):\u20281}
-
-
-def\u2028test_scanning_months_opens_only_the_wanted_files_and_names_a_missing_one(landing):
-\u2028\u2028\u2028\u2028deliver(landing,\u2028"green_tripdata_2019-01.csv.gz",\u2028csv_line("green",\u2028"2019-01-20\u202800:00:00"),\u2028"",\u2028"x")
-\u2028\u2028\u2028\u2028Path(str(landing.root),\u2028"green_tripdata_2019-03.csv.gz").write_text("made-up\u2028damage:\u2028this\u2028is\u2028not\u2028gzip")
-\u2028\u2028\u2028\u2028scan\u2028=\u2028scan_months(landing,\u2028["green"],\u2028Interval.of("2019-01-15",\u2028"2019-02-01"))
-\u2028\u2028\u2028\u2028assert\u2028bag(scan,\u2028"row_count",\u2028"rows_in_interval")\u2028==\u2028{(2,\u20281):\u20281}
-\u2028\u2028\u2028\u2028assert\u2028scan_months(landing,\u2028["green"],\u2028Interval.of("2019-03-15",\u2028"2019-03-15")).collect()\u2028==\u2028[]
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(MissingFileError,\u2028match="green_tripdata_2019-02.csv.gz"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028scan_months(landing,\u2028["green"],\u2028Interval.of("2019-01-15",\u2028"2019-02-10"))
-
-
-def\u2028test_lines_are_read_untouched(landing):
-\u2028\u2028\u2028\u2028lines\u2028=\u2028['#1,"2',\u2028'\u2028a\\,\u2028b\u2028',\u2028'""',\u2028"\0a,\0",\u2028"x"\u2028*\u202820_000,\u2028"h"]
-\u2028\u2028\u2028\u2028deliver(landing,\u2028JANUARY,\u2028"",\u2028"\u2028\u2028\u2028",\u2028*lines,\u2028header="\ufeffh")
-\u2028\u2028\u2028\u2028assert\u2028landing.header(MonthlyFile.named(JANUARY))\u2028==\u2028"h"
-\u2028\u2028\u2028\u2028assert\u2028bag(landing.read_lines(landing.files()),\u2028"line")\u2028==\u2028Counter(lines)
-
-
-def\u2028test_malformed_lines_give_no_row_and_go_to_quarantine_unchanged(landing,\u2028tmp_path):
-\u2028\u2028\u2028\u2028good\u2028=\u2028csv_line("yellow",\u2028"2019-01-01\u202800:00:00",\u2028ratecodeid="1.0",\u2028passenger_count="2.0",\u2028extra="")
-\u2028\u2028\u2028\u2028#\u2028Deliberately\u2028corrupted\u2028lines,\u2028made\u2028up\u2028for\u2028this\u2028test.
-\u2028\u2028\u2028\u2028bad\u2028=\u2028[good.rpartition(",")[0],\u2028csv_header("yellow"),\u2028csv_line("yellow",\u2028"",\u2028extra="\u20281",\u2028tip_amount="x")]
-\u2028\u2028\u2028\u2028deliver(landing,\u2028JANUARY,\u2028good\u2028+\u2028",ignored",\u2028*bad)
-\u2028\u2028\u2028\u2028parsed\u2028=\u2028parse_by_position(landing.read_lines(landing.files()),\u2028YELLOW_CSV)
-
-\u2028\u2028\u2028\u2028assert\u2028bag(parsed.rows(),\u2028"ratecodeid",\u2028"passenger_count",\u2028"extra",\u2028"filename")\u2028==\u2028{("1.0",\u20282,\u2028None,\u2028JANUARY):\u20281}
-\u2028\u2028\u2028\u2028assert\u2028bag(parsed.rejects(),\u2028"value_count",\u2028"reason",\u2028"bad_column",\u2028"bad_value")\u2028==\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(17,\u2028"too_few_values",\u2028None,\u2028None):\u20281,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(18,\u2028"bad_timestamp",\u2028"tpep_pickup_datetime",\u2028"tpep_pickup_datetime"):\u20281,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(18,\u2028"bad_number",\u2028"extra",\u2028"\u20281"):\u20281,
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028assert\u2028"3\u2028of\u20284\u2028lines\u2028are\u2028malformed"\u2028in\u2028parsed.report_problems()[JANUARY]
-\u2028\u2028\u2028\u2028quarantine(parsed.rejects(),\u2028"filename",\u2028str(tmp_path\u2028/\u2028"quarantine"))
-\u2028\u2028\u2028\u2028kept\u2028=\u2028[line\u2028for\u2028path\u2028in\u2028tmp_path.glob("quarantine/*/part-*")\u2028for\u2028line\u2028in\u2028path.read_text().splitlines()]
-\u2028\u2028\u2028\u2028assert\u2028sorted(kept)\u2028==\u2028sorted(bad)
-
-
-def\u2028test_inferred_types_heed_the_last_line_too(landing):
-\u2028\u2028\u2028\u2028lines\u2028=\u2028["1,2,2019-01-01\u202800:00:00,,3"]\u2028*\u2028300\u2028+\u2028["-4,.5,,,x,beyond"]
-\u2028\u2028\u2028\u2028deliver(landing,\u2028JANUARY,\u2028*lines,\u2028header="VendorID,Fare,PickupTime,Blank,Code")
-\u2028\u2028\u2028\u2028rows\u2028=\u2028read_inferred(landing,\u2028MonthlyFile.named(JANUARY))
-\u2028\u2028\u2028\u2028assert\u2028rows.schema.simpleString()\u2028==\u2028(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"struct<vendor_id:bigint,fare:double,pickup_time:timestamp_ntz,blank:string,code:string>"
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028assert\u2028bag(rows)\u2028==\u2028{(1,\u20282.0,\u2028at("2019-01-01"),\u2028None,\u2028"3"):\u2028300,\u2028(-4,\u20280.5,\u2028None,\u2028None,\u2028"x"):\u20281}
-
-
-TRICKY_TEXT\u2028=\u2028st.none()\u2028|\u2028st.text(st.sampled_from(list('\u2028\t\n\r",\\#\'aé😀')),\u2028max_size=5)
+from __future__ import annotations
+
+import gzip
+from collections import Counter
+from pathlib import Path
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests.support import at, bag, csv_header, csv_line, deliver, frame
+from tripmill.errors import MissingFileError
+from tripmill.periods import Interval
+from tripmill.schemas import FHV_CSV, SOURCE_TABLES, YELLOW_CSV
+from tripmill.sources import csv_files
+from tripmill.sources import landing as landing_module
+from tripmill.sources.csv_inference import read_inferred
+from tripmill.sources.csv_lines import parse_by_position, quarantine
+from tripmill.sources.landing_reports import audit_landing, scan_months
+from tripmill.sources.monthly import MonthlyFile
+
+JANUARY = "yellow_tripdata_2019-01.csv"
+
+
+def fhv_rows(spark, *months):
+    rows = ({"dispatching_base_num": "B1", "source_file": f"fhv_tripdata_{month}.csv.gz"} for month in months)
+    return frame(spark, SOURCE_TABLES["fhv_tripdata"], *rows)
+
+
+def test_a_large_file_is_landed_in_even_pieces_that_each_start_with_the_header(spark, landing, monkeypatch):
+    monkeypatch.setattr(landing_module, "MAX_PIECE_LINES", 100)
+    lines = frame(spark, SOURCE_TABLES["trip_csv_lines"], *((index, JANUARY, "é,1") for index in range(1000)))
+    headers = frame(spark, "source_file STRING, header_line STRING", (JANUARY, "a,b"))
+    files = landing.land_lines(headers, lines, gzip=True)
+
+    pieces = [gzip.decompress(path.read_bytes()).splitlines() for path in Path(str(landing.root)).glob("*/part-*")]
+    assert len(pieces) == 10
+    assert all(piece[0] == b"a,b" and 50 < len(piece) < 150 for piece in pieces)
+    assert bag(landing.read_lines(files)) == {(f"{JANUARY}.gz", "é,1"): 1000}
+    audit = audit_landing(landing, ["yellow"], Interval.of_months("2019-01", "2019-02"), "csv.gz")
+    assert bag(audit, "present", "line_count", "size_bytes") == Counter([(True, 1000, 4 + 5000), (False, None, None)])
+
+
+def test_a_restarted_landing_skips_complete_months_and_redoes_half_landed_ones(spark, landing):
+    root = Path(str(landing.root))
+    landing.land_csv(fhv_rows(spark, "2019-01", "2019-02"))
+    january = set(root.glob("*2019-01*/*"))
+    (root / "fhv_tripdata_2019-02.csv.gz" / "_SUCCESS").unlink()
+    assert [file.month.month for file in landing.files()] == [1]
+
+    files = landing.land_csv(fhv_rows(spark, "2019-01", "2019-02", "2019-03"))
+    assert set(root.glob("*2019-01*/*")) == january
+    assert bag(landing.read_csv(files, FHV_CSV), "source_file") == Counter(file.name for file in files)
+    assert [path.name for path in root.glob("_*")] == ["_incomplete"]
+
+
+def test_a_file_name_in_the_data_cannot_lead_out_of_the_landing_area(spark, landing):
+    with pytest.raises(ValueError, match="not named like"):
+        landing.land_parquet(frame(spark, "a INT, source_file STRING", (1, "../yellow_tripdata_2019-01.parquet")))
+
+
+def test_parquet_months_with_different_columns_read_as_one(spark, landing):
+    landing.land_parquet(frame(spark, "a INT, source_file STRING", (1, "green_tripdata_2024-01.parquet")))
+    landing.land_parquet(frame(spark, "b INT, a INT, source_file STRING", (3, 2, "green_tripdata_2024-02.parquet")))
+    assert bag(landing.read_parquet(landing.files()), "a", "b") == {(1, None): 1, (2, 3): 1}
+
+
+def test_scanning_months_opens_only_the_wanted_files_and_names_a_missing_one(landing):
+    deliver(landing, "green_tripdata_2019-01.csv.gz", csv_line("green", "2019-01-20 00:00:00"), "", "x")
+    Path(str(landing.root), "green_tripdata_2019-03.csv.gz").write_text("made-up damage: this is not gzip")
+    scan = scan_months(landing, ["green"], Interval.of("2019-01-15", "2019-02-01"))
+    assert bag(scan, "row_count", "rows_in_interval") == {(2, 1): 1}
+    assert scan_months(landing, ["green"], Interval.of("2019-03-15", "2019-03-15")).collect() == []
+    with pytest.raises(MissingFileError, match="green_tripdata_2019-02.csv.gz"):
+        scan_months(landing, ["green"], Interval.of("2019-01-15", "2019-02-10"))
+
+
+def test_lines_are_read_untouched(landing):
+    lines = ['#1,"2', ' a\\, b ', '""', "\0a,\0", "x" * 20_000, "h"]
+    deliver(landing, JANUARY, "", "   ", *lines, header="\ufeffh")
+    assert landing.header(MonthlyFile.named(JANUARY)) == "h"
+    assert bag(landing.read_lines(landing.files()), "line") == Counter(lines)
+
+
+def test_malformed_lines_give_no_row_and_go_to_quarantine_unchanged(landing, tmp_path):
+    good = csv_line("yellow", "2019-01-01 00:00:00", ratecodeid="1.0", passenger_count="2.0", extra="")
+    # Deliberately corrupted lines, made up for this test.
+    bad = [good.rpartition(",")[0], csv_header("yellow"), csv_line("yellow", "", extra=" 1", tip_amount="x")]
+    deliver(landing, JANUARY, good + ",ignored", *bad)
+    parsed = parse_by_position(landing.read_lines(landing.files()), YELLOW_CSV)
+
+    assert bag(parsed.rows(), "ratecodeid", "passenger_count", "extra", "filename") == {("1.0", 2, None, JANUARY): 1}
+    assert bag(parsed.rejects(), "value_count", "reason", "bad_column", "bad_value") == {
+        (17, "too_few_values", None, None): 1,
+        (18, "bad_timestamp", "tpep_pickup_datetime", "tpep_pickup_datetime"): 1,
+        (18, "bad_number", "extra", " 1"): 1,
+    }
+    assert "3 of 4 lines are malformed" in parsed.report_problems()[JANUARY]
+    quarantine(parsed.rejects(), "filename", str(tmp_path / "quarantine"))
+    kept = [line for path in tmp_path.glob("quarantine/*/part-*") for line in path.read_text().splitlines()]
+    assert sorted(kept) == sorted(bad)
+
+
+def test_inferred_types_heed_the_last_line_too(landing):
+    lines = ["1,2,2019-01-01 00:00:00,,3"] * 300 + ["-4,.5,,,x,beyond"]
+    deliver(landing, JANUARY, *lines, header="VendorID,Fare,PickupTime,Blank,Code")
+    rows = read_inferred(landing, MonthlyFile.named(JANUARY))
+    assert rows.schema.simpleString() == (
+        "struct<vendor_id:bigint,fare:double,pickup_time:timestamp_ntz,blank:string,code:string>"
+    )
+    assert bag(rows) == {(1, 2.0, at("2019-01-01"), None, "3"): 300, (-4, 0.5, None, None, "x"): 1}
+
+
+TRICKY_TEXT = st.none() | st.text(st.sampled_from(list(' \t\n\r",\\#\'aé😀')), max_size=5)
 TRICKY_ROWS = st.tuples(TRICKY_TEXT, st.floats(allow_nan=False), st.none() | st.datetimes(), TRICKY_TEXT)
 
 
-@settings(max_examples=8,\u2028deadline=None,\u2028database=None,\u2028derandomize=True)
-@given(st.lists(TRICKY_ROWS,\u2028min_size=40))
-def\u2028test_quoted_csv_reads_back_exactly(spark,\u2028tmp_path_factory,\u2028rows):
-\u2028\u2028\u2028\u2028written\u2028=\u2028frame(spark,\u2028"first\u2028STRING,\u2028number\u2028DOUBLE,\u2028time\u2028TIMESTAMP_NTZ,\u2028last\u2028STRING",\u2028*rows)
-\u2028\u2028\u2028\u2028folder\u2028=\u2028str(tmp_path_factory.mktemp("csv")\u2028/\u2028"rows.csv")
-\u2028\u2028\u2028\u2028csv_files.write_csv(written,\u2028folder)
-\u2028\u2028\u2028\u2028assert\u2028bag(csv_files.read_csv(spark,\u2028folder,\u2028written.schema))\u2028==\u2028Counter(rows)
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(TRICKY_ROWS, min_size=40))
+def test_quoted_csv_reads_back_exactly(spark, tmp_path_factory, rows):
+    written = frame(spark, "first STRING, number DOUBLE, time TIMESTAMP_NTZ, last STRING", *rows)
+    folder = str(tmp_path_factory.mktemp("csv") / "rows.csv")
+    csv_files.write_csv(written, folder)
+    assert bag(csv_files.read_csv(spark, folder, written.schema)) == Counter(rows)
 
 
-def\u2028test_an_export_replaces_the_earlier_one(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028for\u2028value\u2028in\u2028("old",\u2028"new"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028csv_files.export_csv(frame(spark,\u2028"a\u2028STRING,\u2028b\u2028STRING",\u2028(value,\u2028"")),\u2028str(tmp_path\u2028/\u2028"export"))
-\u2028\u2028\u2028\u2028assert\u2028[path.read_text()\u2028for\u2028path\u2028in\u2028tmp_path.glob("export/part-*")]\u2028==\u2028["a,b\nnew,\n"]
+def test_an_export_replaces_the_earlier_one(spark, tmp_path):
+    for value in ("old", "new"):
+        csv_files.export_csv(frame(spark, "a STRING, b STRING", (value, "")), str(tmp_path / "export"))
+    assert [path.read_text() for path in tmp_path.glob("export/part-*")] == ["a,b\nnew,\n"]

@@ -1,145 +1,145 @@
-"""The\u2028fitted\u2028models:\u2028accuracy\u2028on\u2028held-out\u2028data,\u2028no\u2028use\u2028of\u2028what\u2028they\u2028may\u2028not\u2028see,\u2028and\u2028degenerate\u2028inputs."""
-
-from\u2028__future__\u2028import\u2028annotations
-
-import\u2028random
-from\u2028collections\u2028import\u2028Counter
-from\u2028datetime\u2028import\u2028date,\u2028timedelta
-
-import\u2028numpy\u2028as\u2028np
-import\u2028pytest
-
-from\u2028tests.brute_force\u2028import\u2028pagerank_by_walking
-from\u2028tests.support\u2028import\u2028at,\u2028bag,\u2028frame,\u2028run_sql,\u2028trip,\u2028write_tables
-from\u2028tripmill.learning\u2028import\u2028queries
-from\u2028tripmill.learning.demand\u2028import\u2028daily_demand_forecast
-from\u2028tripmill.learning.durations\u2028import\u2028DurationModel
-from\u2028tripmill.learning.evaluation\u2028import\u2028report_held_out_error
-from\u2028tripmill.learning.fares\u2028import\u2028fare_rate_model
-from\u2028tripmill.learning.zones\u2028import\u2028zone_demand_clusters
-from\u2028tripmill.schemas\u2028import\u2028FACT_TRIPS
-from\u2028tripmill.specs\u2028import\u2028spec_sql
-
-
-def\u2028from_fact(data_dir,\u2028select):
-\u2028\u2028\u2028\u2028return\u2028run_sql(data_dir,\u2028f"WITH\u2028fact\u2028AS\u2028({spec_sql('fct_trips')})\u2028{select}")[1]
-
-
-def\u2028test_an_exact_tariff_is_recovered_and_an_undetermined_one_is_null(spark):
-\u2028\u2028\u2028\u2028def\u2028metered(service,\u2028miles,\u2028minutes,\u2028fare):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028values\u2028=\u2028{"trip_distance":\u2028miles,\u2028"trip_duration_minutes":\u2028minutes,\u2028"fare_amount":\u2028fare}
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028{"service_type":\u2028service,\u2028"rate_code_id":\u20281,\u2028**values}
-
-\u2028\u2028\u2028\u2028trips\u2028=\u2028[metered("Green",\u2028miles,\u2028minutes,\u20283\u2028+\u20282\u2028*\u2028miles\u2028+\u2028minutes\u2028/\u20282)\u2028for\u2028miles\u2028in\u2028(1,\u20282,\u20284)\u2028for\u2028minutes\u2028in\u2028(5,\u20289)]
-\u2028\u2028\u2028\u2028trips\u2028+=\u2028[metered("Green",\u202810,\u202820,\u20280),\u2028metered("Green",\u20281,\u20285,\u2028500),\u2028metered("Green",\u20280,\u20285,\u20289)]
-\u2028\u2028\u2028\u2028trips\u2028+=\u2028[metered("Never\u2028paid",\u20281,\u20285,\u20280)]
-\u2028\u2028\u2028\u2028trips\u2028+=\u2028[metered("Yellow",\u2028step\u2028/\u202810,\u20283\u2028*\u2028step,\u2028step\u2028*\u2028step)\u2028for\u2028step\u2028in\u2028(1,\u20282,\u20283,\u20287)]
-\u2028\u2028\u2028\u2028fits\u2028=\u2028{row.service_type:\u2028row[1:]\u2028for\u2028row\u2028in\u2028fare_rate_model(frame(spark,\u2028FACT_TRIPS,\u2028*trips)).collect()}
-\u2028\u2028\u2028\u2028assert\u2028fits\u2028==\u2028{"Green":\u2028pytest.approx((6,\u20283,\u20282,\u20280.5,\u20280,\u20281,\u202833),\u2028abs=1e-6),\u2028"Yellow":\u2028(4,\u2028*[None]\u2028*\u20284,\u20280,\u2028None)}
-
-
-def\u2028test_durations_are_predicted_better_than_by_the_overall_pace(spark,\u2028sample_dir):
-\u2028\u2028\u2028\u2028usable\u2028=\u2028"trip_distance\u2028>\u20280\u2028AND\u2028trip_distance\u2028<\u2028100\u2028AND\u2028trip_duration_minutes\u2028BETWEEN\u20281\u2028AND\u2028180"
-\u2028\u2028\u2028\u2028((held_out,\u2028baseline_error),)\u2028=\u2028from_fact(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sample_dir,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"""SELECT\u2028count(*),\u2028avg(abs(trip_duration_minutes\u2028-\u2028trip_distance\u2028*\u2028(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028SELECT\u2028sum(trip_duration_minutes)\u2028/\u2028sum(trip_distance)\u2028FROM\u2028fact
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028WHERE\u2028{usable}\u2028AND\u2028pickup_datetime\u2028<\u2028'2020-01-01')))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028FROM\u2028fact\u2028WHERE\u2028{usable}\u2028AND\u2028pickup_datetime\u2028>=\u2028'2020-01-01'""",
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028rows\u2028=\u2028queries.trip_duration_model(spark,\u2028sample_dir).collect()
-\u2028\u2028\u2028\u2028assert\u2028len(rows)\u2028==\u2028held_out
-\u2028\u2028\u2028\u2028assert\u2028np.mean([abs(row.predicted_minutes\u2028-\u2028row.trip_duration_minutes)\u2028for\u2028row\u2028in\u2028rows])\u2028<\u20280.8\u2028*\u2028baseline_error
-
-
-def\u2028test_a_duration_follows_the_hour_and_never_the_trip_s_own_outcome(spark):
-\u2028\u2028\u2028\u2028def\u2028ride(hour,\u2028minutes,\u2028zone=1):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028pickup\u2028=\u2028at("2019-01-07")\u2028+\u2028timedelta(hours=hour)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028dict(pickup_datetime=pickup,\u2028trip_distance=2,\u2028trip_duration_minutes=minutes,\u2028pickup_location_id=zone)
-
-\u2028\u2028\u2028\u2028model\u2028=\u2028DurationModel.fit(frame(spark,\u2028FACT_TRIPS,\u2028*[ride(3,\u20286),\u2028ride(17,\u202818)]\u2028*\u2028200))
-\u2028\u2028\u2028\u2028unseen\u2028=\u2028frame(spark,\u2028FACT_TRIPS,\u2028ride(3,\u20281),\u2028ride(3,\u2028180),\u2028ride(17,\u20289,\u2028zone=None),\u2028ride(17,\u20289,\u2028zone=99))
-\u2028\u2028\u2028\u2028assert\u2028bag(model.predict(unseen),\u2028"round(predicted_minutes)")\u2028==\u2028{6:\u20282,\u202818:\u20282}
-
-
-def\u2028test_without_training_trips_durations_are_null(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028data_dir\u2028=\u2028write_tables(tmp_path,\u2028green_tripdata=[trip("green",\u2028"2020-05-01",\u2028"2020-05-01\u202800:10",\u2028trip_distance=1)])
-\u2028\u2028\u2028\u2028assert\u2028bag(queries.trip_duration_model(spark,\u2028data_dir),\u2028"predicted_minutes")\u2028==\u2028{None:\u20281}
-
-
-def\u2028test_the_forecast_follows_a_rise_but_not_a_freak_day_and_never_sees_its_horizon(spark):
-\u2028\u2028\u2028\u2028draw\u2028=\u2028random.Random(2)
-\u2028\u2028\u2028\u2028days\u2028=\u2028[date(2024,\u202810,\u20281)\u2028+\u2028timedelta(days=offset)\u2028for\u2028offset\u2028in\u2028range(182)]
-\u2028\u2028\u2028\u2028usual\u2028=\u2028{day:\u2028100\u2028+\u202830\u2028*\u2028(day.weekday()\u2028==\u20285)\u2028+\u2028draw.randrange(10)\u2028for\u2028day\u2028in\u2028days}
-\u2028\u2028\u2028\u2028counts\u2028=\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"steady":\u2028usual,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"rising":\u2028{day:\u2028trips\u2028+\u202840\u2028*\u2028(day\u2028>=\u2028date(2025,\u20282,\u20281))\u2028for\u2028day,\u2028trips\u2028in\u2028usual.items()},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"freak\u2028day":\u2028usual\u2028|\u2028{date(2025,\u20282,\u202820):\u20289000},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"gone\u2028in\u2028March":\u2028{day:\u2028trips\u2028for\u2028day,\u2028trips\u2028in\u2028usual.items()\u2028if\u2028day.month\u2028!=\u20283},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"new\u2028in\u2028March":\u2028{date(2025,\u20283,\u20285):\u20281},
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[(name,\u2028day,\u2028trips)\u2028for\u2028name,\u2028series\u2028in\u2028counts.items()\u2028for\u2028day,\u2028trips\u2028in\u2028series.items()]
-\u2028\u2028\u2028\u2028report\u2028=\u2028frame(spark,\u2028"taxi_type\u2028STRING,\u2028trip_date\u2028DATE,\u2028trip_count\u2028BIGINT",\u2028*rows)
-\u2028\u2028\u2028\u2028forecast\u2028=\u2028daily_demand_forecast(report,\u2028queries.DEMAND_HISTORY,\u2028queries.DEMAND_HORIZON)
-
-\u2028\u2028\u2028\u2028errors\u2028=\u2028report_held_out_error(forecast,\u2028"actual_trips",\u2028"forecast_trips",\u2028"baseline_trips",\u2028["taxi_type"])
-\u2028\u2028\u2028\u2028assert\u2028{error.taxi_type:\u2028error.held_out_rows\u2028for\u2028error\u2028in\u2028errors}\u2028==\u2028dict.fromkeys(list(counts)[:4],\u202831)
-\u2028\u2028\u2028\u2028ratios\u2028=\u2028{error.taxi_type:\u2028error.model_error\u2028/\u2028error.baseline_error\u2028for\u2028error\u2028in\u2028errors}
-\u2028\u2028\u2028\u2028assert\u2028ratios["rising"]\u2028<\u20280.6\u2028and\u2028max(ratios.values())\u2028<\u20281.2
-\u2028\u2028\u2028\u2028same_history\u2028=\u2028forecast.where("taxi_type\u2028IN\u2028('steady',\u2028'gone\u2028in\u2028March')")
-\u2028\u2028\u2028\u2028assert\u2028set(bag(same_history,\u2028"trip_date",\u2028"forecast_trips").values())\u2028==\u2028{2}
-
-
-@pytest.mark.parametrize("folder",\u2028["sample_dir",\u2028"awkward_dir"])
-def\u2028test_the_forecast_keeps_up_with_the_weekday_mean(spark,\u2028request,\u2028folder):
-\u2028\u2028\u2028\u2028data_dir\u2028=\u2028request.getfixturevalue(folder)
-\u2028\u2028\u2028\u2028daily\u2028=\u2028Counter({(kind,\u2028day):\u2028trips\u2028for\u2028day,\u2028kind,\u2028trips,\u2028_\u2028in\u2028run_sql(data_dir,\u2028spec_sql("daily_report"))[1]})
-\u2028\u2028\u2028\u2028history\u2028=\u2028[date(2024,\u202810,\u20281)\u2028+\u2028timedelta(days=offset)\u2028for\u2028offset\u2028in\u2028range(151)]
-\u2028\u2028\u2028\u2028rows\u2028=\u2028queries.daily_demand_forecast(spark,\u2028data_dir).collect()
-\u2028\u2028\u2028\u2028for\u2028kind\u2028in\u2028("yellow",\u2028"green"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028march\u2028=\u2028[row\u2028for\u2028row\u2028in\u2028rows\u2028if\u2028row.taxi_type\u2028==\u2028kind]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028means\u2028=\u2028[np.mean([daily[kind,\u2028day]\u2028for\u2028day\u2028in\u2028history\u2028if\u2028day.weekday()\u2028==\u2028weekday])\u2028for\u2028weekday\u2028in\u2028range(7)]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028baseline_error\u2028=\u2028np.mean([abs(means[row.trip_date.weekday()]\u2028-\u2028row.actual_trips)\u2028for\u2028row\u2028in\u2028march])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028len(march)\u2028==\u202831
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028all(row.actual_trips\u2028==\u2028daily[kind,\u2028row.trip_date]\u2028and\u2028row.forecast_trips\u2028>=\u20280\u2028for\u2028row\u2028in\u2028march)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028np.mean([abs(row.forecast_trips\u2028-\u2028row.actual_trips)\u2028for\u2028row\u2028in\u2028march])\u2028<=\u20281.2\u2028*\u2028baseline_error\u2028+\u20280.5
-
-
-@pytest.mark.parametrize("folder",\u2028["sample_dir",\u2028"awkward_dir"])
-def\u2028test_zone_scores_are_those_of_the_random_walk(spark,\u2028request,\u2028folder):
-\u2028\u2028\u2028\u2028data_dir\u2028=\u2028request.getfixturevalue(folder)
-\u2028\u2028\u2028\u2028zones\u2028=\u2028dict(run_sql(data_dir,\u2028"SELECT\u2028locationid,\u2028zone_name\u2028FROM\u2028taxi_zones")[1])
-\u2028\u2028\u2028\u2028routes\u2028=\u2028from_fact(data_dir,\u2028"SELECT\u2028pickup_location_id,\u2028dropoff_location_id,\u2028count(*)\u2028FROM\u2028fact\u2028GROUP\u2028BY\u2028ALL")
-\u2028\u2028\u2028\u2028edges\u2028=\u2028[(source,\u2028target,\u2028trips)\u2028for\u2028source,\u2028target,\u2028trips\u2028in\u2028routes\u2028if\u2028source\u2028in\u2028zones\u2028and\u2028target\u2028in\u2028zones]
-\u2028\u2028\u2028\u2028scores\u2028=\u2028pagerank_by_walking(list(zones),\u2028edges)
-\u2028\u2028\u2028\u2028expected\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(zone,\u2028name,\u2028*(sum(e[2]\u2028for\u2028e\u2028in\u2028edges\u2028if\u2028e[end]\u2028==\u2028zone)\u2028for\u2028end\u2028in\u2028(0,\u20281)),\u2028pytest.approx(scores[zone]))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028zone,\u2028name\u2028in\u2028sorted(zones.items())
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028assert\u2028sorted(map(tuple,\u2028queries.zone_flow_rank(spark,\u2028data_dir).collect()))\u2028==\u2028expected
-
-
-@pytest.mark.parametrize("folder",\u2028["sample_dir",\u2028"awkward_dir"])
-def\u2028test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark,\u2028request,\u2028folder):
-\u2028\u2028\u2028\u2028data_dir\u2028=\u2028request.getfixturevalue(folder)
-\u2028\u2028\u2028\u2028pickups\u2028=\u2028from_fact(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028data_dir,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""SELECT\u2028locationid,\u2028list(hour(pickup_datetime))\u2028FROM\u2028fact\u2028JOIN\u2028taxi_zones\u2028ON\u2028locationid\u2028=\u2028pickup_location_id
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028WHERE\u2028pickup_datetime\u2028IS\u2028NOT\u2028NULL\u2028GROUP\u2028BY\u2028ALL\u2028ORDER\u2028BY\u20281""",
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028profiles\u2028=\u2028np.array([np.bincount(hours,\u2028minlength=24)\u2028/\u2028len(hours)\u2028for\u2028_,\u2028hours\u2028in\u2028pickups])
-\u2028\u2028\u2028\u2028rows\u2028=\u2028sorted(queries.zone_demand_clusters(spark,\u2028data_dir).collect())
-\u2028\u2028\u2028\u2028assert\u2028[row[:3]\u2028for\u2028row\u2028in\u2028rows]\u2028==\u2028[(zone,\u2028len(hours),\u2028p.argmax())\u2028for\u2028(zone,\u2028hours),\u2028p\u2028in\u2028zip(pickups,\u2028profiles)]
-
-\u2028\u2028\u2028\u2028clusters\u2028=\u2028np.array([row.cluster_id\u2028for\u2028row\u2028in\u2028rows])
-\u2028\u2028\u2028\u2028assert\u2028list(dict.fromkeys(clusters))\u2028==\u2028[0,\u20281,\u20282,\u20283]
-\u2028\u2028\u2028\u2028distances\u2028=\u2028np.array([np.linalg.norm(profiles\u2028-\u2028profiles[clusters\u2028==\u2028k].mean(axis=0),\u2028axis=1)\u2028for\u2028k\u2028in\u2028range(4)])
-\u2028\u2028\u2028\u2028assert\u2028[row.distance_to_centre\u2028for\u2028row\u2028in\u2028rows]\u2028==\u2028pytest.approx(distances.min(axis=0))
-
-
-@pytest.mark.parametrize(("hours",\u2028"expected"),\u2028[([],\u2028[]),\u2028([8,\u20288],\u2028[0,\u20280]),\u2028([9,\u20288,\u20289,\u20287],\u2028[0,\u20281,\u20280,\u20282])])
-def\u2028test_there_are_no_more_clusters_than_different_profiles(spark,\u2028hours,\u2028expected):
-\u2028\u2028\u2028\u2028pickups\u2028=\u2028[f"2019-01-01\u2028{hour:02}:00"\u2028for\u2028hour\u2028in\u2028hours]
-\u2028\u2028\u2028\u2028trips\u2028=\u2028[{"pickup_location_id":\u2028zone,\u2028"pickup_datetime":\u2028pickup}\u2028for\u2028zone,\u2028pickup\u2028in\u2028enumerate(pickups)]
-\u2028\u2028\u2028\u2028clustered\u2028=\u2028zone_demand_clusters(frame(spark,\u2028FACT_TRIPS,\u2028*trips),\u2028spark.range(9).toDF("location_id"))
-\u2028\u2028\u2028\u2028assert\u2028[row.cluster_id\u2028for\u2028row\u2028in\u2028sorted(clustered.collect())]\u2028==\u2028expected
+"""The fitted models: accuracy on held-out data, no use of what they may not see, and degenerate inputs."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+from datetime import date, timedelta
+
+import numpy as np
+import pytest
+
+from tests.brute_force import pagerank_by_walking
+from tests.support import at, bag, frame, run_sql, trip, write_tables
+from tripmill.learning import queries
+from tripmill.learning.demand import daily_demand_forecast
+from tripmill.learning.durations import DurationModel
+from tripmill.learning.evaluation import report_held_out_error
+from tripmill.learning.fares import fare_rate_model
+from tripmill.learning.zones import zone_demand_clusters
+from tripmill.schemas import FACT_TRIPS
+from tripmill.specs import spec_sql
+
+
+def from_fact(data_dir, select):
+    return run_sql(data_dir, f"WITH fact AS ({spec_sql('fct_trips')}) {select}")[1]
+
+
+def test_an_exact_tariff_is_recovered_and_an_undetermined_one_is_null(spark):
+    def metered(service, miles, minutes, fare):
+        values = {"trip_distance": miles, "trip_duration_minutes": minutes, "fare_amount": fare}
+        return {"service_type": service, "rate_code_id": 1, **values}
+
+    trips = [metered("Green", miles, minutes, 3 + 2 * miles + minutes / 2) for miles in (1, 2, 4) for minutes in (5, 9)]
+    trips += [metered("Green", 10, 20, 0), metered("Green", 1, 5, 500), metered("Green", 0, 5, 9)]
+    trips += [metered("Never paid", 1, 5, 0)]
+    trips += [metered("Yellow", step / 10, 3 * step, step * step) for step in (1, 2, 3, 7)]
+    fits = {row.service_type: row[1:] for row in fare_rate_model(frame(spark, FACT_TRIPS, *trips)).collect()}
+    assert fits == {"Green": pytest.approx((6, 3, 2, 0.5, 0, 1, 33), abs=1e-6), "Yellow": (4, *[None] * 4, 0, None)}
+
+
+def test_durations_are_predicted_better_than_by_the_overall_pace(spark, sample_dir):
+    usable = "trip_distance > 0 AND trip_distance < 100 AND trip_duration_minutes BETWEEN 1 AND 180"
+    ((held_out, baseline_error),) = from_fact(
+        sample_dir,
+        f"""SELECT count(*), avg(abs(trip_duration_minutes - trip_distance * (
+                SELECT sum(trip_duration_minutes) / sum(trip_distance) FROM fact
+                WHERE {usable} AND pickup_datetime < '2020-01-01')))
+            FROM fact WHERE {usable} AND pickup_datetime >= '2020-01-01'""",
+    )
+    rows = queries.trip_duration_model(spark, sample_dir).collect()
+    assert len(rows) == held_out
+    assert np.mean([abs(row.predicted_minutes - row.trip_duration_minutes) for row in rows]) < 0.8 * baseline_error
+
+
+def test_a_duration_follows_the_hour_and_never_the_trip_s_own_outcome(spark):
+    def ride(hour, minutes, zone=1):
+        pickup = at("2019-01-07") + timedelta(hours=hour)
+        return dict(pickup_datetime=pickup, trip_distance=2, trip_duration_minutes=minutes, pickup_location_id=zone)
+
+    model = DurationModel.fit(frame(spark, FACT_TRIPS, *[ride(3, 6), ride(17, 18)] * 200))
+    unseen = frame(spark, FACT_TRIPS, ride(3, 1), ride(3, 180), ride(17, 9, zone=None), ride(17, 9, zone=99))
+    assert bag(model.predict(unseen), "round(predicted_minutes)") == {6: 2, 18: 2}
+
+
+def test_without_training_trips_durations_are_null(spark, tmp_path):
+    data_dir = write_tables(tmp_path, green_tripdata=[trip("green", "2020-05-01", "2020-05-01 00:10", trip_distance=1)])
+    assert bag(queries.trip_duration_model(spark, data_dir), "predicted_minutes") == {None: 1}
+
+
+def test_the_forecast_follows_a_rise_but_not_a_freak_day_and_never_sees_its_horizon(spark):
+    draw = random.Random(2)
+    days = [date(2024, 10, 1) + timedelta(days=offset) for offset in range(182)]
+    usual = {day: 100 + 30 * (day.weekday() == 5) + draw.randrange(10) for day in days}
+    counts = {
+        "steady": usual,
+        "rising": {day: trips + 40 * (day >= date(2025, 2, 1)) for day, trips in usual.items()},
+        "freak day": usual | {date(2025, 2, 20): 9000},
+        "gone in March": {day: trips for day, trips in usual.items() if day.month != 3},
+        "new in March": {date(2025, 3, 5): 1},
+    }
+    rows = [(name, day, trips) for name, series in counts.items() for day, trips in series.items()]
+    report = frame(spark, "taxi_type STRING, trip_date DATE, trip_count BIGINT", *rows)
+    forecast = daily_demand_forecast(report, queries.DEMAND_HISTORY, queries.DEMAND_HORIZON)
+
+    errors = report_held_out_error(forecast, "actual_trips", "forecast_trips", "baseline_trips", ["taxi_type"])
+    assert {error.taxi_type: error.held_out_rows for error in errors} == dict.fromkeys(list(counts)[:4], 31)
+    ratios = {error.taxi_type: error.model_error / error.baseline_error for error in errors}
+    assert ratios["rising"] < 0.6 and max(ratios.values()) < 1.2
+    same_history = forecast.where("taxi_type IN ('steady', 'gone in March')")
+    assert set(bag(same_history, "trip_date", "forecast_trips").values()) == {2}
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_forecast_keeps_up_with_the_weekday_mean(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    daily = Counter({(kind, day): trips for day, kind, trips, _ in run_sql(data_dir, spec_sql("daily_report"))[1]})
+    history = [date(2024, 10, 1) + timedelta(days=offset) for offset in range(151)]
+    rows = queries.daily_demand_forecast(spark, data_dir).collect()
+    for kind in ("yellow", "green"):
+        march = [row for row in rows if row.taxi_type == kind]
+        means = [np.mean([daily[kind, day] for day in history if day.weekday() == weekday]) for weekday in range(7)]
+        baseline_error = np.mean([abs(means[row.trip_date.weekday()] - row.actual_trips) for row in march])
+        assert len(march) == 31
+        assert all(row.actual_trips == daily[kind, row.trip_date] and row.forecast_trips >= 0 for row in march)
+        assert np.mean([abs(row.forecast_trips - row.actual_trips) for row in march]) <= 1.2 * baseline_error + 0.5
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_zone_scores_are_those_of_the_random_walk(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    zones = dict(run_sql(data_dir, "SELECT locationid, zone_name FROM taxi_zones")[1])
+    routes = from_fact(data_dir, "SELECT pickup_location_id, dropoff_location_id, count(*) FROM fact GROUP BY ALL")
+    edges = [(source, target, trips) for source, target, trips in routes if source in zones and target in zones]
+    scores = pagerank_by_walking(list(zones), edges)
+    expected = [
+        (zone, name, *(sum(e[2] for e in edges if e[end] == zone) for end in (0, 1)), pytest.approx(scores[zone]))
+        for zone, name in sorted(zones.items())
+    ]
+    assert sorted(map(tuple, queries.zone_flow_rank(spark, data_dir).collect())) == expected
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    pickups = from_fact(
+        data_dir,
+        """SELECT locationid, list(hour(pickup_datetime)) FROM fact JOIN taxi_zones ON locationid = pickup_location_id
+           WHERE pickup_datetime IS NOT NULL GROUP BY ALL ORDER BY 1""",
+    )
+    profiles = np.array([np.bincount(hours, minlength=24) / len(hours) for _, hours in pickups])
+    rows = sorted(queries.zone_demand_clusters(spark, data_dir).collect())
+    assert [row[:3] for row in rows] == [(zone, len(hours), p.argmax()) for (zone, hours), p in zip(pickups, profiles)]
+
+    clusters = np.array([row.cluster_id for row in rows])
+    assert list(dict.fromkeys(clusters)) == [0, 1, 2, 3]
+    distances = np.array([np.linalg.norm(profiles - profiles[clusters == k].mean(axis=0), axis=1) for k in range(4)])
+    assert [row.distance_to_centre for row in rows] == pytest.approx(distances.min(axis=0))
+
+
+@pytest.mark.parametrize(("hours", "expected"), [([], []), ([8, 8], [0, 0]), ([9, 8, 9, 7], [0, 1, 0, 2])])
+def test_there_are_no_more_clusters_than_different_profiles(spark, hours, expected):
+    pickups = [f"2019-01-01 {hour:02}:00" for hour in hours]
+    trips = [{"pickup_location_id": zone, "pickup_datetime": pickup} for zone, pickup in enumerate(pickups)]
+    clustered = zone_demand_clusters(frame(spark, FACT_TRIPS, *trips), spark.range(9).toDF("location_id"))
+    assert [row.cluster_id for row in sorted(clustered.collect())] == expected

@@ -1,78 +1,78 @@
-from\u2028__future__\u2028import\u2028annotations
-
-from\u2028collections\u2028import\u2028Counter
-from\u2028datetime\u2028import\u2028date
-
-import\u2028pytest
-from\u2028pyspark.errors\u2028import\u2028PySparkException
-
-from\u2028tests.support\u2028import\u2028bag,\u2028data_files,\u2028frame,\u2028trip,\u2028write_tables
-from\u2028tripmill.errors\u2028import\u2028ContractError
-from\u2028tripmill.models\u2028import\u2028mart,\u2028staging
-from\u2028tripmill.models.derived\u2028import\u2028TripData
-from\u2028tripmill.plans.mart_build\u2028import\u2028MART_SOURCES,\u2028build_mart,\u2028refresh_fact
-from\u2028tripmill.schemas\u2028import\u2028CSV_LAYOUTS
-
-ZONES\u2028=\u2028[(1,\u2028"North",\u2028"Quay",\u2028"Core"),\u2028(2,\u2028"South",\u2028"Unknown\u2028Zone",\u2028"Outer")]
-PICKUP,\u2028DROPOFF\u2028=\u2028"2019-01-05\u202808:00:59",\u2028"2019-01-05\u202808:10:00"
-
-
-def\u2028test_a_garbled_rate_code_is_null_for_green_and_an_error_for_yellow(spark):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[{"vendorid":\u2028"1.0",\u2028"ratecodeid":\u2028"x"},\u2028{"ratecodeid":\u2028"1"}]
-\u2028\u2028\u2028\u2028green\u2028=\u2028staging.stg_green(frame(spark,\u2028CSV_LAYOUTS["green"],\u2028*rows))
-\u2028\u2028\u2028\u2028assert\u2028bag(green,\u2028"vendor_id",\u2028"rate_code_id")\u2028==\u2028{(1,\u2028None):\u20281}
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(PySparkException,\u2028match=r"column\u2028ratecodeid:\u2028value\u2028\[x]"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028staging.stg_yellow(frame(spark,\u2028CSV_LAYOUTS["yellow"],\u2028*rows)).collect()
-
-
-def\u2028test_the_survivor_has_the_earliest_dropoff_then_the_highest_total_then_the_least_values(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028records\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip("yellow",\u2028PICKUP,\u2028None,\u2028total_amount=99),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip("yellow",\u2028PICKUP,\u2028"2019-01-05\u202808:10:01",\u2028total_amount=99),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip("yellow",\u2028PICKUP,\u2028DROPOFF,\u2028total_amount=None),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip("yellow",\u2028PICKUP,\u2028DROPOFF,\u2028total_amount=10,\u2028payment_type=1,\u2028tip_amount=1),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip("yellow",\u2028PICKUP,\u2028DROPOFF,\u2028total_amount=10,\u2028payment_type=None,\u2028tip_amount=2),
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028write_tables(tmp_path,\u2028yellow_tripdata=records,\u2028taxi_zones=ZONES))
-\u2028\u2028\u2028\u2028columns\u2028=\u2028"tip_amount\u2028payment_type\u2028payment_type_description\u2028trip_type\u2028ehail_fee\u2028trip_duration_minutes\u2028pickup_zone"
-\u2028\u2028\u2028\u2028assert\u2028bag(data.fact(),\u2028*columns.split())\u2028==\u2028{(2,\u20280,\u2028"Unknown",\u20281,\u20280,\u202810,\u2028"Quay"):\u20281}
-
-
-def\u2028test_trips_without_a_zone_are_reported_with_the_zone_named_unknown(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028records\u2028=\u2028[trip("green",\u2028PICKUP,\u2028pulocationid=zone,\u2028total_amount=1)\u2028for\u2028zone\u2028in\u2028(2,\u20289,\u2028None)]
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028write_tables(tmp_path,\u2028green_tripdata=records,\u2028taxi_zones=ZONES))
-\u2028\u2028\u2028\u2028report\u2028=\u2028mart.monthly_zone_revenue(data.fact(),\u2028["total_monthly_trips",\u2028"revenue_monthly_fare"])
-\u2028\u2028\u2028\u2028assert\u2028bag(report)\u2028==\u2028{("Unknown\u2028Zone",\u2028date(2019,\u20281,\u20281),\u2028"Green",\u20283,\u2028None):\u20281}
-
-
-def\u2028test_builds_are_repeatable_and_development_stays_apart_from_production(spark,\u2028warehouse,\u2028namespace,\u2028tmp_path):
-\u2028\u2028\u2028\u2028records\u2028=\u2028[trip("green",\u2028PICKUP,\u2028total_amount=5,\u2028payment_type=1),\u2028trip("green",\u2028"2019-02-01",\u2028total_amount=7)]
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028write_tables(tmp_path\u2028/\u2028"data",\u2028green_tripdata=records,\u2028taxi_zones=ZONES))
-\u2028\u2028\u2028\u2028sources\u2028=\u2028{name:\u2028data.register(namespace,\u2028name)\u2028for\u2028name\u2028in\u2028MART_SOURCES}
-
-\u2028\u2028\u2028\u2028production\u2028=\u2028build_mart(sources,\u2028warehouse,\u2028"prod")
-\u2028\u2028\u2028\u2028assert\u2028[(result.check_name,\u2028result.column_name)\u2028for\u2028result\u2028in\u2028production.checks.failed]\u2028==\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028("accepted_values",\u2028"payment_type")
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028assert\u2028bag(production.checks.violations(production.checks.failed[0]),\u2028"total_amount")\u2028==\u2028{7:\u20281}
-\u2028\u2028\u2028\u2028assert\u2028warehouse.namespace("prod_marts").table("check_results").read().count()\u2028==\u202821
-\u2028\u2028\u2028\u2028files\u2028=\u2028data_files(production.model("fct_trips").location)
-
-\u2028\u2028\u2028\u2028development\u2028=\u2028build_mart(sources,\u2028warehouse,\u2028"dev")
-\u2028\u2028\u2028\u2028assert\u2028development.checks.passed
-\u2028\u2028\u2028\u2028assert\u2028bag(development.model("fct_trips").read(),\u2028"total_amount")\u2028==\u2028{5:\u20281}
-\u2028\u2028\u2028\u2028assert\u2028production.model("stg_green").read().count()\u2028==\u20282
-
-\u2028\u2028\u2028\u2028again\u2028=\u2028build_mart(sources,\u2028warehouse,\u2028"prod")
-\u2028\u2028\u2028\u2028assert\u2028data_files(again.model("fct_trips").location)\u2028==\u2028files
-\u2028\u2028\u2028\u2028assert\u2028bag(again.model("monthly_zone_revenue").read(),\u2028"revenue_monthly_total_amount")\u2028==\u2028Counter([5,\u20287])
-
-
-def\u2028test_a_fact_of_another_schema_never_reaches_the_table(spark,\u2028namespace,\u2028tmp_path):
-\u2028\u2028\u2028\u2028fact\u2028=\u2028TripData(spark,\u2028write_tables(tmp_path\u2028/\u2028"data",\u2028green_tripdata=[trip("green",\u2028PICKUP)])).fact()
-\u2028\u2028\u2028\u2028table\u2028=\u2028refresh_fact(namespace.table("fct_trips"),\u2028fact)
-\u2028\u2028\u2028\u2028files\u2028=\u2028data_files(table.location)
-\u2028\u2028\u2028\u2028for\u2028full_refresh\u2028in\u2028(False,\u2028True):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028with\u2028pytest.raises(ContractError,\u2028match="tip_amount:\u2028missing"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028refresh_fact(table,\u2028fact.drop("tip_amount"),\u2028full_refresh)
-\u2028\u2028\u2028\u2028assert\u2028data_files(table.location)\u2028==\u2028files
+from __future__ import annotations
+
+from collections import Counter
+from datetime import date
+
+import pytest
+from pyspark.errors import PySparkException
+
+from tests.support import bag, data_files, frame, trip, write_tables
+from tripmill.errors import ContractError
+from tripmill.models import mart, staging
+from tripmill.models.derived import TripData
+from tripmill.plans.mart_build import MART_SOURCES, build_mart, refresh_fact
+from tripmill.schemas import CSV_LAYOUTS
+
+ZONES = [(1, "North", "Quay", "Core"), (2, "South", "Unknown Zone", "Outer")]
+PICKUP, DROPOFF = "2019-01-05 08:00:59", "2019-01-05 08:10:00"
+
+
+def test_a_garbled_rate_code_is_null_for_green_and_an_error_for_yellow(spark):
+    rows = [{"vendorid": "1.0", "ratecodeid": "x"}, {"ratecodeid": "1"}]
+    green = staging.stg_green(frame(spark, CSV_LAYOUTS["green"], *rows))
+    assert bag(green, "vendor_id", "rate_code_id") == {(1, None): 1}
+    with pytest.raises(PySparkException, match=r"column ratecodeid: value \[x]"):
+        staging.stg_yellow(frame(spark, CSV_LAYOUTS["yellow"], *rows)).collect()
+
+
+def test_the_survivor_has_the_earliest_dropoff_then_the_highest_total_then_the_least_values(spark, tmp_path):
+    records = [
+        trip("yellow", PICKUP, None, total_amount=99),
+        trip("yellow", PICKUP, "2019-01-05 08:10:01", total_amount=99),
+        trip("yellow", PICKUP, DROPOFF, total_amount=None),
+        trip("yellow", PICKUP, DROPOFF, total_amount=10, payment_type=1, tip_amount=1),
+        trip("yellow", PICKUP, DROPOFF, total_amount=10, payment_type=None, tip_amount=2),
+    ]
+    data = TripData(spark, write_tables(tmp_path, yellow_tripdata=records, taxi_zones=ZONES))
+    columns = "tip_amount payment_type payment_type_description trip_type ehail_fee trip_duration_minutes pickup_zone"
+    assert bag(data.fact(), *columns.split()) == {(2, 0, "Unknown", 1, 0, 10, "Quay"): 1}
+
+
+def test_trips_without_a_zone_are_reported_with_the_zone_named_unknown(spark, tmp_path):
+    records = [trip("green", PICKUP, pulocationid=zone, total_amount=1) for zone in (2, 9, None)]
+    data = TripData(spark, write_tables(tmp_path, green_tripdata=records, taxi_zones=ZONES))
+    report = mart.monthly_zone_revenue(data.fact(), ["total_monthly_trips", "revenue_monthly_fare"])
+    assert bag(report) == {("Unknown Zone", date(2019, 1, 1), "Green", 3, None): 1}
+
+
+def test_builds_are_repeatable_and_development_stays_apart_from_production(spark, warehouse, namespace, tmp_path):
+    records = [trip("green", PICKUP, total_amount=5, payment_type=1), trip("green", "2019-02-01", total_amount=7)]
+    data = TripData(spark, write_tables(tmp_path / "data", green_tripdata=records, taxi_zones=ZONES))
+    sources = {name: data.register(namespace, name) for name in MART_SOURCES}
+
+    production = build_mart(sources, warehouse, "prod")
+    assert [(result.check_name, result.column_name) for result in production.checks.failed] == [
+        ("accepted_values", "payment_type")
+    ]
+    assert bag(production.checks.violations(production.checks.failed[0]), "total_amount") == {7: 1}
+    assert warehouse.namespace("prod_marts").table("check_results").read().count() == 21
+    files = data_files(production.model("fct_trips").location)
+
+    development = build_mart(sources, warehouse, "dev")
+    assert development.checks.passed
+    assert bag(development.model("fct_trips").read(), "total_amount") == {5: 1}
+    assert production.model("stg_green").read().count() == 2
+
+    again = build_mart(sources, warehouse, "prod")
+    assert data_files(again.model("fct_trips").location) == files
+    assert bag(again.model("monthly_zone_revenue").read(), "revenue_monthly_total_amount") == Counter([5, 7])
+
+
+def test_a_fact_of_another_schema_never_reaches_the_table(spark, namespace, tmp_path):
+    fact = TripData(spark, write_tables(tmp_path / "data", green_tripdata=[trip("green", PICKUP)])).fact()
+    table = refresh_fact(namespace.table("fct_trips"), fact)
+    files = data_files(table.location)
+    for full_refresh in (False, True):
+        with pytest.raises(ContractError, match="tip_amount: missing"):
+            refresh_fact(table, fact.drop("tip_amount"), full_refresh)
+    assert data_files(table.location) == files

@@ -1,96 +1,96 @@
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections\u2028import\u2028Counter
+from collections import Counter
 
-import\u2028pytest
+import pytest
 
-from\u2028tests.support\u2028import\u2028bag,\u2028csv_line,\u2028data_files,\u2028deliver
-from\u2028tripmill.errors\u2028import\u2028MalformedFileError,\u2028MissingFileError
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.plans.monthly_load\u2028import\u2028MonthlyLoad
-from\u2028tripmill.streaming.new_files\u2028import\u2028ingest_new_files
+from tests.support import bag, csv_line, data_files, deliver
+from tripmill.errors import MalformedFileError, MissingFileError
+from tripmill.periods import Interval
+from tripmill.plans.monthly_load import MonthlyLoad
+from tripmill.streaming.new_files import ingest_new_files
 
-MORNING,\u2028EVENING\u2028=\u2028"2019-01-05\u202808:00:00",\u2028"2019-01-06\u202820:00:00"
+MORNING, EVENING = "2019-01-05 08:00:00", "2019-01-06 20:00:00"
 
-#\u2028A\u2028deliberately\u2028cut\u2028line,\u2028made\u2028up\u2028for\u2028the\u2028tests.
-CUT_LINE\u2028=\u2028"1,2019-01"
+# A deliberately cut line, made up for the tests.
+CUT_LINE = "1,2019-01"
 
 
 @pytest.fixture
-def\u2028load(landing,\u2028namespace):
-\u2028\u2028\u2028\u2028return\u2028MonthlyLoad(landing,\u2028namespace)
+def load(landing, namespace):
+    return MonthlyLoad(landing, namespace)
 
 
-def\u2028deliver_month(load,\u2028month,\u2028*lines,\u2028service="green"):
-\u2028\u2028\u2028\u2028deliver(load.landing,\u2028f"{service}_tripdata_2019-{month:02}.csv",\u2028*lines)
+def deliver_month(load, month, *lines, service="green"):
+    deliver(load.landing, f"{service}_tripdata_2019-{month:02}.csv", *lines)
 
 
-def\u2028stored_months(load,\u2028service="green"):
-\u2028\u2028\u2028\u2028return\u2028bag(load.table(service).read(),\u2028"INT(substr(filename,\u2028-6,\u20282))")
+def stored_months(load, service="green"):
+    return bag(load.table(service).read(), "INT(substr(filename, -6, 2))")
 
 
-def\u2028test_a_file_inserts_its_own_repeats_but_not_those_of_earlier_files(load):
-\u2028\u2028\u2028\u2028deliver_month(load,\u20281,\u2028*[csv_line("green",\u2028MORNING)]\u2028*\u20282)
-\u2028\u2028\u2028\u2028deliver_month(load,\u20282,\u2028csv_line("green",\u2028MORNING,\u2028tip_amount=9),\u2028csv_line("green",\u2028EVENING))
-\u2028\u2028\u2028\u2028for\u2028month\u2028in\u2028("2019-01",\u2028"2019-02",\u2028"2019-01"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.load_month("green",\u2028month)
-\u2028\u2028\u2028\u2028assert\u2028stored_months(load)\u2028==\u2028{1:\u20282,\u20282:\u20281}
-\u2028\u2028\u2028\u2028table\u2028=\u2028load.table("green")
-\u2028\u2028\u2028\u2028folders\u2028=\u2028{path.parent.name\u2028for\u2028path\u2028in\u2028data_files(table.location)}
-\u2028\u2028\u2028\u2028assert\u2028folders\u2028==\u2028{"pickup_date=2019-01-05",\u2028"pickup_date=2019-01-06"}
-\u2028\u2028\u2028\u2028assert\u2028all(field.metadata["comment"]\u2028for\u2028field\u2028in\u2028table.read().schema)
+def test_a_file_inserts_its_own_repeats_but_not_those_of_earlier_files(load):
+    deliver_month(load, 1, *[csv_line("green", MORNING)] * 2)
+    deliver_month(load, 2, csv_line("green", MORNING, tip_amount=9), csv_line("green", EVENING))
+    for month in ("2019-01", "2019-02", "2019-01"):
+        load.load_month("green", month)
+    assert stored_months(load) == {1: 2, 2: 1}
+    table = load.table("green")
+    folders = {path.parent.name for path in data_files(table.location)}
+    assert folders == {"pickup_date=2019-01-05", "pickup_date=2019-01-06"}
+    assert all(field.metadata["comment"] for field in table.read().schema)
 
 
 @pytest.mark.parametrize(
-\u2028\u2028\u2028\u2028"twin",
-\u2028\u2028\u2028\u2028[csv_line("green",\u2028"",\u2028MORNING),\u2028csv_line("green",\u2028"",\u2028"",\u2028vendorid=f"1{MORNING}")],
-\u2028\u2028\u2028\u2028ids=["time\u2028as\u2028dropoff",\u2028"time\u2028in\u2028the\u2028vendor"],
+    "twin",
+    [csv_line("green", "", MORNING), csv_line("green", "", "", vendorid=f"1{MORNING}")],
+    ids=["time as dropoff", "time in the vendor"],
 )
-def\u2028test_an_equal_hash_is_found_in_whichever_day_it_lies(load,\u2028twin):
-\u2028\u2028\u2028\u2028deliver_month(load,\u20281,\u2028csv_line("green",\u2028MORNING,\u2028""))
-\u2028\u2028\u2028\u2028deliver_month(load,\u20282,\u2028twin)
-\u2028\u2028\u2028\u2028for\u2028month\u2028in\u2028("2019-01",\u2028"2019-02"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.load_month("green",\u2028month)
-\u2028\u2028\u2028\u2028assert\u2028stored_months(load)\u2028==\u2028{1:\u20281}
-
-
-def\u2028test_a_missing_or_malformed_file_changes_nothing(load):
-\u2028\u2028\u2028\u2028deliver_month(load,\u20281,\u2028csv_line("green",\u2028MORNING),\u2028CUT_LINE)
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(MalformedFileError,\u2028match="green_tripdata_2019-01.csv:\u20281\u2028of\u20282\u2028lines"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.load_month("green",\u2028"2019-01")
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(MissingFileError,\u2028match="green_tripdata_2019-02.csv"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.load_month("green",\u2028"2019-02")
-\u2028\u2028\u2028\u2028assert\u2028stored_months(load)\u2028==\u2028{}
-
-
-def\u2028test_a_backfill_stopped_before_logging_can_be_restarted_and_retries_only_failed_files(load,\u2028monkeypatch):
-\u2028\u2028\u2028\u2028deliver_month(load,\u20281,\u2028csv_line("green",\u2028MORNING),\u2028CUT_LINE)
-\u2028\u2028\u2028\u2028deliver_month(load,\u20282,\u2028*[csv_line("green",\u2028MORNING)]\u2028*\u20282)
-\u2028\u2028\u2028\u2028deliver_month(load,\u20283,\u2028csv_line("green",\u2028MORNING),\u2028csv_line("green",\u2028EVENING))
-\u2028\u2028\u2028\u2028quarter\u2028=\u2028Interval.of_months("2019-01",\u2028"2019-03")
-\u2028\u2028\u2028\u2028with\u2028monkeypatch.context()\u2028as\u2028patch:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028patch.setattr(MonthlyLoad,\u2028"record",\u2028lambda\u2028self,\u2028outcomes:\u2028None)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load.backfill(["green"],\u2028quarter)
-
-\u2028\u2028\u2028\u2028assert\u2028[outcome.status\u2028for\u2028outcome\u2028in\u2028load.backfill(["green"],\u2028quarter)]\u2028==\u2028["failed",\u2028"loaded",\u2028"loaded"]
-\u2028\u2028\u2028\u2028assert\u2028stored_months(load)\u2028==\u2028{2:\u20282,\u20283:\u20281}
-
-\u2028\u2028\u2028\u2028deliver_month(load,\u20281,\u2028csv_line("green",\u2028"2019-01-07\u202800:00:00"))
-\u2028\u2028\u2028\u2028assert\u2028[outcome.filename\u2028for\u2028outcome\u2028in\u2028load.backfill(["green"],\u2028quarter)]\u2028==\u2028["green_tripdata_2019-01.csv"]
-\u2028\u2028\u2028\u2028report\u2028=\u2028bag(load.report(load.landing.files()),\u2028"status",\u2028"rows_inserted",\u2028"rows_skipped")
-\u2028\u2028\u2028\u2028assert\u2028report\u2028==\u2028Counter([("loaded",\u20281,\u20280),\u2028("loaded",\u20282,\u20280),\u2028("loaded",\u20281,\u20281)])
-
-
-def\u2028test_the_watcher_loads_each_file_once_and_goes_on_after_a_malformed_one(load,\u2028tmp_path):
-\u2028\u2028\u2028\u2028checkpoint\u2028=\u2028str(tmp_path\u2028/\u2028"checkpoint")
-\u2028\u2028\u2028\u2028assert\u2028ingest_new_files(load,\u2028checkpoint)\u2028==\u2028[]
-
-\u2028\u2028\u2028\u2028deliver_month(load,\u20281,\u2028CUT_LINE,\u2028csv_line("green",\u2028EVENING))
-\u2028\u2028\u2028\u2028deliver_month(load,\u20282,\u2028csv_line("green",\u2028MORNING))
-\u2028\u2028\u2028\u2028assert\u2028sorted(outcome.status\u2028for\u2028outcome\u2028in\u2028ingest_new_files(load,\u2028checkpoint))\u2028==\u2028["failed",\u2028"loaded"]
-
-\u2028\u2028\u2028\u2028deliver(load.landing,\u2028"yellow_tripdata_2019-03.csv.gz",\u2028csv_line("yellow",\u2028MORNING))
-\u2028\u2028\u2028\u2028assert\u2028[outcome.filename\u2028for\u2028outcome\u2028in\u2028ingest_new_files(load,\u2028checkpoint)]\u2028==\u2028["yellow_tripdata_2019-03.csv.gz"]
-\u2028\u2028\u2028\u2028assert\u2028ingest_new_files(load,\u2028checkpoint)\u2028==\u2028[]
-\u2028\u2028\u2028\u2028assert\u2028bag(load.stored_rows(["green",\u2028"yellow"],\u2028"taxi_type"))\u2028==\u2028{"green":\u20281,\u2028"yellow":\u20281}
-\u2028\u2028\u2028\u2028assert\u2028bag(load.outcomes(),\u2028"status")\u2028==\u2028{"loaded":\u20282,\u2028"failed":\u20281}
+def test_an_equal_hash_is_found_in_whichever_day_it_lies(load, twin):
+    deliver_month(load, 1, csv_line("green", MORNING, ""))
+    deliver_month(load, 2, twin)
+    for month in ("2019-01", "2019-02"):
+        load.load_month("green", month)
+    assert stored_months(load) == {1: 1}
+
+
+def test_a_missing_or_malformed_file_changes_nothing(load):
+    deliver_month(load, 1, csv_line("green", MORNING), CUT_LINE)
+    with pytest.raises(MalformedFileError, match="green_tripdata_2019-01.csv: 1 of 2 lines"):
+        load.load_month("green", "2019-01")
+    with pytest.raises(MissingFileError, match="green_tripdata_2019-02.csv"):
+        load.load_month("green", "2019-02")
+    assert stored_months(load) == {}
+
+
+def test_a_backfill_stopped_before_logging_can_be_restarted_and_retries_only_failed_files(load, monkeypatch):
+    deliver_month(load, 1, csv_line("green", MORNING), CUT_LINE)
+    deliver_month(load, 2, *[csv_line("green", MORNING)] * 2)
+    deliver_month(load, 3, csv_line("green", MORNING), csv_line("green", EVENING))
+    quarter = Interval.of_months("2019-01", "2019-03")
+    with monkeypatch.context() as patch:
+        patch.setattr(MonthlyLoad, "record", lambda self, outcomes: None)
+        load.backfill(["green"], quarter)
+
+    assert [outcome.status for outcome in load.backfill(["green"], quarter)] == ["failed", "loaded", "loaded"]
+    assert stored_months(load) == {2: 2, 3: 1}
+
+    deliver_month(load, 1, csv_line("green", "2019-01-07 00:00:00"))
+    assert [outcome.filename for outcome in load.backfill(["green"], quarter)] == ["green_tripdata_2019-01.csv"]
+    report = bag(load.report(load.landing.files()), "status", "rows_inserted", "rows_skipped")
+    assert report == Counter([("loaded", 1, 0), ("loaded", 2, 0), ("loaded", 1, 1)])
+
+
+def test_the_watcher_loads_each_file_once_and_goes_on_after_a_malformed_one(load, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+    assert ingest_new_files(load, checkpoint) == []
+
+    deliver_month(load, 1, CUT_LINE, csv_line("green", EVENING))
+    deliver_month(load, 2, csv_line("green", MORNING))
+    assert sorted(outcome.status for outcome in ingest_new_files(load, checkpoint)) == ["failed", "loaded"]
+
+    deliver(load.landing, "yellow_tripdata_2019-03.csv.gz", csv_line("yellow", MORNING))
+    assert [outcome.filename for outcome in ingest_new_files(load, checkpoint)] == ["yellow_tripdata_2019-03.csv.gz"]
+    assert ingest_new_files(load, checkpoint) == []
+    assert bag(load.stored_rows(["green", "yellow"], "taxi_type")) == {"green": 1, "yellow": 1}
+    assert bag(load.outcomes(), "status") == {"loaded": 2, "failed": 1}

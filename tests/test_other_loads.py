@@ -1,76 +1,76 @@
-"""Seeds,\u2028the\u2028three-form\u2028warehouse\u2028load,\u2028and\u2028the\u2028relational\u2028database."""
+"""Seeds, the three-form warehouse load, and the relational database."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections\u2028import\u2028Counter
-from\u2028math\u2028import\u2028inf,\u2028nan
+from collections import Counter
+from math import inf, nan
 
-import\u2028pytest
+import pytest
 
-from\u2028tests.support\u2028import\u2028bag,\u2028frame,\u2028trip
-from\u2028tripmill.errors\u2028import\u2028ChecksFailedError,\u2028IncompleteLoadError
-from\u2028tripmill.plans.database_load\u2028import\u2028load_database
-from\u2028tripmill.plans.seeds\u2028import\u2028load_seeds
-from\u2028tripmill.plans.warehouse_load\u2028import\u2028load_warehouse
-from\u2028tripmill.schemas\u2028import\u2028INTEGER,\u2028SOURCE_TABLES,\u2028TEXT,\u2028declare
-from\u2028tripmill.sources.jdbc\u2028import\u2028SLICE_COLUMN,\u2028Database,\u2028with_slice_column
+from tests.support import bag, frame, trip
+from tripmill.errors import ChecksFailedError, IncompleteLoadError
+from tripmill.plans.database_load import load_database
+from tripmill.plans.seeds import load_seeds
+from tripmill.plans.warehouse_load import load_warehouse
+from tripmill.schemas import INTEGER, SOURCE_TABLES, TEXT, declare
+from tripmill.sources.jdbc import SLICE_COLUMN, Database, with_slice_column
 
 
 @pytest.fixture(scope="module")
-def\u2028database(spark,\u2028tmp_path_factory):
-\u2028\u2028\u2028\u2028return\u2028Database.of_session(spark,\u2028str(tmp_path_factory.mktemp("database")))
-
-
-def\u2028test_a_seed_with_a_repeated_key_does_not_replace_the_table(namespace,\u2028tmp_path):
-\u2028\u2028\u2028\u2028seeds\u2028=\u2028{"codes":\u2028declare(code=INTEGER,\u2028label=TEXT)}
-\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"codes.csv").write_bytes(b'code,label\r\n1,""\r\n2,\r\n')
-\u2028\u2028\u2028\u2028table\u2028=\u2028load_seeds(namespace,\u2028str(tmp_path),\u2028seeds)["codes"]
-\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"codes.csv").write_text("code,label\n1,a\n1,b\n")
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ChecksFailedError,\u2028match="unique\u2028on\u2028codes.code"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load_seeds(namespace,\u2028str(tmp_path),\u2028seeds)
-\u2028\u2028\u2028\u2028assert\u2028bag(table.read())\u2028==\u2028Counter([(1,\u2028""),\u2028(2,\u2028None)])
-
-
-def\u2028test_a_later_warehouse_load_adds_its_months_and_doubles_none(spark,\u2028namespace,\u2028tmp_path):
-\u2028\u2028\u2028\u2028months\u2028=\u2028[trip("yellow",\u2028None,\u2028f"2024-0{n}-01",\u2028source_file=f"yellow_tripdata_2024-0{n}.parquet")\u2028for\u2028n\u2028in\u2028(1,\u20282)]
-\u2028\u2028\u2028\u2028for\u2028delivered\u2028in\u2028(months[:1],\u2028months):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips\u2028=\u2028frame(spark,\u2028SOURCE_TABLES["yellow_parquet_trips"],\u2028*delivered)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028tables\u2028=\u2028load_warehouse(trips,\u2028"yellow",\u2028str(tmp_path),\u2028namespace)
-\u2028\u2028\u2028\u2028assert\u2028[bag(table.read(),\u2028"vendor_id",\u2028"pu_location_id")\u2028for\u2028table\u2028in\u2028tables.values()]\u2028==\u2028[{(1,\u20281):\u20282}]\u2028*\u20283
-\u2028\u2028\u2028\u2028assert\u2028(tmp_path\u2028/\u2028namespace.name\u2028/\u2028"yellow_trips"\u2028/\u2028"yellow_tripdata_2024-02.parquet"\u2028/\u2028"_SUCCESS").exists()
-
-
-def\u2028test_loading_a_month_twice_leaves_it_in_the_database_once(spark,\u2028database):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip("green",\u2028None,\u2028tip_amount=nan,\u2028extra=inf,\u2028source_file=f"green_tripdata_2025-{month}.parquet")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028month\u2028in\u2028("10",\u2028"11",\u2028"11")
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028trips,\u2028zones\u2028=\u2028frame(spark,\u2028SOURCE_TABLES["green_parquet_trips"],\u2028*rows),\u2028frame(spark,\u2028SOURCE_TABLES["taxi_zones"])
-\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(2):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028stored\u2028=\u2028load_database(trips,\u2028zones,\u2028database,\u2028"2025-11",\u2028"trips",\u2028"zones",\u2028batch_rows=1)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028stored\u2028==\u2028{"trips":\u20282,\u2028"zones":\u20280}
-\u2028\u2028\u2028\u2028assert\u2028bag(database.read_table("trips"),\u2028"tip_amount",\u2028"extra")\u2028==\u2028{(None,\u2028None):\u20282}
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ValueError,\u2028match="batch"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028load_database(trips,\u2028zones,\u2028database,\u2028batch_rows=100_001)
-
-
-def\u2028test_slices_are_even_and_hold_every_row_once_whatever_the_values(spark,\u2028database):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028spark.range(0,\u20282048,\u20281,\u20281).selectExpr("CASE\u2028id\u2028%\u20283\u2028WHEN\u20280\u2028THEN\u20287\u2028WHEN\u20281\u2028THEN\u2028id\u2028*\u2028id\u2028END\u2028AS\u2028zone")
-\u2028\u2028\u2028\u2028database.replace_table("sliced",\u2028with_slice_column(rows))
-\u2028\u2028\u2028\u2028assert\u2028bag(database.read_table("sliced",\u2028"zone"),\u2028"zone")\u2028==\u2028bag(rows)
-\u2028\u2028\u2028\u2028sizes\u2028=\u2028bag(database.read_table("sliced",\u2028SLICE_COLUMN),\u2028"spark_partition_id()").values()
-\u2028\u2028\u2028\u2028assert\u2028len(sizes)\u2028==\u20288\u2028and\u2028max(sizes)\u2028<\u20281.1\u2028*\u2028min(sizes)
-\u2028\u2028\u2028\u2028assert\u2028database.read_query('SELECT\u2028*\u2028FROM\u2028sliced\u2028WHERE\u2028"zone"\u2028<\u20280',\u2028SLICE_COLUMN).collect()\u2028==\u2028[]
-
-
-def\u2028test_a_load_in_which_a_task_committed_twice_starts_over(spark,\u2028database,\u2028monkeypatch):
-\u2028\u2028\u2028\u2028overwrite,\u2028mishaps\u2028=\u2028Database._overwrite,\u2028[True,\u2028False,\u2028True,\u2028True,\u2028True]
-
-\u2028\u2028\u2028\u2028def\u2028sometimes_twice(self,\u2028name,\u2028rows,\u2028batch_rows):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028overwrite(self,\u2028name,\u2028rows.union(rows)\u2028if\u2028mishaps.pop(0)\u2028else\u2028rows,\u2028batch_rows)
-
-\u2028\u2028\u2028\u2028monkeypatch.setattr(Database,\u2028"_overwrite",\u2028sometimes_twice)
-\u2028\u2028\u2028\u2028database.replace_table("retried",\u2028spark.range(3))
-\u2028\u2028\u2028\u2028assert\u2028bag(database.read_table("retried"))\u2028==\u2028Counter([0,\u20281,\u20282])
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(IncompleteLoadError):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028database.replace_table("retried",\u2028spark.range(3))
+def database(spark, tmp_path_factory):
+    return Database.of_session(spark, str(tmp_path_factory.mktemp("database")))
+
+
+def test_a_seed_with_a_repeated_key_does_not_replace_the_table(namespace, tmp_path):
+    seeds = {"codes": declare(code=INTEGER, label=TEXT)}
+    (tmp_path / "codes.csv").write_bytes(b'code,label\r\n1,""\r\n2,\r\n')
+    table = load_seeds(namespace, str(tmp_path), seeds)["codes"]
+    (tmp_path / "codes.csv").write_text("code,label\n1,a\n1,b\n")
+    with pytest.raises(ChecksFailedError, match="unique on codes.code"):
+        load_seeds(namespace, str(tmp_path), seeds)
+    assert bag(table.read()) == Counter([(1, ""), (2, None)])
+
+
+def test_a_later_warehouse_load_adds_its_months_and_doubles_none(spark, namespace, tmp_path):
+    months = [trip("yellow", None, f"2024-0{n}-01", source_file=f"yellow_tripdata_2024-0{n}.parquet") for n in (1, 2)]
+    for delivered in (months[:1], months):
+        trips = frame(spark, SOURCE_TABLES["yellow_parquet_trips"], *delivered)
+        tables = load_warehouse(trips, "yellow", str(tmp_path), namespace)
+    assert [bag(table.read(), "vendor_id", "pu_location_id") for table in tables.values()] == [{(1, 1): 2}] * 3
+    assert (tmp_path / namespace.name / "yellow_trips" / "yellow_tripdata_2024-02.parquet" / "_SUCCESS").exists()
+
+
+def test_loading_a_month_twice_leaves_it_in_the_database_once(spark, database):
+    rows = [
+        trip("green", None, tip_amount=nan, extra=inf, source_file=f"green_tripdata_2025-{month}.parquet")
+        for month in ("10", "11", "11")
+    ]
+    trips, zones = frame(spark, SOURCE_TABLES["green_parquet_trips"], *rows), frame(spark, SOURCE_TABLES["taxi_zones"])
+    for _ in range(2):
+        stored = load_database(trips, zones, database, "2025-11", "trips", "zones", batch_rows=1)
+        assert stored == {"trips": 2, "zones": 0}
+    assert bag(database.read_table("trips"), "tip_amount", "extra") == {(None, None): 2}
+    with pytest.raises(ValueError, match="batch"):
+        load_database(trips, zones, database, batch_rows=100_001)
+
+
+def test_slices_are_even_and_hold_every_row_once_whatever_the_values(spark, database):
+    rows = spark.range(0, 2048, 1, 1).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id * id END AS zone")
+    database.replace_table("sliced", with_slice_column(rows))
+    assert bag(database.read_table("sliced", "zone"), "zone") == bag(rows)
+    sizes = bag(database.read_table("sliced", SLICE_COLUMN), "spark_partition_id()").values()
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+    assert database.read_query('SELECT * FROM sliced WHERE "zone" < 0', SLICE_COLUMN).collect() == []
+
+
+def test_a_load_in_which_a_task_committed_twice_starts_over(spark, database, monkeypatch):
+    overwrite, mishaps = Database._overwrite, [True, False, True, True, True]
+
+    def sometimes_twice(self, name, rows, batch_rows):
+        overwrite(self, name, rows.union(rows) if mishaps.pop(0) else rows, batch_rows)
+
+    monkeypatch.setattr(Database, "_overwrite", sometimes_twice)
+    database.replace_table("retried", spark.range(3))
+    assert bag(database.read_table("retried")) == Counter([0, 1, 2])
+    with pytest.raises(IncompleteLoadError):
+        database.replace_table("retried", spark.range(3))

@@ -1,68 +1,68 @@
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections\u2028import\u2028Counter
-from\u2028math\u2028import\u2028nan
+from collections import Counter
+from math import nan
 
-import\u2028pytest
+import pytest
 
-from\u2028tests.support\u2028import\u2028bag,\u2028frame
-from\u2028tripmill.errors\u2028import\u2028ChecksFailedError,\u2028ContractError
-from\u2028tripmill.quality.checks\u2028import\u2028QueryCheck,\u2028Suite,\u2028accepted_values,\u2028non_negative,\u2028not_null,\u2028relationships,\u2028unique
-from\u2028tripmill.quality.contract\u2028import\u2028compare_schemas,\u2028enforce_contract
-from\u2028tripmill.quality.suites\u2028import\u2028INTERVAL_CHECKS,\u2028MART_CHECKS
-from\u2028tripmill.schemas\u2028import\u2028DOUBLE,\u2028INTEGER,\u2028TEXT,\u2028declare
+from tests.support import bag, frame
+from tripmill.errors import ChecksFailedError, ContractError
+from tripmill.quality.checks import QueryCheck, Suite, accepted_values, non_negative, not_null, relationships, unique
+from tripmill.quality.contract import compare_schemas, enforce_contract
+from tripmill.quality.suites import INTERVAL_CHECKS, MART_CHECKS
+from tripmill.schemas import DOUBLE, INTEGER, TEXT, declare
 
 
-def\u2028test_every_check_runs_and_shows_what_it_found(spark):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[(1,\u20281,\u2028-1.0),\u2028(1,\u20287,\u2028nan),\u2028(1,\u20287,\u2028-0.0),\u2028(None,\u2028None,\u2028None),\u2028(None,\u20282,\u20283.0)]
-\u2028\u2028\u2028\u2028models\u2028=\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"trips":\u2028frame(spark,\u2028"id\u2028INT,\u2028zone\u2028INT,\u2028fare\u2028DOUBLE",\u2028*rows),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"zones":\u2028frame(spark,\u2028"id\u2028INT",\u2028(1,),\u2028(2,),\u2028(2,),\u2028(None,)),
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028checks\u2028=\u2028[not_null("id"),\u2028unique("id"),\u2028non_negative("fare"),\u2028accepted_values("id",\u2028[1])]
-\u2028\u2028\u2028\u2028report\u2028=\u2028Suite({"trips":\u2028[*checks,\u2028relationships("zone",\u2028"zones",\u2028"id")]}).run(models)
+def test_every_check_runs_and_shows_what_it_found(spark):
+    rows = [(1, 1, -1.0), (1, 7, nan), (1, 7, -0.0), (None, None, None), (None, 2, 3.0)]
+    models = {
+        "trips": frame(spark, "id INT, zone INT, fare DOUBLE", *rows),
+        "zones": frame(spark, "id INT", (1,), (2,), (2,), (None,)),
+    }
+    checks = [not_null("id"), unique("id"), non_negative("fare"), accepted_values("id", [1])]
+    report = Suite({"trips": [*checks, relationships("zone", "zones", "id")]}).run(models)
 
-\u2028\u2028\u2028\u2028results\u2028=\u2028{result.check_name:\u2028result\u2028for\u2028result\u2028in\u2028report.results}
-\u2028\u2028\u2028\u2028assert\u2028{name:\u2028(result.failures,\u2028result.passed)\u2028for\u2028name,\u2028result\u2028in\u2028results.items()}\u2028==\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"not_null":\u2028(2,\u2028False),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"unique":\u2028(1,\u2028False),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"non_negative":\u2028(1,\u2028False),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"accepted_values":\u2028(0,\u2028True),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"relationships":\u2028(2,\u2028False),
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028assert\u2028bag(report.violations(results["unique"]))\u2028==\u2028{(1,\u20283):\u20281}
-\u2028\u2028\u2028\u2028assert\u2028bag(report.violations(results["non_negative"]))\u2028==\u2028{(1,\u20281,\u2028-1.0):\u20281}
-\u2028\u2028\u2028\u2028assert\u2028report.violations(results["relationships"]).columns\u2028==\u2028["id",\u2028"zone",\u2028"fare"]
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ChecksFailedError,\u2028match="4\u2028of\u20285\u2028checks\u2028failed.*unique\u2028on\u2028trips.id"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028report.raise_if_failed()
+    results = {result.check_name: result for result in report.results}
+    assert {name: (result.failures, result.passed) for name, result in results.items()} == {
+        "not_null": (2, False),
+        "unique": (1, False),
+        "non_negative": (1, False),
+        "accepted_values": (0, True),
+        "relationships": (2, False),
+    }
+    assert bag(report.violations(results["unique"])) == {(1, 3): 1}
+    assert bag(report.violations(results["non_negative"])) == {(1, 1, -1.0): 1}
+    assert report.violations(results["relationships"]).columns == ["id", "zone", "fare"]
+    with pytest.raises(ChecksFailedError, match="4 of 5 checks failed.*unique on trips.id"):
+        report.raise_if_failed()
 
 
-def\u2028test_a_query_check_wants_exactly_the_expected_value(spark):
-\u2028\u2028\u2028\u2028checks\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028QueryCheck("right",\u2028"SELECT\u2028max(id)\u2028FROM\u2028{model}",\u20281),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028QueryCheck("wrong",\u2028"SELECT\u2028min(id)\u2028FROM\u2028{model}",\u20281),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028QueryCheck("null",\u2028"SELECT\u2028max(id)\u2028FROM\u2028{model}\u2028WHERE\u2028id\u2028>\u20281",\u20281),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028QueryCheck("no_row",\u2028"SELECT\u2028id\u2028FROM\u2028{model}\u2028WHERE\u2028id\u2028>\u20281",\u2028None),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028QueryCheck("two_rows",\u2028"SELECT\u20281\u2028FROM\u2028{model}",\u20281),
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028report\u2028=\u2028Suite({"numbers":\u2028checks}).run({"numbers":\u2028spark.range(2)})
-\u2028\u2028\u2028\u2028assert\u2028[result.check_name\u2028for\u2028result\u2028in\u2028report.results\u2028if\u2028result.passed]\u2028==\u2028["right"]
+def test_a_query_check_wants_exactly_the_expected_value(spark):
+    checks = [
+        QueryCheck("right", "SELECT max(id) FROM {model}", 1),
+        QueryCheck("wrong", "SELECT min(id) FROM {model}", 1),
+        QueryCheck("null", "SELECT max(id) FROM {model} WHERE id > 1", 1),
+        QueryCheck("no_row", "SELECT id FROM {model} WHERE id > 1", None),
+        QueryCheck("two_rows", "SELECT 1 FROM {model}", 1),
+    ]
+    report = Suite({"numbers": checks}).run({"numbers": spark.range(2)})
+    assert [result.check_name for result in report.results if result.passed] == ["right"]
 
 
-def\u2028test_the_declared_suites_are_complete():
-\u2028\u2028\u2028\u2028suites\u2028=\u2028(MART_CHECKS,\u2028INTERVAL_CHECKS)
-\u2028\u2028\u2028\u2028sizes\u2028=\u2028[Counter(check.name\u2028for\u2028checks\u2028in\u2028suite.checks.values()\u2028for\u2028check\u2028in\u2028checks)\u2028for\u2028suite\u2028in\u2028suites]
-\u2028\u2028\u2028\u2028assert\u2028sizes\u2028==\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028{"not_null":\u202812,\u2028"unique":\u20284,\u2028"accepted_values":\u20283,\u2028"relationships":\u20282},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028{"not_null":\u20287,\u2028"unique":\u20281,\u2028"non_negative":\u20288,\u2028"row_count_positive":\u20281},
-\u2028\u2028\u2028\u2028]
+def test_the_declared_suites_are_complete():
+    suites = (MART_CHECKS, INTERVAL_CHECKS)
+    sizes = [Counter(check.name for checks in suite.checks.values() for check in checks) for suite in suites]
+    assert sizes == [
+        {"not_null": 12, "unique": 4, "accepted_values": 3, "relationships": 2},
+        {"not_null": 7, "unique": 1, "non_negative": 8, "row_count_positive": 1},
+    ]
 
 
-def\u2028test_a_contract_ignores_case_and_order_but_not_names_and_types(spark):
-\u2028\u2028\u2028\u2028declared\u2028=\u2028declare(id=INTEGER,\u2028name=TEXT)
-\u2028\u2028\u2028\u2028conforming\u2028=\u2028frame(spark,\u2028"NAME\u2028STRING,\u2028id\u2028BIGINT")
-\u2028\u2028\u2028\u2028assert\u2028enforce_contract(conforming,\u2028declared)\u2028is\u2028conforming
-\u2028\u2028\u2028\u2028verdicts\u2028=\u2028compare_schemas(declare(id=DOUBLE,\u2028other=TEXT),\u2028declared)
-\u2028\u2028\u2028\u2028assert\u2028[verdict.status\u2028for\u2028verdict\u2028in\u2028verdicts]\u2028==\u2028["wrong_type",\u2028"missing",\u2028"unexpected"]
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ContractError,\u2028match=r"id:\u2028wrong_type\u2028\(declared\u2028bigint,\u2028found\u2028int\)"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028enforce_contract(frame(spark,\u2028"id\u2028INT,\u2028name\u2028STRING"),\u2028declared)
+def test_a_contract_ignores_case_and_order_but_not_names_and_types(spark):
+    declared = declare(id=INTEGER, name=TEXT)
+    conforming = frame(spark, "NAME STRING, id BIGINT")
+    assert enforce_contract(conforming, declared) is conforming
+    verdicts = compare_schemas(declare(id=DOUBLE, other=TEXT), declared)
+    assert [verdict.status for verdict in verdicts] == ["wrong_type", "missing", "unexpected"]
+    with pytest.raises(ContractError, match=r"id: wrong_type \(declared bigint, found int\)"):
+        enforce_contract(frame(spark, "id INT, name STRING"), declared)

@@ -1,118 +1,118 @@
-"""Arrival\u2028order,\u2028redelivery\u2028and\u2028a\u2028stop\u2028in\u2028the\u2028middle\u2028of\u2028a\u2028batch\u2028change\u2028nothing."""
+"""Arrival order, redelivery and a stop in the middle of a batch change nothing."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections\u2028import\u2028Counter
-from\u2028datetime\u2028import\u2028date
+from collections import Counter
+from datetime import date
 
-import\u2028pytest
-from\u2028pyspark.errors\u2028import\u2028StreamingQueryException
+import pytest
+from pyspark.errors import StreamingQueryException
 
-from\u2028tests.support\u2028import\u2028at,\u2028bag,\u2028frame,\u2028trip
-from\u2028tripmill.models.mart\u2028import\u2028dim_zones
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.schemas\u2028import\u2028SOURCE_TABLES
-from\u2028tripmill.streaming\u2028import\u2028extracts,\u2028mart
-from\u2028tripmill.streaming.file_checks\u2028import\u2028maintain_file_checks
-from\u2028tripmill.streaming.replay\u2028import\u2028replay
-from\u2028tripmill.streaming.runner\u2028import\u2028catch_up,\u2028stream_parquet
-from\u2028tripmill.tables.catalog\u2028import\u2028Table
+from tests.support import at, bag, frame, trip
+from tripmill.models.mart import dim_zones
+from tripmill.periods import Interval
+from tripmill.schemas import SOURCE_TABLES
+from tripmill.streaming import extracts, mart
+from tripmill.streaming.file_checks import maintain_file_checks
+from tripmill.streaming.replay import replay
+from tripmill.streaming.runner import catch_up, stream_parquet
+from tripmill.tables.catalog import Table
 
-WINTER\u2028=\u2028Interval.of_months("2024-12",\u2028"2025-02")
+WINTER = Interval.of_months("2024-12", "2025-02")
 
 
-class\u2028Inbox:
-\u2028\u2028\u2028\u2028"""A\u2028watched\u2028folder\u2028for\u2028one\u2028source\u2028table."""
+class Inbox:
+    """A watched folder for one source table."""
 
-\u2028\u2028\u2028\u2028def\u2028__init__(self,\u2028spark,\u2028parent,\u2028table):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.spark,\u2028self.folder,\u2028self.schema\u2028=\u2028spark,\u2028parent\u2028/\u2028table,\u2028SOURCE_TABLES[table]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.folder.mkdir()
+    def __init__(self, spark, parent, table):
+        self.spark, self.folder, self.schema = spark, parent / table, SOURCE_TABLES[table]
+        self.folder.mkdir()
 
-\u2028\u2028\u2028\u2028def\u2028receive(self,\u2028*rows):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028frame(self.spark,\u2028self.schema,\u2028*rows).coalesce(1).write.mode("append").parquet(str(self.folder))
+    def receive(self, *rows):
+        frame(self.spark, self.schema, *rows).coalesce(1).write.mode("append").parquet(str(self.folder))
 
-\u2028\u2028\u2028\u2028def\u2028stream(self):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028stream_parquet(self.spark,\u2028str(self.folder),\u2028self.schema)
+    def stream(self):
+        return stream_parquet(self.spark, str(self.folder), self.schema)
 
 
-def\u2028stop(*arguments):
-\u2028\u2028\u2028\u2028raise\u2028RuntimeError("stopped")
+def stop(*arguments):
+    raise RuntimeError("stopped")
 
 
-def\u2028extract(pickup,\u2028extracted_at,\u2028fare=10.0):
-\u2028\u2028\u2028\u2028amounts\u2028=\u2028{"passenger_count":\u20281,\u2028"tip_amount":\u20280.0,\u2028"tolls_amount":\u20280.0,\u2028"total_amount":\u2028fare,\u2028"fare_amount":\u2028fare}
-\u2028\u2028\u2028\u2028return\u2028{"pickup_datetime":\u2028pickup,\u2028"extracted_at":\u2028extracted_at,\u2028"taxi_type":\u2028"green",\u2028**amounts}
+def extract(pickup, extracted_at, fare=10.0):
+    amounts = {"passenger_count": 1, "tip_amount": 0.0, "tolls_amount": 0.0, "total_amount": fare, "fare_amount": fare}
+    return {"pickup_datetime": pickup, "extracted_at": extracted_at, "taxi_type": "green", **amounts}
 
 
-def\u2028test_a_better_record_replaces_the_stored_one_in_fact_and_report(spark,\u2028namespace,\u2028tmp_path,\u2028monkeypatch):
-\u2028\u2028\u2028\u2028green,\u2028yellow\u2028=\u2028Inbox(spark,\u2028tmp_path,\u2028"green_tripdata"),\u2028Inbox(spark,\u2028tmp_path,\u2028"yellow_tripdata")
-\u2028\u2028\u2028\u2028lookups\u2028=\u2028frame(spark,\u2028SOURCE_TABLES["payment_type_lookup"]),\u2028dim_zones(frame(spark,\u2028SOURCE_TABLES["taxi_zones"]))
-\u2028\u2028\u2028\u2028fact,\u2028revenue\u2028=\u2028namespace.table("fact"),\u2028namespace.table("revenue")
+def test_a_better_record_replaces_the_stored_one_in_fact_and_report(spark, namespace, tmp_path, monkeypatch):
+    green, yellow = Inbox(spark, tmp_path, "green_tripdata"), Inbox(spark, tmp_path, "yellow_tripdata")
+    lookups = frame(spark, SOURCE_TABLES["payment_type_lookup"]), dim_zones(frame(spark, SOURCE_TABLES["taxi_zones"]))
+    fact, revenue = namespace.table("fact"), namespace.table("revenue")
 
-\u2028\u2028\u2028\u2028def\u2028run():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028mart.maintain_fact(green.stream(),\u2028yellow.stream(),\u2028*lookups,\u2028fact,\u2028str(tmp_path\u2028/\u2028"state"),\u2028revenue,\u2028"day")
+    def run():
+        mart.maintain_fact(green.stream(), yellow.stream(), *lookups, fact, str(tmp_path / "state"), revenue, "day")
 
-\u2028\u2028\u2028\u2028worse\u2028=\u2028trip("green",\u2028"2019-01-05",\u2028"2019-01-05\u202800:30",\u2028total_amount=100)
-\u2028\u2028\u2028\u2028green.receive(worse,\u2028trip("green",\u2028"2019-01-20",\u2028total_amount=1),\u2028trip("green",\u2028"2071-01-01",\u2028total_amount=2))
-\u2028\u2028\u2028\u2028run()
-\u2028\u2028\u2028\u2028green.receive(trip("green",\u2028"2019-01-05",\u2028"2019-01-05\u202800:10",\u2028total_amount=30),\u2028worse)
-\u2028\u2028\u2028\u2028yellow.receive(trip("yellow",\u2028None,\u2028total_amount=4))
-\u2028\u2028\u2028\u2028with\u2028monkeypatch.context()\u2028as\u2028patch,\u2028pytest.raises(StreamingQueryException):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028patch.setattr(mart,\u2028"overwrite_partitions",\u2028stop)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028run()
-\u2028\u2028\u2028\u2028run()
+    worse = trip("green", "2019-01-05", "2019-01-05 00:30", total_amount=100)
+    green.receive(worse, trip("green", "2019-01-20", total_amount=1), trip("green", "2071-01-01", total_amount=2))
+    run()
+    green.receive(trip("green", "2019-01-05", "2019-01-05 00:10", total_amount=30), worse)
+    yellow.receive(trip("yellow", None, total_amount=4))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(mart, "overwrite_partitions", stop)
+        run()
+    run()
 
-\u2028\u2028\u2028\u2028assert\u2028bag(fact.read(),\u2028"total_amount")\u2028==\u2028Counter([30,\u20281,\u20282,\u20284])
-\u2028\u2028\u2028\u2028assert\u2028bag(revenue.read(),\u2028"revenue_month",\u2028"revenue_monthly_total_amount",\u2028"total_monthly_trips")\u2028==\u2028Counter(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028[(date(2019,\u20281,\u20281),\u202831,\u20282),\u2028(date(2071,\u20281,\u20281),\u20282,\u20281),\u2028(None,\u20284,\u20281)]
-\u2028\u2028\u2028\u2028)
+    assert bag(fact.read(), "total_amount") == Counter([30, 1, 2, 4])
+    assert bag(revenue.read(), "revenue_month", "revenue_monthly_total_amount", "total_monthly_trips") == Counter(
+        [(date(2019, 1, 1), 31, 2), (date(2071, 1, 1), 2, 1), (None, 4, 1)]
+    )
 
 
-def\u2028test_an_older_extraction_that_arrives_later_does_not_lower_the_time(spark,\u2028namespace,\u2028tmp_path):
-\u2028\u2028\u2028\u2028log,\u2028staged\u2028=\u2028Inbox(spark,\u2028tmp_path,\u2028"trip_extracts"),\u2028namespace.table("staged")
-\u2028\u2028\u2028\u2028for\u2028extracted_at\u2028in\u2028("2025-03-01",\u2028"2025-02-01"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log.receive(extract("2025-01-05",\u2028extracted_at))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028payments\u2028=\u2028frame(spark,\u2028SOURCE_TABLES["payment_lookup"])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028extracts.maintain_staging(log.stream(),\u2028payments,\u2028WINTER,\u2028staged,\u2028str(tmp_path\u2028/\u2028"state"))
-\u2028\u2028\u2028\u2028assert\u2028bag(staged.read(),\u2028"extracted_at")\u2028==\u2028{at("2025-03-01"):\u20281}
+def test_an_older_extraction_that_arrives_later_does_not_lower_the_time(spark, namespace, tmp_path):
+    log, staged = Inbox(spark, tmp_path, "trip_extracts"), namespace.table("staged")
+    for extracted_at in ("2025-03-01", "2025-02-01"):
+        log.receive(extract("2025-01-05", extracted_at))
+        payments = frame(spark, SOURCE_TABLES["payment_lookup"])
+        extracts.maintain_staging(log.stream(), payments, WINTER, staged, str(tmp_path / "state"))
+    assert bag(staged.read(), "extracted_at") == {at("2025-03-01"): 1}
 
 
-def\u2028test_the_daily_report_counts_a_record_once_across_a_stop(spark,\u2028namespace,\u2028tmp_path,\u2028monkeypatch):
-\u2028\u2028\u2028\u2028log,\u2028report\u2028=\u2028Inbox(spark,\u2028tmp_path,\u2028"trip_extracts"),\u2028namespace.table("report")
+def test_the_daily_report_counts_a_record_once_across_a_stop(spark, namespace, tmp_path, monkeypatch):
+    log, report = Inbox(spark, tmp_path, "trip_extracts"), namespace.table("report")
 
-\u2028\u2028\u2028\u2028def\u2028run():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028counted\u2028=\u2028namespace.table("counted")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028extracts.maintain_daily_report(log.stream(),\u2028WINTER,\u2028counted,\u2028report,\u2028str(tmp_path\u2028/\u2028"state"))
+    def run():
+        counted = namespace.table("counted")
+        extracts.maintain_daily_report(log.stream(), WINTER, counted, report, str(tmp_path / "state"))
 
-\u2028\u2028\u2028\u2028log.receive(extract("2024-12-05",\u2028"2025-01-01"))
-\u2028\u2028\u2028\u2028with\u2028monkeypatch.context()\u2028as\u2028patch,\u2028pytest.raises(StreamingQueryException):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028patch.setattr(extracts,\u2028"overwrite_partitions",\u2028stop)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028run()
-\u2028\u2028\u2028\u2028log.receive(extract("2024-12-05",\u2028"2025-03-01"),\u2028extract("2024-12-05",\u2028"2025-03-01",\u2028fare=20.0))
-\u2028\u2028\u2028\u2028run()
-\u2028\u2028\u2028\u2028assert\u2028bag(report.read())\u2028==\u2028{(date(2024,\u202812,\u20285),\u2028"green",\u20282,\u202815.0):\u20281}
+    log.receive(extract("2024-12-05", "2025-01-01"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(extracts, "overwrite_partitions", stop)
+        run()
+    log.receive(extract("2024-12-05", "2025-03-01"), extract("2024-12-05", "2025-03-01", fare=20.0))
+    run()
+    assert bag(report.read()) == {(date(2024, 12, 5), "green", 2, 15.0): 1}
 
 
-def\u2028test_file_checks_count_a_batch_once_across_a_stop(spark,\u2028namespace,\u2028tmp_path,\u2028monkeypatch):
-\u2028\u2028\u2028\u2028trips,\u2028results\u2028=\u2028Inbox(spark,\u2028tmp_path,\u2028"yellow_tripdata"),\u2028namespace.table("results")
-\u2028\u2028\u2028\u2028zones\u2028=\u2028frame(spark,\u2028SOURCE_TABLES["taxi_zones"],\u2028{"locationid":\u20281},\u2028{"locationid":\u20282})
+def test_file_checks_count_a_batch_once_across_a_stop(spark, namespace, tmp_path, monkeypatch):
+    trips, results = Inbox(spark, tmp_path, "yellow_tripdata"), namespace.table("results")
+    zones = frame(spark, SOURCE_TABLES["taxi_zones"], {"locationid": 1}, {"locationid": 2})
 
-\u2028\u2028\u2028\u2028trips.receive(trip("yellow",\u2028"2019-01-01",\u2028total_amount=1))
-\u2028\u2028\u2028\u2028with\u2028monkeypatch.context()\u2028as\u2028patch,\u2028pytest.raises(StreamingQueryException):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028patch.setattr(Table,\u2028"replace",\u2028lambda\u2028self,\u2028rows:\u2028stop(rows.collect()))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028maintain_file_checks(trips.stream(),\u2028"yellow",\u2028zones,\u2028results,\u2028str(tmp_path\u2028/\u2028"state"))
-\u2028\u2028\u2028\u2028trips.receive(trip("yellow",\u2028None,\u2028total_amount=-1,\u2028pulocationid=8,\u2028dolocationid=9))
-\u2028\u2028\u2028\u2028maintain_file_checks(trips.stream(),\u2028"yellow",\u2028zones,\u2028results,\u2028str(tmp_path\u2028/\u2028"state"))
-\u2028\u2028\u2028\u2028assert\u2028bag(results.read())\u2028==\u2028{("yellow_tripdata_2019-01.csv",\u20282,\u20280,\u20281,\u20280,\u20281,\u20280,\u20281,\u2028False):\u20281}
+    trips.receive(trip("yellow", "2019-01-01", total_amount=1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace", lambda self, rows: stop(rows.collect()))
+        maintain_file_checks(trips.stream(), "yellow", zones, results, str(tmp_path / "state"))
+    trips.receive(trip("yellow", None, total_amount=-1, pulocationid=8, dolocationid=9))
+    maintain_file_checks(trips.stream(), "yellow", zones, results, str(tmp_path / "state"))
+    assert bag(results.read()) == {("yellow_tripdata_2019-01.csv", 2, 0, 1, 0, 1, 0, 1, False): 1}
 
 
-def\u2028test_a_replay_feeds_every_row_once_in_three_batches_and_two_runs(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028runs\u2028=\u2028[]
+def test_a_replay_feeds_every_row_once_in_three_batches_and_two_runs(spark, tmp_path):
+    runs = []
 
-\u2028\u2028\u2028\u2028def\u2028job(stream):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028runs.append([])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028catch_up(stream,\u2028str(tmp_path\u2028/\u2028"state"),\u2028lambda\u2028batch:\u2028runs[-1].append(bag(batch)))
+    def job(stream):
+        runs.append([])
+        catch_up(stream, str(tmp_path / "state"), lambda batch: runs[-1].append(bag(batch)))
 
-\u2028\u2028\u2028\u2028replay([spark.range(30)],\u2028"id",\u2028(10,\u202820),\u2028str(tmp_path\u2028/\u2028"feed"),\u2028job)
-\u2028\u2028\u2028\u2028assert\u2028[len(batches)\u2028for\u2028batches\u2028in\u2028runs]\u2028==\u2028[2,\u20281]
-\u2028\u2028\u2028\u2028assert\u2028sum((batch\u2028for\u2028batches\u2028in\u2028runs\u2028for\u2028batch\u2028in\u2028batches),\u2028Counter())\u2028==\u2028Counter(range(30))
+    replay([spark.range(30)], "id", (10, 20), str(tmp_path / "feed"), job)
+    assert [len(batches) for batches in runs] == [2, 1]
+    assert sum((batch for batches in runs for batch in batches), Counter()) == Counter(range(30))

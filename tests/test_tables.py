@@ -1,111 +1,111 @@
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections\u2028import\u2028Counter
-from\u2028datetime\u2028import\u2028date
+from collections import Counter
+from datetime import date
 
-import\u2028pyarrow.parquet\u2028as\u2028pq
-import\u2028pytest
-from\u2028pyspark.errors\u2028import\u2028PySparkException
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
-from\u2028tests.support\u2028import\u2028bag,\u2028data_files,\u2028frame,\u2028plan_of
-from\u2028tripmill.errors\u2028import\u2028ContractError
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.schemas\u2028import\u2028INTEGER,\u2028declare
-from\u2028tripmill.tables.layout\u2028import\u2028Layout
-from\u2028tripmill.tables.rewrite\u2028import\u2028compact
-from\u2028tripmill.tables.views\u2028import\u2028ViewModel
+from tests.support import bag, data_files, frame, plan_of
+from tripmill.errors import ContractError
+from tripmill.periods import Interval
+from tripmill.schemas import INTEGER, declare
+from tripmill.tables.layout import Layout
+from tripmill.tables.rewrite import compact
+from tripmill.tables.views import ViewModel
 
-TRIPS\u2028=\u2028"time\u2028TIMESTAMP_NTZ,\u2028vendor\u2028BIGINT"
-BY_DAY\u2028=\u2028Layout("time",\u2028"day",\u2028"day",\u2028("vendor",))
+TRIPS = "time TIMESTAMP_NTZ, vendor BIGINT"
+BY_DAY = Layout("time", "day", "day", ("vendor",))
 
 
-def\u2028test_files_are_clustered_and_rows_without_a_time_stay(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[("2024-03-01\u202810:00",\u2028vendor)\u2028for\u2028vendor\u2028in\u2028(3,\u20281,\u20282,\u20281)]\u2028+\u2028[(None,\u20281),\u2028("2071-01-01",\u20281)]
-\u2028\u2028\u2028\u2028namespace.table("trips").replace(frame(spark,\u2028TRIPS,\u2028*rows),\u2028BY_DAY)
+def test_files_are_clustered_and_rows_without_a_time_stay(spark, namespace):
+    rows = [("2024-03-01 10:00", vendor) for vendor in (3, 1, 2, 1)] + [(None, 1), ("2071-01-01", 1)]
+    namespace.table("trips").replace(frame(spark, TRIPS, *rows), BY_DAY)
 
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("trips")
-\u2028\u2028\u2028\u2028assert\u2028table.layout\u2028==\u2028BY_DAY
-\u2028\u2028\u2028\u2028assert\u2028table.partitions()\u2028==\u2028{date(2024,\u20283,\u20281),\u2028date(2071,\u20281,\u20281),\u2028None}
-\u2028\u2028\u2028\u2028vendors\u2028=\u2028sorted(pq.ParquetFile(path).read()["vendor"].to_pylist()\u2028for\u2028path\u2028in\u2028data_files(table.location))
-\u2028\u2028\u2028\u2028assert\u2028vendors\u2028==\u2028[[1],\u2028[1],\u2028[1,\u20281,\u20282,\u20283]]
+    table = namespace.table("trips")
+    assert table.layout == BY_DAY
+    assert table.partitions() == {date(2024, 3, 1), date(2071, 1, 1), None}
+    vendors = sorted(pq.ParquetFile(path).read()["vendor"].to_pylist() for path in data_files(table.location))
+    assert vendors == [[1], [1], [1, 1, 2, 3]]
 
 
-def\u2028test_reading_an_interval_opens_only_its_partitions(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028times\u2028=\u2028["2024-02-29\u202823:59:59",\u2028"2024-03-01",\u2028"2024-03-15\u202823:59:59.999999",\u2028"2024-03-16"]
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("trips").replace(frame(spark,\u2028TRIPS,\u2028*zip(times,\u2028range(4))),\u2028BY_DAY)
-\u2028\u2028\u2028\u2028for\u2028path\u2028in\u2028data_files(table.location):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028path.parent.name\u2028in\u2028("day=2024-02-29",\u2028"day=2024-03-16"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028path.write_text("made-up\u2028damage:\u2028reading\u2028this\u2028would\u2028fail")
-\u2028\u2028\u2028\u2028assert\u2028bag(table.read(Interval.of_days("2024-03-01",\u2028"2024-03-15")),\u2028"vendor")\u2028==\u2028{1:\u20281,\u20282:\u20281}
+def test_reading_an_interval_opens_only_its_partitions(spark, namespace):
+    times = ["2024-02-29 23:59:59", "2024-03-01", "2024-03-15 23:59:59.999999", "2024-03-16"]
+    table = namespace.table("trips").replace(frame(spark, TRIPS, *zip(times, range(4))), BY_DAY)
+    for path in data_files(table.location):
+        if path.parent.name in ("day=2024-02-29", "day=2024-03-16"):
+            path.write_text("made-up damage: reading this would fail")
+    assert bag(table.read(Interval.of_days("2024-03-01", "2024-03-15")), "vendor") == {1: 1, 2: 1}
 
 
-def\u2028test_replacing_leaves_no_older_partition_and_may_read_the_table_itself(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("trips").replace(frame(spark,\u2028TRIPS,\u2028("2024-01-01",\u20281),\u2028("2024-01-02",\u20282)),\u2028BY_DAY)
-\u2028\u2028\u2028\u2028table.replace(table.read().where("vendor\u2028=\u20282"),\u2028BY_DAY)
-\u2028\u2028\u2028\u2028assert\u2028bag(table.scan(),\u2028"day",\u2028"vendor")\u2028==\u2028{(date(2024,\u20281,\u20282),\u20282):\u20281}
-\u2028\u2028\u2028\u2028assert\u2028len(data_files(table.location))\u2028==\u20281
+def test_replacing_leaves_no_older_partition_and_may_read_the_table_itself(spark, namespace):
+    table = namespace.table("trips").replace(frame(spark, TRIPS, ("2024-01-01", 1), ("2024-01-02", 2)), BY_DAY)
+    table.replace(table.read().where("vendor = 2"), BY_DAY)
+    assert bag(table.scan(), "day", "vendor") == {(date(2024, 1, 2), 2): 1}
+    assert len(data_files(table.location)) == 1
 
 
-def\u2028test_a_failed_replacement_leaves_the_old_table_and_nothing_else(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("trips").replace(spark.range(3))
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(PySparkException):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028table.replace(spark.range(3).selectExpr("1\u2028DIV\u2028id\u2028AS\u2028id"))
-\u2028\u2028\u2028\u2028assert\u2028bag(table.read())\u2028==\u2028Counter([0,\u20281,\u20282])
-\u2028\u2028\u2028\u2028assert\u2028[entry.name\u2028for\u2028entry\u2028in\u2028spark.catalog.listTables(namespace.name)]\u2028==\u2028["trips"]
+def test_a_failed_replacement_leaves_the_old_table_and_nothing_else(spark, namespace):
+    table = namespace.table("trips").replace(spark.range(3))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(3).selectExpr("1 DIV id AS id"))
+    assert bag(table.read()) == Counter([0, 1, 2])
+    assert [entry.name for entry in spark.catalog.listTables(namespace.name)] == ["trips"]
 
 
-def\u2028test_appending_aligns_by_name_and_refuses_other_columns(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("pairs").replace(frame(spark,\u2028"a\u2028INT,\u2028b\u2028INT",\u2028(1,\u20282)))
-\u2028\u2028\u2028\u2028before\u2028=\u2028data_files(table.location)
-\u2028\u2028\u2028\u2028table.append(frame(spark,\u2028"B\u2028INT,\u2028a\u2028INT",\u2028(4,\u20283)))
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ContractError,\u2028match="b,\u2028c"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028table.append(frame(spark,\u2028"a\u2028INT,\u2028c\u2028INT",\u2028(5,\u20286)))
-\u2028\u2028\u2028\u2028assert\u2028bag(table.read())\u2028==\u2028Counter([(1,\u20282),\u2028(3,\u20284)])
-\u2028\u2028\u2028\u2028assert\u2028before\u2028<\u2028data_files(table.location)
+def test_appending_aligns_by_name_and_refuses_other_columns(spark, namespace):
+    table = namespace.table("pairs").replace(frame(spark, "a INT, b INT", (1, 2)))
+    before = data_files(table.location)
+    table.append(frame(spark, "B INT, a INT", (4, 3)))
+    with pytest.raises(ContractError, match="b, c"):
+        table.append(frame(spark, "a INT, c INT", (5, 6)))
+    assert bag(table.read()) == Counter([(1, 2), (3, 4)])
+    assert before < data_files(table.location)
 
 
-def\u2028test_an_external_table_reads_files_in_place_and_never_owns_them(spark,\u2028namespace,\u2028tmp_path):
-\u2028\u2028\u2028\u2028source\u2028=\u2028tmp_path\u2028/\u2028"codes"\u2028/\u2028"codes.csv"
-\u2028\u2028\u2028\u2028source.parent.mkdir()
-\u2028\u2028\u2028\u2028source.write_text("code\n1,ignored\n")
-\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(2):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("codes")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028table.replace_with_external(str(source.parent),\u2028declare(code=INTEGER),\u2028"csv",\u2028header="true")
-\u2028\u2028\u2028\u2028assert\u2028bag(table.read())\u2028==\u2028{1:\u20281}
-\u2028\u2028\u2028\u2028assert\u2028source.exists()
+def test_an_external_table_reads_files_in_place_and_never_owns_them(spark, namespace, tmp_path):
+    source = tmp_path / "codes" / "codes.csv"
+    source.parent.mkdir()
+    source.write_text("code\n1,ignored\n")
+    for _ in range(2):
+        table = namespace.table("codes")
+        table.replace_with_external(str(source.parent), declare(code=INTEGER), "csv", header="true")
+    assert bag(table.read()) == {1: 1}
+    assert source.exists()
 
 
-def\u2028test_compaction_merges_small_files_and_leaves_tidy_partitions_alone(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028first_load\u2028=\u2028frame(spark,\u2028TRIPS,\u2028("2024-01-01",\u20281),\u2028("2024-01-02",\u20281),\u2028(None,\u20281))
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("trips").replace(first_load,\u2028BY_DAY)
-\u2028\u2028\u2028\u2028table.append(frame(spark,\u2028TRIPS,\u2028("2024-01-01",\u20281),\u2028(None,\u20282)))
-\u2028\u2028\u2028\u2028rows,\u2028tidy\u2028=\u2028bag(table.read()),\u2028{path\u2028for\u2028path\u2028in\u2028data_files(table.location)\u2028if\u2028"01-02"\u2028in\u2028path.parent.name}
+def test_compaction_merges_small_files_and_leaves_tidy_partitions_alone(spark, namespace):
+    first_load = frame(spark, TRIPS, ("2024-01-01", 1), ("2024-01-02", 1), (None, 1))
+    table = namespace.table("trips").replace(first_load, BY_DAY)
+    table.append(frame(spark, TRIPS, ("2024-01-01", 1), (None, 2)))
+    rows, tidy = bag(table.read()), {path for path in data_files(table.location) if "01-02" in path.parent.name}
 
-\u2028\u2028\u2028\u2028assert\u2028compact(table)\u2028==\u2028{date(2024,\u20281,\u20281),\u2028None}
-\u2028\u2028\u2028\u2028assert\u2028bag(table.read())\u2028==\u2028rows
-\u2028\u2028\u2028\u2028assert\u2028len(data_files(table.location))\u2028==\u20283\u2028and\u2028tidy\u2028<\u2028data_files(table.location)
-\u2028\u2028\u2028\u2028assert\u2028compact(table)\u2028==\u2028set()
+    assert compact(table) == {date(2024, 1, 1), None}
+    assert bag(table.read()) == rows
+    assert len(data_files(table.location)) == 3 and tidy < data_files(table.location)
+    assert compact(table) == set()
 
 
 @ViewModel
-def\u2028doubled(rows,\u2028*,\u2028factor=2):
-\u2028\u2028\u2028\u2028return\u2028f"SELECT\u2028id\u2028*\u2028{factor}\u2028AS\u2028id\u2028FROM\u2028{rows}"
-
-
-def\u2028test_a_published_view_follows_its_table(spark,\u2028namespace):
-\u2028\u2028\u2028\u2028table\u2028=\u2028namespace.table("numbers").replace(spark.range(2))
-\u2028\u2028\u2028\u2028view\u2028=\u2028doubled.publish(namespace,\u2028table,\u2028factor=10)
-\u2028\u2028\u2028\u2028table.replace(spark.range(3))
-\u2028\u2028\u2028\u2028assert\u2028spark.catalog.getTable(str(view)).tableType\u2028==\u2028"VIEW"
-\u2028\u2028\u2028\u2028assert\u2028bag(view.read())\u2028==\u2028Counter([0,\u202810,\u202820])
-
-
-def\u2028test_a_view_model_as_a_step_leaves_no_trace_and_keeps_its_input_cached(spark):
-\u2028\u2028\u2028\u2028numbers\u2028=\u2028spark.range(3).where("id\u2028>\u20280").persist()
-\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028result\u2028=\u2028doubled(numbers)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028bag(result)\u2028==\u2028Counter([2,\u20284])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028"InMemoryRelation"\u2028in\u2028plan_of(result)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028spark.catalog.listTables("global_temp")\u2028==\u2028[]
-\u2028\u2028\u2028\u2028finally:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028numbers.unpersist()
+def doubled(rows, *, factor=2):
+    return f"SELECT id * {factor} AS id FROM {rows}"
+
+
+def test_a_published_view_follows_its_table(spark, namespace):
+    table = namespace.table("numbers").replace(spark.range(2))
+    view = doubled.publish(namespace, table, factor=10)
+    table.replace(spark.range(3))
+    assert spark.catalog.getTable(str(view)).tableType == "VIEW"
+    assert bag(view.read()) == Counter([0, 10, 20])
+
+
+def test_a_view_model_as_a_step_leaves_no_trace_and_keeps_its_input_cached(spark):
+    numbers = spark.range(3).where("id > 0").persist()
+    try:
+        result = doubled(numbers)
+        assert bag(result) == Counter([2, 4])
+        assert "InMemoryRelation" in plan_of(result)
+        assert spark.catalog.listTables("global_temp") == []
+    finally:
+        numbers.unpersist()

@@ -1,47 +1,47 @@
-"""Forecasting\u2028daily\u2028trips,\u2028as\u2028a\u2028yardstick\u2028for\u2028how\u2028large\u2028the\u2028next\u2028load\u2028should\u2028be."""
-
-from\u2028__future__\u2028import\u2028annotations
-
-from\u2028datetime\u2028import\u2028timedelta
-
-from\u2028pyspark.sql\u2028import\u2028DataFrame
-
-from\u2028tripmill.functions.quoting\u2028import\u2028literal
-from\u2028tripmill.functions.times\u2028import\u2028within
-from\u2028tripmill.operators.filters\u2028import\u2028filter_interval
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.session\u2028import\u2028materialized
-
-RECENT_DAYS\u2028=\u202828
-
-#\u2028How\u2028much\u2028of\u2028a\u2028recent\u2028departure\u2028from\u2028the\u2028usual\u2028level\u2028is\u2028expected\u2028to\u2028last.
-PERSISTENCE\u2028=\u20280.5
-
-
-def\u2028daily_demand_forecast(report:\u2028DataFrame,\u2028history:\u2028Interval,\u2028horizon:\u2028Interval)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""For\u2028each\u2028taxi\u2028type\u2028with\u2028trips\u2028in\u2028``history``,\u2028a\u2028forecast\u2028for\u2028every\u2028day\u2028of\u2028``horizon``.
-
-\u2028\u2028\u2028\u2028The\u2028baseline\u2028is\u2028the\u2028history's\u2028mean\u2028for\u2028the\u2028weekday,\u2028days\u2028without\u2028trips\u2028counting\u2028as\u20280.\u2028The
-\u2028\u2028\u2028\u2028forecast\u2028moves\u2028it\u2028towards\u2028the\u2028level\u2028of\u2028the\u2028last\u2028four\u2028weeks,\u2028taken\u2028as\u2028a\u2028median\u2028so\u2028that\u2028one
-\u2028\u2028\u2028\u2028freak\u2028day\u2028does\u2028not\u2028count.\u2028``actual_trips``\u2028comes\u2028from\u2028the\u2028daily\u2028``report``\u2028and\u2028plays\u2028no\u2028part.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028report\u2028=\u2028materialized(report.select("taxi_type",\u2028"trip_date",\u2028"trip_count"))
-\u2028\u2028\u2028\u2028last_day\u2028=\u2028(horizon.end\u2028-\u2028timedelta.resolution).date()
-\u2028\u2028\u2028\u2028calendar\u2028=\u2028(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028filter_interval(report,\u2028"trip_date",\u2028history)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.select("taxi_type")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.distinct()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.selectExpr("*",\u2028f"explode(sequence({literal(history.start.date())},\u2028{literal(last_day)}))\u2028AS\u2028trip_date")
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028days\u2028=\u2028calendar.join(report,\u2028["taxi_type",\u2028"trip_date"],\u2028"left").selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"taxi_type",\u2028"trip_date",\u2028"coalesce(trip_count,\u20280)\u2028AS\u2028actual_trips"
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028recent\u2028=\u2028Interval(max(history.start,\u2028history.end\u2028-\u2028timedelta(days=RECENT_DAYS)),\u2028history.end)
-\u2028\u2028\u2028\u2028known\u2028=\u2028f"IF({within('trip_date',\u2028history)},\u2028actual_trips,\u2028NULL)"
-\u2028\u2028\u2028\u2028departure\u2028=\u2028f"IF({within('trip_date',\u2028recent)},\u2028try_divide(actual_trips,\u2028baseline_trips)\u2028-\u20281,\u2028NULL)"
-\u2028\u2028\u2028\u2028forecast\u2028=\u2028(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028days.selectExpr("*",\u2028f"avg({known})\u2028OVER\u2028(PARTITION\u2028BY\u2028taxi_type,\u2028weekday(trip_date))\u2028AS\u2028baseline_trips")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.selectExpr("*",\u2028f"coalesce(median({departure})\u2028OVER\u2028(PARTITION\u2028BY\u2028taxi_type),\u20280)\u2028AS\u2028departure")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028.selectExpr("*\u2028EXCEPT\u2028(departure)",\u2028f"baseline_trips\u2028*\u2028(1\u2028+\u2028{PERSISTENCE}\u2028*\u2028departure)\u2028AS\u2028forecast_trips")
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028return\u2028filter_interval(forecast,\u2028"trip_date",\u2028horizon)
+"""Forecasting daily trips, as a yardstick for how large the next load should be."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from tripmill.functions.quoting import literal
+from tripmill.functions.times import within
+from tripmill.operators.filters import filter_interval
+from tripmill.periods import Interval
+from tripmill.session import materialized
+
+RECENT_DAYS = 28
+
+# How much of a recent departure from the usual level is expected to last.
+PERSISTENCE = 0.5
+
+
+def daily_demand_forecast(report: DataFrame, history: Interval, horizon: Interval) -> DataFrame:
+    """For each taxi type with trips in ``history``, a forecast for every day of ``horizon``.
+
+    The baseline is the history's mean for the weekday, days without trips counting as 0. The
+    forecast moves it towards the level of the last four weeks, taken as a median so that one
+    freak day does not count. ``actual_trips`` comes from the daily ``report`` and plays no part.
+    """
+    report = materialized(report.select("taxi_type", "trip_date", "trip_count"))
+    last_day = (horizon.end - timedelta.resolution).date()
+    calendar = (
+        filter_interval(report, "trip_date", history)
+        .select("taxi_type")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({literal(history.start.date())}, {literal(last_day)})) AS trip_date")
+    )
+    days = calendar.join(report, ["taxi_type", "trip_date"], "left").selectExpr(
+        "taxi_type", "trip_date", "coalesce(trip_count, 0) AS actual_trips"
+    )
+    recent = Interval(max(history.start, history.end - timedelta(days=RECENT_DAYS)), history.end)
+    known = f"IF({within('trip_date', history)}, actual_trips, NULL)"
+    departure = f"IF({within('trip_date', recent)}, try_divide(actual_trips, baseline_trips) - 1, NULL)"
+    forecast = (
+        days.selectExpr("*", f"avg({known}) OVER (PARTITION BY taxi_type, weekday(trip_date)) AS baseline_trips")
+        .selectExpr("*", f"coalesce(median({departure}) OVER (PARTITION BY taxi_type), 0) AS departure")
+        .selectExpr("* EXCEPT (departure)", f"baseline_trips * (1 + {PERSISTENCE} * departure) AS forecast_trips")
+    )
+    return filter_interval(forecast, "trip_date", horizon)

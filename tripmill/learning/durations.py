@@ -1,86 +1,86 @@
-"""Predicting\u2028how\u2028long\u2028a\u2028trip\u2028takes\u2028from\u2028what\u2028is\u2028known\u2028when\u2028it\u2028starts.
+"""Predicting how long a trip takes from what is known when it starts.
 
-A\u2028trip's\u2028minutes\u2028are\u2028its\u2028miles\u2028times\u2028a\u2028pace,\u2028and\u2028the\u2028pace\u2028is\u2028a\u2028product\u2028of\u2028factors:\u2028for\u2028the
-distance,\u2028the\u2028hour,\u2028each\u2028end's\u2028zone\u2028and\u2028the\u2028service.\u2028In\u2028logarithms\u2028these\u2028add\u2028up,\u2028so\u2028each\u2028factor\u2028is
-the\u2028mean\u2028of\u2028what\u2028the\u2028earlier\u2028ones\u2028leave\u2028unexplained:\u2028one\u2028small\u2028aggregate\u2028per\u2028factor,\u2028however\u2028many
-trips\u2028there\u2028are.\u2028A\u2028mean\u2028of\u2028logarithms\u2028lies\u2028near\u2028the\u2028median,\u2028which\u2028is\u2028what\u2028a\u2028low\u2028absolute\u2028error\u2028needs.
+A trip's minutes are its miles times a pace, and the pace is a product of factors: for the
+distance, the hour, each end's zone and the service. In logarithms these add up, so each factor is
+the mean of what the earlier ones leave unexplained: one small aggregate per factor, however many
+trips there are. A mean of logarithms lies near the median, which is what a low absolute error needs.
 """
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections.abc\u2028import\u2028Mapping
-from\u2028dataclasses\u2028import\u2028dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from\u2028pyspark.sql\u2028import\u2028DataFrame
+from pyspark.sql import DataFrame
 
-from\u2028tripmill.functions.quoting\u2028import\u2028literal
-from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
-from\u2028tripmill.operators.joins\u2028import\u2028join_lookup
-from\u2028tripmill.reports.trips\u2028import\u2028IMPLAUSIBLE_MILES
-from\u2028tripmill.session\u2028import\u2028materialized
+from tripmill.functions.quoting import literal
+from tripmill.operators.aggregates import summarize
+from tripmill.operators.joins import join_lookup
+from tripmill.reports.trips import IMPLAUSIBLE_MILES
+from tripmill.session import materialized
 
-PLAUSIBLE_TRIP\u2028=\u2028(
-\u2028\u2028\u2028\u2028f"trip_distance\u2028>\u20280\u2028AND\u2028trip_distance\u2028<\u2028{IMPLAUSIBLE_MILES}\u2028AND\u2028trip_duration_minutes\u2028BETWEEN\u20281\u2028AND\u2028180"
+PLAUSIBLE_TRIP = (
+    f"trip_distance > 0 AND trip_distance < {IMPLAUSIBLE_MILES} AND trip_duration_minutes BETWEEN 1 AND 180"
 )
 
-#\u2028In\u2028the\u2028order\u2028of\u2028fitting:\u2028each\u2028factor's\u2028levels,\u2028and\u2028the\u2028weight,\u2028in\u2028trips,\u2028of\u2028the\u2028prior\u2028belief\u2028that
-#\u2028a\u2028level\u2028makes\u2028no\u2028difference.\u2028Zones\u2028are\u2028many,\u2028so\u2028they\u2028need\u2028the\u2028most\u2028evidence.
-_FACTORS\u2028=\u2028{
-\u2028\u2028\u2028\u2028"distance_band":\u2028("floor(2\u2028*\u2028log2(trip_distance))",\u20281),
-\u2028\u2028\u2028\u2028"hour_of_day":\u2028("hour(pickup_datetime)\u2028+\u2028IF(weekday(pickup_datetime)\u2028>=\u20285,\u202824,\u20280)",\u20283),
-\u2028\u2028\u2028\u2028"pickup_zone":\u2028("pickup_location_id",\u202810),
-\u2028\u2028\u2028\u2028"dropoff_zone":\u2028("dropoff_location_id",\u202810),
-\u2028\u2028\u2028\u2028"service":\u2028("service_type",\u202810),
+# In the order of fitting: each factor's levels, and the weight, in trips, of the prior belief that
+# a level makes no difference. Zones are many, so they need the most evidence.
+_FACTORS = {
+    "distance_band": ("floor(2 * log2(trip_distance))", 1),
+    "hour_of_day": ("hour(pickup_datetime) + IF(weekday(pickup_datetime) >= 5, 24, 0)", 3),
+    "pickup_zone": ("pickup_location_id", 10),
+    "dropoff_zone": ("dropoff_location_id", 10),
+    "service": ("service_type", 10),
 }
-_LEVELS\u2028=\u2028[f"{levels}\u2028AS\u2028_{name}"\u2028for\u2028name,\u2028(levels,\u2028_)\u2028in\u2028_FACTORS.items()]
+_LEVELS = [f"{levels} AS _{name}" for name, (levels, _) in _FACTORS.items()]
 
 
 @dataclass(frozen=True)
-class\u2028DurationModel:
-\u2028\u2028\u2028\u2028"""The\u2028fitted\u2028paces,\u2028which\u2028are\u2028``None``\u2028if\u2028there\u2028were\u2028no\u2028trips,\u2028and\u2028each\u2028factor's\u2028``effect``\u2028by\u2028``level``."""
+class DurationModel:
+    """The fitted paces, which are ``None`` if there were no trips, and each factor's ``effect`` by ``level``."""
 
-\u2028\u2028\u2028\u2028log_pace:\u2028float\u2028|\u2028None
-\u2028\u2028\u2028\u2028minutes_per_mile:\u2028float\u2028|\u2028None
-\u2028\u2028\u2028\u2028effects:\u2028Mapping[str,\u2028DataFrame]
+    log_pace: float | None
+    minutes_per_mile: float | None
+    effects: Mapping[str, DataFrame]
 
-\u2028\u2028\u2028\u2028@classmethod
-\u2028\u2028\u2028\u2028def\u2028fit(cls,\u2028trips:\u2028DataFrame)\u2028->\u2028DurationModel:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""Learn\u2028from\u2028plausible\u2028trips,\u2028which\u2028are\u2028read\u2028once."""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028cells\u2028=\u2028materialized(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028summarize(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028_LEVELS,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips="count(*)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log_paces="sum(ln(trip_duration_minutes\u2028/\u2028DOUBLE(trip_distance)))",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028minutes="sum(trip_duration_minutes)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028miles="sum(DOUBLE(trip_distance))",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028overall\u2028=\u2028cells.selectExpr("sum(log_paces)\u2028/\u2028sum(trips)",\u2028"sum(minutes)\u2028/\u2028sum(miles)")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log_pace,\u2028minutes_per_mile\u2028=\u2028overall.first()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028cells\u2028=\u2028cells.selectExpr("*",\u2028f"DOUBLE({literal(log_pace)})\u2028AS\u2028_log_pace")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028effects\u2028=\u2028{}
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name,\u2028(_,\u2028prior_trips)\u2028in\u2028_FACTORS.items():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028unexplained\u2028=\u2028f"sum(log_paces\u2028-\u2028trips\u2028*\u2028_log_pace)\u2028/\u2028(sum(trips)\u2028+\u2028{prior_trips})"
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028effects[name]\u2028=\u2028materialized(summarize(cells,\u2028[f"_{name}\u2028AS\u2028level"],\u2028effect=unexplained))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028cells\u2028=\u2028_with_effect(cells,\u2028name,\u2028effects[name])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028cls(log_pace,\u2028minutes_per_mile,\u2028effects)
+    @classmethod
+    def fit(cls, trips: DataFrame) -> DurationModel:
+        """Learn from plausible trips, which are read once."""
+        cells = materialized(
+            summarize(
+                trips,
+                _LEVELS,
+                trips="count(*)",
+                log_paces="sum(ln(trip_duration_minutes / DOUBLE(trip_distance)))",
+                minutes="sum(trip_duration_minutes)",
+                miles="sum(DOUBLE(trip_distance))",
+            )
+        )
+        overall = cells.selectExpr("sum(log_paces) / sum(trips)", "sum(minutes) / sum(miles)")
+        log_pace, minutes_per_mile = overall.first()
+        cells = cells.selectExpr("*", f"DOUBLE({literal(log_pace)}) AS _log_pace")
+        effects = {}
+        for name, (_, prior_trips) in _FACTORS.items():
+            unexplained = f"sum(log_paces - trips * _log_pace) / (sum(trips) + {prior_trips})"
+            effects[name] = materialized(summarize(cells, [f"_{name} AS level"], effect=unexplained))
+            cells = _with_effect(cells, name, effects[name])
+        return cls(log_pace, minutes_per_mile, effects)
 
-\u2028\u2028\u2028\u2028def\u2028predict(self,\u2028trips:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""Add\u2028``predicted_minutes``,\u2028and\u2028``baseline_minutes``\u2028at\u2028the\u2028training\u2028trips'\u2028overall\u2028pace.
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_minutes``, and ``baseline_minutes`` at the training trips' overall pace.
 
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028A\u2028null\u2028or\u2028unseen\u2028level\u2028has\u2028no\u2028effect.
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028paced\u2028=\u2028trips.selectExpr("*",\u2028*_LEVELS,\u2028f"DOUBLE({literal(self.log_pace)})\u2028AS\u2028_log_pace")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name,\u2028effects\u2028in\u2028self.effects.items():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028paced\u2028=\u2028_with_effect(paced,\u2028name,\u2028effects)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028paced.selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*trips.columns,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"DOUBLE(trip_distance)\u2028*\u2028exp(_log_pace)\u2028AS\u2028predicted_minutes",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"DOUBLE(trip_distance)\u2028*\u2028DOUBLE({literal(self.minutes_per_mile)})\u2028AS\u2028baseline_minutes",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028)
+        A null or unseen level has no effect.
+        """
+        paced = trips.selectExpr("*", *_LEVELS, f"DOUBLE({literal(self.log_pace)}) AS _log_pace")
+        for name, effects in self.effects.items():
+            paced = _with_effect(paced, name, effects)
+        return paced.selectExpr(
+            *trips.columns,
+            "DOUBLE(trip_distance) * exp(_log_pace) AS predicted_minutes",
+            f"DOUBLE(trip_distance) * DOUBLE({literal(self.minutes_per_mile)}) AS baseline_minutes",
+        )
 
 
-def\u2028_with_effect(rows:\u2028DataFrame,\u2028factor:\u2028str,\u2028effects:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028joined\u2028=\u2028join_lookup(rows,\u2028effects,\u2028(f"_{factor}",\u2028"level"),\u2028{"_effect":\u2028"effect"},\u2028defaults={"_effect":\u20280.0})
-\u2028\u2028\u2028\u2028return\u2028joined.selectExpr("*\u2028EXCEPT\u2028(_log_pace,\u2028_effect)",\u2028"_log_pace\u2028+\u2028_effect\u2028AS\u2028_log_pace")
+def _with_effect(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, effects, (f"_{factor}", "level"), {"_effect": "effect"}, defaults={"_effect": 0.0})
+    return joined.selectExpr("* EXCEPT (_log_pace, _effect)", "_log_pace + _effect AS _log_pace")

@@ -1,55 +1,55 @@
-"""Recovering\u2028each\u2028service's\u2028metered\u2028tariff\u2028from\u2028its\u2028trips."""
-
-from\u2028__future__\u2028import\u2028annotations
-
-from\u2028itertools\u2028import\u2028combinations_with_replacement
-
-from\u2028pyspark.sql\u2028import\u2028DataFrame
-
-from\u2028tripmill.learning.durations\u2028import\u2028PLAUSIBLE_TRIP
-from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
-
-METERED_RATE_CODE\u2028=\u20281
-IMPLAUSIBLE_FARE\u2028=\u2028500
-
-#\u2028Miles\u2028and\u2028minutes\u2028count\u2028as\u2028lying\u2028on\u2028one\u2028line\u2028if\u2028less\u2028than\u2028this\u2028share\u2028of\u2028their\u2028variance\u2028is\u2028their\u2028own.
-_COLLINEAR_BELOW\u2028=\u20281e-12
-
-
-def\u2028fare_rate_model(fact:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Per\u2028service,\u2028the\u2028least-squares\u2028base\u2028fare\u2028and\u2028rates\u2028per\u2028mile\u2028and\u2028minute,\u2028and\u2028what\u2028zero\u2028fares\u2028missed.
-
-\u2028\u2028\u2028\u2028With\u2028two\u2028predictors\u2028the\u2028fit\u2028follows\u2028in\u2028closed\u2028form\u2028from\u2028means\u2028and\u2028covariances,\u2028so\u2028it\u2028takes\u2028one
-\u2028\u2028\u2028\u2028aggregate.\u2028Where\u2028miles\u2028and\u2028minutes\u2028do\u2028not\u2028determine\u2028it,\u2028the\u2028fitted\u2028figures\u2028are\u2028null.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028metered\u2028=\u2028fact.where(f"rate_code_id\u2028=\u2028{METERED_RATE_CODE}\u2028AND\u2028{PLAUSIBLE_TRIP}")
-\u2028\u2028\u2028\u2028paid\u2028=\u2028f"fare_amount\u2028>\u20280\u2028AND\u2028fare_amount\u2028<\u2028{IMPLAUSIBLE_FARE}"
-\u2028\u2028\u2028\u2028variables\u2028=\u2028{"miles":\u2028"trip_distance",\u2028"minutes":\u2028"trip_duration_minutes",\u2028"fare":\u2028"fare_amount"}
-\u2028\u2028\u2028\u2028moments\u2028=\u2028summarize(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028metered.selectExpr("*",\u2028*(f"IF({paid},\u2028DOUBLE({of}),\u2028NULL)\u2028AS\u2028{name}"\u2028for\u2028name,\u2028of\u2028in\u2028variables.items())),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["service_type"],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028training_trips="count(fare)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028**{f"mean_{name}":\u2028f"avg({name})"\u2028for\u2028name\u2028in\u2028variables},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028**{f"{a}_{b}":\u2028f"covar_pop({a},\u2028{b})"\u2028for\u2028a,\u2028b\u2028in\u2028combinations_with_replacement(variables,\u20282)},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028zero_fare_trips="count_if(fare_amount\u2028=\u20280)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028unpaid_miles="sum(IF(fare_amount\u2028=\u20280,\u2028DOUBLE(trip_distance),\u20280))",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028unpaid_minutes="sum(IF(fare_amount\u2028=\u20280,\u2028trip_duration_minutes,\u20280))",
-\u2028\u2028\u2028\u2028).where("training_trips\u2028>\u20280")
-\u2028\u2028\u2028\u2028return\u2028moments.selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"*",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"miles_miles\u2028*\u2028minutes_minutes\u2028-\u2028miles_minutes\u2028*\u2028miles_minutes\u2028AS\u2028spread",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"IF(spread\u2028>\u2028{_COLLINEAR_BELOW}\u2028*\u2028miles_miles\u2028*\u2028minutes_minutes,\u2028spread,\u2028NULL)\u2028AS\u2028determinant",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"(miles_fare\u2028*\u2028minutes_minutes\u2028-\u2028minutes_fare\u2028*\u2028miles_minutes)\u2028/\u2028determinant\u2028AS\u2028per_mile",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"(minutes_fare\u2028*\u2028miles_miles\u2028-\u2028miles_fare\u2028*\u2028miles_minutes)\u2028/\u2028determinant\u2028AS\u2028per_minute",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"mean_fare\u2028-\u2028per_mile\u2028*\u2028mean_miles\u2028-\u2028per_minute\u2028*\u2028mean_minutes\u2028AS\u2028base_fare",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"fare_fare\u2028-\u2028per_mile\u2028*\u2028miles_fare\u2028-\u2028per_minute\u2028*\u2028minutes_fare\u2028AS\u2028squared_error",
-\u2028\u2028\u2028\u2028).selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"service_type",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"training_trips",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"base_fare",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"per_mile",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"per_minute",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"sqrt(IF(squared_error\u2028<\u20280,\u20280,\u2028squared_error))\u2028AS\u2028rmse",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"zero_fare_trips",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"base_fare\u2028*\u2028zero_fare_trips\u2028+\u2028per_mile\u2028*\u2028unpaid_miles\u2028+\u2028per_minute\u2028*\u2028unpaid_minutes\u2028AS\u2028missing_fare",
-\u2028\u2028\u2028\u2028)
+"""Recovering each service's metered tariff from its trips."""
+
+from __future__ import annotations
+
+from itertools import combinations_with_replacement
+
+from pyspark.sql import DataFrame
+
+from tripmill.learning.durations import PLAUSIBLE_TRIP
+from tripmill.operators.aggregates import summarize
+
+METERED_RATE_CODE = 1
+IMPLAUSIBLE_FARE = 500
+
+# Miles and minutes count as lying on one line if less than this share of their variance is their own.
+_COLLINEAR_BELOW = 1e-12
+
+
+def fare_rate_model(fact: DataFrame) -> DataFrame:
+    """Per service, the least-squares base fare and rates per mile and minute, and what zero fares missed.
+
+    With two predictors the fit follows in closed form from means and covariances, so it takes one
+    aggregate. Where miles and minutes do not determine it, the fitted figures are null.
+    """
+    metered = fact.where(f"rate_code_id = {METERED_RATE_CODE} AND {PLAUSIBLE_TRIP}")
+    paid = f"fare_amount > 0 AND fare_amount < {IMPLAUSIBLE_FARE}"
+    variables = {"miles": "trip_distance", "minutes": "trip_duration_minutes", "fare": "fare_amount"}
+    moments = summarize(
+        metered.selectExpr("*", *(f"IF({paid}, DOUBLE({of}), NULL) AS {name}" for name, of in variables.items())),
+        ["service_type"],
+        training_trips="count(fare)",
+        **{f"mean_{name}": f"avg({name})" for name in variables},
+        **{f"{a}_{b}": f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(variables, 2)},
+        zero_fare_trips="count_if(fare_amount = 0)",
+        unpaid_miles="sum(IF(fare_amount = 0, DOUBLE(trip_distance), 0))",
+        unpaid_minutes="sum(IF(fare_amount = 0, trip_duration_minutes, 0))",
+    ).where("training_trips > 0")
+    return moments.selectExpr(
+        "*",
+        "miles_miles * minutes_minutes - miles_minutes * miles_minutes AS spread",
+        f"IF(spread > {_COLLINEAR_BELOW} * miles_miles * minutes_minutes, spread, NULL) AS determinant",
+        "(miles_fare * minutes_minutes - minutes_fare * miles_minutes) / determinant AS per_mile",
+        "(minutes_fare * miles_miles - miles_fare * miles_minutes) / determinant AS per_minute",
+        "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
+        "fare_fare - per_mile * miles_fare - per_minute * minutes_fare AS squared_error",
+    ).selectExpr(
+        "service_type",
+        "training_trips",
+        "base_fare",
+        "per_mile",
+        "per_minute",
+        "sqrt(IF(squared_error < 0, 0, squared_error)) AS rmse",
+        "zero_fare_trips",
+        "base_fare * zero_fare_trips + per_mile * unpaid_miles + per_minute * unpaid_minutes AS missing_fare",
+    )

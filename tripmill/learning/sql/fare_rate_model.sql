@@ -1,32 +1,32 @@
---\u2028Fitted\u2028in\u2028two\u2028simple\u2028regressions:\u2028first\u2028take\u2028the\u2028miles\u2028out\u2028of\u2028minutes\u2028and\u2028fare,\u2028then\u2028relate\u2028what\u2028is\u2028left.
-WITH\u2028usable\u2028AS\u2028(
-\u2028\u2028\u2028\u2028SELECT\u2028service_type,\u2028trip_distance::DOUBLE\u2028AS\u2028miles,\u2028trip_duration_minutes\u2028AS\u2028minutes,\u2028fare_amount::DOUBLE\u2028AS\u2028fare
-\u2028\u2028\u2028\u2028FROM\u2028${fct_trips}
-\u2028\u2028\u2028\u2028WHERE\u2028rate_code_id\u2028=\u20281\u2028AND\u2028trip_distance\u2028>\u20280\u2028AND\u2028trip_distance\u2028<\u2028100\u2028AND\u2028trip_duration_minutes\u2028BETWEEN\u20281\u2028AND\u2028180
+-- Fitted in two simple regressions: first take the miles out of minutes and fare, then relate what is left.
+WITH usable AS (
+    SELECT service_type, trip_distance::DOUBLE AS miles, trip_duration_minutes AS minutes, fare_amount::DOUBLE AS fare
+    FROM ${fct_trips}
+    WHERE rate_code_id = 1 AND trip_distance > 0 AND trip_distance < 100 AND trip_duration_minutes BETWEEN 1 AND 180
 ),
-training\u2028AS\u2028(
-\u2028\u2028\u2028\u2028SELECT\u2028*,\u2028minutes\u2028-\u2028miles\u2028*\u2028nullif(regr_slope(minutes,\u2028miles)\u2028OVER\u2028(PARTITION\u2028BY\u2028service_type),\u2028'NaN'::DOUBLE)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028AS\u2028own_minutes
-\u2028\u2028\u2028\u2028FROM\u2028usable
-\u2028\u2028\u2028\u2028WHERE\u2028fare\u2028>\u20280\u2028AND\u2028fare\u2028<\u2028500
+training AS (
+    SELECT *, minutes - miles * nullif(regr_slope(minutes, miles) OVER (PARTITION BY service_type), 'NaN'::DOUBLE)
+                  AS own_minutes
+    FROM usable
+    WHERE fare > 0 AND fare < 500
 ),
-minute_rates\u2028AS\u2028(
-\u2028\u2028\u2028\u2028SELECT\u2028service_type,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if(var_pop(own_minutes)\u2028>\u20281e-12\u2028*\u2028var_pop(minutes),\u2028regr_slope(fare,\u2028own_minutes),\u2028NULL)\u2028AS\u2028per_minute
-\u2028\u2028\u2028\u2028FROM\u2028training
-\u2028\u2028\u2028\u2028GROUP\u2028BY\u2028ALL
+minute_rates AS (
+    SELECT service_type,
+           if(var_pop(own_minutes) > 1e-12 * var_pop(minutes), regr_slope(fare, own_minutes), NULL) AS per_minute
+    FROM training
+    GROUP BY ALL
 ),
-tariffs\u2028AS\u2028(
-\u2028\u2028\u2028\u2028SELECT\u2028service_type,\u2028count(*)\u2028AS\u2028training_trips,\u2028regr_intercept(fare\u2028-\u2028per_minute\u2028*\u2028minutes,\u2028miles)\u2028AS\u2028base_fare,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028regr_slope(fare\u2028-\u2028per_minute\u2028*\u2028minutes,\u2028miles)\u2028AS\u2028per_mile,\u2028per_minute
-\u2028\u2028\u2028\u2028FROM\u2028training\u2028JOIN\u2028minute_rates\u2028USING\u2028(service_type)
-\u2028\u2028\u2028\u2028GROUP\u2028BY\u2028ALL
+tariffs AS (
+    SELECT service_type, count(*) AS training_trips, regr_intercept(fare - per_minute * minutes, miles) AS base_fare,
+           regr_slope(fare - per_minute * minutes, miles) AS per_mile, per_minute
+    FROM training JOIN minute_rates USING (service_type)
+    GROUP BY ALL
 )
-SELECT\u2028service_type,\u2028training_trips,\u2028base_fare,\u2028per_mile,\u2028per_minute,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028sqrt(avg((fitted\u2028-\u2028fare)\u2028**\u20282)\u2028FILTER\u2028(fare\u2028>\u20280\u2028AND\u2028fare\u2028<\u2028500))\u2028AS\u2028rmse,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028count(*)\u2028FILTER\u2028(fare\u2028=\u20280)\u2028AS\u2028zero_fare_trips,\u2028sum(fitted\u2028*\u2028(fare\u2028=\u20280)::INTEGER)\u2028AS\u2028missing_fare
-FROM\u2028(
-\u2028\u2028\u2028\u2028SELECT\u2028*,\u2028base_fare\u2028+\u2028per_mile\u2028*\u2028miles\u2028+\u2028per_minute\u2028*\u2028minutes\u2028AS\u2028fitted
-\u2028\u2028\u2028\u2028FROM\u2028tariffs\u2028JOIN\u2028usable\u2028USING\u2028(service_type)
+SELECT service_type, training_trips, base_fare, per_mile, per_minute,
+       sqrt(avg((fitted - fare) ** 2) FILTER (fare > 0 AND fare < 500)) AS rmse,
+       count(*) FILTER (fare = 0) AS zero_fare_trips, sum(fitted * (fare = 0)::INTEGER) AS missing_fare
+FROM (
+    SELECT *, base_fare + per_mile * miles + per_minute * minutes AS fitted
+    FROM tariffs JOIN usable USING (service_type)
 )
-GROUP\u2028BY\u2028ALL
+GROUP BY ALL

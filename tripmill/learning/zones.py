@@ -1,93 +1,91 @@
-"""The\u2028roles\u2028that\u2028zones\u2028play:\u2028how\u2028central\u2028each\u2028is,\u2028and\u2028at\u2028which\u2028hours\u2028its\u2028demand\u2028comes."""
+"""The roles that zones play: how central each is, and at which hours its demand comes."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028pyspark.ml.clustering\u2028import\u2028KMeans
-from\u2028pyspark.ml.functions\u2028import\u2028array_to_vector
-from\u2028pyspark.sql\u2028import\u2028DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
-from\u2028tripmill.errors\u2028import\u2028JobError
-from\u2028tripmill.models.mart\u2028import\u2028with_zones
-from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
-from\u2028tripmill.operators.pagerank\u2028import\u2028pagerank
-from\u2028tripmill.session\u2028import\u2028materialized
+from tripmill.errors import JobError
+from tripmill.models.mart import with_zones
+from tripmill.operators.aggregates import summarize
+from tripmill.operators.pagerank import pagerank
+from tripmill.session import materialized
 
-HOURS\u2028=\u2028range(24)
+HOURS = range(24)
 
-_KMEANS_SEEDS\u2028=\u2028range(20)
-_KMEANS_MAX_ITERATIONS\u2028=\u2028500
+_KMEANS_SEEDS = range(20)
+_KMEANS_MAX_ITERATIONS = 500
 
 
-def\u2028zone_flow_rank(fact:\u2028DataFrame,\u2028zones:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Every\u2028zone's\u2028trips\u2028out\u2028and\u2028in,\u2028and\u2028its\u2028PageRank\u2028in\u2028the\u2028network\u2028of\u2028trips\u2028between\u2028known\u2028zones."""
-\u2028\u2028\u2028\u2028routes\u2028=\u2028summarize(fact,\u2028["pickup_location_id",\u2028"dropoff_location_id"],\u2028weight="count(*)")
-\u2028\u2028\u2028\u2028edges\u2028=\u2028materialized(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028with_zones(routes,\u2028zones,\u2028columns=[],\u2028how="inner").toDF("source",\u2028"target",\u2028"weight")
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028volumes\u2028=\u2028summarize(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028edges.selectExpr("stack(2,\u2028source,\u2028weight,\u20280L,\u2028target,\u20280L,\u2028weight)\u2028AS\u2028(node,\u2028leaving,\u2028arriving)"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["node"],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips_out="sum(leaving)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips_in="sum(arriving)",
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028nodes\u2028=\u2028zones.selectExpr("location_id\u2028AS\u2028node",\u2028"zone")
-\u2028\u2028\u2028\u2028ranked\u2028=\u2028nodes.join(volumes,\u2028"node",\u2028"left").join(pagerank(nodes,\u2028edges),\u2028"node")
-\u2028\u2028\u2028\u2028return\u2028ranked.fillna(0,\u2028["trips_out",\u2028"trips_in"]).withColumnRenamed("node",\u2028"location_id")
+def zone_flow_rank(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every zone's trips out and in, and its PageRank in the network of trips between known zones."""
+    routes = summarize(fact, ["pickup_location_id", "dropoff_location_id"], weight="count(*)")
+    edges = materialized(with_zones(routes, zones, columns=[], how="inner").toDF("source", "target", "weight"))
+    volumes = summarize(
+        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)"),
+        ["node"],
+        trips_out="sum(leaving)",
+        trips_in="sum(arriving)",
+    )
+    nodes = zones.selectExpr("location_id AS node", "zone")
+    ranked = nodes.join(volumes, "node", "left").join(pagerank(nodes, edges), "node")
+    return ranked.fillna(0, ["trips_out", "trips_in"]).withColumnRenamed("node", "location_id")
 
 
-def\u2028demand_profiles(fact:\u2028DataFrame,\u2028zones:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Per\u2028known\u2028zone\u2028with\u2028dated\u2028pickups:\u2028its\u2028trips,\u2028its\u2028earliest\u2028peak\u2028hour,\u2028and\u2028its\u202824\u2028hourly\u2028shares."""
-\u2028\u2028\u2028\u2028hourly\u2028=\u2028summarize(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028fact.where("pickup_datetime\u2028IS\u2028NOT\u2028NULL"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["pickup_location_id",\u2028"hour(pickup_datetime)\u2028AS\u2028hour"],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trips="count(*)",
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028return\u2028summarize(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028with_zones(hourly,\u2028zones,\u2028columns=[],\u2028ends=["pickup"],\u2028how="inner"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["pickup_location_id\u2028AS\u2028location_id"],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028trip_count="sum(trips)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028by_hour="map_from_entries(collect_list(struct(hour,\u2028trips)))",
-\u2028\u2028\u2028\u2028).selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"location_id",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"trip_count",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"transform(sequence(0,\u2028{HOURS[-1]}),\u2028hour\u2028->\u2028coalesce(by_hour[hour],\u20280)\u2028/\u2028trip_count)\u2028AS\u2028profile",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"array_position(profile,\u2028array_max(profile))\u2028-\u20281\u2028AS\u2028peak_hour",
-\u2028\u2028\u2028\u2028)
+def demand_profiles(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per known zone with dated pickups: its trips, its earliest peak hour, and its 24 hourly shares."""
+    hourly = summarize(
+        fact.where("pickup_datetime IS NOT NULL"),
+        ["pickup_location_id", "hour(pickup_datetime) AS hour"],
+        trips="count(*)",
+    )
+    return summarize(
+        with_zones(hourly, zones, columns=[], ends=["pickup"], how="inner"),
+        ["pickup_location_id AS location_id"],
+        trip_count="sum(trips)",
+        by_hour="map_from_entries(collect_list(struct(hour, trips)))",
+    ).selectExpr(
+        "location_id",
+        "trip_count",
+        f"transform(sequence(0, {HOURS[-1]}), hour -> coalesce(by_hour[hour], 0) / trip_count) AS profile",
+        "array_position(profile, array_max(profile)) - 1 AS peak_hour",
+    )
 
 
-def\u2028zone_demand_clusters(fact:\u2028DataFrame,\u2028zones:\u2028DataFrame,\u2028k:\u2028int\u2028=\u20284)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Divide\u2028the\u2028zones\u2028into\u2028``k``\u2028k-means\u2028clusters\u2028by\u2028their\u2028:func:`demand_profiles`,\u2028each\u2028zone\u2028counting\u2028once.
+def zone_demand_clusters(fact: DataFrame, zones: DataFrame, k: int = 4) -> DataFrame:
+    """Divide the zones into ``k`` k-means clusters by their :func:`demand_profiles`, each zone counting once.
 
-\u2028\u2028\u2028\u2028There\u2028are\u2028fewer\u2028clusters\u2028only\u2028if\u2028there\u2028are\u2028fewer\u2028different\u2028profiles.\u2028They\u2028are\u2028numbered\u2028from\u20280,
-\u2028\u2028\u2028\u2028in\u2028the\u2028order\u2028of\u2028their\u2028least\u2028location.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028profiles\u2028=\u2028materialized(demand_profiles(fact,\u2028zones))
-\u2028\u2028\u2028\u2028assigned\u2028=\u2028_assign_clusters(profiles,\u2028min(k,\u2028profiles.select("profile").distinct().count()))
-\u2028\u2028\u2028\u2028centres\u2028=\u2028summarize(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assigned,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028["cluster"],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028first_location="min(location_id)",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028centre=f"array({',\u2028'.join(f'avg(profile[{hour}])'\u2028for\u2028hour\u2028in\u2028HOURS)})",
-\u2028\u2028\u2028\u2028)
-\u2028\u2028\u2028\u2028first_locations\u2028=\u2028sorted(row.first_location\u2028for\u2028row\u2028in\u2028centres.select("first_location").collect())
-\u2028\u2028\u2028\u2028squares\u2028=\u2028"zip_with(profile,\u2028centre,\u2028(share,\u2028mean)\u2028->\u2028(share\u2028-\u2028mean)\u2028*\u2028(share\u2028-\u2028mean))"
-\u2028\u2028\u2028\u2028return\u2028assigned.join(centres,\u2028"cluster").selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"location_id",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"trip_count",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"peak_hour",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"array_position(array({',\u2028'.join(map(str,\u2028first_locations))}),\u2028first_location)\u2028-\u20281\u2028AS\u2028cluster_id",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"sqrt(aggregate({squares},\u20280D,\u2028(total,\u2028square)\u2028->\u2028total\u2028+\u2028square))\u2028AS\u2028distance_to_centre",
-\u2028\u2028\u2028\u2028)
+    There are fewer clusters only if there are fewer different profiles. They are numbered from 0,
+    in the order of their least location.
+    """
+    profiles = materialized(demand_profiles(fact, zones))
+    assigned = _assign_clusters(profiles, min(k, profiles.select("profile").distinct().count()))
+    centres = summarize(
+        assigned,
+        ["cluster"],
+        first_location="min(location_id)",
+        centre=f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})",
+    )
+    first_locations = sorted(row.first_location for row in centres.select("first_location").collect())
+    squares = "zip_with(profile, centre, (share, mean) -> (share - mean) * (share - mean))"
+    return assigned.join(centres, "cluster").selectExpr(
+        "location_id",
+        "trip_count",
+        "peak_hour",
+        f"array_position(array({', '.join(map(str, first_locations))}), first_location) - 1 AS cluster_id",
+        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance_to_centre",
+    )
 
 
-def\u2028_assign_clusters(profiles:\u2028DataFrame,\u2028k:\u2028int)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Run\u2028k-means\u2028until\u2028nothing\u2028moves.\u2028An\u2028unlucky\u2028start\u2028can\u2028leave\u2028a\u2028cluster\u2028empty;\u2028then\u2028take\u2028another."""
-\u2028\u2028\u2028\u2028if\u2028k\u2028<=\u20281:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028profiles.selectExpr("*",\u2028"0\u2028AS\u2028cluster")
-\u2028\u2028\u2028\u2028points\u2028=\u2028profiles.withColumn("features",\u2028array_to_vector("profile"))
-\u2028\u2028\u2028\u2028kmeans\u2028=\u2028KMeans(predictionCol="cluster",\u2028k=k,\u2028tol=1e-9,\u2028maxIter=_KMEANS_MAX_ITERATIONS)
-\u2028\u2028\u2028\u2028for\u2028seed\u2028in\u2028_KMEANS_SEEDS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028model\u2028=\u2028kmeans.setSeed(seed).fit(points)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028all(model.summary.clusterSizes):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028model.transform(points)
-\u2028\u2028\u2028\u2028raise\u2028JobError(f"k-means\u2028found\u2028no\u2028{k}\u2028non-empty\u2028clusters\u2028from\u2028{len(_KMEANS_SEEDS)}\u2028starts")
+def _assign_clusters(profiles: DataFrame, k: int) -> DataFrame:
+    """Run k-means until nothing moves. An unlucky start can leave a cluster empty; then take another."""
+    if k <= 1:
+        return profiles.selectExpr("*", "0 AS cluster")
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    kmeans = KMeans(predictionCol="cluster", k=k, tol=1e-9, maxIter=_KMEANS_MAX_ITERATIONS)
+    for seed in _KMEANS_SEEDS:
+        model = kmeans.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points)
+    raise JobError(f"k-means found no {k} non-empty clusters from {len(_KMEANS_SEEDS)} starts")

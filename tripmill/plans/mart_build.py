@@ -1,115 +1,115 @@
-"""Building\u2028the\u2028trip\u2028mart:\u2028staging\u2028and\u2028intermediate\u2028views,\u2028the\u2028star\u2028schema,\u2028the\u2028revenue\u2028report,\u2028and\u2028checks."""
+"""Building the trip mart: staging and intermediate views, the star schema, the revenue report, and checks."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections.abc\u2028import\u2028Mapping
-from\u2028dataclasses\u2028import\u2028dataclass
-from\u2028datetime\u2028import\u2028timedelta
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
 
-from\u2028pyspark.sql\u2028import\u2028DataFrame
+from pyspark.sql import DataFrame
 
-from\u2028tripmill.models\u2028import\u2028mart,\u2028staging
-from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
-from\u2028tripmill.operators.columns\u2028import\u2028tag,\u2028union_all
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.quality.checks\u2028import\u2028CheckReport
-from\u2028tripmill.quality.contract\u2028import\u2028enforce_contract
-from\u2028tripmill.quality.suites\u2028import\u2028MART_CHECKS
-from\u2028tripmill.schemas\u2028import\u2028DECIMAL,\u2028FACT_TRIPS
-from\u2028tripmill.tables.catalog\u2028import\u2028Table,\u2028Warehouse
-from\u2028tripmill.tables.incremental\u2028import\u2028merge_above_mark
-from\u2028tripmill.tables.layout\u2028import\u2028Grain,\u2028Layout
+from tripmill.models import mart, staging
+from tripmill.operators.aggregates import summarize
+from tripmill.operators.columns import tag, union_all
+from tripmill.periods import Interval
+from tripmill.quality.checks import CheckReport
+from tripmill.quality.contract import enforce_contract
+from tripmill.quality.suites import MART_CHECKS
+from tripmill.schemas import DECIMAL, FACT_TRIPS
+from tripmill.tables.catalog import Table, Warehouse
+from tripmill.tables.incremental import merge_above_mark
+from tripmill.tables.layout import Grain, Layout
 
-MART_SOURCES\u2028=\u2028("green_tripdata",\u2028"yellow_tripdata",\u2028"fhv_tripdata",\u2028"payment_type_lookup",\u2028"taxi_zones")
+MART_SOURCES = ("green_tripdata", "yellow_tripdata", "fhv_tripdata", "payment_type_lookup", "taxi_zones")
 
-#\u2028The\u2028pickups\u2028to\u2028which\u2028each\u2028target\u2028limits\u2028the\u2028taxi\u2028trips.
-TARGETS\u2028=\u2028{"prod":\u2028None,\u2028"dev":\u2028Interval.of("2019-01-01",\u2028"2019-02-01")}
+# The pickups to which each target limits the taxi trips.
+TARGETS = {"prod": None, "dev": Interval.of("2019-01-01", "2019-02-01")}
 
 
-def\u2028refresh_fact(
-\u2028\u2028\u2028\u2028table:\u2028Table,\u2028fact:\u2028DataFrame,\u2028full_refresh:\u2028bool\u2028=\u2028False,\u2028lookback:\u2028timedelta\u2028=\u2028timedelta(),\u2028grain:\u2028Grain\u2028=\u2028"month"
-)\u2028->\u2028Table:
-\u2028\u2028\u2028\u2028"""Bring\u2028the\u2028stored\u2028fact\u2028up\u2028to\u2028date\u2028from\u2028``fact``,\u2028which\u2028must\u2028have\u2028the\u2028declared\u2028schema.
+def refresh_fact(
+    table: Table, fact: DataFrame, full_refresh: bool = False, lookback: timedelta = timedelta(), grain: Grain = "month"
+) -> Table:
+    """Bring the stored fact up to date from ``fact``, which must have the declared schema.
 
-\u2028\u2028\u2028\u2028The\u2028first\u2028run\u2028and\u2028a\u2028full\u2028refresh\u2028store\u2028every\u2028trip,\u2028in\u2028partitions\u2028of\u2028``grain``.\u2028Later\u2028runs\u2028merge,
-\u2028\u2028\u2028\u2028by\u2028``trip_id``,\u2028only\u2028the\u2028trips\u2028picked\u2028up\u2028after\u2028the\u2028latest\u2028stored\u2028pickup\u2028less\u2028``lookback``.\u2028Without
-\u2028\u2028\u2028\u2028a\u2028lookback,\u2028late\u2028trips\u2028and\u2028corrections\u2028stay\u2028out\u2028until\u2028the\u2028next\u2028full\u2028refresh.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028enforce_contract(fact,\u2028FACT_TRIPS)
-\u2028\u2028\u2028\u2028if\u2028full_refresh\u2028or\u2028not\u2028table.exists():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028table.replace(fact,\u2028Layout.by_pickup(grain),\u2028FACT_TRIPS)
-\u2028\u2028\u2028\u2028merge_above_mark(table,\u2028fact,\u2028["trip_id"],\u2028lookback)
-\u2028\u2028\u2028\u2028return\u2028table
+    The first run and a full refresh store every trip, in partitions of ``grain``. Later runs merge,
+    by ``trip_id``, only the trips picked up after the latest stored pickup less ``lookback``. Without
+    a lookback, late trips and corrections stay out until the next full refresh.
+    """
+    enforce_contract(fact, FACT_TRIPS)
+    if full_refresh or not table.exists():
+        return table.replace(fact, Layout.by_pickup(grain), FACT_TRIPS)
+    merge_above_mark(table, fact, ["trip_id"], lookback)
+    return table
 
 
 @dataclass(frozen=True)
-class\u2028MartBuild:
-\u2028\u2028\u2028\u2028"""The\u2028published\u2028models\u2028by\u2028layer,\u2028and\u2028what\u2028the\u2028checks\u2028found.\u2028A\u2028failed\u2028check\u2028fails\u2028the\u2028run,\u2028not\u2028the\u2028models."""
-
-\u2028\u2028\u2028\u2028layers:\u2028Mapping[str,\u2028list[Table]]
-\u2028\u2028\u2028\u2028checks:\u2028CheckReport
-
-\u2028\u2028\u2028\u2028def\u2028model(self,\u2028name:\u2028str)\u2028->\u2028Table:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""The\u2028published\u2028model\u2028of\u2028that\u2028name."""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028{table.name:\u2028table\u2028for\u2028tables\u2028in\u2028self.layers.values()\u2028for\u2028table\u2028in\u2028tables}[name]
-
-\u2028\u2028\u2028\u2028def\u2028summary(self)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""One\u2028row\u2028per\u2028model:\u2028its\u2028layer\u2028and\u2028kind,\u2028its\u2028rows\u2028and\u2028total\u2028amount,\u2028and\u2028its\u2028checks\u2028run\u2028and\u2028failed."""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028union_all(self._describe(layer,\u2028table)\u2028for\u2028layer,\u2028tables\u2028in\u2028self.layers.items()\u2028for\u2028table\u2028in\u2028tables)
-
-\u2028\u2028\u2028\u2028def\u2028_describe(self,\u2028layer:\u2028str,\u2028table:\u2028Table)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows\u2028=\u2028table.scan()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028amounts\u2028=\u2028[f"sum({name})"\u2028for\u2028name\u2028in\u2028rows.columns\u2028if\u2028name.endswith("total_amount")]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028total\u2028=\u2028amounts[0]\u2028if\u2028amounts\u2028else\u2028f"CAST(NULL\u2028AS\u2028{DECIMAL.simpleString()})"
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028results\u2028=\u2028[result\u2028for\u2028result\u2028in\u2028self.checks.results\u2028if\u2028result.model\u2028==\u2028table.name]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028tag(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028summarize(rows,\u2028[],\u2028row_count="count(*)",\u2028total_amount=total),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028model=table.name,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028layer=layer,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028materialized="table"\u2028if\u2028layer\u2028==\u2028"marts"\u2028else\u2028"view",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028).selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"model",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"layer",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"materialized",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"row_count",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"total_amount",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"{len(results)}L\u2028AS\u2028checks_run",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"{sum(not\u2028result.passed\u2028for\u2028result\u2028in\u2028results)}L\u2028AS\u2028checks_failed",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028)
-
-
-def\u2028build_mart(
-\u2028\u2028\u2028\u2028sources:\u2028Mapping[str,\u2028Table],
-\u2028\u2028\u2028\u2028warehouse:\u2028Warehouse,
-\u2028\u2028\u2028\u2028target:\u2028str\u2028=\u2028"prod",
-\u2028\u2028\u2028\u2028full_refresh:\u2028bool\u2028=\u2028False,
-\u2028\u2028\u2028\u2028lookback:\u2028timedelta\u2028=\u2028timedelta(),
-\u2028\u2028\u2028\u2028grain:\u2028Grain\u2028=\u2028"month",
-)\u2028->\u2028MartBuild:
-\u2028\u2028\u2028\u2028"""Build\u2028every\u2028model\u2028from\u2028the\u2028:data:`MART_SOURCES`,\u2028then\u2028run\u2028the\u2028checks\u2028and\u2028store\u2028their\u2028results.
-
-\u2028\u2028\u2028\u2028Each\u2028target\u2028has\u2028namespaces\u2028of\u2028its\u2028own,\u2028``{target}_staging``,\u2028``{target}_intermediate``\u2028and
-\u2028\u2028\u2028\u2028``{target}_marts``,\u2028so\u2028a\u2028development\u2028build\u2028never\u2028touches\u2028production.\u2028The\u2028fact\u2028is\u2028incremental;
-\u2028\u2028\u2028\u2028see\u2028:func:`refresh_fact`\u2028for\u2028the\u2028last\u2028three\u2028arguments.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028pickups\u2028=\u2028TARGETS[target]
-\u2028\u2028\u2028\u2028layers\u2028=\u2028("staging",\u2028"intermediate",\u2028"marts")
-\u2028\u2028\u2028\u2028staged,\u2028intermediate,\u2028marts\u2028=\u2028(warehouse.namespace(f"{target}_{layer}")\u2028for\u2028layer\u2028in\u2028layers)
-
-\u2028\u2028\u2028\u2028green\u2028=\u2028staging.stg_green.publish(staged,\u2028sources["green_tripdata"],\u2028pickups=pickups)
-\u2028\u2028\u2028\u2028yellow\u2028=\u2028staging.stg_yellow.publish(staged,\u2028sources["yellow_tripdata"],\u2028pickups=pickups)
-\u2028\u2028\u2028\u2028fhv\u2028=\u2028staging.stg_fhv.publish(staged,\u2028sources["fhv_tripdata"])
-\u2028\u2028\u2028\u2028unioned\u2028=\u2028mart.trips_unioned.publish(intermediate,\u2028green,\u2028yellow)
-\u2028\u2028\u2028\u2028deduped\u2028=\u2028mart.trips_deduped.publish(intermediate,\u2028unioned,\u2028sources["payment_type_lookup"])
-
-\u2028\u2028\u2028\u2028zones\u2028=\u2028marts.table("dim_zones").replace(mart.dim_zones(sources["taxi_zones"].read()))
-\u2028\u2028\u2028\u2028trips\u2028=\u2028mart.fct_trips(deduped.read(),\u2028zones.read())
-\u2028\u2028\u2028\u2028fact\u2028=\u2028refresh_fact(marts.table("fct_trips"),\u2028trips,\u2028full_refresh,\u2028lookback,\u2028grain)
-\u2028\u2028\u2028\u2028revenue\u2028=\u2028marts.table("monthly_zone_revenue").replace(mart.monthly_zone_revenue(fact.read()))
-
-\u2028\u2028\u2028\u2028checked\u2028=\u2028{table.name:\u2028table.read()\u2028for\u2028table\u2028in\u2028(deduped,\u2028zones,\u2028fact)}
-\u2028\u2028\u2028\u2028checked["payment_type_lookup"]\u2028=\u2028sources["payment_type_lookup"].read()
-\u2028\u2028\u2028\u2028return\u2028MartBuild(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028{"staging":\u2028[green,\u2028yellow,\u2028fhv],\u2028"intermediate":\u2028[unioned,\u2028deduped],\u2028"marts":\u2028[zones,\u2028fact,\u2028revenue]},
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028MART_CHECKS.run(checked,\u2028store=marts.table("check_results")),
-\u2028\u2028\u2028\u2028)
+class MartBuild:
+    """The published models by layer, and what the checks found. A failed check fails the run, not the models."""
+
+    layers: Mapping[str, list[Table]]
+    checks: CheckReport
+
+    def model(self, name: str) -> Table:
+        """The published model of that name."""
+        return {table.name: table for tables in self.layers.values() for table in tables}[name]
+
+    def summary(self) -> DataFrame:
+        """One row per model: its layer and kind, its rows and total amount, and its checks run and failed."""
+        return union_all(self._describe(layer, table) for layer, tables in self.layers.items() for table in tables)
+
+    def _describe(self, layer: str, table: Table) -> DataFrame:
+        rows = table.scan()
+        amounts = [f"sum({name})" for name in rows.columns if name.endswith("total_amount")]
+        total = amounts[0] if amounts else f"CAST(NULL AS {DECIMAL.simpleString()})"
+        results = [result for result in self.checks.results if result.model == table.name]
+        return tag(
+            summarize(rows, [], row_count="count(*)", total_amount=total),
+            model=table.name,
+            layer=layer,
+            materialized="table" if layer == "marts" else "view",
+        ).selectExpr(
+            "model",
+            "layer",
+            "materialized",
+            "row_count",
+            "total_amount",
+            f"{len(results)}L AS checks_run",
+            f"{sum(not result.passed for result in results)}L AS checks_failed",
+        )
+
+
+def build_mart(
+    sources: Mapping[str, Table],
+    warehouse: Warehouse,
+    target: str = "prod",
+    full_refresh: bool = False,
+    lookback: timedelta = timedelta(),
+    grain: Grain = "month",
+) -> MartBuild:
+    """Build every model from the :data:`MART_SOURCES`, then run the checks and store their results.
+
+    Each target has namespaces of its own, ``{target}_staging``, ``{target}_intermediate`` and
+    ``{target}_marts``, so a development build never touches production. The fact is incremental;
+    see :func:`refresh_fact` for the last three arguments.
+    """
+    pickups = TARGETS[target]
+    layers = ("staging", "intermediate", "marts")
+    staged, intermediate, marts = (warehouse.namespace(f"{target}_{layer}") for layer in layers)
+
+    green = staging.stg_green.publish(staged, sources["green_tripdata"], pickups=pickups)
+    yellow = staging.stg_yellow.publish(staged, sources["yellow_tripdata"], pickups=pickups)
+    fhv = staging.stg_fhv.publish(staged, sources["fhv_tripdata"])
+    unioned = mart.trips_unioned.publish(intermediate, green, yellow)
+    deduped = mart.trips_deduped.publish(intermediate, unioned, sources["payment_type_lookup"])
+
+    zones = marts.table("dim_zones").replace(mart.dim_zones(sources["taxi_zones"].read()))
+    trips = mart.fct_trips(deduped.read(), zones.read())
+    fact = refresh_fact(marts.table("fct_trips"), trips, full_refresh, lookback, grain)
+    revenue = marts.table("monthly_zone_revenue").replace(mart.monthly_zone_revenue(fact.read()))
+
+    checked = {table.name: table.read() for table in (deduped, zones, fact)}
+    checked["payment_type_lookup"] = sources["payment_type_lookup"].read()
+    return MartBuild(
+        {"staging": [green, yellow, fhv], "intermediate": [unioned, deduped], "marts": [zones, fact, revenue]},
+        MART_CHECKS.run(checked, store=marts.table("check_results")),
+    )

@@ -1,189 +1,189 @@
-"""The\u2028checks\u2028and\u2028accounting\u2028reports\u2028at\u2028work\u2028on\u2028a\u2028data\u2028folder.\u2028Check\u2028results\u2028go\u2028to\u2028a\u2028scratch\u2028warehouse."""
-
-from\u2028__future__\u2028import\u2028annotations
-
-import\u2028logging
-from\u2028collections.abc\u2028import\u2028Sequence
-
-from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028SparkSession
-
-from\u2028tripmill.errors\u2028import\u2028ContractError
-from\u2028tripmill.models\u2028import\u2028mart
-from\u2028tripmill.models.derived\u2028import\u2028EXTRACTED_MONTHS,\u2028TripData
-from\u2028tripmill.operators\u2028import\u2028aggregates
-from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
-from\u2028tripmill.operators.columns\u2028import\u2028literal_rows,\u2028tag,\u2028union_all
-from\u2028tripmill.plans.interval_job\u2028import\u2028checked_models
-from\u2028tripmill.plans.mart_build\u2028import\u2028refresh_fact
-from\u2028tripmill.plans.queries\u2028import\u2028fct_trips_incremental
-from\u2028tripmill.quality\u2028import\u2028accounting,\u2028duplicates,\u2028suites
-from\u2028tripmill.quality.checks\u2028import\u2028(
-\u2028\u2028\u2028\u2028CheckResult,
-\u2028\u2028\u2028\u2028Models,
-\u2028\u2028\u2028\u2028RowCheck,
-\u2028\u2028\u2028\u2028Suite,
-\u2028\u2028\u2028\u2028accepted_values,
-\u2028\u2028\u2028\u2028relationships,
-\u2028\u2028\u2028\u2028unique,
-\u2028\u2028\u2028\u2028violating_values,
+"""The checks and accounting reports at work on a data folder. Check results go to a scratch warehouse."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.errors import ContractError
+from tripmill.models import mart
+from tripmill.models.derived import EXTRACTED_MONTHS, TripData
+from tripmill.operators import aggregates
+from tripmill.operators.aggregates import summarize
+from tripmill.operators.columns import literal_rows, tag, union_all
+from tripmill.plans.interval_job import checked_models
+from tripmill.plans.mart_build import refresh_fact
+from tripmill.plans.queries import fct_trips_incremental
+from tripmill.quality import accounting, duplicates, suites
+from tripmill.quality.checks import (
+    CheckResult,
+    Models,
+    RowCheck,
+    Suite,
+    accepted_values,
+    relationships,
+    unique,
+    violating_values,
 )
-from\u2028tripmill.quality.contract\u2028import\u2028compare_schemas
-from\u2028tripmill.schemas\u2028import\u2028ALL_SERVICES,\u2028BOOLEAN,\u2028FACT_TRIPS,\u2028TEXT,\u2028declare
-from\u2028tripmill.session\u2028import\u2028materialized
-from\u2028tripmill.tables.catalog\u2028import\u2028Namespace
-
-log\u2028=\u2028logging.getLogger(__name__)
-
-LOOKBACK_DAYS\u2028=\u2028(1,\u20287,\u202831,\u202892,\u2028366)
-
-_OCCURRENCES\u2028=\u2028{"row_count":\u2028"count(*)",\u2028"first_file":\u2028"min(source_file)"}
+from tripmill.quality.contract import compare_schemas
+from tripmill.schemas import ALL_SERVICES, BOOLEAN, FACT_TRIPS, TEXT, declare
+from tripmill.session import materialized
+from tripmill.tables.catalog import Namespace
+
+log = logging.getLogger(__name__)
+
+LOOKBACK_DAYS = (1, 7, 31, 92, 366)
+
+_OCCURRENCES = {"row_count": "count(*)", "first_file": "min(source_file)"}
 
-
-def\u2028mart_checks(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028result\u2028of\u2028each\u2028of\u2028the\u2028mart's\u2028declared\u2028checks."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028trips,\u2028zones\u2028=\u2028data.deduped(),\u2028data.zones()
-\u2028\u2028\u2028\u2028models\u2028=\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"payment_type_lookup":\u2028data["payment_type_lookup"],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"trips_deduped":\u2028trips,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"dim_zones":\u2028zones,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"fct_trips":\u2028mart.fct_trips(trips,\u2028zones),
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028return\u2028_stored_results(spark,\u2028suites.MART_CHECKS,\u2028models)
+
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of each of the mart's declared checks."""
+    data = TripData(spark, data_dir)
+    trips, zones = data.deduped(), data.zones()
+    models = {
+        "payment_type_lookup": data["payment_type_lookup"],
+        "trips_deduped": trips,
+        "dim_zones": zones,
+        "fct_trips": mart.fct_trips(trips, zones),
+    }
+    return _stored_results(spark, suites.MART_CHECKS, models)
 
 
-def\u2028staging_checks(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028result\u2028of\u2028each\u2028of\u2028the\u2028interval\u2028job's\u2028declared\u2028checks."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028return\u2028_stored_results(spark,\u2028suites.INTERVAL_CHECKS,\u2028checked_models(data.staged(),\u2028data["payment_lookup"]))
+def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of each of the interval job's declared checks."""
+    data = TripData(spark, data_dir)
+    return _stored_results(spark, suites.INTERVAL_CHECKS, checked_models(data.staged(), data["payment_lookup"]))
 
 
-def\u2028check_not_null(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028extracted\u2028rows\u2028that\u2028lack\u2028a\u2028required\u2028value,\u2028once\u2028per\u2028missing\u2028value."""
-\u2028\u2028\u2028\u2028missing\u2028=\u2028_check_rows(TripData(spark,\u2028data_dir)["trip_extracts"],\u2028suites.REQUIRED_VALUES,\u2028"string")
-\u2028\u2028\u2028\u2028required\u2028=\u2028[check.column\u2028for\u2028check\u2028in\u2028suites.REQUIRED_VALUES]
-\u2028\u2028\u2028\u2028return\u2028missing.selectExpr("column_name",\u2028"taxi_type",\u2028"extracted_at",\u2028*required,\u2028"pu_location_id")
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted rows that lack a required value, once per missing value."""
+    missing = _check_rows(TripData(spark, data_dir)["trip_extracts"], suites.REQUIRED_VALUES, "string")
+    required = [check.column for check in suites.REQUIRED_VALUES]
+    return missing.selectExpr("column_name", "taxi_type", "extracted_at", *required, "pu_location_id")
 
 
-def\u2028check_non_negative(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028extracted\u2028rows\u2028with\u2028a\u2028negative\u2028count,\u2028distance\u2028or\u2028amount,\u2028once\u2028per\u2028negative\u2028value."""
-\u2028\u2028\u2028\u2028negative\u2028=\u2028_check_rows(TripData(spark,\u2028data_dir)["trip_extracts"],\u2028suites.NON_NEGATIVE_MEASURES,\u2028"double")
-\u2028\u2028\u2028\u2028return\u2028negative.selectExpr(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"column_name",\u2028"bad_value",\u2028"taxi_type",\u2028"extracted_at",\u2028"vendor_id",\u2028"pickup_datetime",\u2028"pu_location_id"
-\u2028\u2028\u2028\u2028)
+def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted rows with a negative count, distance or amount, once per negative value."""
+    negative = _check_rows(TripData(spark, data_dir)["trip_extracts"], suites.NON_NEGATIVE_MEASURES, "double")
+    return negative.selectExpr(
+        "column_name", "bad_value", "taxi_type", "extracted_at", "vendor_id", "pickup_datetime", "pu_location_id"
+    )
 
 
-def\u2028check_accepted_values(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028payment\u2028codes\u2028and\u2028flags\u2028that\u2028are\u2028not\u2028accepted,\u2028with\u2028their\u2028rows\u2028and\u2028the\u2028first\u2028file\u2028that\u2028has\u2028them."""
-\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips("service_type",\u2028"source_file",\u2028"payment_type",\u2028"store_and_fwd_flag")
-\u2028\u2028\u2028\u2028checks\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028accepted_values("payment_type",\u2028suites.ACCEPTED_PAYMENT_TYPES),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028accepted_values("store_and_fwd_flag",\u2028suites.ACCEPTED_FLAGS),
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028return\u2028summarize(_check_rows(trips,\u2028checks,\u2028"string"),\u2028["service_type",\u2028"column_name",\u2028"bad_value"],\u2028**_OCCURRENCES)
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment codes and flags that are not accepted, with their rows and the first file that has them."""
+    trips = TripData(spark, data_dir).raw_trips("service_type", "source_file", "payment_type", "store_and_fwd_flag")
+    checks = [
+        accepted_values("payment_type", suites.ACCEPTED_PAYMENT_TYPES),
+        accepted_values("store_and_fwd_flag", suites.ACCEPTED_FLAGS),
+    ]
+    return summarize(_check_rows(trips, checks, "string"), ["service_type", "column_name", "bad_value"], **_OCCURRENCES)
 
 
-def\u2028check_relationships(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028locations\u2028that\u2028no\u2028zone\u2028has,\u2028with\u2028their\u2028rows\u2028and\u2028the\u2028first\u2028file\u2028that\u2028has\u2028them."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028ends\u2028=\u2028["pulocationid",\u2028"dolocationid"]
-\u2028\u2028\u2028\u2028tables\u2028=\u2028[f"{service}_tripdata"\u2028for\u2028service\u2028in\u2028ALL_SERVICES]
-\u2028\u2028\u2028\u2028trips\u2028=\u2028union_all(tag(data[name].selectExpr("source_file",\u2028*ends),\u2028table_name=name)\u2028for\u2028name\u2028in\u2028tables)
-\u2028\u2028\u2028\u2028checks\u2028=\u2028[relationships(end,\u2028"taxi_zones",\u2028"locationid")\u2028for\u2028end\u2028in\u2028ends]
-\u2028\u2028\u2028\u2028unknown\u2028=\u2028_check_rows(trips,\u2028checks,\u2028"bigint",\u2028taxi_zones=data["taxi_zones"])
-\u2028\u2028\u2028\u2028return\u2028summarize(unknown,\u2028["table_name",\u2028"column_name",\u2028"bad_value\u2028AS\u2028location_id"],\u2028**_OCCURRENCES)
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that no zone has, with their rows and the first file that has them."""
+    data = TripData(spark, data_dir)
+    ends = ["pulocationid", "dolocationid"]
+    tables = [f"{service}_tripdata" for service in ALL_SERVICES]
+    trips = union_all(tag(data[name].selectExpr("source_file", *ends), table_name=name) for name in tables)
+    checks = [relationships(end, "taxi_zones", "locationid") for end in ends]
+    unknown = _check_rows(trips, checks, "bigint", taxi_zones=data["taxi_zones"])
+    return summarize(unknown, ["table_name", "column_name", "bad_value AS location_id"], **_OCCURRENCES)
 
 
-def\u2028check_unique(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028trip\u2028keys\u2028that\u2028several\u2028raw\u2028rows\u2028share,\u2028with\u2028how\u2028many\u2028rows\u2028and\u2028files."""
-\u2028\u2028\u2028\u2028check\u2028=\u2028unique("service_type",\u2028"vendor_id",\u2028"pickup_datetime",\u2028"pickup_location_id")
-\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips(*check.columns,\u2028"source_file")
-\u2028\u2028\u2028\u2028repeated\u2028=\u2028materialized(check.violations(trips,\u2028{},\u2028file_count="count(DISTINCT\u2028source_file)"))
-\u2028\u2028\u2028\u2028failures\u2028=\u2028repeated.count()
-\u2028\u2028\u2028\u2028CheckResult("trips",\u2028check.name,\u2028check.column,\u2028failures,\u2028passed=failures\u2028==\u20280).log()
-\u2028\u2028\u2028\u2028return\u2028repeated
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip keys that several raw rows share, with how many rows and files."""
+    check = unique("service_type", "vendor_id", "pickup_datetime", "pickup_location_id")
+    trips = TripData(spark, data_dir).raw_trips(*check.columns, "source_file")
+    repeated = materialized(check.violations(trips, {}, file_count="count(DISTINCT source_file)"))
+    failures = repeated.count()
+    CheckResult("trips", check.name, check.column, failures, passed=failures == 0).log()
+    return repeated
 
 
-def\u2028enforce_contract(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""How\u2028three\u2028data\u2028sets\u2028compare\u2028with\u2028the\u2028fact's\u2028declared\u2028schema.\u2028Only\u2028one\u2028that\u2028matches\u2028is\u2028stored\u2028as\u2028the\u2028fact."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028fact\u2028=\u2028Namespace.scratch(spark).table("fct_trips")
-\u2028\u2028\u2028\u2028candidates\u2028=\u2028{"fct_trips":\u2028data.fact(),\u2028"trips_unioned":\u2028data.unioned(),\u2028"trip_extracts":\u2028data["trip_extracts"]}
-\u2028\u2028\u2028\u2028verdicts\u2028=\u2028[]
-\u2028\u2028\u2028\u2028for\u2028name,\u2028rows\u2028in\u2028candidates.items():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028refresh_fact(fact,\u2028rows,\u2028full_refresh=True)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028accepted\u2028=\u2028True
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028except\u2028ContractError\u2028as\u2028error:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log.warning("refused\u2028%s\u2028as\u2028the\u2028fact:\u2028%s",\u2028name,\u2028error)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028accepted\u2028=\u2028False
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028verdicts\u2028+=\u2028[(name,\u2028*column,\u2028column.status,\u2028accepted)\u2028for\u2028column\u2028in\u2028compare_schemas(rows.schema,\u2028FACT_TRIPS)]
-\u2028\u2028\u2028\u2028texts\u2028=\u2028dict.fromkeys(["candidate",\u2028"column_name",\u2028"expected_type",\u2028"actual_type",\u2028"status"],\u2028TEXT)
-\u2028\u2028\u2028\u2028return\u2028literal_rows(spark,\u2028verdicts,\u2028declare(**texts,\u2028accepted=BOOLEAN))
+def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How three data sets compare with the fact's declared schema. Only one that matches is stored as the fact."""
+    data = TripData(spark, data_dir)
+    fact = Namespace.scratch(spark).table("fct_trips")
+    candidates = {"fct_trips": data.fact(), "trips_unioned": data.unioned(), "trip_extracts": data["trip_extracts"]}
+    verdicts = []
+    for name, rows in candidates.items():
+        try:
+            refresh_fact(fact, rows, full_refresh=True)
+            accepted = True
+        except ContractError as error:
+            log.warning("refused %s as the fact: %s", name, error)
+            accepted = False
+        verdicts += [(name, *column, column.status, accepted) for column in compare_schemas(rows.schema, FACT_TRIPS)]
+    texts = dict.fromkeys(["candidate", "column_name", "expected_type", "actual_type", "status"], TEXT)
+    return literal_rows(spark, verdicts, declare(**texts, accepted=BOOLEAN))
 
 
-def\u2028cast_failures(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""What\u2028strict\u2028and\u2028lenient\u2028conversion\u2028make\u2028of\u2028each\u2028raw\u2028green\u2028rate\u2028code\u2028and\u2028trip\u2028type."""
-\u2028\u2028\u2028\u2028return\u2028accounting.cast_failures(TripData(spark,\u2028data_dir)["green_tripdata"],\u2028["ratecodeid",\u2028"trip_type"])
+def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What strict and lenient conversion make of each raw green rate code and trip type."""
+    return accounting.cast_failures(TripData(spark, data_dir)["green_tripdata"], ["ratecodeid", "trip_type"])
 
 
-def\u2028profile_table(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028type\u2028and\u2028number\u2028of\u2028filled\u2028values\u2028of\u2028each\u2028column\u2028of\u2028the\u2028green\u2028Parquet\u2028trips."""
-\u2028\u2028\u2028\u2028return\u2028aggregates.profile_table(TripData(spark,\u2028data_dir)["green_parquet_trips"])
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and number of filled values of each column of the green Parquet trips."""
+    return aggregates.profile_table(TripData(spark, data_dir)["green_parquet_trips"])
 
 
-def\u2028late_arrivals(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Each\u2028monthly\u2028file's\u2028rows\u2028by\u2028pickup\u2028month,\u2028which\u2028shows\u2028the\u2028intervals\u2028to\u2028run\u2028again."""
-\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips("taxi_type",\u2028"source_file",\u2028"pickup_datetime",\u2028services=ALL_SERVICES)
-\u2028\u2028\u2028\u2028return\u2028accounting.late_arrivals(trips)
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly file's rows by pickup month, which shows the intervals to run again."""
+    trips = TripData(spark, data_dir).raw_trips("taxi_type", "source_file", "pickup_datetime", services=ALL_SERVICES)
+    return accounting.late_arrivals(trips)
 
 
-def\u2028row_hash_collisions(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028row\u2028hashes\u2028that\u2028different\u2028trips\u2028share."""
-\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips("taxi_type",\u2028"source_file",\u2028*accounting.RECORD_KEY)
-\u2028\u2028\u2028\u2028return\u2028accounting.row_hash_collisions(trips)
+def row_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row hashes that different trips share."""
+    trips = TripData(spark, data_dir).raw_trips("taxi_type", "source_file", *accounting.RECORD_KEY)
+    return accounting.row_hash_collisions(trips)
 
 
-def\u2028high_water_mark_losses(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028trips\u2028that\u2028a\u2028strict\u2028high-water\u2028mark\u2028would\u2028admit\u2028and\u2028lose,\u2028month\u2028by\u2028month."""
-\u2028\u2028\u2028\u2028return\u2028accounting.high_water_mark_losses(TripData(spark,\u2028data_dir).raw_trips("source_file",\u2028*mart.TRIP_KEY))
+def high_water_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that a strict high-water mark would admit and lose, month by month."""
+    return accounting.high_water_mark_losses(TripData(spark, data_dir).raw_trips("source_file", *mart.TRIP_KEY))
 
 
-def\u2028lookback_sizing(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028share\u2028of\u2028late\u2028trips\u2028that\u2028lookbacks\u2028from\u2028a\u2028day\u2028to\u2028a\u2028year\u2028would\u2028recover."""
-\u2028\u2028\u2028\u2028return\u2028accounting.lookback_sizing(TripData(spark,\u2028data_dir).raw_trips("source_file",\u2028*mart.TRIP_KEY),\u2028LOOKBACK_DAYS)
+def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of late trips that lookbacks from a day to a year would recover."""
+    return accounting.lookback_sizing(TripData(spark, data_dir).raw_trips("source_file", *mart.TRIP_KEY), LOOKBACK_DAYS)
 
 
-def\u2028fact_drift(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028trips\u2028that\u2028an\u2028incremental\u2028run\u2028has\u2028left\u2028stale\u2028or\u2028missing,\u2028which\u2028tells\u2028when\u2028a\u2028full\u2028refresh\u2028is\u2028due."""
-\u2028\u2028\u2028\u2028return\u2028accounting.fact_drift(fct_trips_incremental(spark,\u2028data_dir),\u2028TripData(spark,\u2028data_dir).fact())
+def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that an incremental run has left stale or missing, which tells when a full refresh is due."""
+    return accounting.fact_drift(fct_trips_incremental(spark, data_dir), TripData(spark, data_dir).fact())
 
 
-def\u2028mart_reconciliation(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Where\u2028the\u2028raw\u2028rows\u2028and\u2028their\u2028revenue\u2028went\u2028on\u2028the\u2028way\u2028to\u2028the\u2028fact,\u2028per\u2028service\u2028and\u2028month."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028columns\u2028=\u2028("service_type",\u2028"pickup_datetime",\u2028"vendor_id",\u2028"total_amount")
-\u2028\u2028\u2028\u2028return\u2028accounting.mart_reconciliation(data.raw_trips(*columns),\u2028data.fact(*columns))
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the raw rows and their revenue went on the way to the fact, per service and month."""
+    data = TripData(spark, data_dir)
+    columns = ("service_type", "pickup_datetime", "vendor_id", "total_amount")
+    return accounting.mart_reconciliation(data.raw_trips(*columns), data.fact(*columns))
 
 
-def\u2028staging_funnel(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""What\u2028became\u2028of\u2028every\u2028row\u2028of\u2028each\u2028extraction\u2028in\u2028staging."""
-\u2028\u2028\u2028\u2028return\u2028accounting.staging_funnel(TripData(spark,\u2028data_dir)["trip_extracts"],\u2028EXTRACTED_MONTHS)
+def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every row of each extraction in staging."""
+    return accounting.staging_funnel(TripData(spark, data_dir)["trip_extracts"], EXTRACTED_MONTHS)
 
 
-def\u2028duplicate_trip_clusters(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028groups\u2028of\u2028raw\u2028records\u2028that\u2028are\u2028chained\u2028by\u2028a\u2028shared\u2028start\u2028or\u2028end."""
-\u2028\u2028\u2028\u2028trips\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips("service_type",\u2028*accounting.RECORD_KEY)
-\u2028\u2028\u2028\u2028return\u2028duplicates.duplicate_trip_clusters(trips)
+def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of raw records that are chained by a shared start or end."""
+    trips = TripData(spark, data_dir).raw_trips("service_type", *accounting.RECORD_KEY)
+    return duplicates.duplicate_trip_clusters(trips)
 
 
-def\u2028_stored_results(spark:\u2028SparkSession,\u2028suite:\u2028Suite,\u2028models:\u2028Models)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028results\u2028=\u2028Namespace.scratch(spark).table("check_results")
-\u2028\u2028\u2028\u2028suite.run(models,\u2028store=results)
-\u2028\u2028\u2028\u2028return\u2028results.read()
+def _stored_results(spark: SparkSession, suite: Suite, models: Models) -> DataFrame:
+    results = Namespace.scratch(spark).table("check_results")
+    suite.run(models, store=results)
+    return results.read()
 
 
-def\u2028_check_rows(trips:\u2028DataFrame,\u2028checks:\u2028Sequence[RowCheck],\u2028value_type:\u2028str,\u2028**parents:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Report\u2028each\u2028check's\u2028failures\u2028and\u2028verdict,\u2028and\u2028return\u2028the\u2028values\u2028behind\u2028them."""
-\u2028\u2028\u2028\u2028Suite({"trips":\u2028checks}).run({"trips":\u2028trips,\u2028**parents})
-\u2028\u2028\u2028\u2028return\u2028violating_values(trips,\u2028checks,\u2028value_type,\u2028parents)
+def _check_rows(trips: DataFrame, checks: Sequence[RowCheck], value_type: str, **parents: DataFrame) -> DataFrame:
+    """Report each check's failures and verdict, and return the values behind them."""
+    Suite({"trips": checks}).run({"trips": trips, **parents})
+    return violating_values(trips, checks, value_type, parents)

@@ -1,183 +1,181 @@
-"""The\u2028reports,\u2028asked\u2028of\u2028a\u2028data\u2028folder."""
+"""The reports, asked of a data folder."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from\u2028tripmill.models\u2028import\u2028staging
-from\u2028tripmill.models.derived\u2028import\u2028TripData,\u2028under_staged_names
-from\u2028tripmill.models.mart\u2028import\u2028monthly_zone_revenue
-from\u2028tripmill.operators\u2028import\u2028aggregates
-from\u2028tripmill.operators.aggregates\u2028import\u2028summarize
-from\u2028tripmill.operators.columns\u2028import\u2028union_labelled
-from\u2028tripmill.periods\u2028import\u2028Interval
-from\u2028tripmill.plans.warehouse_load\u2028import\u2028by_dropoff_and_vendor,\u2028load_warehouse
-from\u2028tripmill.reports\u2028import\u2028estimates,\u2028revenue,\u2028trips
-from\u2028tripmill.reports.scan_cost\u2028import\u2028Probe,\u2028measure_scans
-from\u2028tripmill.schemas\u2028import\u2028ALL_SERVICES
-from\u2028tripmill.tables.catalog\u2028import\u2028Namespace,\u2028Warehouse
+from tripmill.models import staging
+from tripmill.models.derived import TripData, under_staged_names
+from tripmill.models.mart import monthly_zone_revenue
+from tripmill.operators import aggregates
+from tripmill.operators.aggregates import summarize
+from tripmill.operators.columns import union_labelled
+from tripmill.periods import Interval
+from tripmill.plans.warehouse_load import by_dropoff_and_vendor, load_warehouse
+from tripmill.reports import estimates, revenue, trips
+from tripmill.reports.scan_cost import Probe, measure_scans
+from tripmill.schemas import ALL_SERVICES
+from tripmill.tables.catalog import Namespace, Warehouse
 
-NOVEMBER_2025\u2028=\u2028Interval.of_months("2025-11")
-EARLY_MARCH_2024\u2028=\u2028Interval.of_days("2024-03-01",\u2028"2024-03-15")
-PREVIEW_ROWS\u2028=\u202810
+NOVEMBER_2025 = Interval.of_months("2025-11")
+EARLY_MARCH_2024 = Interval.of_days("2024-03-01", "2024-03-15")
+PREVIEW_ROWS = 10
 
 
-def\u2028short_trip_count(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""How\u2028many\u2028green\u2028trips\u2028of\u2028November\u20282025\u2028were\u2028at\u2028most\u2028one\u2028mile\u2028long."""
-\u2028\u2028\u2028\u2028return\u2028trips.short_trip_count(TripData(spark,\u2028data_dir).parquet_trips("green"),\u2028NOVEMBER_2025)
+def short_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many green trips of November 2025 were at most one mile long."""
+    return trips.short_trip_count(TripData(spark, data_dir).parquet_trips("green"), NOVEMBER_2025)
 
 
-def\u2028longest_trip_day(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028pickup\u2028day\u2028of\u2028the\u2028longest\u2028green\u2028trip\u2028below\u2028100\u2028miles."""
-\u2028\u2028\u2028\u2028return\u2028trips.longest_trip_day(TripData(spark,\u2028data_dir).parquet_trips("green"))
+def longest_trip_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup day of the longest green trip below 100 miles."""
+    return trips.longest_trip_day(TripData(spark, data_dir).parquet_trips("green"))
 
 
-def\u2028top_pickup_zone(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028pickup\u2028zone\u2028with\u2028the\u2028greatest\u2028green\u2028takings\u2028on\u202818\u2028November\u20282025."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028return\u2028trips.top_pickup_zone(data.parquet_trips("green"),\u2028data.zones(),\u2028Interval.of_days("2025-11-18"))
+def top_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup zone with the greatest green takings on 18 November 2025."""
+    data = TripData(spark, data_dir)
+    return trips.top_pickup_zone(data.parquet_trips("green"), data.zones(), Interval.of_days("2025-11-18"))
 
 
-def\u2028largest_tip_dropoff(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Where\u2028the\u2028best-tipped\u2028green\u2028trip\u2028of\u2028November\u20282025\u2028from\u2028Larkmoor\u2028North\u2028ended."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028return\u2028trips.largest_tip_dropoff(data.parquet_trips("green"),\u2028data.zones(),\u2028"Larkmoor\u2028North",\u2028NOVEMBER_2025)
+def largest_tip_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the best-tipped green trip of November 2025 from Larkmoor North ended."""
+    data = TripData(spark, data_dir)
+    return trips.largest_tip_dropoff(data.parquet_trips("green"), data.zones(), "Larkmoor North", NOVEMBER_2025)
 
 
-def\u2028zero_fare_count(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""How\u2028many\u2028yellow\u2028Parquet\u2028trips\u2028have\u2028a\u2028fare\u2028of\u2028zero."""
-\u2028\u2028\u2028\u2028return\u2028trips.zero_fare_count(TripData(spark,\u2028data_dir)["yellow_parquet_trips"])
+def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many yellow Parquet trips have a fare of zero."""
+    return trips.zero_fare_count(TripData(spark, data_dir)["yellow_parquet_trips"])
 
 
-def\u2028preview_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028two\u2028locations\u2028of\u2028any\u2028ten\u2028yellow\u2028Parquet\u2028trips."""
-\u2028\u2028\u2028\u2028yellow\u2028=\u2028TripData(spark,\u2028data_dir)["yellow_parquet_trips"]
-\u2028\u2028\u2028\u2028return\u2028yellow.selectExpr("pulocationid\u2028AS\u2028pu_location_id",\u2028"dolocationid\u2028AS\u2028do_location_id").limit(PREVIEW_ROWS)
+def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two locations of any ten yellow Parquet trips."""
+    yellow = TripData(spark, data_dir)["yellow_parquet_trips"]
+    return yellow.selectExpr("pulocationid AS pu_location_id", "dolocationid AS do_location_id").limit(PREVIEW_ROWS)
 
 
-def\u2028period_trip_count(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Raw\u2028rows\u2028per\u2028taxi\u2028type,\u2028by\u2028pickup\u2028year\u2028and\u2028by\u2028pickup\u2028month."""
-\u2028\u2028\u2028\u2028return\u2028trips.period_trip_count(TripData(spark,\u2028data_dir).raw_trips("taxi_type",\u2028"pickup_datetime"))
+def period_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per taxi type, by pickup year and by pickup month."""
+    return trips.period_trip_count(TripData(spark, data_dir).raw_trips("taxi_type", "pickup_datetime"))
 
 
-def\u2028longest_trip_per_day(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Each\u2028service's\u2028longest\u2028trip\u2028below\u2028100\u2028miles\u2028on\u2028each\u2028day,\u2028with\u2028its\u2028zones."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028raw\u2028=\u2028data.raw_trips(*"service_type\u2028pickup_datetime\u2028trip_distance\u2028pickup_location_id\u2028dropoff_location_id".split())
-\u2028\u2028\u2028\u2028return\u2028trips.longest_trip_per_day(raw,\u2028data.zones())
+def longest_trip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's longest trip below 100 miles on each day, with its zones."""
+    data = TripData(spark, data_dir)
+    raw = data.raw_trips(*"service_type pickup_datetime trip_distance pickup_location_id dropoff_location_id".split())
+    return trips.longest_trip_per_day(raw, data.zones())
 
 
-def\u2028service_share_by_zone(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Staged\u2028yellow,\u2028green\u2028and\u2028for-hire\u2028pickups\u2028per\u2028month\u2028and\u2028zone,\u2028and\u2028the\u2028for-hire\u2028share."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028models\u2028=\u2028{"yellow":\u2028staging.stg_yellow,\u2028"green":\u2028staging.stg_green,\u2028"fhv":\u2028staging.stg_fhv}
-\u2028\u2028\u2028\u2028pickups\u2028=\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028service:\u2028model(data[f"{service}_tripdata"]).selectExpr("pickup_datetime",\u2028"pickup_location_id")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028service,\u2028model\u2028in\u2028models.items()
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028return\u2028trips.service_share_by_zone(union_labelled("taxi_type",\u2028pickups),\u2028data.zones(),\u2028list(models),\u2028share_of="fhv")
+def service_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged yellow, green and for-hire pickups per month and zone, and the for-hire share."""
+    data = TripData(spark, data_dir)
+    models = {"yellow": staging.stg_yellow, "green": staging.stg_green, "fhv": staging.stg_fhv}
+    pickups = {
+        service: model(data[f"{service}_tripdata"]).selectExpr("pickup_datetime", "pickup_location_id")
+        for service, model in models.items()
+    }
+    return trips.service_share_by_zone(union_labelled("taxi_type", pickups), data.zones(), list(models), share_of="fhv")
 
 
-def\u2028distinct_pickup_locations(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028number\u2028of\u2028yellow\u2028pickup\u2028locations,\u2028from\u2028an\u2028external\u2028table\u2028and\u2028from\u2028its\u2028materialized\u2028copy."""
-\u2028\u2028\u2028\u2028namespace\u2028=\u2028Namespace.scratch(spark)
-\u2028\u2028\u2028\u2028external\u2028=\u2028TripData(spark,\u2028data_dir).register(namespace,\u2028"yellow_parquet_trips")
-\u2028\u2028\u2028\u2028tables\u2028=\u2028{"external":\u2028external,\u2028"materialized":\u2028namespace.table("yellow_trips").replace(external.read())}
-\u2028\u2028\u2028\u2028return\u2028union_labelled(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"table_kind",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028{kind:\u2028trips.distinct_pickup_locations(under_staged_names(table.read(),\u2028"yellow"))\u2028for\u2028kind,\u2028table\u2028in\u2028tables.items()},
-\u2028\u2028\u2028\u2028)
+def distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of yellow pickup locations, from an external table and from its materialized copy."""
+    namespace = Namespace.scratch(spark)
+    external = TripData(spark, data_dir).register(namespace, "yellow_parquet_trips")
+    tables = {"external": external, "materialized": namespace.table("yellow_trips").replace(external.read())}
+    rows = {kind: under_staged_names(table.read(), "yellow") for kind, table in tables.items()}
+    return union_labelled("table_kind", {kind: trips.distinct_pickup_locations(rows[kind]) for kind in tables})
 
 
-def\u2028vendors_in_range(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028vendors\u2028with\u2028a\u2028dropoff\u2028from\u20281\u2028to\u202815\u2028March\u20282024,\u2028from\u2028a\u2028plain\u2028and\u2028from\u2028a\u2028day-partitioned\u2028table."""
-\u2028\u2028\u2028\u2028namespace\u2028=\u2028Namespace.scratch(spark)
-\u2028\u2028\u2028\u2028plain\u2028=\u2028TripData(spark,\u2028data_dir).register(namespace,\u2028"yellow_parquet_trips")
-\u2028\u2028\u2028\u2028partitioned\u2028=\u2028namespace.table("yellow_trips").replace(plain.read(),\u2028by_dropoff_and_vendor("yellow",\u2028"vendorid"))
-\u2028\u2028\u2028\u2028tables\u2028=\u2028{"plain":\u2028plain,\u2028"partitioned":\u2028partitioned}
-\u2028\u2028\u2028\u2028dropoffs\u2028=\u2028{kind:\u2028table.read_during("tpep_dropoff_datetime",\u2028EARLY_MARCH_2024)\u2028for\u2028kind,\u2028table\u2028in\u2028tables.items()}
-\u2028\u2028\u2028\u2028return\u2028union_labelled("table_kind",\u2028dropoffs).selectExpr("table_kind",\u2028"vendorid\u2028AS\u2028vendor_id").distinct()
+def vendors_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors with a dropoff from 1 to 15 March 2024, from a plain and from a day-partitioned table."""
+    namespace = Namespace.scratch(spark)
+    plain = TripData(spark, data_dir).register(namespace, "yellow_parquet_trips")
+    partitioned = namespace.table("yellow_trips").replace(plain.read(), by_dropoff_and_vendor("yellow", "vendorid"))
+    tables = {"plain": plain, "partitioned": partitioned}
+    dropoffs = {kind: table.read_during("tpep_dropoff_datetime", EARLY_MARCH_2024) for kind, table in tables.items()}
+    return union_labelled("table_kind", dropoffs).selectExpr("table_kind", "vendorid AS vendor_id").distinct()
 
 
-def\u2028logical_scan_bytes(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028logical\u2028bytes\u2028of\u2028the\u2028yellow\u2028Parquet\u2028trips\u2028per\u2028column\u2028and\u2028dropoff\u2028day,\u2028and\u2028those\u2028of\u20281\u2028to\u202815\u2028March\u20282024."""
-\u2028\u2028\u2028\u2028yellow\u2028=\u2028TripData(spark,\u2028data_dir)["yellow_parquet_trips"].drop("source_file")
-\u2028\u2028\u2028\u2028return\u2028aggregates.logical_scan_bytes(yellow,\u2028"tpep_dropoff_datetime",\u2028"dropoff_date",\u2028EARLY_MARCH_2024)
+def logical_scan_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logical bytes of the yellow Parquet trips per column and dropoff day, and those of 1 to 15 March 2024."""
+    yellow = TripData(spark, data_dir)["yellow_parquet_trips"].drop("source_file")
+    return aggregates.logical_scan_bytes(yellow, "tpep_dropoff_datetime", "dropoff_date", EARLY_MARCH_2024)
 
 
-def\u2028measured_scan_cost(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""What\u2028three\u2028typical\u2028queries\u2028really\u2028read\u2028from\u2028the\u2028external,\u2028materialized\u2028and\u2028optimized\u2028yellow\u2028tables."""
-\u2028\u2028\u2028\u2028warehouse\u2028=\u2028Warehouse.scratch(spark)
-\u2028\u2028\u2028\u2028yellow\u2028=\u2028TripData(spark,\u2028data_dir)["yellow_parquet_trips"]
-\u2028\u2028\u2028\u2028tables\u2028=\u2028load_warehouse(yellow,\u2028"yellow",\u2028warehouse.folder("landing"),\u2028warehouse.namespace("rides"))
-\u2028\u2028\u2028\u2028probes\u2028=\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"pickup_locations":\u2028Probe(("pu_location_id",)),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"routes":\u2028Probe(("pu_location_id",\u2028"do_location_id")),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"vendors_in_range":\u2028Probe(("vendor_id",),\u2028during=EARLY_MARCH_2024),
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028return\u2028measure_scans(tables,\u2028probes,\u2028"tpep_dropoff_datetime")
+def measured_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three typical queries really read from the external, materialized and optimized yellow tables."""
+    warehouse = Warehouse.scratch(spark)
+    yellow = TripData(spark, data_dir)["yellow_parquet_trips"]
+    tables = load_warehouse(yellow, "yellow", warehouse.folder("landing"), warehouse.namespace("rides"))
+    probes = {
+        "pickup_locations": Probe(("pu_location_id",)),
+        "routes": Probe(("pu_location_id", "do_location_id")),
+        "vendors_in_range": Probe(("vendor_id",), during=EARLY_MARCH_2024),
+    }
+    return measure_scans(tables, probes, "tpep_dropoff_datetime")
 
 
-def\u2028best_revenue_zone(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028pickup\u2028zone\u2028with\u2028the\u2028highest\u2028green\u2028revenue\u2028in\u20282020."""
-\u2028\u2028\u2028\u2028year\u2028=\u2028Interval.of_year(2020)
-\u2028\u2028\u2028\u2028return\u2028revenue.best_revenue_zone(TripData(spark,\u2028data_dir).zone_totals(year),\u2028"Green",\u2028year)
+def best_revenue_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup zone with the highest green revenue in 2020."""
+    year = Interval.of_year(2020)
+    return revenue.best_revenue_zone(TripData(spark, data_dir).zone_totals(year), "Green", year)
 
 
-def\u2028monthly_trip_total(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028green\u2028trips\u2028of\u2028October\u20282019,\u2028according\u2028to\u2028the\u2028revenue\u2028report."""
-\u2028\u2028\u2028\u2028month\u2028=\u2028Interval.of_months("2019-10")
-\u2028\u2028\u2028\u2028return\u2028revenue.monthly_trip_total(TripData(spark,\u2028data_dir).zone_totals(month),\u2028"Green",\u2028month)
+def monthly_trip_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips of October 2019, according to the revenue report."""
+    month = Interval.of_months("2019-10")
+    return revenue.monthly_trip_total(TripData(spark, data_dir).zone_totals(month), "Green", month)
 
 
-def\u2028top_zones_per_month(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028five\u2028pickup\u2028zones\u2028with\u2028the\u2028highest\u2028revenue\u2028of\u2028each\u2028service\u2028and\u2028month."""
-\u2028\u2028\u2028\u2028return\u2028revenue.top_zones_per_month(TripData(spark,\u2028data_dir).zone_totals())
+def top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pickup zones with the highest revenue of each service and month."""
+    return revenue.top_zones_per_month(TripData(spark, data_dir).zone_totals())
 
 
-def\u2028zone_revenue_growth(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Each\u2028zone's\u2028monthly\u2028revenue\u2028and\u2028trips\u2028beside\u2028those\u2028of\u2028a\u2028year\u2028earlier."""
-\u2028\u2028\u2028\u2028return\u2028revenue.zone_revenue_growth(TripData(spark,\u2028data_dir).zone_totals())
+def zone_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's monthly revenue and trips beside those of a year earlier."""
+    return revenue.zone_revenue_growth(TripData(spark, data_dir).zone_totals())
 
 
-def\u2028borough_flows(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Monthly\u2028trips,\u2028revenue\u2028and\u2028mean\u2028duration\u2028between\u2028each\u2028pair\u2028of\u2028boroughs."""
-\u2028\u2028\u2028\u2028columns\u2028=\u2028"service_type\u2028pickup_datetime\u2028pickup_borough\u2028dropoff_borough\u2028total_amount\u2028trip_duration_minutes"
-\u2028\u2028\u2028\u2028return\u2028revenue.borough_flows(TripData(spark,\u2028data_dir).fact(*columns.split()))
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, revenue and mean duration between each pair of boroughs."""
+    columns = "service_type pickup_datetime pickup_borough dropoff_borough total_amount trip_duration_minutes"
+    return revenue.borough_flows(TripData(spark, data_dir).fact(*columns.split()))
 
 
-def\u2028payment_mix(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Each\u2028payment\u2028method's\u2028monthly\u2028share,\u2028fares\u2028and\u2028tips\u2028per\u2028service."""
-\u2028\u2028\u2028\u2028columns\u2028=\u2028"service_type\u2028pickup_datetime\u2028payment_type_description\u2028fare_amount\u2028tip_amount"
-\u2028\u2028\u2028\u2028return\u2028revenue.payment_mix(TripData(spark,\u2028data_dir).fact(*columns.split()))
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's monthly share, fares and tips per service."""
+    columns = "service_type pickup_datetime payment_type_description fare_amount tip_amount"
+    return revenue.payment_mix(TripData(spark, data_dir).fact(*columns.split()))
 
 
-def\u2028model_row_counts(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028rows\u2028of\u2028the\u2028revenue\u2028report,\u2028the\u2028fact,\u2028the\u2028staged\u2028for-hire\u2028trips\u2028and\u2028the\u2028raw\u2028tables."""
-\u2028\u2028\u2028\u2028data\u2028=\u2028TripData(spark,\u2028data_dir)
-\u2028\u2028\u2028\u2028raw\u2028=\u2028{name:\u2028data[name]\u2028for\u2028name\u2028in\u2028("fhv_tripdata",\u2028"green_tripdata",\u2028"yellow_tripdata",\u2028"yellow_parquet_trips")}
-\u2028\u2028\u2028\u2028models\u2028=\u2028{**raw,\u2028"stg_fhv":\u2028staging.stg_fhv(raw["fhv_tripdata"])}
-\u2028\u2028\u2028\u2028counts\u2028=\u2028union_labelled("model",\u2028{name:\u2028rows.selectExpr("count(*)\u2028AS\u2028row_count")\u2028for\u2028name,\u2028rows\u2028in\u2028models.items()})
-\u2028\u2028\u2028\u2028#\u2028Every\u2028trip\u2028is\u2028in\u2028exactly\u2028one\u2028row\u2028of\u2028the\u2028report,\u2028so\u2028one\u2028derivation\u2028counts\u2028both.
-\u2028\u2028\u2028\u2028report\u2028=\u2028monthly_zone_revenue(data.fact("pickup_zone",\u2028"pickup_datetime",\u2028"service_type"),\u2028["total_monthly_trips"])
-\u2028\u2028\u2028\u2028both\u2028=\u2028summarize(report,\u2028[],\u2028groups="count(*)",\u2028trips="coalesce(sum(total_monthly_trips),\u20280)")
-\u2028\u2028\u2028\u2028return\u2028counts.union(both.selectExpr("stack(2,\u2028'monthly_zone_revenue',\u2028groups,\u2028'fct_trips',\u2028trips)"))
+def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the revenue report, the fact, the staged for-hire trips and the raw tables."""
+    data = TripData(spark, data_dir)
+    raw = {name: data[name] for name in ("fhv_tripdata", "green_tripdata", "yellow_tripdata", "yellow_parquet_trips")}
+    models = {**raw, "stg_fhv": staging.stg_fhv(raw["fhv_tripdata"])}
+    counts = union_labelled("model", {name: rows.selectExpr("count(*) AS row_count") for name, rows in models.items()})
+    # Every trip is in exactly one row of the report, so one derivation counts both.
+    report = monthly_zone_revenue(data.fact("pickup_zone", "pickup_datetime", "service_type"), ["total_monthly_trips"])
+    both = summarize(report, [], groups="count(*)", trips="coalesce(sum(total_monthly_trips), 0)")
+    return counts.union(both.selectExpr("stack(2, 'monthly_zone_revenue', groups, 'fct_trips', trips)"))
 
 
-def\u2028approx_distinct_trips(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Raw\u2028rows\u2028and\u2028an\u2028estimate\u2028of\u2028the\u2028distinct\u2028trips\u2028among\u2028them,\u2028per\u2028service\u2028and\u2028month."""
-\u2028\u2028\u2028\u2028raw\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips("service_type",\u2028"vendor_id",\u2028"pickup_datetime",\u2028"pickup_location_id")
-\u2028\u2028\u2028\u2028return\u2028estimates.approx_distinct_trips(raw)
+def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and an estimate of the distinct trips among them, per service and month."""
+    raw = TripData(spark, data_dir).raw_trips("service_type", "vendor_id", "pickup_datetime", "pickup_location_id")
+    return estimates.approx_distinct_trips(raw)
 
 
-def\u2028approx_fare_quantiles(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028estimated\u2028median,\u202890th\u2028and\u202899th\u2028percentile\u2028of\u2028fare,\u2028tip\u2028and\u2028distance\u2028per\u2028service\u2028and\u2028month."""
-\u2028\u2028\u2028\u2028measures\u2028=\u2028["fare_amount",\u2028"tip_amount",\u2028"trip_distance"]
-\u2028\u2028\u2028\u2028raw\u2028=\u2028TripData(spark,\u2028data_dir).raw_trips("service_type",\u2028"pickup_datetime",\u2028*measures)
-\u2028\u2028\u2028\u2028return\u2028estimates.approx_quantiles(raw,\u2028measures)
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of fare, tip and distance per service and month."""
+    measures = ["fare_amount", "tip_amount", "trip_distance"]
+    raw = TripData(spark, data_dir).raw_trips("service_type", "pickup_datetime", *measures)
+    return estimates.approx_quantiles(raw, measures)
 
 
-def\u2028approx_frequent_routes(spark:\u2028SparkSession,\u2028data_dir:\u2028str)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028routes\u2028that\u2028hold\u2028at\u2028least\u2028one\u2028in\u2028500\u2028of\u2028a\u2028service's\u2028rows:\u2028the\u2028hot\u2028keys\u2028of\u2028its\u2028data."""
-\u2028\u2028\u2028\u2028route\u2028=\u2028("pickup_location_id",\u2028"dropoff_location_id")
-\u2028\u2028\u2028\u2028return\u2028estimates.frequent_routes(TripData(spark,\u2028data_dir).raw_trips("taxi_type",\u2028*route,\u2028services=ALL_SERVICES))
+def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that hold at least one in 500 of a service's rows: the hot keys of its data."""
+    route = ("pickup_location_id", "dropoff_location_id")
+    return estimates.frequent_routes(TripData(spark, data_dir).raw_trips("taxi_type", *route, services=ALL_SERVICES))

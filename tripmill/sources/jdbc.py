@@ -1,105 +1,105 @@
-"""Tables\u2028in\u2028a\u2028relational\u2028database,\u2028written\u2028and\u2028read\u2028by\u2028many\u2028tasks\u2028over\u2028JDBC."""
+"""Tables in a relational database, written and read by many tasks over JDBC."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-import\u2028logging
-from\u2028collections.abc\u2028import\u2028Mapping
-from\u2028dataclasses\u2028import\u2028dataclass,\u2028field
-from\u2028urllib.parse\u2028import\u2028urlparse
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
-from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028DataFrameReader,\u2028SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from\u2028tripmill.errors\u2028import\u2028ConfigurationError,\u2028IncompleteLoadError
-from\u2028tripmill.operators.columns\u2028import\u2028only_finite
-from\u2028tripmill.session\u2028import\u2028runs_in_one_process
-from\u2028tripmill.sources.filesystem\u2028import\u2028StoragePath
+from tripmill.errors import ConfigurationError, IncompleteLoadError
+from tripmill.operators.columns import only_finite
+from tripmill.session import runs_in_one_process
+from tripmill.sources.filesystem import StoragePath
 
-log\u2028=\u2028logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
-URL_SETTING\u2028=\u2028"spark.tripmill.jdbc.url"
+URL_SETTING = "spark.tripmill.jdbc.url"
 
-MAX_BATCH_ROWS\u2028=\u2028100_000
-LOAD_ATTEMPTS\u2028=\u20283
+MAX_BATCH_ROWS = 100_000
+LOAD_ATTEMPTS = 3
 
-SLICE_COLUMN\u2028=\u2028"read_slice"
-_SLICE_VALUES\u2028=\u20281024
+SLICE_COLUMN = "read_slice"
+_SLICE_VALUES = 1024
 
 
-def\u2028with_slice_column(rows:\u2028DataFrame)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""Number\u2028the\u2028rows\u2028in\u2028turn,\u2028so\u2028that\u2028the\u2028stored\u2028table\u2028can\u2028later\u2028be\u2028read\u2028in\u2028even\u2028slices.
+def with_slice_column(rows: DataFrame) -> DataFrame:
+    """Number the rows in turn, so that the stored table can later be read in even slices.
 
-\u2028\u2028\u2028\u2028No\u2028trip\u2028column\u2028can\u2028do\u2028that:\u2028a\u2028zone\u2028may\u2028hold\u2028a\u2028third\u2028of\u2028the\u2028rows,\u2028and\u2028a\u2028stray\u2028date\u2028decades
-\u2028\u2028\u2028\u2028away\u2028squeezes\u2028all\u2028others\u2028into\u2028one\u2028range.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028return\u2028rows.selectExpr("*",\u2028f"INT(pmod(monotonically_increasing_id(),\u2028{_SLICE_VALUES}))\u2028AS\u2028{SLICE_COLUMN}")
+    No trip column can do that: a zone may hold a third of the rows, and a stray date decades
+    away squeezes all others into one range.
+    """
+    return rows.selectExpr("*", f"INT(pmod(monotonically_increasing_id(), {_SLICE_VALUES})) AS {SLICE_COLUMN}")
 
 
 @dataclass(frozen=True)
-class\u2028Database:
-\u2028\u2028\u2028\u2028"""A\u2028JDBC\u2028connection.\u2028``properties``\u2028holds\u2028user,\u2028password\u2028and\u2028the\u2028like;\u2028``connections``\u2028caps\u2028the\u2028tasks."""
-
-\u2028\u2028\u2028\u2028spark:\u2028SparkSession
-\u2028\u2028\u2028\u2028url:\u2028str\u2028=\u2028field(repr=False)
-\u2028\u2028\u2028\u2028properties:\u2028Mapping[str,\u2028str]\u2028=\u2028field(default_factory=dict,\u2028repr=False)
-\u2028\u2028\u2028\u2028connections:\u2028int\u2028=\u20288
-
-\u2028\u2028\u2028\u2028@classmethod
-\u2028\u2028\u2028\u2028def\u2028of_session(cls,\u2028spark:\u2028SparkSession,\u2028embedded_folder:\u2028str)\u2028->\u2028Database:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""The\u2028database\u2028that\u2028the\u2028session\u2028names\u2028in\u2028``spark.tripmill.jdbc.url``.
-
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028Without\u2028one,\u2028a\u2028local\u2028session\u2028gets\u2028the\u2028Derby\u2028engine\u2028that\u2028ships\u2028with\u2028Spark,\u2028embedded\u2028in\u2028its\u2028own
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028process\u2028and\u2028stored\u2028in\u2028``embedded_folder``.\u2028The\u2028executors\u2028of\u2028a\u2028cluster\u2028could\u2028not\u2028reach\u2028that.
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028url\u2028:=\u2028spark.conf.get(URL_SETTING,\u2028None):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028cls(spark,\u2028url)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028not\u2028runs_in_one_process(spark):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028raise\u2028ConfigurationError(f"set\u2028{URL_SETTING}\u2028to\u2028a\u2028database\u2028that\u2028all\u2028executors\u2028can\u2028reach")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028folder\u2028=\u2028urlparse(str(StoragePath(spark,\u2028embedded_folder).create_folder())).path
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028settings\u2028=\u2028spark.sparkContext._jvm.System.getProperties()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028settings.putIfAbsent("derby.stream.error.file",\u2028f"{folder}/derby.log")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028cls(spark,\u2028f"jdbc:derby:{folder}/derby;create=true")
-
-\u2028\u2028\u2028\u2028def\u2028replace_table(self,\u2028name:\u2028str,\u2028rows:\u2028DataFrame,\u2028batch_rows:\u2028int\u2028=\u2028MAX_BATCH_ROWS)\u2028->\u2028int:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""Make\u2028``rows``\u2028the\u2028whole\u2028content\u2028of\u2028a\u2028table,\u2028and\u2028return\u2028their\u2028number.
-
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028NaN\u2028and\u2028infinities,\u2028which\u2028many\u2028databases\u2028refuse,\u2028are\u2028stored\u2028as\u2028null.\u2028Each\u2028task\u2028commits\u2028on
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028its\u2028own,\u2028so\u2028one\u2028that\u2028is\u2028lost\u2028right\u2028after\u2028its\u2028commit\u2028is\u2028run\u2028twice.\u2028The\u2028stored\u2028rows\u2028are
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028therefore\u2028counted,\u2028and\u2028the\u2028load\u2028starts\u2028over\u2028if\u2028the\u2028count\u2028is\u2028off.
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028not\u20280\u2028<\u2028batch_rows\u2028<=\u2028MAX_BATCH_ROWS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028raise\u2028ValueError(f"a\u2028batch\u2028holds\u2028from\u20281\u2028to\u2028{MAX_BATCH_ROWS}\u2028rows,\u2028not\u2028{batch_rows}")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028expected\u2028=\u2028rows.count()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028tasks\u2028=\u2028min(self.connections,\u2028expected\u2028//\u2028batch_rows\u2028+\u20281)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(LOAD_ATTEMPTS):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self._overwrite(name,\u2028only_finite(rows).repartition(tasks),\u2028batch_rows)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(stored,)\u2028=\u2028self._one_row(f"SELECT\u2028COUNT(*)\u2028AS\u2028stored\u2028FROM\u2028{name}")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028stored\u2028==\u2028expected:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028expected
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028log.warning("%s\u2028holds\u2028%d\u2028rows\u2028instead\u2028of\u2028%d",\u2028name,\u2028stored,\u2028expected)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028raise\u2028IncompleteLoadError(f"{name}\u2028did\u2028not\u2028hold\u2028its\u2028{expected}\u2028rows\u2028after\u2028{LOAD_ATTEMPTS}\u2028attempts")
-
-\u2028\u2028\u2028\u2028def\u2028read_table(self,\u2028name:\u2028str,\u2028slice_by:\u2028str\u2028|\u2028None\u2028=\u2028None)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""A\u2028whole\u2028table,\u2028in\u2028parallel\u2028ranges\u2028of\u2028the\u2028number\u2028or\u2028time\u2028column\u2028``slice_by``\u2028if\u2028one\u2028is\u2028given.
-
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028The\u2028outer\u2028ranges\u2028are\u2028open\u2028and\u2028the\u2028first\u2028takes\u2028the\u2028nulls,\u2028so\u2028every\u2028row\u2028is\u2028read\u2028exactly\u2028once.
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028reader\u2028=\u2028self._reader(name)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028slice_by\u2028is\u2028not\u2028None:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028low,\u2028high\u2028=\u2028self._one_row(f'SELECT\u2028MIN("{slice_by}")\u2028AS\u2028low,\u2028MAX("{slice_by}")\u2028AS\u2028high\u2028FROM\u2028{name}')
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028low\u2028is\u2028not\u2028None:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028reader.options(partitionColumn=slice_by,\u2028lowerBound=low,\u2028upperBound=high)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028reader.load()
-
-\u2028\u2028\u2028\u2028def\u2028read_query(self,\u2028query:\u2028str,\u2028slice_by:\u2028str\u2028|\u2028None\u2028=\u2028None)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"""The\u2028result\u2028of\u2028a\u2028query\u2028that\u2028the\u2028database\u2028evaluates,\u2028sliced\u2028as\u2028in\u2028:meth:`read_table`."""
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028self.read_table(f"({query})\u2028result_rows",\u2028slice_by)
-
-\u2028\u2028\u2028\u2028def\u2028_overwrite(self,\u2028name:\u2028str,\u2028rows:\u2028DataFrame,\u2028batch_rows:\u2028int)\u2028->\u2028None:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows.write.option("batchsize",\u2028batch_rows).jdbc(self.url,\u2028name,\u2028"overwrite",\u2028dict(self.properties))
-
-\u2028\u2028\u2028\u2028def\u2028_one_row(self,\u2028query:\u2028str)\u2028->\u2028tuple:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028tuple(self.read_query(query).collect()[0])
-
-\u2028\u2028\u2028\u2028def\u2028_reader(self,\u2028relation:\u2028str)\u2028->\u2028DataFrameReader:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028options\u2028=\u2028{"preferTimestampNTZ":\u2028"true",\u2028"fetchsize":\u2028"10000",\u2028**self.properties}
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028self.spark.read.format("jdbc").options(**options,\u2028url=self.url,\u2028dbtable=relation)
+class Database:
+    """A JDBC connection. ``properties`` holds user, password and the like; ``connections`` caps the tasks."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    @classmethod
+    def of_session(cls, spark: SparkSession, embedded_folder: str) -> Database:
+        """The database that the session names in ``spark.tripmill.jdbc.url``.
+
+        Without one, a local session gets the Derby engine that ships with Spark, embedded in its own
+        process and stored in ``embedded_folder``. The executors of a cluster could not reach that.
+        """
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url)
+        if not runs_in_one_process(spark):
+            raise ConfigurationError(f"set {URL_SETTING} to a database that all executors can reach")
+        folder = urlparse(str(StoragePath(spark, embedded_folder).create_folder())).path
+        settings = spark.sparkContext._jvm.System.getProperties()
+        settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/derby;create=true")
+
+    def replace_table(self, name: str, rows: DataFrame, batch_rows: int = MAX_BATCH_ROWS) -> int:
+        """Make ``rows`` the whole content of a table, and return their number.
+
+        NaN and infinities, which many databases refuse, are stored as null. Each task commits on
+        its own, so one that is lost right after its commit is run twice. The stored rows are
+        therefore counted, and the load starts over if the count is off.
+        """
+        if not 0 < batch_rows <= MAX_BATCH_ROWS:
+            raise ValueError(f"a batch holds from 1 to {MAX_BATCH_ROWS} rows, not {batch_rows}")
+        expected = rows.count()
+        tasks = min(self.connections, expected // batch_rows + 1)
+        for _ in range(LOAD_ATTEMPTS):
+            self._overwrite(name, only_finite(rows).repartition(tasks), batch_rows)
+            (stored,) = self._one_row(f"SELECT COUNT(*) AS stored FROM {name}")
+            if stored == expected:
+                return expected
+            log.warning("%s holds %d rows instead of %d", name, stored, expected)
+        raise IncompleteLoadError(f"{name} did not hold its {expected} rows after {LOAD_ATTEMPTS} attempts")
+
+    def read_table(self, name: str, slice_by: str | None = None) -> DataFrame:
+        """A whole table, in parallel ranges of the number or time column ``slice_by`` if one is given.
+
+        The outer ranges are open and the first takes the nulls, so every row is read exactly once.
+        """
+        reader = self._reader(name)
+        if slice_by is not None:
+            low, high = self._one_row(f'SELECT MIN("{slice_by}") AS low, MAX("{slice_by}") AS high FROM {name}')
+            if low is not None:
+                reader.options(partitionColumn=slice_by, lowerBound=low, upperBound=high)
+        return reader.load()
+
+    def read_query(self, query: str, slice_by: str | None = None) -> DataFrame:
+        """The result of a query that the database evaluates, sliced as in :meth:`read_table`."""
+        return self.read_table(f"({query}) result_rows", slice_by)
+
+    def _overwrite(self, name: str, rows: DataFrame, batch_rows: int) -> None:
+        rows.write.option("batchsize", batch_rows).jdbc(self.url, name, "overwrite", dict(self.properties))
+
+    def _one_row(self, query: str) -> tuple:
+        return tuple(self.read_query(query).collect()[0])
+
+    def _reader(self, relation: str) -> DataFrameReader:
+        options = {"preferTimestampNTZ": True, "fetchsize": 10_000, "numPartitions": self.connections}
+        return self.spark.read.format("jdbc").options(**options | dict(self.properties), url=self.url, dbtable=relation)

@@ -1,44 +1,44 @@
-"""Replaying\u2028stored\u2028tables\u2028through\u2028a\u2028streaming\u2028job,\u2028to\u2028fill\u2028its\u2028tables\u2028from\u2028history\u2028or\u2028to\u2028rehearse\u2028a\u2028restart."""
-
-from\u2028__future__\u2028import\u2028annotations
-
-from\u2028collections.abc\u2028import\u2028Callable,\u2028Sequence
-from\u2028math\u2028import\u2028ceil
-
-from\u2028pyspark.sql\u2028import\u2028DataFrame
-
-from\u2028tripmill.functions.quoting\u2028import\u2028Value,\u2028literal
-from\u2028tripmill.sources.filesystem\u2028import\u2028StoragePath,\u2028temporary_folder
-from\u2028tripmill.streaming.runner\u2028import\u2028stream_parquet
-
-
-def\u2028replay(
-\u2028\u2028\u2028\u2028tables:\u2028Sequence[DataFrame],\u2028arrival:\u2028str,\u2028cuts:\u2028tuple[Value,\u2028Value],\u2028folder:\u2028str,\u2028job:\u2028Callable[...,\u2028None]
-)\u2028->\u2028None:
-\u2028\u2028\u2028\u2028"""Feed\u2028every\u2028row\u2028of\u2028``tables``\u2028to\u2028``job``\u2028once,\u2028as\u2028files\u2028that\u2028arrive\u2028in\u2028three\u2028deliveries.
-
-\u2028\u2028\u2028\u2028``arrival``\u2028is\u2028SQL\u2028for\u2028when\u2028a\u2028row\u2028arrives,\u2028and\u2028``cuts``\u2028are\u2028the\u2028two\u2028moments\u2028between\u2028the
-\u2028\u2028\u2028\u2028deliveries.\u2028``job``\u2028takes\u2028one\u2028stream\u2028per\u2028table\u2028and\u2028returns\u2028when\u2028it\u2028has\u2028caught\u2028up.\u2028It\u2028is\u2028run\u2028on
-\u2028\u2028\u2028\u2028the\u2028first\u2028two\u2028deliveries,\u2028in\u2028two\u2028batches,\u2028and\u2028started\u2028again\u2028after\u2028the\u2028third.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028spark\u2028=\u2028tables[0].sparkSession
-\u2028\u2028\u2028\u2028root\u2028=\u2028StoragePath(spark,\u2028folder)
-\u2028\u2028\u2028\u2028inboxes\u2028=\u2028[(root\u2028/\u2028f"inbox_{index}").create_folder()\u2028for\u2028index\u2028in\u2028range(len(tables))]
-\u2028\u2028\u2028\u2028delivery\u2028=\u2028"\u2028+\u2028".join(f"IF({arrival}\u2028>=\u2028{literal(cut)},\u20281,\u20280)"\u2028for\u2028cut\u2028in\u2028cuts)
-
-\u2028\u2028\u2028\u2028with\u2028temporary_folder(root,\u2028"undelivered")\u2028as\u2028held:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028table,\u2028inbox\u2028in\u2028zip(tables,\u2028inboxes):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028numbered\u2028=\u2028table.selectExpr("*",\u2028f"{delivery}\u2028AS\u2028delivery")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028numbered.write.partitionBy("delivery").parquet(str(held\u2028/\u2028inbox.name))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028numbers\u2028in\u2028([0,\u20281],\u2028[2]):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028files\u2028=\u2028max(sum(_deliver(held\u2028/\u2028inbox.name,\u2028inbox,\u2028number)\u2028for\u2028number\u2028in\u2028numbers)\u2028for\u2028inbox\u2028in\u2028inboxes)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028per_batch\u2028=\u2028max(1,\u2028ceil(files\u2028/\u2028len(numbers)))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028job(*(stream_parquet(spark,\u2028str(inbox),\u2028table.schema,\u2028per_batch)\u2028for\u2028table,\u2028inbox\u2028in\u2028zip(tables,\u2028inboxes)))
-
-
-def\u2028_deliver(held:\u2028StoragePath,\u2028inbox:\u2028StoragePath,\u2028number:\u2028int)\u2028->\u2028int:
-\u2028\u2028\u2028\u2028"""Move\u2028one\u2028delivery\u2028into\u2028the\u2028inbox,\u2028if\u2028it\u2028has\u2028rows,\u2028and\u2028return\u2028its\u2028number\u2028of\u2028files."""
-\u2028\u2028\u2028\u2028written\u2028=\u2028held\u2028/\u2028f"delivery={number}"
-\u2028\u2028\u2028\u2028if\u2028files\u2028:=\u2028len(written.children()):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028written.move_to(inbox\u2028/\u2028f"delivery_{number}")
-\u2028\u2028\u2028\u2028return\u2028files
+"""Replaying stored tables through a streaming job, to fill its tables from history or to rehearse a restart."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from math import ceil
+
+from pyspark.sql import DataFrame
+
+from tripmill.functions.quoting import Value, literal
+from tripmill.sources.filesystem import StoragePath, temporary_folder
+from tripmill.streaming.runner import stream_parquet
+
+
+def replay(
+    tables: Sequence[DataFrame], arrival: str, cuts: tuple[Value, Value], folder: str, job: Callable[..., None]
+) -> None:
+    """Feed every row of ``tables`` to ``job`` once, as files that arrive in three deliveries.
+
+    ``arrival`` is SQL for when a row arrives, and ``cuts`` are the two moments between the
+    deliveries. ``job`` takes one stream per table and returns when it has caught up. It is run on
+    the first two deliveries, in two batches, and started again after the third.
+    """
+    spark = tables[0].sparkSession
+    root = StoragePath(spark, folder)
+    inboxes = [(root / f"inbox_{index}").create_folder() for index in range(len(tables))]
+    delivery = " + ".join(f"IF({arrival} >= {literal(cut)}, 1, 0)" for cut in cuts)
+
+    with temporary_folder(root, "undelivered") as held:
+        for table, inbox in zip(tables, inboxes):
+            numbered = table.selectExpr("*", f"{delivery} AS delivery")
+            numbered.write.partitionBy("delivery").parquet(str(held / inbox.name))
+        for numbers in ([0, 1], [2]):
+            files = max(sum(_deliver(held / inbox.name, inbox, number) for number in numbers) for inbox in inboxes)
+            per_batch = max(1, ceil(files / len(numbers)))
+            job(*(stream_parquet(spark, str(inbox), table.schema, per_batch) for table, inbox in zip(tables, inboxes)))
+
+
+def _deliver(held: StoragePath, inbox: StoragePath, number: int) -> int:
+    """Move one delivery into the inbox, if it has rows, and return its number of files."""
+    written = held / f"delivery={number}"
+    if files := len(written.children()):
+        written.move_to(inbox / f"delivery_{number}")
+    return files

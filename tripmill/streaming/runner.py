@@ -1,31 +1,31 @@
-"""Reading\u2028folders\u2028as\u2028streams,\u2028and\u2028running\u2028a\u2028stream\u2028until\u2028it\u2028has\u2028caught\u2028up."""
+"""Reading folders as streams, and running a stream until it has caught up."""
 
-from\u2028__future__\u2028import\u2028annotations
+from __future__ import annotations
 
-from\u2028collections.abc\u2028import\u2028Callable
+from collections.abc import Callable
 
-from\u2028pyspark.sql\u2028import\u2028DataFrame,\u2028SparkSession
-from\u2028pyspark.sql.types\u2028import\u2028StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def\u2028stream_parquet(
-\u2028\u2028\u2028\u2028spark:\u2028SparkSession,\u2028folder:\u2028str,\u2028schema:\u2028StructType,\u2028files_per_batch:\u2028int\u2028|\u2028None\u2028=\u2028None
-)\u2028->\u2028DataFrame:
-\u2028\u2028\u2028\u2028"""The\u2028Parquet\u2028files\u2028that\u2028are\u2028in\u2028``folder``\u2028or\u2028below\u2028it,\u2028now\u2028or\u2028later."""
-\u2028\u2028\u2028\u2028reader\u2028=\u2028spark.readStream.schema(schema).option("recursiveFileLookup",\u2028"true")
-\u2028\u2028\u2028\u2028if\u2028files_per_batch\u2028is\u2028not\u2028None:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028reader.option("maxFilesPerTrigger",\u2028files_per_batch)
-\u2028\u2028\u2028\u2028return\u2028reader.parquet(folder)
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that are in ``folder`` or below it, now or later."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def\u2028catch_up(stream:\u2028DataFrame,\u2028checkpoint:\u2028str,\u2028handle:\u2028Callable[[DataFrame],\u2028object],\u2028mode:\u2028str\u2028=\u2028"append")\u2028->\u2028None:
-\u2028\u2028\u2028\u2028"""Hand\u2028everything\u2028that\u2028is\u2028new\u2028since\u2028``checkpoint``\u2028to\u2028``handle``,\u2028batch\u2028by\u2028batch,\u2028and\u2028return.
+def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:
+    """Hand everything that is new since ``checkpoint`` to ``handle``, batch by batch, and return.
 
-\u2028\u2028\u2028\u2028After\u2028a\u2028stop,\u2028the\u2028batch\u2028that\u2028was\u2028in\u2028hand\u2028is\u2028delivered\u2028again,\u2028so\u2028``handle``\u2028must\u2028be\u2028repeatable.
-\u2028\u2028\u2028\u2028"""
-\u2028\u2028\u2028\u2028writer\u2028=\u2028stream.writeStream.outputMode(mode).option("checkpointLocation",\u2028checkpoint)
-\u2028\u2028\u2028\u2028query\u2028=\u2028writer.foreachBatch(lambda\u2028batch,\u2028_:\u2028handle(batch)).trigger(availableNow=True).start()
-\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028query.awaitTermination()
-\u2028\u2028\u2028\u2028finally:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028query.stop()
+    After a stop, the batch that was in hand is delivered again, so ``handle`` must be repeatable.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
