@@ -93,16 +93,15 @@ class TripData:
             staging.stg_yellow(self["yellow_tripdata"].where(delivered)),
         )
 
-    def deduped(self) -> DataFrame:
-        """One record per trip."""
-        return mart.trips_deduped(self.unioned(), self["payment_type_lookup"])
+    def deduped(self, columns: Sequence[str], delivered: str = "true") -> DataFrame:
+        """One record per trip, with only the tie-breaks and lookups on which the fact's ``columns`` depend."""
+        labels = self["payment_type_lookup"].where(literal("payment_type_description" in columns))
+        return mart.trips_deduped(self.unioned(delivered), labels, order=mart.survivor_order(columns))
 
     def fact(self, *columns: str, delivered: str = "true") -> DataFrame:
-        """The trip fact. Naming only the ``columns`` needed spares it the tie-breaks and lookups of the rest."""
+        """The trip fact. Naming only the ``columns`` needed makes it much cheaper to derive."""
         wanted = columns or FACT_TRIPS.names
-        labels = self["payment_type_lookup"].where(literal("payment_type_description" in wanted))
-        trips = mart.trips_deduped(self.unioned(delivered), labels, order=mart.survivor_order(wanted))
-        return mart.fct_trips(trips, self.zones(), wanted)
+        return mart.fct_trips(self.deduped(wanted, delivered), self.zones(), wanted)
 
     def zone_totals(self, pickups: Interval | None = None) -> DataFrame:
         """The revenue report with only its total and its trip count, optionally for some months only."""

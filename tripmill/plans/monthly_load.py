@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -24,6 +25,7 @@ from tripmill.operators.joins import keep_least
 from tripmill.operators.ranking import dedup_first
 from tripmill.periods import Interval, Moment, month_start
 from tripmill.schemas import CSV_LAYOUTS, INTEGER, TEXT, TIME_COLUMNS, declare, types_of
+from tripmill.session import side_by_side
 from tripmill.sources.csv_lines import describe_problem, parse_by_position
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, MonthlyFile, month_grid, monthly_files
@@ -81,10 +83,13 @@ class MonthlyLoad:
         """
         self.landing.require(wanted)
         done = {row.filename for row in self.outcomes().where(one_of("status", [LOADED])).collect()}
-        outcomes = []
         pending = [file for file in wanted if file.name not in done]
-        for service in sorted({file.service for file in pending}):
-            outcomes += self._load_files(service, [file for file in pending if file.service == service])
+        by_service = side_by_side(
+            self.namespace.spark,
+            lambda service: self._load_files(service, [file for file in pending if file.service == service]),
+            sorted({file.service for file in pending}),
+        )
+        outcomes = list(chain.from_iterable(by_service))
         self.record(outcomes)
         return outcomes
 

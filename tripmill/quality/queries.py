@@ -42,12 +42,13 @@ _OCCURRENCES = {"row_count": "count(*)", "first_file": "min(source_file)"}
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the mart's declared checks."""
     data = TripData(spark, data_dir)
-    trips, zones = data.deduped(), data.zones()
+    checked = sorted({check.column for check in suites.MART_CHECKS.checks["fct_trips"]})
+    trips, zones = materialized(data.deduped(checked).select(*checked)), data.zones()
     models = {
         "payment_type_lookup": data["payment_type_lookup"],
         "trips_deduped": trips,
         "dim_zones": zones,
-        "fct_trips": mart.fct_trips(trips, zones),
+        "fct_trips": mart.fct_trips(trips, zones, [*checked, "pickup_zone", "dropoff_zone"]),
     }
     return _stored_results(spark, suites.MART_CHECKS, models)
 

@@ -7,9 +7,11 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.errors import ConfigurationError
@@ -89,6 +91,18 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a few independent pieces of work, such as one per table, as concurrent Spark jobs.
+
+    All of them are waited for; the first failure is then raised.
+    """
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tripmill.plans.monthly_load import FileOutcome, MonthlyLoad
 from tripmill.schemas import TAXI_SERVICES
+from tripmill.session import side_by_side
 from tripmill.streaming.runner import catch_up
 
 
@@ -17,13 +18,16 @@ def ingest_new_files(load: MonthlyLoad, checkpoint: str) -> list[FileOutcome]:
     A malformed file is refused and entered in the load log; the others still load. Each service is
     a stream of its own, as each has its own layout and table.
     """
-    outcomes = []
+    outcomes, logging_turn = [], Lock()
 
-    def handle(service: str, lines: DataFrame) -> None:
-        of_batch = load.load_lines(service, lines)
-        load.record(of_batch)
-        outcomes.extend(of_batch)
+    def watch(service: str) -> None:
+        def handle(lines: DataFrame) -> None:
+            of_batch = load.load_lines(service, lines)
+            with logging_turn:
+                load.record(of_batch)
+                outcomes.extend(of_batch)
 
-    for service in TAXI_SERVICES:
-        catch_up(load.landing.stream_lines(service), f"{checkpoint}/{service}", partial(handle, service))
+        catch_up(load.landing.stream_lines(service), f"{checkpoint}/{service}", handle)
+
+    side_by_side(load.namespace.spark, watch, TAXI_SERVICES)
     return outcomes

@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from tripmill.functions.quoting import Value, literal
+from tripmill.session import side_by_side
 from tripmill.sources.filesystem import StoragePath, temporary_folder
 from tripmill.streaming.runner import stream_parquet
 
@@ -27,9 +28,12 @@ def replay(
     delivery = " + ".join(f"IF({arrival} >= {literal(cut)}, 1, 0)" for cut in cuts)
 
     with temporary_folder(root, "undelivered") as held:
-        for table, inbox in zip(tables, inboxes):
-            numbered = table.selectExpr("*", f"{delivery} AS delivery")
-            numbered.write.partitionBy("delivery").parquet(str(held / inbox.name))
+
+        def hold(index: int) -> None:
+            numbered = tables[index].selectExpr("*", f"{delivery} AS delivery")
+            numbered.write.partitionBy("delivery").parquet(str(held / inboxes[index].name))
+
+        side_by_side(spark, hold, range(len(tables)))
         for numbers in ([0, 1], [2]):
             files = max(sum(_deliver(held / inbox.name, inbox, number) for number in numbers) for inbox in inboxes)
             per_batch = max(1, ceil(files / len(numbers)))
