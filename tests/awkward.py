@@ -32,6 +32,7 @@ _MART_TIMES = [
     *("2019-10-31 23:59:59", "2019-12-01", "2019-12-01 00:00:01", "2020-01-01"),
 ]
 _LATER_MART_TIMES = [*_MART_TIMES, "2020-01-01 00:00:01", "2020-01-01 00:45", "2020-03-08 02:15", "2071-05-30"]
+_ONE_NIGHT = ["2019-03-10 01:00", "2019-03-10 01:59:59", "2019-03-10 02:30", "2019-03-10 04:00", "2019-03-10 04:01"]
 _EXTRACT_TIMES = [
     *("2024-09-30 23:59:59.999999", "2024-10-01", "2024-10-09 23:59:59", "2024-10-10", "2024-10-13", "2024-11-01"),
     *("2024-11-03 01:30", "2025-01-01", "2025-03-09 02:30", "2025-04-01"),
@@ -72,11 +73,12 @@ def write_data_folder(folder: Path, seed: int) -> str:
         return drawn
 
     def raw_trips(service: str) -> list[dict]:
-        def of_files(times: list[str], *months: str) -> list[dict]:
-            return rows(f"{service}_tripdata", 120, times, source_file=_names(service, "csv", *months))
+        def of_files(times: list[str], *months: str, **choices: list) -> list[dict]:
+            return rows(f"{service}_tripdata", 120, times, source_file=_names(service, "csv", *months), **choices)
 
         early = of_files(_MART_TIMES, "2019-01", "2019-08", "2019-12")
-        return early + of_files(_LATER_MART_TIMES, "2020-01", "2021-03")
+        metered = of_files(_ONE_NIGHT, "2019-03", ratecodeid=[1 if service == "yellow" else "1.0"])
+        return early + metered + of_files(_LATER_MART_TIMES, "2020-01", "2021-03")
 
     unbounded = {"extra": [*_VALUES[DOUBLE], inf, -inf, 1e30], "ratecodeid": [*_VALUES[DOUBLE], 2.0**63, -(2.0**63)]}
     files, lines = _csv_files(draw)

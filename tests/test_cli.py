@@ -37,6 +37,7 @@ def test_from_landed_csv_files_to_the_revenue_report(run, warehouse, landing, se
     assert run("load-seeds", "--seeds", seeds) == 0
     assert run("load-month", "--landing", landing.root, "--service", "green", "--month", "2019-01") == 0
     assert run("backfill", "--landing", landing.root, *JANUARY) == 0
+    assert run("compact", "raw", "green_tripdata") == 0
     assert run("load-fhv", "--landing", landing.root, *JANUARY) == 0
     assert run("build-mart", "--target", "prod") == 0
 
@@ -60,6 +61,17 @@ def test_a_missing_file_fails_a_scan_but_not_an_audit(run, landing, capsys):
     assert "fhv_tripdata_2019-01.csv|false" in capsys.readouterr().out
 
 
+def test_a_refused_file_can_be_looked_into(run, landing, tmp_path, capsys):
+    # The fare is deliberately corrupted, made up for this test.
+    deliver(landing, "green_tripdata_2019-01.csv", csv_line("green", "2019-01-05 08:00:00", fare_amount="n/a"))
+    file = ["--landing", landing.root, "--service", "green", "--month", "2019-01"]
+    assert run("load-new-files", "--landing", landing.root, "--checkpoint", tmp_path / "state") == 1
+    assert run("find-rejects", *file, "--output", tmp_path / "rejects") == 0
+    assert run("infer-columns", *file) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|bad_number|fare_amount|1|n/a|" in printed and "|fare_amount|text|" in printed
+
+
 def test_a_parquet_month_goes_to_csv_the_warehouse_and_a_database(spark, run, warehouse, landing, seeds, tmp_path):
     month = trip("green", "2019-01-05", "2019-01-06", source_file="green_tripdata_2019-01.parquet")
     landing.land_parquet(frame(spark, SOURCE_TABLES["green_parquet_trips"], month))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import shutil
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,8 +15,8 @@ from tests.support import at, bag, data_files, frame
 from tripmill.errors import ConfigurationError
 from tripmill.periods import Interval
 from tripmill.tables import incremental
-from tripmill.tables.catalog import Table
 from tripmill.tables.layout import Layout
+from tripmill.tables.table import Table
 
 KEY = ["time", "vendor"]
 JANUARY, FEBRUARY, MARCH = "2019-01-10 08:00", "2019-02-10 08:00", "2019-03-10 02:30"
@@ -79,22 +81,37 @@ def test_upsert_rewrites_only_partitions_with_a_match(stored, trips):
     assert notes(table) == expected
 
 
-def test_an_upsert_that_died_between_deleting_and_renaming_loses_nothing(stored, trips, monkeypatch):
-    table, batch = stored((JANUARY, 1, "old"), (JANUARY, 2, "kept")), trips((JANUARY, 1, "changed"))
-
-    def delete_and_die(self, rows, overwrite=False):
+@contextmanager
+def dying_between_delete_and_rename(monkeypatch):
+    def delete_and_die(table, rows, overwrite=False):
         shutil.rmtree(files_of(table, "2019-01-01").pop().parent)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "insert", delete_and_die)
-        incremental.merge_upsert(table, batch, KEY)
+        patch.setattr(Table, "_insert", delete_and_die)
+        yield
 
-    incremental.merge_upsert(table, batch, KEY)
+
+@pytest.mark.parametrize(
+    "upsert",
+    [incremental.merge_upsert, partial(incremental.merge_above_mark, lookback=timedelta(days=1))],
+    ids=["plain", "above the mark"],
+)
+def test_an_upsert_that_died_between_deleting_and_renaming_loses_nothing(stored, trips, monkeypatch, upsert):
+    table, batch = stored((JANUARY, 1, "old"), (JANUARY, 2, "kept")), trips((JANUARY, 1, "changed"))
+    with dying_between_delete_and_rename(monkeypatch):
+        upsert(table, batch, KEY)
+    upsert(table, batch, KEY)
     assert notes(table) == {"changed": 1, "kept": 1}
-    incremental.merge_upsert(table, trips((JANUARY, 2, "later")), KEY)
-    incremental.merge_insert_only(table, batch, KEY)
-    assert notes(table) == {"changed": 1, "later": 1}
+
+
+def test_a_stopped_rewrite_is_finished_once_and_before_anything_else_is_written(stored, trips, monkeypatch):
+    table = stored((JANUARY, 1, "old"), (JANUARY, 2, "kept"))
+    with dying_between_delete_and_rename(monkeypatch):
+        incremental.merge_upsert(table, trips((JANUARY, 1, "changed")), KEY)
+    table.append(trips((JANUARY, 3, "appended")))
+    table.recover()
+    assert notes(table) == {"changed": 1, "kept": 1, "appended": 1}
 
 
 def test_a_table_without_partitions_is_not_rewritten_whole(namespace, trips):

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -94,3 +96,18 @@ def test_the_watcher_loads_each_file_once_and_goes_on_after_a_malformed_one(load
     assert ingest_new_files(load, checkpoint) == []
     assert bag(load.stored_rows(["green", "yellow"], "taxi_type")) == {"green": 1, "yellow": 1}
     assert bag(load.outcomes(), "status") == {"loaded": 2, "failed": 1}
+
+
+def test_the_watcher_waits_for_a_half_landed_file_and_takes_it_whatever_its_date(load, tmp_path):
+    checkpoint, folder = str(tmp_path / "checkpoint"), Path(str(load.landing.root), "green_tripdata_2019-02.csv")
+    deliver_month(load, 1, csv_line("green", MORNING))
+    folder.mkdir()
+    deliver(load.landing, f"{folder.name}/part-0.csv", csv_line("green", EVENING))
+    os.utime(folder / "part-0.csv", (1e9, 1e9))
+    ingest_new_files(load, checkpoint)
+    assert stored_months(load) == {1: 1}
+
+    deliver(load.landing, f"{folder.name}/part-1.csv", csv_line("green", EVENING))
+    (folder / "_SUCCESS").touch()
+    ingest_new_files(load, checkpoint)
+    assert stored_months(load) == {1: 1, 2: 2}

@@ -16,7 +16,7 @@ from tripmill.streaming import extracts, mart
 from tripmill.streaming.file_checks import maintain_file_checks
 from tripmill.streaming.replay import replay
 from tripmill.streaming.runner import catch_up, stream_parquet
-from tripmill.tables.catalog import Table
+from tripmill.tables.table import Table
 
 WINTER = Interval.of_months("2024-12", "2025-02")
 
@@ -58,7 +58,7 @@ def test_a_better_record_replaces_the_stored_one_in_fact_and_report(spark, names
     green.receive(trip("green", "2019-01-05", "2019-01-05 00:10", total_amount=30), worse)
     yellow.receive(trip("yellow", None, total_amount=4))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(mart, "overwrite_partitions", stop)
+        patch.setattr(Table, "overwrite_partitions", stop)
         run()
     run()
 
@@ -86,7 +86,7 @@ def test_the_daily_report_counts_a_record_once_across_a_stop(spark, namespace, t
 
     log.receive(extract("2024-12-05", "2025-01-01"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(extracts, "overwrite_partitions", stop)
+        patch.setattr(Table, "overwrite_partitions", stop)
         run()
     log.receive(extract("2024-12-05", "2025-03-01"), extract("2024-12-05", "2025-03-01", fare=20.0))
     run()

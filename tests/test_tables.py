@@ -11,8 +11,8 @@ from tests.support import bag, data_files, frame, plan_of
 from tripmill.errors import ContractError
 from tripmill.periods import Interval
 from tripmill.schemas import INTEGER, declare
+from tripmill.tables.compaction import compact
 from tripmill.tables.layout import Layout
-from tripmill.tables.rewrite import compact
 from tripmill.tables.views import ViewModel
 
 TRIPS = "time TIMESTAMP_NTZ, vendor BIGINT"

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.errors import JobError, MalformedFileError
 from tripmill.models.derived import TripData
 from tripmill.named_queries import named_queries
+from tripmill.operators.aggregates import summarize
 from tripmill.periods import Interval, as_datetime, month_start
 from tripmill.plans import database_load
 from tripmill.plans.fhv_load import load_fhv
@@ -25,14 +26,17 @@ from tripmill.plans.mart_build import MART_SOURCES, TARGETS, build_mart
 from tripmill.plans.monthly_load import FileOutcome, MonthlyLoad
 from tripmill.plans.seeds import LOOKUP_SEEDS, load_seeds, seed_path
 from tripmill.plans.warehouse_load import load_warehouse
-from tripmill.schemas import ALL_SERVICES, TAXI_SERVICES
-from tripmill.session import build_session
+from tripmill.schemas import ALL_SERVICES, CSV_LAYOUTS, TAXI_SERVICES
+from tripmill.session import build_session, cached
 from tripmill.sources import csv_files, landing_reports
+from tripmill.sources.csv_inference import infer_columns
+from tripmill.sources.csv_lines import parse_by_position, quarantine
 from tripmill.sources.jdbc import MAX_BATCH_ROWS, Database
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, GZIP_CSV, PARQUET, MonthlyFile, monthly_files
 from tripmill.streaming.new_files import ingest_new_files
 from tripmill.tables.catalog import Warehouse
+from tripmill.tables.compaction import compact
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +66,8 @@ _OPTIONS = {
     "--trip-table": {"default": database_load.TRIP_TABLE},
     "--zone-table": {"default": database_load.ZONE_TABLE},
     "--batch-rows": {"type": int, "default": MAX_BATCH_ROWS},
+    "namespace": {"help": "such as raw or prod_marts"},
+    "table": {"help": "such as yellow_tripdata or fct_trips"},
     "name": {"choices": tuple(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -180,6 +186,28 @@ def _scan_months(warehouse: Warehouse, args: Arguments) -> None:
     _show(scan.orderBy("filename"))
 
 
+@_command("find-rejects", "--landing", "--service", "--month", "--extension", "--output", output={"required": True})
+def _find_rejects(warehouse: Warehouse, args: Arguments) -> None:
+    """Copy a refused file's malformed lines to a new folder, and print what is wrong with them."""
+    lines = _landing(warehouse, args).read_lines([MonthlyFile(args.month, args.service, args.extension)])
+    with cached(parse_by_position(lines, CSV_LAYOUTS[args.service]).rejects()) as rejects:
+        quarantine(rejects, "filename", args.output)
+        _show(summarize(rejects, ["reason", "bad_column"], lines="count(*)", example="min(bad_value)"))
+
+
+@_command("infer-columns", "--landing", "--service", "--month", "--extension", service={"choices": ALL_SERVICES})
+def _infer_columns(warehouse: Warehouse, args: Arguments) -> None:
+    """Print the columns of a CSV file with the types that all their values fit."""
+    file = MonthlyFile(args.month, args.service, args.extension)
+    _show(infer_columns(_landing(warehouse, args), [file]).orderBy("column_position"))
+
+
+@_command("compact", "namespace", "table")
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge the small files of a partitioned table."""
+    log.info("compacted %d partitions", len(compact(warehouse.namespace(args.namespace).table(args.table))))
+
+
 @_command("query", "name", "--data", "--output", data={"required": True})
 def _query(warehouse: Warehouse, args: Arguments) -> None:
     """Run a ready-made query on a data folder; print its first rows, or write all as Parquet to a new folder."""

@@ -16,7 +16,8 @@ from tripmill.periods import Interval, Moment, month_start
 from tripmill.schemas import FACT_TRIPS, SOURCE_TABLES, TAXI_SERVICES
 from tripmill.sources.datasets import read_source, source_path
 from tripmill.sources.landing import LandingArea
-from tripmill.tables.catalog import Namespace, Table, Warehouse
+from tripmill.tables.catalog import Namespace, Warehouse
+from tripmill.tables.table import Table
 
 # The months that the runs in the ``trip_extracts`` log were made for.
 EXTRACTED_MONTHS = Interval.of("2024-10-01", "2025-04-01")

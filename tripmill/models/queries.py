@@ -9,9 +9,10 @@ from tripmill.models.derived import EXTRACTED_MONTHS, TripData
 from tripmill.plans.mart_build import refresh_fact
 from tripmill.quality.checks import Suite, primary_key
 from tripmill.schemas import STAGED_TRIPS
-from tripmill.tables.catalog import Namespace, Table
+from tripmill.tables.catalog import Namespace
 from tripmill.tables.incremental import replace_interval
 from tripmill.tables.layout import Layout
+from tripmill.tables.table import Table
 
 
 def stg_green(spark: SparkSession, data_dir: str) -> DataFrame:

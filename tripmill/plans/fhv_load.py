@@ -11,7 +11,8 @@ from tripmill.operators.aggregates import summarize
 from tripmill.schemas import FHV_CSV
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import MonthlyFile
-from tripmill.tables.catalog import Namespace, Table
+from tripmill.tables.catalog import Namespace
+from tripmill.tables.table import Table
 
 
 def load_fhv(landing: LandingArea, files: Sequence[MonthlyFile], namespace: Namespace) -> Table:

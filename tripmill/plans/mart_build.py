@@ -16,9 +16,10 @@ from tripmill.quality.checks import CheckReport
 from tripmill.quality.contract import enforce_contract
 from tripmill.quality.suites import MART_CHECKS
 from tripmill.schemas import DECIMAL, FACT_TRIPS
-from tripmill.tables.catalog import Table, Warehouse
+from tripmill.tables.catalog import Warehouse
 from tripmill.tables.incremental import merge_above_mark
 from tripmill.tables.layout import Grain, Layout
+from tripmill.tables.table import Table
 
 MART_SOURCES = ("green_tripdata", "yellow_tripdata", "fhv_tripdata", "payment_type_lookup", "taxi_zones")
 

@@ -29,9 +29,10 @@ from tripmill.session import side_by_side
 from tripmill.sources.csv_lines import describe_problem, parse_by_position
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, MonthlyFile, month_grid, monthly_files
-from tripmill.tables.catalog import Namespace, Table
+from tripmill.tables.catalog import Namespace
 from tripmill.tables.incremental import merge_insert_only
 from tripmill.tables.layout import Layout, Partition
+from tripmill.tables.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tripmill.quality.checks import Suite, primary_key
 from tripmill.schemas import SOURCE_TABLES
 from tripmill.sources.csv_files import read_csv
-from tripmill.tables.catalog import Namespace, Table
+from tripmill.tables.catalog import Namespace
+from tripmill.tables.table import Table
 
 LOOKUP_SEEDS = {name: SOURCE_TABLES[name] for name in ("payment_lookup", "payment_type_lookup", "taxi_zones")}
 

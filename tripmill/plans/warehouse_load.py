@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tripmill.operators.columns import normalize_names, rename_columns
 from tripmill.schemas import TIME_COLUMNS
 from tripmill.sources.landing import LandingArea
-from tripmill.tables.catalog import Namespace, Table
+from tripmill.tables.catalog import Namespace
 from tripmill.tables.layout import Layout
+from tripmill.tables.table import Table
 
 # The snake-case form of the names whose word boundaries are lost once they are in lower case.
 SNAKE_CASE_NAMES = {

@@ -20,7 +20,7 @@ from tripmill.operators.aggregates import as_rows, summarize
 from tripmill.operators.columns import union_all
 from tripmill.operators.filters import filter_not_null
 from tripmill.operators.joins import distinct_keys
-from tripmill.tables.catalog import Table
+from tripmill.tables.table import Table
 from tripmill.tables.views import ViewModel
 
 log = logging.getLogger(__name__)

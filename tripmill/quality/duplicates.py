@@ -8,32 +8,32 @@ from tripmill.functions.keys import joined_text
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.components import connected_components
 from tripmill.operators.filters import filter_not_null
-from tripmill.operators.joins import join_summary
 from tripmill.quality.accounting import RECORD_KEY
 from tripmill.session import materialized
 
 _METER = ["service_type", "vendor_id"]
 _START = ["pickup_datetime", "pickup_location_id", *_METER]
 _END = ["dropoff_datetime", "dropoff_location_id", *_METER]
+_START_NODE = joined_text(["'start'", *_START], "|")
+_END_NODE = joined_text(["'end'", *_END], "|")
 
 
 def duplicate_trip_clusters(trips: DataFrame) -> DataFrame:
     """One row per group of records that are chained, over any number of links, by a shared start or end.
 
-    Records that share a start are one group anyway, so the graph has a node per start, and only
-    the ends that several starts share give edges. Each such start is tied to the least of them
-    rather than to all, which keeps a crowded end linear in its size.
+    Records are never paired. Each is an edge from its start to its end, so a crowded start or end
+    costs only as much as it has records. An end that one record has to itself links nothing, which
+    leaves nearly all records out of the graph.
     """
     records = materialized(
         summarize(filter_not_null(trips, RECORD_KEY), ["service_type", *RECORD_KEY], copies="count(*)")
-    ).selectExpr("*", f"{joined_text(_START, '|')} AS node")
-
-    shared_ends = join_summary(records, _END, "starts > 1", starts="count(*)", hub="min(node)")
-    components = connected_components(shared_ends.select("node", "hub"))
+    )
+    shared_ends = materialized(summarize(records, _END, records="count(*)").where("records > 1"))
+    components = connected_components(records.join(shared_ends, _END).selectExpr(_START_NODE, _END_NODE))
 
     starts = summarize(
         records, _START, last_dropoff="max(dropoff_datetime)", records="count(*)", copies="sum(copies)"
-    ).selectExpr("*", f"{joined_text(_START, '|')} AS node")
+    ).selectExpr("*", f"{_START_NODE} AS node")
     linked = starts.join(components, "node", "left").where("component IS NOT NULL OR records > 1")
     clusters = summarize(
         linked,

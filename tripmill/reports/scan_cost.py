@@ -17,7 +17,7 @@ from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import literal_rows, tag, union_all
 from tripmill.periods import Interval
 from tripmill.schemas import INTEGER, TEXT, declare
-from tripmill.tables.catalog import Table
+from tripmill.tables.table import Table
 
 # The counters that Spark keeps on a file scan, by output column.
 _SCAN_COUNTERS = {"files_read": "numFiles", "file_bytes": "filesSize", "rows_scanned": "numOutputRows"}

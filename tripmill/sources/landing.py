@@ -36,6 +36,9 @@ MIN_PIECE_LINES = 20_000
 _WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r", "escape": "\r"}
 _LINES = declare(filename=TEXT, line=TEXT)
 
+# A file stream would otherwise ignore a new file whose date is a week older than the latest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class LandingArea:
     """The monthly files directly under ``root``."""
@@ -74,13 +77,13 @@ class LandingArea:
         lines = self.spark.read.schema("line string").options(**_WHOLE_LINES).csv(self.require(files))
         return lines.selectExpr(f"{SCANNED_FILENAME} AS filename", "line")
 
-    def stream_lines(self, service: str) -> DataFrame:
-        """As :meth:`read_lines`, for a service's CSV files that are landed now or later.
+    def stream_lines(self, files: Sequence[MonthlyFile]) -> DataFrame:
+        """As :meth:`read_lines`, as a stream that skips the files which its checkpoint has seen.
 
         A batch takes all new files, as a limit on their number could part a month's pieces.
         """
-        reader = self.spark.readStream.schema("line string").options(**_WHOLE_LINES)
-        lines = reader.csv(f"{self.root}/{service}_tripdata_*.{{csv,csv.gz}}")
+        reader = self.spark.readStream.schema("line string").options(**_WHOLE_LINES, **ANY_FILE_AGE)
+        lines = reader.csv(f"{self.root}/{{{','.join(file.name for file in files)}}}")
         return lines.selectExpr(f"{SCANNED_FILENAME} AS filename", "line")
 
     def read_csv(self, files: Sequence[MonthlyFile], schema: StructType) -> DataFrame:

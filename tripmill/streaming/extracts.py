@@ -8,10 +8,9 @@ from tripmill.models.interval import BUSINESS_COLUMNS, daily_report, newest_copi
 from tripmill.periods import Interval
 from tripmill.schemas import STAGED_TRIPS
 from tripmill.streaming.runner import catch_up
-from tripmill.tables.catalog import Table
 from tripmill.tables.incremental import merge, merge_insert_only
 from tripmill.tables.layout import Grain, Layout
-from tripmill.tables.rewrite import overwrite_partitions
+from tripmill.tables.table import Table
 
 # Enough of a record to find the partitions that may hold a copy of it, without reading it all.
 _COPY_HINT = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id")
@@ -47,7 +46,7 @@ def maintain_daily_report(
     def handle(copies: DataFrame) -> None:
         touched = counted.require_layout().partitions_of(copies)
         merge_insert_only(counted, copies.distinct(), BUSINESS_COLUMNS, search_in=touched)
-        overwrite_partitions(report, daily_report(counted.read_months(touched)))
+        report.overwrite_partitions(daily_report(counted.read_months(touched)))
 
     records = valid_copies(extracts, interval).drop("extracted_at")
     counted.create_if_absent(records.schema, Layout.by_pickup(grain))

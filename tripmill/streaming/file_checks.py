@@ -9,7 +9,7 @@ from tripmill.quality.checks import accepted_values, non_negative, not_null, pre
 from tripmill.quality.suites import ACCEPTED_PAYMENT_TYPES
 from tripmill.schemas import TIME_COLUMNS
 from tripmill.streaming.runner import catch_up
-from tripmill.tables.catalog import Table
+from tripmill.tables.table import Table
 
 
 def failures_per_file(trips: DataFrame, service: str, zones: DataFrame) -> DataFrame:

@@ -12,10 +12,9 @@ from tripmill.models import mart, staging
 from tripmill.quality.contract import enforce_contract
 from tripmill.schemas import FACT_TRIPS
 from tripmill.streaming.runner import catch_up
-from tripmill.tables.catalog import Table
 from tripmill.tables.incremental import merge
 from tripmill.tables.layout import Grain, Layout
-from tripmill.tables.rewrite import overwrite_partitions
+from tripmill.tables.table import Table
 
 _REVENUE_LAYOUT = Layout("revenue_month", "report_month", "month")
 
@@ -44,7 +43,7 @@ def maintain_fact(
     def handle(records: DataFrame) -> None:
         touched = merge(fact, records, mart.TRIP_KEY, best_records)
         if revenue is not None:
-            overwrite_partitions(revenue, mart.monthly_zone_revenue(fact.read_months(touched)))
+            revenue.overwrite_partitions(mart.monthly_zone_revenue(fact.read_months(touched)))
 
     fact.create_if_absent(FACT_TRIPS, Layout.by_pickup(grain))
     if revenue is not None:

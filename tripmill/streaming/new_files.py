@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from tripmill.plans.monthly_load import FileOutcome, MonthlyLoad
 from tripmill.schemas import TAXI_SERVICES
 from tripmill.session import side_by_side
+from tripmill.sources.monthly import CSV, GZIP_CSV
 from tripmill.streaming.runner import catch_up
 
 
 def ingest_new_files(load: MonthlyLoad, checkpoint: str) -> list[FileOutcome]:
     """Load the files that have landed since ``checkpoint`` last saw the folder, and return their outcomes.
 
-    A malformed file is refused and entered in the load log; the others still load. Each service is
-    a stream of its own, as each has its own layout and table.
+    A malformed file is refused and entered in the load log; the others still load. Once repaired,
+    it is for a backfill to load. Each service is a stream of its own, with its own layout and table.
     """
+    landed = [file for file in load.landing.files() if file.extension in (CSV, GZIP_CSV)]
     outcomes, logging_turn = [], Lock()
 
     def watch(service: str) -> None:
@@ -27,7 +29,8 @@ def ingest_new_files(load: MonthlyLoad, checkpoint: str) -> list[FileOutcome]:
                 load.record(of_batch)
                 outcomes.extend(of_batch)
 
-        catch_up(load.landing.stream_lines(service), f"{checkpoint}/{service}", handle)
+        if files := [file for file in landed if file.service == service]:
+            catch_up(load.landing.stream_lines(files), f"{checkpoint}/{service}", handle)
 
     side_by_side(load.namespace.spark, watch, TAXI_SERVICES)
     return outcomes

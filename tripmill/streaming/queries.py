@@ -18,7 +18,8 @@ from tripmill.streaming.file_checks import maintain_file_checks
 from tripmill.streaming.mart import maintain_fact
 from tripmill.streaming.new_files import ingest_new_files
 from tripmill.streaming.replay import replay
-from tripmill.tables.catalog import Table, Warehouse
+from tripmill.tables.catalog import Warehouse
+from tripmill.tables.table import Table
 
 # Raw trips arrive with their monthly file and extracted rows with their run; these part the deliveries.
 FILE_MONTH_CUTS = (date(2019, 7, 1), date(2020, 1, 1))

@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripmill.sources.landing import ANY_FILE_AGE
+
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in ``folder`` or below it, now or later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
     if files_per_batch is not None:
         reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

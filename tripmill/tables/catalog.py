@@ -1,225 +1,16 @@
-"""Namespaces, tables and views in the session's catalog.
-
-Everything is an ordinary catalog object that any Spark SQL client can query. A table expects one
-writer at a time.
-"""
+"""Where tables live: namespaces in the session's catalog, and the warehouse folder that holds them."""
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import SparkSession
 
-from tripmill.errors import ConfigurationError, ContractError
 from tripmill.functions.quoting import identifier, literal
-from tripmill.operators.columns import literal_rows
-from tripmill.operators.filters import filter_interval
-from tripmill.periods import Interval, month_start
-from tripmill.schemas import DATE, INTEGER, TEXT, declare
 from tripmill.session import shared_folder, tune
 from tripmill.sources.filesystem import StoragePath
-from tripmill.tables.layout import Layout, Partition
-
-_LAYOUT_PROPERTY = "tripmill.layout"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
-
-
-class Table:
-    """A table or view, by its SQL name. It need not exist yet."""
-
-    def __init__(self, spark: SparkSession, namespace: str, name: str) -> None:
-        self.spark = spark
-        self.namespace = namespace
-        self.name = name
-
-    def __str__(self) -> str:
-        return f"{identifier(self.namespace)}.{identifier(self.name)}"
-
-    def exists(self) -> bool:
-        """Whether the catalog knows the name."""
-        return self.spark.catalog.tableExists(str(self))
-
-    def properties(self) -> dict[str, str]:
-        """The notes that the catalog keeps with the table."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect())
-
-    def set_property(self, key: str, value: str | None) -> None:
-        """Keep a note with the table, or withdraw it with ``None``."""
-        if value is None:
-            self.spark.sql(f"ALTER TABLE {self} UNSET TBLPROPERTIES IF EXISTS ({literal(key)})")
-        else:
-            self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
-
-    @cached_property
-    def layout(self) -> Layout | None:
-        """The layout that the table was created with; ``None`` if it has no date partitions."""
-        stored = self.properties().get(_LAYOUT_PROPERTY)
-        return Layout.from_json(stored) if stored else None
-
-    def require_layout(self) -> Layout:
-        """The layout, for work that would have to rewrite the whole table without one."""
-        if self.layout is None:
-            raise ConfigurationError(f"{self} must be created with a layout of date partitions")
-        return self.layout
-
-    @property
-    def dtypes(self) -> list[tuple[str, str]]:
-        """The column names and types, as in ``DataFrame.dtypes``."""
-        return self.read().dtypes
-
-    @cached_property
-    def location(self) -> StoragePath:
-        """The table's folder."""
-        ((description,),) = self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()
-        return StoragePath(self.spark, unquote(json.loads(description)["location"]))
-
-    def partitions(self) -> set[Partition]:
-        """The stored partitions, from the catalog alone."""
-        values = [name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect()]
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
-
-    def scan(self) -> DataFrame:
-        """All rows as they are stored, with the partition column."""
-        return self.spark.table(str(self))
-
-    def read(self, interval: Interval | None = None) -> DataFrame:
-        """The rows as they were written. With ``interval``, only those in it, from only their partitions."""
-        rows = self.scan()
-        if interval is not None:
-            layout = self.require_layout()
-            rows = filter_interval(rows.where(layout.overlapping(interval)), layout.time_column, interval)
-        return rows.drop(self.layout.partition_column) if self.layout else rows
-
-    def is_partitioned_by(self, time_column: str) -> bool:
-        """Whether a filter on that time can skip whole partitions."""
-        return self.layout is not None and self.layout.time_column == time_column
-
-    def read_during(self, time_column: str, interval: Interval) -> DataFrame:
-        """The rows with that time in ``interval``, from only their partitions if the layout allows."""
-        if self.is_partitioned_by(time_column):
-            return self.read(interval)
-        return filter_interval(self.read(), time_column, interval)
-
-    def files(self, interval: Interval | None = None) -> DataFrame:
-        """The ``path``, ``length`` and partition of each stored file, or of those that ``interval`` needs."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", self.layout is None)
-        if self.layout is None:
-            return reader.load(str(self.location)).select("path", "length")
-        partition = self.layout.partition_column
-        if not self.partitions():
-            return literal_rows(self.spark, [], declare(path=TEXT, length=INTEGER, **{partition: DATE}))
-        reader.schema(f"{_FILE_LISTING}, {identifier(partition)} DATE")
-        files = reader.load(str(self.location)).drop("modificationTime", "content")
-        return files.where(self.layout.overlapping(interval)) if interval else files
-
-    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of the given partitions; no other is opened."""
-        layout = self.require_layout()
-        return self.scan().where(layout.among(partitions)).drop(layout.partition_column)
-
-    def read_months(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of the whole months in which ``partitions`` lie, whichever grain the table has."""
-        months = {partition and month_start(partition) for partition in partitions}
-        return self.read_partitions(day for day in self.partitions() if (day and month_start(day)) in months)
-
-    def create_if_absent(self, schema: StructType, layout: Layout | None = None) -> Table:
-        """Create the empty table, with the column descriptions of ``schema``, unless it exists."""
-        if self.exists():
-            return self
-        statement = f"CREATE TABLE {self} ({schema.toNullable().toDDL()}) USING parquet"
-        if layout is not None:
-            statement += f"""
-                OPTIONS (partitionOverwriteMode 'dynamic')
-                PARTITIONED BY ({identifier(layout.partition_column)} DATE)
-                TBLPROPERTIES ({literal(_LAYOUT_PROPERTY)} = {literal(layout.to_json())})"""
-        self.spark.sql(statement)
-        self.layout = layout
-        return self
-
-    def replace(self, rows: DataFrame, layout: Layout | None = None, schema: StructType | None = None) -> Table:
-        """Create or replace the table. ``schema`` supplies column order and descriptions, if given.
-
-        The new table is built under another name and takes this one only when complete. A failed
-        build leaves the old table as it was, and ``rows`` may be derived from it.
-        """
-        successor = Table(self.spark, self.namespace, f"{self.name}__building_{uuid.uuid4().hex[:8]}")
-        try:
-            successor.create_if_absent(schema or rows.schema, layout).append(rows)
-        except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
-            raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self}")
-        self.layout = layout
-        if layout is not None:
-            # A rename moves the folder, but not every catalog moves the partitions' addresses along.
-            self.sync_partitions()
-        return self
-
-    def replace_with_external(
-        self, path: str, schema: StructType | None = None, file_format: str = "parquet", **options: str
-    ) -> Table:
-        """Create or replace a table that reads the files at ``path`` in place and never owns them."""
-        location = str(StoragePath(self.spark, path).absolute())
-        self.spark.sql(f"DROP TABLE IF EXISTS {self}")
-        self.spark.catalog.createTable(str(self), location, file_format, schema, **options)
-        self.layout = None
-        return self
-
-    def replace_with_view(self, query: str) -> Table:
-        """Create or replace a view, which stores nothing and always shows its inputs' current rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self} AS {query}")
-        self.layout = None
-        return self
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, aligned by column name, without any matching. Stored files are not touched."""
-        rows = self.in_column_order(rows)
-        self.insert(self.layout.distribute(rows) if self.layout else rows)
-
-    def insert(self, distributed: DataFrame, overwrite: bool = False) -> None:
-        """Write rows that have the stored columns, the partition column too, and are spread as they should be.
-
-        With ``overwrite`` they replace the partitions that they fall into; all others stay.
-        """
-        rows = self.layout.cluster(distributed) if self.layout else distributed
-        # Hadoop commits every finished task that it finds under the job's attempt number. With the
-        # usual 0, that would include those that a killed run left behind, and double their rows.
-        rows.sparkSession.conf.set(_ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
-        rows.write.insertInto(str(self), overwrite)
-        # A micro-batch writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(str(self))
-
-    def in_column_order(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's column order. A column too many or too few is an error."""
-        columns = self.read().columns
-        if differing := {name.lower() for name in columns} ^ {name.lower() for name in rows.columns}:
-            raise ContractError(f"{self} and the batch do not share the columns {', '.join(sorted(differing))}")
-        return rows if rows.columns == columns else rows.selectExpr(*map(identifier, columns))
-
-    def add_columns(self, fields: Iterable[StructField]) -> None:
-        """Add columns in the catalog alone. Stored rows read null in them."""
-        if added := list(fields):
-            self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
-
-    def sync_partitions(self) -> None:
-        """Make the catalog list exactly the partition folders that exist."""
-        self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
-
-    def drop_partitions(self, partitions: Iterable[date]) -> None:
-        """Take whole days or months out of the table."""
-        column = identifier(self.require_layout().partition_column)
-        if specs := ", ".join(f"PARTITION ({column} = {literal(partition)})" for partition in partitions):
-            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {specs}")
+from tripmill.tables.table import Table
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,8 @@ from tripmill.operators.joins import anti_join, semi_join
 from tripmill.periods import Interval
 from tripmill.schemas import types_of
 from tripmill.session import cached
-from tripmill.tables.catalog import Table
 from tripmill.tables.layout import Partition
-from tripmill.tables.rewrite import overwrite_partitions, recover, rewrite_partitions
+from tripmill.tables.table import Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -38,7 +37,7 @@ def merge_insert_only(
     """
     layout = table.layout
     if layout is not None:
-        recover(table)
+        table.recover()
         if search_in is None and layout.time_column in keys:
             search_in = layout.partitions_of(batch)
     stored = table.read() if search_in is None else table.read_partitions(search_in)
@@ -56,7 +55,7 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine)
     of them for new or merely late rows, just get more files.
     """
     layout = table.require_layout()
-    recover(table)
+    table.recover()
     touched = layout.partitions_of(batch)
     shared = touched & table.partitions()
     contested = layout.partitions_of(semi_join(table.read_partitions(shared), batch, keys)) if shared else set()
@@ -82,7 +81,7 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
     changes, because repeating the run would double that row.
     """
     layout = table.require_layout()
-    recover(table)
+    table.recover()
     inside = within(identifier(layout.time_column), interval)
     complaint = literal(f"the batch for {table} has a row outside {interval}")
     batch = batch.where(f"IF({inside}, true, raise_error({complaint}))")
@@ -91,14 +90,16 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
     straddling = {day for day in affected if not interval.covers(layout.span(day))}
     rows = batch.unionByName(table.read_partitions(straddling).where(f"NOT {inside}")) if straddling else batch
     emptied = affected - layout.partitions_of(rows) if affected else set()
-    (rewrite_partitions if straddling else overwrite_partitions)(table, rows)
+    if straddling:
+        table.rewrite_partitions(rows)
+    else:
+        table.overwrite_partitions(rows)
     table.drop_partitions(emptied)
 
 
 def high_water_mark(table: Table) -> datetime | None:
     """The table's greatest time, read from its last partition alone; ``None`` if no row has one."""
     layout = table.require_layout()
-    recover(table)
     for partition in sorted(table.partitions() - {None}, reverse=True):
         ((mark,),) = table.read_partitions([partition]).selectExpr(f"max({identifier(layout.time_column)})").collect()
         if mark is not None:
@@ -115,6 +116,7 @@ def merge_above_mark(table: Table, rows: DataFrame, keys: Sequence[str], lookbac
     merge may already have raised it beyond rows that are still missing.
     """
     layout = table.require_layout()
+    table.recover()
     noted = table.properties().get(_MARK_IN_USE)
     mark = datetime.fromisoformat(noted) if noted else high_water_mark(table)
     if mark is None:
@@ -148,4 +150,4 @@ def _incoming_wins(keys: Sequence[str]) -> Combine:
 def _rewrite_contested(table: Table, batch: DataFrame, combine: Combine, contested: set[Partition]) -> None:
     if contested:
         incoming = batch.where(table.require_layout().belongs_in(contested))
-        rewrite_partitions(table, combine(table.read_partitions(contested), incoming))
+        table.rewrite_partitions(combine(table.read_partitions(contested), incoming))

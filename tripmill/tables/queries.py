@@ -15,8 +15,8 @@ from tripmill.plans.warehouse_load import by_dropoff_and_vendor
 from tripmill.schemas import STAGED_TRIPS
 from tripmill.tables import incremental
 from tripmill.tables.catalog import Namespace
+from tripmill.tables.compaction import compact
 from tripmill.tables.layout import Layout
-from tripmill.tables.rewrite import compact
 
 RAW_RECORD_KEY = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid")
 EXTRACT_KEY = ("pickup_datetime", "taxi_type", "vendor_id", "pu_location_id")

@@ -9,7 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from tripmill.tables.catalog import Namespace, Table
+from tripmill.tables.catalog import Namespace
+from tripmill.tables.table import Table
 
 
 class Relation(Protocol):
