@@ -11,6 +11,7 @@ from tests.support import bag, data_files, plan_of, settings
 from tripmill.models.derived import TripData
 from tripmill.operators import joins
 from tripmill.reports import queries as reports
+from tripmill.tables.incremental import merge_insert_only
 from tripmill.tables.layout import Layout
 
 ROWS = 240_000
@@ -55,6 +56,22 @@ def test_a_hot_day_is_written_by_many_tasks(spark, namespace, hot_rows):
     assert max(sizes) < ROWS / 10
 
 
+def test_copies_of_one_row_are_spread_although_they_compress_to_nothing(spark, namespace, landing, hot_rows):
+    trips = hot_rows.selectExpr(
+        "TIMESTAMP_NTZ '2019-01-01 00:00:00' + make_dt_interval(0, 0, 0, key * 5) AS time",
+        "IF(key = 0, 'fhv_tripdata_2019-01.parquet', 'fhv_tripdata_2019-02.parquet') AS source_file",
+    )
+    layout = Layout("time", "day", keeps_copies=True)
+    replaced = namespace.table("replaced").replace(trips, layout)
+    merged = namespace.table("merged").replace(trips.where("time > '2019-01-10'"), layout)
+    merge_insert_only(merged, trips, ["time"])
+    landing.land_parquet(trips)
+    for folder in (replaced.location, merged.location, landing.root):
+        sizes = [pq.read_metadata(path).num_rows for path in data_files(folder)]
+        assert sum(sizes) == ROWS
+        assert max(sizes) <= ROWS / 4
+
+
 def test_the_fact_needs_one_shuffle_before_which_copies_collapse(spark, sample_dir):
     plan = plan_of(TripData(spark, sample_dir).fact())
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1

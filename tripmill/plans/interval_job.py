@@ -39,13 +39,14 @@ class IntervalJob:
         self.payments = namespace.table("payment_lookup")
         self.staged = namespace.table("staging_trips")
         self.report = namespace.table(daily_report.name)
-        self._layout = Layout.by_pickup(grain)
+        self._log_layout = Layout.by_pickup(grain, keeps_copies=True)
+        self._staged_layout = Layout.by_pickup(grain)
 
     def prepare(self, payment_lookup: DataFrame) -> IntervalJob:
         """Load the payment lookup, create the trip tables if absent, and publish the report over them."""
         self.payments.replace(payment_lookup)
-        self.ingested.create_if_absent(INGESTED_TRIPS, self._layout)
-        self.staged.create_if_absent(STAGED_TRIPS, self._layout)
+        self.ingested.create_if_absent(INGESTED_TRIPS, self._log_layout)
+        self.staged.create_if_absent(STAGED_TRIPS, self._staged_layout)
         daily_report.publish(self.namespace, self.staged)
         return self
 
@@ -66,11 +67,11 @@ class IntervalJob:
                 raise MalformedFileError("; ".join(problems.values()))
             extracts = _as_extracts(parsed.rows(), extracted_at)
             if full_refresh:
-                self.ingested.replace(extracts, self._layout, INGESTED_TRIPS)
+                self.ingested.replace(extracts, self._log_layout, INGESTED_TRIPS)
             else:
                 self.ingested.append(extracts)
         if full_refresh:
-            self.staged.replace(self._restaged(interval), self._layout, STAGED_TRIPS)
+            self.staged.replace(self._restaged(interval), self._staged_layout, STAGED_TRIPS)
         else:
             replace_interval(self.staged, self._restaged(interval), interval)
         return INTERVAL_CHECKS.run(checked_models(self.staged.read(interval), self.payments.read()))
@@ -102,7 +103,8 @@ class IntervalJob:
             problems |= parsed.report_problems()
             refused = {file.month for file in wanted if file.name in problems}
             accepted = parsed.rows().where(f"NOT {one_of(file_month('filename'), refused)}")
-            self.ingested.create_if_absent(INGESTED_TRIPS, self._layout).append(_as_extracts(accepted, extracted_at))
+            self.ingested.create_if_absent(INGESTED_TRIPS, self._log_layout)
+            self.ingested.append(_as_extracts(accepted, extracted_at))
         if problems:
             log.warning("refused the months of %s", ", ".join(problems))
         return problems

@@ -62,8 +62,8 @@ class MonthlyLoad:
     def table(self, service: str) -> Table:
         """A service's table, created with its column descriptions if absent."""
         schema = declare(unique_row_id=TEXT, filename=TEXT, **types_of(CSV_LAYOUTS[service]))
-        pickup, _ = TIME_COLUMNS[service]
-        return self.namespace.table(f"{service}_tripdata").create_if_absent(schema, Layout.by_pickup("day", pickup))
+        layout = Layout.by_pickup("day", TIME_COLUMNS[service][0], keeps_copies=True)
+        return self.namespace.table(f"{service}_tripdata").create_if_absent(schema, layout)
 
     def load_month(self, service: str, month: Moment) -> FileOutcome:
         """Load one file. A missing or malformed one raises, and the table stays as it was."""

@@ -23,7 +23,7 @@ SNAKE_CASE_NAMES = {
 def by_dropoff_and_vendor(service: str, vendor_column: str) -> Layout:
     """The layout for queries that filter on the dropoff date and then on, or by, the vendor."""
     _, dropoff = TIME_COLUMNS[service]
-    return Layout(dropoff, "dropoff_date", "day", (vendor_column,))
+    return Layout(dropoff, "dropoff_date", "day", (vendor_column,), keeps_copies=True)
 
 
 def load_warehouse(trips: DataFrame, service: str, landing_root: str, namespace: Namespace) -> dict[str, Table]:

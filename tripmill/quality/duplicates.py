@@ -4,41 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.keys import joined_text
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.components import connected_components
 from tripmill.operators.filters import filter_not_null
+from tripmill.operators.joins import join_summary
 from tripmill.quality.accounting import RECORD_KEY
 from tripmill.session import materialized
 
 _METER = ["service_type", "vendor_id"]
 _START = ["pickup_datetime", "pickup_location_id", *_METER]
 _END = ["dropoff_datetime", "dropoff_location_id", *_METER]
-_START_NODE = joined_text(["'start'", *_START], "|")
-_END_NODE = joined_text(["'end'", *_END], "|")
 
 
 def duplicate_trip_clusters(trips: DataFrame) -> DataFrame:
     """One row per group of records that are chained, over any number of links, by a shared start or end.
 
-    Records are never paired. Each is an edge from its start to its end, so a crowded start or end
-    costs only as much as it has records. An end that one record has to itself links nothing, which
-    leaves nearly all records out of the graph.
+    Records are never paired. Those with one start belong together anyway, and so do the starts that
+    share an end. Only a start that leads to several shared ends links anything further, so the graph
+    to search, of shared ends, stays small even if a third of all records have one start or one end.
     """
     records = materialized(
         summarize(filter_not_null(trips, RECORD_KEY), ["service_type", *RECORD_KEY], copies="count(*)")
     )
-    shared_ends = materialized(summarize(records, _END, records="count(*)").where("records > 1"))
-    components = connected_components(records.join(shared_ends, _END).selectExpr(_START_NODE, _END_NODE))
+    shared_ends = summarize(records, _END, records="count(*)").where("records > 1")
+    nodes = materialized(shared_ends.selectExpr(*_END, "monotonically_increasing_id() AS node"))
+    bridges = join_summary(records.join(nodes, _END), _START, "ends > 1", ends="count(*)", first_node="min(node)")
+    components = connected_components(bridges.select("node", "first_node"))
 
     starts = summarize(
-        records, _START, last_dropoff="max(dropoff_datetime)", records="count(*)", copies="sum(copies)"
-    ).selectExpr("*", f"{_START_NODE} AS node")
-    linked = starts.join(components, "node", "left").where("component IS NOT NULL OR records > 1")
+        records.join(nodes, _END, "left"),
+        _START,
+        node="min(node)",
+        last_dropoff="max(dropoff_datetime)",
+        records="count(*)",
+        copies="sum(copies)",
+    )
+    start = "struct(pickup_datetime AS first_pickup, pickup_location_id)"
     clusters = summarize(
-        linked,
-        [*_METER, "coalesce(component, node) AS cluster"],
-        first_start="min(struct(pickup_datetime AS first_pickup, pickup_location_id))",
+        starts.where("node IS NOT NULL OR records > 1").join(components, "node", "left"),
+        [*_METER, "coalesce(component, node) AS linked_ends", f"IF(node IS NULL, {start}, NULL) AS lone_start"],
+        first_start=f"min({start})",
         last_dropoff="max(last_dropoff)",
         record_count="sum(records)",
         row_count="sum(copies)",

@@ -3,6 +3,7 @@
 A monthly file is either one file or a folder of the same name that holds pieces of it. Pieces
 let many tasks write and read a month, which matters most for gzip, as it cannot be split. Every
 CSV piece starts with the header. A folder counts as landed once it has a ``_SUCCESS`` marker.
+Landing skips such months, so a stopped landing can simply be started again.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.errors import MissingFileError
-from tripmill.functions.quoting import literal, one_of
+from tripmill.functions.quoting import one_of
 from tripmill.operators.columns import literal_rows
+from tripmill.operators.skew import crowded_groups, gather, group_sizes
 from tripmill.schemas import INTEGER, TEXT, declare, types_of
 from tripmill.sources import csv_files
 from tripmill.sources.filesystem import SUCCESS_MARKER, StoragePath, temporary_folder
@@ -103,12 +105,12 @@ class LandingArea:
 
     def land_parquet(self, rows: DataFrame) -> list[MonthlyFile]:
         """Land one Parquet data set per ``source_file`` of ``rows``. Returns all of those files."""
-        return self._land(rows.hint("rebalance", "source_file"), _files_named_in(rows), "parquet", {})
+        return self._land_rows(rows, "parquet", {})
 
     def land_csv(self, rows: DataFrame) -> list[MonthlyFile]:
         """Land one quoted gzip CSV data set per ``source_file`` of ``rows``. Returns all of those files."""
         options = {**csv_files.WRITE_OPTIONS, "compression": "gzip"}
-        return self._land(rows.hint("rebalance", "source_file"), _files_named_in(rows), "csv", options)
+        return self._land_rows(rows, "csv", options)
 
     def land_lines(self, headers: DataFrame, lines: DataFrame, gzip: bool = False) -> list[MonthlyFile]:
         """Land CSV files that are held as unparsed text, and return them.
@@ -118,47 +120,47 @@ class LandingArea:
         """
         suffix = ".gz" if gzip else ""
         sizes = headers.join(lines.groupBy("source_file").count(), "source_file", "left").collect()
-        if not sizes:
-            return []
-        piece_counts = {row.source_file: self._piece_count(row["count"] or 0) for row in sizes}
-        pieces = _cut_into_pieces(lines, {row.source_file: row.header_line for row in sizes}, piece_counts)
-        return self._land(
-            pieces.selectExpr(f"concat(source_file, {literal(suffix)}) AS source_file", "line_id", "line_text")
-            .sortWithinPartitions("source_file", F.asc_nulls_first("line_id"))
-            .drop("line_id"),
-            sorted(MonthlyFile.named(name + suffix) for name in piece_counts),
-            "text",
-            {"compression": "gzip" if gzip else "none", "maxRecordsPerFile": "0"},
-        )
+        files = {row.source_file: MonthlyFile.named(row.source_file + suffix) for row in sizes}
+        if pending := [row for row in sizes if not self.has(files[row.source_file])]:
+            pieces = _cut_into_pieces(
+                lines,
+                headers={row.source_file: row.header_line for row in pending},
+                piece_counts={row.source_file: self._piece_count(row["count"] or 0) for row in pending},
+            )
+            named = pieces.withColumn("source_file", F.concat("source_file", F.lit(suffix)))
+            in_order = named.sortWithinPartitions("source_file", F.asc_nulls_first("line_id"))
+            options = {"compression": "gzip" if gzip else "none", "maxRecordsPerFile": "0"}
+            names = [row.source_file + suffix for row in pending]
+            self._land(in_order.select("source_file", "line_text"), names, "text", options)
+        return sorted(files.values())
 
     def _piece_count(self, lines: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
         return max(1, ceil(lines / MAX_PIECE_LINES), min(cores, lines // MIN_PIECE_LINES))
 
-    def _land(
-        self, rows: DataFrame, files: list[MonthlyFile], file_format: str, options: Mapping[str, str]
-    ) -> list[MonthlyFile]:
-        """Write the files that are not landed yet, so that a stopped landing can simply be started again.
-
-        They are written in one pass to a hidden folder and then renamed into view. A month that was
-        left half copied, as an object store's rename allows, is kept for inspection in ``_incomplete``.
-        """
-        if pending := [file.name for file in files if not self.has(file)]:
-            with temporary_folder(self.root, "_landing") as hidden:
-                months = rows.where(one_of("source_file", pending))
-                months.write.options(**options).partitionBy("source_file").save(str(hidden), file_format)
-                for name in pending:
-                    written, place = hidden / f"source_file={name}", self.root / name
-                    if place.exists():
-                        place.move_to(self.root / "_incomplete" / hidden.name / name)
-                    written.move_to(place)
-                    (place / SUCCESS_MARKER).touch()
-        log.info("landed %d files in %s; %d were there already", len(pending), self.root, len(files) - len(pending))
+    def _land_rows(self, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> list[MonthlyFile]:
+        sizes = group_sizes(rows, "source_file")
+        files = sorted(map(MonthlyFile.named, sizes))
+        pending = {file.name: sizes[file.name] for file in files if not self.has(file)}
+        months = gather(rows.where(one_of("source_file", pending)), "source_file", crowded_groups(pending))
+        self._land(months, list(pending), file_format, options)
         return files
 
+    def _land(self, rows: DataFrame, names: Sequence[str], file_format: str, options: Mapping[str, str]) -> None:
+        """Write the named files in one pass to a hidden folder, and then rename each into view.
 
-def _files_named_in(rows: DataFrame) -> list[MonthlyFile]:
-    return sorted(MonthlyFile.named(name) for (name,) in rows.select("source_file").distinct().collect())
+        A month that was left half copied, as an object store's rename allows, is kept for inspection
+        in ``_incomplete``.
+        """
+        with temporary_folder(self.root, "_landing") as hidden:
+            rows.write.options(**options).partitionBy("source_file").save(str(hidden), file_format)
+            for name in names:
+                place = self.root / name
+                if place.exists():
+                    place.move_to(self.root / "_incomplete" / hidden.name / name)
+                (hidden / f"source_file={name}").move_to(place)
+                (place / SUCCESS_MARKER).touch()
+                log.info("landed %s", place)
 
 
 def _cut_into_pieces(lines: DataFrame, headers: Mapping[str, str], piece_counts: Mapping[str, int]) -> DataFrame:

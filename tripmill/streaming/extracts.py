@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tripmill.models.interval import BUSINESS_COLUMNS, daily_report, newest_copies, valid_copies
 from tripmill.periods import Interval
 from tripmill.schemas import STAGED_TRIPS
+from tripmill.session import cached
 from tripmill.streaming.runner import catch_up
 from tripmill.tables.incremental import merge, merge_insert_only
 from tripmill.tables.layout import Grain, Layout
@@ -44,11 +45,11 @@ def maintain_daily_report(
     """
 
     def handle(copies: DataFrame) -> None:
-        touched = counted.require_layout().partitions_of(copies)
-        merge_insert_only(counted, copies.distinct(), BUSINESS_COLUMNS, search_in=touched)
+        with cached(copies.distinct()) as records:
+            touched = merge_insert_only(counted, records, BUSINESS_COLUMNS)
         report.overwrite_partitions(daily_report(counted.read_months(touched)))
 
-    records = valid_copies(extracts, interval).drop("extracted_at")
-    counted.create_if_absent(records.schema, Layout.by_pickup(grain))
+    stream = valid_copies(extracts, interval).drop("extracted_at")
+    counted.create_if_absent(stream.schema, Layout.by_pickup(grain))
     report.create_if_absent(daily_report(counted.read()).schema, _REPORT_LAYOUT)
-    catch_up(records, checkpoint, handle)
+    catch_up(stream, checkpoint, handle)

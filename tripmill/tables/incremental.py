@@ -15,9 +15,10 @@ from tripmill.functions.quoting import identifier, literal
 from tripmill.functions.times import within
 from tripmill.operators.columns import fill_missing_columns, rename_columns, safe_cast_columns
 from tripmill.operators.joins import anti_join, semi_join
+from tripmill.operators.skew import crowded_groups
 from tripmill.periods import Interval
 from tripmill.schemas import types_of
-from tripmill.session import cached
+from tripmill.session import cached, materialized
 from tripmill.tables.layout import Partition
 from tripmill.tables.table import Table
 
@@ -28,20 +29,26 @@ _MARK_IN_USE = "tripmill.merging_above"
 
 def merge_insert_only(
     table: Table, batch: DataFrame, keys: Sequence[str], search_in: Iterable[Partition] | None = None
-) -> None:
+) -> set[Partition]:
     """Append the batch rows whose key the table lacks; never update. Nulls in a key equal each other.
 
     Batch rows are not compared with each other, so all repeats of a new key go in. If the key
     includes the time by which the table is partitioned, only the batch's partitions are searched
-    for it. Otherwise all are, unless ``search_in`` names those in which a match can lie.
+    for it. Otherwise all are, unless ``search_in`` names those in which a match can lie. Returns
+    the batch's partitions.
     """
-    layout = table.layout
-    if layout is not None:
-        table.recover()
-        if search_in is None and layout.time_column in keys:
-            search_in = layout.partitions_of(batch)
+    layout = table.require_layout()
+    table.recover()
+    sizes = layout.sizes_of(batch)
+    if search_in is None and layout.time_column in keys:
+        search_in = sizes.keys()
     stored = table.read() if search_in is None else table.read_partitions(search_in)
-    table.append(anti_join(batch, stored, keys))
+    if crowded := crowded_groups(sizes):
+        # The batch may have a hot key. Usually few of its keys are known, and once those are worked
+        # out from the keys alone, its rows can be matched without being shuffled by key.
+        stored = materialized(semi_join(batch.select(*map(identifier, keys)).distinct(), stored, keys))
+    table.append(anti_join(batch, stored, keys), crowded)
+    return set(sizes)
 
 
 def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine) -> set[Partition]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions.quoting import identifier, literal, one_of
 from tripmill.functions.times import day_of, month_of, within
+from tripmill.operators.skew import crowded_groups, gather, group_sizes
 from tripmill.periods import Interval, month_start
 
 Grain = Literal["day", "month"]
@@ -25,21 +26,23 @@ class Layout:
     """Partitions by the day or month of ``time_column``, with files sorted by ``cluster_by``.
 
     Spark prunes only on a stored column, so the day or month is kept in ``partition_column``.
+    ``keeps_copies`` marks a table of raw rows, one of which may be repeated any number of times.
     """
 
     time_column: str
     partition_column: str
     grain: Grain = "day"
     cluster_by: tuple[str, ...] = ()
+    keeps_copies: bool = False
 
     def __post_init__(self) -> None:
         if self.grain not in ("day", "month"):
             raise ValueError(f"partitions are by day or month, not by {self.grain}")
 
     @classmethod
-    def by_pickup(cls, grain: Grain, time_column: str = "pickup_datetime") -> Layout:
+    def by_pickup(cls, grain: Grain, time_column: str = "pickup_datetime", keeps_copies: bool = False) -> Layout:
         """The usual layout of a trip table. Days rewrite less per late row; months make fewer, larger files."""
-        return cls(time_column, "pickup_date" if grain == "day" else "pickup_month", grain)
+        return cls(time_column, "pickup_date" if grain == "day" else "pickup_month", grain, (), keeps_copies)
 
     @classmethod
     def from_json(cls, text: str) -> Layout:
@@ -69,9 +72,13 @@ class Layout:
         first, last = self._partition_of(interval.start), self._partition_of(interval.end - timedelta.resolution)
         return f"{identifier(self.partition_column)} BETWEEN {literal(first)} AND {literal(last)}"
 
+    def sizes_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` fall into each partition: at most one entry per calendar day."""
+        return group_sizes(rows, self.partition_value)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions into which ``rows`` fall: at most one per calendar day, however many rows."""
-        return {partition for (partition,) in rows.selectExpr(self.partition_value).distinct().collect()}
+        """The partitions into which ``rows`` fall."""
+        return set(self.sizes_of(rows))
 
     def belongs_in(self, partitions: Collection[Partition]) -> str:
         """A filter, never null, for rows that are not stored yet and would fall into ``partitions``."""
@@ -84,14 +91,16 @@ class Layout:
             cases.append(f"{time} IS NOT NULL AND {within(time, enclosing)} AND {one_of(self.partition_value, days)}")
         return f"({' OR '.join(cases) or 'false'})"
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and bring each partition's rows together.
+    def distribute(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> DataFrame:
+        """Add the partition column and bring each partition's rows together, a large one's in many tasks.
 
-        Rebalancing, unlike repartitioning, merges small partitions into one task and splits a
-        large one over many, so no task has to write a whole busy day.
+        If the table keeps copies, ``rows`` are first counted to find the ``crowded`` partitions, unless
+        the caller knows them.
         """
-        column = identifier(self.partition_column)
-        return rows.selectExpr("*", f"{self.partition_value} AS {column}").hint("rebalance", column)
+        if crowded is None:
+            crowded = crowded_groups(self.sizes_of(rows)) if self.keeps_copies else ()
+        placed = rows.selectExpr("*", f"{self.partition_value} AS {identifier(self.partition_column)}")
+        return gather(placed, self.partition_column, crowded)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Order each task's rows as they are to lie in its files."""

@@ -41,7 +41,8 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction log, stored in two loads that each left files in most months, after compaction."""
     extracts = TripData(spark, data_dir)["trip_extracts"]
-    log = Namespace.scratch(spark).table("ingested_trips").create_if_absent(extracts.schema, Layout.by_pickup("month"))
+    log = Namespace.scratch(spark).table("ingested_trips")
+    log.create_if_absent(extracts.schema, Layout.by_pickup("month", keeps_copies=True))
     for load in (EARLY_EXTRACTIONS, f"NOT {EARLY_EXTRACTIONS}"):
         log.append(extracts.where(load))
     compact(log)
@@ -67,7 +68,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow files up to 2019 after an insert-only merge of all later ones."""
     trips = TripData(spark, data_dir)["yellow_tripdata"]
     table = Namespace.scratch(spark).table("yellow_tripdata")
-    table.replace(trips.where(FILES_UP_TO_2019), Layout.by_pickup("month", "tpep_pickup_datetime"))
+    table.replace(trips.where(FILES_UP_TO_2019), Layout.by_pickup("month", "tpep_pickup_datetime", keeps_copies=True))
     incremental.merge_insert_only(table, trips.where(f"NOT {FILES_UP_TO_2019}"), RAW_RECORD_KEY)
     return table.read()
 

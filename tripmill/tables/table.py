@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
@@ -186,11 +186,14 @@ class Table:
         self.layout = None
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, aligned by column name, without any matching. Stored files are not touched."""
+    def append(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> None:
+        """Add ``rows``, aligned by column name, without any matching. Stored files are not touched.
+
+        For ``crowded``, see :meth:`Layout.distribute`.
+        """
         if self.layout is not None:
             self._finish_saved_rewrite()
-        self._insert(self._distributed(rows))
+        self._insert(self._distributed(rows, crowded))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into; all others stay.
@@ -241,9 +244,9 @@ class Table:
         if specs := ", ".join(f"PARTITION ({column} = {literal(partition)})" for partition in partitions):
             self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {specs}")
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
+    def _distributed(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> DataFrame:
         rows = self.in_column_order(rows)
-        return self.layout.distribute(rows) if self.layout else rows
+        return self.layout.distribute(rows, crowded) if self.layout else rows
 
     def _insert(self, distributed: DataFrame, overwrite: bool = False) -> None:
         rows = self.layout.cluster(distributed) if self.layout else distributed
