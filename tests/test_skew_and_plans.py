@@ -7,10 +7,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, data_files, plan_of, settings
+from tests.support import bag, data_files, plan_of
 from tripmill.models.derived import TripData
 from tripmill.operators import joins
 from tripmill.reports import queries as reports
+from tripmill.session import changed_settings
 from tripmill.tables.incremental import merge_insert_only
 from tripmill.tables.layout import Layout
 
@@ -41,7 +42,7 @@ def hot_rows(spark):
     ids=["anti_join", "semi_join", "keep_least", "join_summary"],
 )
 def test_a_hot_key_of_a_join_is_split(spark, hot_rows, step, expected_rows):
-    with settings(spark, SMALL_LIMITS):
+    with changed_settings(spark, SMALL_LIMITS):
         result = step(hot_rows).selectExpr("count(*)", "max(payload)")
         assert result.collect()[0][0] == expected_rows
         assert "skew=true" in plan_of(result)
@@ -49,7 +50,7 @@ def test_a_hot_key_of_a_join_is_split(spark, hot_rows, step, expected_rows):
 
 def test_a_hot_day_is_written_by_many_tasks(spark, namespace, hot_rows):
     trips = hot_rows.selectExpr("TIMESTAMP_NTZ '2019-01-01 00:00:00' + make_dt_interval(key % 6) AS time", "payload")
-    with settings(spark, SMALL_LIMITS):
+    with changed_settings(spark, SMALL_LIMITS):
         table = namespace.table("trips").replace(trips, Layout("time", "day"))
     sizes = [pq.read_metadata(path).num_rows for path in data_files(table.location)]
     assert sum(sizes) == ROWS
@@ -83,7 +84,7 @@ def test_the_fact_needs_one_shuffle_before_which_copies_collapse(spark, sample_d
 def test_lookups_too_large_to_broadcast_are_shuffled_instead(spark, awkward_dir):
     data = TripData(spark, awkward_dir)
     expected = bag(data.fact())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         assert "Broadcast" not in plan_of(data.fact())
         assert bag(data.fact()) == expected
 

@@ -43,6 +43,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # A key with a third of all rows is less than five times the median if the partitions are few.
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        # Let a cached batch have as many partitions as its size calls for.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # List partition folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
@@ -57,6 +59,22 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks share one process and one disk."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None

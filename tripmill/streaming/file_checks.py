@@ -11,6 +11,9 @@ from tripmill.schemas import TIME_COLUMNS
 from tripmill.streaming.runner import catch_up
 from tripmill.tables.table import Table
 
+# Each shuffle partition gets a state store that writes files after every batch, however little it holds.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
 
 def failures_per_file(trips: DataFrame, service: str, zones: DataFrame) -> DataFrame:
     """Per ``source_file`` of raw trips: its rows, those failing each check, and whether it ``passed`` them all."""
@@ -36,4 +39,4 @@ def maintain_file_checks(trips: DataFrame, service: str, zones: DataFrame, resul
     """
     counts = failures_per_file(trips, service, zones)
     results.create_if_absent(counts.schema)
-    catch_up(counts, checkpoint, results.replace, mode="complete")
+    catch_up(counts, checkpoint, results.replace, mode="complete", settings=_SMALL_STATE)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripmill.session import changed_settings
 from tripmill.sources.landing import ANY_FILE_AGE
 
 
@@ -20,13 +21,21 @@ def stream_parquet(
     return reader.parquet(folder)
 
 
-def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:
+def catch_up(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame], object],
+    mode: str = "append",
+    settings: Mapping[str, object] | None = None,
+) -> None:
     """Hand everything that is new since ``checkpoint`` to ``handle``, batch by batch, and return.
 
     After a stop, the batch that was in hand is delivered again, so ``handle`` must be repeatable.
+    ``settings`` apply to this stream alone, which copies the session's when it starts.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(availableNow=True).start()
+    with changed_settings(stream.sparkSession, settings or {}):
+        query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
