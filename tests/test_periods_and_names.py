@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tripmill.named_queries import named_queries
 from tripmill.operators.columns import snake_case
 from tripmill.periods import Interval
 from tripmill.sources.monthly import MonthlyFile, monthly_files
@@ -62,3 +64,9 @@ def test_other_names_are_refused_before_they_become_paths(name):
 )
 def test_snake_case(name, expected):
     assert snake_case(name) == expected
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listed = Path(__file__).parents[1].joinpath("QUERIES.md").read_text()
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listed

@@ -219,11 +219,15 @@ def _query(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Without ``spark``, start a session whose catalog outlasts the process."""
+    """Run one command. Without ``spark``, start a session whose catalog outlasts the process.
+
+    The scratch tables of a ready-made query are the exception, and stay out of the metastore.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
-    spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    catalog = "in-memory" if args.job is _query else "hive"
+    spark = spark or build_session(settings={"spark.sql.catalogImplementation": catalog})
     try:
         args.job(Warehouse(spark, args.warehouse or spark.conf.get("spark.sql.warehouse.dir"), args.prefix), args)
     except JobError as error:

@@ -193,6 +193,8 @@ class Suite:
         report = CheckReport(self, models, sorted(CheckResult(*row) for row in results.collect()))
         for result in report.results:
             result.log()
+        if not report.passed:
+            log.warning("the run has failed %d of its %d checks", len(report.failed), len(report.results))
         return report
 
 

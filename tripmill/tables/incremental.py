@@ -1,7 +1,7 @@
 """The ways to bring a batch into a stored table. The table itself is the only state.
 
-Each reads and writes only the partitions that the batch concerns. Except for the plain appends,
-each can be repeated, after success or after a stop, without losing or doubling a row.
+Each reads and writes only the partitions that the batch concerns, and each merge or replacement
+can be repeated, after success or after a stop.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ def merge_insert_only(
     includes the time by which the table is partitioned, only the batch's partitions are searched
     for it. Otherwise all are, unless ``search_in`` names those in which a match can lie. Returns
     the batch's partitions.
+
+    A rerun never loses or doubles a key. But if the process died while finished files were being
+    renamed into place, a new key whose repeats lay in several files may keep only some of them.
     """
     layout = table.require_layout()
     table.recover()
