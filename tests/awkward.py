@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql.types import StructField
 
-from tests.support import csv_header, write_tables
+from tests.support import csv_header, trip, write_tables
 from tripmill.schemas import CSV_LAYOUTS, DECIMAL, DOUBLE, INTEGER, SOURCE_TABLES, TEXT, TIME
 
 _VALUES = {
@@ -26,6 +26,7 @@ _VALUES = {
 }
 
 # Around the bounds of the queries, in the hour that daylight saving skips, with fractions, and far away.
+_CALENDAR_ENDS = ["0001-01-01", "9999-12-31 23:59:59.999999"]
 _MART_TIMES = [
     *("1969-12-31 23:59:30", "2018-12-31 23:59:59.999999", "2019-01-01", "2019-01-01 00:00:00.5"),
     *("2019-01-01 00:20:01", "2019-02-01", "2019-03-10 01:59:59", "2019-03-10 02:30", "2019-03-10 03:10"),
@@ -35,7 +36,7 @@ _LATER_MART_TIMES = [*_MART_TIMES, "2020-01-01 00:00:01", "2020-01-01 00:45", "2
 _ONE_NIGHT = ["2019-03-10 01:00", "2019-03-10 01:59:59", "2019-03-10 02:30", "2019-03-10 04:00", "2019-03-10 04:01"]
 _EXTRACT_TIMES = [
     *("2024-09-30 23:59:59.999999", "2024-10-01", "2024-10-09 23:59:59", "2024-10-10", "2024-10-13", "2024-11-01"),
-    *("2024-11-03 01:30", "2025-01-01", "2025-03-09 02:30", "2025-04-01"),
+    *("2024-11-03 01:30", "2025-01-01", "2025-03-09 02:30", "2025-04-01", *_CALENDAR_ENDS),
 ]
 _SPRING_TIMES = ["2024-02-29 23:59:59.999999", "2024-03-01", "2024-03-10 02:30", "2024-03-15 23:59:59.5", "2024-03-16"]
 _AUTUMN_TIMES = ["2025-03-09 02:30", "2025-11-01", "2025-11-18", "2025-11-18 23:59:59.000001", "2025-12-01"]
@@ -78,7 +79,13 @@ def write_data_folder(folder: Path, seed: int) -> str:
 
         early = of_files(_MART_TIMES, "2019-01", "2019-08", "2019-12")
         metered = of_files(_ONE_NIGHT, "2019-03", ratecodeid=[1 if service == "yellow" else "1.0"])
-        return early + metered + of_files(_LATER_MART_TIMES, "2020-01", "2021-03")
+        hashed_alike = [
+            trip(service, "2019-01-01", pulocationid=1, dolocationid=23),
+            trip(service, "2019-01-01", pulocationid=12, dolocationid=3),
+            trip(service, "2019-01-01 00:00:00.5", pulocationid=12, dolocationid=3),
+            trip(service, None, "2019-01-01", pulocationid=None, dolocationid=123),
+        ]
+        return early + metered + hashed_alike + of_files(_LATER_MART_TIMES + _CALENDAR_ENDS, "2020-01", "2021-03")
 
     unbounded = {"extra": [*_VALUES[DOUBLE], inf, -inf, 1e30], "ratecodeid": [*_VALUES[DOUBLE], 2.0**63, -(2.0**63)]}
     files, lines = _csv_files(draw)
@@ -90,12 +97,16 @@ def write_data_folder(folder: Path, seed: int) -> str:
         yellow_parquet_trips=rows(
             "yellow_parquet_trips",
             80,
-            _SPRING_TIMES,
+            _SPRING_TIMES + _CALENDAR_ENDS,
             source_file=_names("yellow", "parquet", "2024-02", "2024-03"),
             **unbounded,
         ),
         green_parquet_trips=rows(
-            "green_parquet_trips", 120, _AUTUMN_TIMES, source_file=_names("green", "parquet", "2025-11"), **unbounded
+            "green_parquet_trips",
+            120,
+            _AUTUMN_TIMES + _CALENDAR_ENDS,
+            source_file=_names("green", "parquet", "2025-11"),
+            **unbounded,
         ),
         trip_extracts=rows("trip_extracts", 400, _EXTRACT_TIMES, taxi_type=["yellow", "green"], extracted_at=_RUNS),
         trip_csv_files=files,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import shutil
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -140,6 +140,24 @@ def test_a_batch_row_outside_the_interval_fails_before_anything_changes(stored,
     assert notes(table) == {"old": 2}
 
 
+def test_rows_that_the_batch_itself_leaves_out_are_not_taken_for_strays(spark, namespace, stored, trips):
+    table = stored((JANUARY, 1, "old"))
+    source = namespace.table("source").replace(trips((JANUARY, 0, "new"), (FEBRUARY, 7, "unwanted"))).read()
+    batch = source.join(spark.range(1).toDF("vendor"), "vendor")
+    incremental.replace_interval(table, batch, Interval.of_months("2019-01"))
+    assert notes(table) == {"new": 1}
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_the_first_and_last_moments_of_the_calendar_are_times_like_any_other(stored, trips, grain):
+    table = stored((datetime.min, 1, "old"), grain=grain)
+    incremental.merge_above_mark(table, trips((datetime.min, 1, "first"), (datetime.max, 1, "old")), KEY, timedelta(1))
+    incremental.merge_above_mark(table, trips((datetime.max, 2, "at the mark")), KEY)
+    incremental.merge_upsert(table, trips((datetime.max, 1, "last")), KEY)
+    incremental.replace_interval(table, trips(), Interval.of_year(2019))
+    assert notes(table) == {"first": 1, "last": 1}
+
+
 @pytest.mark.parametrize(
     ("lookback", "expected"),
     [(timedelta(), ["old", "old", "after"]), (timedelta(days=31), ["old", "changed", "at", "before", "after"])],

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-Value = str | bool | int | float | Decimal | date | datetime | None
+Value = str | bool | int | float | Decimal | date | datetime | timedelta | None
 
 # Spark expands ${...} inside SQL text, so the dollar sign is escaped along with the usual two.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -28,6 +28,8 @@ def literal(value: Value) -> str:
             return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
         case date():
             return f"DATE '{value.isoformat()}'"
+        case timedelta():
+            return f"INTERVAL {value // timedelta.resolution} MICROSECONDS"
         case float():
             return f"DOUBLE('{value}')"
         case Decimal():

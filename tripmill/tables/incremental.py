@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.functions.quoting import identifier, literal
 from tripmill.functions.times import within
@@ -92,11 +93,13 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
     """
     layout = table.require_layout()
     table.recover()
-    inside = within(identifier(layout.time_column), interval)
+    time = identifier(layout.time_column)
+    inside = within(time, interval)
     complaint = literal(f"the batch for {table} has a row outside {interval}")
-    batch = batch.where(f"IF({inside}, true, raise_error({complaint}))")
+    batch = batch.withColumn(layout.time_column, F.expr(f"IF({inside}, {time}, raise_error({complaint}))"))
 
-    affected = {day for day in table.partitions() if day and interval.overlaps(layout.span(day))}
+    begun = {day for day in table.partitions() if day and day <= interval.end.date()}
+    affected = {day for day in begun if interval.overlaps(layout.span(day))}
     straddling = {day for day in affected if not interval.covers(layout.span(day))}
     rows = batch.unionByName(table.read_partitions(straddling).where(f"NOT {inside}")) if straddling else batch
     emptied = affected - layout.partitions_of(rows) if affected else set()
@@ -133,9 +136,10 @@ def merge_above_mark(table: Table, rows: DataFrame, keys: Sequence[str], lookbac
         table.replace(evolve_schema(table, rows), layout, table.read().schema)
         return
     table.set_property(_MARK_IN_USE, mark.isoformat())
-    beyond = Interval(mark - lookback + timedelta.resolution, datetime.max)
-    batch = evolve_schema(table, rows.where(f"{identifier(layout.time_column)} >= {literal(beyond.start)}"))
-    contested = layout.partitions_of(table.read(beyond))
+    bound = f"({literal(mark)} - {literal(lookback)})"
+    beyond = f"{identifier(layout.time_column)} > {bound}"
+    batch = evolve_schema(table, rows.where(beyond))
+    contested = layout.partitions_of(table.scan().where(layout.reaching(bound)).where(beyond))
     _rewrite_contested(table, batch, _incoming_wins(keys), contested)
     table.append(batch.where(f"NOT {layout.belongs_in(contested)}"))
     table.set_property(_MARK_IN_USE, None)

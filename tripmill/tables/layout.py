@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tripmill.functions.quoting import identifier, literal, one_of
-from tripmill.functions.times import day_of, month_of, within
+from tripmill.functions.times import day_of, month_of
 from tripmill.operators.skew import crowded_groups, gather, group_sizes
-from tripmill.periods import Interval, month_start
+from tripmill.periods import Interval
 
 Grain = Literal["day", "month"]
 
@@ -57,7 +57,7 @@ class Layout:
     @property
     def partition_value(self) -> str:
         """SQL for the partition to which a row belongs."""
-        return (day_of if self.grain == "day" else month_of)(identifier(self.time_column))
+        return self._partition_of(identifier(self.time_column))
 
     def span(self, partition: date) -> Interval:
         """The times that a partition holds."""
@@ -69,8 +69,12 @@ class Layout:
 
     def overlapping(self, interval: Interval) -> str:
         """A filter that prunes a scan to the partitions which may hold times in ``interval``."""
-        first, last = self._partition_of(interval.start), self._partition_of(interval.end - timedelta.resolution)
-        return f"{identifier(self.partition_column)} BETWEEN {literal(first)} AND {literal(last)}"
+        last = self._partition_of(literal(interval.end - timedelta.resolution))
+        return f"{self.reaching(literal(interval.start))} AND {identifier(self.partition_column)} <= {last}"
+
+    def reaching(self, moment: str) -> str:
+        """A filter that prunes a scan to the partitions which may hold the SQL ``moment`` or later times."""
+        return f"{identifier(self.partition_column)} >= {self._partition_of(moment)}"
 
     def sizes_of(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` fall into each partition: at most one entry per calendar day."""
@@ -87,8 +91,8 @@ class Layout:
         cases = [f"{time} IS NULL"] if None in partitions else []
         if days:
             # The enclosing range adds nothing to the list, but a source scan can skip data by it.
-            enclosing = Interval(self.span(days[0]).start, self.span(days[-1]).end)
-            cases.append(f"{time} IS NOT NULL AND {within(time, enclosing)} AND {one_of(self.partition_value, days)}")
+            enclosing = f"{time} >= {literal(days[0])} AND {time} < {literal(days[-1])} + INTERVAL 1 {self.grain}"
+            cases.append(f"{time} IS NOT NULL AND {enclosing} AND {one_of(self.partition_value, days)}")
         return f"({' OR '.join(cases) or 'false'})"
 
     def distribute(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> DataFrame:
@@ -106,5 +110,5 @@ class Layout:
         """Order each task's rows as they are to lie in its files."""
         return rows.sortWithinPartitions(*map(identifier, [self.partition_column, *self.cluster_by]))
 
-    def _partition_of(self, moment: datetime) -> date:
-        return moment.date() if self.grain == "day" else month_start(moment)
+    def _partition_of(self, time: str) -> str:
+        return day_of(time) if self.grain == "day" else month_of(time)
