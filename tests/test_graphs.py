@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
 from tests.brute_force import components_by_search, pagerank_by_walking
-from tests.support import frame
+from tests.support import at, bag, frame, trip, write_tables
 from tripmill.operators.components import connected_components
 from tripmill.operators.pagerank import pagerank
+from tripmill.quality.queries import duplicate_trip_clusters
 
 
 @pytest.mark.parametrize("max_remainder_edges", [0, 100, 10_000])
@@ -40,3 +42,15 @@ def test_pagerank_with_a_dead_end_a_loop_and_an_isolated_node(spark, max_dense_n
         max_dense_nodes=max_dense_nodes,
     )
     assert dict(scores.collect()) == pytest.approx(pagerank_by_walking(nodes, edges), abs=1e-9)
+
+
+def test_duplicate_clusters_follow_a_long_chain_and_take_in_a_crowded_start_and_end(spark, tmp_path):
+    def record(start, end, **values):
+        return trip("green", *(at("2019-01-01") + timedelta(seconds=second) for second in (start, end)), **values)
+
+    chain = [record(step + shift, 10_000 + step) for step in range(400) for shift in (0, 1)]
+    crowd = [record(20_000, 30_000 + end) for end in range(300)] + [record(20_001 + n, 30_000) for n in range(300)]
+    apart = [record(0, 10_000, vendorid=2), record(0, 10_000, dolocationid=None), *[record(40_000, 40_001)] * 2]
+    data_dir = write_tables(tmp_path, green_tripdata=chain + chain[:5] + crowd + apart)
+    clusters = duplicate_trip_clusters(spark, data_dir)
+    assert bag(clusters, "record_count", "row_count", "start_count") == {(800, 805, 401): 1, (600, 600, 301): 1}

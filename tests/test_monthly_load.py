@@ -83,6 +83,17 @@ def test_a_backfill_stopped_before_logging_can_be_restarted_and_retries_only_fai
     assert report == Counter([("loaded", 1, 0), ("loaded", 2, 0), ("loaded", 1, 1)])
 
 
+def test_a_backfill_keeps_the_steps_that_it_finished(load):
+    deliver_month(load, 1, csv_line("green", MORNING))
+    Path(str(load.landing.root), "green_tripdata_2019-02.csv.gz").write_text("made-up damage: this is not gzip")
+    with pytest.raises(Exception, match="2019-02.csv.gz"):
+        load.backfill_files(load.landing.files(), step=1)
+
+    deliver(load.landing, "green_tripdata_2019-02.csv.gz", csv_line("green", MORNING), csv_line("green", EVENING))
+    assert [outcome.lines_read for outcome in load.backfill_files(load.landing.files(), step=1)] == [2]
+    assert load.table("green").read().count() == 2
+
+
 def test_the_watcher_loads_each_file_once_and_goes_on_after_a_malformed_one(load, tmp_path):
     checkpoint = str(tmp_path / "checkpoint")
     assert ingest_new_files(load, checkpoint) == []

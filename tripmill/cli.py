@@ -23,7 +23,7 @@ from tripmill.plans import database_load
 from tripmill.plans.fhv_load import load_fhv
 from tripmill.plans.interval_job import IntervalJob
 from tripmill.plans.mart_build import MART_SOURCES, TARGETS, build_mart
-from tripmill.plans.monthly_load import FileOutcome, MonthlyLoad
+from tripmill.plans.monthly_load import MONTHS_PER_STEP, FileOutcome, MonthlyLoad
 from tripmill.plans.seeds import LOOKUP_SEEDS, load_seeds, seed_path
 from tripmill.plans.warehouse_load import load_warehouse
 from tripmill.schemas import ALL_SERVICES, CSV_LAYOUTS, TAXI_SERVICES
@@ -57,6 +57,7 @@ _OPTIONS = {
     "--start": {"required": True, "type": as_datetime, "help": "first moment: yyyy-MM, a date or a time"},
     "--end": {"required": True, "type": as_datetime, "help": "first moment that no longer counts"},
     "--extension": {"choices": (CSV, GZIP_CSV), "default": CSV},
+    "--step": {"type": int, "default": MONTHS_PER_STEP, "help": "months to merge at once; a stop costs at most these"},
     "--target": {"choices": tuple(TARGETS), "default": "dev"},
     "--full-refresh": {"action": "store_true", "help": "discard what the incremental tables hold"},
     "--lookback-days": {"type": int, "default": 0, "help": "also merge trips this far before the latest stored one"},
@@ -91,11 +92,11 @@ def _load_month(warehouse: Warehouse, args: Arguments) -> None:
     log.info("%s", _monthly_load(warehouse, args, args.extension).load_month(args.service, args.month))
 
 
-@_command("backfill", "--landing", "--services", "--start", "--end", "--extension")
+@_command("backfill", "--landing", "--services", "--start", "--end", "--extension", "--step")
 def _backfill(warehouse: Warehouse, args: Arguments) -> None:
     """Merge many months at once, resuming an earlier backfill, and print a report per file."""
     load = _monthly_load(warehouse, args, args.extension)
-    outcomes = load.backfill(args.services, _interval(args))
+    outcomes = load.backfill(args.services, _interval(args), args.step)
     _show(load.report(monthly_files(args.services, _interval(args), args.extension)).orderBy("filename"))
     _fail_if_refused(outcomes)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -36,6 +36,7 @@ from tripmill.tables.table import Table
 
 log = logging.getLogger(__name__)
 
+MONTHS_PER_STEP = 12
 LOADED, FAILED = "loaded", "failed"
 
 
@@ -72,26 +73,22 @@ class MonthlyLoad:
             raise MalformedFileError(outcome.problem)
         return outcome
 
-    def backfill(self, services: Sequence[str], interval: Interval) -> list[FileOutcome]:
+    def backfill(self, services: Sequence[str], interval: Interval, step: int = MONTHS_PER_STEP) -> list[FileOutcome]:
         """Load the services' files of all months that overlap ``interval``; see :meth:`backfill_files`."""
-        return self.backfill_files(monthly_files(services, interval, self.extension))
+        return self.backfill_files(monthly_files(services, interval, self.extension), step)
 
-    def backfill_files(self, wanted: Sequence[MonthlyFile]) -> list[FileOutcome]:
-        """Load many months in one merge per service, with the result of loading them one by one.
+    def backfill_files(self, wanted: Sequence[MonthlyFile], step: int = MONTHS_PER_STEP) -> list[FileOutcome]:
+        """Load ``step`` months at a time, in one merge per service, with the result of loading them one by one.
 
         Malformed files are logged and left out. Files that the log knows as loaded are not read
-        again, so a stopped backfill resumes where it was. Returns the outcomes of the files it read.
+        again, so a stopped backfill resumes at its last step. Returns the outcomes of the files it read.
         """
         self.landing.require(wanted)
         done = {row.filename for row in self.outcomes().where(one_of("status", [LOADED])).collect()}
         pending = [file for file in wanted if file.name not in done]
-        by_service = side_by_side(
-            self.namespace.spark,
-            lambda service: self._load_files(service, [file for file in pending if file.service == service]),
-            sorted({file.service for file in pending}),
-        )
-        outcomes = list(chain.from_iterable(by_service))
-        self.record(outcomes)
+        outcomes = []
+        for months in batched(sorted({file.month for file in pending}), step):
+            outcomes += self._load_and_record([file for file in pending if file.month in months])
         return outcomes
 
     def load_lines(self, service: str, lines: DataFrame) -> list[FileOutcome]:
@@ -150,6 +147,15 @@ class MonthlyLoad:
     def _log(self) -> Table:
         return self.namespace.table("load_log")
 
+    def _load_and_record(self, files: Sequence[MonthlyFile]) -> list[FileOutcome]:
+        def load(service: str) -> list[FileOutcome]:
+            return self._load_files(service, [file for file in files if file.service == service])
+
+        services = sorted({file.service for file in files})
+        outcomes = list(chain.from_iterable(side_by_side(self.namespace.spark, load, services)))
+        self.record(outcomes)
+        return outcomes
+
     def _load_files(self, service: str, files: Sequence[MonthlyFile]) -> list[FileOutcome]:
         found = {outcome.filename: outcome for outcome in self.load_lines(service, self.landing.read_lines(files))}
         return [found.get(file.name, FileOutcome(file.name, LOADED, 0)) for file in files]

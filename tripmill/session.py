@@ -37,6 +37,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
     They change speed only, never a result.
     """
+    # With dynamic allocation, few executors may have registered yet.
+    cores = max(spark.sparkContext.defaultParallelism, 8)
     defaults = {
         # Late rows scatter a few bytes over many partitions. Opening the files is then the cost,
         # so such a write should not be folded into a single task.
@@ -46,7 +48,7 @@ def tune(spark: SparkSession) -> SparkSession:
         # Let a cached batch have as many partitions as its size calls for.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # List partition folders with one task per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     if runs_in_one_process(spark):
         # Spark's sizes for splitting a hot partition suit a cluster. One machine seldom reaches them,
