@@ -81,6 +81,13 @@ def test_upsert_rewrites_only_partitions_with_a_match(stored, trips):
     assert notes(table) == expected
 
 
+def test_a_batch_may_be_derived_from_the_table_it_goes_into(stored):
+    table = stored((JANUARY, 1, "x"))
+    marked = table.read().selectExpr("time", "vendor", "concat(note, '!') AS note")
+    incremental.merge_upsert(table, marked.union(marked.selectExpr("time + INTERVAL 1 MONTH", "vendor", "note")), KEY)
+    assert notes(table) == {"x!": 2}
+
+
 @contextmanager
 def dying_between_delete_and_rename(monkeypatch):
     def delete_and_die(table, rows, overwrite=False):

@@ -1,4 +1,4 @@
-"""Spark sessions for the jobs, and the shared folder in which they keep intermediate data."""
+"""Spark sessions for the jobs, and how they keep intermediate results and run work concurrently."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ from tripmill.operators.joins import anti_join, semi_join
 from tripmill.operators.skew import crowded_groups
 from tripmill.periods import Interval
 from tripmill.schemas import types_of
-from tripmill.session import cached, materialized
+from tripmill.session import materialized
 from tripmill.tables.layout import Partition
 from tripmill.tables.table import Table
 
@@ -63,7 +63,8 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine)
     must settle a row's partition, as a trip's key settles its pickup time.
 
     Only partitions in which a batch row meets a stored one are rewritten. The others, which is all
-    of them for new or merely late rows, just get more files.
+    of them for new or merely late rows, just get more files. The batch is read several times and
+    must not depend on the table.
     """
     layout = table.require_layout()
     table.recover()
@@ -79,10 +80,10 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine)
 def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows whose key the batch has, and insert the rest. Nulls equal each other.
 
-    The batch must have one row per key, and the key must settle a row's partition.
+    The batch must have one row per key, and the key must settle a row's partition. It is computed once,
+    before the table changes, so it may be derived from the table.
     """
-    with cached(batch):
-        merge(table, batch, keys, _incoming_wins(keys))
+    merge(table, materialized(batch), keys, _incoming_wins(keys))
 
 
 def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None:
