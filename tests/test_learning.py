@@ -38,6 +38,17 @@ def test_an_exact_tariff_is_recovered_and_an_undetermined_one_is_null(spark):
     assert fits == {"Green": pytest.approx((6, 3, 2, 0.5, 0, 1, 33), abs=1e-6), "Yellow": (4, *[None] * 4, 0, None)}
 
 
+def test_a_distance_that_never_varies_determines_no_tariff_however_the_rows_are_split(spark):
+    trips = spark.range(0, 4000, 1, 7).selectExpr(
+        "STRING(id % 40) AS service_type",
+        "1 AS rate_code_id",
+        "0.1 + 0.37 * (id % 40) AS trip_distance",
+        "1 + id % 13 AS trip_duration_minutes",
+        "5 + id % 17 AS fare_amount",
+    )
+    assert bag(fare_rate_model(trips), "per_mile") == {None: 40}
+
+
 def test_durations_are_predicted_better_than_by_the_overall_pace(spark, sample_dir):
     usable = "trip_distance > 0 AND trip_distance < 100 AND trip_duration_minutes BETWEEN 1 AND 180"
     ((held_out, baseline_error),) = from_fact(

@@ -6,7 +6,7 @@ from math import nan
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, write_tables
 from tripmill.operators import columns, joins
 from tripmill.operators.filters import filter_interval, filter_valid_amounts
 from tripmill.operators.ranking import dedup_first, dedup_latest
@@ -45,6 +45,11 @@ def test_only_numbers_from_zero_up_are_valid_amounts(spark):
     assert bag(filter_valid_amounts(fares, ["fare"])) == {0.0: 2}
 
 
+def test_negative_zero_is_valid_even_where_a_parquet_file_holds_nothing_else(spark, tmp_path):
+    extracts = read_source(spark, write_tables(tmp_path, trip_extracts=[{"tip_amount": -0.0}] * 3), "trip_extracts")
+    assert filter_valid_amounts(extracts, ["tip_amount"]).count() == 3
+
+
 def test_a_year_reaches_the_scan_as_a_range(spark, sample_dir):
     year = filter_interval(read_source(spark, sample_dir, "fhv_tripdata"), "pickup_datetime", Interval.of_year(2019))
     assert "GreaterThanOrEqual(pickup_datetime,2019-01-01T00:00), LessThan(pickup_datetime,2020-01" in plan_of(year)

@@ -15,6 +15,9 @@ IMPLAUSIBLE_FARE = 500
 # Miles and minutes count as lying on one line if less than this share of their variance is their own.
 _COLLINEAR_BELOW = 1e-12
 
+# Merging the tasks' means leaves a constant with a variance of rounding errors, far below this.
+_CONSTANT_BELOW = 1e-22
+
 
 def fare_rate_model(fact: DataFrame) -> DataFrame:
     """Per service, the least-squares base fare and rates per mile and minute, and what zero fares missed.
@@ -38,7 +41,8 @@ def fare_rate_model(fact: DataFrame) -> DataFrame:
     return moments.selectExpr(
         "*",
         "miles_miles * minutes_minutes - miles_minutes * miles_minutes AS spread",
-        f"IF(spread > {_COLLINEAR_BELOW} * miles_miles * minutes_minutes, spread, NULL) AS determinant",
+        f"least(miles_miles, minutes_minutes) > {_CONSTANT_BELOW} AS both_vary",
+        f"IF(both_vary AND spread > {_COLLINEAR_BELOW} * miles_miles * minutes_minutes, spread, NULL) AS determinant",
         "(miles_fare * minutes_minutes - minutes_fare * miles_minutes) / determinant AS per_mile",
         "(minutes_fare * miles_miles - miles_fare * miles_minutes) / determinant AS per_minute",
         "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",

@@ -1,4 +1,4 @@
-"""Row filters, written so that they reach the Parquet scan."""
+"""Row filters. Those on keys and times are written so that they reach the Parquet scan."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def filter_interval(rows: DataFrame, column: str, interval: Interval) -> DataFra
 
 def valid_amounts(columns: Iterable[str]) -> str:
     """The condition that every one of ``columns`` is a number of at least 0. Null and NaN are not."""
-    return " AND ".join(f"{name} >= 0 AND NOT isnan({name})" for name in map(identifier, columns))
+    # ``nanvl`` also keeps the comparison from Parquet's own filters, which rank negative zero below zero.
+    return " AND ".join(f"nanvl({identifier(column)}, -1) >= 0" for column in columns)
 
 
 def filter_valid_amounts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
