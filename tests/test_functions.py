@@ -41,6 +41,8 @@ def test_one_of_matches_null_only_if_listed(spark):
         ("bigint", dict.fromkeys(["", ".", "-", "1.5", "+1", " 1", "1e2", "１", "1\u2028", str(2**63)])),
         ("decimal(38,9)", {".5": Decimal("0.5"), "-0.0000000005": Decimal("-1E-9"), "9" * 29: Decimal("9" * 29)}),
         ("decimal(38,9)", dict.fromkeys(["1e2", "1.2.3", "NaN", "9" * 29 + ".9999999995"])),
+        ("decimal(38,9)", {"0" * 60 + "1": 1, "0." + "0" * 60 + "1": 0, "0." + "9" * 14_000: 1, "1" * 14_000: None}),
+        ("bigint", {"0" * 60 + "1." + "0" * 60: 1, "1." + "0" * 60 + "1": None}),
         ("double", {"0.1": 0.1, "5.": 5.0, "1d": None, "Infinity": None, "9" * 400: None}),
         ("timestamp_ntz", {"2019-03-10 02:30:00": at("2019-03-10 02:30"), "2020-02-29 00:00:00": at("2020-02-29")}),
         ("timestamp_ntz", dict.fromkeys(["2019-02-29 00:00:00", "2019-01-01", "2019-01-01 23:59:60", "2019"])),

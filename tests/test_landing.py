@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -111,7 +112,7 @@ def test_inferred_types_heed_the_last_line_too(landing):
     assert bag(rows) == {(1, 2.0, at("2019-01-01"), None, "3"): 300, (-4, 0.5, None, None, "x"): 1}
 
 
-TRICKY_TEXT = st.none() | st.text(st.sampled_from(list(' \t\n\r",\\#\'aé😀')), max_size=5)
+TRICKY_TEXT = st.none() | st.text(st.sampled_from(list(' \t\n\r",\\#\'aé😀\0\x85\u2028\ufeff')), max_size=5)
 TRICKY_ROWS = st.tuples(TRICKY_TEXT, st.floats(allow_nan=False), st.none() | st.datetimes(), TRICKY_TEXT)
 
 
@@ -124,6 +125,13 @@ def test_quoted_csv_reads_back_exactly(spark, tmp_path_factory, rows):
     assert bag(csv_files.read_csv(spark, folder, written.schema)) == Counter(rows)
 
 
+def test_every_short_text_of_special_characters_reads_back(spark, tmp_path):
+    texts = ["".join(letters) for length in range(4) for letters in product('\0\n\r",\\# a', repeat=length)]
+    written = frame(spark, "first STRING, last STRING", *zip(texts, texts))
+    csv_files.write_csv(written, str(tmp_path / "texts.csv"))
+    assert bag(csv_files.read_csv(spark, str(tmp_path / "texts.csv"), written.schema)) == Counter(zip(texts, texts))
+
+
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     for value in ("old", "new"):
         csv_files.export_csv(frame(spark, "a STRING, b STRING", (value, "")), str(tmp_path / "export"))

@@ -17,6 +17,8 @@ from tripmill.operators.columns import without_nan
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which quoted text would then lose.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
