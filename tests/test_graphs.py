@@ -1,4 +1,4 @@
-"""Components and PageRank against brute force, both on their distributed and on their small-graph path."""
+"""Components and PageRank against brute force."""
 
 from __future__ import annotations
 
@@ -15,14 +15,13 @@ from tripmill.operators.pagerank import pagerank
 from tripmill.quality.queries import duplicate_trip_clusters
 
 
-@pytest.mark.parametrize("max_remainder_edges", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_star_and_scattered_links(spark, max_remainder_edges):
+def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     draw = random.Random(3)
     links = [(node, node + 1) for node in range(150)] + [(leaf, 1000) for leaf in range(1001, 1100)]
     links += [(draw.randrange(2000, 2120), draw.randrange(2000, 2120)) for _ in range(70)] + [(5, 4), (9000, 9000)]
 
     found = defaultdict(list)
-    for node, component in connected_components(frame(spark, "x LONG, y LONG", *links), max_remainder_edges).collect():
+    for node, component in connected_components(frame(spark, "x LONG, y LONG", *links)).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == components_by_search(links)
     assert all(component in nodes for component, nodes in found.items())
@@ -32,14 +31,12 @@ def test_no_links_give_no_components(spark):
     assert connected_components(frame(spark, "x STRING, y STRING")).collect() == []
 
 
-@pytest.mark.parametrize("max_dense_nodes", [0, 1000])
-def test_pagerank_with_a_dead_end_a_loop_and_an_isolated_node(spark, max_dense_nodes):
+def test_pagerank_with_a_dead_end_a_loop_and_an_isolated_node(spark):
     edges = [(1, 2, 5), (1, 2, 1), (1, 3, 2), (2, 1, 1), (2, 2, 3), (2, 4, 9), (3, 4, 1)]
     nodes = [1, 2, 3, 4, 5]
     scores = pagerank(
         frame(spark, "node LONG", *zip(nodes)),
         frame(spark, "source LONG, target LONG, weight LONG", *edges),
-        max_dense_nodes=max_dense_nodes,
     )
     assert dict(scores.collect()) == pytest.approx(pagerank_by_walking(nodes, edges), abs=1e-9)
 

@@ -1,43 +1,44 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins whichever of itself and its neighbours has the least hash. That
-shrinks any graph, even a long chain, by a constant factor on average, so the steps are
-logarithmic in number and each is cheaper than the one before.
+In each step every node joins whichever of itself and its neighbours comes first in some order. A
+random order shrinks any graph, even a long chain, by a constant factor on average, so the steps are
+logarithmic in number and each is cheaper than the one before. Every order is used twice in a row,
+which finishes any star, and the first order is that of the ids, since links usually point to the
+least id of a group.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.joins import join_lookup
-from tripmill.session import materialized
+from tripmill.scratch import materialized, release, scratch_scope
 
-# A remainder of at most this many edges is not worth further Spark jobs.
-MAX_REMAINDER_EDGES = 10_000
 
-
-def connected_components(links: DataFrame, max_remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked node with one node of its component.
 
     ``links`` has two columns of text or integer ids; direction and repeats do not matter. The
     result has ``node`` and ``component``, and leaves out nodes that are linked only to themselves.
     """
-    edges = _simplified(links)
-    steps = []
-    while edges.count() > max_remainder_edges:
-        step = _choose_representatives(edges, seed=len(steps))
-        for end in ("a", "b"):
-            edges = join_lookup(edges, step, (end, "node"), {f"new_{end}": "component"}, "inner")
-        edges = _simplified(edges.select("new_a", "new_b"))
-        steps.append(step)
-
-    labels = _label_remainder(edges)
-    for step in reversed(steps):
-        followed = join_lookup(step, labels, ("component", "node"), {"later": "component"})
-        labels = materialized(followed.selectExpr("node", "coalesce(later, component) AS component"))
-    return labels
+    with scratch_scope() as scope:
+        edges = _simplified(links)
+        steps = []
+        while not steps or not edges.isEmpty():
+            step = _choose_representatives(edges, order=len(steps) // 2)
+            contracted = edges
+            for end in ("a", "b"):
+                contracted = join_lookup(contracted, step, (end, "node"), {f"new_{end}": "component"}, "inner")
+            edges, superseded = _simplified(contracted.select("new_a", "new_b")), edges
+            release(superseded)
+            steps.append(step)
+
+        labels = steps.pop()
+        for step in reversed(steps):
+            followed = join_lookup(step, labels, ("component", "node"), {"later": "component"})
+            labels = followed.selectExpr("node", "coalesce(later, component) AS component")
+        return scope.keep(materialized(labels) if steps else labels)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -45,26 +46,7 @@ def _simplified(links: DataFrame) -> DataFrame:
     return materialized(pairs.distinct())
 
 
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_representatives(edges: DataFrame, order: int) -> DataFrame:
     candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-    choice = f"min(struct(xxhash64({seed}, candidate), candidate)).candidate"
+    choice = f"min(struct(xxhash64({order}, candidate), candidate)).candidate" if order else "min(candidate)"
     return materialized(summarize(candidates, ["node"], component=choice))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that are left."""
-    pairs = edges.toArrow()
-    parents: dict = {}
-
-    def root(node: object) -> object:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-        lesser, greater = sorted((root(a), root(b)))
-        parents[greater] = lesser
-    nodes, node_type = list(parents), pairs.schema.field("a").type
-    labels = {"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)}
-    return edges.sparkSession.createDataFrame(pa.table(labels))

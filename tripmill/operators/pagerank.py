@@ -1,73 +1,56 @@
-"""Weighted PageRank.
-
-A walker who jumps lands on every node alike, whether it jumped by chance or from a dead end. The
-scores are therefore proportional to the expected visits of walks that start once at each node and
-end at their first jump: ``visits = 1 + moves · visits``. No term for dead ends is needed.
-"""
+"""Weighted PageRank by power iteration: one join and one aggregate per step."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tripmill.functions.quoting import literal
 from tripmill.operators.aggregates import summarize
-from tripmill.operators.joins import join_summary
-from tripmill.session import materialized
-
-# Up to this many nodes, the summed edges fit a matrix of 8 MB, which is solved outright.
-MAX_DENSE_NODES = 1_000
+from tripmill.operators.joins import join_summary, mark_matches
+from tripmill.scratch import materialized, release, scratch_scope
 
-_STEPS_PER_WRITE = 4
 
-
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_dense_nodes: int = MAX_DENSE_NODES,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The long-run share of time that a random walker spends at each ``node``, as ``score``.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``, between nodes of ``nodes``; a pair
     may repeat. With probability ``damping`` the walker follows an edge, chosen by weight; otherwise,
-    and always at a dead end, it jumps. The scores' errors add up to at most ``tolerance``.
+    and always at a dead end, it jumps to any node. The scores' errors add up to at most ``tolerance``.
     """
-    summed = summarize(edges, ["source", "target"], weight="DOUBLE(sum(weight))")
     size = nodes.count()
-    if size <= max_dense_nodes:
-        return _solve(nodes, summed, damping)
-    return _iterate(nodes, size, summed, damping, tolerance)
-
-
-def _solve(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    ids, pairs = nodes.select("node").toArrow()["node"], edges.toArrow()
-    source, target = (pc.index_in(pairs[end], value_set=ids).to_numpy() for end in ("source", "target"))
-    weight = pairs["weight"].to_numpy()
-    moves = np.zeros((len(ids), len(ids)))
-    moves[target, source] = damping * weight / np.bincount(source, weight, len(ids))[source]
-    visits = np.linalg.solve(np.eye(len(ids)) - moves, np.ones(len(ids)))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": visits / visits.sum()}))
-
-
-def _iterate(nodes: DataFrame, size: int, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    moves = materialized(
-        join_summary(edges, ["source"], "true", leaving="sum(weight)").selectExpr(
-            "source AS node", "target", f"{literal(damping)} * weight / leaving AS chance"
+    if size == 0:
+        return nodes.selectExpr("node", "0D AS score")
+    with scratch_scope() as scope:
+        summed = summarize(edges, ["source AS node", "target"], weight="DOUBLE(sum(weight))")
+        moves = materialized(
+            join_summary(summed, ["node"], "true", leaving="sum(weight)").selectExpr(
+                "node", "target", f"{literal(damping)} * weight / leaving AS chance"
+            )
+        )
+        uniform = mark_matches(nodes.select("node"), moves, ["node"], "leads_on").selectExpr(
+            "node", f"IF(leads_on, {literal(1 - damping)}, 1D) AS jump_chance", f"1D / {size} AS score", "0D AS before"
         )
-    )
-    starts = nodes.selectExpr("node", "1D AS visits")
-    visits, total = starts, float(size)
-    decay = damping**_STEPS_PER_WRITE
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            arrivals = moves.join(visits, "node").selectExpr("target AS node", "chance * visits AS visits")
-            visits = summarize(starts.unionByName(arrivals), ["node"], visits="sum(visits)")
-        visits = materialized(visits)
-        before, total = total, visits.selectExpr("sum(visits)").first()[0]
-        # Visits only grow, by at most ``decay`` times the last gain, which bounds what is still missing.
-        if 2 * (total - before) * decay / (1 - decay) <= tolerance * total:
-            return visits.selectExpr("node", f"visits / {literal(total)} AS score")
+        scores, jumping, change = _saved(uniform)
+        # Each step brings the scores ``damping`` times closer to the limit, so the last change bounds the error.
+        while change * damping / (1 - damping) > tolerance:
+            superseded = scores
+            scores, jumping, change = _saved(_walked(scores, moves, jumping / size))
+            release(superseded)
+        return scope.keep(scores).select("node", "score")
+
+
+def _walked(scores: DataFrame, moves: DataFrame, landing: float) -> DataFrame:
+    """The scores one step later, if a share ``landing`` of the walkers jumps to each node."""
+    jumps = scores.selectExpr("node", "jump_chance", f"{literal(landing)} AS arriving", "score AS before")
+    follows = moves.join(scores, "node").selectExpr("target AS node", "chance * score AS arriving")
+    arrivals = jumps.unionByName(follows, allowMissingColumns=True)
+    return summarize(arrivals, ["node"], jump_chance="max(jump_chance)", score="sum(arriving)", before="max(before)")
+
+
+def _saved(scores: DataFrame) -> tuple[DataFrame, float, float]:
+    """Write the scores, and learn from the same pass the share that will jump and the total change."""
+    totals = Observation()
+    measures = F.expr("sum(score * jump_chance) AS jumping"), F.expr("sum(abs(score - before)) AS change")
+    saved = materialized(scores.observe(totals, *measures))
+    return saved, totals.get["jumping"], totals.get["change"]

@@ -94,14 +94,25 @@ class StoragePath:
         return getattr(self.spark.sparkContext._jvm, class_name)
 
 
+class OwnFolder(StoragePath):
+    """A new, uniquely named folder under ``parent``. Nothing else can be in it, so it may be removed."""
+
+    def __init__(self, parent: StoragePath, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._filesystem.delete(self._path, True)
+
+
 @contextmanager
 def temporary_folder(parent: StoragePath, prefix: str, keep_on_error: bool = False) -> Iterator[StoragePath]:
     """A new, uniquely named folder under ``parent``, removed when the block ends."""
-    folder = parent / f"{prefix}-{uuid.uuid4().hex}"
+    folder = OwnFolder(parent, prefix)
     failed = True
     try:
         yield folder
         failed = False
     finally:
         if not (failed and keep_on_error):
-            folder._filesystem.delete(folder._path, True)
+            folder.remove()
