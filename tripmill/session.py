@@ -1,23 +1,16 @@
-"""Spark sessions for the jobs, and how they keep intermediate results and run work concurrently."""
+"""Spark sessions for the jobs, and how they cache rows and run work concurrently."""
 
 from __future__ import annotations
 
-import atexit
 import re
-import shutil
-import tempfile
-import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.errors import ConfigurationError
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -50,11 +43,6 @@ def tune(spark: SparkSession) -> SparkSession:
         # List partition folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    if runs_in_one_process(spark):
-        # Spark's sizes for splitting a hot partition suit a cluster. One machine seldom reaches them,
-        # and would wait for a single core.
-        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
-        defaults["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "16m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
@@ -82,35 +70,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder, visible to every executor, that holds checkpoints and scratch tables.
-
-    A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it unset, and
-    then gets a temporary folder that lasts as long as the process.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not runs_in_one_process(spark):
-            raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tripmill-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them from there.
-
-    Parquet rather than ``checkpoint()``, because later steps can then prune its columns, and Spark
-    decides on a broadcast from its true size instead of from an estimate.
-    """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/step_{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
@@ -119,7 +78,7 @@ def side_by_side[Item, Result](
     All of them are waited for; the first failure is then raised.
     """
     with ThreadPoolExecutor(max(1, len(items))) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in started]
 
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tripmill.functions.quoting import identifier, literal
-from tripmill.session import shared_folder, tune
+from tripmill.scratch import shared_folder
+from tripmill.session import tune
 from tripmill.sources.filesystem import StoragePath
 from tripmill.tables.table import Table
 
