@@ -15,22 +15,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, pairwise
-from string import ascii_lowercase, ascii_uppercase
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import expand_ranges, run_starts, slices_of_weight, whole_groups
 from tripmill.llm.corpus import KEY, Corpus, saved
-from tripmill.llm.expressions import count_up, let, words
+from tripmill.llm.expressions import count_up
 from tripmill.operators.components import connected_components
 from tripmill.scratch import scratch_scope
 
 BITS = 64
 
+_HASH_SEED = 42
 _ALL_LANES = np.uint64(2**BITS - 1)
 _PLANES_BETWEEN_CHECKS = 8
 _ROWS_AT_ONCE = 2**15
@@ -45,15 +46,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     text is one shingle, and a text without words has the fingerprint 0.
     """
 
-    def hashes(found: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", *(F.get(found, start + at) for at in range(shingle_words))))
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([_simhash(content.as_py(), shingle_words) for content in texts], pa.int64())
 
-        shingles = F.greatest(F.size(found) - shingle_words + 1, F.least(F.size(found), F.lit(1)))
-        return F.transform(count_up(shingles), shingle)
-
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.arrow_udf(_majority_bits, "long")(let(words(lowered), hashes))
+    return F.arrow_udf(of_batch, "long")(text.cast("binary"))
 
 
 def group_near_duplicates(
@@ -128,7 +124,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, hand_size: int) ->
 
 
 class BitPlanes:
-    """Fingerprints stored vertically: bit ``lane`` of ``planes[bit, block]`` is of fingerprint ``64 * block + lane``."""
+    """Fingerprints stored vertically: ``planes[bit, block]`` has that bit of 64 fingerprints, one in each lane."""
 
     def __init__(self, fingerprints: np.ndarray) -> None:
         padded = np.pad(fingerprints, (0, -len(fingerprints) % BITS))
@@ -197,14 +193,15 @@ def _united(roots: np.ndarray, these: np.ndarray, those: np.ndarray) -> np.ndarr
     return roots
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    values, offsets = hashes.values.to_numpy().view(np.uint64), hashes.offsets.to_numpy()
-    votes = np.zeros((len(hashes), BITS), np.int64)
-    for row, (begin, end) in enumerate(pairwise(offsets.tolist())):
-        for start in range(begin, end, _ROWS_AT_ONCE):
-            votes[row] += _bits_of(values[start : min(start + _ROWS_AT_ONCE, end)]).sum(axis=0, dtype=np.uint16)
-    majority = 2 * votes > np.diff(offsets)[:, None]
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+def _simhash(text: bytes, shingle_words: int) -> int:
+    """On bytes, ``lower`` changes only A to Z, and ``split`` knows only ASCII white space."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _ROWS_AT_ONCE):
+        votes += _bits_of(hashes[start : start + _ROWS_AT_ONCE]).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8").item()
 
 
 def _bits_of(values: np.ndarray) -> np.ndarray:
