@@ -7,11 +7,10 @@ import random
 import pytest
 import tiktoken
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, numbered, odd_documents
 from tests.support import frame
-from tripmill.llm.byte_bpe import Vocabulary, decode, encode_documents
+from tripmill.llm.byte_bpe import Vocabulary, decode_sequences, encode_documents
 from tripmill.llm.presets import multilingual_vocabulary
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -20,7 +19,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 def assert_encodes_like_tiktoken(spark, rows, vocabulary, **options):
     library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     encoded = encode_documents(documents(spark, rows), vocabulary, **options)
-    found = encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary)).collect()
+    found = decode_sequences(encoded, vocabulary).collect()
     assert len(found) == len(rows)
     for row in found:
         assert row.token_ids == library.encode_ordinary(row.text or "")
@@ -55,7 +54,7 @@ def test_ranks_in_no_sensible_order_whose_merges_reach_far_back(spark):
 
 def test_decoding_gives_null_for_null_and_refuses_unknown_ids(spark):
     def decoded(ids):
-        return frame(spark, "ids ARRAY<INT>", [ids]).select(decode(F.col("ids"), Vocabulary(SINGLE_BYTES))).first()[0]
+        return decode_sequences(frame(spark, "token_ids ARRAY<INT>", [ids]), Vocabulary(SINGLE_BYTES)).first().decoded
 
     assert (decoded(None), decoded([255, 0, 195])) == (None, b"\xff\x00\xc3")
     with pytest.raises(PySparkException, match="not in the vocabulary"):

@@ -72,22 +72,34 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words:
     number does not affect the result.
     """
     corpus = Corpus(docs)
-    words = vocabulary.split(F.col("text")).cast("array<binary>")
+    split = _in_tasks(corpus.rows, "words", vocabulary.split(F.col("text")).cast("array<binary>"))
     frequent = _encode_frequent_words(corpus.rows, vocabulary, remembered_words)
 
     def encoded(remembered: Lookup, rank: Lookup) -> Column:
-        return F.flatten(F.transform(words, lambda word: F.coalesce(remembered(word), _encode_word(word, rank))))
+        return F.flatten(F.transform("words", lambda word: F.coalesce(remembered(word), _encode_word(word, rank))))
 
     ids = _with_map(frequent, "array<int>", lambda known: _with_map(vocabulary.ranks, "int", partial(encoded, known)))
-    return corpus.result(corpus.rows, token_ids=ids)
+    return corpus.result(split, token_ids=ids)
 
 
-def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that ids stand for; null for null. An id that the vocabulary lacks is an error."""
+def decode_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with the bytes that its ``token_ids`` stand for, as ``decoded``.
+
+    Null ids give null bytes. An id that the vocabulary lacks is an error.
+    """
     tokens = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
     by_id = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>").cast("array<string>")
     unknown = F.raise_error(F.lit("a token id is not in the vocabulary"))
-    return join_bytes(F.transform(token_ids, lambda token: F.coalesce(F.get(by_id, token), unknown)))
+    pieces = F.transform("token_ids", lambda token: F.coalesce(F.get(by_id, token), unknown))
+    return _in_tasks(sequences, "token_ids", F.col("token_ids")).withColumn("decoded", join_bytes(pieces))
+
+
+def _in_tasks(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column through a generator, after which nothing is evaluated while the query is planned.
+
+    Spark would do so for rows held in memory, before it has folded the literals, and parse them for each row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _encode_frequent_words(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[bytes, list[int]]:
@@ -144,8 +156,10 @@ def _fold_merges(word: Column, begin: Column, end: Column, rank: Lookup) -> Colu
 
     def merge_best(tokens: Column, _: Column) -> Column:
         def merged(after: Column) -> Column:
-            changed = (token(offset(tokens[after - back]), offset(F.get(tokens, after + (3 - back)))) for back in (2, 1))
-            return F.concat(F.slice(tokens, 1, after - 2), F.array(*changed), F.slice(tokens, after + 2, F.size(tokens)))
+            """The token at index ``after`` goes, which gives the two before it new neighbours."""
+            changed = (token(offset(tokens[after + at]), offset(F.get(tokens, after + (at + 3)))) for at in (-2, -1))
+            before, behind = F.slice(tokens, 1, after - 2), F.slice(tokens, after + 2, F.size(tokens))
+            return F.concat(before, F.array(*changed), behind)
 
         best = F.array_min(tokens)
         mergeable = best < _NO_MERGE << _OFFSET_BITS

@@ -13,8 +13,11 @@ BLANK, NOT_BLANK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it again at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it again at every use.
+
+    A fold over nothing hands its start value to its last step, and unlike a transform it builds no array.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def words(text: Column) -> Column:

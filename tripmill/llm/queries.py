@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm import presets
-from tripmill.llm.byte_bpe import decode, encode_documents
+from tripmill.llm.byte_bpe import decode_sequences, encode_documents
 from tripmill.llm.expressions import words
 from tripmill.llm.line_dedup import remove_similar_lines
 from tripmill.llm.lm_scoring import score_documents
@@ -62,11 +62,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     vocabulary = presets.multilingual_vocabulary()
-    return encode_documents(_table(spark, data_dir, "documents"), vocabulary).select(
+    encoded = encode_documents(_table(spark, data_dir, "documents"), vocabulary)
+    return decode_sequences(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
