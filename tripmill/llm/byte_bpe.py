@@ -14,9 +14,8 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -32,12 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Lookup = Callable[[Column], Column]
 
-_ENTRIES_PER_BUCKET = 4
+_ENTRIES_PER_BUCKET = 2
 _MAX_REMEMBERED_BYTES = 32
 _CHUNK_BYTES = 128
-# During the fold, a token is one integer: the rank of its merge with the next token, then its offset.
-_OFFSET_BITS = 31
-_NO_MERGE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -60,6 +56,13 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """Every two ids whose bytes together are a token, with the rank of that token."""
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in self.ranks and token[cut:] in self.ranks:
+                    yield self.ranks[token[:cut]], self.ranks[token[cut:]], rank
+
     def split(self, text: Column) -> Column:
         """The words of a text."""
         return F.regexp_extract_all(text, F.lit(f"(?U){self.pattern}"), 0)
@@ -73,12 +76,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words:
     """
     corpus = Corpus(docs)
     split = _in_tasks(corpus.rows, "words", vocabulary.split(F.col("text")).cast("array<binary>"))
-    frequent = _encode_frequent_words(corpus.rows, vocabulary, remembered_words)
+    remembered = _remembered_words(corpus.rows, vocabulary, remembered_words)
 
-    def encoded(remembered: Lookup, rank: Lookup) -> Column:
-        return F.flatten(F.transform("words", lambda word: F.coalesce(remembered(word), _encode_word(word, rank))))
+    def encoded(known: Lookup, merger: _Merger) -> Column:
+        return F.flatten(F.transform("words", lambda word: F.coalesce(known(word), merger.encode(word))))
 
-    ids = _with_map(frequent, "array<int>", lambda known: _with_map(vocabulary.ranks, "int", partial(encoded, known)))
+    ids = _with_word_map(remembered, lambda known: _Merger.bind(vocabulary, lambda merger: encoded(known, merger)))
     return corpus.result(split, token_ids=ids)
 
 
@@ -102,85 +105,137 @@ def _in_tasks(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _encode_frequent_words(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[bytes, list[int]]:
+def _remembered_words(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[bytes, list[int]]:
+    """The ids of the most frequent words. A word that is itself a token is that token, whatever the merges say."""
     words = rows.select(F.explode(vocabulary.split(F.col("text"))).alias("word"))
     counts = words.where(F.octet_length("word") <= _MAX_REMEMBERED_BYTES).groupBy("word").count().where("count > 1")
-    word = F.col("word").cast("binary")
-    ids = _with_map(vocabulary.ranks, "int", partial(_encode_word, word))
+    ids = _Merger.bind(vocabulary, lambda merger: merger.encode(F.col("word")))
     with scratch_scope():
-        distinct = most_frequent(saved(counts), "count", limit)
-        encoded = distinct.select(word.alias("word"), ids.alias("ids")).toArrow()
-    return dict(zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist()))
+        distinct = most_frequent(saved(counts), "count", limit).select(F.col("word").cast("binary"))
+        encoded = distinct.withColumn("ids", ids).toArrow()
+    folded = dict(zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist()))
+    return folded | {token: [rank] for token, rank in vocabulary.ranks.items()}
 
 
-def _encode_word(word: Column, rank: Lookup) -> Column:
-    def tokens(cuts: Column) -> Column:
-        ends = F.slice(cuts, 2, F.size(cuts))
-        return F.transform(ends, lambda end, index: rank(word.substr(cuts[index] + 1, end - cuts[index])))
+@dataclass(frozen=True)
+class _Merger:
+    """Builds the fold of a word.
 
-    merged = let(_token_cuts(word, rank), tokens)
-    return let(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(merged))
+    During the fold a token is one integer. From the top, its bits hold the rank of its merge with the
+    next token, its offset in the word, and its id. The least token is therefore the next to merge.
+    """
 
+    id_bits: int
+    id_of_byte: Lookup
+    rank_of_pair: Lookup
 
-def _token_cuts(word: Column, rank: Lookup) -> Column:
-    """The offsets at which a word's tokens begin and end.
+    @classmethod
+    def bind(cls, vocabulary: Vocabulary, body: Callable[[_Merger], Column]) -> Column:
+        """Give ``body`` a merger, whose literal maps occur once however often it is used."""
+        bits = (max(vocabulary.ranks.values()) + 1).bit_length()
+        single = {zlib.crc32(token): rank for token, rank in vocabulary.ranks.items() if len(token) == 1}
+        pairs = {(left << bits) + right: rank for left, right, rank in vocabulary.merges()}
+        return _with_number_map(single, lambda ids: _with_number_map(pairs, lambda ranks: body(cls(bits, ids, ranks))))
 
-    One fold takes time in the square of its length, so a long word is folded a chunk at a time,
-    together with the last few tokens before the chunk. If the first of those comes out unchanged,
-    no merge would have reached further back; otherwise more are taken, and finally all.
-    """
+    def encode(self, word: Column) -> Column:
+        """The ids of a word.
 
-    def extend(cuts: Column, done: Column) -> Column:
-        def refolded(kept: Column) -> Column:
-            def joined(again: Column) -> Column:
-                settled = (kept == 0) | (again[1] == F.get(cuts, kept + 1))
-                return F.when(settled, F.concat(F.slice(cuts, 1, kept), again))
+        One fold takes time in the square of its length, so a long word is folded a chunk at a time,
+        together with the last few tokens before the chunk. If the first of those comes out unchanged,
+        no merge would have reached further back; otherwise more are taken, and finally all.
+        """
 
-            return let(_fold_merges(word, cuts[kept], F.least(done + _CHUNK_BYTES, F.length(word)), rank), joined)
+        def extend(tokens: Column, done: Column) -> Column:
+            def refold(found: Column, back: Column) -> Column:
+                kept = F.size(tokens) - back
+                first = F.get(tokens, kept)
 
-        tries = F.array(*(F.greatest(F.size(cuts) - back, F.lit(0)) for back in (4, 64)), F.lit(0))
-        return F.aggregate(tries, F.lit(None).cast("array<int>"), lambda found, kept: F.coalesce(found, refolded(kept)))
+                def joined(again: Column) -> Column:
+                    settled = F.when(self._id(again[0]) == self._id(first), F.concat(F.slice(tokens, 1, kept), again))
+                    return F.when(kept > 0, settled).otherwise(again)
 
-    return F.aggregate(count_up(F.length(word), _CHUNK_BYTES), F.array(F.lit(0)).cast("array<int>"), extend)
+                begin = F.when(kept > 0, self._offset(first)).otherwise(0)
+                end = F.least(done + _CHUNK_BYTES, F.length(word))
+                return F.coalesce(found, let(self._fold(word, begin, end), joined))
 
+            return F.aggregate(F.lit([3, 64, 2**31 - 1]), F.lit(None).cast("array<long>"), refold)
 
-def _fold_merges(word: Column, begin: Column, end: Column, rank: Lookup) -> Column:
-    """The cuts, from ``begin`` to ``end``, that remain between the bytes of a word once no pair can merge."""
+        folded = F.aggregate(count_up(F.length(word), _CHUNK_BYTES), F.array().cast("array<long>"), extend)
+        return F.transform(folded, lambda token: self._id(token).cast("int"))
 
-    def offset(token: Column) -> Column:
-        return token.bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
+    def _fold(self, word: Column, begin: Column, end: Column) -> Column:
+        """The tokens that remain of the bytes from ``begin`` to ``end`` once no pair can merge."""
 
-    def token(start: Column, pair_end: Column) -> Column:
-        merge = F.coalesce(rank(word.substr(start + 1, pair_end - start)), F.lit(_NO_MERGE))
-        return F.shiftleft(merge.cast("long"), _OFFSET_BITS) + start
+        def single(offset: Column) -> Column:
+            byte = word.substr(offset + 1, F.lit(1))
+            return F.shiftleft(offset.cast("long"), self.id_bits) + self.id_of_byte(F.crc32(byte))
 
-    def merge_best(tokens: Column, _: Column) -> Column:
-        def merged(after: Column) -> Column:
-            """The token at index ``after`` goes, which gives the two before it new neighbours."""
-            changed = (token(offset(tokens[after + at]), offset(F.get(tokens, after + (at + 3)))) for at in (-2, -1))
-            before, behind = F.slice(tokens, 1, after - 2), F.slice(tokens, after + 2, F.size(tokens))
-            return F.concat(before, F.array(*changed), behind)
+        def merge_all(singles: Column) -> Column:
+            ranked = F.transform(singles, lambda token, index: self._ranked(token, self._id(F.get(singles, index + 1))))
+            return F.aggregate(singles, ranked, lambda tokens, _: self._merge_best(tokens))
 
-        best = F.array_min(tokens)
-        mergeable = best < _NO_MERGE << _OFFSET_BITS
-        return F.when(mergeable, let(F.array_position(tokens, best).cast("int"), merged)).otherwise(tokens)
+        return let(F.transform(F.sequence(begin, end - 1), single), merge_all)
 
-    # A null comes first, so that every token has a left neighbour.
-    single_bytes = F.transform(F.sequence(begin, end), lambda start: token(start, F.when(start + 2 <= end, start + 2)))
-    tokens = F.aggregate(count_up(end - begin - 1), F.array_prepend(single_bytes, F.lit(None)), merge_best)
-    return F.transform(F.slice(tokens, 2, end - begin + 1), offset)
+    def _merge_best(self, tokens: Column) -> Column:
+        def merge(best: Column, after: Column) -> Column:
+            """The token at index ``after`` joins ``best``, which gives that and the one before it new neighbours."""
+            rank = F.shiftright(best, self._rank_shift)
 
+            def updated(token: Column, index: Column) -> Column:
+                merged = self._ranked(best - self._id(best) + rank, self._id(F.get(tokens, after + 1)))
+                before = self._ranked(token, rank)
+                return F.when(token == best, merged).when(index == after - 2, before).otherwise(token)
 
-def _with_map(entries: Mapping[bytes, object], value_type: str, body: Callable[[Lookup], Column]) -> Column:
-    """Give ``body`` a function that looks byte strings up in one literal of ``entries``; null if they are absent.
+            return F.transform(F.array_remove(tokens, tokens[after]), updated)
 
-    Spark searches a map entry by entry, so the literal is an array of small maps, chosen by checksum.
-    """
-    buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key) % len(buckets)][key.hex().upper()] = value
-    maps = _literal(buckets, f"array<map<string, {value_type}>>")
-    return let(maps, lambda bound: body(lambda key: bound[F.crc32(key) % len(buckets)][F.hex(key)]))
+        def if_mergeable(best: Column) -> Column:
+            merged = let(F.array_position(tokens, best).cast("int"), lambda after: merge(best, after))
+            return F.when(best < self._no_merge << self._rank_shift, merged).otherwise(tokens)
+
+        return let(F.array_min(tokens), if_mergeable)
+
+    def _ranked(self, token: Column, next_id: Column) -> Column:
+        rank = let(F.shiftleft(self._id(token), self.id_bits) + next_id, self.rank_of_pair)
+        top = F.shiftleft(F.coalesce(rank, F.lit(self._no_merge)), self._rank_shift)
+        return top + token.bitwiseAND(2**self._rank_shift - 1)
+
+    def _id(self, token: Column) -> Column:
+        return token.bitwiseAND(2**self.id_bits - 1)
+
+    def _offset(self, token: Column) -> Column:
+        return F.shiftright(token.bitwiseAND(2**self._rank_shift - 1), self.id_bits).cast("int")
+
+    @property
+    def _rank_shift(self) -> int:
+        return 63 - self.id_bits
+
+    @property
+    def _no_merge(self) -> int:
+        return 2**self.id_bits - 1
+
+
+def _with_word_map(entries: Mapping[bytes, list[int]], body: Callable[[Lookup], Column]) -> Column:
+    """Give ``body`` a function that looks up the ids of a word; null if it is absent."""
+    size = len(entries) // _ENTRIES_PER_BUCKET | 1
+    maps = _small_maps(((zlib.crc32(word), word.hex().upper(), ids) for word, ids in entries.items()), size)
+    table = _literal(maps, "array<map<string, array<int>>>")
+    return let(table, lambda bound: body(lambda word: bound[F.crc32(word) % size][F.hex(word)]))
+
+
+def _with_number_map(entries: Mapping[int, int], body: Callable[[Lookup], Column]) -> Column:
+    """Give ``body`` a function that looks up a number; null if it is absent."""
+    size = len(entries) // _ENTRIES_PER_BUCKET | 1
+    maps = _small_maps(((key, key, value) for key, value in entries.items()), size)
+    table = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
+    return let(table, lambda bound: body(lambda key: bound[key % size][key]))
+
+
+def _small_maps(entries: Iterable[tuple[int, object, object]], size: int) -> list[dict]:
+    """Keys and values dealt by their hashes into ``size`` maps, since Spark searches a map entry by entry."""
+    maps = [{} for _ in range(size)]
+    for hashed, key, value in entries:
+        maps[hashed % size][key] = value
+    return maps
 
 
 def _literal(value: object, data_type: str) -> Column:
