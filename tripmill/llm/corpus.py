@@ -49,7 +49,7 @@ class Corpus:
 
     def with_findings(self, findings: DataFrame) -> DataFrame:
         """``rows`` with the columns of ``findings``, which has at most one row per key; null where it has none."""
-        return self.rows.join(findings, KEY, "left")
+        return attach(self.rows, findings, KEY, "left")
 
     def result(self, rows: DataFrame, /, **outputs: Column) -> DataFrame:
         """The input columns under their own names, followed or replaced by ``outputs``."""
@@ -57,6 +57,14 @@ class Corpus:
         return rows.select(*inputs, *(column.alias(name) for name, column in outputs.items()))
 
 
+def attach(rows: DataFrame, details: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join bulky ``rows`` to far smaller ``details``, which have one row per key, without sorting the rows.
+
+    Each task holds its partition of the details in memory. A hot key of the rows is split by Spark.
+    """
+    return rows.join(details.hint("shuffle_hash"), on, how)
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """Compute a step into the shared folder, and free the shuffle files that it no longer needs."""
     with changed_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import expand_ranges, flat_bytes, run_starts, small_batches, whole_groups
-from tripmill.llm.corpus import KEY, Corpus, saved
+from tripmill.llm.corpus import KEY, Corpus, attach, saved
 from tripmill.llm.expressions import count_up, covered, gaps, join_bytes, let, merge_spans, span
 from tripmill.llm.suffix_array import doubling_steps, longest_previous_factors
 from tripmill.scratch import release, scratch_scope
@@ -156,17 +156,18 @@ def _segments_with_shared_anchors(pieces: DataFrame, search: _Search) -> DataFra
     counts = segments.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
     shared = saved(counts.where("occurrences > 1").select("anchor"))
     wanted = saved(
-        segments.join(shared, "anchor", "left_semi")
+        attach(segments, shared, "anchor")
         .groupBy(*_PLACE)
         .agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("wanted"))
     )
+    release(segments, shared)
 
     def cut_out(segment: Column) -> Column:
         return segment.withField("content", F.col("content").substr(segment["offset"] + 1, segment["length"]))
 
-    cut = pieces.join(wanted, _PLACE).select(*_PLACE, F.inline(F.transform("wanted", cut_out)))
+    cut = attach(pieces, wanted, _PLACE).select(*_PLACE, F.inline(F.transform("wanted", cut_out)))
     candidates = saved(cut.selectExpr(*KEY, "start + offset AS start", "length", "anchor", "content"))
-    release(segments, shared, wanted)
+    release(wanted)
     return candidates
 
 
