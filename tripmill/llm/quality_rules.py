@@ -114,7 +114,7 @@ def _measured(rows: DataFrame) -> DataFrame:
         words(text),
         lambda found: F.array(F.struct(F.size(found).alias("n_words"), _repeat_words(found).alias("n_repeat_words"))),
     )
-    lines = F.filter(F.split(text, r"\n"), has_word)
+    lines = F.filter(F.split(text, "\n"), has_word)
     measures = {
         "n_words": F.col("n_words"),
         "word_chars": F.length(text) - _occurrences(text, f" {OTHER_BLANKS}"),
