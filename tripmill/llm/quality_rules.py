@@ -9,6 +9,7 @@ Nulls, repeated rows, extra columns and empty tables are treated as :mod:`tripmi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -133,18 +135,35 @@ def _occurrences(text: Column, ascii_characters: str) -> Column:
 
 
 def _repeat_words(found: Column) -> Column:
-    """Sort the text's own windows, so that equal ones become neighbours, and count the words that those cover."""
+    """Sort the text's own windows, so that equal ones become neighbours, and count the words that those cover.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(found[start + offset] for offset in range(_WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting integers is much faster, so a hash above each start first rules out the windows that are unique.
+    """
+
+    def phrase(start: Column) -> Column:
+        return F.concat_ws(" ", *(found[start + offset] for offset in range(_WINDOW_WORDS)))
 
-    def repeated(ordered: Column) -> Column:
-        def equals(item: Column, index: Column) -> Column:
-            return item["phrase"] == F.get(ordered, index)["phrase"]
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(phrase(start)), _START_BITS) + start
 
-        return F.filter(ordered, lambda item, index: equals(item, index - 1) | equals(item, index + 1))["start"]
+    def spelt_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**_START_BITS - 1)
+        return F.struct(phrase(start).alias("phrase"), start.alias("start"))
 
-    starts = let(F.sort_array(F.transform(count_up(F.size(found) - _WINDOW_WORDS + 1), window)), repeated)
+    windows = F.transform(count_up(F.size(found) - _WINDOW_WORDS + 1), hashed)
+    suspects = _with_shared_key(windows, lambda window: F.shiftright(window, _START_BITS))
+    starts = _with_shared_key(F.transform(suspects, spelt_out), lambda window: window["phrase"])["start"]
     positions = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(positions)))
+
+
+def _with_shared_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, the part by which they sort first, is also that of another."""
+
+    def shared(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), shared)
