@@ -26,13 +26,13 @@ def load_fhv(landing: LandingArea, files: Sequence[MonthlyFile], namespace: Name
 
 
 def fhv_load_report(raw: DataFrame) -> DataFrame:
-    """Per loaded file: its rows, those that staging keeps, its dispatching bases and its span of pickups."""
+    """Per loaded file: its rows, and the number, bases and span of pickups of those that staging keeps."""
     return summarize(
         raw,
         ["source_file"],
         raw_rows="count(*)",
         staged_rows="count(dispatching_base_num)",
         distinct_bases="count(DISTINCT dispatching_base_num)",
-        first_pickup="min(pickup_datetime)",
-        last_pickup="max(pickup_datetime)",
+        first_pickup="min(pickup_datetime) FILTER (WHERE dispatching_base_num IS NOT NULL)",
+        last_pickup="max(pickup_datetime) FILTER (WHERE dispatching_base_num IS NOT NULL)",
     )
