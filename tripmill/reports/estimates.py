@@ -1,4 +1,4 @@
-"""Quick figures from one pass over raw trips, for sizing a build and watching for drift.
+"""Quick figures from scans of raw trips, for sizing a build and watching for drift.
 
 None of them shuffles trips; only sketches or partial counts travel.
 """
@@ -22,9 +22,6 @@ _LOG2_BUCKETS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The quantile sketch holds doubles. With nine decimal places, they are exact only below this.
-_EXACT_AS_DOUBLE = 1_000_000
-
 
 def approx_distinct_trips(trips: DataFrame) -> DataFrame:
     """Rows and estimated distinct trips per service and pickup month, and for the period ``all``."""
@@ -51,14 +48,16 @@ def approx_quantiles(
 ) -> DataFrame:
     """Quantiles of each measure per service and pickup month.
 
-    Each is a value that occurs, whose rank is off by at most ``rank_error`` of the group's size.
+    Each is a value that occurs, whose rank is off by at most ``rank_error`` of the group's size. The
+    sketch holds doubles, which cannot hold every decimal, so a second scan finds the value behind each.
     """
     keys = ["service_type", "pickup_month"]
     month = f"{month_of('pickup_datetime')} AS pickup_month"
     dated = filter_not_null(trips, ["pickup_datetime"]).selectExpr("*", month)
     wanted = f"array({', '.join(map(literal, quantiles.values()))})"
+    accuracy = round(1 / rank_error)
     sketches = {
-        name: f"struct(count({name}) AS size, percentile_approx({name}, {wanted}, {round(1 / rank_error)}) AS at)"
+        name: f"struct(count({name}) AS size, percentile_approx(DOUBLE({name}), {wanted}, {accuracy}) AS at)"
         for name in measures
     }
     per_measure = as_rows(
@@ -67,8 +66,6 @@ def approx_quantiles(
         for name in measures
     )
     estimates = materialized(summarize(dated, keys, **sketches).selectExpr(*keys, per_measure).where("value_count > 0"))
-    if estimates.where(" OR ".join(f"abs({label}) >= {_EXACT_AS_DOUBLE}" for label in quantiles)).isEmpty():
-        return estimates
     values = dated.selectExpr(*keys, as_rows({"measure": literal(name), "value": name} for name in measures))
     occurring = {label: f"min(IF(DOUBLE(value) = DOUBLE({label}), value, NULL))" for label in quantiles}
     return summarize(values.join(estimates, [*keys, "measure"]), [*keys, "measure", "value_count"], **occurring)
