@@ -1,13 +1,11 @@
-"""The table writers: their results, what they leave untouched, and that a stopped run can be repeated."""
+"""The table writers: their results, what they leave untouched, and that they can be repeated."""
 
 from __future__ import annotations
 
-import shutil
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -16,16 +14,11 @@ from tripmill.errors import ConfigurationError
 from tripmill.periods import Interval
 from tripmill.tables import incremental
 from tripmill.tables.layout import Layout
-from tripmill.tables.table import Table
 
 KEY = ["time", "vendor"]
 JANUARY, FEBRUARY, MARCH = "2019-01-10 08:00", "2019-02-10 08:00", "2019-03-10 02:30"
 
 
-class Stopped(Exception):
-    """Stands for the death of the process."""
-
-
 @pytest.fixture
 def trips(spark):
     return lambda *rows: frame(spark, "time TIMESTAMP_NTZ, vendor BIGINT, note STRING", *rows)
@@ -88,37 +81,25 @@ def test_a_batch_may_be_derived_from_the_table_it_goes_into(stored):
     assert notes(table) == {"x!": 2}
 
 
-@contextmanager
-def dying_between_delete_and_rename(monkeypatch):
-    def delete_and_die(table, rows, overwrite=False):
-        shutil.rmtree(files_of(table, "2019-01-01").pop().parent)
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_insert", delete_and_die)
-        yield
+def test_a_correction_rewrites_one_file_and_a_redelivery_none(spark, stored, trips):
+    table = stored((JANUARY, 1, "kept"), (FEBRUARY, 1, "kept"))
+    untouched = data_files(table.location)
+    table.append(trips((JANUARY, 2, "old"), (JANUARY, 3, "neighbour")))
+    settings = spark.conf.getAll
 
-
-@pytest.mark.parametrize(
-    "upsert",
-    [incremental.merge_upsert, partial(incremental.merge_above_mark, lookback=timedelta(days=1))],
-    ids=["plain", "above the mark"],
-)
-def test_an_upsert_that_died_between_deleting_and_renaming_loses_nothing(stored, trips, monkeypatch, upsert):
-    table, batch = stored((JANUARY, 1, "old"), (JANUARY, 2, "kept")), trips((JANUARY, 1, "changed"))
-    with dying_between_delete_and_rename(monkeypatch):
-        upsert(table, batch, KEY)
-    upsert(table, batch, KEY)
-    assert notes(table) == {"changed": 1, "kept": 1}
+    incremental.merge_upsert(table, trips((JANUARY, 2, "changed"), (FEBRUARY, 1, "kept")), KEY)
+    (rewritten,) = data_files(table.location) ^ untouched
+    assert sorted(pq.ParquetFile(rewritten).read()["note"].to_pylist()) == ["changed", "neighbour"]
+    incremental.merge_upsert(table, trips((JANUARY, 2, "changed")), KEY)
+    assert data_files(table.location) == untouched | {rewritten}
+    assert spark.conf.getAll == settings
 
 
-def test_a_stopped_rewrite_is_finished_once_and_before_anything_else_is_written(stored, trips, monkeypatch):
-    table = stored((JANUARY, 1, "old"), (JANUARY, 2, "kept"))
-    with dying_between_delete_and_rename(monkeypatch):
-        incremental.merge_upsert(table, trips((JANUARY, 1, "changed")), KEY)
-    table.append(trips((JANUARY, 3, "appended")))
-    table.recover()
-    assert notes(table) == {"changed": 1, "kept": 1, "appended": 1}
+def test_a_key_whose_time_moves_to_another_partition_is_not_doubled(stored, trips):
+    table = stored((JANUARY, 1, "old"), (MARCH, 2, "kept"))
+    incremental.merge_upsert(table, trips((FEBRUARY, 1, "moved")), ["vendor"])
+    assert notes(table) == {"moved": 1, "kept": 1}
+    assert table.partitions() == {date(2019, 2, 1), date(2019, 3, 1)}
 
 
 def test_a_table_without_partitions_is_not_rewritten_whole(namespace, trips):
@@ -187,22 +168,6 @@ def test_a_table_without_a_mark_is_built_anew(stored, trips):
     assert notes(table) == {"undated": 1, "new": 1}
 
 
-def test_a_half_done_merge_does_not_raise_the_mark_past_missing_rows(stored, trips, monkeypatch):
-    table, rows = stored((JANUARY, 1, "old")), trips((FEBRUARY, 1, "new"), (MARCH, 1, "newest"))
-    append = Table.append
-
-    def append_the_newest_and_die(self, batch):
-        append(self, batch.where("note = 'newest'"))
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "append", append_the_newest_and_die)
-        incremental.merge_above_mark(table, rows, KEY)
-
-    incremental.merge_above_mark(table, rows, KEY)
-    assert notes(table) == {"old": 1, "new": 1, "newest": 1}
-
-
 def test_new_columns_are_added_without_rewriting_stored_rows(spark, stored):
     table = stored((JANUARY, 1, "old"))
     before = data_files(table.location)

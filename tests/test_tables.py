@@ -81,10 +81,22 @@ def test_compaction_merges_small_files_and_leaves_tidy_partitions_alone(spark, n
     table.append(frame(spark, TRIPS, ("2024-01-01", 1), (None, 2)))
     rows, tidy = bag(table.read()), {path for path in data_files(table.location) if "01-02" in path.parent.name}
 
-    assert compact(table) == {date(2024, 1, 1), None}
+    assert bag(compact(table)) == Counter([(date(2024, 1, 1), 2, 2, 1), (date(2024, 1, 2), 1, 0, 1), (None, 2, 2, 1)])
     assert bag(table.read()) == rows
     assert len(data_files(table.location)) == 3 and tidy < data_files(table.location)
-    assert compact(table) == set()
+    assert bag(compact(table), "files_merged") == {0: 3}
+
+
+def test_small_files_beside_a_large_one_are_merged_without_rewriting_it(spark, namespace):
+    large = spark.range(20_000).selectExpr("TIMESTAMP_NTZ '2024-01-01 00:00:00' AS time", "xxhash64(id) AS vendor")
+    table = namespace.table("trips").replace(large, BY_DAY)
+    (large_file,) = data_files(table.location)
+    for vendor in range(3):
+        table.append(frame(spark, TRIPS, ("2024-01-01", vendor)))
+    assert bag(compact(table, target_file_bytes=100_000)) == {(date(2024, 1, 1), 4, 3, 2): 1}
+    assert large_file.exists()
+    assert bag(compact(table)) == {(date(2024, 1, 1), 2, 2, 1): 1}
+    assert table.read().count() == 20_003
 
 
 @ViewModel

@@ -72,16 +72,23 @@ def join_summary(rows: DataFrame, keys: Sequence[str], having: str, **measures:
     return rows.join(groups.select("_group.*", *measures), list(keys))
 
 
-def keep_least(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def contested_keys(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The keys whose rows differ in the SQL ``value``, each with its least one, for :func:`keep_least`."""
+    key = f"{_key_struct(_renamed(keys))} AS _group"
+    groups = summarize(rows, [key], _least=f"min({value})", _most=f"max({value})")
+    return groups.where("_least < _most").select("_group.*", "_least")
+
+
+def keep_least(rows: DataFrame, keys: Sequence[str], value: str, contested: DataFrame | None = None) -> DataFrame:
     """Of the rows of each key, keep all those with the least SQL ``value``.
 
     This is ``rank() = 1``, which would send all tied copies of a hot key to one task. Here only the
-    keys that have several values are joined back, and they are usually few.
+    keys that have several values are joined back, and they are usually few. Pass them as ``contested``
+    if other rows compete as well.
     """
-    names = _renamed(keys)
-    groups = summarize(rows, [f"{_key_struct(names)} AS _group"], _least=f"min({value})", _most=f"max({value})")
-    contested = groups.where("_least < _most").select("_group.*", "_least")
-    return rows.join(contested, F.expr(f"{_same_key(names)} AND {value} > _least"), "left_anti")
+    if contested is None:
+        contested = contested_keys(rows, keys, value)
+    return rows.join(contested, F.expr(f"{_same_key(_renamed(keys))} AND {value} > _least"), "left_anti")
 
 
 def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from tripmill.functions.quoting import Value, identifier, one_of
 from tripmill.operators.aggregates import summarize
 
-# A group is crowded if it has more than this share of all rows, and enough rows to be worth splitting.
-CROWDED_SHARE = 0.25
-CROWDED_ROWS = 20_000
+# A writing task gets at most this many rows of one group. A small batch is still spread over some
+# tasks, but none is started for only a few rows.
+MAX_TASK_ROWS = 2_000_000
+MIN_TASK_ROWS = 20_000
+MIN_TASKS = 16
 
 
 def group_sizes(rows: DataFrame, group: str) -> dict[Value, int]:
@@ -19,21 +22,22 @@ def group_sizes(rows: DataFrame, group: str) -> dict[Value, int]:
     return dict(summarize(rows, [group], rows="count(*)").collect())
 
 
-def crowded_groups(sizes: Mapping[Value, int]) -> set[Value]:
-    """The groups, at most three, that :func:`gather` should not try to bring together."""
-    limit = max(CROWDED_ROWS, CROWDED_SHARE * sum(sizes.values()))
-    return {group for group, size in sizes.items() if size > limit}
-
-
-def gather(rows: DataFrame, column: str, crowded: Collection[Value] = ()) -> DataFrame:
+def gather(rows: DataFrame, column: str, sizes: Mapping[Value, int]) -> DataFrame:
     """Shuffle by ``column`` into tasks of about equal size: small groups share one, and large ones get many.
 
     Spark judges size by compressed bytes, so it overlooks a group that is large through copies of
-    one row. The ``crowded`` groups are therefore salted with the number of their input partition,
-    which unlike a random salt is the same when a lost task is run again.
+    one row. A group that by ``sizes`` has more rows than a task should take is therefore salted with
+    the number of its input partition, which unlike a random salt is the same when a lost task is run again.
     """
     name = identifier(column)
-    if not crowded:
+    task_rows = min(max(sum(sizes.values()) // MIN_TASKS, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    # Powers of two, so that the expression has few cases however many groups there are.
+    salts = {group: 2 ** (ceil(size / task_rows) - 1).bit_length() for group, size in sizes.items() if size > task_rows}
+    if not salts:
         return rows.hint("rebalance", name)
-    salted = rows.selectExpr("*", f"IF({one_of(name, crowded)}, spark_partition_id(), 0) AS _salt")
+    cases = " ".join(
+        f"WHEN {one_of(name, (group for group in salts if salts[group] == count))} THEN {count}"
+        for count in set(salts.values())
+    )
+    salted = rows.selectExpr("*", f"spark_partition_id() % CASE {cases} ELSE 1 END AS _salt")
     return salted.hint("rebalance", name, "_salt").drop("_salt")

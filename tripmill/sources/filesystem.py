@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -24,7 +25,10 @@ class StoragePath:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self}/{name}")
+        child = StoragePath(self.spark, f"{self}/{name}")
+        # Looking these up takes several calls to the JVM, which would be most of the cost of moving a file.
+        child._filesystem, child._path_class = self._filesystem, self._path_class
+        return child
 
     @property
     def name(self) -> str:
@@ -64,6 +68,8 @@ class StoragePath:
             return self._java("java.io.BufferedReader")(
                 self._java("java.io.InputStreamReader")(stream, "UTF-8")
             ).readLine()
+        except Py4JJavaError as error:
+            raise OSError(f"could not read {self}: {error.java_exception.getMessage()}") from error
         finally:
             stream.close()
 
@@ -76,6 +82,14 @@ class StoragePath:
         """Create an empty marker file."""
         self._filesystem.createNewFile(self._path)
 
+    def write_line(self, line: str) -> None:
+        """Create a small file, for :meth:`first_line` to read."""
+        stream = self._filesystem.create(self._path, False)
+        try:
+            stream.write(line.encode())
+        finally:
+            stream.close()
+
     def move_to(self, target: StoragePath) -> None:
         """Rename to ``target``, which must not exist yet."""
         self._filesystem.mkdirs(target._path.getParent())
@@ -84,7 +98,11 @@ class StoragePath:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return self._java("org.apache.hadoop.fs.Path")(self._text)
+        return self._path_class(self._text)
+
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        return self._java("org.apache.hadoop.fs.Path")
 
     @cached_property
     def _filesystem(self) -> JavaObject:
@@ -106,13 +124,10 @@ class OwnFolder(StoragePath):
 
 
 @contextmanager
-def temporary_folder(parent: StoragePath, prefix: str, keep_on_error: bool = False) -> Iterator[StoragePath]:
+def temporary_folder(parent: StoragePath, prefix: str) -> Iterator[StoragePath]:
     """A new, uniquely named folder under ``parent``, removed when the block ends."""
     folder = OwnFolder(parent, prefix)
-    failed = True
     try:
         yield folder
-        failed = False
     finally:
-        if not (failed and keep_on_error):
-            folder.remove()
+        folder.remove()

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tripmill.functions.quoting import identifier
 from tripmill.operators.aggregates import summarize
-from tripmill.tables.layout import Partition
+from tripmill.operators.columns import literal_rows
+from tripmill.operators.skew import group_sizes
+from tripmill.schemas import DATE, INTEGER, declare
+from tripmill.tables.changes import StoredFile
 from tripmill.tables.table import Table
 
-SMALL_FILE_BYTES = 2**20
+# Spark gives a writing task about 64 MB of rows, which make a file of well over this size.
+TARGET_FILE_BYTES = 2**24
+
 
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge, within each partition, the files below the target size. Larger files are not read, and no row changes.
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
-    """Rewrite the partitions that have several files, mostly small ones, and return them. No row changes."""
+    Returns each partition with its ``files_before``, ``files_merged`` and ``files_after``.
+    """
     table.recover()
-    partition = identifier(table.require_layout().partition_column)
-    sizes = summarize(table.files(), [partition], files="count(*)", typical="median(length)")
-    cluttered = {row[0] for row in sizes.where(f"files > 1 AND typical < {int(small_file_bytes)}").collect()}
-    if cluttered:
-        table.rewrite_partitions(table.read_partitions(cluttered))
-    return cluttered
+    column = table.require_layout().partition_column
+    small = f"collect_list(IF(length < {int(target_file_bytes)}, substring_index(path, '/', -1), NULL))"
+    partitions = summarize(table.files(), [identifier(column)], files="count(*)", small=small).collect()
+    chosen = {partition: names for partition, _, names in partitions if len(names) > 1}
+    if merged := {StoredFile(partition, name) for partition, names in chosen.items() for name in names}:
+        table.replace_files(merged, table.read_files(merged))
+    after = group_sizes(table.files(), identifier(column))
+    return literal_rows(
+        table.spark,
+        [(day, files, len(chosen.get(day, ())), after.get(day, 0)) for day, files, _ in partitions],
+        declare(**{column: DATE}, files_before=INTEGER, files_merged=INTEGER, files_after=INTEGER),
+    )

@@ -1,7 +1,7 @@
 """The ways to bring a batch into a stored table. The table itself is the only state.
 
-Each reads and writes only the partitions that the batch concerns, and each merge or replacement
-can be repeated, after success or after a stop.
+Each reads only the partitions that the batch concerns and is one change of the table, so it can be
+repeated, after success or after a stop.
 """
 
 from __future__ import annotations
@@ -15,75 +15,89 @@ from pyspark.sql import functions as F
 from tripmill.functions.quoting import identifier, literal
 from tripmill.functions.times import within
 from tripmill.operators.columns import fill_missing_columns, rename_columns, safe_cast_columns
-from tripmill.operators.joins import anti_join, semi_join
-from tripmill.operators.skew import crowded_groups
+from tripmill.operators.joins import anti_join, contested_keys, keep_least, semi_join
 from tripmill.periods import Interval
 from tripmill.schemas import types_of
-from tripmill.scratch import materialized
-from tripmill.tables.layout import Partition
+from tripmill.scratch import materialized, scratch_scope
+from tripmill.session import cached
+from tripmill.tables.changes import StoredFile
+from tripmill.tables.layout import Partition, Sizes
 from tripmill.tables.table import Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_MARK_IN_USE = "tripmill.merging_above"
+# The precedence of a stored row, which no batch row can beat.
+_STORED = -(2**63) + 1
 
 
 def merge_insert_only(
-    table: Table, batch: DataFrame, keys: Sequence[str], search_in: Iterable[Partition] | None = None
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    search_in: Iterable[Partition] | None = None,
+    precedence: str = "0",
+    sizes: Sizes | None = None,
 ) -> set[Partition]:
     """Append the batch rows whose key the table lacks; never update. Nulls in a key equal each other.
 
-    Batch rows are not compared with each other, so all repeats of a new key go in. If the key
-    includes the time by which the table is partitioned, only the batch's partitions are searched
-    for it. Otherwise all are, unless ``search_in`` names those in which a match can lie. Returns
-    the batch's partitions.
-
-    A rerun never loses or doubles a key. But if the process died while finished files were being
-    renamed into place, a new key whose repeats lay in several files may keep only some of them.
+    Of the batch rows with a new key, all those go in that have the least ``precedence``, an SQL
+    integer; by default, all its repeats. If the key includes the time by which the table is
+    partitioned, only the batch's partitions are searched for it. Otherwise all are, unless
+    ``search_in`` names those in which a match can lie. Returns the batch's partitions, which a caller
+    who knows their ``sizes`` spares a pass over the batch.
     """
     layout = table.require_layout()
     table.recover()
-    sizes = layout.sizes_of(batch)
+    if sizes is None:
+        sizes = layout.sizes_of(batch)
     if search_in is None and layout.time_column in keys:
         search_in = sizes.keys()
     stored = table.read() if search_in is None else table.read_partitions(search_in)
-    if crowded := crowded_groups(sizes):
-        # The batch may have a hot key. Usually few of its keys are known, and once those are worked
-        # out from the keys alone, its rows can be matched without being shuffled by key.
-        stored = materialized(semi_join(batch.select(*map(identifier, keys)).distinct(), stored, keys))
-    table.append(anti_join(batch, stored, keys), crowded)
+    key = list(map(identifier, keys))
+    claims = batch.selectExpr(*key, f"{precedence} AS _claim").union(stored.selectExpr(*key, str(_STORED)))
+    with scratch_scope():
+        # Usually few keys are contested. Once Spark knows how few, it matches the rows without shuffling them by key.
+        contested = materialized(contested_keys(claims, keys, "_claim"))
+        table.append(keep_least(batch, keys, precedence, contested), sizes)
     return set(sizes)
 
 
 def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine) -> set[Partition]:
-    """Merge a batch by any rule, and return the partitions into which it fell.
+    """Merge a batch by any rule, and return the partitions in which it fell or met a stored row.
 
     ``combine(stored, incoming)`` gives the rows that are to stand for both; applying it again to
-    the same batch must change nothing. It may relate only rows that agree in ``keys``, and those
-    must settle a row's partition, as a trip's key settles its pickup time.
+    the same batch must change nothing. It may relate only rows that agree in ``keys``, and sees only
+    the stored rows that have the key of a batch row. Unless the key includes the time by which the
+    table is partitioned, all partitions are searched for those.
 
-    Only partitions in which a batch row meets a stored one are rewritten. The others, which is all
-    of them for new or merely late rows, just get more files. The batch is read several times and
-    must not depend on the table.
+    The cost follows what changes: only the files that hold a replaced row are written again, and a
+    batch that changes nothing touches none. The batch may be derived from the table.
     """
     layout = table.require_layout()
     table.recover()
-    touched = layout.partitions_of(batch)
-    shared = touched & table.partitions()
-    contested = layout.partitions_of(semi_join(table.read_partitions(shared), batch, keys)) if shared else set()
-    _rewrite_contested(table, batch, combine, contested)
-    if touched - contested:
-        table.append(combine(table.read_partitions([]), batch.where(layout.belongs_in(touched - contested))))
-    return touched
+    with cached(batch) as incoming, scratch_scope():
+        touched = layout.partitions_of(incoming)
+        searched = touched & table.partitions() if layout.time_column in keys else table.partitions()
+        if not searched:
+            table.append(combine(table.read_partitions([]), incoming))
+            return touched
+        located = materialized(semi_join(table.read_with_files(searched), incoming, keys))
+        matched = located.drop("_file")
+        columns = matched.columns
+        winners = combine(matched, semi_join(incoming, matched, keys))
+        replaced = materialized(anti_join(located, winners, columns))
+        files = {StoredFile(*file) for file in replaced.select("_file.*").distinct().collect()}
+        added = anti_join(combine(matched, incoming), matched, columns)
+        table.replace_files(files, anti_join(table.read_files(files), replaced, columns).unionByName(added))
+    return touched | {file.partition for file in files}
 
 
 def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows whose key the batch has, and insert the rest. Nulls equal each other.
 
-    The batch must have one row per key, and the key must settle a row's partition. It is computed once,
-    before the table changes, so it may be derived from the table.
+    The batch must have one row per key. See :func:`merge` for what is read and written.
     """
-    merge(table, materialized(batch), keys, _incoming_wins(keys))
+    merge(table, batch, keys, lambda _, incoming: incoming)
 
 
 def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None:
@@ -103,12 +117,7 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
     affected = {day for day in begun if interval.overlaps(layout.span(day))}
     straddling = {day for day in affected if not interval.covers(layout.span(day))}
     rows = batch.unionByName(table.read_partitions(straddling).where(f"NOT {inside}")) if straddling else batch
-    emptied = affected - layout.partitions_of(rows) if affected else set()
-    if straddling:
-        table.rewrite_partitions(rows)
-    else:
-        table.overwrite_partitions(rows)
-    table.drop_partitions(emptied)
+    table.overwrite_partitions(rows, emptied=affected)
 
 
 def high_water_mark(table: Table) -> datetime | None:
@@ -121,29 +130,30 @@ def high_water_mark(table: Table) -> datetime | None:
     return None
 
 
+def merge_bound(table: Table, lookback: timedelta = timedelta()) -> str | None:
+    """SQL for the table's high-water mark less ``lookback``; ``None`` if it has no mark."""
+    table.recover()
+    mark = high_water_mark(table)
+    return mark and f"({literal(mark)} - {literal(lookback)})"
+
+
 def merge_above_mark(table: Table, rows: DataFrame, keys: Sequence[str], lookback: timedelta = timedelta()) -> None:
     """Upsert only the rows that lie strictly after the table's high-water mark less ``lookback``.
 
-    The key must settle a row's time. Then only stored rows beyond the bound can be matched, and the
-    bound, a constant, reaches the scans below ``rows``. A table without a mark takes all rows in
-    place of its own. The mark is noted on the table until the merge is through, as a half-done
-    merge may already have raised it beyond rows that are still missing.
+    The key must settle a row's time. Then only stored rows beyond the bound can be matched, of which
+    there are none without a lookback, and the bound, a constant, reaches the scans below ``rows``. A
+    table without a mark takes all rows in place of its own.
     """
     layout = table.require_layout()
-    table.recover()
-    noted = table.properties().get(_MARK_IN_USE)
-    mark = datetime.fromisoformat(noted) if noted else high_water_mark(table)
-    if mark is None:
+    bound = merge_bound(table, lookback)
+    if bound is None:
         table.replace(evolve_schema(table, rows), layout, table.read().schema)
         return
-    table.set_property(_MARK_IN_USE, mark.isoformat())
-    bound = f"({literal(mark)} - {literal(lookback)})"
-    beyond = f"{identifier(layout.time_column)} > {bound}"
-    batch = evolve_schema(table, rows.where(beyond))
-    contested = layout.partitions_of(table.scan().where(layout.reaching(bound)).where(beyond))
-    _rewrite_contested(table, batch, _incoming_wins(keys), contested)
-    table.append(batch.where(f"NOT {layout.belongs_in(contested)}"))
-    table.set_property(_MARK_IN_USE, None)
+    batch = evolve_schema(table, rows.where(f"{identifier(layout.time_column)} > {bound}"))
+    if lookback > timedelta():
+        merge_upsert(table, batch, [*keys, layout.time_column])
+    else:
+        table.append(batch)
 
 
 def evolve_schema(table: Table, batch: DataFrame) -> DataFrame:
@@ -156,13 +166,3 @@ def evolve_schema(table: Table, batch: DataFrame) -> DataFrame:
     batch = rename_columns(batch, {name: name for name in known.names})
     table.add_columns(field for field in batch.schema if field.name not in known.names)
     return table.in_column_order(safe_cast_columns(fill_missing_columns(batch, known), types_of(known)))
-
-
-def _incoming_wins(keys: Sequence[str]) -> Combine:
-    return lambda stored, incoming: anti_join(stored, incoming, keys).unionByName(incoming)
-
-
-def _rewrite_contested(table: Table, batch: DataFrame, combine: Combine, contested: set[Partition]) -> None:
-    if contested:
-        incoming = batch.where(table.require_layout().belongs_in(contested))
-        table.rewrite_partitions(combine(table.read_partitions(contested), incoming))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from typing import Literal
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions.quoting import identifier, literal, one_of
 from tripmill.functions.times import day_of, month_of
-from tripmill.operators.skew import crowded_groups, gather, group_sizes
+from tripmill.operators.skew import gather, group_sizes
 from tripmill.periods import Interval
 
 Grain = Literal["day", "month"]
 
 # The first day of a partition's day or month. ``None`` is the partition of rows without a time.
 Partition = date | None
+Sizes = Mapping[Partition, int]
 
 
 @dataclass(frozen=True)
@@ -84,27 +85,16 @@ class Layout:
         """The partitions into which ``rows`` fall."""
         return set(self.sizes_of(rows))
 
-    def belongs_in(self, partitions: Collection[Partition]) -> str:
-        """A filter, never null, for rows that are not stored yet and would fall into ``partitions``."""
-        time = identifier(self.time_column)
-        days = sorted(day for day in partitions if day is not None)
-        cases = [f"{time} IS NULL"] if None in partitions else []
-        if days:
-            # The enclosing range adds nothing to the list, but a source scan can skip data by it.
-            enclosing = f"{time} >= {literal(days[0])} AND {time} < {literal(days[-1])} + INTERVAL 1 {self.grain}"
-            cases.append(f"{time} IS NOT NULL AND {enclosing} AND {one_of(self.partition_value, days)}")
-        return f"({' OR '.join(cases) or 'false'})"
-
-    def distribute(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> DataFrame:
+    def distribute(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
         """Add the partition column and bring each partition's rows together, a large one's in many tasks.
 
-        If the table keeps copies, ``rows`` are first counted to find the ``crowded`` partitions, unless
-        the caller knows them.
+        If the table keeps copies, ``rows`` are first counted by partition, unless the caller knows their
+        ``sizes``, or upper bounds of them.
         """
-        if crowded is None:
-            crowded = crowded_groups(self.sizes_of(rows)) if self.keeps_copies else ()
+        if sizes is None:
+            sizes = self.sizes_of(rows) if self.keeps_copies else {}
         placed = rows.selectExpr("*", f"{self.partition_value} AS {identifier(self.partition_column)}")
-        return gather(placed, self.partition_column, crowded)
+        return gather(placed, self.partition_column, sizes)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Order each task's rows as they are to lie in its files."""

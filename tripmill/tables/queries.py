@@ -39,14 +39,15 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extraction log, stored in two loads that each left files in most months, after compaction."""
+    """Per month of the extraction log, stored in two loads: its files before and after compaction, and its rows."""
     extracts = TripData(spark, data_dir)["trip_extracts"]
     log = Namespace.scratch(spark).table("ingested_trips")
     log.create_if_absent(extracts.schema, Layout.by_pickup("month", keeps_copies=True))
     for load in (EARLY_EXTRACTIONS, f"NOT {EARLY_EXTRACTIONS}"):
         log.append(extracts.where(load))
-    compact(log)
-    return log.read()
+    files = compact(log)
+    rows = summarize(log.scan(), ["pickup_month AS month"], row_count="count(*)")
+    return files.join(rows, files.pickup_month.eqNullSafe(rows.month)).drop("month")
 
 
 def append_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

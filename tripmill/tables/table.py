@@ -1,7 +1,8 @@
 """Reading, creating and writing one table or view.
 
 Each is an ordinary catalog object that any Spark SQL client can query. A table expects one writer
-at a time.
+at a time. Every write either leaves the table as it was or is finished by the next writer; see
+:mod:`tripmill.tables.changes`.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Iterable
-from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -18,23 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tripmill.errors import ConfigurationError, ContractError
-from tripmill.functions.quoting import identifier, literal
+from tripmill.functions.quoting import identifier, literal, one_of
 from tripmill.operators.columns import literal_rows
 from tripmill.operators.filters import filter_interval
 from tripmill.periods import Interval, month_start
 from tripmill.schemas import DATE, INTEGER, TEXT, declare
-from tripmill.sources.filesystem import StoragePath, temporary_folder
-from tripmill.tables.layout import Layout, Partition
+from tripmill.sources.filesystem import OwnFolder, StoragePath
+from tripmill.tables.changes import PENDING_FOLDER, PendingChange, StoredFile, partition_folder, partition_of_folder
+from tripmill.tables.layout import Layout, Partition, Sizes
 
 log = logging.getLogger(__name__)
 
 _LAYOUT_PROPERTY = "tripmill.layout"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
-# The hidden folder in which a rewrite saves its rows, and the marks that say how far it got.
-_PENDING, _SAVED, _APPLIED = "_pending", "_SAVED", "_APPLIED"
+# What follows a table's name while its successor is built, and while it stands aside for that successor.
+_BUILDING, _REPLACED = "__building_", "__replaced_"
 
 
 class Table:
@@ -49,8 +48,9 @@ class Table:
         return f"{identifier(self.namespace)}.{identifier(self.name)}"
 
     def exists(self) -> bool:
-        """Whether the catalog knows the name."""
-        return self.spark.catalog.tableExists(str(self))
+        """Whether the catalog knows the name, once any replacement that stopped halfway is finished."""
+        self._finish_swaps()
+        return self._is_in_catalog()
 
     def properties(self) -> dict[str, str]:
         """The notes that the catalog keeps with the table."""
@@ -88,8 +88,7 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, from the catalog alone."""
-        values = [name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect()]
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        return {partition_of_folder(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
 
     def scan(self) -> DataFrame:
         """All rows as they are stored, with the partition column."""
@@ -107,6 +106,17 @@ class Table:
         """Whether a filter on that time can skip whole partitions."""
         return self.layout is not None and self.layout.time_column == time_column
 
+    def partitions_during(self, time_column: str, interval: Interval) -> str:
+        """A filter that prunes :meth:`scan` to where that time can be in ``interval``, as far as the layout allows."""
+        return self.layout.overlapping(interval) if self.is_partitioned_by(time_column) else "true"
+
+    def read_after(self, time_column: str, moment: str) -> DataFrame:
+        """The rows with that time after the SQL ``moment``, from only their partitions if the layout allows."""
+        rows = self.scan().where(f"{identifier(time_column)} > {moment}")
+        if self.is_partitioned_by(time_column):
+            rows = rows.where(self.layout.reaching(moment))
+        return rows.drop(self.layout.partition_column) if self.layout else rows
+
     def read_during(self, time_column: str, interval: Interval) -> DataFrame:
         """The rows with that time in ``interval``, from only their partitions if the layout allows."""
         if self.is_partitioned_by(time_column):
@@ -130,6 +140,19 @@ class Table:
         layout = self.require_layout()
         return self.scan().where(layout.among(partitions)).drop(layout.partition_column)
 
+    def read_with_files(self, partitions: Iterable[Partition]) -> DataFrame:
+        """As :meth:`read_partitions`, with the fields of each row's :class:`StoredFile` in a struct ``_file``."""
+        layout = self.require_layout()
+        file = f"struct({identifier(layout.partition_column)} AS partition, _metadata.file_name AS name) AS _file"
+        return self.scan().where(layout.among(partitions)).selectExpr("*", file).drop(layout.partition_column)
+
+    def read_files(self, files: Collection[StoredFile]) -> DataFrame:
+        """The rows of the given files; no other is opened."""
+        layout = self.require_layout()
+        wanted = one_of("substring_index(_metadata.file_path, '/', -2)", map(self._path_of, files))
+        partitions = self.scan().where(layout.among({file.partition for file in files}))
+        return partitions.where(wanted).drop(layout.partition_column)
+
     def read_months(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of the whole months in which ``partitions`` lie, whichever grain the table has."""
         months = {partition and month_start(partition) for partition in partitions}
@@ -137,37 +160,35 @@ class Table:
 
     def create_if_absent(self, schema: StructType, layout: Layout | None = None) -> Table:
         """Create the empty table, with the column descriptions of ``schema``, unless it exists."""
-        if self.exists():
-            return self
-        statement = f"CREATE TABLE {self} ({schema.toNullable().toDDL()}) USING parquet"
-        if layout is not None:
-            statement += f"""
-                OPTIONS (partitionOverwriteMode 'dynamic')
-                PARTITIONED BY ({identifier(layout.partition_column)} DATE)
-                TBLPROPERTIES ({literal(_LAYOUT_PROPERTY)} = {literal(layout.to_json())})"""
-        self.spark.sql(statement)
-        self.layout = layout
+        if not self.exists():
+            self._create(schema, layout)
         return self
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None, schema: StructType | None = None) -> Table:
+    def replace(
+        self,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        schema: StructType | None = None,
+        sizes: Sizes | None = None,
+    ) -> Table:
         """Create or replace the table. ``schema`` supplies column order and descriptions, if given.
 
         The new table is built under another name and takes this one only when complete. A failed
-        build leaves the old table as it was, and ``rows`` may be derived from it.
+        build leaves the old table as it was, and ``rows`` may be derived from it. For ``sizes``, see
+        :meth:`Layout.distribute`.
         """
-        successor = Table(self.spark, self.namespace, f"{self.name}__building_{uuid.uuid4().hex[:8]}")
+        self._finish_swaps()
+        swap = uuid.uuid4().hex[:8]
+        successor = self._sibling(_BUILDING, swap)
         try:
-            successor.create_if_absent(schema or rows.schema, layout)
-            successor._insert(successor._distributed(rows))
+            successor._create(schema or rows.schema, layout)
+            successor._arranged(rows, sizes).write.insertInto(str(successor))
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self}")
-        self.layout = layout
-        if layout is not None:
-            # A rename moves the folder, but not every catalog moves the partitions' addresses along.
-            self._sync_partitions()
+        if self._is_in_catalog():
+            self._rename_to(self._sibling(_REPLACED, swap))
+        self._finish_swap(swap)
         return self
 
     def replace_with_external(
@@ -186,45 +207,39 @@ class Table:
         self.layout = None
         return self
 
-    def append(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add ``rows``, aligned by column name, without any matching. Stored files are not touched.
 
-        For ``crowded``, see :meth:`Layout.distribute`.
+        For ``sizes``, see :meth:`Layout.distribute`.
         """
-        if self.layout is not None:
-            self._finish_saved_rewrite()
-        self._insert(self._distributed(rows, crowded))
+        self._change(rows, sizes)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into; all others stay.
+    def overwrite_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into, and of those ``emptied``.
 
-        For rows that a rerun can derive again without this table. Otherwise use :meth:`rewrite_partitions`.
+        The rows may have been read from this table after :meth:`recover`.
         """
         self.require_layout()
-        self._finish_saved_rewrite()
-        self._insert(self._distributed(rows), overwrite=True)
+        self._change(rows, cleared=emptied, overwrite=True)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """As :meth:`overwrite_partitions`, for rows that were read from this table after :meth:`recover`.
+    def replace_files(self, files: Collection[StoredFile], rows: DataFrame) -> None:
+        """Take out all rows of ``files`` and add ``rows``, in any partitions. No other file is written again.
 
-        Spark deletes each partition before it renames the new one in. A run that died in between would
-        have lost rows that no input can give back, so they are saved first, for the next run to finish.
+        The rows may have been read from this table after :meth:`recover`.
         """
-        with temporary_folder(self.location / _PENDING, "rewrite", keep_on_error=True) as saved:
-            self.require_layout().cluster(self._distributed(rows)).write.parquet(str(saved))
-            (saved / _SAVED).touch()
-            self._apply(saved)
+        partitions = {file.partition for file in files}
+        neighbours = {
+            StoredFile(partition, path.name)
+            for partition in partitions
+            for path in (self.location / self._folder_of(partition)).children()
+        }
+        self._change(rows, cleared=partitions, kept=neighbours - set(files))
 
     def recover(self) -> None:
-        """Take up what a stopped run left half done. Call this before reading the table in order to write it.
-
-        Such a run may have moved files into partitions that the catalog has not heard of, or saved a
-        rewrite without getting through it.
-        """
-        folders = self.location / f"{self.require_layout().partition_column}=*"
-        if folders.count_matches() != len(self.partitions()):
-            self._sync_partitions()
-        self._finish_saved_rewrite()
+        """Take up what a stopped run left half done. Call this before reading the table in order to write it."""
+        self._finish_swaps()
+        self._finish_changes()
+        self._register_new_partitions()
 
     def in_column_order(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's column order. A column too many or too few is an error."""
@@ -238,34 +253,105 @@ class Table:
         if added := list(fields):
             self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
 
-    def drop_partitions(self, partitions: Iterable[date]) -> None:
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Take whole days or months out of the table."""
-        column = identifier(self.require_layout().partition_column)
-        if specs := ", ".join(f"PARTITION ({column} = {literal(partition)})" for partition in partitions):
+        if values := list(map(literal, partitions)):
+            column = identifier(self.require_layout().partition_column)
+            specs = ", ".join(f"PARTITION ({column} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {specs}")
 
-    def _distributed(self, rows: DataFrame, crowded: Collection[Partition] | None = None) -> DataFrame:
+    def _create(self, schema: StructType, layout: Layout | None) -> None:
+        statement = f"CREATE TABLE {self} ({schema.toNullable().toDDL()}) USING parquet"
+        if layout is not None:
+            statement += f"""
+                PARTITIONED BY ({identifier(layout.partition_column)} DATE)
+                TBLPROPERTIES ({literal(_LAYOUT_PROPERTY)} = {literal(layout.to_json())})"""
+        self.spark.sql(statement)
+        self.layout = layout
+
+    def _arranged(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+        """``rows`` as they are to lie in the files. A value that its column cannot hold is an error."""
         rows = self.in_column_order(rows)
-        return self.layout.distribute(rows, crowded) if self.layout else rows
-
-    def _insert(self, distributed: DataFrame, overwrite: bool = False) -> None:
-        rows = self.layout.cluster(distributed) if self.layout else distributed
-        # Hadoop commits every finished task that it finds under the job's attempt number. With the
-        # usual 0, that would include those that a killed run left behind, and double their rows.
-        rows.sparkSession.conf.set(_ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
-        rows.write.insertInto(str(self), overwrite)
-        # A micro-batch writes through a session of its own, which leaves this one's file list stale.
+        if rows.dtypes != (declared := self.dtypes):
+            rows = rows.selectExpr(*(f"CAST({identifier(name)} AS {kind})" for name, kind in declared))
+        return self.layout.cluster(self.layout.distribute(rows, sizes)) if self.layout else rows
+
+    def _change(
+        self,
+        rows: DataFrame,
+        sizes: Sizes | None = None,
+        cleared: Collection[Partition] = (),
+        kept: Collection[StoredFile] = (),
+        overwrite: bool = False,
+    ) -> None:
+        """Add ``rows`` and empty the partitions ``cleared`` of all but the files ``kept``, as one change."""
+        self._finish_changes()
+        folder = OwnFolder(self.location / PENDING_FOLDER, "change")
+        try:
+            partition_column = self.layout.partition_column if self.layout else None
+            self._arranged(rows, sizes).write.parquet(str(folder), partitionBy=partition_column)
+        except Exception:
+            folder.remove()
+            raise
+        overwritten = {entry.name for entry in folder.children()} if overwrite else set()
+        change = PendingChange(self.location, folder)
+        change.commit(overwritten.union(map(self._folder_of, cleared)), list(map(self._path_of, kept)))
+        change.finish(self.drop_partitions, self._register_new_partitions)
+        folder.remove()
+
+    def _finish_changes(self) -> None:
+        for folder in (self.location / PENDING_FOLDER).children():
+            if (change := PendingChange(self.location, folder)).is_unfinished():
+                log.warning("finishing a stopped change of %s; %s is not needed afterwards", self, folder)
+                self._register_new_partitions()
+                change.finish(self.drop_partitions, self._register_new_partitions)
+
+    def _register_new_partitions(self) -> None:
+        if self.layout is not None:
+            folders = self.location / f"{self.layout.partition_column}=*"
+            if folders.count_matches() != len(self.partitions()):
+                self._sync_partitions()
         self.spark.catalog.refreshTable(str(self))
 
-    def _finish_saved_rewrite(self) -> None:
-        for saved in (self.location / _PENDING).children():
-            if (saved / _SAVED).exists():
-                log.warning("finishing a stopped rewrite of %s; %s is not needed afterwards", self, saved)
-                self._apply(saved)
+    def _folder_of(self, partition: Partition) -> str:
+        return partition_folder(self.require_layout().partition_column, partition)
+
+    def _path_of(self, file: StoredFile) -> str:
+        return f"{self._folder_of(file.partition)}/{file.name}"
+
+    def _is_in_catalog(self) -> bool:
+        return self.spark.catalog.tableExists(str(self))
+
+    def _sibling(self, role: str, swap: str) -> Table:
+        return Table(self.spark, self.namespace, f"{self.name}{role}{swap}")
+
+    def _finish_swaps(self) -> None:
+        """Finish the replacements that got as far as setting the old table aside."""
+        pattern = literal(f"{self.name}{_REPLACED}*")
+        stopped = self.spark.sql(f"SHOW TABLES IN {identifier(self.namespace)} LIKE {pattern}").collect()
+        for aside in stopped:
+            log.warning("finishing a stopped replacement of %s", self)
+            self._finish_swap(aside.tableName.rpartition(_REPLACED)[2])
 
-    def _apply(self, saved: StoragePath) -> None:
-        self._insert(self.spark.read.schema(self.scan().schema).parquet(str(saved)), overwrite=True)
-        (saved / _SAVED).move_to(saved / _APPLIED)
+    def _finish_swap(self, swap: str) -> None:
+        """Rename the successor in, and only then drop the table that stood aside for it.
+
+        A rename moves the folder, but not every catalog moves the partitions' addresses along. They
+        are put right before the successor takes the old addresses, or the drop would delete its files.
+        """
+        successor, aside = self._sibling(_BUILDING, swap), self._sibling(_REPLACED, swap)
+        if not self._is_in_catalog():
+            if aside._is_in_catalog():
+                aside._sync_partitions()
+            successor._rename_to(self)
+        vars(self).pop("layout", None)
+        vars(self).pop("location", None)
+        self._sync_partitions()
+        self.spark.sql(f"DROP TABLE IF EXISTS {aside}")
+
+    def _rename_to(self, other: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self} RENAME TO {other}")
 
     def _sync_partitions(self) -> None:
-        self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
+        if self.layout is not None:
+            self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")

@@ -9,6 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tripmill.periods import Interval
 from tripmill.tables.catalog import Namespace
 from tripmill.tables.table import Table
 
@@ -20,6 +21,9 @@ class Relation(Protocol):
     def dtypes(self) -> list[tuple[str, str]]:
         """Its column names and types."""
 
+    def partitions_during(self, time_column: str, interval: Interval) -> str:
+        """A filter that skips the stored partitions in which that time cannot lie in ``interval``."""
+
 
 class ViewModel:
     """Wraps a function that takes input relations and keyword parameters, and returns a ``SELECT``.
@@ -62,3 +66,6 @@ class _TemporaryView:
     @property
     def dtypes(self) -> list[tuple[str, str]]:
         return self._rows.dtypes
+
+    def partitions_during(self, time_column: str, interval: Interval) -> str:
+        return "true"
