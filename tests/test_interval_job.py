@@ -38,6 +38,14 @@ def test_a_rerun_takes_in_late_trips_without_doubling_the_others(job):
     assert job.ingested.read().count() == 4
 
 
+def test_the_checks_see_every_staged_trip_and_not_only_the_interval(job):
+    deliver(job.landing, "green_tripdata_2019-01.csv.gz", csv_line("green", "2019-01-05 08:00:00", vendorid=""))
+    deliver_month(job.landing, 2)
+    job.run(JANUARY, ["green"])
+    failed = job.run(FEBRUARY, ["green"]).failed
+    assert [(result.check_name, result.column_name) for result in failed] == [("not_null", "vendor_id")]
+
+
 def test_a_full_refresh_discards_what_the_tables_held_unless_it_fails(job):
     job.run(FEBRUARY, ["green"])
     files = data_files(job.ingested.location) | data_files(job.staged.location)

@@ -16,7 +16,7 @@ from tripmill.schemas import FHV_CSV, SOURCE_TABLES, YELLOW_CSV
 from tripmill.sources import csv_files
 from tripmill.sources import landing as landing_module
 from tripmill.sources.csv_inference import read_inferred
-from tripmill.sources.csv_lines import parse_by_position, quarantine
+from tripmill.sources.csv_lines import parse_by_position, quarantine, report_problems
 from tripmill.sources.landing_reports import audit_landing, scan_months
 from tripmill.sources.monthly import MonthlyFile
 
@@ -49,7 +49,7 @@ def test_a_restarted_landing_skips_complete_months_and_redoes_half_landed_ones(s
     (root / "fhv_tripdata_2019-02.csv.gz" / "_SUCCESS").unlink()
     assert [file.month.month for file in landing.files()] == [1]
 
-    files = landing.land_csv(fhv_rows(spark, "2019-01", "2019-02", "2019-03"))
+    files = landing.land_csv(fhv_rows(spark, "2019-01", "2019-02", "2019-03"), resume=True)
     assert set(root.glob("*2019-01*/*")) == january
     assert bag(landing.read_csv(files, FHV_CSV), "source_file") == Counter(file.name for file in files)
     assert [path.name for path in root.glob("_*")] == ["_incomplete"]
@@ -77,7 +77,7 @@ def test_scanning_months_opens_only_the_wanted_files_and_names_a_missing_one(lan
 
 
 def test_lines_are_read_untouched(landing):
-    lines = ['#1,"2', ' a\\, b ', '""', "\0a,\0", "x" * 20_000, "h"]
+    lines = ['#1,"2', ' a\\, b ', '""', "\0a,\0", "x" * 20_000, "h", "h", "\t", " \x01 ", "\0"]
     deliver(landing, JANUARY, "", "   ", *lines, header="\ufeffh")
     assert landing.header(MonthlyFile.named(JANUARY)) == "h"
     assert bag(landing.read_lines(landing.files()), "line") == Counter(lines)
@@ -96,7 +96,7 @@ def test_malformed_lines_give_no_row_and_go_to_quarantine_unchanged(landing, tmp
         (18, "bad_timestamp", "tpep_pickup_datetime", "tpep_pickup_datetime"): 1,
         (18, "bad_number", "extra", " 1"): 1,
     }
-    assert "3 of 4 lines are malformed" in parsed.report_problems()[JANUARY]
+    assert "3 of 4 lines are malformed" in report_problems(parsed.file_summaries())[JANUARY]
     quarantine(parsed.rejects(), "filename", str(tmp_path / "quarantine"))
     kept = [line for path in tmp_path.glob("quarantine/*/part-*") for line in path.read_text().splitlines()]
     assert sorted(kept) == sorted(bad)

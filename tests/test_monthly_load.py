@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, csv_line, data_files, deliver
+from tests.support import bag, csv_header, csv_line, data_files, deliver
 from tripmill.errors import MalformedFileError, MissingFileError
 from tripmill.periods import Interval
 from tripmill.plans.monthly_load import MonthlyLoad
@@ -65,6 +65,16 @@ def test_a_missing_or_malformed_file_changes_nothing(load):
     assert stored_months(load) == {}
 
 
+@pytest.mark.parametrize("extension", ["csv", "csv.gz"])
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_a_tab_or_a_repeated_header_fails_its_file_but_spaces_do_not(landing, namespace, tmp_path, extension, streamed):
+    load = MonthlyLoad(landing, namespace, extension)
+    for month, line in enumerate(["\t", csv_header("green"), "  "], 1):
+        deliver(landing, f"green_tripdata_2019-{month:02}.{extension}", csv_line("green", MORNING), line)
+    outcomes = ingest_new_files(load, str(tmp_path / "state")) if streamed else load.backfill_files(landing.files())
+    assert [outcome[1:3] for outcome in sorted(outcomes)] == [("failed", 2), ("failed", 2), ("loaded", 1)]
+
+
 def test_a_backfill_stopped_before_logging_can_be_restarted_and_retries_only_failed_files(load, monkeypatch):
     deliver_month(load, 1, csv_line("green", MORNING), CUT_LINE)
     deliver_month(load, 2, *[csv_line("green", MORNING)] * 2)

@@ -13,13 +13,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tripmill.errors import JobError, MalformedFileError
-from tripmill.functions.quoting import literal, one_of
-from tripmill.functions.times import file_month
+from tripmill.functions.quoting import literal
 from tripmill.models.interval import daily_report, read_harmonized, staging_trips
 from tripmill.periods import Interval
 from tripmill.quality.checks import CheckReport
 from tripmill.quality.suites import INTERVAL_CHECKS
 from tripmill.schemas import INGESTED_TRIPS, STAGED_TRIPS, TAXI_SERVICES
+from tripmill.sources.csv_lines import FileSummary, part_sizes, report_problems
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import GZIP_CSV, MonthlyFile, monthly_files
 from tripmill.tables.catalog import Namespace
@@ -57,24 +57,23 @@ class IntervalJob:
         full_refresh: bool = False,
         extracted_at: datetime | None = None,
     ) -> CheckReport:
-        """Ingest the files that overlap ``interval``, restage its pickups from the whole log, and check them.
+        """Ingest the files that overlap ``interval``, restage its pickups from the log, and check all staged trips.
 
         A missing or malformed file raises before any table changes. ``full_refresh`` discards what
         both trip tables held. ``extracted_at`` defaults to the current UTC time.
         """
-        with read_harmonized(self.landing, monthly_files(services, interval, GZIP_CSV)).cached() as parsed:
-            if problems := parsed.report_problems():
-                raise MalformedFileError("; ".join(problems.values()))
-            extracts = _as_extracts(parsed.rows(), extracted_at)
-            if full_refresh:
-                self.ingested.replace(extracts, self._log_layout, INGESTED_TRIPS)
-            else:
-                self.ingested.append(extracts)
+        files = monthly_files(services, interval, GZIP_CSV)
+        summaries = self._inspect(files)
+        if problems := report_problems(summaries):
+            raise MalformedFileError("; ".join(problems.values()))
+        extracts = self._extracts(files, extracted_at)
         if full_refresh:
+            self.ingested.replace(extracts, self._log_layout, INGESTED_TRIPS, part_sizes(summaries))
             self.staged.replace(self._restaged(interval), self._staged_layout, STAGED_TRIPS)
         else:
+            self.ingested.append(extracts, part_sizes(summaries))
             replace_interval(self.staged, self._restaged(interval), interval)
-        return INTERVAL_CHECKS.run(checked_models(self.staged.read(interval), self.payments.read()))
+        return INTERVAL_CHECKS.run(checked_models(self.staged.read(), self.payments.read()))
 
     def run_months(
         self, months: Iterable[date], services: Sequence[str] = TAXI_SERVICES
@@ -92,23 +91,32 @@ class IntervalJob:
     def ingest(
         self, months: Iterable[date], services: Sequence[str] = TAXI_SERVICES, extracted_at: datetime | None = None
     ) -> dict[str, str]:
-        """Only append to the log, for many months in one pass. Returns what is wrong, by file name.
+        """Only append to the log, for many months at once. Returns what is wrong, by file name.
 
         A month with a missing or malformed file adds nothing for any service; the others go in.
         """
         wanted = [MonthlyFile(month, service, GZIP_CSV) for month in months for service in services]
         landed = [file for file in wanted if self.landing.has(file)]
         problems = {file.name: f"{file.name}: not landed" for file in wanted if file not in landed}
-        with read_harmonized(self.landing, landed).cached() as parsed:
-            problems |= parsed.report_problems()
-            refused = {file.month for file in wanted if file.name in problems}
-            accepted = parsed.rows().where(f"NOT {one_of(file_month('filename'), refused)}")
-            self.ingested.create_if_absent(INGESTED_TRIPS, self._log_layout)
-            self.ingested.append(_as_extracts(accepted, extracted_at))
+        summaries = self._inspect(landed)
+        problems |= report_problems(summaries)
+        refused = {file.month for file in wanted if file.name in problems}
+        accepted = [file for file in landed if file.month not in refused]
+        self.ingested.create_if_absent(INGESTED_TRIPS, self._log_layout)
+        self.ingested.append(self._extracts(accepted, extracted_at), part_sizes(summaries))
         if problems:
             log.warning("refused the months of %s", ", ".join(problems))
         return problems
 
+    def _inspect(self, files: Sequence[MonthlyFile]) -> list[FileSummary]:
+        """Check the files in a pass that keeps only counts. Reading them twice is cheaper than holding them."""
+        return read_harmonized(self.landing, files).file_summaries(self._log_layout.partition_value)
+
+    def _extracts(self, files: Sequence[MonthlyFile], extracted_at: datetime | None) -> DataFrame:
+        moment = extracted_at or datetime.now(UTC).replace(tzinfo=None)
+        tags = "substring_index(filename, '_', 1) AS taxi_type", f"{literal(moment)} AS extracted_at"
+        return read_harmonized(self.landing, files).rows().selectExpr("* EXCEPT (filename)", *tags)
+
     def _restaged(self, interval: Interval) -> DataFrame:
         return staging_trips(self.ingested.read(interval), self.payments.read(), interval)
 
@@ -116,10 +124,3 @@ class IntervalJob:
 def checked_models(staged: DataFrame, payment_lookup: DataFrame) -> dict[str, DataFrame]:
     """The models on which the interval job declares checks."""
     return {"payment_lookup": payment_lookup, "staging_trips": staged, "daily_report": daily_report(staged)}
-
-
-def _as_extracts(rows: DataFrame, extracted_at: datetime | None) -> DataFrame:
-    moment = extracted_at or datetime.now(UTC).replace(tzinfo=None)
-    return rows.selectExpr(
-        "* EXCEPT (filename)", "substring_index(filename, '_', 1) AS taxi_type", f"{literal(moment)} AS extracted_at"
-    )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import batched, chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tripmill.errors import MalformedFileError
 from tripmill.functions.keys import row_hash
@@ -21,12 +21,12 @@ from tripmill.functions.quoting import one_of
 from tripmill.functions.times import day_of, file_month
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import literal_rows, tag, union_all
-from tripmill.operators.joins import keep_least
 from tripmill.operators.ranking import dedup_first
 from tripmill.periods import Interval, Moment, month_start
 from tripmill.schemas import CSV_LAYOUTS, INTEGER, TEXT, TIME_COLUMNS, declare, types_of
+from tripmill.scratch import scratch_scope
 from tripmill.session import side_by_side
-from tripmill.sources.csv_lines import describe_problem, parse_by_position
+from tripmill.sources.csv_lines import FileSummary, parse_by_position, part_sizes
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, MonthlyFile, month_grid, monthly_files
 from tripmill.tables.catalog import Namespace
@@ -36,7 +36,7 @@ from tripmill.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-MONTHS_PER_STEP = 12
+MONTHS_PER_STEP = 6
 LOADED, FAILED = "loaded", "failed"
 
 
@@ -92,15 +92,22 @@ class MonthlyLoad:
         return outcomes
 
     def load_lines(self, service: str, lines: DataFrame) -> list[FileOutcome]:
-        """Check the lines of whole files, then merge those of the well-formed files."""
-        with parse_by_position(lines, CSV_LAYOUTS[service]).cached() as parsed:
-            files = parsed.file_summary(**_search_hints(service)).collect()
-            if sound := [file for file in files if not file.malformed_lines]:
-                self._merge(service, parsed.rows(), sound)
+        """Check the lines of whole files, then merge those of the well-formed files; the earliest file wins a hash.
+
+        The lines are parsed and hashed once, into a columnar step that is removed afterwards. Checking
+        and matching read a few of its columns, and whole rows are shuffled only to be written.
+        """
+        table, (pickup, dropoff) = self.table(service), TIME_COLUMNS[service]
+        row_id = row_hash(["vendorid", pickup, dropoff, "pulocationid", "dolocationid"])
+        with scratch_scope():
+            parsed = parse_by_position(lines, CSV_LAYOUTS[service]).saved(unique_row_id=row_id)
+            files = parsed.file_summaries(day_of(pickup), **_search_hints(dropoff))
+            if sound := [file for file in files if not file.problem]:
+                rows = parsed.rows().where(one_of("filename", [file.filename for file in sound]))
+                earliest = f"unix_date({file_month('filename')})"
+                merge_insert_only(table, rows, ["unique_row_id"], _days_to_search(sound), earliest, part_sizes(sound))
         return [
-            FileOutcome(file.filename, FAILED, file.lines_read, describe_problem(file))
-            if file.malformed_lines
-            else FileOutcome(file.filename, LOADED, file.lines_read)
+            FileOutcome(file.filename, FAILED if file.problem else LOADED, file.lines_read, file.problem)
             for file in files
         ]
 
@@ -160,30 +167,22 @@ class MonthlyLoad:
         found = {outcome.filename: outcome for outcome in self.load_lines(service, self.landing.read_lines(files))}
         return [found.get(file.name, FileOutcome(file.name, LOADED, 0)) for file in files]
 
-    def _merge(self, service: str, rows: DataFrame, files: Sequence[Row]) -> None:
-        hashed = ["vendorid", *TIME_COLUMNS[service], "pulocationid", "dolocationid"]
-        rows = rows.where(one_of("filename", [file.filename for file in files]))
-        rows = rows.selectExpr("*", f"{row_hash(hashed)} AS unique_row_id")
-        if len(files) > 1:
-            rows = keep_least(rows, ["unique_row_id"], file_month("filename"))
-        merge_insert_only(self.table(service), rows, ["unique_row_id"], _days_to_search(files))
-
 
-def _search_hints(service: str) -> dict[str, str]:
-    """The aggregates of a file from which :func:`_days_to_search` works."""
-    pickups, dropoffs = (f"collect_set({day_of(time)})" for time in TIME_COLUMNS[service])
+def _search_hints(dropoff: str) -> dict[str, str]:
+    """The aggregates of a file's pickup day from which :func:`_days_to_search` works."""
     return {
-        "days": f"array_union({pickups}, {dropoffs})",
+        "dropoff_days": f"collect_set({day_of(dropoff)})",
         "ids_spell_times": "bool_or(contains(concat_ws('', vendorid, pulocationid, dolocationid), ':'))",
     }
 
 
-def _days_to_search(files: Sequence[Row]) -> set[Partition] | None:
+def _days_to_search(files: Sequence[FileSummary]) -> set[Partition] | None:
     """The partitions that can hold a row with the hash of one of the files' rows; ``None`` for all.
 
     Such a row has no pickup, or one that occurs in the hashed text. As that has no separators, it
     may be the new row's dropoff, or even be spelt by a text id that looks like a time.
     """
-    if any(file.ids_spell_times for file in files):
+    days = [day for file in files for day in file.parts]
+    if any(day.ids_spell_times for day in days):
         return None
-    return {None}.union(*(file.days for file in files))
+    return {None}.union(*([day.part, *day.dropoff_days] for day in days))

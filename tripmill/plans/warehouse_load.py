@@ -26,17 +26,20 @@ def by_dropoff_and_vendor(service: str, vendor_column: str) -> Layout:
     return Layout(dropoff, "dropoff_date", "day", (vendor_column,), keeps_copies=True)
 
 
-def load_warehouse(trips: DataFrame, service: str, landing_root: str, namespace: Namespace) -> dict[str, Table]:
+def load_warehouse(
+    trips: DataFrame, service: str, landing_root: str, namespace: Namespace, resume: bool = False
+) -> dict[str, Table]:
     """Land ``trips`` by their ``source_file`` and create or replace three tables over all landed months.
 
-    Files go to ``{landing_root}/{namespace}/{service}_trips``, with snake-case column names; months
-    that are there already stay. The ``external`` table reads them in place, ``materialized`` copies
-    it, and ``optimized`` copies that by dropoff day and vendor. Returns the tables by those kinds.
+    Files go to ``{landing_root}/{namespace}/{service}_trips``, with snake-case column names. A month
+    that is there already is replaced, or with ``resume`` left as it is. The ``external`` table reads the
+    files in place, ``materialized`` copies it, and ``optimized`` copies that by dropoff day and vendor.
+    Returns the tables by those kinds.
     """
     name = f"{service}_trips"
     rows = normalize_names(rename_columns(trips, SNAKE_CASE_NAMES))
     landing = LandingArea(namespace.spark, f"{landing_root}/{namespace.name}/{name}")
-    landing.land_parquet(rows)
+    landing.land_parquet(rows, resume)
 
     external = namespace.table(f"{name}_external").replace_with_external(
         str(landing.root.create_folder()), rows.drop("source_file").schema, recursiveFileLookup="true"

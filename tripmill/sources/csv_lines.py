@@ -9,26 +9,52 @@ values or one that :func:`tripmill.functions.conversion.parse_value` does not ac
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from tripmill.functions.conversion import parse_value
-from tripmill.functions.quoting import identifier, literal
+from tripmill.functions.quoting import Value, identifier, literal
 from tripmill.operators.aggregates import summarize
 from tripmill.schemas import INTEGER, TEXT, TIME
-from tripmill.session import cached
+from tripmill.scratch import materialized
 
 log = logging.getLogger(__name__)
 
+# How Spark's own reader comes closest to these files. It ignores extra values, but shows a bad one as null.
+UNQUOTED_CSV = {"header": "true", "quote": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+
 TOO_FEW_VALUES = "too_few_values"
 _BAD_VALUE_REASONS = {TIME: "bad_timestamp", INTEGER: "bad_integer"}
 _BAD_NUMBER = "bad_number"
 
 
+@dataclass(frozen=True)
+class FileSummary:
+    """One file's lines. Each of its ``parts`` has a ``part``, its ``lines`` and any further measures."""
+
+    filename: str
+    parts: Sequence[Row]
+
+    @property
+    def lines_read(self) -> int:
+        """The lines that are neither blank nor the header."""
+        return sum(part.lines for part in self.parts)
+
+    @property
+    def problem(self) -> str | None:
+        """A sentence about the malformed lines; ``None`` if there are none."""
+        if not (malformed := sum(part.malformed for part in self.parts)):
+            return None
+        column = max((part.bad_column for part in self.parts if part.bad_column), default=None)
+        example = f"a bad {column}" if column else "too few values"
+        return f"{self.filename}: {malformed} of {self.lines_read} lines are malformed, one by {example}"
+
+
 @dataclass(frozen=True)
 class ParsedLines:
     """Lines with their typed values and, for the malformed ones, what is wrong.
@@ -41,11 +67,11 @@ class ParsedLines:
     schema: StructType
     carried: Sequence[str]
 
-    @contextmanager
-    def cached(self) -> Iterator[ParsedLines]:
-        """Parse once for both checking and loading. Within the block, :meth:`rejects` is not available."""
-        with cached(self.frame.selectExpr(*self._columns, "_fault")) as values:
-            yield replace(self, frame=values)
+    def saved(self, **derived: str) -> ParsedLines:
+        """Parse once, into the shared folder, with further ``derived`` columns. The result has no :meth:`rejects`."""
+        added = (f"{expression} AS {identifier(name)}" for name, expression in derived.items())
+        values = materialized(self.frame.selectExpr(*self._columns, *added, "_fault"))
+        return replace(self, frame=values, carried=[*self.carried, *derived])
 
     def rows(self) -> DataFrame:
         """One row per well-formed line: the schema's columns, then those that came with the line."""
@@ -63,25 +89,19 @@ class ParsedLines:
             "get(_texts, _fault) AS bad_value",
         )
 
-    def file_summary(self, **measures: str) -> DataFrame:
-        """Per ``filename``: ``lines_read``, ``malformed_lines``, one ``bad_column``, and any further measures."""
+    def file_summaries(self, part: str = "NULL", **measures: str) -> list[FileSummary]:
+        """Count the lines of each ``filename`` by an SQL expression with few values, such as their partition."""
         counts = summarize(
             self.frame,
-            ["filename"],
-            lines_read="count(*)",
-            malformed_lines="count(_fault)",
+            ["filename", f"{part} AS part"],
+            lines="count(*)",
+            malformed="count(_fault)",
             _fault="max(_fault)",
             **measures,
         )
-        return counts.selectExpr("* EXCEPT (_fault)", f"{self._at_fault(self.schema.names, None)} AS bad_column")
-
-    def report_problems(self) -> dict[str, str]:
-        """Log what is wrong with each file that has a malformed line, and return that by ``filename``."""
-        files = self.file_summary().where("malformed_lines > 0").collect()
-        problems = {file.filename: describe_problem(file) for file in sorted(files)}
-        for problem in problems.values():
-            log.warning("%s", problem)
-        return problems
+        parts = counts.selectExpr("*", f"{self._at_fault(self.schema.names, None)} AS bad_column").collect()
+        by_file = groupby(sorted(parts, key=lambda row: row.filename), key=lambda row: row.filename)
+        return [FileSummary(filename, list(its_parts)) for filename, its_parts in by_file]
 
     @property
     def _columns(self) -> list[str]:
@@ -92,13 +112,20 @@ class ParsedLines:
         return f"coalesce(get(array({', '.join(map(literal, by_column))}), _fault), {literal(if_short)})"
 
 
-def describe_problem(summary: Row) -> str:
-    """A sentence about a file with malformed lines, from its row of :meth:`ParsedLines.file_summary`."""
-    example = f"a bad {summary.bad_column}" if summary.bad_column else "too few values"
-    return (
-        f"{summary.filename}: {summary.malformed_lines} of {summary.lines_read} lines are malformed, "
-        f"one by {example}"
-    )
+def report_problems(files: Iterable[FileSummary]) -> dict[str, str]:
+    """Log what is wrong with each file that has a malformed line, and return that by ``filename``."""
+    problems = {file.filename: file.problem for file in files if file.problem}
+    for problem in problems.values():
+        log.warning("%s", problem)
+    return problems
+
+
+def part_sizes(files: Iterable[FileSummary]) -> dict[Value, int]:
+    """The lines of all ``files`` together, by part."""
+    sizes = Counter()
+    for file in files:
+        sizes.update({part.part: part.lines for part in file.parts})
+    return sizes
 
 
 def quarantine(rejects: DataFrame, file_column: str, folder: str) -> None:

@@ -3,7 +3,8 @@
 A monthly file is either one file or a folder of the same name that holds pieces of it. Pieces
 let many tasks write and read a month, which matters most for gzip, as it cannot be split. Every
 CSV piece starts with the header. A folder counts as landed once it has a ``_SUCCESS`` marker.
-Landing skips such months, so a stopped landing can simply be started again.
+Landing a month again replaces it. With ``resume``, landed months are skipped instead, which
+continues a stopped landing.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from tripmill.errors import MissingFileError
 from tripmill.functions.quoting import one_of
+from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import literal_rows
-from tripmill.operators.skew import crowded_groups, gather, group_sizes
+from tripmill.operators.skew import gather, group_sizes
 from tripmill.schemas import INTEGER, TEXT, declare, types_of
 from tripmill.sources import csv_files
 from tripmill.sources.filesystem import SUCCESS_MARKER, StoragePath, temporary_folder
@@ -33,9 +35,6 @@ log = logging.getLogger(__name__)
 MAX_PIECE_LINES = 1_000_000
 MIN_PIECE_LINES = 20_000
 
-# The CSV reader drops each piece's header and all blank lines. With separator and quote set to
-# line breaks, which no line holds, it hands over every other line untouched.
-_WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r", "escape": "\r"}
 _LINES = declare(filename=TEXT, line=TEXT)
 
 # A file stream would otherwise ignore a new file whose date is a week older than the latest it has seen.
@@ -73,20 +72,31 @@ class LandingArea:
         return next((line for line in first_lines if line is not None), "").removeprefix("\ufeff")
 
     def read_lines(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        """The data lines of CSV files, plain or gzip, as ``filename`` and ``line``. Blank lines are skipped."""
+        """The :meth:`data_lines` of CSV files, plain or gzip."""
         if not files:
             return literal_rows(self.spark, [], _LINES)
-        lines = self.spark.read.schema("line string").options(**_WHOLE_LINES).csv(self.require(files))
-        return lines.selectExpr(f"{SCANNED_FILENAME} AS filename", "line")
+        return self.data_lines(with_origin(self.spark.read.text(self.require(files))), files)
 
-    def stream_lines(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        """As :meth:`read_lines`, as a stream that skips the files which its checkpoint has seen.
+    def stream_text(self, files: Sequence[MonthlyFile]) -> DataFrame:
+        """All lines of CSV files, for :meth:`data_lines`, as a stream that skips what its checkpoint has seen.
 
         A batch takes all new files, as a limit on their number could part a month's pieces.
         """
-        reader = self.spark.readStream.schema("line string").options(**_WHOLE_LINES, **ANY_FILE_AGE)
-        lines = reader.csv(f"{self.root}/{{{','.join(file.name for file in files)}}}")
-        return lines.selectExpr(f"{SCANNED_FILENAME} AS filename", "line")
+        names = ",".join(file.name for file in files)
+        return with_origin(self.spark.readStream.options(**ANY_FILE_AGE).text(f"{self.root}/{{{names}}}"))
+
+    def data_lines(self, text: DataFrame, files: Sequence[MonthlyFile]) -> DataFrame:
+        """``filename`` and ``line`` of all lines but one header per piece and those that are empty or only spaces.
+
+        A scan does not say which line came first, so the lines that equal the header are counted per
+        piece, and all but one are given back.
+        """
+        headers = F.create_map(*(F.lit(part) for file in files for part in (file.name, self.header(file))))
+        is_header = F.make_valid_utf8("line") == headers[F.col("filename")]
+        filled = text.where("trim(line) != ''")
+        counted = summarize(filled.where(is_header), ["filename", "piece", "line"], copies="count(*)")
+        repeats = counted.where("copies > 1").selectExpr("filename", "line", "explode(sequence(2, copies))")
+        return filled.where(~is_header).select(*_LINES.names).union(repeats.select(*_LINES.names))
 
     def read_csv(self, files: Sequence[MonthlyFile], schema: StructType) -> DataFrame:
         """The rows of quoted CSV files, such as those of :meth:`land_csv`, with their ``source_file``."""
@@ -103,16 +113,18 @@ class LandingArea:
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(*self.require(files)).selectExpr("*", f"{SCANNED_FILENAME} AS source_file")
 
-    def land_parquet(self, rows: DataFrame) -> list[MonthlyFile]:
+    def land_parquet(self, rows: DataFrame, resume: bool = False) -> list[MonthlyFile]:
         """Land one Parquet data set per ``source_file`` of ``rows``. Returns all of those files."""
-        return self._land_rows(rows, "parquet", {})
+        return self._land_rows(rows, resume, "parquet", {})
 
-    def land_csv(self, rows: DataFrame) -> list[MonthlyFile]:
+    def land_csv(self, rows: DataFrame, resume: bool = False) -> list[MonthlyFile]:
         """Land one quoted gzip CSV data set per ``source_file`` of ``rows``. Returns all of those files."""
         options = {**csv_files.WRITE_OPTIONS, "compression": "gzip"}
-        return self._land_rows(rows, "csv", options)
+        return self._land_rows(rows, resume, "csv", options)
 
-    def land_lines(self, headers: DataFrame, lines: DataFrame, gzip: bool = False) -> list[MonthlyFile]:
+    def land_lines(
+        self, headers: DataFrame, lines: DataFrame, gzip: bool = False, resume: bool = False
+    ) -> list[MonthlyFile]:
         """Land CSV files that are held as unparsed text, and return them.
 
         ``headers`` has one row per file (``source_file``, ``header_line``) and ``lines`` one per
@@ -121,7 +133,7 @@ class LandingArea:
         suffix = ".gz" if gzip else ""
         sizes = headers.join(lines.groupBy("source_file").count(), "source_file", "left").collect()
         files = {row.source_file: MonthlyFile.named(row.source_file + suffix) for row in sizes}
-        if pending := [row for row in sizes if not self.has(files[row.source_file])]:
+        if pending := [row for row in sizes if not (resume and self.has(files[row.source_file]))]:
             pieces = _cut_into_pieces(
                 lines,
                 headers={row.source_file: row.header_line for row in pending},
@@ -138,31 +150,39 @@ class LandingArea:
         cores = self.spark.sparkContext.defaultParallelism
         return max(1, ceil(lines / MAX_PIECE_LINES), min(cores, lines // MIN_PIECE_LINES))
 
-    def _land_rows(self, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> list[MonthlyFile]:
+    def _land_rows(
+        self, rows: DataFrame, resume: bool, file_format: str, options: Mapping[str, str]
+    ) -> list[MonthlyFile]:
         sizes = group_sizes(rows, "source_file")
         files = sorted(map(MonthlyFile.named, sizes))
-        pending = {file.name: sizes[file.name] for file in files if not self.has(file)}
-        months = gather(rows.where(one_of("source_file", pending)), "source_file", crowded_groups(pending))
+        pending = {file.name: sizes[file.name] for file in files if not (resume and self.has(file))}
+        months = gather(rows.where(one_of("source_file", pending)), "source_file", pending)
         self._land(months, list(pending), file_format, options)
         return files
 
     def _land(self, rows: DataFrame, names: Sequence[str], file_format: str, options: Mapping[str, str]) -> None:
         """Write the named files in one pass to a hidden folder, and then rename each into view.
 
-        A month that was left half copied, as an object store's rename allows, is kept for inspection
-        in ``_incomplete``.
+        An earlier delivery of a month is kept for inspection: in ``_superseded``, or in ``_incomplete``
+        if it was left half copied, as an object store's rename allows.
         """
         with temporary_folder(self.root, "_landing") as hidden:
             rows.write.options(**options).partitionBy("source_file").save(str(hidden), file_format)
             for name in names:
                 place = self.root / name
                 if place.exists():
-                    place.move_to(self.root / "_incomplete" / hidden.name / name)
+                    archive = "_superseded" if self.has(MonthlyFile.named(name)) else "_incomplete"
+                    place.move_to(self.root / archive / hidden.name / name)
                 (hidden / f"source_file={name}").move_to(place)
                 (place / SUCCESS_MARKER).touch()
                 log.info("landed %s", place)
 
 
+def with_origin(text: DataFrame) -> DataFrame:
+    """A scan of text files as each ``line`` with its monthly ``filename`` and the ``piece`` that holds it."""
+    return text.selectExpr(f"{SCANNED_FILENAME} AS filename", "_metadata.file_name AS piece", "value AS line")
+
+
 def _cut_into_pieces(lines: DataFrame, headers: Mapping[str, str], piece_counts: Mapping[str, int]) -> DataFrame:
     """One partition per piece, holding an even share of one file's lines and, with a null id, its header."""
     first_pieces = accumulate(piece_counts.values(), initial=0)

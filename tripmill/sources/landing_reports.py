@@ -12,8 +12,8 @@ from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import literal_rows
 from tripmill.periods import Interval
 from tripmill.schemas import INTEGER, TEXT, declare
-from tripmill.sources.landing import LandingArea
-from tripmill.sources.monthly import CSV, GZIP_CSV, SCANNED_FILENAME, MonthlyFile, month_grid, monthly_files
+from tripmill.sources.landing import LandingArea, with_origin
+from tripmill.sources.monthly import CSV, GZIP_CSV, MonthlyFile, month_grid, monthly_files
 
 
 def audit_landing(landing: LandingArea, services: Sequence[str], interval: Interval, extension: str = CSV) -> DataFrame:
@@ -39,9 +39,7 @@ def _file_sizes(landing: LandingArea, files: Sequence[MonthlyFile]) -> DataFrame
         [(file.name, len(landing.header(file).encode()) + 1) for file in files],
         declare(filename=TEXT, header_bytes=INTEGER),
     )
-    lines = spark.read.text(landing.require(files)).selectExpr(
-        f"{SCANNED_FILENAME} AS filename", "_metadata.file_name AS piece", "octet_length(value) + 1 AS bytes"
-    )
+    lines = with_origin(spark.read.text(landing.require(files))).selectExpr("*", "octet_length(line) + 1 AS bytes")
     totals = summarize(lines, ["filename"], pieces="count(DISTINCT piece)", lines="count(*)", bytes="sum(bytes)")
     return headers.join(totals, "filename", "left").selectExpr(
         "filename",

@@ -23,14 +23,16 @@ def ingest_new_files(load: MonthlyLoad, checkpoint: str) -> list[FileOutcome]:
     outcomes, logging_turn = [], Lock()
 
     def watch(service: str) -> None:
-        def handle(lines: DataFrame) -> None:
-            of_batch = load.load_lines(service, lines)
+        files = [file for file in landed if file.service == service]
+
+        def handle(text: DataFrame) -> None:
+            of_batch = load.load_lines(service, load.landing.data_lines(text, files))
             with logging_turn:
                 load.record(of_batch)
                 outcomes.extend(of_batch)
 
-        if files := [file for file in landed if file.service == service]:
-            catch_up(load.landing.stream_lines(files), f"{checkpoint}/{service}", handle)
+        if files:
+            catch_up(load.landing.stream_text(files), f"{checkpoint}/{service}", handle)
 
     side_by_side(load.namespace.spark, watch, TAXI_SERVICES)
     return outcomes
