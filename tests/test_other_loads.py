@@ -13,7 +13,7 @@ from tripmill.plans.database_load import load_database
 from tripmill.plans.seeds import load_seeds
 from tripmill.plans.warehouse_load import load_warehouse
 from tripmill.schemas import INTEGER, SOURCE_TABLES, TEXT, declare
-from tripmill.sources.jdbc import SLICE_COLUMN, Database, with_slice_column
+from tripmill.sources.jdbc import Database
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,14 @@ def test_a_later_warehouse_load_adds_its_months_and_doubles_none(spark, namespac
     assert (tmp_path / namespace.name / "yellow_trips" / "yellow_tripdata_2024-02.parquet" / "_SUCCESS").exists()
 
 
+def test_a_corrected_month_replaces_the_landed_one_unless_the_load_resumes(spark, namespace, tmp_path):
+    row = trip("yellow", None, "2024-01-01", source_file="yellow_tripdata_2024-01.parquet")
+    for delivered, resume, expected in ((7, False, 7), (14, False, 14), (3, True, 14)):
+        trips = frame(spark, SOURCE_TABLES["yellow_parquet_trips"], *[row] * delivered)
+        tables = load_warehouse(trips, "yellow", str(tmp_path), namespace, resume)
+        assert [table.read().count() for table in tables.values()] == [expected] * 3
+
+
 def test_loading_a_month_twice_leaves_it_in_the_database_once(spark, database):
     rows = [
         trip("green", None, tip_amount=nan, extra=inf, source_file=f"green_tripdata_2025-{month}.parquet")
@@ -47,20 +55,25 @@ def test_loading_a_month_twice_leaves_it_in_the_database_once(spark, database):
     ]
     trips, zones = frame(spark, SOURCE_TABLES["green_parquet_trips"], *rows), frame(spark, SOURCE_TABLES["taxi_zones"])
     for _ in range(2):
-        stored = load_database(trips, zones, database, "2025-11", "trips", "zones", batch_rows=1)
-        assert stored == {"trips": 2, "zones": 0}
-    assert bag(database.read_table("trips"), "tip_amount", "extra") == {(None, None): 2}
+        stored = load_database(trips, zones, database, "2025-11", batch_rows=1)
+        assert stored == {"green_taxi_data": 2, "taxi_zone_lookup": 0}
+    loaded = database.read_table("green_taxi_data")
+    assert loaded.columns == trips.drop("source_file").columns and len(loaded.columns) == 21
+    assert bag(loaded, "tip_amount", "extra") == {(None, None): 2}
     with pytest.raises(ValueError, match="batch"):
         load_database(trips, zones, database, batch_rows=100_001)
 
 
 def test_slices_are_even_and_hold_every_row_once_whatever_the_values(spark, database):
-    rows = spark.range(0, 2048, 1, 1).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id * id END AS zone")
-    database.replace_table("sliced", with_slice_column(rows))
-    assert bag(database.read_table("sliced", "zone"), "zone") == bag(rows)
-    sizes = bag(database.read_table("sliced", SLICE_COLUMN), "spark_partition_id()").values()
+    rows = spark.range(2048).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id * id END AS zone",
+        "TIMESTAMP_NTZ '2019-03-09 00:00:00.000001' + make_dt_interval(IF(id = 0, 20000, 2), 0, id) AS time",
+    )
+    database.replace_table("sliced", rows)
+    assert bag(database.read_table("sliced", "zone")) == bag(database.read_table("sliced", "time")) == bag(rows)
+    sizes = bag(database.read_table("sliced", "time"), "spark_partition_id()").values()
     assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
-    assert database.read_query('SELECT * FROM sliced WHERE "zone" < 0', SLICE_COLUMN).collect() == []
+    assert database.read_query('SELECT * FROM sliced WHERE "zone" < 0', "time").collect() == []
 
 
 def test_a_load_in_which_a_task_committed_twice_starts_over(spark, database, monkeypatch):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from datetime import date, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.errors import ConfigurationError, IncompleteLoadError
+from tripmill.functions.quoting import identifier
 from tripmill.operators.columns import only_finite
 from tripmill.session import runs_in_one_process
 from tripmill.sources.filesystem import StoragePath
@@ -21,22 +24,10 @@ URL_SETTING = "spark.tripmill.jdbc.url"
 MAX_BATCH_ROWS = 100_000
 LOAD_ATTEMPTS = 3
 
-SLICE_COLUMN = "read_slice"
-_SLICE_VALUES = 1024
-
-
-def with_slice_column(rows: DataFrame) -> DataFrame:
-    """Number the rows in turn, so that the stored table can later be read in even slices.
-
-    No trip column can do that: a zone may hold a third of the rows, and a stray date decades
-    away squeezes all others into one range.
-    """
-    return rows.selectExpr("*", f"INT(pmod(monotonically_increasing_id(), {_SLICE_VALUES})) AS {SLICE_COLUMN}")
-
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``properties`` holds user, password and the like; ``connections`` caps the tasks."""
+    """A JDBC connection. ``properties`` holds user, password and the like; ``connections`` tasks share the work."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -48,13 +39,14 @@ class Database:
         """The database that the session names in ``spark.tripmill.jdbc.url``.
 
         Without one, a local session gets the Derby engine that ships with Spark, embedded in its own
-        process and stored in ``embedded_folder``. The executors of a cluster could not reach that.
+        process and stored in the local ``embedded_folder``. The executors of a cluster could not reach that.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not runs_in_one_process(spark):
+        place = StoragePath(spark, embedded_folder).absolute()
+        if not runs_in_one_process(spark) or not str(place).startswith("file:"):
             raise ConfigurationError(f"set {URL_SETTING} to a database that all executors can reach")
-        folder = urlparse(str(StoragePath(spark, embedded_folder).create_folder())).path
+        folder = str(place.create_folder()).removeprefix("file:")
         settings = spark.sparkContext._jvm.System.getProperties()
         settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/derby;create=true")
@@ -69,9 +61,8 @@ class Database:
         if not 0 < batch_rows <= MAX_BATCH_ROWS:
             raise ValueError(f"a batch holds from 1 to {MAX_BATCH_ROWS} rows, not {batch_rows}")
         expected = rows.count()
-        tasks = min(self.connections, expected // batch_rows + 1)
         for _ in range(LOAD_ATTEMPTS):
-            self._overwrite(name, only_finite(rows).repartition(tasks), batch_rows)
+            self._overwrite(name, only_finite(rows).repartition(self.connections), batch_rows)
             (stored,) = self._one_row(f"SELECT COUNT(*) AS stored FROM {name}")
             if stored == expected:
                 return expected
@@ -79,16 +70,14 @@ class Database:
         raise IncompleteLoadError(f"{name} did not hold its {expected} rows after {LOAD_ATTEMPTS} attempts")
 
     def read_table(self, name: str, slice_by: str | None = None) -> DataFrame:
-        """A whole table, in parallel ranges of the number or time column ``slice_by`` if one is given.
+        """A whole table, in parallel slices of the number or time column ``slice_by`` if one is given.
 
-        The outer ranges are open and the first takes the nulls, so every row is read exactly once.
+        The slices end at quantiles, since one stray date would squeeze all others into one of equally
+        wide ranges. The outer slices are open and the nulls have their own, so every row is read once.
         """
-        reader = self._reader(name)
-        if slice_by is not None:
-            low, high = self._one_row(f'SELECT MIN("{slice_by}") AS low, MAX("{slice_by}") AS high FROM {name}')
-            if low is not None:
-                reader.options(partitionColumn=slice_by, lowerBound=low, upperBound=high)
-        return reader.load()
+        if slice_by is None:
+            return self.spark.read.jdbc(self.url, name, properties=self._read_properties)
+        return self._read_slices(name, slice_by, self._quantiles(name, slice_by))
 
     def read_query(self, query: str, slice_by: str | None = None) -> DataFrame:
         """The result of a query that the database evaluates, sliced as in :meth:`read_table`."""
@@ -100,6 +89,31 @@ class Database:
     def _one_row(self, query: str) -> tuple:
         return tuple(self.read_query(query).collect()[0])
 
-    def _reader(self, relation: str) -> DataFrameReader:
-        options = {"preferTimestampNTZ": True, "fetchsize": 10_000, "numPartitions": self.connections}
-        return self.spark.read.format("jdbc").options(**options | dict(self.properties), url=self.url, dbtable=relation)
+    def _quantiles(self, name: str, column: str) -> list:
+        """Sketch the one column, which is read in equally wide ranges."""
+        low, high = self._one_row(f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}')
+        if low == high or self.connections == 1:
+            return []
+        shares = [index / self.connections for index in range(1, self.connections)]
+        ranges = [low + (high - low) * index / self.connections for index in range(1, self.connections)]
+        values = self._read_slices(name, column, ranges)
+        return sorted(set(values.select(F.percentile_approx(identifier(column), shares)).first()[0]))
+
+    def _read_slices(self, name: str, slice_by: str, cuts: Sequence) -> DataFrame:
+        column = f'"{slice_by}"'
+        slices = [f"{column} IS NULL"]
+        for low, high in pairwise([None, *map(_jdbc_literal, cuts), None]):
+            bounds = [f"{column} {test} {cut}" for test, cut in ((">=", low), ("<", high)) if cut is not None]
+            slices.append(" AND ".join(bounds) or f"{column} IS NOT NULL")
+        return self.spark.read.jdbc(self.url, name, predicates=slices, properties=self._read_properties)
+
+    @property
+    def _read_properties(self) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+
+
+def _jdbc_literal(value: object) -> str:
+    """A constant in JDBC's escape syntax, which every database understands."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else str(value)

@@ -13,8 +13,8 @@ from tripmill.schemas import CSV_LAYOUTS, TAXI_SERVICES, TIME_COLUMNS, YELLOW_CS
 from tripmill.scratch import materialized
 from tripmill.sources import csv_files, landing_reports
 from tripmill.sources.csv_inference import infer_columns
-from tripmill.sources.csv_lines import parse_by_position, quarantine
-from tripmill.sources.jdbc import SLICE_COLUMN, Database, with_slice_column
+from tripmill.sources.csv_lines import parse_by_position, quarantine, report_problems
+from tripmill.sources.jdbc import Database
 from tripmill.sources.landing import LandingArea
 from tripmill.tables.catalog import Warehouse
 
@@ -33,7 +33,7 @@ def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the yellow CSV files in their declared layout; malformed ones are logged."""
     landing = TripData(spark, data_dir).land_csv_files(Warehouse.scratch(spark), ["yellow"])
     parsed = parse_by_position(landing.read_lines(landing.files()), YELLOW_CSV)
-    parsed.report_problems()
+    report_problems(parsed.file_summaries())
     return parsed.rows()
 
 
@@ -91,13 +91,12 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the green trips read in slices from a database table, and from a query for short ones."""
-    warehouse = Warehouse.scratch(spark)
-    database, table = Database.of_session(spark, warehouse.folder("database")), f"{warehouse.prefix}green_trips"
-    database.replace_table(table, with_slice_column(TripData(spark, data_dir)["green_parquet_trips"]))
+    database, table = Database.of_session(spark, Warehouse.scratch(spark).folder("database")), "green_trips"
+    database.replace_table(table, TripData(spark, data_dir)["green_parquet_trips"])
 
     day = f"{day_of('lpep_pickup_datetime')} AS pickup_date"
-    stored = database.read_table(table, SLICE_COLUMN)
-    short = database.read_query(f'SELECT * FROM {table} WHERE "trip_distance" <= 1', SLICE_COLUMN)
+    stored = database.read_table(table, "lpep_pickup_datetime")
+    short = database.read_query(f'SELECT * FROM {table} WHERE "trip_distance" <= 1', "lpep_pickup_datetime")
     days = summarize(stored, [day], table_rows="count(*)", located_rows="count(pulocationid)")
     counts = columns.union_by_name([days, summarize(short, [day], short_rows="count(*)")]).fillna(0)
     return summarize(counts, ["pickup_date"], **{name: f"sum({name})" for name in counts.columns[1:]})
