@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import bag, csv_line, deliver, frame, trip
-from tripmill import session
+from tests.support import at, bag, csv_line, deliver, frame, trip
+from tripmill import scratch
 from tripmill.cli import main
 from tripmill.errors import ConfigurationError
 from tripmill.schemas import FHV_CSV, SOURCE_TABLES
@@ -29,7 +30,9 @@ def seeds(tmp_path):
     return tmp_path
 
 
-def test_from_landed_csv_files_to_the_revenue_report(run, warehouse, landing, seeds):
+def test_from_landed_csv_files_to_a_checked_revenue_report(spark, run, warehouse, landing, seeds):
+    shared = Path(scratch.shared_folder(spark))
+    steps = set(shared.glob("step-*"))
     deliver(landing, "green_tripdata_2019-01.csv", csv_line("green", "2019-01-05 08:00:00", vendorid="2.0"))
     deliver(landing, "yellow_tripdata_2019-01.csv", *[csv_line("yellow", "2019-01-05 08:00:00", total_amount=9)] * 2)
     deliver(landing, "fhv_tripdata_2019-01.csv.gz", "B1,2019-01-05 08:00:00,,,,,", header=",".join(FHV_CSV.names))
@@ -47,6 +50,28 @@ def test_from_landed_csv_files_to_the_revenue_report(run, warehouse, landing, se
         ("Quay", "Yellow", 9): 1,
     }
 
+    assert run("check-mart", "--target", "dev") == 1
+    assert run("check-mart", "--target", "prod") == 0
+    fact = warehouse.namespace("prod_marts").table("fct_trips")
+    fact.overwrite_partitions(fact.read().replace(1, 6, "payment_type"))
+    assert run("check-mart", "--target", "prod") == 1
+    assert bag(fact.read(), "payment_type") == {6: 2}
+    assert set(shared.glob("step-*")) == steps
+
+
+def test_a_csv_file_as_an_external_table_and_with_inferred_types(run, warehouse, landing):
+    deliver(landing, "green_tripdata_2019-01.csv", csv_line("green", "2019-01-05 08:00:00", vendorid="2") + ",extra")
+    file = ["--landing", landing.root, "--service", "green", "--month", "2019-01"]
+    assert run("register-csv", *file) == run("load-inferred", *file) == 0
+    for kind, vendor in (("external", "2"), ("inferred", 2)):
+        (row,) = warehouse.namespace("raw").table(f"green_2019_01_{kind}").read().collect()
+        assert (len(row), *row[:2]) == (20, vendor, at("2019-01-05 08:00"))
+
+
+def test_a_long_report_is_printed_whole(run, landing, capsys):
+    assert run("audit-landing", "--landing", landing.root, "--start", "2019-01", "--end", "2021-04") == 0
+    assert capsys.readouterr().out.count("_tripdata_") == 54
+
 
 def test_a_failed_check_fails_the_run_but_keeps_its_rows(run, warehouse, landing, seeds, caplog):
     deliver(landing, "green_tripdata_2019-01.csv.gz", csv_line("green", "2019-01-05 08:00:00", vendorid=""))
@@ -91,11 +116,11 @@ def test_a_named_query_is_written_whole(spark, run, sample_dir, tmp_path):
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_cluster_names(spark, monkeypatch):
-    (path,) = session.materialized(spark.range(0, 1, 1, 1)).inputFiles()
+    (path,) = scratch.materialized(spark.range(0, 1, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
 
-    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.tripmill.unset")
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.tripmill.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(ConfigurationError, match="all executors share"):
-        session.shared_folder(spark)
+        scratch.shared_folder(spark)

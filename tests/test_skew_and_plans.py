@@ -7,10 +7,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, data_files, plan_of
+from tests.support import bag, data_files, frame, plan_of
+from tripmill.models import staging
 from tripmill.models.derived import TripData
 from tripmill.operators import joins
+from tripmill.plans.mart_build import TARGETS, trips_after
+from tripmill.plans.monthly_load import MonthlyLoad
 from tripmill.reports import queries as reports
+from tripmill.schemas import SOURCE_TABLES
 from tripmill.session import changed_settings
 from tripmill.tables.incremental import merge_insert_only
 from tripmill.tables.layout import Layout
@@ -99,6 +103,16 @@ def test_a_narrow_report_reads_one_service_one_year_and_five_columns(spark, samp
     ]
 
 
+def test_development_and_incremental_builds_prune_the_partitions_of_loaded_tables(spark, landing, namespace):
+    sources = {table.name: table for table in map(MonthlyLoad(landing, namespace).table, ["green", "yellow"])}
+    payments = frame(spark, SOURCE_TABLES["payment_type_lookup"])
+    sources["payment_type_lookup"] = namespace.table("payments").replace(payments)
+    development = staging.stg_green.publish(namespace, sources["green_tripdata"], pickups=TARGETS["dev"]).read()
+    incremental = trips_after(sources, "TIMESTAMP_NTZ '2019-01-01 08:00:00'")
+    for rows, scans in ((development, 1), (incremental, 2)):
+        assert len(re.findall(r"PartitionFilters: .*pickup_date#\d+ >= 2019-01-01", plan_of(rows))) == scans
+
+
 @pytest.mark.parametrize("column", ["dropoff_zone", "trip_duration_minutes", "payment_type_description", "mta_tax"])
 def test_a_narrow_fact_has_the_values_of_the_full_one(spark, awkward_dir, column):
     data = TripData(spark, awkward_dir)

@@ -22,27 +22,29 @@ from tripmill.periods import Interval, as_datetime, month_start
 from tripmill.plans import database_load
 from tripmill.plans.fhv_load import load_fhv
 from tripmill.plans.interval_job import IntervalJob
-from tripmill.plans.mart_build import MART_SOURCES, TARGETS, build_mart
+from tripmill.plans.mart_build import MART_SOURCES, TARGETS, build_mart, check_mart
 from tripmill.plans.monthly_load import MONTHS_PER_STEP, FileOutcome, MonthlyLoad
 from tripmill.plans.seeds import LOOKUP_SEEDS, load_seeds, seed_path
 from tripmill.plans.warehouse_load import load_warehouse
 from tripmill.schemas import ALL_SERVICES, CSV_LAYOUTS, TAXI_SERVICES
+from tripmill.scratch import scratch_scope
 from tripmill.session import build_session, cached
 from tripmill.sources import csv_files, landing_reports
-from tripmill.sources.csv_inference import infer_columns
-from tripmill.sources.csv_lines import parse_by_position, quarantine
+from tripmill.sources.csv_inference import infer_columns, read_inferred
+from tripmill.sources.csv_lines import UNQUOTED_CSV, parse_by_position, quarantine
 from tripmill.sources.jdbc import MAX_BATCH_ROWS, Database
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, GZIP_CSV, PARQUET, MonthlyFile, monthly_files
 from tripmill.streaming.new_files import ingest_new_files
 from tripmill.tables.catalog import Warehouse
 from tripmill.tables.compaction import compact
+from tripmill.tables.table import Table
 
 log = logging.getLogger(__name__)
 
 PASSWORD_VARIABLE = "TRIPMILL_JDBC_PASSWORD"
 RAW_NAMESPACE = "raw"
-SHOWN_ROWS = 50
+PREVIEW_ROWS = 50
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder of landed monthly files"},
@@ -60,6 +62,7 @@ _OPTIONS = {
     "--step": {"type": int, "default": MONTHS_PER_STEP, "help": "months to merge at once; a stop costs at most these"},
     "--target": {"choices": tuple(TARGETS), "default": "dev"},
     "--full-refresh": {"action": "store_true", "help": "discard what the incremental tables hold"},
+    "--resume": {"action": "store_true", "help": "skip the months that are landed instead of replacing them"},
     "--lookback-days": {"type": int, "default": 0, "help": "also merge trips this far before the latest stored one"},
     "--grain": {"choices": ("day", "month"), "default": "month", "help": "partitions of newly created trip tables"},
     "--url": {"required": True, "help": f"JDBC address; a password is taken from ${PASSWORD_VARIABLE}"},
@@ -123,16 +126,17 @@ def _load_seeds(warehouse: Warehouse, args: Arguments) -> None:
 @_command("build-mart", "--target", "--data", "--full-refresh", "--lookback-days", "--grain")
 def _build_mart(warehouse: Warehouse, args: Arguments) -> None:
     """Build and check the trip mart, from the raw tables or else from a data folder."""
-    if args.data:
-        data, external = TripData(warehouse.spark, args.data), warehouse.namespace(f"{args.target}_sources")
-        sources = {name: data.register(external, name) for name in MART_SOURCES}
-    else:
-        raw = warehouse.namespace(RAW_NAMESPACE)
-        sources = {name: raw.table(name) for name in MART_SOURCES}
+    sources = _mart_sources(warehouse, args)
     build = build_mart(sources, warehouse, args.target, args.full_refresh, timedelta(args.lookback_days), args.grain)
     build.checks.raise_if_failed()
 
 
+@_command("check-mart", "--target", "--data")
+def _check_mart(warehouse: Warehouse, args: Arguments) -> None:
+    """Check the stored trip mart without building it again."""
+    check_mart(_mart_sources(warehouse, args)["payment_type_lookup"], warehouse, args.target).raise_if_failed()
+
+
 @_command("run-interval", "--landing", "--seeds", "--start", "--end", "--services", "--full-refresh", "--grain")
 def _run_interval(warehouse: Warehouse, args: Arguments) -> None:
     """Ingest the gzip CSV files of an interval, restage and check its trips, and publish the daily report."""
@@ -141,12 +145,12 @@ def _run_interval(warehouse: Warehouse, args: Arguments) -> None:
     job.run(_interval(args), args.services, args.full_refresh).raise_if_failed()
 
 
-@_command("load-warehouse", "--source", "--service", "--start", "--end", "--landing")
+@_command("load-warehouse", "--source", "--service", "--start", "--end", "--landing", "--resume")
 def _load_warehouse(warehouse: Warehouse, args: Arguments) -> None:
     """Land monthly Parquet files and publish them as an external, a materialized and an optimized table."""
     files = monthly_files([args.service], _interval(args), PARQUET)
     trips = LandingArea(warehouse.spark, args.source).read_parquet(files)
-    load_warehouse(trips, args.service, args.landing, warehouse.namespace("rides"))
+    load_warehouse(trips, args.service, args.landing, warehouse.namespace("rides"), args.resume)
 
 
 @_command(
@@ -203,10 +207,26 @@ def _infer_columns(warehouse: Warehouse, args: Arguments) -> None:
     _show(infer_columns(_landing(warehouse, args), [file]).orderBy("column_position"))
 
 
+@_command("load-inferred", "--landing", "--service", "--month", "--extension", service={"choices": ALL_SERVICES})
+def _load_inferred(warehouse: Warehouse, args: Arguments) -> None:
+    """Replace the raw table {service}_{yyyy}_{MM}_inferred with a CSV file's rows, in the types that they fit."""
+    rows = read_inferred(_landing(warehouse, args), MonthlyFile(args.month, args.service, args.extension))
+    _table_of_month(warehouse, args, "inferred").replace(rows)
+
+
+@_command("register-csv", "--landing", "--service", "--month", "--extension")
+def _register_csv(warehouse: Warehouse, args: Arguments) -> None:
+    """Show a CSV file in place, in its declared layout, as the raw table {service}_{yyyy}_{MM}_external."""
+    (path,) = _landing(warehouse, args).require([MonthlyFile(args.month, args.service, args.extension)])
+    table = _table_of_month(warehouse, args, "external")
+    table.replace_with_external(path, CSV_LAYOUTS[args.service], "csv", **UNQUOTED_CSV)
+
+
 @_command("compact", "namespace", "table")
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
-    """Merge the small files of a partitioned table."""
-    log.info("compacted %d partitions", len(compact(warehouse.namespace(args.namespace).table(args.table))))
+    """Merge the small files of a partitioned table, and print the partitions that had some."""
+    report = compact(warehouse.namespace(args.namespace).table(args.table))
+    _show(report.where("files_merged > 0").orderBy(report.columns[0]))
 
 
 @_command("query", "name", "--data", "--output", data={"required": True})
@@ -216,7 +236,7 @@ def _query(warehouse: Warehouse, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result)
+        result.show(PREVIEW_ROWS, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -229,8 +249,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tripmill").setLevel(logging.INFO)
     catalog = "in-memory" if args.job is _query else "hive"
     spark = spark or build_session(settings={"spark.sql.catalogImplementation": catalog})
+    warehouse = Warehouse(spark, args.warehouse or spark.conf.get("spark.sql.warehouse.dir"), args.prefix)
     try:
-        args.job(Warehouse(spark, args.warehouse or spark.conf.get("spark.sql.warehouse.dir"), args.prefix), args)
+        with scratch_scope():
+            args.job(warehouse, args)
     except JobError as error:
         log.error("%s", error)
         return 1
@@ -262,6 +284,18 @@ def _monthly_load(warehouse: Warehouse, args: Arguments, extension: str = CSV) -
     return MonthlyLoad(_landing(warehouse, args), warehouse.namespace(RAW_NAMESPACE), extension)
 
 
+def _mart_sources(warehouse: Warehouse, args: Arguments) -> dict[str, Table]:
+    if args.data:
+        data, external = TripData(warehouse.spark, args.data), warehouse.namespace(f"{args.target}_sources")
+        return {name: data.register(external, name) for name in MART_SOURCES}
+    raw = warehouse.namespace(RAW_NAMESPACE)
+    return {name: raw.table(name) for name in MART_SOURCES}
+
+
+def _table_of_month(warehouse: Warehouse, args: Arguments, kind: str) -> Table:
+    return warehouse.namespace(RAW_NAMESPACE).table(f"{args.service}_{args.month:%Y_%m}_{kind}")
+
+
 def _seed(warehouse: Warehouse, args: Arguments, name: str) -> DataFrame:
     return csv_files.read_csv(warehouse.spark, seed_path(args.seeds, name), LOOKUP_SEEDS[name])
 
@@ -272,4 +306,6 @@ def _fail_if_refused(outcomes: Sequence[FileOutcome]) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Print a whole report, which has a row per file, column or partition at most."""
+    with cached(rows):
+        rows.show(rows.count(), truncate=False)

@@ -92,6 +92,9 @@ def _staged_trips(
         conversion = (source, raw_types[source], columns[name].simpleString())
         return lenient_cast(*conversion) if name in lenient else strict_cast(*conversion, column=source)
 
-    wanted = "true" if pickups is None else within(converted("pickup_datetime"), pickups)
+    wanted = ["vendorid IS NOT NULL"]
+    if pickups is not None:
+        wanted.append(within(converted("pickup_datetime"), pickups))
+        wanted.append(raw.partitions_during(names["pickup_datetime"], pickups))
     projection = ", ".join(f"{converted(name)} AS {name}" for name in columns)
-    return f"SELECT {projection} FROM {raw} WHERE vendorid IS NOT NULL AND {wanted}"
+    return f"SELECT {projection} FROM {raw} WHERE {' AND '.join(wanted)}"

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tripmill.errors import JobError
 from tripmill.models import mart, staging
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import tag, union_all
@@ -15,9 +16,10 @@ from tripmill.periods import Interval
 from tripmill.quality.checks import CheckReport
 from tripmill.quality.contract import enforce_contract
 from tripmill.quality.suites import MART_CHECKS
-from tripmill.schemas import DECIMAL, FACT_TRIPS
+from tripmill.schemas import DECIMAL, FACT_TRIPS, TIME_COLUMNS
+from tripmill.scratch import materialized
 from tripmill.tables.catalog import Warehouse
-from tripmill.tables.incremental import merge_above_mark
+from tripmill.tables.incremental import merge_above_mark, merge_bound
 from tripmill.tables.layout import Grain, Layout
 from tripmill.tables.table import Table
 
@@ -59,7 +61,7 @@ class MartBuild:
         return union_all(self._describe(layer, table) for layer, tables in self.layers.items() for table in tables)
 
     def _describe(self, layer: str, table: Table) -> DataFrame:
-        rows = table.scan()
+        rows = self.checks.models[table.name] if table.name in self.checks.models else table.scan()
         amounts = [f"sum({name})" for name in rows.columns if name.endswith("total_amount")]
         total = amounts[0] if amounts else f"CAST(NULL AS {DECIMAL.simpleString()})"
         results = [result for result in self.checks.results if result.model == table.name]
@@ -104,13 +106,38 @@ def build_mart(
     deduped = mart.trips_deduped.publish(intermediate, unioned, sources["payment_type_lookup"])
 
     zones = marts.table("dim_zones").replace(mart.dim_zones(sources["taxi_zones"].read()))
-    trips = mart.fct_trips(deduped.read(), zones.read())
-    fact = refresh_fact(marts.table("fct_trips"), trips, full_refresh, lookback, grain)
+    fact = marts.table("fct_trips")
+    bound = None if full_refresh or not fact.exists() else merge_bound(fact, lookback)
+    trips = deduped.read() if bound is None else trips_after(sources, bound, pickups)
+    refresh_fact(fact, mart.fct_trips(trips, zones.read()), full_refresh, lookback, grain)
     revenue = marts.table("monthly_zone_revenue").replace(mart.monthly_zone_revenue(fact.read()))
-
-    checked = {table.name: table.read() for table in (deduped, zones, fact)}
-    checked["payment_type_lookup"] = sources["payment_type_lookup"].read()
     return MartBuild(
         {"staging": [green, yellow, fhv], "intermediate": [unioned, deduped], "marts": [zones, fact, revenue]},
-        MART_CHECKS.run(checked, store=marts.table("check_results")),
+        check_mart(sources["payment_type_lookup"], warehouse, target),
+    )
+
+
+def trips_after(sources: Mapping[str, Table], bound: str, pickups: Interval | None = None) -> DataFrame:
+    """The deduplicated trips picked up after the SQL ``bound``.
+
+    The published views hide the raw tables' partitions, so a filter on them would open every one.
+    """
+    green, yellow = (
+        model(sources[f"{service}_tripdata"].read_after(TIME_COLUMNS[service][0], bound), pickups=pickups)
+        for service, model in (("green", staging.stg_green), ("yellow", staging.stg_yellow))
     )
+    return mart.trips_deduped(mart.trips_unioned(green, yellow), sources["payment_type_lookup"].read())
+
+
+def check_mart(payment_types: Table, warehouse: Warehouse, target: str = "prod") -> CheckReport:
+    """Run the declared checks on a target's models as they are stored, and store the results. Nothing is rebuilt."""
+    marts = warehouse.namespace(f"{target}_marts")
+    deduped = warehouse.namespace(f"{target}_intermediate").table(mart.trips_deduped.name)
+    tables = [deduped, marts.table("dim_zones"), marts.table("fct_trips")]
+    if missing := [str(table) for table in tables if not table.exists()]:
+        raise JobError(f"not built yet: {', '.join(missing)}")
+    models = {table.name: table.read() for table in tables} | {"payment_type_lookup": payment_types.read()}
+    # The view ranks all records whenever it is read, so it is read once, for the columns that are checked.
+    checked = sorted({check.column for check in MART_CHECKS.checks[deduped.name]})
+    models[deduped.name] = materialized(deduped.read().select(*checked))
+    return MART_CHECKS.run(models, store=marts.table("check_results"))

@@ -21,9 +21,10 @@ from tripmill.plans.interval_job import IntervalJob
 from tripmill.plans.mart_build import MART_SOURCES, MartBuild, build_mart, refresh_fact
 from tripmill.plans.monthly_load import MonthlyLoad
 from tripmill.plans.warehouse_load import load_warehouse
+from tripmill.schemas import TAXI_SERVICES
 from tripmill.scratch import materialized
 from tripmill.sources.csv_files import write_csv
-from tripmill.sources.jdbc import SLICE_COLUMN, Database
+from tripmill.sources.jdbc import Database
 from tripmill.sources.landing import LandingArea
 from tripmill.tables.catalog import Namespace, Warehouse
 
@@ -63,6 +64,16 @@ def mart_build_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_mart(spark, data_dir, "dev").model("monthly_zone_revenue").read()
 
 
+def revenue_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue report of a mart built on the backfilled CSV files, whose ids are text until staging casts them."""
+    data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
+    load = MonthlyLoad(data.land_csv_files(warehouse), warehouse.namespace("raw"))
+    load.backfill_files(load.landing.files())
+    loaded = {table.name: table for table in map(load.table, TAXI_SERVICES)}
+    others = {name: data.register(load.namespace, name) for name in MART_SOURCES if name not in loaded}
+    return build_mart(loaded | others, warehouse).model("monthly_zone_revenue").read()
+
+
 def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the files up to 2019 after an incremental run on all files."""
     return _refresh_fact_twice(spark, data_dir, lookback=timedelta())
@@ -117,10 +128,8 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green Parquet trips with their pickup zone, both read back from a relational database."""
     data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
     database = Database.of_session(spark, warehouse.folder("database"))
-    trip_table, zone_table = warehouse.prefix + TRIP_TABLE, warehouse.prefix + ZONE_TABLE
-    load_database(data["green_parquet_trips"], data["taxi_zones"], database, None, trip_table, zone_table)
-    trips = database.read_table(trip_table, SLICE_COLUMN).drop(SLICE_COLUMN)
-    zones = database.read_table(zone_table)
+    load_database(data["green_parquet_trips"], data["taxi_zones"], database)
+    trips, zones = database.read_table(TRIP_TABLE, "lpep_pickup_datetime"), database.read_table(ZONE_TABLE)
     return join_lookup(trips, materialized(zones), ("pulocationid", "locationid"), {"pickup_zone": "zone_name"})
 
 
@@ -130,7 +139,8 @@ def fhv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = TripData(spark, data_dir)["fhv_tripdata"]
     landing = LandingArea(spark, warehouse.folder("landing"))
     landing.land_csv(trips.where(files_up_to("2019-06")))
-    return fhv_load_report(load_fhv(landing, landing.land_csv(trips), warehouse.namespace("raw")).read())
+    files = landing.land_csv(trips, resume=True)
+    return fhv_load_report(load_fhv(landing, files, warehouse.namespace("raw")).read())
 
 
 def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
