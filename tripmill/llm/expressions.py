@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What separates words besides the space: tab, line feed, vertical tab, form feed and carriage return.
-OTHER_BLANKS = "\t\n\v\f\r"
+# What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 BLANK, NOT_BLANK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
@@ -22,9 +21,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The maximal runs of characters other than ASCII white space."""
-    for blank in OTHER_BLANKS:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.array_remove(F.split(text, BLANK), "")
 
 
 def has_word(text: Column) -> Column:

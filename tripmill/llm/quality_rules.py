@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import Corpus, saved
-from tripmill.llm.expressions import OTHER_BLANKS, count_up, has_word, let, words
+from tripmill.llm.expressions import count_up, has_word, let, words
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -85,7 +85,7 @@ def judge_documents(docs: DataFrame, host_column: str = "source", rules: Rules =
     """
     corpus = Corpus(docs)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = _measured(corpus.rows).withColumns(
+    measured = corpus.rows.select("*", F.inline(_measures(F.col("text")))).withColumns(
         {
             "domain": domain_of(corpus.column(host_column).cast("string")),
             "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
@@ -110,28 +110,21 @@ def _host_failure_rates(measured: DataFrame, rules: Rules) -> DataFrame:
     return hosts.select("domain", prior.shrink(F.col("failures"), F.col("documents")).alias("host_failure_rate"))
 
 
-def _measured(rows: DataFrame) -> DataFrame:
-    text = F.col("text")
-    of_words = let(
-        words(text),
-        lambda found: F.array(F.struct(F.size(found).alias("n_words"), _repeat_words(found).alias("n_repeat_words"))),
-    )
-    lines = F.filter(F.split(text, "\n"), has_word)
-    measures = {
-        "n_words": F.col("n_words"),
-        "word_chars": F.length(text) - _occurrences(text, f" {OTHER_BLANKS}"),
-        "n_symbols": _occurrences(text, SYMBOLS),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": F.col("n_repeat_words"),
-    }
-    return rows.select("*", F.inline(of_words)).withColumns({name: measures[name].cast("long") for name in MEASURES})
-
-
-def _occurrences(text: Column, ascii_characters: str) -> Column:
-    rest = text
-    for character in ascii_characters:
-        rest = F.replace(rest, F.lit(character))
-    return F.octet_length(text) - F.octet_length(rest)
+def _measures(text: Column) -> Column:
+    """The :data:`MEASURES` as an array of one struct, so that they share one split of the text."""
+
+    def of_words(found: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), has_word)
+        measures = {
+            "n_words": F.size(found),
+            "word_chars": F.length(F.concat_ws("", found)),
+            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+            "n_repeat_words": _repeat_words(found),
+        }
+        return F.array(F.struct(*(measures[name].cast("long").alias(name) for name in MEASURES)))
+
+    return let(words(text), of_words)
 
 
 def _repeat_words(found: Column) -> Column:
