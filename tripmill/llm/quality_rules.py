@@ -29,8 +29,9 @@ _START_BITS = 31
 class Rules:
     """A document fails below ``min_words``, or if over ``max_repeat_percent`` of its words are in repeated windows.
 
-    A host is rejected if its shrunk failure rate is above ``max_host_failure_rate``. The prior
-    counts as at least ``min_prior_documents`` documents, however much the hosts differ.
+    A host is rejected if its failure rate is above ``max_host_failure_rate`` both before and after
+    shrinking, so a corpus that is mostly junk does not condemn its small, clean hosts. The prior counts
+    as at least ``min_prior_documents`` documents, however much the hosts differ.
     """
 
     min_words: int = 50
@@ -93,13 +94,13 @@ def judge_documents(docs: DataFrame, host_column: str = "source", rules: Rules =
     )
     # Measuring costs far more than writing, and both the hosts' verdicts and the result need it.
     measured = saved(measured.drop("text"))
-    judged = measured.join(_host_failure_rates(measured, rules), "domain", "left")
-    rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
+    judged = measured.join(_host_verdicts(measured, rules), "domain", "left")
+    rejected = F.coalesce("host_rejected", F.lit(False))
     shown = {name: F.col(name) for name in (*MEASURES, "base_failed", "host_failure_rate")}
     return corpus.result(judged, **shown, host_rejected=rejected, kept=~F.col("base_failed") & ~rejected)
 
 
-def _host_failure_rates(measured: DataFrame, rules: Rules) -> DataFrame:
+def _host_verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
     """Saved, so that Spark knows their size: it broadcasts few hosts, and splits a hot one among many."""
     hosts = saved(
         measured.where(F.col("domain").isNotNull())
@@ -107,7 +108,9 @@ def _host_failure_rates(measured: DataFrame, rules: Rules) -> DataFrame:
         .agg(F.count("*").alias("documents"), F.count_if("base_failed").alias("failures"))
     )
     prior = BetaPrior.fit(hosts, rules.min_prior_documents)
-    return hosts.select("domain", prior.shrink(F.col("failures"), F.col("documents")).alias("host_failure_rate"))
+    shrunk = prior.shrink(F.col("failures"), F.col("documents"))
+    rejected = F.least(shrunk, F.col("failures") / F.col("documents")) > rules.max_host_failure_rate
+    return hosts.select("domain", shrunk.alias("host_failure_rate"), rejected.alias("host_rejected"))
 
 
 def _measures(text: Column) -> Column:
