@@ -2,9 +2,10 @@
 
 A text is split into words by a pattern. A word is encoded by a fold over its bytes that merges, at
 every step, the leftmost pair of neighbours with the lowest rank in a literal rank map. The fold is
-dear, so it runs once for each distinct frequent word of the corpus, and those encodings become a
-second literal of bounded size. A word that is not among them is folded where it occurs, which spares
-the corpus any shuffle of its texts or ids. Decoding concatenates the ids' byte strings.
+dear, so it runs once for each distinct frequent word of the corpus, and a bounded number of those
+encodings is broadcast. A word that is not among them is folded where it occurs, which spares the
+corpus any shuffle of its texts or ids. Decoding concatenates the ids' byte strings. Python only splits
+the texts and looks the words up; every merge is made by Spark.
 
 Nulls, repeated rows, extra columns and empty tables are treated as :mod:`tripmill.llm.corpus` says.
 """
@@ -14,16 +15,20 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import Corpus, saved
 from tripmill.llm.expressions import count_up, join_bytes, let
 from tripmill.llm.frequency import most_frequent
+from tripmill.llm.word_splitting import PARTS, count_words, look_up_words
 from tripmill.scratch import scratch_scope
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
@@ -31,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Lookup = Callable[[Column], Column]
 
-_ENTRIES_PER_BUCKET = 2
+_ENTRIES_PER_MAP = 3
 _MAX_REMEMBERED_BYTES = 32
 _CHUNK_BYTES = 128
 
@@ -40,7 +45,7 @@ _CHUNK_BYTES = 128
 class Vocabulary:
     """The rank of each token's bytes, which is also its id, and the pattern that splits a text into words.
 
-    The pattern's character classes are those of the JVM's version of Unicode.
+    As in all usual patterns, a space that follows a visible character must begin a new word.
     """
 
     ranks: Mapping[bytes, int]
@@ -63,26 +68,29 @@ class Vocabulary:
                 if token[:cut] in self.ranks and token[cut:] in self.ranks:
                     yield self.ranks[token[:cut]], self.ranks[token[cut:]], rank
 
-    def split(self, text: Column) -> Column:
-        """The words of a text."""
-        return F.regexp_extract_all(text, F.lit(f"(?U){self.pattern}"), 0)
 
-
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**18) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**20) -> DataFrame:
     """Every document with its ``token_ids``; none for an empty text. There are no special tokens.
 
     At most ``remembered_words`` short words and their ids pass through the planning process. The
     number does not affect the result.
     """
     corpus = Corpus(docs)
-    split = _in_tasks(corpus.rows, "words", vocabulary.split(F.col("text")).cast("array<binary>"))
-    remembered = _remembered_words(corpus.rows, vocabulary, remembered_words)
+    text, pattern = F.make_valid_utf8("text"), vocabulary.pattern
+    remembered = _remembered_words(corpus.rows.select(text.alias("text")), vocabulary, remembered_words)
+    known = docs.sparkSession.sparkContext.broadcast(remembered)
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        return look_up_words(texts, pattern, known.value)
 
-    def encoded(known: Lookup, merger: _Merger) -> Column:
-        return F.flatten(F.transform("words", lambda word: F.coalesce(known(word), merger.encode(word))))
+    def encoded(merger: _Merger) -> Column:
+        def ids(part: Column) -> Column:
+            return let(part["word"], lambda word: F.when(word.isNull(), part["ids"]).otherwise(merger.encode(word)))
 
-    ids = _with_word_map(remembered, lambda known: _Merger.bind(vocabulary, lambda merger: encoded(known, merger)))
-    return corpus.result(split, token_ids=ids)
+        return F.flatten(F.transform("parts", ids))
+
+    split = _in_tasks(corpus.rows, "parts", F.arrow_udf(look_up, PARTS)(text))
+    return corpus.result(split, token_ids=_Merger.bind(vocabulary, encoded))
 
 
 def decode_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -105,16 +113,21 @@ def _in_tasks(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _remembered_words(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[bytes, list[int]]:
-    """The ids of the most frequent words. A word that is itself a token is that token, whatever the merges say."""
-    words = rows.select(F.explode(vocabulary.split(F.col("text"))).alias("word"))
-    counts = words.where(F.octet_length("word") <= _MAX_REMEMBERED_BYTES).groupBy("word").count().where("count > 1")
+def _remembered_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.RecordBatch:
+    """The ``ids`` of each frequent ``word``. A word that is itself a token is that token, whatever the merges say."""
+    counts = (
+        texts.mapInArrow(partial(count_words, pattern=vocabulary.pattern), "word BINARY, count LONG")
+        .where(F.length("word") <= _MAX_REMEMBERED_BYTES)
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+    )
     ids = _Merger.bind(vocabulary, lambda merger: merger.encode(F.col("word")))
     with scratch_scope():
-        distinct = most_frequent(saved(counts), "count", limit).select(F.col("word").cast("binary"))
-        encoded = distinct.withColumn("ids", ids).toArrow()
-    folded = dict(zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist()))
-    return folded | {token: [rank] for token, rank in vocabulary.ranks.items()}
+        distinct = most_frequent(saved(counts.where("count > 1")), "count", limit)
+        folded = distinct.select("word", ids.alias("ids")).toArrow()
+    tokens = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=folded.schema)
+    others = folded.filter(~pc.field("word").isin(tokens["word"]))
+    return pa.concat_batches([*tokens.to_batches(), *others.to_batches()])
 
 
 @dataclass(frozen=True)
@@ -135,7 +148,7 @@ class _Merger:
         bits = (max(vocabulary.ranks.values()) + 1).bit_length()
         single = {zlib.crc32(token): rank for token, rank in vocabulary.ranks.items() if len(token) == 1}
         pairs = {(left << bits) + right: rank for left, right, rank in vocabulary.merges()}
-        return _with_number_map(single, lambda ids: _with_number_map(pairs, lambda ranks: body(cls(bits, ids, ranks))))
+        return _with_map(single, lambda ids: _with_map(pairs, lambda ranks: body(cls(bits, ids, ranks))))
 
     def encode(self, word: Column) -> Column:
         """The ids of a word.
@@ -214,28 +227,16 @@ class _Merger:
         return 2**self.id_bits - 1
 
 
-def _with_word_map(entries: Mapping[bytes, list[int]], body: Callable[[Lookup], Column]) -> Column:
-    """Give ``body`` a function that looks up the ids of a word; null if it is absent."""
-    size = len(entries) // _ENTRIES_PER_BUCKET | 1
-    maps = _small_maps(((zlib.crc32(word), word.hex().upper(), ids) for word, ids in entries.items()), size)
-    table = _literal(maps, "array<map<string, array<int>>>")
-    return let(table, lambda bound: body(lambda word: bound[F.crc32(word) % size][F.hex(word)]))
-
+def _with_map(entries: Mapping[int, int], body: Callable[[Lookup], Column]) -> Column:
+    """Give ``body`` a function that looks a number up in one literal of ``entries``; null if it is absent.
 
-def _with_number_map(entries: Mapping[int, int], body: Callable[[Lookup], Column]) -> Column:
-    """Give ``body`` a function that looks up a number; null if it is absent."""
-    size = len(entries) // _ENTRIES_PER_BUCKET | 1
-    maps = _small_maps(((key, key, value) for key, value in entries.items()), size)
+    Spark searches a map entry by entry, so the literal is an array of small maps, chosen by remainder.
+    """
+    maps = [{} for _ in range(len(entries) // _ENTRIES_PER_MAP | 1)]
+    for key, value in entries.items():
+        maps[key % len(maps)][key] = value
     table = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
-    return let(table, lambda bound: body(lambda key: bound[key % size][key]))
-
-
-def _small_maps(entries: Iterable[tuple[int, object, object]], size: int) -> list[dict]:
-    """Keys and values dealt by their hashes into ``size`` maps, since Spark searches a map entry by entry."""
-    maps = [{} for _ in range(size)]
-    for hashed, key, value in entries:
-        maps[hashed % size][key] = value
-    return maps
+    return let(table, lambda bound: body(lambda key: bound[key % len(maps)][key]))
 
 
 def _literal(value: object, data_type: str) -> Column:
