@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, start + 1, …`` of the given lengths, one after another."""
@@ -25,6 +27,31 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return changed
 
 
+def bits_of(values: np.ndarray) -> np.ndarray:
+    """A row of 64 bits for each 64-bit integer, lowest first."""
+    return np.unpackbits(values.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
+
+
+def doubling_steps(width: int) -> Iterator[int]:
+    """The shifts that grow windows of one element to ``width`` elements, each time by joining two windows."""
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        yield step
+        reached += step
+
+
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` unsigned integers that start at each position."""
+    hashes = values.astype(np.uint64, copy=False)
+    for step in doubling_steps(length):
+        mixed = hashes[:-step] * _ODD_MULTIPLIER
+        mixed ^= mixed >> np.uint64(29)
+        mixed += hashes[step:]
+        hashes = mixed
+    return hashes * _ODD_MULTIPLIER
+
+
 def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh less than ``limit`` plus their last element."""
     bins = (np.cumsum(weights, dtype=np.int64) - weights) // limit

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import expand_ranges, run_starts, slices_of_weight, whole_groups
+from tripmill.llm.arrays import bits_of, expand_ranges, run_starts, slices_of_weight, whole_groups
 from tripmill.llm.corpus import KEY, Corpus, saved
 from tripmill.llm.expressions import count_up
 from tripmill.operators.components import connected_components
@@ -128,7 +128,7 @@ class BitPlanes:
 
     def __init__(self, fingerprints: np.ndarray) -> None:
         padded = np.pad(fingerprints, (0, -len(fingerprints) % BITS))
-        self.planes = np.packbits(np.ascontiguousarray(_bits_of(padded).T), axis=1, bitorder="little").view("<u8")
+        self.planes = np.packbits(np.ascontiguousarray(bits_of(padded).T), axis=1, bitorder="little").view("<u8")
 
     def within(self, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int) -> np.ndarray:
         """For each probe, which of the given ``lanes`` of its block differ from it in at most ``radius`` bits.
@@ -179,7 +179,7 @@ def _close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> Ite
         lanes = (_ALL_LANES << skipped_low) & (_ALL_LANES >> skipped_high)
         close = planes.within(fingerprints[probes], blocks, lanes, radius)
         hits = np.flatnonzero(close)
-        hit, lane = np.nonzero(_bits_of(close[hits]))
+        hit, lane = np.nonzero(bits_of(close[hits]))
         yield probes[hits[hit]], BITS * blocks[hits[hit]] + lane
 
 
@@ -200,9 +200,5 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _ROWS_AT_ONCE):
-        votes += _bits_of(hashes[start : start + _ROWS_AT_ONCE]).sum(axis=0, dtype=np.uint16)
+        votes += bits_of(hashes[start : start + _ROWS_AT_ONCE]).sum(axis=0, dtype=np.uint16)
     return np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8").item()
-
-
-def _bits_of(values: np.ndarray) -> np.ndarray:
-    return np.unpackbits(values.astype("<u8", copy=False).view(np.uint8), bitorder="little").reshape(-1, BITS)

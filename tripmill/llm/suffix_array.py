@@ -2,20 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from tripmill.llm.arrays import run_starts
-
-
-def doubling_steps(width: int) -> Iterator[int]:
-    """The shifts that grow windows of one element to ``width`` elements, each time by joining two windows."""
-    reached = 1
-    while reached < width:
-        step = min(reached, width - reached)
-        yield step
-        reached += step
+from tripmill.llm.arrays import doubling_steps, run_starts
 
 
 class SuffixOrder:

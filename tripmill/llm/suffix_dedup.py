@@ -27,10 +27,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import expand_ranges, flat_bytes, run_starts, small_batches, whole_groups
+from tripmill.llm.arrays import (
+    doubling_steps,
+    expand_ranges,
+    flat_bytes,
+    run_hashes,
+    run_starts,
+    small_batches,
+    whole_groups,
+)
 from tripmill.llm.corpus import KEY, Corpus, attach, saved
 from tripmill.llm.expressions import count_up, covered, gaps, join_bytes, let, merge_spans, span
-from tripmill.llm.suffix_array import doubling_steps, longest_previous_factors
+from tripmill.llm.suffix_array import longest_previous_factors
 from tripmill.scratch import release, scratch_scope
 
 _PLACE = [*KEY, "start"]
@@ -41,7 +49,6 @@ _SEGMENTS = "doc LONG, version LONG, start LONG, offset LONG, length LONG, ancho
 _PIECE_WINDOWS = 2**16
 _BATCH_BYTES = 2**16
 _SEGMENTS_PER_ARRAY = 256
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeated_bytes(
@@ -91,7 +98,7 @@ class _Search:
         """Each segment's place in its piece, its anchor, and at how many positions it chose that anchor."""
         for batch in small_batches(pieces, "content", _BATCH_BYTES):
             data, offsets = flat_bytes(batch["content"])
-            hashes = _substring_hashes(data, self.window - self.choices + 1)
+            hashes = run_hashes(data, self.window - self.choices + 1)
             rows, starts = self._windows(offsets)
             chosen = _leftmost_minima(hashes, self.choices)[starts]
             firsts = np.flatnonzero(run_starts(rows, hashes[chosen]))
@@ -193,17 +200,6 @@ def _without_runs(content: Column, runs: Column) -> Column:
     return join_bytes(let(content, parts))
 
 
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at every position."""
-    hashes = data.astype(np.uint64)
-    for step in doubling_steps(length):
-        mixed = hashes[:-step] * _ODD_MULTIPLIER
-        mixed ^= mixed >> np.uint64(29)
-        mixed += hashes[step:]
-        hashes = mixed
-    return hashes * _ODD_MULTIPLIER
-
-
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the first that is least in its upper half."""
     lower_half = np.uint64(2**32 - 1)
