@@ -88,8 +88,8 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a data folder."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
