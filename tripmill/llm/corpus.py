@@ -34,26 +34,34 @@ class Corpus:
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        self._names = docs.columns
-        stowed = docs.toDF(*(f"input_{index}" for index in range(len(self._names))))
+        self._names = {f"input_{index}": name for index, name in enumerate(docs.columns)}
+        stowed = docs.toDF(*self._names)
         text = F.coalesce(self.column("text").cast("string"), F.lit(""))
         doc = F.coalesce(self.column("doc_id").cast("long"), F.lit(_LAST_ID))
         self.rows = stowed.withColumns({"doc": doc, "version": F.xxhash64(text), "text": text})
 
     def column(self, name: str) -> Column:
         """An input column, unchanged, in ``rows`` or anything derived from them."""
-        names = [known.lower() for known in self._names]
-        if name.lower() not in names:
-            raise ValueError(f"the documents have no column {name!r}")
-        return F.col(f"input_{names.index(name.lower())}")
+        for stowed, known in self._names.items():
+            if known.lower() == name.lower():
+                return F.col(stowed)
+        raise ValueError(f"the documents have no column {name!r}")
 
     def with_findings(self, findings: DataFrame) -> DataFrame:
         """``rows`` with the columns of ``findings``, which has at most one row per key; null where it has none."""
         return attach(self.rows, findings, KEY, "left")
 
+    def save(self, rows: DataFrame, keep_text: bool) -> DataFrame:
+        """Compute measures of the texts once. The rows keep their input columns, and the text only if asked."""
+        return saved(rows.drop("text") if keep_text else rows.drop("text", self.column("text")))
+
     def result(self, rows: DataFrame, /, **outputs: Column) -> DataFrame:
-        """The input columns under their own names, followed or replaced by ``outputs``."""
-        inputs = [outputs.pop(name.lower(), F.col(f"input_{at}")).alias(name) for at, name in enumerate(self._names)]
+        """The input columns that ``rows`` has, under their own names, followed or replaced by ``outputs``."""
+        inputs = [
+            outputs.pop(name.lower(), F.col(stowed)).alias(name)
+            for stowed, name in self._names.items()
+            if stowed in rows.columns
+        ]
         return rows.select(*inputs, *(column.alias(name) for name, column in outputs.items()))
 
 

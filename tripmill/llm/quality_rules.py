@@ -74,7 +74,9 @@ def domain_of(host: Column) -> Column:
     return F.coalesce(F.regexp_replace(F.lower(F.try_parse_url(host, F.lit("HOST"))), r"^www\.", ""), host)
 
 
-def judge_documents(docs: DataFrame, host_column: str = "source", rules: Rules = Rules()) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, host_column: str = "source", rules: Rules = Rules(), keep_text: bool = True
+) -> DataFrame:
     """Every document with its measures, its own verdict and its host's.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the :data:`SYMBOLS`, ``n_dup_lines``
@@ -82,7 +84,7 @@ def judge_documents(docs: DataFrame, host_column: str = "source", rules: Rules =
     windows that occur twice or more. ``base_failed`` is the verdict of ``rules`` on the document,
     which an empty text fails. ``kept`` is true unless that is, or ``host_rejected``.
     ``host_column`` holds URLs or names. A document without a host is judged on its own, and its
-    ``host_failure_rate`` is null.
+    ``host_failure_rate`` is null. Without ``keep_text`` the result has no texts, which saves writing them.
     """
     corpus = Corpus(docs)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -93,7 +95,7 @@ def judge_documents(docs: DataFrame, host_column: str = "source", rules: Rules =
         }
     )
     # Measuring costs far more than writing, and both the hosts' verdicts and the result need it.
-    measured = saved(measured.drop("text"))
+    measured = corpus.save(measured, keep_text)
     judged = measured.join(_host_verdicts(measured, rules), "domain", "left")
     rejected = F.coalesce("host_rejected", F.lit(False))
     shown = {name: F.col(name) for name in (*MEASURES, "base_failed", "host_failure_rate")}

@@ -43,7 +43,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and its source pass the quality rules."""
-    judged = judge_documents(_table(spark, data_dir, "documents"), host_column="source")
+    judged = judge_documents(_table(spark, data_dir, "documents"), host_column="source", keep_text=False)
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_failure_rate")
 
 
@@ -73,7 +73,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the group that links of at most three differing bits put it in."""
-    grouped = group_near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    docs = _table(spark, data_dir, "documents")
+    grouped = group_near_duplicates(docs, shingle_words=3, max_distance=3, keep_text=False)
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 

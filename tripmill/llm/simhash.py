@@ -20,11 +20,11 @@ from itertools import combinations, islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import bits_of, expand_ranges, run_starts, slices_of_weight, whole_groups
-from tripmill.llm.corpus import KEY, Corpus, saved
+from tripmill.llm.corpus import KEY, Corpus, attach, saved
 from tripmill.llm.expressions import count_up
 from tripmill.operators.components import connected_components
 from tripmill.scratch import scratch_scope
@@ -53,16 +53,16 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, hand_size: int = 2048
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, keep_text: bool = True
 ) -> DataFrame:
     """Every document with its ``fingerprint``, as 16 hex digits, and its ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The id of a
     component is the smallest ``doc_id`` that links reach, or null if none of its documents has an id.
-    ``hand_size`` bounds the work of a task, and does not affect the result.
+    Without ``keep_text`` the result has no texts, which saves writing them.
     """
     corpus = Corpus(docs)
-    grouped = _with_first_of_group(corpus, shingle_words, max_distance, hand_size)
+    grouped = _with_first_of_group(corpus, shingle_words, max_distance, keep_text)
     return corpus.result(
         grouped,
         fingerprint=F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")),
@@ -70,40 +70,37 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, hand_size: int = 2048
-) -> DataFrame:
-    """The first document of each group of :func:`group_near_duplicates`; one row of it, if the row is repeated."""
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The first document of each group of :func:`group_near_duplicates`; its first row, if the row is repeated."""
     corpus = Corpus(docs)
-    grouped = _with_first_of_group(corpus, shingle_words, max_distance, hand_size)
-    firsts = grouped.where(F.col("first") == F.struct(*KEY))
-    repeats = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    once = firsts.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").drop("repeat")
-    return corpus.result(grouped.where(F.col("first").isNull()).unionByName(once))
-
-
-def _with_first_of_group(corpus: Corpus, shingle_words: int, max_distance: int, hand_size: int) -> DataFrame:
-    """The rows with ``fingerprint`` and, in groups of several, the ``first`` key and the ``least_id``."""
-    rows = saved(corpus.rows.withColumn("fingerprint", fingerprint(F.col("text"), shingle_words)).drop("text"))
-    summary = F.min("first").alias("first"), F.min("least_id").alias("least_id"), F.sum("rows").alias("rows")
-    singles = {"first": F.struct(*KEY), "least_id": corpus.column("doc_id").cast("long"), "rows": F.lit(1)}
+    grouped = _with_first_of_group(corpus, shingle_words, max_distance, keep_text=True)
+    return corpus.result(grouped.where("first IS NULL OR first.row_id = row_id"))
+
+
+def _with_first_of_group(corpus: Corpus, shingle_words: int, max_distance: int, keep_text: bool) -> DataFrame:
+    """The rows with ``fingerprint`` and ``row_id`` and, in groups of several, the ``first`` and the ``least_id``."""
+    marks = {"fingerprint": fingerprint(F.col("text"), shingle_words), "row_id": F.monotonically_increasing_id()}
+    rows = corpus.save(corpus.rows.withColumns(marks), keep_text)
+    alone = {"first": F.struct(*KEY, "row_id"), "least_id": corpus.column("doc_id").cast("long")}
+    least = [F.min(name).alias(name) for name in alone]
     with scratch_scope() as scope:
-        classes = saved(rows.withColumns(singles).groupBy("fingerprint").agg(*summary))
-        components = connected_components(link_fingerprints(classes, max_distance, hand_size))
+        classes = saved(rows.withColumns(alone).groupBy("fingerprint").agg(*least, F.count("*").alias("rows")))
+        components = connected_components(link_fingerprints(classes, max_distance))
         members = (
             classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
             .where("rows > 1 OR component IS NOT NULL")
             .withColumn("component", F.coalesce("component", "fingerprint"))
         )
-        members = saved(members)
-        groups = saved(members.groupBy("component").agg(*summary))
-        labels = members.select("fingerprint", "component").join(groups, "component")
-        labels = scope.keep(saved(labels.select("fingerprint", "first", "least_id")))
-    return rows.join(labels, "fingerprint", "left")
+        groups = saved(members.groupBy("component").agg(*least))
+        labels = scope.keep(saved(members.select("fingerprint", "component").join(groups, "component")))
+    return attach(rows, labels, "fingerprint", "left")
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int, hand_size: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect the same distinct values of ``fingerprint`` as all close pairs would."""
+def link_fingerprints(distinct: DataFrame, max_distance: int, hand_size: int = 2048) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect the same distinct values of ``fingerprint`` as all close pairs would.
+
+    ``hand_size`` bounds the work of a task, and does not affect what is connected.
+    """
     if not 0 <= max_distance <= BITS - 2:
         raise ValueError(f"max_distance must be between 0 and {BITS - 2}")
     bounds = np.linspace(0, BITS, max_distance + 3).astype(int).tolist()
