@@ -57,8 +57,8 @@ def odd_documents(long_words: int = 30_000) -> list[Document]:
         (None, f"{prose(draw, 55)}\n{shared}", None),
         (None, None, None),
         (8, f"{long}\n{long[: len(long) // 3]}", "é"),
-        (9, "Ünï cödé 日本語 😀 İß \x00\x1c\x85  it's <b>#1</b> & 50% $x|y* ́e " * 30, "😀"),
-        (2**62, "ab" * 700, "￿"),
+        (9, "Ünï\u00a0cödé 日本語 😀 İß \x00\x1c\x85\u2028 it's <b>#1</b> & 50% $x|y* \u0301e " * 30, "😀"),
+        (2**62, "ab" * 700, "\uffff"),
     ]
 
 

@@ -29,7 +29,8 @@ def assert_encodes_like_tiktoken(spark, rows, vocabulary, **options):
 def test_odd_documents_long_words_and_many_scripts(spark):
     draw = random.Random(8)
     texts = [
-        "He's   sure we'll DON'T  \n\n  x  y \x1c\x85z <|endoftext|> ½²٣ Привет, мир! 你好 👩‍👩‍👧  ",
+        "He's   sure we'll DON'T  \n\n  x\u00a0\u2003y \x1c\x85z <|endoftext|>",
+        "½²٣ Привет, мир! 你好 👩\u200d👩\u200d👧  ",
         "a" * 20_001,
         " " * 3000 + "x" + "=" * 2000,
         "".join(draw.choices("etaoinshr", k=5000)),

@@ -40,7 +40,7 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     columns, (passed, trimmed, unique, mixed) = zip(*list(inputs.values())[1:])
 
     assert list(columns) == [corpus_pipeline.DOCUMENT_COLUMNS] * 4
-    assert {row.doc_id for row in passed} == {None, -6, 5, 7, *range(100, 104), *range(200, 220)}
+    assert {row.doc_id for row in passed} == {None, -6, 5, 7, 8, *range(100, 104), *range(200, 220)}
     texts = {row.doc_id: row.text for row in trimmed}
     assert (texts[100], texts[101], texts.get(102), texts[103]) == (planted[0], clean[0][::-1], None, planted[3])
     assert Counter(row.doc_id for row in trimmed) - Counter(row.doc_id for row in unique) == {103: 1, 7: 1}

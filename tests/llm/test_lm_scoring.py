@@ -45,7 +45,8 @@ def fitted(texts, vocabulary, settings):
 
 
 @pytest.mark.parametrize(
-    ("settings", "n_examples"), [(ModelSettings(broadcast_grams=50), 30), (ModelSettings(order=3), 30), (ModelSettings(1), 0)]
+    ("settings", "n_examples"),
+    [(ModelSettings(broadcast_grams=50), 30), (ModelSettings(order=3), 30), (ModelSettings(order=1), 0)],
 )
 def test_losses_of_odd_documents(spark, settings, n_examples):
     draw = random.Random(1)

@@ -81,4 +81,5 @@ def test_the_mix_holds_the_planned_words_and_depends_only_on_the_seed(spark):
     for doc_id, text, source in mix.elements():
         assert source in ("hot", "é", None) and text in texts[doc_id]
         mixed[doc_id] += len(words_of(text))
-    assert mixed == dict(plan_mix(documents(spark, rows), mixture).where("taken > 0").select("doc_id", "taken").collect())
+    planned = plan_mix(documents(spark, rows), mixture).where("taken > 0")
+    assert mixed == dict(planned.select("doc_id", "taken").collect())

@@ -37,8 +37,8 @@ def test_measures_of_odd_and_borderline_documents(spark):
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
     draw = random.Random(1)
     # The addresses are made up for the test.
-    hosts = {"https://www.Junk.example/a": (2, 30), "http://junk.example:80/b?c": (1, 30), "unlucky": (1, 2), None: (1, 9)}
-    hosts |= {f"fine{number}": (19, 1) for number in range(10)}
+    hosts = {"https://www.Junk.example/a": (2, 30), "http://junk.example:80/b?c": (1, 30)}
+    hosts |= {"unlucky": (1, 2), None: (1, 9)} | {f"fine{number}": (19, 1) for number in range(10)}
     rows = [
         (None, text, host)
         for host, (good, bad) in hosts.items()

@@ -61,7 +61,8 @@ def test_links_connect_what_all_close_pairs_would(spark, radius, hand_size):
     draw, values = random.Random(radius), {0, 2**64 - 1}
     for cloud_bits, size in ((18, 700), (64, 300)):
         centre = draw.getrandbits(64)
-        values |= {centre ^ sum(1 << at for at in draw.sample(range(cloud_bits), draw.randrange(9))) for _ in range(size)}
+        flips = (draw.sample(range(cloud_bits), draw.randrange(9)) for _ in range(size))
+        values |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     values = sorted(values)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     links = link_fingerprints(frame(spark, "fingerprint LONG", *zip(signed)), radius, hand_size).collect()

@@ -19,7 +19,7 @@ from tripmill.session import changed_settings
 
 def corpus():
     draw = random.Random(7)
-    texts = ["ΟΔΟΣ é ́x It'S a<|endoftext|>b   　", *(prose(draw, size) for size in range(60))]
+    texts = ["ΟΔΟΣ e\u0301 \u0301x It'S a<|endoftext|>b \u00a0 \u3000", *(prose(draw, size) for size in range(60))]
     return odd_documents(5000) + numbered(texts, first_id=100)
 
 

@@ -62,8 +62,8 @@ class MultiIndex:
             keys = self._flips[min((radius - table) // self.tables, SUBSTRING_BITS)] ^ key
             keys = keys[np.flatnonzero(self._sizes[table][keys] > 0)]
             rows = self._rows[table][expand_ranges(self._starts[table][keys], self._sizes[table][keys])]
-            distances = sum(np.bitwise_count(words[rows] ^ own).astype(np.int32) for words, own in zip(self._words, code))
-            found.append(rows[distances <= radius])
+            differing = [np.bitwise_count(words[rows] ^ own) for words, own in zip(self._words, code)]
+            found.append(rows[np.sum(differing, axis=0, dtype=np.uint16) <= radius])
         return np.unique(np.concatenate(found))
 
 

@@ -157,7 +157,7 @@ def _shard_quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     blocks = F.round(F.sum("target").over(Window.partitionBy("house")) / mixture.block_words).cast("long")
     contest = {"party": F.col("source"), "votes": F.col("target"), "house_seats": blocks}
     sources = sainte_lague(_source_targets(sizes, mixture).withColumns(contest))
-    shards = sizes.join(sources.select("source", "source_size", "target", F.col("seats").alias("house_seats")), "source")
+    shards = sizes.join(sources.selectExpr("source", "source_size", "target", "seats AS house_seats"), "source")
     contest = {"house": F.col("source"), "party": F.col("shard"), "votes": F.col("shard_size")}
     return sainte_lague(shards.withColumns(contest)).withColumnRenamed("seats", "blocks")
 
