@@ -1,6 +1,11 @@
 """From raw documents to token ids for training: filter, deduplicate lines and documents, mix, encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
+the last return the five columns of ``documents`` and leave any others out. Any column may be null, and
+no rows give no rows. A text without words fails the quality rules; on their own, line deduplication
+keeps it, SimHash keeps one of all such texts, the mix takes none, and it encodes to no ids. Repeated
+rows pass until SimHash keeps one.
+
 Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
