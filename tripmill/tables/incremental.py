@@ -78,17 +78,17 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine)
     with cached(batch) as incoming, scratch_scope():
         touched = layout.partitions_of(incoming)
         searched = touched & table.partitions() if layout.time_column in keys else table.partitions()
-        if not searched:
+        located = _matching_rows(table, searched, incoming, keys)
+        if located is None:
             table.append(combine(table.read_partitions([]), incoming))
             return touched
-        located = materialized(semi_join(table.read_with_files(searched), incoming, keys))
         matched = located.drop("_file")
-        columns = matched.columns
         winners = combine(matched, semi_join(incoming, matched, keys))
-        replaced = materialized(anti_join(located, winners, columns))
-        files = {StoredFile(*file) for file in replaced.select("_file.*").distinct().collect()}
-        added = anti_join(combine(matched, incoming), matched, columns)
-        table.replace_files(files, anti_join(table.read_files(files), replaced, columns).unionByName(added))
+        replaced = materialized(anti_join(located, winners, matched.columns))
+        files = _files_of(replaced)
+        neighbours = anti_join(table.read_files(files).drop("_file"), replaced, matched.columns)
+        added = anti_join(combine(matched, incoming), matched, matched.columns)
+        table.replace_files(files, neighbours.unionByName(added))
     return touched | {file.partition for file in files}
 
 
@@ -151,7 +151,7 @@ def merge_above_mark(table: Table, rows: DataFrame, keys: Sequence[str], lookbac
         return
     batch = evolve_schema(table, rows.where(f"{identifier(layout.time_column)} > {bound}"))
     if lookback > timedelta():
-        merge_upsert(table, batch, [*keys, layout.time_column])
+        merge_upsert(table, batch, list(dict.fromkeys([*keys, layout.time_column])))
     else:
         table.append(batch)
 
@@ -166,3 +166,19 @@ def evolve_schema(table: Table, batch: DataFrame) -> DataFrame:
     batch = rename_columns(batch, {name: name for name in known.names})
     table.add_columns(field for field in batch.schema if field.name not in known.names)
     return table.in_column_order(safe_cast_columns(fill_missing_columns(batch, known), types_of(known)))
+
+
+def _matching_rows(table: Table, searched: set[Partition], batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The stored rows that have a key of the batch, with their ``_file``; ``None`` if there are none.
+
+    Only the keys are searched. Whole rows are read from just the files that hold a match.
+    """
+    if not searched:
+        return None
+    hits = materialized(semi_join(table.read_with_files(searched).select(*map(identifier, keys), "_file"), batch, keys))
+    files = _files_of(hits)
+    return materialized(semi_join(table.read_files(files), hits, keys)) if files else None
+
+
+def _files_of(located: DataFrame) -> set[StoredFile]:
+    return {StoredFile(*file) for file in located.select("_file.*").distinct().collect()}

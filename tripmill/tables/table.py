@@ -142,16 +142,12 @@ class Table:
 
     def read_with_files(self, partitions: Iterable[Partition]) -> DataFrame:
         """As :meth:`read_partitions`, with the fields of each row's :class:`StoredFile` in a struct ``_file``."""
-        layout = self.require_layout()
-        file = f"struct({identifier(layout.partition_column)} AS partition, _metadata.file_name AS name) AS _file"
-        return self.scan().where(layout.among(partitions)).selectExpr("*", file).drop(layout.partition_column)
+        return self._with_files(self.require_layout().among(partitions))
 
     def read_files(self, files: Collection[StoredFile]) -> DataFrame:
-        """The rows of the given files; no other is opened."""
-        layout = self.require_layout()
+        """As :meth:`read_with_files`, for the given files; no other is opened."""
         wanted = one_of("substring_index(_metadata.file_path, '/', -2)", map(self._path_of, files))
-        partitions = self.scan().where(layout.among({file.partition for file in files}))
-        return partitions.where(wanted).drop(layout.partition_column)
+        return self._with_files(f"{self.require_layout().among({file.partition for file in files})} AND {wanted}")
 
     def read_months(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of the whole months in which ``partitions`` lie, whichever grain the table has."""
@@ -260,6 +256,11 @@ class Table:
             specs = ", ".join(f"PARTITION ({column} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {specs}")
 
+    def _with_files(self, condition: str) -> DataFrame:
+        column = self.require_layout().partition_column
+        file = f"struct({identifier(column)} AS partition, _metadata.file_name AS name) AS _file"
+        return self.scan().where(condition).selectExpr("*", file).drop(column)
+
     def _create(self, schema: StructType, layout: Layout | None) -> None:
         statement = f"CREATE TABLE {self} ({schema.toNullable().toDDL()}) USING parquet"
         if layout is not None:
