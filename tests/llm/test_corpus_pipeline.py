@@ -53,5 +53,17 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert decoded == Counter((row.doc_id, row.text) for row in mixed)
 
 
+def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path):
+    folder = write_documents(spark, odd_documents(300), tmp_path)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    passed, trimmed, unique, mixed, encoded = (
+        Counter(row.doc_id for row in stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES
+    )
+    wordless = (1, 2, 3)
+    assert [sum(ids[doc_id] for doc_id in wordless) for ids in (passed, trimmed, unique, mixed)] == [0, 3, 1, 0]
+    assert [ids[7] for ids in (passed, trimmed, unique)] == [3, 3, 2]
+    assert encoded == Counter(doc_id for doc_id, _, _ in odd_documents(300))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, [], tmp_path)).collect() == []
