@@ -155,7 +155,8 @@ def _read_records(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             doc_ids, sequences = zip(*(_parse_payload(payloads[place]) for place in places))
             offsets = np.cumsum([0, *map(len, sequences)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(offsets, np.concatenate(sequences).astype(np.int32))
-            yield pa.record_batch([pa.array(doc_ids, "int64"), entries["start"], ids], ["doc_id", "start", "token_ids"])
+            columns = {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "token_ids": ids}
+            yield pa.record_batch(columns)
 
 
 def _parse_payload(payload: bytes) -> tuple[int | None, np.ndarray]:
