@@ -8,20 +8,26 @@ For windows of 20 words that is 4 positions in 13.
 
 Anchors that occur twice are extended to all the windows around them, and only those windows are
 compared, by hashes of 128 bits. Both steps are aggregates, so a passage in a third of all documents
-collapses before the shuffle. Only built-in Spark functions are used.
+collapses before the shuffle.
 
 Nulls, repeated rows, extra columns and empty tables are treated as :mod:`tripmill.llm.corpus` says.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import KEY, Corpus, saved
-from tripmill.llm.expressions import BLANK, NOT_BLANK, count_up, covered, gaps, let, merge_spans, span, wide_hash, words
+from tripmill.llm.arrays import bits_of, expand_ranges, run_hashes, small_batches, split_words
+from tripmill.llm.corpus import KEY, Corpus, attach, saved
+from tripmill.llm.expressions import covered, merge_spans, span
 from tripmill.scratch import release, scratch_scope
 
 # Perfect difference sets, by period.
@@ -37,41 +43,13 @@ DIFFERENCE_COVERS = {
 
 # Shorter anchors would often repeat by chance.
 _MIN_ANCHOR_WORDS = 8
+# A stretch is up to this many consecutive windows, so that one integer has a bit for each.
+_STRETCH = 64
+_BATCH_BYTES = 2**22
 
-
-@dataclass(frozen=True)
-class _Cover:
-    """The sparsest cover for windows of ``window`` words."""
-
-    window: int
-
-    @property
-    def period(self) -> int:
-        return max(period for period in DIFFERENCE_COVERS if period <= max(self.window - _MIN_ANCHOR_WORDS + 1, 1))
-
-    @property
-    def anchor_words(self) -> int:
-        return self.window - self.period + 1
-
-    def anchors(self, hashes: Column) -> Column:
-        """The ``position`` and hash of each ``anchor`` of a text, from the hashes of its words."""
-
-        def anchor(start: Column) -> Column:
-            run = F.xxhash64(*(hashes[start + offset] for offset in range(self.anchor_words)))
-            return F.struct(start.alias("position"), run.alias("anchor"))
-
-        starts = count_up(F.when(F.size(hashes) >= self.window, F.size(hashes) - self.anchor_words + 1))
-        residues = DIFFERENCE_COVERS[self.period]
-        return F.transform(F.filter(starts, lambda start: (start % self.period).isin(*residues)), anchor)
-
-    def extended(self, positions: Column, n_words: Column) -> Column:
-        """The starts of all windows that contain an anchor at one of ``positions``."""
-
-        def around(anchor: Column) -> Column:
-            return span(F.greatest(anchor - self.period + 1, F.lit(0)), F.least(anchor, n_words - self.window) + 1)
-
-        runs = merge_spans(F.transform(positions, around))
-        return F.flatten(F.transform(runs, lambda run: F.sequence(run["begin"], run["end"] - 1)))
+_ANCHORS = "doc LONG, version LONG, position LONG, anchor LONG"
+_WINDOWS = "hash_a LONG, hash_b LONG, place LONG"
+_CUT = "STRUCT<kept: BINARY, n_words: LONG, removed: ARRAY<STRUCT<begin: INT, end: INT>>>"
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -85,59 +63,120 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     corpus, cover = Corpus(docs), _Cover(window)
+    texts = corpus.rows.select(*KEY, "text")
     with scratch_scope() as scope:
-        windows = _candidate_windows(corpus.rows.join(_shared_anchors(corpus.rows, cover), KEY), cover)
-        found = scope.keep(saved(_later_copies(windows, window)))
+        stretches = _stretches_around_shared_anchors(texts, cover)
+        found = scope.keep(saved(_later_copies(texts, stretches, cover)))
 
-    text, removed = F.col("text"), F.col("removed")
+    cut = F.arrow_udf(cover.cut, _CUT)(F.col("text").cast("binary"), "later")
     return corpus.result(
-        corpus.with_findings(found),
-        text=F.when(removed.isNull(), text).otherwise(_without_words(text, removed)),
-        n_words=F.size(words(text)).cast("long"),
-        n_removed=F.coalesce(covered(removed), F.lit(0)),
-        removed_spans=F.coalesce(removed, F.array()),
+        corpus.with_findings(found).withColumn("cut", cut),
+        text=F.col("cut.kept").cast("string"),
+        n_words=F.col("cut.n_words"),
+        n_removed=covered(F.col("cut.removed")),
+        removed_spans=F.col("cut.removed"),
     )
 
 
-def _shared_anchors(rows: DataFrame, cover: _Cover) -> DataFrame:
-    """Per document, the ``positions`` of its anchors that also occur somewhere else."""
-    hashes = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
-    anchors = saved(rows.select(*KEY, F.inline(let(hashes, cover.anchors))))
-    shared = saved(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    matched = anchors.join(shared, "anchor", "left_semi")
-    positions = saved(matched.groupBy(*KEY).agg(F.collect_set("position").alias("positions")))
-    release(anchors, shared)
-    return positions
-
-
-def _candidate_windows(rows: DataFrame, cover: _Cover) -> DataFrame:
-    """The ``start`` and two hashes of every window around a shared anchor."""
-
-    def windows(found: Column) -> Column:
-        def window(start: Column) -> Column:
-            phrase = F.concat_ws(" ", *(found[start + offset] for offset in range(cover.window)))
-            return let(phrase, lambda joined: F.struct(start.alias("start"), *wide_hash(joined)))
+@dataclass(frozen=True)
+class _Cover:
+    """The sparsest cover for windows of ``window`` words, and the work that tasks do with it."""
 
-        return F.transform(cover.extended(F.col("positions"), F.size(found)), window)
+    window: int
 
-    return saved(rows.select(*KEY, F.inline(let(words(F.col("text")), windows))))
+    @property
+    def period(self) -> int:
+        return max(period for period in DIFFERENCE_COVERS if period <= max(self.window - _MIN_ANCHOR_WORDS + 1, 1))
 
+    def anchors(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The position and hash of each anchor of the texts that have a window."""
+        length = self.window - self.period + 1
+        is_covered = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
+        for batch in small_batches(texts, "text", _BATCH_BYTES):
+            (hashes, _), offsets = _word_hashes(batch["text"])
+            counts = np.where(np.diff(offsets) >= self.window, np.diff(offsets) - length + 1, 0)
+            rows, positions = np.repeat(np.arange(len(counts)), counts), expand_ranges(np.zeros_like(counts), counts)
+            chosen = np.flatnonzero(is_covered[positions % self.period])
+            rows, positions = rows[chosen], positions[chosen]
+            anchors = run_hashes(hashes, length)[offsets[rows] + positions].view(np.int64)
+            keys = {name: batch[name].take(rows) for name in KEY}
+            yield pa.record_batch(keys | {"position": positions, "anchor": anchors})
+
+    def windows(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two hashes of each window in the texts' ``stretches``, and a ``place`` that follows corpus order."""
+        for batch in small_batches(texts, "text", _BATCH_BYTES):
+            halves, offsets = _word_hashes(batch["text"])
+            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["stretches"]))
+            numbers, begins, ends = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+            counts = np.maximum(np.minimum(ends, np.diff(offsets)[rows] - self.window + 1) - begins, 0)
+            starts = expand_ranges(offsets[rows] + begins, counts)
+            a, b = (run_hashes(half, self.window)[starts].view(np.int64) for half in halves)
+            yield pa.record_batch({"hash_a": a, "hash_b": b, "place": expand_ranges(numbers * _STRETCH, counts)})
+
+    def cut(self, texts: pa.Array, later: pa.Array) -> pa.Array:
+        """Each text without the words of its ``later`` windows."""
+        spans = pa.list_(pa.struct({"begin": pa.int32(), "end": pa.int32()}))
+        results = [self._cut_text(text.as_py(), stretches.as_py()) for text, stretches in zip(texts, later)]
+        return pa.array(results, pa.struct({"kept": pa.binary(), "n_words": pa.int64(), "removed": spans}))
+
+    def _cut_text(self, text: bytes, stretches: list[dict] | None) -> tuple[bytes, int, list[tuple[int, int]]]:
+        data = np.frombuffer(b" " + text, np.uint8)
+        blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        word_offsets = np.flatnonzero(blank[:-1] & ~blank[1:])
+        if not stretches:
+            return text, len(word_offsets), []
+        begins, masks = (np.array([stretch[name] for stretch in stretches]) for name in ("begin", "mask"))
+        stretch, bit = np.nonzero(bits_of(masks))
+        starts = np.sort(begins[stretch] + bit)
+        starts = starts[starts <= len(word_offsets) - self.window]
+        apart = np.diff(starts) > self.window
+        runs = np.stack([np.r_[starts[:1], starts[1:][apart]], np.r_[starts[:-1][apart], starts[-1:]] + self.window], 1)
+        edges = [0, *np.append(word_offsets, len(text))[runs.ravel()], len(text)]
+        kept = b"".join(text[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
+        return kept, len(word_offsets), list(map(tuple, runs.tolist()))
+
+
+def _stretches_around_shared_anchors(texts: DataFrame, cover: _Cover) -> DataFrame:
+    """The window starts, from ``begin`` to ``end``, that shared anchors extend to. The last may lie past the text.
+
+    Each ``stretch`` is numbered in corpus order, so that the first of equal windows is a minimum of integers.
+    """
+    anchors = saved(texts.mapInArrow(cover.anchors, _ANCHORS))
+    shared = saved(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
 
-def _later_copies(windows: DataFrame, window: int) -> DataFrame:
-    """Per document, the runs ``removed`` by its candidate windows that are not the first of their kind."""
-    firsts = windows.groupBy("hash_a", "hash_b").agg(F.min(F.struct(*KEY, "start")).alias("first")).select("first.*")
-    both = windows.select(*KEY, "start").unionByName(firsts.withColumnRenamed("start", "first"), True)
-    later = both.groupBy(*KEY).agg(F.array_except(F.collect_set("start"), F.collect_set("first")).alias("starts"))
-    runs = merge_spans(F.transform("starts", lambda start: span(start, start + window)))
-    return later.where(F.size("starts") > 0).select(*KEY, runs.alias("removed"))
+    def extended(position: Column) -> Column:
+        return span(F.greatest(position - cover.period + 1, F.lit(0)), position + 1)
 
+    def divided(run: Column) -> Column:
+        begins = F.sequence(run["begin"], run["end"] - 1, F.lit(_STRETCH))
+        return F.transform(begins, lambda begin: span(begin, F.least(begin + _STRETCH, run["end"])))
 
-def _without_words(text: Column, runs: Column) -> Column:
-    def kept(spaced: Column) -> Column:
-        def words_of(gap: Column) -> Column:
-            return F.transform(count_up(gap["end"] - gap["begin"]), lambda offset: spaced[gap["begin"] + offset])
+    runs = merge_spans(F.transform(F.collect_set("position"), extended))
+    by_document = saved(attach(anchors, shared, "anchor").groupBy(*KEY).agg(runs.alias("runs")))
+    release(anchors, shared)
+    ordered = by_document.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    stretches = ordered.select(*KEY, F.inline(F.flatten(F.transform("runs", divided))))
+    return saved(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+
+
+def _later_copies(texts: DataFrame, stretches: DataFrame, cover: _Cover) -> DataFrame:
+    """Per document, as ``later``, the ``begin`` of stretches and a ``mask`` of the windows that start earlier too."""
+    wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("stretch", "begin", "end")).alias("stretches"))
+    windows = attach(texts, saved(wanted), KEY).mapInArrow(cover.windows, _WINDOWS)
+    firsts = (
+        windows.groupBy("hash_a", "hash_b")
+        .agg(F.min("place").alias("place"))
+        .groupBy(F.expr(f"place div {_STRETCH} AS stretch"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, place % {_STRETCH})) AS firsts"))
+    )
+    mask = F.expr(f"shiftrightunsigned(-1L, {_STRETCH} - (end - begin)) & ~coalesce(firsts, 0)")
+    later = stretches.join(firsts, "stretch", "left").withColumn("mask", mask).where("mask != 0")
+    return later.groupBy(*KEY).agg(F.collect_list(F.struct("begin", "mask")).alias("later"))
 
-        return F.array_join(F.flatten(F.transform(gaps(runs, F.size(spaced)), words_of)), "")
 
-    indent = F.regexp_extract(text, f"^{BLANK}*", 0)
-    return F.concat(indent, let(F.regexp_extract_all(text, F.lit(f"{NOT_BLANK}+{BLANK}*"), 0), kept))
+def _word_hashes(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """The two halves of a 128-bit hash of every word, and the offsets of each text's words."""
+    words, offsets = split_words(texts)
+    coded = words.cast(pa.binary()).dictionary_encode()
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(False))), np.uint64)
+    return [digests[half::2][coded.indices.to_numpy()] for half in (0, 1)], offsets
