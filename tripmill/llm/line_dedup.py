@@ -18,15 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import KEY, Corpus, saved
+from tripmill.llm.corpus import KEY, Corpus, attach, saved
 from tripmill.llm.edit_distance import within_edits
 from tripmill.llm.expressions import count_up, has_word, let, wide_hash
 from tripmill.scratch import release, scratch_scope
 
 _PLACE = [*KEY, "number"]
-
-# Lengths in one class are segmented alike, so that most lines probe one class rather than several lengths.
-_CLASS_WIDTH = 8
+_MIN_CLASS_WIDTH = 8
 
 
 def remove_similar_lines(
@@ -41,10 +39,10 @@ def remove_similar_lines(
 
     ``text`` becomes the remaining lines. Adds ``n_lines`` and ``removed_lines`` (their numbers, from 0).
     """
-    if min_chars // _CLASS_WIDTH * _CLASS_WIDTH <= max_edits:
+    if _class_of(min_chars, max_edits) <= max_edits:
         raise ValueError("min_chars is too small to give a line max_edits + 1 segments")
     corpus = Corpus(docs)
-    split = F.split("text", r"\n")
+    split = F.split("text", "\n")
     lines = corpus.rows.select(*KEY, F.posexplode(split).alias("number", "line")).where(has_word(F.col("line")))
     with scratch_scope() as scope:
         firsts, copies = _exact_copies(lines, max_edits, min_chars)
@@ -67,9 +65,10 @@ def remove_similar_lines(
 
 def _exact_copies(lines: DataFrame, max_edits: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
     """The first place of each distinct line, with its ``buckets``; and all other places. No text is shuffled."""
-    line = F.col("line")
-    buckets = let(F.length(line), lambda length: F.when(length >= min_chars, _buckets(line, length, max_edits)))
-    hashed = saved(lines.select(*_PLACE, *wide_hash(line), buckets.alias("buckets")))
+    # At four bytes each, a character is found without counting those before it.
+    coded = lines.withColumn("code_points", F.encode("line", "UTF-32"))
+    buckets = F.when(F.length("code_points") >= 4 * min_chars, _buckets(F.col("code_points"), max_edits))
+    hashed = saved(coded.select(*_PLACE, *wide_hash(F.col("line")), buckets.alias("buckets")))
     repeated = saved(
         hashed.groupBy("hash_a", "hash_b")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
@@ -77,12 +76,12 @@ def _exact_copies(lines: DataFrame, max_edits: int, min_chars: int) -> tuple[Dat
     )
     is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PLACE))
     marks = is_first.alias("is_first"), F.when(is_first, F.col("buckets")).alias("buckets")
-    marked = saved(hashed.join(repeated, ["hash_a", "hash_b"], "left").select(*_PLACE, *marks))
+    marked = saved(attach(hashed, repeated, ["hash_a", "hash_b"], "left").select(*_PLACE, *marks))
     release(hashed, repeated)
     return marked.where("is_first").select(*_PLACE, "buckets"), marked.where("NOT is_first").select(*_PLACE)
 
 
-def _buckets(line: Column, length: Column, max_edits: int) -> Column:
+def _buckets(code_points: Column, max_edits: int) -> Column:
     """The buckets that a line probes. The first ``max_edits + 1`` are those of its own segments, which index it.
 
     Of the unchanged segments there is one, number ``i``, with at most ``i`` edits before it and
@@ -93,18 +92,25 @@ def _buckets(line: Column, length: Column, max_edits: int) -> Column:
     leeway = [min(segment, max_edits - segment) for segment in segments]
     probes = [(segment, 0) for segment in segments]
     probes += [(at, sign * shift) for at in segments for shift in range(1, leeway[at] + 1) for sign in (-1, 1)]
+    length = (F.length(code_points) / 4).cast("int")
+
+    def probe_class(least_length: Column) -> Column:
+        width = (least_length / len(segments)).cast("int")
 
-    def probe_class(length_class: Column) -> Column:
-        def bucket(width: Column, segment: int, shift: int) -> Column:
+        def bucket(segment: int, shift: int) -> Column:
             start = segment * width if 2 * segment <= max_edits else length - (len(segments) - segment) * width
-            return F.xxhash64(length_class, F.lit(segment), line.substr(start + (shift + 1), width))
+            return F.xxhash64(least_length, F.lit(segment), code_points.substr(4 * (start + shift) + 1, 4 * width))
+
+        return F.array(*(bucket(*probe) for probe in probes))
+
+    own, lower, upper = (_class_of(length + change, max_edits) for change in (0, -max_edits, max_edits))
+    neighbour = F.when(lower < upper, probe_class(lower + upper - own)).otherwise(F.array())
+    return F.concat(probe_class(own), neighbour)
 
-        width = (length_class * _CLASS_WIDTH / len(segments)).cast("int")
-        return let(width, lambda chars: F.array(*(bucket(chars, *probe) for probe in probes)))
 
-    changes = sorted(range(-max_edits, max_edits + 1), key=abs)
-    classes = F.array_distinct(F.array(*(((length + change) / _CLASS_WIDTH).cast("int") for change in changes)))
-    return F.flatten(F.transform(classes, probe_class))
+def _class_of[Length: (int, Column)](length: Length, max_edits: int) -> Length:
+    """The least length of a class, whose lines are segmented alike. Edits reach one other class at most."""
+    return length - length % max(2 * max_edits, _MIN_CLASS_WIDTH)
 
 
 def _bucket_members(firsts: DataFrame, lines: DataFrame, max_edits: int, crowded_lines: int) -> DataFrame:
@@ -116,7 +122,7 @@ def _bucket_members(firsts: DataFrame, lines: DataFrame, max_edits: int, crowded
     crowded = (F.col("lines") > crowded_lines).alias("crowded")
     shared = saved(sizes.where("lines > 1 AND filled").select("bucket", crowded))
     wanted = saved(
-        probes.join(shared, "bucket")
+        attach(probes, shared, "bucket")
         .groupBy(*_PLACE)
         .agg(F.collect_set(F.struct("bucket", "indexed", "crowded")).alias("entries"))
     )
@@ -129,8 +135,8 @@ def _bucket_members(firsts: DataFrame, lines: DataFrame, max_edits: int, crowded
         return F.flatten(F.transform("entries", of_entry))
 
     parts = F.when(F.array_contains("entries.crowded", True), _alphabet_parts(F.col("line"), max_edits))
-    members = lines.join(wanted, _PLACE).select(F.struct(*_PLACE).alias("place"), "line", F.inline(let(parts, divided)))
-    return saved(members.drop("crowded"))
+    members = attach(lines, wanted, _PLACE).withColumn("place", F.struct(*_PLACE))
+    return saved(members.select("place", "line", F.inline(let(parts, divided))).drop("crowded"))
 
 
 def _alphabet_parts(line: Column, max_edits: int) -> Column:
