@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import expand_ranges, small_batches, split_words
-from tripmill.llm.corpus import KEY, Corpus, saved
+from tripmill.llm.corpus import KEY, Corpus, attach, saved
 from tripmill.llm.frequency import most_frequent
 from tripmill.scratch import release, scratch_scope
 
@@ -74,11 +74,18 @@ def score_documents(docs: DataFrame, examples: DataFrame, settings: ModelSetting
         wanted = saved(examples.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")))
         grams = _Grams(_vocabulary(wanted, settings), settings.order)
         models = _fit(_count(grams, target=wanted, background=texts), grams, settings.discount)
+        release(wanted)
         scores = scope.keep(saved(_score(texts, grams, models, settings.broadcast_grams)))
     shown = {name: F.col(name) for name in ("n_tokens", *_LOSSES)}
     return corpus.result(corpus.with_findings(scores), **shown, score=F.col("target_loss") - F.col("background_loss"))
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``labels``. The texts are shuffled only beyond a million labels."""
+    ids = labels.select("doc_id")
+    return docs.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_ROWS else ids, "doc_id", "left_semi")
+
+
 @dataclass(frozen=True)
 class _Grams:
     """Reads texts as n-grams, each a number whose digits in base ``size`` are its tokens."""
@@ -146,7 +153,7 @@ def _summed(counts: DataFrame, gram: Column) -> DataFrame:
 
 
 def _fit(counts: DataFrame, grams: _Grams, discount: float) -> DataFrame:
-    """Each counted ``gram`` with its ``count`` in the corpus and its loss under both models, built up order by order."""
+    """Each ``gram`` of the corpus with its ``count`` and its loss under both models, built up order by order."""
     uniform = (F.lit(1 / grams.size).alias(f"{model}_lower") for model in MODELS)
     lower = counts.sparkSession.range(1).select(F.col("id").alias("suffix"), *uniform)
     for order in range(1, grams.order):
@@ -183,7 +190,7 @@ def _score(texts: DataFrame, grams: _Grams, models: DataFrame, broadcast_grams:
     head = most_frequent(models, "count", broadcast_grams).drop("count").toArrow().combine_chunks()
     frequent = texts.sparkSession.sparkContext.broadcast(head)
     partly = saved(texts.mapInArrow(partial(grams.score, frequent), _PARTIAL_SCORES))
-    rare = partly.select(*KEY, F.explode("rare").alias("gram")).join(models, "gram").select(*KEY, *_LOSSES)
+    rare = attach(partly.select(*KEY, F.explode("rare").alias("gram")), models, "gram").select(*KEY, *_LOSSES)
     parts = partly.drop("rare").unionByName(rare, allowMissingColumns=True)
     means = ((F.sum(loss) / F.sum("tokens")).alias(loss) for loss in _LOSSES)
     return parts.groupBy(*KEY).agg(F.max("tokens").alias("n_tokens"), *means)

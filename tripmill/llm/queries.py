@@ -16,7 +16,7 @@ from tripmill.llm import presets
 from tripmill.llm.byte_bpe import decode_sequences, encode_documents
 from tripmill.llm.expressions import words
 from tripmill.llm.line_dedup import remove_similar_lines
-from tripmill.llm.lm_scoring import score_documents
+from tripmill.llm.lm_scoring import labelled_examples, score_documents
 from tripmill.llm.mixing import plan_mix
 from tripmill.llm.neighbours import VectorIndex
 from tripmill.llm.quality_rules import MEASURES, judge_documents
@@ -101,7 +101,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against those that are labelled as good and not toxic."""
     docs = _table(spark, data_dir, "documents")
     good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    scored = score_documents(docs, examples=docs.join(good, "doc_id", "left_semi"))
+    scored = score_documents(docs, labelled_examples(docs, good))
     return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", "score")
 
 
