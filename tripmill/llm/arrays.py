@@ -87,6 +87,14 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def rows_in(values: pa.Array, known: pa.Array) -> pa.Array:
+    """For distinct ``values``, their last row in ``known``, or null. The hash table is of the values, as the fewer."""
+    found = pc.index_in(known, values).fill_null(-1).to_numpy()
+    rows = np.full(len(values), -1)
+    rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return pa.array(rows, mask=rows < 0)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of texts without nulls, and the offsets at which each text's words begin and end."""
     parts = pc.ascii_split_whitespace(texts)

@@ -21,7 +21,6 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +79,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words:
     remembered = _remembered_words(corpus.rows.select(text.alias("text")), vocabulary, remembered_words)
     known = docs.sparkSession.sparkContext.broadcast(remembered)
 
-    def look_up(texts: pa.Array) -> pa.Array:
-        return look_up_words(texts, pattern, known.value)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from look_up_words(texts, pattern, known.value)
 
     def encoded(merger: _Merger) -> Column:
         def ids(part: Column) -> Column:
@@ -126,8 +126,7 @@ def _remembered_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> p
         distinct = most_frequent(saved(counts.where("count > 1")), "count", limit)
         folded = distinct.select("word", ids.alias("ids")).toArrow()
     tokens = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=folded.schema)
-    others = folded.filter(~pc.field("word").isin(tokens["word"]))
-    return pa.concat_batches([*tokens.to_batches(), *others.to_batches()])
+    return pa.concat_batches([*folded.to_batches(), *tokens.to_batches()])
 
 
 @dataclass(frozen=True)

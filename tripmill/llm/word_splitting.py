@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tripmill.llm.arrays import flat_bytes, run_starts, slices_of_weight
+from tripmill.llm.arrays import flat_bytes, rows_in, run_starts, slices_of_weight
 
 # A text as runs of known ``ids``, and each ``word`` between them whose ids are not known.
 PARTS = "ARRAY<STRUCT<ids: ARRAY<INT>, word: BINARY>>"
@@ -24,16 +25,13 @@ def split_texts(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np
     so that the pattern has to be applied only to the distinct chunks.
     """
     data, offsets = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut = _sure_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-
-    find_all = regex.compile(pattern).findall
-    matches = pa.array(map(find_all, chunks.dictionary.to_numpy(False)), pa.list_(pa.binary()))
-    words = matches.values.dictionary_encode()
-    of_chunks = pa.ListArray.from_arrays(matches.offsets, words.indices).take(chunks.indices)
+    chunks = _strings(data, cuts).dictionary_encode()
+    matches, first_matches = _matches(chunks.dictionary, pattern)
+    words = matches.dictionary_encode()
+    of_chunks = pa.ListArray.from_arrays(first_matches.astype(np.int32), words.indices).take(chunks.indices)
     return words.dictionary, of_chunks.values.to_numpy(), of_chunks.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 
@@ -45,21 +43,40 @@ def count_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.
             yield pa.record_batch({"word": words, "count": np.bincount(which)})
 
 
-def look_up_words(texts: pa.Array, pattern: str, known: pa.RecordBatch) -> pa.Array:
-    """Each text as :data:`PARTS`, given the ``ids`` of every ``word`` that is ``known``."""
-    return pa.concat_arrays([_parts(*split_texts(some, pattern), known) for some in _slices(texts)])
+def look_up_words(texts: pa.Array, pattern: str, known: pa.RecordBatch) -> Iterator[pa.Array]:
+    """Each text as :data:`PARTS`, a few at a time, given the ``ids`` of every ``word`` that is ``known``.
+
+    Of several entries for one word, the last holds.
+    """
+    return (_parts(*split_texts(some, pattern), known) for some in _slices(texts))
+
+
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    return is_cut
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
+def _matches(chunks: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """All matches, and where each chunk's begin and end. Neighbours across a sure cut are searched as one."""
+    data, offsets = flat_bytes(chunks)
+    runs = _strings(data, offsets[~_sure_cuts(data)[offsets]]).to_numpy(False)
+    matches = pa.array(chain.from_iterable(map(regex.compile(pattern).findall, runs)), pa.binary())
+    _, match_offsets = flat_bytes(matches)
+    if match_offsets[-1] != len(data):
+        raise ValueError("the split pattern must match every character of a text")
+    return matches, np.searchsorted(match_offsets, offsets)
 
 
 def _parts(words: pa.Array, which: np.ndarray, offsets: np.ndarray, known: pa.RecordBatch) -> pa.Array:
-    # The known words are by far the more, so it is the batch's words that are put in a hash table.
-    in_batch = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
-    rows = np.full(len(words), -1)
-    rows[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-    ids = known["ids"].take(pa.array(rows, mask=rows < 0)).take(which)
-
-    is_unknown = (rows < 0)[which]
-    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    starts = np.flatnonzero(is_unknown | run_starts(texts, is_unknown))
+    rows = rows_in(words, known["word"])
+    ids = known["ids"].take(rows).take(which)
+    is_unknown = rows.is_null().to_numpy(False)[which]
+    starts = np.union1d(np.flatnonzero(is_unknown | run_starts(is_unknown)), offsets[offsets < len(which)])
     runs = pa.ListArray.from_arrays(ids.offsets.take(np.append(starts, len(which))), ids.values)
     unknown = words.take(pa.array(which[starts], mask=~is_unknown[starts]))
     parts = pa.StructArray.from_arrays([runs, unknown], ["ids", "word"])
