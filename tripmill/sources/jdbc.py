@@ -96,8 +96,11 @@ class Database:
             return []
         shares = [index / self.connections for index in range(1, self.connections)]
         ranges = [low + (high - low) * index / self.connections for index in range(1, self.connections)]
-        values = self._read_slices(name, column, ranges)
-        return sorted(set(values.select(F.percentile_approx(identifier(column), shares)).first()[0]))
+        # The sketch holds doubles, which can round a value up beyond the range of its type.
+        values = identifier(column)
+        sketch = self._read_slices(name, column, ranges).select(F.percentile_approx(values, shares), F.max(values))
+        cuts = sketch.toDF("cuts", "most").selectExpr("transform(cuts, cut -> least(cut, most))")
+        return sorted(set(cuts.first()[0]))
 
     def _read_slices(self, name: str, slice_by: str, cuts: Sequence) -> DataFrame:
         column = f'"{slice_by}"'
