@@ -6,20 +6,23 @@ import random
 import struct
 import zlib
 from dataclasses import replace
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, numbered, odd_documents, order_key, prose, with_clashing_columns
+from tripmill.llm import tokenizing
 from tripmill.llm.presets import word_tokenizer
 from tripmill.llm.token_records import frame_record, read_token_records, unframe_record, write_token_records
-from tripmill.session import changed_settings
 
 
 def corpus():
     draw = random.Random(7)
-    texts = ["ΟΔΟΣ e\u0301 \u0301x It'S a<|endoftext|>b \u00a0 \u3000", *(prose(draw, size) for size in range(60))]
+    texts = ["ΟΔΟΣ e\u0301 \u0301x It'S a<|endoftext|>b \u00a0 \u3000", "a \x01 b!\x01"]
+    texts += [prose(draw, size) for size in range(60)]
     return odd_documents(5000) + numbered(texts, first_id=100)
 
 
@@ -32,8 +35,7 @@ def expected_records(rows, spec):
 
 
 def write_in_shards(spark, rows, folder, spec):
-    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_records(with_clashing_columns(documents(spark, rows)), str(folder), spec)
+    write_token_records(with_clashing_columns(documents(spark, rows)), str(folder), spec, shard_bytes=10_000)
 
 
 @pytest.mark.parametrize("changes", [{}, {"by_word": False, "end_id": 70_000}])
@@ -68,6 +70,15 @@ def test_shards_can_be_read_without_the_index_and_damage_is_noticed(spark, tmp_p
         write_in_shards(spark, [], folder, word_tokenizer())
 
 
+@pytest.mark.parametrize("remembered_bytes", [1, 2**20])
+def test_words_are_encoded_alike_whether_remembered_or_forgotten(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
+    by_word, whole = (tokenizing.TextEncoder(replace(word_tokenizer(), by_word=flag)) for flag in (True, False))
+    for rows in batched(corpus() * 2, 9):
+        texts = pa.array([text or "" for _, text, _ in rows])[1:]
+        assert by_word.encode(texts) == whole.encode(texts)
+
+
 def test_no_documents_give_no_records(spark, tmp_path):
     write_token_records(documents(spark, []), str(tmp_path / "records"), word_tokenizer())
     assert read_token_records(spark, str(tmp_path / "records")).collect() == []

@@ -23,7 +23,7 @@ from tripmill.llm.quality_rules import MEASURES, judge_documents
 from tripmill.llm.simhash import group_near_duplicates
 from tripmill.llm.substring_dedup import remove_repeated_windows
 from tripmill.llm.suffix_dedup import remove_repeated_bytes
-from tripmill.llm.token_records import read_token_records, write_token_records
+from tripmill.llm.token_records import map_token_records, write_token_records
 from tripmill.scratch import scratch_folder
 from tripmill.sources.datasets import source_path
 
@@ -89,12 +89,7 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, and report on each record as it is read back."""
     folder = str(scratch_folder(spark, "token-records"))
     write_token_records(_table(spark, data_dir, "documents"), folder, presets.word_tokenizer())
-    return read_token_records(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("token_ids").alias("ids_crc32"),
-    )
+    return map_token_records(spark, folder, _checksummed, "doc_id LONG, start LONG, n_tokens LONG, ids_crc32 LONG")
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +108,9 @@ def _sha256_of_ids(sequences: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(sequences)], pa.string())
 
 
-def _crc32_of_ids(sequences: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _as_uint32(sequences)], pa.int64())
+def _checksummed(records: pa.RecordBatch) -> pa.RecordBatch:
+    sizes, sums = zip(*((len(ids), zlib.crc32(ids)) for ids in _as_uint32(records["token_ids"])))
+    return records.select(["doc_id", "start"]).append_column("n_tokens", sizes).append_column("ids_crc32", sums)
 
 
 def _as_uint32(sequences: pa.Array) -> Iterator[np.ndarray]:

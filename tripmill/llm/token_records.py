@@ -19,9 +19,10 @@ mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from urllib.parse import quote
@@ -48,11 +49,12 @@ _SHARDS = "shard LONG, records LONG, tokens LONG, first_token LONG"
 _SEQUENCES = "doc_id LONG, start LONG, token_ids ARRAY<INT>"
 
 
-def write_token_records(docs: DataFrame, folder: str, tokenizer: TokenizerSpec) -> None:
+def write_token_records(docs: DataFrame, folder: str, tokenizer: TokenizerSpec, shard_bytes: int = 2**28) -> None:
     """Encode every document and write a record set to ``folder``, which must not exist yet.
 
     Each row gives a record, repeated or not, and an empty or null text one with only the end id. Rows
     without an id come last. No rows give a set without records. Other columns are not stored.
+    A shard holds about ``shard_bytes`` of text, or less if cores would otherwise be idle.
     """
     spark = docs.sparkSession
     root = StoragePath(spark, folder).absolute()
@@ -61,7 +63,9 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: TokenizerSpec)
     (root / "records").create_folder()
     corpus = Corpus(docs)
     texts = corpus.rows.select(*KEY, corpus.column("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    total_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(math.ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
+    ordered = texts.repartitionByRange(tasks, *KEY).sortWithinPartitions(*KEY)
     valid = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
     valid.mapInArrow(partial(_write_shard, str(root), tokenizer), _INDEX).write.parquet(f"{root}/index")
 
@@ -77,13 +81,24 @@ def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | Non
     Records are fetched by their offsets: in file order, or with ``shuffle_seed`` in a seeded random order
     for which only the index is shuffled. A record that is cut short or fails a checksum fails the read.
     """
-    root = StoragePath(spark, folder).absolute()
+    return map_token_records(spark, folder, lambda records: records, _SEQUENCES, shuffle_seed)
+
+
+def map_token_records(
+    spark: SparkSession,
+    folder: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    shuffle_seed: int | None = None,
+) -> DataFrame:
+    """Apply ``function`` to the batches of :func:`read_token_records` where they are read, which spares a copy."""
+    root = str(StoragePath(spark, folder).absolute())
     shards = spark.read.schema(_SHARDS).parquet(f"{root}/shards")
     index = spark.read.schema(_INDEX).parquet(f"{root}/index").join(shards, "shard")
     entries = index.selectExpr("shard", "offset", "length", "first_token + tokens_before AS start")
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
     ordered = entries.repartitionByRange(max(shards.count(), 1), order).sortWithinPartitions(order)
-    return ordered.mapInArrow(partial(_read_records, str(root)), _SEQUENCES)
+    return ordered.mapInArrow(lambda batches: map(function, _read_records(root, batches)), schema)
 
 
 def masked_checksum(data: bytes) -> bytes:

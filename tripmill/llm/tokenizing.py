@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripmill.llm.arrays import flat_bytes, split_words
+from tripmill.llm.arrays import flat_bytes, rows_in
 
-_REMEMBERED_BYTES = 2**27
-_BYTES_PER_ENTRY = 160
-_WORDS_PER_CALL = 512
+_REMEMBERED_BYTES = 2**26
+_WORDS_PER_CALL = 128
+# A word that texts seldom hold, by whose id the encoding of many words is divided again.
+_SEPARATOR = "\x01"
+_NO_WORDS = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
 
 @dataclass(frozen=True)
@@ -39,35 +44,43 @@ class TextEncoder:
     """Turns texts into their ids, packed as the narrowest little-endian unsigned integers that hold them all."""
 
     def __init__(self, spec: TokenizerSpec) -> None:
+        # A task has one core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(spec.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(spec.end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._end = self._pack([spec.end_id])
+        self._end = np.array([spec.end_id], self.id_type).tobytes()
         self._by_word = spec.by_word
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._separator = self._ids(_SEPARATOR)
+        self._remembered = _NO_WORDS
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of texts without nulls, each followed by the end id."""
         if not self._by_word:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return [self._pack(encoding.ids) + self._end for encoding in encodings]
-        words, first_words = split_words(texts)
-        coded = words.dictionary_encode()
-        data, offsets = flat_bytes(self._encode_distinct(coded.dictionary.to_pylist()).take(coded.indices))
-        return [data[begin:end].tobytes() + self._end for begin, end in pairwise(offsets[first_words].tolist())]
-
-    def _encode_distinct(self, words: list[str]) -> pa.Array:
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        for new in batched([word for word in words if word not in self._remembered], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            packed = self._pack(encoding.ids)
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * self.id_type.itemsize
-            self._remembered.update(zip(new, (packed[begin:end] for begin, end in pairwise(cuts.tolist()))))
-            self._remembered_bytes += len(packed) + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return pa.array([self._remembered[word] for word in words], pa.large_binary())
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
+            return [self._ids(text).tobytes() + self._end for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        data, offsets = flat_bytes(self._encode_distinct(words.dictionary).take(words.indices))
+        cuts = offsets[split.offsets.to_numpy()].tolist()
+        return [data[begin:end].tobytes() + self._end for begin, end in pairwise(cuts)]
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        known = self._remembered if self._remembered.nbytes < _REMEMBERED_BYTES else _NO_WORDS
+        ids = known["ids"].take(rows_in(words, known["word"]))
+        new_words = words.filter(ids.is_null())
+        calls = map(self._encode_words, batched(new_words.to_numpy(False), _WORDS_PER_CALL))
+        new_ids = pa.array(chain.from_iterable(calls), pa.binary())
+        self._remembered = pa.concat_batches([known, pa.record_batch({"word": new_words, "ids": new_ids})])
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """One call for all words halves the time. It serves unless the separator's id turns up elsewhere too."""
+        ids = self._ids(f" {_SEPARATOR} ".join(words))
+        if len(self._separator) == 1 and len(cuts := np.flatnonzero(ids == self._separator)) == len(words) - 1:
+            packed, width = ids.tobytes(), ids.itemsize
+            return [packed[cut + width : end] for cut, end in pairwise([-width, *(cuts * width).tolist(), None])]
+        return [self._ids(word).tobytes() for word in words]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
