@@ -34,15 +34,15 @@ def cloud(kind):
     return points.astype(np.float32).tolist()
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 8, 30, 57, 128])
-def test_probing_finds_every_code_within_the_radius(radius):
-    draw = np.random.default_rng(radius)
+def test_probing_finds_every_code_at_each_radius():
+    draw = np.random.default_rng(0)
     bits = (draw.random((2000, 128)) < draw.random((2000, 1)) ** 3) ^ (draw.random(128) < 0.5)
     codes = np.packbits(bits, axis=1).view(np.uint64)
     index = MultiIndex(codes)
     for row in range(20):
-        expected = np.flatnonzero((bits != bits[row]).sum(axis=1) <= radius)
-        assert index.within(codes[row], radius).tolist() == expected.tolist()
+        distances = (bits != bits[row]).sum(axis=1)
+        expected = [np.flatnonzero(distances == radius).tolist() for radius in range(129)]
+        assert [ring.tolist() for ring in index.rings(codes[row])] == expected
 
 
 @pytest.mark.parametrize("kind", ["even", "clustered", "uneven"])

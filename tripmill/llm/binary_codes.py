@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,22 +50,24 @@ class MultiIndex:
         self._sizes = np.array([np.bincount(keys, minlength=_KEYS) for keys in substrings], np.int32)
         self._starts = np.cumsum(self._sizes, axis=1, dtype=np.int32) - self._sizes
         weights = np.bitwise_count(np.arange(_KEYS))
-        self._flips = [np.flatnonzero(weights <= most) for most in range(SUBSTRING_BITS + 1)]
+        self._flips = [np.flatnonzero(weights == count) for count in range(SUBSTRING_BITS + 1)]
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from ``code`` in at most ``radius`` bits.
+    def rings(self, code: np.ndarray) -> Iterator[np.ndarray]:
+        """For the radius 0, 1, 2, …, the rows of all codes that differ from ``code`` in that many bits.
 
-        If substring ``t`` differed in more than ``(radius - t) // tables`` bits for every ``t``, the
-        code would differ in more than ``radius``. So probing each table that far misses none.
+        Each step probes one table one bit further. By the step ``radius``, table ``t`` has been probed to
+        ``(radius - t) // tables`` bits, and a code beyond that in every table is beyond the radius.
         """
-        found = []
-        for table, key in enumerate(code.view(np.uint16)[: radius + 1].tolist()):
-            keys = self._flips[min((radius - table) // self.tables, SUBSTRING_BITS)] ^ key
+        own_keys = code.view(np.uint16).tolist()
+        distances = np.full(self._words.shape[1], -1, np.int16)
+        for radius in range(self.tables * SUBSTRING_BITS + 1):
+            flipped, table = divmod(radius, self.tables)
+            keys = self._flips[flipped] ^ own_keys[table]
             keys = keys[np.flatnonzero(self._sizes[table][keys] > 0)]
             rows = self._rows[table][expand_ranges(self._starts[table][keys], self._sizes[table][keys])]
             differing = [np.bitwise_count(words[rows] ^ own) for words, own in zip(self._words, code)]
-            found.append(rows[np.sum(differing, axis=0, dtype=np.uint16) <= radius])
-        return np.unique(np.concatenate(found))
+            distances[rows] = np.sum(differing, axis=0, dtype=np.int16)
+            yield np.flatnonzero(distances == radius)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

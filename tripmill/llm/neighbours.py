@@ -72,7 +72,7 @@ class VectorIndex:
         release(usable)
         return cls(coded, size, model, settings)
 
-    def search(self, queries: DataFrame, k: int, margin: float = 2.0) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, margin: float = 1.5) -> DataFrame:
         """Each query's ``k`` nearest rows found, or all if there are fewer, other than those with its own id.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
@@ -122,20 +122,20 @@ class _Shard:
         self.codes = _matrix(rows["code"], len(rows["code"][0])).view(np.uint64)
 
     def rerank(self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` of ``rows``. A matrix product would not score equal rows alike."""
+        """The best ``k`` of ``rows``, and their scores. A matrix product would not score equal rows alike."""
         rows = rows[self.ids[rows] != query_id]
         scores = (self.vectors[rows] * query).sum(axis=1)
         best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+        return rows[best], scores[best]
 
 
 def _search_shard(rows: pa.Table, queries: pa.Table, dimension: int, k: int, matches: Callable) -> pa.Table:
     if rows.num_rows == 0 or queries.num_rows == 0:
         return pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-    query_ids = queries["query_id"].to_numpy()
-    ids, scores = zip(*matches(_Shard(rows, dimension), query_ids, _matrix(queries["query"], dimension), k))
-    asked_by = np.repeat(query_ids, list(map(len, ids)))
-    return pa.table({"query_id": asked_by, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+    shard, query_ids = _Shard(rows, dimension), queries["query_id"].to_numpy()
+    best, scores = zip(*matches(shard, query_ids, _matrix(queries["query"], dimension), k))
+    asked_by = np.repeat(query_ids, list(map(len, best)))
+    return pa.table({"query_id": asked_by, "vec_id": shard.ids[np.concatenate(best)], "score": np.concatenate(scores)})
 
 
 def _all_matches(shard: _Shard, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
@@ -153,16 +153,17 @@ def _probed_matches(
     def radius_for(score: float, query: np.ndarray) -> int:
         least_cosine = ((score - query @ model.centre) / np.linalg.norm(query) / extremes).min()
         differing = np.arccos(least_cosine.clip(-1, 1)) / np.pi
-        return min(math.ceil(bits * differing + margin * math.sqrt(bits * differing * (1 - differing))), bits)
+        return math.ceil(bits * differing + margin * math.sqrt(bits * differing * (1 - differing)))
 
     for query_id, query, code in zip(query_ids, queries, model.encode(queries)):
-        radius, enough = -1, bits
-        while radius < enough:
-            radius = min(radius + index.tables, enough)
-            ids, scores = shard.rerank(index.within(code, radius), query_id, query, k)
-            if len(ids) == k:
-                enough = radius_for(scores[-1], query)
-        yield ids, scores
+        best, scores, enough = np.zeros(0, np.int64), np.zeros(0), bits
+        for radius, ring in enumerate(index.rings(code)):
+            if len(ring):
+                best, scores = shard.rerank(np.concatenate([best, ring]), query_id, query, k)
+                enough = radius_for(scores[-1], query) if len(best) == k else bits
+            if radius >= enough:
+                break
+        yield best, scores
 
 
 def _encoder(model: CodeModel) -> Callable[[pa.Array], pa.Array]:
