@@ -53,6 +53,7 @@ def test_odd_documents(spark, keep_first):
 def test_crowded_anchors_are_searched_again_without_loss(spark, keep_first):
     draw = random.Random(5)
     rows = numbered("".join(draw.choices("ab", [4, 1], k=draw.randrange(200))) for _ in range(60))
+    rows += numbered((f"<{'=' * length}>" for length in range(20, 200, 7)), first_id=100)
     cleaned = remove_repeated_bytes(documents(spark, rows), 24, keep_first, crowded_bytes=100)
     assert outcome(cleaned) == by_brute_force(rows, 24, keep_first)
 

@@ -38,13 +38,15 @@ Lookup = Callable[[Column], Column]
 _ENTRIES_PER_MAP = 3
 _MAX_REMEMBERED_BYTES = 32
 _CHUNK_BYTES = 128
+_TOKENS_TO_REFOLD = [3, 64, 2**31 - 1]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The rank of each token's bytes, which is also its id, and the pattern that splits a text into words.
 
-    As in all usual patterns, a space that follows a visible character must begin a new word.
+    Like all usual patterns, it must match every character, and begin a new word at a space that follows
+    a visible ASCII character. Its character classes are those of the installed ``regex`` package.
     """
 
     ranks: Mapping[bytes, int]
@@ -71,8 +73,8 @@ class Vocabulary:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**20) -> DataFrame:
     """Every document with its ``token_ids``; none for an empty text. There are no special tokens.
 
-    At most ``remembered_words`` short words and their ids pass through the planning process. The
-    number does not affect the result.
+    At most ``remembered_words`` short words and their ids are collected and broadcast. The number
+    does not affect the result.
     """
     corpus = Corpus(docs)
     text, pattern = F.make_valid_utf8("text"), vocabulary.pattern
@@ -170,7 +172,7 @@ class _Merger:
                 end = F.least(done + _CHUNK_BYTES, F.length(word))
                 return F.coalesce(found, let(self._fold(word, begin, end), joined))
 
-            return F.aggregate(F.lit([3, 64, 2**31 - 1]), F.lit(None).cast("array<long>"), refold)
+            return F.aggregate(F.lit(_TOKENS_TO_REFOLD), F.lit(None).cast("array<long>"), refold)
 
         folded = F.aggregate(count_up(F.length(word), _CHUNK_BYTES), F.array().cast("array<long>"), extend)
         return F.transform(folded, lambda token: self._id(token).cast("int"))

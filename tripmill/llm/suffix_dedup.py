@@ -4,8 +4,8 @@ One suffix array of a whole corpus would take eight times its size to shuffle. I
 are dealt out, so that all that could match meet in one small array:
 
 1. A *window* is ``min_bytes`` bytes of a text, and its *anchor* is the least hash of its shorter
-   substrings of one length. Equal windows have equal anchors. Consecutive windows with one anchor
-   form a *segment*.
+   substrings of one length. Equal windows have equal anchors. Up to ``min_bytes`` consecutive windows
+   with one anchor form a *segment*.
 2. A segment whose anchor occurs once holds no repeat. Only the others are cut out and shuffled, and
    identical ones collapse before the shuffle.
 3. Tasks lay the segments of some anchors end to end, in corpus order, and sort their suffixes. A
@@ -101,7 +101,7 @@ class _Search:
             hashes = run_hashes(data, self.window - self.choices + 1)
             rows, starts = self._windows(offsets)
             chosen = _leftmost_minima(hashes, self.choices)[starts]
-            firsts = np.flatnonzero(run_starts(rows, hashes[chosen]))
+            firsts = _bounded_runs(run_starts(rows, hashes[chosen]), self.window)
             columns = {name: batch[name].take(rows[firsts]) for name in _PLACE}
             columns["offset"] = starts[firsts] - offsets[rows[firsts]]
             columns["length"] = np.diff(firsts, append=len(starts)) + self.window - 1
@@ -200,6 +200,13 @@ def _without_runs(content: Column, runs: Column) -> Column:
     return join_bytes(let(content, parts))
 
 
+def _bounded_runs(is_start: np.ndarray, longest: int) -> np.ndarray:
+    """Where runs start, once those of more than ``longest`` elements are divided."""
+    starts = np.flatnonzero(is_start)
+    parts = -(-np.diff(starts, append=len(is_start)) // longest)
+    return np.repeat(starts, parts) + longest * expand_ranges(np.zeros_like(parts), parts)
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the first that is least in its upper half."""
     lower_half = np.uint64(2**32 - 1)
