@@ -24,7 +24,7 @@ def maintain_staging(
     interval: Interval,
     staged: Table,
     checkpoint: str,
-    grain: Grain = "month",
+    grain: Grain = "day",
 ) -> None:
     """Merge the stream into ``staged``, which keeps each valid record once with its latest extraction time."""
 

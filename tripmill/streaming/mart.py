@@ -27,7 +27,7 @@ def maintain_fact(
     fact: Table,
     checkpoint: str,
     revenue: Table | None = None,
-    grain: Grain = "month",
+    grain: Grain = "day",
 ) -> None:
     """Merge the raw streams ``green`` and ``yellow`` into ``fact``, and update ``revenue`` if it is given.
 

@@ -251,9 +251,7 @@ class Table:
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Take whole days or months out of the table."""
-        if values := list(map(literal, partitions)):
-            column = identifier(self.require_layout().partition_column)
-            specs = ", ".join(f"PARTITION ({column} = {value})" for value in values)
+        if specs := ", ".join(map(self._clause_of, partitions)):
             self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {specs}")
 
     def _with_files(self, condition: str) -> DataFrame:
@@ -309,11 +307,15 @@ class Table:
 
     def _register_new_partitions(self) -> None:
         if self.layout is not None:
-            folders = self.location / f"{self.layout.partition_column}=*"
-            if folders.count_matches() != len(self.partitions()):
-                self._sync_partitions()
+            known = self.partitions()
+            if (self.location / f"{self.layout.partition_column}=*").count_matches() > len(known):
+                found = {partition_of_folder(folder.name) for folder in self.location.children()}
+                self.spark.sql(f"ALTER TABLE {self} ADD {' '.join(map(self._clause_of, found - known))}")
         self.spark.catalog.refreshTable(str(self))
 
+    def _clause_of(self, partition: Partition) -> str:
+        return f"PARTITION ({identifier(self.require_layout().partition_column)} = {literal(partition)})"
+
     def _folder_of(self, partition: Partition) -> str:
         return partition_folder(self.require_layout().partition_column, partition)
 
