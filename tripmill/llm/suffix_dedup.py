@@ -169,10 +169,12 @@ def _segments_with_shared_anchors(pieces: DataFrame, search: _Search) -> DataFra
     )
     release(segments, shared)
 
-    def cut_out(segment: Column) -> Column:
-        return segment.withField("content", F.col("content").substr(segment["offset"] + 1, segment["length"]))
+    def cut_out(piece: Column) -> Column:
+        return F.transform(
+            "wanted", lambda part: part.withField("content", piece.substr(part["offset"] + 1, part["length"]))
+        )
 
-    cut = attach(pieces, wanted, _PLACE).select(*_PLACE, F.inline(F.transform("wanted", cut_out)))
+    cut = attach(pieces, wanted, _PLACE).select(*_PLACE, F.inline(let(F.col("content"), cut_out)))
     candidates = saved(cut.selectExpr(*KEY, "start + offset AS start", "length", "anchor", "content"))
     release(wanted)
     return candidates
