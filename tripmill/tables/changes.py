@@ -13,13 +13,15 @@ that folder says how far the change got:
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
 from tripmill.sources.filesystem import StoragePath
 from tripmill.tables.layout import Partition
 
+CatalogStep = Callable[[Iterable[Partition]], None]
+
 PENDING_FOLDER = "_pending"
 
 _DRAFT, _SAVED, _CLEARED, _APPLIED = "_DRAFT", "_SAVED", "_CLEARED", "_APPLIED"
@@ -53,26 +55,34 @@ class PendingChange:
 
     def is_unfinished(self) -> bool:
         """Whether the change was committed but not completed."""
-        return (self.folder / _SAVED).exists() or (self.folder / _CLEARED).exists()
+        return self._mark() in (_SAVED, _CLEARED)
 
     def commit(self, cleared_folders: Collection[str], kept_files: Collection[str]) -> None:
         """Decide the change. Both arguments hold paths below the table's location."""
-        (self.folder / _DRAFT).write_line(json.dumps({"cleared": list(cleared_folders), "kept": list(kept_files)}))
+        arriving = [*kept_files, *(entry.name for entry in self.folder.children())]
+        filled = {path.partition("/")[0] for path in arriving if "=" in path}
+        plan = {"cleared": list(cleared_folders), "kept": list(kept_files), "filled": list(filled)}
+        (self.folder / _DRAFT).write_line(json.dumps(plan))
         self._advance(_DRAFT, _SAVED)
 
-    def finish(self, drop_partitions: Callable[[list[Partition]], None], register: Callable[[], None]) -> None:
-        """Take the remaining steps of a committed change, each of which can be repeated. The catalog takes two."""
-        if (self.folder / _SAVED).exists():
-            plan = json.loads((self.folder / _SAVED).first_line())
+    def finish(self, drop_partitions: CatalogStep, add_partitions: CatalogStep) -> None:
+        """Take the remaining steps of a committed change, each of which can be repeated."""
+        mark = self._mark()
+        plan = json.loads((self.folder / mark).first_line())
+        if mark == _SAVED:
             for path in plan["kept"]:
                 _move_entry(self.location / path, self.folder / path)
-            drop_partitions(list(map(partition_of_folder, plan["cleared"])))
+            drop_partitions(map(partition_of_folder, plan["cleared"]))
             self._advance(_SAVED, _CLEARED)
         for entry in self.folder.children():
             _move_entry(entry, self.location / entry.name)
-        register()
+        add_partitions(map(partition_of_folder, plan["filled"]))
         self._advance(_CLEARED, _APPLIED)
 
+    def _mark(self) -> str | None:
+        """The latest mark. Where a rename copies and then deletes, an earlier one may have been left beside it."""
+        return next((mark for mark in (_APPLIED, _CLEARED, _SAVED) if (self.folder / mark).exists()), None)
+
     def _advance(self, mark: str, next_mark: str) -> None:
         _move_entry(self.folder / mark, self.folder / next_mark)
 

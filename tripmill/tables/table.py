@@ -235,7 +235,7 @@ class Table:
         """Take up what a stopped run left half done. Call this before reading the table in order to write it."""
         self._finish_swaps()
         self._finish_changes()
-        self._register_new_partitions()
+        self._register_stray_partitions()
 
     def in_column_order(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's column order. A column too many or too few is an error."""
@@ -295,22 +295,26 @@ class Table:
         overwritten = {entry.name for entry in folder.children()} if overwrite else set()
         change = PendingChange(self.location, folder)
         change.commit(overwritten.union(map(self._folder_of, cleared)), list(map(self._path_of, kept)))
-        change.finish(self.drop_partitions, self._register_new_partitions)
+        change.finish(self.drop_partitions, self._add_partitions)
         folder.remove()
 
     def _finish_changes(self) -> None:
         for folder in (self.location / PENDING_FOLDER).children():
             if (change := PendingChange(self.location, folder)).is_unfinished():
                 log.warning("finishing a stopped change of %s; %s is not needed afterwards", self, folder)
-                self._register_new_partitions()
-                change.finish(self.drop_partitions, self._register_new_partitions)
+                self._register_stray_partitions()
+                change.finish(self.drop_partitions, self._add_partitions)
 
-    def _register_new_partitions(self) -> None:
+    def _register_stray_partitions(self) -> None:
         if self.layout is not None:
-            known = self.partitions()
-            if (self.location / f"{self.layout.partition_column}=*").count_matches() > len(known):
-                found = {partition_of_folder(folder.name) for folder in self.location.children()}
-                self.spark.sql(f"ALTER TABLE {self} ADD {' '.join(map(self._clause_of, found - known))}")
+            folders = self.location / f"{self.layout.partition_column}=*"
+            if folders.count_matches() != len(self.partitions()):
+                self._sync_partitions()
+
+    def _add_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Make the catalog, and this session's list of files, show what was moved in."""
+        if specs := " ".join(map(self._clause_of, partitions)):
+            self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {specs}")
         self.spark.catalog.refreshTable(str(self))
 
     def _clause_of(self, partition: Partition) -> str:
