@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.errors import PySparkException
 
 from tests.llm.samples import documents, numbered, odd_documents
-from tests.support import frame
+from tests.support import frame, plan_of
 from tripmill.llm.byte_bpe import Vocabulary, decode_sequences, encode_documents
 from tripmill.llm.presets import multilingual_vocabulary
 
@@ -19,7 +19,10 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 def assert_encodes_like_tiktoken(spark, rows, vocabulary, **options):
     library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     encoded = encode_documents(documents(spark, rows), vocabulary, **options)
-    found = decode_sequences(encoded, vocabulary).collect()
+    decoded = decode_sequences(encoded, vocabulary)
+    plan, found = plan_of(decoded), decoded.collect()
+    assert plan.count("aggregate([], Subquery") >= 2, "the constants must not be copied into every row"
+    assert len(plan) < 200_000
     assert len(found) == len(rows)
     for row in found:
         assert row.token_ids == library.encode_ordinary(row.text or "")

@@ -13,7 +13,6 @@ Nulls, repeated rows, extra columns and empty tables are treated as :mod:`tripmi
 from __future__ import annotations
 
 import base64
-import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -91,8 +90,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered_words:
 
         return F.flatten(F.transform("parts", ids))
 
-    split = _in_tasks(corpus.rows, "parts", F.arrow_udf(look_up, PARTS)(text))
-    return corpus.result(split, token_ids=_Merger.bind(vocabulary, encoded))
+    split = _fenced(corpus.rows, "parts", F.arrow_udf(look_up, PARTS)(text))
+    return corpus.result(_with_merges(split, "ids", vocabulary, encoded), token_ids=F.col("ids"))
 
 
 def decode_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,17 +99,21 @@ def decode_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids give null bytes. An id that the vocabulary lacks is an error.
     """
-    tokens = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
-    by_id = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>").cast("array<string>")
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    by_id = pa.array([[tokens.get(rank) for rank in range(max(tokens) + 1)]], pa.list_(pa.binary()))
     unknown = F.raise_error(F.lit("a token id is not in the vocabulary"))
-    pieces = F.transform("token_ids", lambda token: F.coalesce(F.get(by_id, token), unknown))
-    return _in_tasks(sequences, "token_ids", F.col("token_ids")).withColumn("decoded", join_bytes(pieces))
 
+    def decoded(pieces: Column) -> Column:
+        return join_bytes(F.transform("token_ids", lambda token: F.coalesce(F.get(pieces, token), unknown)))
 
-def _in_tasks(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Set a column through a generator, after which nothing is evaluated while the query is planned.
+    fenced = _fenced(sequences, "token_ids", F.col("token_ids"))
+    return _with_literal(fenced, "decoded", by_id, "array<string>", decoded)
 
-    Spark would do so for rows held in memory, before it has folded the literals, and parse them for each row.
+
+def _fenced(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column through a generator, so that the optimizer merges no later expression with the earlier ones.
+
+    It could otherwise move a Python call into a lambda, or leave a large constant as a column of every row.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 
@@ -123,10 +126,9 @@ def _remembered_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> p
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    ids = _Merger.bind(vocabulary, lambda merger: merger.encode(F.col("word")))
     with scratch_scope():
-        distinct = most_frequent(saved(counts.where("count > 1")), "count", limit)
-        folded = distinct.select("word", ids.alias("ids")).toArrow()
+        distinct = most_frequent(saved(counts.where("count > 1")), "count", limit).select("word")
+        folded = _with_merges(distinct, "ids", vocabulary, lambda merger: merger.encode(F.col("word"))).toArrow()
     tokens = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=folded.schema)
     return pa.concat_batches([*folded.to_batches(), *tokens.to_batches()])
 
@@ -143,14 +145,6 @@ class _Merger:
     id_of_byte: Lookup
     rank_of_pair: Lookup
 
-    @classmethod
-    def bind(cls, vocabulary: Vocabulary, body: Callable[[_Merger], Column]) -> Column:
-        """Give ``body`` a merger, whose literal maps occur once however often it is used."""
-        bits = (max(vocabulary.ranks.values()) + 1).bit_length()
-        single = {zlib.crc32(token): rank for token, rank in vocabulary.ranks.items() if len(token) == 1}
-        pairs = {(left << bits) + right: rank for left, right, rank in vocabulary.merges()}
-        return _with_map(single, lambda ids: _with_map(pairs, lambda ranks: body(cls(bits, ids, ranks))))
-
     def encode(self, word: Column) -> Column:
         """The ids of a word.
 
@@ -228,18 +222,39 @@ class _Merger:
         return 2**self.id_bits - 1
 
 
-def _with_map(entries: Mapping[int, int], body: Callable[[Lookup], Column]) -> Column:
-    """Give ``body`` a function that looks a number up in one literal of ``entries``; null if it is absent.
+def _with_merges(rows: DataFrame, name: str, vocabulary: Vocabulary, body: Callable[[_Merger], Column]) -> DataFrame:
+    """Add a column that ``body`` makes with a merger, whose literal maps occur once however often it is used."""
+    bits = (max(vocabulary.ranks.values()) + 1).bit_length()
+    tables = [
+        _small_maps({zlib.crc32(token): rank for token, rank in vocabulary.ranks.items() if len(token) == 1}),
+        _small_maps({(left << bits) + right: rank for left, right, rank in vocabulary.merges()}),
+    ]
 
-    Spark searches a map entry by entry, so the literal is an array of small maps, chosen by remainder.
-    """
-    maps = [{} for _ in range(len(entries) // _ENTRIES_PER_MAP | 1)]
+    def look_up(bound: Column, which: int, key: Column) -> Column:
+        return bound[which][key % len(tables[which])][key]
+
+    def merged(bound: Column) -> Column:
+        return body(_Merger(bits, id_of_byte=partial(look_up, bound, 0), rank_of_pair=partial(look_up, bound, 1)))
+
+    value = pa.array([tables], pa.list_(pa.list_(pa.map_(pa.int64(), pa.int64()))))
+    return _with_literal(rows, name, value, "array<array<map<long, long>>>", merged)
+
+
+def _small_maps(entries: Mapping[int, int]) -> list[list[tuple[int, int]]]:
+    """Spark searches a map entry by entry, so a large one becomes many small ones, chosen by the key's remainder."""
+    maps = [[] for _ in range(len(entries) // _ENTRIES_PER_MAP | 1)]
     for key, value in entries.items():
-        maps[key % len(maps)][key] = value
-    table = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
-    return let(table, lambda bound: body(lambda key: bound[key % len(maps)][key]))
+        maps[key % len(maps)].append((key, value))
+    return maps
 
 
-def _literal(value: object, data_type: str) -> Column:
-    """A large constant. It is sent as one JSON text, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def _with_literal(
+    rows: DataFrame, name: str, value: pa.Array, data_type: str, body: Callable[[Column], Column]
+) -> DataFrame:
+    """Set a column to ``body`` of a large constant.
+
+    As ``lit``, the constant would be printed in full in every description of the plan, of which Spark keeps
+    many. It is therefore a one-row subquery, which the optimizer moves into the one expression that uses it.
+    """
+    constant = rows.sparkSession.createDataFrame(pa.table({name: value})).select(F.col(name).cast(data_type))
+    return rows.withColumn(name, constant.scalar()).withColumn(name, let(F.col(name), body))
