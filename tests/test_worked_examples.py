@@ -133,6 +133,29 @@ def test_the_mart_is_built_from_csv_files_whose_ids_are_text(result_of):
     assert (row.pickup_zone, row.revenue_monthly_total_amount, row.total_monthly_trips) == ("Mill", 8, 2)
 
 
+def test_revisions_compare_a_trip_with_its_latest_earlier_extraction(result_of):
+    first, second, third = (at(f"2025-0{month}-01") for month in (1, 2, 3))
+
+    def extract(vendor, run, **values):
+        return {"taxi_type": "green", "vendor_id": vendor, "extracted_at": run, **values}
+
+    unchanged = [extract(1, first, extra=nan, tip_amount=-0.0), *[extract(1, second, tip_amount=0.0)] * 2]
+    unchanged += [extract(1, third, tip_amount=0.0, cbd_congestion_fee=1.0)]
+    skipped_once = [extract(None, first, extra=-0.0), extract(None, third, extra=0.0, store_and_fwd_flag="")]
+    paired_anew = [extract(2, first, extra=n, tip_amount=n) for n in (1.0, 2.0)]
+    paired_anew += [extract(2, second, extra=n, tip_amount=3 - n) for n in (1.0, 2.0)]
+    withdrawn = [extract(3, run) for run in (first, second, third)] + [extract(3, second, trip_type=1, extra=1.0)]
+    assert_same_rows(
+        result_of("trip_revisions", trip_extracts=unchanged + skipped_once + paired_anew + withdrawn),
+        [
+            ("green", None, None, None, third, first, 1, 1, "store_and_fwd_flag"),
+            ("green", 2, None, None, second, first, 2, 2, ""),
+            ("green", 3, None, None, second, first, 1, 0, "extra,trip_type"),
+            ("green", 3, None, None, third, second, 0, 1, "extra,trip_type"),
+        ],
+    )
+
+
 def test_compaction_reports_the_files_of_each_month(result_of):
     loads = [("2024-11-02", "2024-10-05"), ("2025-04-02", "2024-10-06"), ("2025-04-02", None)]
     extracts = [{"extracted_at": run, "pickup_datetime": pickup} for run, pickup in loads]

@@ -16,7 +16,7 @@ from tripmill.operators.columns import literal_rows, tag, union_all
 from tripmill.plans.interval_job import checked_models
 from tripmill.plans.mart_build import refresh_fact
 from tripmill.plans.queries import fct_trips_incremental
-from tripmill.quality import accounting, duplicates, suites
+from tripmill.quality import accounting, duplicates, revisions, suites
 from tripmill.quality.checks import (
     CheckResult,
     Models,
@@ -172,6 +172,11 @@ def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.staging_funnel(TripData(spark, data_dir)["trip_extracts"], EXTRACTED_MONTHS)
 
 
+def trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose records changed from one extraction to the next, and in which columns."""
+    return revisions.trip_revisions(TripData(spark, data_dir)["trip_extracts"])
+
+
 def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of raw records that are chained by a shared start or end."""
     trips = TripData(spark, data_dir).raw_trips("service_type", *accounting.RECORD_KEY)
