@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.errors import MissingFileError
-from tripmill.functions.quoting import one_of
+from tripmill.functions.quoting import identifier, literal, one_of
 from tripmill.operators.aggregates import summarize
 from tripmill.operators.columns import literal_rows
 from tripmill.operators.skew import gather, group_sizes
 from tripmill.schemas import INTEGER, TEXT, declare, types_of
+from tripmill.scratch import materialized, scratch_scope
 from tripmill.sources import csv_files
 from tripmill.sources.filesystem import SUCCESS_MARKER, StoragePath, temporary_folder
 from tripmill.sources.monthly import SCANNED_FILENAME, MonthlyFile, is_monthly_name
@@ -36,6 +37,7 @@ MAX_PIECE_LINES = 1_000_000
 MIN_PIECE_LINES = 20_000
 
 _LINES = declare(filename=TEXT, line=TEXT)
+_HEADERS = declare(source_file=TEXT, header_line=TEXT)
 
 # A file stream would otherwise ignore a new file whose date is a week older than the latest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -98,6 +100,25 @@ class LandingArea:
         repeats = counted.where("copies > 1").selectExpr("filename", "line", "explode(sequence(2, copies))")
         return filled.where(~is_header).select(*_LINES.names).union(repeats.select(*_LINES.names))
 
+    def select_lines(self, file: MonthlyFile, columns: Sequence[str]) -> str:
+        """A ``SELECT`` of the :meth:`data_lines` of one file, which lists its pieces anew whenever it runs.
+
+        It outlasts this delivery, so it also takes for the header a line that starts with ``columns``, in any case.
+        """
+        path = StoragePath(self.spark, *self.require([file])).absolute()
+        filled = f"text.{identifier(str(path))} WHERE trim(value) != ''"
+        names = ",".join(columns).lower()
+        is_header = f"""(
+            make_valid_utf8(value) = {literal(self.header(file))}
+            OR lower(left(value, {len(names)})) = {literal(names)})"""
+        return f"""
+            SELECT value AS line FROM {filled} AND NOT {is_header}
+            UNION ALL
+            SELECT line
+            FROM (SELECT max(value) AS line, count(*) AS copies FROM {filled} AND {is_header}
+                  GROUP BY _metadata.file_name HAVING copies > 1)
+            LATERAL VIEW explode(sequence(2, copies)) AS copy"""
+
     def read_csv(self, files: Sequence[MonthlyFile], schema: StructType) -> DataFrame:
         """The rows of quoted CSV files, such as those of :meth:`land_csv`, with their ``source_file``."""
         if not files:
@@ -113,9 +134,14 @@ class LandingArea:
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(*self.require(files)).selectExpr("*", f"{SCANNED_FILENAME} AS source_file")
 
-    def land_parquet(self, rows: DataFrame, resume: bool = False) -> list[MonthlyFile]:
-        """Land one Parquet data set per ``source_file`` of ``rows``. Returns all of those files."""
-        return self._land_rows(rows, resume, "parquet", {})
+    def land_parquet(
+        self, rows: DataFrame, resume: bool = False, delivered: Iterable[MonthlyFile] = ()
+    ) -> list[MonthlyFile]:
+        """Land one Parquet data set per ``source_file`` of ``rows``. Returns all of those files.
+
+        A file in ``delivered`` is landed even if it has no rows.
+        """
+        return self._land_rows(rows, resume, "parquet", {}, delivered)
 
     def land_csv(self, rows: DataFrame, resume: bool = False) -> list[MonthlyFile]:
         """Land one quoted gzip CSV data set per ``source_file`` of ``rows``. Returns all of those files."""
@@ -146,14 +172,39 @@ class LandingArea:
             self._land(in_order.select("source_file", "line_text"), names, "text", options)
         return sorted(files.values())
 
+    def replace_lines(self, files: Sequence[MonthlyFile], lines: DataFrame) -> None:
+        """Land CSV files again, each under its present header, with the given ``filename`` and ``line`` as its data."""
+        if not files:
+            return
+        with scratch_scope():
+            # Saved, so that a task which is run again finds the same ids.
+            numbered = materialized(
+                lines.selectExpr(
+                    "filename",
+                    "regexp_replace(filename, '[.]gz$', '') AS source_file",
+                    "monotonically_increasing_id() AS line_id",
+                    "line AS line_text",
+                )
+            )
+            for gzip in {file.name.endswith(".gz") for file in files}:
+                alike = [file for file in files if file.name.endswith(".gz") == gzip]
+                headers = [(file.name.removesuffix(".gz"), self.header(file)) for file in alike]
+                its_lines = numbered.where(one_of("filename", (file.name for file in alike)))
+                self.land_lines(literal_rows(self.spark, headers, _HEADERS), its_lines, gzip)
+
     def _piece_count(self, lines: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
         return max(1, ceil(lines / MAX_PIECE_LINES), min(cores, lines // MIN_PIECE_LINES))
 
     def _land_rows(
-        self, rows: DataFrame, resume: bool, file_format: str, options: Mapping[str, str]
+        self,
+        rows: DataFrame,
+        resume: bool,
+        file_format: str,
+        options: Mapping[str, str],
+        delivered: Iterable[MonthlyFile] = (),
     ) -> list[MonthlyFile]:
-        sizes = group_sizes(rows, "source_file")
+        sizes = {file.name: 0 for file in delivered} | group_sizes(rows, "source_file")
         files = sorted(map(MonthlyFile.named, sizes))
         pending = {file.name: sizes[file.name] for file in files if not (resume and self.has(file))}
         months = gather(rows.where(one_of("source_file", pending)), "source_file", pending)
@@ -173,7 +224,7 @@ class LandingArea:
                 if place.exists():
                     archive = "_superseded" if self.has(MonthlyFile.named(name)) else "_incomplete"
                     place.move_to(self.root / archive / hidden.name / name)
-                (hidden / f"source_file={name}").move_to(place)
+                (hidden / f"source_file={name}").create_folder().move_to(place)
                 (place / SUCCESS_MARKER).touch()
                 log.info("landed %s", place)
 
