@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from math import inf, nan
 
 import pytest
 
-from tests.support import bag, frame, trip
+from tests.support import bag, data_files, frame, trip
 from tripmill.errors import ChecksFailedError, IncompleteLoadError
 from tripmill.plans.database_load import load_database
 from tripmill.plans.seeds import load_seeds
-from tripmill.plans.warehouse_load import load_warehouse
+from tripmill.plans.warehouse_load import load_warehouse, reload_months
 from tripmill.schemas import INTEGER, SOURCE_TABLES, TEXT, declare
 from tripmill.sources.jdbc import Database
+from tripmill.sources.monthly import MonthlyFile
+from tripmill.tables.table import Table
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,44 @@ def test_a_corrected_month_replaces_the_landed_one_unless_the_load_resumes(spark
         assert [table.read().count() for table in tables.values()] == [expected] * 3
 
 
+def _delivery(spark, *rows):
+    """Yellow trips, each given as the month of its file and its dropoff, both in 2024."""
+    trips = [trip("yellow", None, end, source_file=f"yellow_tripdata_2024-0{month}.parquet") for month, end in rows]
+    return frame(spark, SOURCE_TABLES["yellow_parquet_trips"], *trips)
+
+
+def _dropoff_days(tables):
+    return [bag(table.read(), "day(tpep_dropoff_datetime)") for table in tables.values()]
+
+
+def test_a_reload_rewrites_only_the_days_of_the_old_and_the_new_delivery(spark, namespace, tmp_path):
+    place = "yellow", str(tmp_path), namespace
+    wrong = _delivery(spark, (1, "2024-01-01"), (1, "2024-01-02"), (2, "2024-01-02"), (2, "2024-01-03"), (2, None))
+    optimized = load_warehouse(wrong, *place)["optimized"]
+    january = tmp_path / namespace.name / "yellow_trips" / "yellow_tripdata_2024-01.parquet"
+    untouched = [january, optimized.location / "dropoff_date=2024-01-01"]
+    before = list(map(data_files, untouched))
+
+    for _ in range(2):
+        assert _dropoff_days(reload_months(_delivery(spark, (2, "2024-02-04")), *place)) == [{1: 1, 2: 1, 4: 1}] * 3
+    emptied = reload_months(_delivery(spark), *place, delivered=[MonthlyFile.named("yellow_tripdata_2024-02.parquet")])
+    assert _dropoff_days(emptied) == [{1: 1, 2: 1}] * 3
+    assert optimized.partitions() == {date(2024, 1, 1), date(2024, 1, 2)}
+    assert all(before) and list(map(data_files, untouched)) == before
+
+
+def test_a_reload_that_stopped_after_landing_leaves_no_wrong_row_once_repeated(spark, namespace, tmp_path, monkeypatch):
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    place, corrected = ("yellow", str(tmp_path), namespace), _delivery(spark, (2, "2024-02-04"))
+    load_warehouse(_delivery(spark, (2, "2024-01-03")), *place)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "overwrite_partitions", stop)
+        reload_months(corrected, *place)
+    assert _dropoff_days(reload_months(corrected, *place)) == [{4: 1}] * 3
+
+
 def test_loading_a_month_twice_leaves_it_in_the_database_once(spark, database):
     rows = [
         trip("green", None, tip_amount=nan, extra=inf, source_file=f"green_tripdata_2025-{month}.parquet")

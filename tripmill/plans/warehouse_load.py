@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from tripmill.functions.quoting import one_of
 from tripmill.operators.columns import normalize_names, rename_columns
+from tripmill.operators.skew import group_sizes
 from tripmill.schemas import TIME_COLUMNS
 from tripmill.sources.landing import LandingArea
+from tripmill.sources.monthly import MonthlyFile
 from tripmill.tables.catalog import Namespace
 from tripmill.tables.layout import Layout
 from tripmill.tables.table import Table
@@ -19,6 +25,11 @@ SNAKE_CASE_NAMES = {
     "dolocationid": "do_location_id",
 }
 
+_KINDS = ("external", "materialized", "optimized")
+
+# Marks the optimized table from when a file is about to be landed until the table has caught up with it.
+_BEHIND_PROPERTY = "tripmill.behind_landing"
+
 
 def by_dropoff_and_vendor(service: str, vendor_column: str) -> Layout:
     """The layout for queries that filter on the dropoff date and then on, or by, the vendor."""
@@ -36,16 +47,63 @@ def load_warehouse(
     files in place, ``materialized`` copies it, and ``optimized`` copies that by dropoff day and vendor.
     Returns the tables by those kinds.
     """
-    name = f"{service}_trips"
-    rows = normalize_names(rename_columns(trips, SNAKE_CASE_NAMES))
-    landing = LandingArea(namespace.spark, f"{landing_root}/{namespace.name}/{name}")
-    landing.land_parquet(rows, resume)
-
-    external = namespace.table(f"{name}_external").replace_with_external(
-        str(landing.root.create_folder()), rows.drop("source_file").schema, recursiveFileLookup="true"
-    )
-    materialized = namespace.table(f"{name}_materialized").replace(external.read())
-    optimized = namespace.table(f"{name}_optimized").replace(
-        materialized.read(), by_dropoff_and_vendor(service, "vendor_id")
-    )
-    return {"external": external, "materialized": materialized, "optimized": optimized}
+    rows, landing = _standardized(trips), _landing_of(service, landing_root, namespace)
+    tables = _tables_of(service, namespace)
+    if tables["optimized"].exists():
+        tables["optimized"].set_property(_BEHIND_PROPERTY, "true")
+    landing.require(landing.land_parquet(rows, resume))
+    stored = _publish(landing, tables, rows.drop("source_file").schema)
+    tables["optimized"].replace(stored, by_dropoff_and_vendor(service, "vendor_id"))
+    return tables
+
+
+def reload_months(
+    trips: DataFrame, service: str, landing_root: str, namespace: Namespace, delivered: Sequence[MonthlyFile] = ()
+) -> dict[str, Table]:
+    """As :func:`load_warehouse` for corrected or new months, at less cost. Other landed months are not touched.
+
+    Each file of ``trips`` wholly replaces the landed one of its name, as does a file in ``delivered`` that has
+    no rows. Of the optimized table, only the days on which the old or the new rows end are written again; the
+    materialized table has no partitions and is copied anew. A run that stopped after landing has lost the old
+    rows' days, so the next one builds the optimized table whole, as does a delivery with other columns.
+    """
+    rows, landing = _standardized(trips), _landing_of(service, landing_root, namespace)
+    tables, layout = _tables_of(service, namespace), by_dropoff_and_vendor(service, "vendor_id")
+    optimized, values = tables["optimized"], rows.drop("source_file")
+
+    days = None
+    if optimized.exists():
+        if _BEHIND_PROPERTY not in optimized.properties() and optimized.dtypes == values.dtypes:
+            days = layout.partitions_of(rows)
+            files = {*delivered, *map(MonthlyFile.named, group_sizes(rows, "source_file"))}
+            if replaced := sorted(filter(landing.has, files)):
+                days |= layout.partitions_of(landing.read_parquet(replaced, values.schema))
+        optimized.set_property(_BEHIND_PROPERTY, "true")
+
+    landing.require(landing.land_parquet(rows, delivered=delivered))
+    stored = _publish(landing, tables, values.schema)
+    if days is None:
+        optimized.replace(stored, layout)
+    else:
+        optimized.overwrite_partitions(stored.where(one_of(layout.partition_value, days)), emptied=days)
+        optimized.set_property(_BEHIND_PROPERTY, None)
+    return tables
+
+
+def _standardized(trips: DataFrame) -> DataFrame:
+    return normalize_names(rename_columns(trips, SNAKE_CASE_NAMES))
+
+
+def _landing_of(service: str, landing_root: str, namespace: Namespace) -> LandingArea:
+    return LandingArea(namespace.spark, f"{landing_root}/{namespace.name}/{service}_trips")
+
+
+def _tables_of(service: str, namespace: Namespace) -> dict[str, Table]:
+    return {kind: namespace.table(f"{service}_trips_{kind}") for kind in _KINDS}
+
+
+def _publish(landing: LandingArea, tables: dict[str, Table], schema: StructType) -> DataFrame:
+    """Replace the external and the materialized table, and return the latter's rows."""
+    folder = str(landing.root.create_folder())
+    external = tables["external"].replace_with_external(folder, schema, recursiveFileLookup="true")
+    return tables["materialized"].replace(external.read()).read()
