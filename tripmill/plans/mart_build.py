@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -129,15 +129,30 @@ def trips_after(sources: Mapping[str, Table], bound: str, pickups: Interval | No
     return mart.trips_deduped(mart.trips_unioned(green, yellow), sources["payment_type_lookup"].read())
 
 
-def check_mart(payment_types: Table, warehouse: Warehouse, target: str = "prod") -> CheckReport:
-    """Run the declared checks on a target's models as they are stored, and store the results. Nothing is rebuilt."""
+def check_mart(
+    payment_types: Table, warehouse: Warehouse, target: str = "prod", models: Sequence[str] = ()
+) -> CheckReport:
+    """Check a target's models, or only those named, by :func:`check_stored_models`, and store the results."""
     marts = warehouse.namespace(f"{target}_marts")
-    deduped = warehouse.namespace(f"{target}_intermediate").table(mart.trips_deduped.name)
-    tables = [deduped, marts.table("dim_zones"), marts.table("fct_trips")]
-    if missing := [str(table) for table in tables if not table.exists()]:
-        raise JobError(f"not built yet: {', '.join(missing)}")
-    models = {table.name: table.read() for table in tables} | {"payment_type_lookup": payment_types.read()}
-    # The view ranks all records whenever it is read, so it is read once, for the columns that are checked.
-    checked = sorted({check.column for check in MART_CHECKS.checks[deduped.name]})
-    models[deduped.name] = materialized(deduped.read().select(*checked))
-    return MART_CHECKS.run(models, store=marts.table("check_results"))
+    tables = {
+        "payment_type_lookup": payment_types,
+        "trips_deduped": warehouse.namespace(f"{target}_intermediate").table(mart.trips_deduped.name),
+        "dim_zones": marts.table("dim_zones"),
+        "fct_trips": marts.table("fct_trips"),
+    }
+    return check_stored_models(tables, models, store=marts.table("check_results"))
+
+
+def check_stored_models(
+    tables: Mapping[str, Table], models: Sequence[str] = (), store: Table | None = None
+) -> CheckReport:
+    """Run the declared checks of ``models``, by default of all ``tables``, on what is stored. Nothing is rebuilt."""
+    suite = MART_CHECKS.of_models(models or tables)
+    if missing := [name for name in sorted(suite.models_read) if name not in tables or not tables[name].exists()]:
+        raise JobError(f"not built yet: {', '.join(str(tables.get(name, name)) for name in missing)}")
+    rows = {name: tables[name].read() for name in suite.models_read}
+    if "trips_deduped" in suite.checks:
+        # The view ranks all records whenever it is read, so it is read once, for the columns that are checked.
+        checked = sorted({check.column for check in suite.checks["trips_deduped"]})
+        rows["trips_deduped"] = materialized(rows["trips_deduped"].select(*checked))
+    return suite.run(rows, store)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tripmill.errors import ChecksFailedError
 from tripmill.functions.quoting import Value, identifier, literal, one_of
 from tripmill.operators.aggregates import as_rows, summarize
-from tripmill.operators.columns import union_all
+from tripmill.operators.columns import literal_rows, union_all
 from tripmill.operators.filters import filter_not_null
 from tripmill.operators.joins import distinct_keys
+from tripmill.schemas import BOOLEAN, INTEGER, TEXT, declare
 from tripmill.tables.table import Table
 from tripmill.tables.views import ViewModel
 
@@ -27,6 +28,10 @@ log = logging.getLogger(__name__)
 
 Models = Mapping[str, DataFrame]
 
+_COUNTED_RESULTS = declare(
+    model=TEXT, check_name=TEXT, column_name=TEXT, rows_checked=INTEGER, failures=INTEGER, passed=BOOLEAN
+)
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -172,6 +177,16 @@ class Suite:
 
     checks: Mapping[str, Sequence[Check]]
 
+    def of_models(self, names: Iterable[str]) -> Suite:
+        """Only the checks that apply to the named models."""
+        return Suite({name: self.checks[name] for name in names})
+
+    @property
+    def models_read(self) -> set[str]:
+        """The models that are checked, and those in which their values are looked up."""
+        checks = (check for of_model in self.checks.values() for check in of_model)
+        return {*self.checks, *(check.parent for check in checks if isinstance(check, _Relationship))}
+
     def results(self, models: Models) -> DataFrame:
         """One row per check, with the fields of :class:`CheckResult`. A model's row checks share one scan."""
         counts = []
@@ -225,6 +240,12 @@ class CheckReport:
         if not self.passed:
             raise ChecksFailedError(str(self))
 
+    def with_row_counts(self) -> DataFrame:
+        """The results, each with the ``rows_checked`` of its model, which are counted now."""
+        sizes = {name: self.models[name].count() for name in self.suite.checks}
+        rows = [(model, check, column, sizes[model], *verdict) for model, check, column, *verdict in self.results]
+        return literal_rows(next(iter(self.models.values())).sparkSession, rows, _COUNTED_RESULTS)
+
     def violations(self, result: CheckResult) -> DataFrame:
         """The rows or keys behind a result's failures, computed on demand."""
         checks = {(check.name, check.column): check for check in self.suite.checks[result.model]}
