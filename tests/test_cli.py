@@ -55,16 +55,34 @@ def test_from_landed_csv_files_to_a_checked_revenue_report(spark, run, warehouse
     fact = warehouse.namespace("prod_marts").table("fct_trips")
     fact.overwrite_partitions(fact.read().replace(1, 6, "payment_type"))
     assert run("check-mart", "--target", "prod") == 1
+    assert run("check-mart", "--target", "prod", "--models", "dim_zones") == 0
+    assert run("check-mart", "--target", "prod", "--models", "fct_trips") == 1
     assert bag(fact.read(), "payment_type") == {6: 2}
     assert set(shared.glob("step-*")) == steps
 
 
+def test_an_id_that_is_no_whole_number_stops_the_build_before_the_fact(run, warehouse, landing, seeds):
+    # The zone is deliberately corrupted, made up for this test, in the record that loses to its duplicate.
+    lines = [csv_line("green", "2019-01-05 08:00:00", "2019-01-05 09:00:00")]
+    lines += [csv_line("green", "2019-01-05 08:00:00", "2019-01-05 10:00:00", dolocationid="1.5")]
+    deliver(landing, "green_tripdata_2019-01.csv", *lines)
+    deliver(landing, "yellow_tripdata_2019-01.csv")
+    warehouse.namespace("raw").table("fhv_tripdata").create_if_absent(FHV_CSV)
+    assert run("load-seeds", "--seeds", seeds) == run("backfill", "--landing", landing.root, *JANUARY) == 0
+    with pytest.raises(Exception, match=r"column dolocationid: value \[1.5]"):
+        run("build-mart", "--target", "prod")
+    marts = warehouse.namespace("prod_marts")
+    assert not marts.table("fct_trips").exists() and not marts.table("monthly_zone_revenue").exists()
+
+
 def test_a_csv_file_as_an_external_table_and_with_inferred_types(run, warehouse, landing):
-    deliver(landing, "green_tripdata_2019-01.csv", csv_line("green", "2019-01-05 08:00:00", vendorid="2") + ",extra")
+    # The second line is deliberately cut short, made up for this test.
+    lines = csv_line("green", "2019-01-05 08:00:00", vendorid="2") + ",extra", "1,2"
+    deliver(landing, "green_tripdata_2019-01.csv", *lines)
     file = ["--landing", landing.root, "--service", "green", "--month", "2019-01"]
-    assert run("register-csv", *file) == run("load-inferred", *file) == 0
-    for kind, vendor in (("external", "2"), ("inferred", 2)):
-        (row,) = warehouse.namespace("raw").table(f"green_2019_01_{kind}").read().collect()
+    assert run("register-csv", *file) == run("repair-csv", *file) == run("load-inferred", *file, "--table", "own") == 0
+    for name, vendor in (("green_tripdata_2019_01_ext", "2"), ("own", 2)):
+        (row,) = warehouse.namespace("raw").table(name).read().collect()
         assert (len(row), *row[:2]) == (20, vendor, at("2019-01-05 08:00"))
 
 
@@ -104,6 +122,7 @@ def test_a_parquet_month_goes_to_csv_the_warehouse_and_a_database(spark, run, wa
 
     assert run("export-csv", *source, "--service", "green", "--month", "2019-01", "--output", tmp_path) == 0
     assert run("load-warehouse", *source, "--service", "green", *JANUARY, "--landing", tmp_path) == 0
+    assert run("reload-month", *source, "--service", "green", "--month", "2019-01", "--landing", tmp_path) == 0
     assert run("load-database", *source, "--month", "2019-01", "--seeds", seeds, "--url", database.url) == 0
     assert (tmp_path / "green_tripdata_2019-01.csv" / "_SUCCESS").exists()
     assert warehouse.namespace("rides").table("green_trips_optimized").partitions() == {date(2019, 1, 6)}

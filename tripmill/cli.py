@@ -19,19 +19,20 @@ from tripmill.models.derived import TripData
 from tripmill.named_queries import named_queries
 from tripmill.operators.aggregates import summarize
 from tripmill.periods import Interval, as_datetime, month_start
-from tripmill.plans import database_load
+from tripmill.plans import csv_tables, database_load
 from tripmill.plans.fhv_load import load_fhv
 from tripmill.plans.interval_job import IntervalJob
 from tripmill.plans.mart_build import MART_SOURCES, TARGETS, build_mart, check_mart
 from tripmill.plans.monthly_load import MONTHS_PER_STEP, FileOutcome, MonthlyLoad
 from tripmill.plans.seeds import LOOKUP_SEEDS, load_seeds, seed_path
-from tripmill.plans.warehouse_load import load_warehouse
+from tripmill.plans.warehouse_load import load_warehouse, reload_months
+from tripmill.quality.suites import MART_CHECKS
 from tripmill.schemas import ALL_SERVICES, CSV_LAYOUTS, TAXI_SERVICES
 from tripmill.scratch import scratch_scope
 from tripmill.session import build_session, cached
 from tripmill.sources import csv_files, landing_reports
-from tripmill.sources.csv_inference import infer_columns, read_inferred
-from tripmill.sources.csv_lines import UNQUOTED_CSV, parse_by_position, quarantine
+from tripmill.sources.csv_inference import infer_columns
+from tripmill.sources.csv_lines import parse_by_position, quarantine
 from tripmill.sources.jdbc import MAX_BATCH_ROWS, Database
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.monthly import CSV, GZIP_CSV, PARQUET, MonthlyFile, monthly_files
@@ -61,6 +62,8 @@ _OPTIONS = {
     "--extension": {"choices": (CSV, GZIP_CSV), "default": CSV},
     "--step": {"type": int, "default": MONTHS_PER_STEP, "help": "months to merge at once; a stop costs at most these"},
     "--target": {"choices": tuple(TARGETS), "default": "dev"},
+    "--models": {"nargs": "+", "choices": tuple(MART_CHECKS.checks), "default": (), "help": "by default all"},
+    "--table": {"help": "name of the raw table; by default {service}_tripdata_{yyyy}_{MM}_inferred"},
     "--full-refresh": {"action": "store_true", "help": "discard what the incremental tables hold"},
     "--resume": {"action": "store_true", "help": "skip the months that are landed instead of replacing them"},
     "--lookback-days": {"type": int, "default": 0, "help": "also merge trips this far before the latest stored one"},
@@ -131,10 +134,11 @@ def _build_mart(warehouse: Warehouse, args: Arguments) -> None:
     build.checks.raise_if_failed()
 
 
-@_command("check-mart", "--target", "--data")
+@_command("check-mart", "--target", "--data", "--models")
 def _check_mart(warehouse: Warehouse, args: Arguments) -> None:
-    """Check the stored trip mart without building it again."""
-    check_mart(_mart_sources(warehouse, args)["payment_type_lookup"], warehouse, args.target).raise_if_failed()
+    """Check the stored trip mart, or some of its models, without building anything again."""
+    payment_types = _mart_sources(warehouse, args)["payment_type_lookup"]
+    check_mart(payment_types, warehouse, args.target, args.models).raise_if_failed()
 
 
 @_command("run-interval", "--landing", "--seeds", "--start", "--end", "--services", "--full-refresh", "--grain")
@@ -153,6 +157,14 @@ def _load_warehouse(warehouse: Warehouse, args: Arguments) -> None:
     load_warehouse(trips, args.service, args.landing, warehouse.namespace("rides"), args.resume)
 
 
+@_command("reload-month", "--source", "--service", "--month", "--landing")
+def _reload_month(warehouse: Warehouse, args: Arguments) -> None:
+    """Land a corrected monthly Parquet file over the earlier one, and bring the three tables up to date."""
+    files = [MonthlyFile(args.month, args.service, PARQUET)]
+    trips = LandingArea(warehouse.spark, args.source).read_parquet(files)
+    reload_months(trips, args.service, args.landing, warehouse.namespace("rides"), delivered=files)
+
+
 @_command(
     "load-database", "--source", "--month", "--seeds", "--url", "--user", "--trip-table", "--zone-table", "--batch-rows"
 )
@@ -207,19 +219,28 @@ def _infer_columns(warehouse: Warehouse, args: Arguments) -> None:
     _show(infer_columns(_landing(warehouse, args), [file]).orderBy("column_position"))
 
 
-@_command("load-inferred", "--landing", "--service", "--month", "--extension", service={"choices": ALL_SERVICES})
+@_command(
+    "load-inferred", "--landing", "--service", "--month", "--extension", "--table", service={"choices": ALL_SERVICES}
+)
 def _load_inferred(warehouse: Warehouse, args: Arguments) -> None:
-    """Replace the raw table {service}_{yyyy}_{MM}_inferred with a CSV file's rows, in the types that they fit."""
-    rows = read_inferred(_landing(warehouse, args), MonthlyFile(args.month, args.service, args.extension))
-    _table_of_month(warehouse, args, "inferred").replace(rows)
+    """Replace a raw table with a CSV file's rows, in the types that they fit."""
+    file, raw = MonthlyFile(args.month, args.service, args.extension), warehouse.namespace(RAW_NAMESPACE)
+    table = raw.table(args.table) if args.table else csv_tables.table_of_file(raw, file, csv_tables.INFERRED)
+    csv_tables.load_inferred(_landing(warehouse, args), {file: table})
 
 
 @_command("register-csv", "--landing", "--service", "--month", "--extension")
 def _register_csv(warehouse: Warehouse, args: Arguments) -> None:
-    """Show a CSV file in place, in its declared layout, as the raw table {service}_{yyyy}_{MM}_external."""
-    (path,) = _landing(warehouse, args).require([MonthlyFile(args.month, args.service, args.extension)])
-    table = _table_of_month(warehouse, args, "external")
-    table.replace_with_external(path, CSV_LAYOUTS[args.service], "csv", **UNQUOTED_CSV)
+    """Show a CSV file in place, in its declared layout, as the raw table {service}_tripdata_{yyyy}_{MM}_ext."""
+    file = MonthlyFile(args.month, args.service, args.extension)
+    csv_tables.publish_in_place(_landing(warehouse, args), file, warehouse.namespace(RAW_NAMESPACE))
+
+
+@_command("repair-csv", "--landing", "--service", "--month", "--extension")
+def _repair_csv(warehouse: Warehouse, args: Arguments) -> None:
+    """Land a CSV file again without its malformed lines. The earlier delivery is kept in the folder _superseded."""
+    file = MonthlyFile(args.month, args.service, args.extension)
+    csv_tables.remove_malformed_lines(_landing(warehouse, args), [file])
 
 
 @_command("compact", "namespace", "table")
@@ -292,10 +313,6 @@ def _mart_sources(warehouse: Warehouse, args: Arguments) -> dict[str, Table]:
     return {name: raw.table(name) for name in MART_SOURCES}
 
 
-def _table_of_month(warehouse: Warehouse, args: Arguments, kind: str) -> Table:
-    return warehouse.namespace(RAW_NAMESPACE).table(f"{args.service}_{args.month:%Y_%m}_{kind}")
-
-
 def _seed(warehouse: Warehouse, args: Arguments, name: str) -> DataFrame:
     return csv_files.read_csv(warehouse.spark, seed_path(args.seeds, name), LOOKUP_SEEDS[name])
 

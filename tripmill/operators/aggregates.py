@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.quoting import identifier, literal
 from tripmill.functions.times import day_of, within
-from tripmill.operators.columns import without_nan
+from tripmill.operators.columns import literal_rows, union_all, without_nan
 from tripmill.periods import Interval
+from tripmill.schemas import DOUBLE, INTEGER, TEXT, TIME, declare
 
 FIXED_WIDTH_BYTES = 8
 
+# A described value goes, unconverted, into the one of these columns that has its type.
+_VALUE_SLOTS = {"whole": INTEGER, "fraction": DOUBLE, "time": TIME, "text": TEXT}
+
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per combination of ``keys``, or a single row if there are none.
@@ -54,6 +58,46 @@ def profile_table(rows: DataFrame) -> DataFrame:
     )
 
 
+def describe_values(spark: SparkSession, label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: its type, its rows, nulls and distinct values, and the range of its numbers or times.
+
+    Each table's name is in a first column named ``label``. Columns must be ``bigint``, ``double``,
+    ``timestamp_ntz`` or ``string``. Negative zero is zero. All tables share two shuffles, of distinct values.
+    """
+    slots = {slot: kind.simpleString() for slot, kind in _VALUE_SLOTS.items()}
+    columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
+    if others := {kind for _, _, kind in columns} - set(slots.values()):
+        raise ValueError(f"cannot describe values of type {', '.join(sorted(others))}")
+
+    def cell(table: str, name: str, kind: str) -> dict[str, str]:
+        values = {slot: identifier(name) if kind == its else f"CAST(NULL AS {its})" for slot, its in slots.items()}
+        return dict(zip(keys, map(literal, (table, name, kind)))) | values | {"weight": "1L"}
+
+    keys = [label, "column_name", "stored_type"]
+    cells = [
+        rows.selectExpr(as_rows(cell(table, *column) for column in rows.dtypes)) for table, rows in tables.items()
+    ]
+    # One null of no weight per column, so that a table without rows is described too.
+    weightless = literal_rows(
+        spark,
+        [(*column, *[None] * len(slots), 0) for column in columns],
+        declare(**dict.fromkeys(keys, TEXT), **_VALUE_SLOTS, weight=INTEGER),
+    )
+    values = summarize(union_all([weightless, *cells]), [*keys, *slots], copies="sum(weight)")
+    is_null, number = " AND ".join(f"{slot} IS NULL" for slot in slots), "coalesce(DOUBLE(whole), fraction)"
+    return summarize(
+        values,
+        keys,
+        row_count="sum(copies)",
+        null_count=f"sum(IF({is_null}, copies, 0))",
+        distinct_count=f"count_if(NOT ({is_null}))",
+        min_number=f"min({number})",
+        max_number=f"max({number})",
+        min_time="min(time)",
+        max_time="max(time)",
+    )
+
+
 def logical_scan_bytes(rows: DataFrame, time_column: str, day_column: str, wanted_days: Interval) -> DataFrame:
     """The uncompressed bytes per column and day, and those left after pruning to ``wanted_days``.
 

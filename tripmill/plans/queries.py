@@ -10,22 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.errors import JobError, MalformedFileError
 from tripmill.functions.times import month_of
 from tripmill.models.derived import FILES_UP_TO_2019, TripData, files_up_to
-from tripmill.operators.aggregates import summarize
+from tripmill.operators.aggregates import describe_values, summarize
 from tripmill.operators.columns import rename_columns, tag, union_all, union_by_name
 from tripmill.operators.joins import join_lookup
 from tripmill.periods import Interval, month_start
-from tripmill.plans import seeds
+from tripmill.plans import csv_tables, seeds
 from tripmill.plans.database_load import TRIP_TABLE, ZONE_TABLE, load_database
 from tripmill.plans.fhv_load import fhv_load_report, load_fhv
 from tripmill.plans.interval_job import IntervalJob
 from tripmill.plans.mart_build import MART_SOURCES, MartBuild, build_mart, refresh_fact
 from tripmill.plans.monthly_load import MonthlyLoad
 from tripmill.plans.warehouse_load import load_warehouse
-from tripmill.schemas import TAXI_SERVICES
+from tripmill.schemas import SOURCE_TABLES, TAXI_SERVICES
 from tripmill.scratch import materialized
+from tripmill.session import side_by_side
 from tripmill.sources.csv_files import write_csv
 from tripmill.sources.jdbc import Database
 from tripmill.sources.landing import LandingArea
+from tripmill.sources.monthly import MonthlyFile
 from tripmill.tables.catalog import Namespace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,7 +71,8 @@ def revenue_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)
     load = MonthlyLoad(data.land_csv_files(warehouse), warehouse.namespace("raw"))
     load.backfill_files(load.landing.files())
-    loaded = {table.name: table for table in map(load.table, TAXI_SERVICES)}
+    no_for_hire_trips = load.namespace.table("fhv_tripdata").create_if_absent(SOURCE_TABLES["fhv_tripdata"])
+    loaded = {table.name: table for table in (*map(load.table, TAXI_SERVICES), no_for_hire_trips)}
     others = {name: data.register(load.namespace, name) for name in MART_SOURCES if name not in loaded}
     return build_mart(loaded | others, warehouse).model("monthly_zone_revenue").read()
 
@@ -124,6 +127,31 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored type and the values of every column, after loading each CSV file into a table of inferred types."""
+    warehouse = Warehouse.scratch(spark)
+    landing, raw = TripData(spark, data_dir).land_csv_files(warehouse), warehouse.namespace("raw")
+    tables = {file: csv_tables.table_of_file(raw, file, csv_tables.INFERRED) for file in landing.files()}
+    csv_tables.load_inferred(landing, tables)
+    return describe_values(spark, "source_file", {file.name: table.read() for file, table in tables.items()})
+
+
+def csv_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each CSV file's external table shows, before and after the files with malformed lines are repaired."""
+    warehouse = Warehouse.scratch(spark)
+    landing, raw = TripData(spark, data_dir).land_csv_files(warehouse), warehouse.namespace("raw")
+    files = landing.files()
+    side_by_side(spark, lambda file: csv_tables.publish_in_place(landing, file, raw), files)
+
+    def reading(number: int) -> DataFrame:
+        return csv_tables.read_published(raw, files).selectExpr(f"{number}L AS read_number", "*")
+
+    before = reading(1)
+    failed = [MonthlyFile.named(row.source_file) for row in before.where("status = 'failed'").collect()]
+    csv_tables.remove_malformed_lines(landing, failed)
+    return union_all([before, reading(2)]).drop("source_file")
+
+
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green Parquet trips with their pickup zone, both read back from a relational database."""
     data, warehouse = TripData(spark, data_dir), Warehouse.scratch(spark)

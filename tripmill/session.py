@@ -71,13 +71,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item], at_once: int = 8
 ) -> list[Result]:
-    """Run a few independent pieces of work, such as one per table, as concurrent Spark jobs.
+    """Run independent pieces of work, such as one per table, as concurrent Spark jobs, ``at_once`` at a time.
 
     All of them are waited for; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in started]
 

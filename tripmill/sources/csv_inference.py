@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from tripmill.errors import MalformedFileError
 from tripmill.functions.conversion import INTEGER_TEXT, NUMBER_TEXT, matches, parse_timestamp
 from tripmill.functions.quoting import identifier
 from tripmill.operators.aggregates import summarize
@@ -67,8 +68,25 @@ def infer_columns(landing: LandingArea, files: Sequence[MonthlyFile]) -> DataFra
 
 
 def read_inferred(landing: LandingArea, file: MonthlyFile) -> DataFrame:
-    """A file's rows, with the types of :func:`infer_columns` and snake-case names. Missing values are null."""
-    columns = sorted(infer_columns(landing, [file]).collect(), key=lambda column: column.column_position)
+    """A file's rows, with the types of :func:`infer_columns` and snake-case names. Missing values are null.
+
+    Raises :class:`MalformedFileError` if two columns would get the same name.
+    """
+    return read_all_inferred(landing, [file])[file]
+
+
+def read_all_inferred(landing: LandingArea, files: Sequence[MonthlyFile]) -> dict[MonthlyFile, DataFrame]:
+    """As :func:`read_inferred` for each file, with the types of all found in one scan."""
+    columns = {file.name: [] for file in files}
+    for column in sorted(infer_columns(landing, files).collect(), key=lambda column: column.column_position):
+        columns[column.source_file].append(column)
+    return {file: _typed_rows(landing, file, columns[file.name]) for file in files}
+
+
+def _typed_rows(landing: LandingArea, file: MonthlyFile, columns: Sequence[Row]) -> DataFrame:
+    names = [column.column_name for column in columns]
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise MalformedFileError(f"{file.name}: several columns are named {', '.join(repeated)}")
     values = landing.read_lines([file]).selectExpr(f"split(line, ',', {len(columns) + 1}) AS values")
     return values.selectExpr(
         *(

@@ -12,6 +12,7 @@ import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -25,8 +26,8 @@ from tripmill.scratch import materialized
 
 log = logging.getLogger(__name__)
 
-# How Spark's own reader comes closest to these files. It ignores extra values, but shows a bad one as null.
-UNQUOTED_CSV = {"header": "true", "quote": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+# What follows the file's name in the error of a strict read.
+MALFORMED_LINE = "holds a malformed line"
 
 TOO_FEW_VALUES = "too_few_values"
 _BAD_VALUE_REASONS = {TIME: "bad_timestamp", INTEGER: "bad_integer"}
@@ -68,7 +69,7 @@ class ParsedLines:
     carried: Sequence[str]
 
     def saved(self, **derived: str) -> ParsedLines:
-        """Parse once, into the shared folder, with further ``derived`` columns. The result has no :meth:`rejects`."""
+        """Parse once, into the shared folder, with further ``derived`` columns. The lines' text is not kept."""
         added = (f"{expression} AS {identifier(name)}" for name, expression in derived.items())
         values = materialized(self.frame.selectExpr(*self._columns, *added, "_fault"))
         return replace(self, frame=values, carried=[*self.carried, *derived])
@@ -77,6 +78,10 @@ class ParsedLines:
         """One row per well-formed line: the schema's columns, then those that came with the line."""
         return self.frame.where("_fault IS NULL").selectExpr(*self._columns)
 
+    def lines(self) -> DataFrame:
+        """Each well-formed ``line`` as it was written, after the columns that came with it."""
+        return self.frame.where("_fault IS NULL").selectExpr(*map(identifier, self.carried), "line")
+
     def rejects(self) -> DataFrame:
         """One row per malformed line: the ``line``, its ``value_count``, and the first thing wrong with it."""
         reasons = [_BAD_VALUE_REASONS.get(field.dataType, _BAD_NUMBER) for field in self.schema]
@@ -135,8 +140,18 @@ def quarantine(rejects: DataFrame, file_column: str, folder: str) -> None:
 
 def parse_by_position(lines: DataFrame, layout: StructType) -> ParsedLines:
     """Fill ``layout`` from the first values of each ``line``. Further values are ignored."""
-    split = lines.selectExpr("*", f"split(line, ',', {len(layout) + 1}) AS _texts")
-    return _parse(split.selectExpr("*", f"size(_texts) < {len(layout)} AS _short"), layout, lines.columns)
+    return _parse(_extended(lines, _splitting(layout)), layout, lines.columns)
+
+
+def select_strictly(lines: str, layout: StructType, filename: str) -> str:
+    """As :func:`parse_by_position`, from and to a ``SELECT``. A malformed line fails every query of the result."""
+    steps = [*_splitting(layout), *_typing(layout)]
+    parsed = reduce(lambda inner, added: f"SELECT *, {', '.join(added)} FROM ({inner})", steps, lines)
+    faults = ", ".join(map(literal, ["too few values", *(f"a bad {name}" for name in layout.names)]))
+    message = f"concat({literal(f'{filename} {MALFORMED_LINE}, with ')}, elt(_fault + 2, {faults}))"
+    # The row leaves a generator whole, so no filter or choice of columns can skip a line before it is judged.
+    row = f"IF(_fault IS NULL, struct({', '.join(map(identifier, layout.names))}), raise_error({message}))"
+    return f"SELECT inline(array({row})) FROM ({parsed})"
 
 
 def parse_by_header(lines: DataFrame, schema: StructType, headers: Mapping[str, Sequence[str]]) -> ParsedLines:
@@ -163,7 +178,20 @@ def parse_by_header(lines: DataFrame, schema: StructType, headers: Mapping[str,
 
 
 def _parse(lines: DataFrame, schema: StructType, own_columns: Sequence[str]) -> ParsedLines:
-    """Type and judge lines that have their values, in schema order, in the array ``_texts``."""
+    return ParsedLines(_extended(lines, _typing(schema)), schema, [name for name in own_columns if name != "line"])
+
+
+def _extended(rows: DataFrame, steps: Iterable[Sequence[str]]) -> DataFrame:
+    return reduce(lambda inner, added: inner.selectExpr("*", *added), steps, rows)
+
+
+def _splitting(layout: StructType) -> list[list[str]]:
+    """The columns to add, step by step, to cut a ``line`` into the ``_texts`` of a layout."""
+    return [[f"split(line, ',', {len(layout) + 1}) AS _texts"], [f"size(_texts) < {len(layout)} AS _short"]]
+
+
+def _typing(schema: StructType) -> list[list[str]]:
+    """The columns to add, step by step, to type and judge the values that ``_texts`` holds in schema order."""
     texts = [f"_text_{index}" for index in range(len(schema))]
     typed = [
         f"{parse_value(text, field.dataType.simpleString())} AS {identifier(field.name)}"
@@ -176,9 +204,8 @@ def _parse(lines: DataFrame, schema: StructType, own_columns: Sequence[str]) ->
     )
     # The verdict passes through a generator, which filters cannot be pushed below. Otherwise a
     # filter on it would be rewritten to split and parse the line anew for every value.
-    parsed = (
-        lines.selectExpr("*", *(f"get(_texts, {index}) AS {text}" for index, text in enumerate(texts)))
-        .selectExpr("*", *typed)
-        .selectExpr("*", f"explode(array(CASE WHEN _short THEN -1 {bad_values} END)) AS _fault")
-    )
-    return ParsedLines(parsed, schema, [name for name in own_columns if name != "line"])
+    return [
+        [f"get(_texts, {index}) AS {text}" for index, text in enumerate(texts)],
+        typed,
+        [f"explode(array(CASE WHEN _short THEN -1 {bad_values} END)) AS _fault"],
+    ]
