@@ -20,7 +20,7 @@ SOUND = csv_line("green", PICKUP, total_amount=5)
 
 
 def test_an_external_table_shows_whatever_is_landed_now(landing, namespace):
-    deliver(landing, JANUARY.name, SOUND + ",extra", "", "  ", header="﻿" + csv_header("green"))
+    deliver(landing, JANUARY.name, SOUND + ",extra", "", "  ", header="\ufeff" + csv_header("green"))
     table = publish_in_place(landing, JANUARY, namespace)
     assert table.name == "green_tripdata_2019_01_ext"
     assert table.dtypes == [(field.name, field.dataType.simpleString()) for field in CSV_LAYOUTS["green"]]
