@@ -52,8 +52,21 @@ def test_losses_of_odd_documents(spark, settings, n_examples):
     draw = random.Random(1)
     rows = odd_documents(10_000) + numbered((prose(draw, 80, 60).upper() for _ in range(40)), first_id=100)
     examples = [None, *(prose(draw, 30, 200) for _ in range(n_examples))][:n_examples]
-    counts = Counter(word for text in examples for word in words_of(text))
-    vocabulary = {word for word, count in counts.items() if count >= settings.min_count}
+    assert_exact_losses(spark, rows, examples, settings)
+
+
+@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(order=4, broadcast_grams=50)])
+def test_every_word_that_meets_the_count_has_its_own_token(spark, settings):
+    many, long = " ".join(f"w{number}" for number in range(70_000)), "x" * 300
+    rows = numbered([many, "w7 w8 w9", "w9 w7 w8", f"{long} w1", "corpus only corpus only", "once"])
+    assert_exact_losses(spark, rows, [many, many, f"{long} {long} once"], settings)
+
+
+def assert_exact_losses(spark, rows, examples, settings):
+    vocabulary = set()
+    for texts in (examples, [row[1] for row in rows]):
+        counts = Counter(word for text in texts for word in words_of((text or "").lower()))
+        vocabulary |= {word for word, count in counts.items() if count >= settings.min_count}
     target, background = fitted(examples, vocabulary, settings), fitted([row[1] for row in rows], vocabulary, settings)
 
     scored = score_documents(documents(spark, rows), documents(spark, numbered(examples)), settings)

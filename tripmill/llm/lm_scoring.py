@@ -5,9 +5,9 @@ share their order, their smoothing (interpolated absolute discounting) and one v
 losses can be subtracted token by token. A low score marks text that is like the examples and unlike
 the corpus's average.
 
-The models are a table with a row for every n-gram seen, however rare. Tasks score a bounded number
-of the most frequent n-grams from a broadcast, which also keeps hot keys out of the shuffle, and all
-other n-grams are joined.
+The vocabulary is a table of any size, and the models are a table with a row for every n-gram seen,
+however rare. Tasks look up a bounded number of the most frequent words and n-grams in a broadcast,
+which also keeps hot keys out of the shuffle, and all others are joined.
 
 Nulls, repeated rows, extra columns and empty tables are treated as :mod:`tripmill.llm.corpus` says.
 """
@@ -16,16 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import expand_ranges, small_batches, split_words
+from tripmill.llm.arrays import expand_ranges, flat_bytes, rows_in, small_batches, split_words
 from tripmill.llm.corpus import KEY, Corpus, attach, saved
 from tripmill.llm.frequency import most_frequent
 from tripmill.scratch import release, scratch_scope
@@ -33,31 +33,38 @@ from tripmill.scratch import release, scratch_scope
 MODELS = ("target", "background")
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
-_MAX_WORD_BYTES = 256
 _BATCH_BYTES = 2**23
+_TOKEN_BATCH_BYTES = 2**22
 _MAX_BROADCAST_ROWS = 2**20
+_MAX_BROADCAST_CONTEXTS = 2**16
+_MAX_BROADCAST_WORD_BYTES = 64
+# The n-grams are shuffled one shard after another, so that only one shard's shuffle files are on disk.
+_SHARDS = 3
+_RARE = [f"rare_{shard}" for shard in range(_SHARDS)]
 _LOSSES = [f"{model}_loss" for model in MODELS]
-_PARTIAL_SCORES = "doc LONG, version LONG, tokens LONG, target_loss DOUBLE, background_loss DOUBLE, rare ARRAY<LONG>"
+_PARTIAL_TOKENS = "doc LONG, version LONG, tokens BINARY, rare ARRAY<STRUCT<place: LONG, word: STRING>>"
+_PARTIAL_SCORES = "doc LONG, version LONG, tokens LONG, target_loss DOUBLE, background_loss DOUBLE, " + ", ".join(
+    f"{name} ARRAY<BINARY>" for name in _RARE
+)
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """What the two models have in common.
 
-    The vocabulary is the lower-cased words of at most 256 bytes that the examples hold ``min_count``
-    times or more, or the ``vocabulary_size`` most frequent of them. Every other word is one unknown
-    token. ``broadcast_grams`` bounds the broadcast part of the models and does not affect the result.
+    The vocabulary is all lower-cased words that the examples or the corpus hold ``min_count`` times or
+    more. Every other word is one unknown token. ``broadcast_grams`` bounds the broadcast parts of the
+    vocabulary and of the models, and does not affect the result.
     """
 
     order: int = 2
     discount: float = 0.75
     min_count: int = 2
-    vocabulary_size: int = 32_000
     broadcast_grams: int = 2**20
 
     def __post_init__(self) -> None:
-        if self.order < 1 or (self.vocabulary_size + _FIRST_WORD) ** self.order >= 2**63:
-            raise ValueError("the order must be positive, and an n-gram of this vocabulary must fit 63 bits")
+        if self.order < 1:
+            raise ValueError("the order must be positive")
         if not 0 < self.discount <= 1:
             raise ValueError("the discount must be above 0 and at most 1")
 
@@ -71,11 +78,19 @@ def score_documents(docs: DataFrame, examples: DataFrame, settings: ModelSetting
     corpus = Corpus(docs)
     texts = corpus.rows.select(*KEY, F.make_valid_utf8("text").alias("text"))
     with scratch_scope() as scope:
-        wanted = saved(examples.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")))
-        grams = _Grams(_vocabulary(wanted, settings), settings.order)
-        models = _fit(_count(grams, target=wanted, background=texts), grams, settings.discount)
+        example = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+        wanted = saved(examples.select(*(F.lit(0).cast("long").alias(name) for name in KEY), example))
+        vocabulary = _vocabulary([wanted, texts], settings.min_count)
+        grams = _Grams(vocabulary.count() + _FIRST_WORD, settings.order)
+        frequent = _frequent_words(vocabulary, settings.broadcast_grams)
+        target = _tokenized(wanted, grams, vocabulary, frequent)
         release(wanted)
-        scores = scope.keep(saved(_score(texts, grams, models, settings.broadcast_grams)))
+        background = _tokenized(texts, grams, vocabulary, frequent)
+        release(vocabulary)
+        counts = [_count([target, background], grams, shard) for shard in range(_SHARDS)]
+        release(target)
+        models = _fit(counts, grams, settings.discount)
+        scores = scope.keep(saved(_score(background, grams, models, settings.broadcast_grams)))
     shown = {name: F.col(name) for name in ("n_tokens", *_LOSSES)}
     return corpus.result(corpus.with_findings(scores), **shown, score=F.col("target_loss") - F.col("background_loss"))
 
@@ -88,109 +103,193 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Grams:
-    """Reads texts as n-grams, each a number whose digits in base ``size`` are its tokens."""
+    """Reads texts as tokens below ``size``, each of ``width`` bytes, and as n-grams, each its tokens end to end."""
 
-    vocabulary: pa.Array
+    size: int
     order: int
 
     @property
-    def size(self) -> int:
-        return len(self.vocabulary) + _FIRST_WORD
+    def width(self) -> int:
+        return -(-self.size.bit_length() // 8)
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token of all texts, and the number of tokens of each text."""
-        words, offsets = split_words(pc.utf8_lower(texts))
-        ids = pc.add(pc.index_in(words, self.vocabulary), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+    def look_up(self, frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's ``tokens``, unknown for all but the ``frequent`` words, and those other words as ``rare``."""
+        known_words, known_tokens = frequent.value
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            words, offsets = split_words(pc.utf8_lower(batch["text"]))
+            coded = words.dictionary_encode()
+            ids = known_tokens.take(rows_in(coded.dictionary, known_words)).fill_null(_UNKNOWN)
+            ids = ids.take(coded.indices).to_numpy()
+            missing = np.flatnonzero(ids == _UNKNOWN)
+            bounds = np.searchsorted(missing, offsets).astype(np.int32)
+            places = missing - np.repeat(offsets[:-1], np.diff(bounds))
+            rare = pa.StructArray.from_arrays([pa.array(places), words.take(missing)], ["place", "word"])
+            found = {"tokens": _binary(self._packed(ids), offsets), "rare": pa.ListArray.from_arrays(bounds, rare)}
+            yield pa.record_batch({name: batch[name] for name in KEY} | found)
+
+    def of(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """A row of bytes for the n-gram that ends at each token of all texts, and the number of tokens of each text."""
+        data, offsets = flat_bytes(batch["tokens"])
+        offsets = offsets // self.width
         counts = np.diff(offsets)
         starts = offsets[:-1] + self.order * np.arange(1, len(offsets))
-        tokens = np.full(len(ids) + self.order * len(offsets), _BOUNDARY, np.int64)
-        tokens[expand_ranges(starts, counts)] = ids
+        tokens = np.full((offsets[-1] + self.order * len(offsets), self.width), _BOUNDARY, np.uint8)
+        tokens[expand_ranges(starts, counts)] = data.reshape(-1, self.width)
+        places, ids = (field.to_numpy() for field in batch["joined"].flatten().flatten())
+        tokens[np.repeat(starts, batch["joined"].value_lengths().fill_null(0).to_numpy()) + places] = self._packed(ids)
         ends = expand_ranges(starts, counts + 1)
-        return sum(tokens[ends - back] * self.size**back for back in range(self.order)), counts + 1
+        return np.hstack([tokens.take(ends - back, axis=0) for back in reversed(range(self.order))]), counts + 1
 
-    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", _BATCH_BYTES):
-            yield pa.record_batch(list(np.unique(self.of(batch["text"])[0], return_counts=True)), ["gram", "count"])
+    def count(self, shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "tokens", _TOKEN_BATCH_BYTES):
+            grams, _ = self.of(batch)
+            counts = _binary(grams[_shard_of(grams) == shard]).value_counts()
+            yield pa.record_batch(counts.flatten(), ["gram", "count"])
 
     def score(self, frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document, the summed losses of its ``frequent`` n-grams, and all its others as ``rare``."""
+        """Per document, the summed losses of its ``frequent`` n-grams, and a list of all its others for each shard."""
         known = frequent.value
-        for batch in small_batches(batches, "text", _BATCH_BYTES):
-            grams, tokens = self.of(batch["text"])
-            rows = pc.index_in(grams, known["gram"])
-            starts = np.cumsum(tokens) - tokens
-            losses = {name: np.add.reduceat(known[name].take(rows).fill_null(0).to_numpy(), starts) for name in _LOSSES}
-            is_rare = rows.is_null().to_numpy(zero_copy_only=False)
-            offsets = np.cumsum([0, *np.add.reduceat(is_rare, starts, dtype=np.int32)], dtype=np.int32)
-            rare = pa.ListArray.from_arrays(offsets, grams[is_rare])
-            yield pa.record_batch({name: batch[name] for name in KEY} | {"tokens": tokens, **losses, "rare": rare})
+        for batch in small_batches(batches, "tokens", _TOKEN_BATCH_BYTES):
+            grams, tokens = self.of(batch)
+            rows = pc.index_in(_binary(grams), known["gram"])
+            bounds = np.cumsum([0, *tokens])
+            columns = {name: batch[name] for name in KEY} | {"tokens": tokens}
+            for name in _LOSSES:
+                columns[name] = np.add.reduceat(known[name].take(rows).fill_null(0).to_numpy(), bounds[:-1])
+            is_rare, shards = rows.is_null().to_numpy(zero_copy_only=False), _shard_of(grams)
+            for shard, name in enumerate(_RARE):
+                rare = np.flatnonzero(is_rare & (shards == shard))
+                offsets = np.searchsorted(rare, bounds).astype(np.int32)
+                columns[name] = pa.ListArray.from_arrays(offsets, _binary(grams[rare]))
+            yield pa.record_batch(columns)
+
+    def _packed(self, ids: np.ndarray) -> np.ndarray:
+        return ids.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.width :]
+
+
+def _binary(rows: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """A byte string for each row of a matrix of bytes, or for the rows between each two ``bounds``."""
+    bounds = np.arange(len(rows) + 1) if bounds is None else bounds
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * rows.shape[1]), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _shard_of(grams: np.ndarray) -> np.ndarray:
+    return grams[:, -1] % _SHARDS
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         words, _ = split_words(pc.utf8_lower(batch["text"]))
-        yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+        yield pa.record_batch(words.value_counts().flatten(), ["gram", "count"])
+
 
+def _vocabulary(texts: list[DataFrame], min_count: int) -> DataFrame:
+    """Each ``word`` that either model's texts hold often enough, with its ``count`` and a consecutive ``token``."""
+    counts = _counted([rows.select("text").mapInArrow(_count_words, "gram STRING, count LONG") for rows in texts])
+    words = counts.select(F.col("gram").alias("word"), F.greatest(*MODELS).alias("count"))
+    # These numbers are consecutive within a partition, and stay as they are once saved.
+    numbers = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    common = saved(words.where(F.col("count") >= min_count).withColumns(numbers))
+    parts = common.groupBy("part").agg(F.min("number").alias("least"), F.count("*").alias("words"))
+    before = F.sum("words").over(Window.orderBy("part")) - F.col("words")
+    shifts = parts.select("part", (_FIRST_WORD + before - F.col("least")).alias("shift"))
+    vocabulary = saved(common.join(F.broadcast(shifts), "part").selectExpr("word", "count", "number + shift AS token"))
+    release(common)
+    return vocabulary
 
-def _vocabulary(examples: DataFrame, settings: ModelSettings) -> pa.Array:
-    words = examples.mapInArrow(_count_words, "word STRING, count LONG")
-    counts = words.where(F.octet_length("word") <= _MAX_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
-    common = saved(counts.where(F.col("count") >= settings.min_count))
-    return most_frequent(common, "count", settings.vocabulary_size).toArrow()["word"].combine_chunks().sort()
 
+def _frequent_words(vocabulary: DataFrame, limit: int) -> Broadcast:
+    short = vocabulary.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
+    head = most_frequent(short, "count", limit).select("word", "token").toArrow()
+    return vocabulary.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in head.columns])
 
-def _count(grams: _Grams, **texts: DataFrame) -> DataFrame:
-    """Each ``gram`` with its count in each model's texts."""
-    target, background = (
-        texts[model].select("text").mapInArrow(grams.count, "gram LONG, count LONG").toDF("gram", model)
-        for model in MODELS
-    )
-    return saved(_summed(target.unionByName(background, allowMissingColumns=True).fillna(0), F.col("gram")))
+
+def _tokenized(texts: DataFrame, grams: _Grams, vocabulary: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Each text as the ``tokens`` of its frequent words, and the places and tokens of its other words, ``joined``."""
+    looked_up = texts.mapInArrow(partial(grams.look_up, frequent), _PARTIAL_TOKENS)
+    partly = saved(looked_up.withColumn("row", F.monotonically_increasing_id()))
+    rare = attach(partly.select("row", F.inline("rare")), vocabulary, "word")
+    joined = rare.groupBy("row").agg(F.collect_list(F.struct("place", "token")).alias("joined"))
+    tokens = saved(attach(partly.drop("rare"), joined, "row", "left").drop("row"))
+    release(partly)
+    return tokens
+
+
+def _count(tokens: list[DataFrame], grams: _Grams, shard: int) -> DataFrame:
+    """Each ``gram`` of a shard with its count in each model's texts."""
+    count = partial(grams.count, shard)
+    return saved(_counted([rows.drop(*KEY).mapInArrow(count, "gram BINARY, count LONG") for rows in tokens]))
+
+
+def _counted(partial_counts: list[DataFrame]) -> DataFrame:
+    target, background = (counts.toDF("gram", model) for model, counts in zip(MODELS, partial_counts))
+    return _summed(target.unionByName(background, allowMissingColumns=True).fillna(0), F.col("gram"))
 
 
 def _summed(counts: DataFrame, gram: Column) -> DataFrame:
     return counts.groupBy(gram.alias("gram")).agg(*(F.sum(model).alias(model) for model in MODELS))
 
 
-def _fit(counts: DataFrame, grams: _Grams, discount: float) -> DataFrame:
-    """Each ``gram`` of the corpus with its ``count`` and its loss under both models, built up order by order."""
+def _fit(shards: list[DataFrame], grams: _Grams, discount: float) -> list[DataFrame]:
+    """Per shard, each ``gram`` of the corpus with its ``count`` and both its losses, built up order by order."""
+    counts = reduce(DataFrame.unionByName, shards)
     uniform = (F.lit(1 / grams.size).alias(f"{model}_lower") for model in MODELS)
-    lower = counts.sparkSession.range(1).select(F.col("id").alias("suffix"), *uniform)
+    lower = counts.sparkSession.range(1).select(F.lit(b"").alias("suffix"), *uniform)
     for order in range(1, grams.order):
-        level = _smoothed(_summed(counts, F.col("gram") % grams.size**order), lower, grams.size, order, discount)
+        shorter = saved(_summed(counts, F.substring("gram", -order * grams.width, order * grams.width)))
+        level = _smoothed(shorter, _contexts(shorter, grams, order), lower, grams, order, discount)
         lower = saved(level.selectExpr("gram AS suffix", *(f"{model}_chance AS {model}_lower" for model in MODELS)))
-    level = _smoothed(counts, lower, grams.size, grams.order, discount)
-    losses = (f"-log2({model}_chance) AS {model}_loss" for model in MODELS)
-    models = saved(level.where("background > 0").selectExpr("gram", "background AS count", *losses))
-    release(counts)
+        release(shorter)
+    contexts = _contexts(counts, grams, grams.order)
+    losses = [f"-log2({model}_chance) AS {model}_loss" for model in MODELS]
+    models = []
+    for shard in shards:
+        level = _smoothed(shard.where("background > 0"), contexts, lower, grams, grams.order, discount)
+        models.append(saved(level.selectExpr("gram", "background AS count", *losses)))
+        release(shard)
     return models
 
 
-def _smoothed(counts: DataFrame, lower: DataFrame, size: int, order: int, discount: float) -> DataFrame:
+def _keyed(counts: DataFrame, grams: _Grams, order: int) -> DataFrame:
+    """Add each n-gram without its last token, ``context``, and without its first, ``suffix``."""
+    length = (order - 1) * grams.width
+    context, suffix = (F.substring("gram", start, length) for start in (1, 1 + grams.width))
+    return counts.withColumns({"context": context, "suffix": suffix})
+
+
+def _contexts(counts: DataFrame, grams: _Grams, order: int) -> DataFrame:
+    """How many tokens, and how many different ones, follow each ``context`` in each model's texts."""
+    totals = (F.sum(model).alias(f"{model}_total") for model in MODELS)
+    kinds = (F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in MODELS)
+    return saved(_keyed(counts, grams, order).groupBy("context").agg(*totals, *kinds))
+
+
+def _smoothed(
+    counts: DataFrame, contexts: DataFrame, lower: DataFrame, grams: _Grams, order: int, discount: float
+) -> DataFrame:
     """Add each model's chance of an n-gram's last token. What the discount takes is shared out by the lower order."""
-    suffixes = size ** (order - 1)
-    keyed = counts.selectExpr("*", f"gram div {size} AS context", f"gram % {suffixes} AS suffix")
-    contexts = keyed.groupBy("context").agg(
-        *(F.sum(model).alias(f"{model}_total") for model in MODELS),
-        *(F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in MODELS),
-    )
-    if suffixes <= _MAX_BROADCAST_ROWS:
-        contexts, lower = F.broadcast(contexts), F.broadcast(lower)
 
     def chance(model: str) -> Column:
         backoff = F.col(f"{model}_lower")
         mass = F.greatest(F.col(model) - discount, F.lit(0.0)) + discount * F.col(f"{model}_kinds") * backoff
         return F.coalesce(F.try_divide(mass, F.col(f"{model}_total")), backoff)
 
-    joined = keyed.join(contexts, "context").join(lower, "suffix")
+    joined, few = _keyed(counts, grams, order), grams.size ** (order - 1) <= _MAX_BROADCAST_CONTEXTS
+    for key, details in (("context", contexts), ("suffix", lower)):
+        joined = joined.join(F.broadcast(details), key) if few else attach(joined, details, key)
     return joined.withColumns({f"{model}_chance": chance(model) for model in MODELS})
 
 
-def _score(texts: DataFrame, grams: _Grams, models: DataFrame, broadcast_grams: int) -> DataFrame:
-    head = most_frequent(models, "count", broadcast_grams).drop("count").toArrow().combine_chunks()
-    frequent = texts.sparkSession.sparkContext.broadcast(head)
-    partly = saved(texts.mapInArrow(partial(grams.score, frequent), _PARTIAL_SCORES))
-    rare = attach(partly.select(*KEY, F.explode("rare").alias("gram")), models, "gram").select(*KEY, *_LOSSES)
-    parts = partly.drop("rare").unionByName(rare, allowMissingColumns=True)
+def _score(tokens: DataFrame, grams: _Grams, models: list[DataFrame], broadcast_grams: int) -> DataFrame:
+    head = most_frequent(reduce(DataFrame.unionByName, models), "count", broadcast_grams)
+    frequent = tokens.sparkSession.sparkContext.broadcast(head.drop("count").toArrow().combine_chunks())
+    partly = saved(tokens.mapInArrow(partial(grams.score, frequent), _PARTIAL_SCORES))
+    release(tokens)
+    parts = partly.drop(*_RARE)
+    for name, shard in zip(_RARE, models):
+        rare = attach(partly.select(*KEY, F.explode(name).alias("gram")), shard, "gram")
+        sums = saved(rare.groupBy(*KEY).agg(*(F.sum(loss).alias(loss) for loss in _LOSSES)))
+        parts = parts.unionByName(sums, allowMissingColumns=True)
     means = ((F.sum(loss) / F.sum("tokens")).alias(loss) for loss in _LOSSES)
     return parts.groupBy(*KEY).agg(F.max("tokens").alias("n_tokens"), *means)
