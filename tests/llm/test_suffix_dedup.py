@@ -58,6 +58,16 @@ def test_crowded_anchors_are_searched_again_without_loss(spark, keep_first):
     assert outcome(cleaned) == by_brute_force(rows, 24, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_match_inside_an_exact_copy_does_not_end_its_run(spark, keep_first):
+    draw = random.Random(3)
+    # The texts and their edits are made up for the test.
+    originals = [prose(draw, 150) for _ in range(20)]
+    rows = numbered(text for whole in originals for text in (whole, whole, f"<{whole[-410:-5]}>"))
+    cleaned = remove_repeated_bytes(documents(spark, rows), 400, keep_first)
+    assert outcome(cleaned) == by_brute_force(rows, 400, keep_first)
+
+
 def test_a_match_needs_the_full_length_and_stays_inside_its_document(spark):
     passage = prose(random.Random(1), 100)[:400]
     rows = numbered([f"<{passage}>", f"[{passage[:399]}]", passage[:200], passage[200:], f"é{passage}ü"])

@@ -49,6 +49,14 @@ def span(begin: Column, end: Column) -> Column:
     return F.struct(begin.cast("int").alias("begin"), end.cast("int").alias("end"))
 
 
+def without_nesting(spans: Column) -> Column:
+    """Spans that cover the same positions as ``spans``, and of which none ends before one that begins earlier.
+
+    A position is covered if more spans have begun than ended, so it does not matter which end goes with which begin.
+    """
+    return F.zip_with(F.sort_array(spans["begin"]), F.sort_array(spans["end"]), span)
+
+
 def merge_spans(spans: Column) -> Column:
     """The maximal runs that ``spans`` cover, in order. No span may end before one that begins earlier."""
 

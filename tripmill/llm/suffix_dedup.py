@@ -37,7 +37,7 @@ from tripmill.llm.arrays import (
     whole_groups,
 )
 from tripmill.llm.corpus import KEY, Corpus, attach, saved
-from tripmill.llm.expressions import count_up, covered, gaps, join_bytes, let, merge_spans, span
+from tripmill.llm.expressions import count_up, covered, gaps, join_bytes, let, merge_spans, span, without_nesting
 from tripmill.llm.suffix_array import longest_previous_factors
 from tripmill.scratch import release, scratch_scope
 
@@ -70,7 +70,8 @@ def remove_repeated_bytes(
     search = _Search(min_bytes, max(2 * min_bytes // 3, 1), keep_first, crowded_bytes)
     with scratch_scope() as scope:
         spans = _repeated_spans(corpus.rows.select(*KEY, F.inline(_pieces(content, min_bytes))), search)
-        runs = merge_spans(F.collect_set(span(F.col("begin"), F.col("end"))))
+        # A match may lie inside a segment that goes whole because it has an exact copy.
+        runs = merge_spans(without_nesting(F.collect_set(span(F.col("begin"), F.col("end")))))
         found = scope.keep(saved(spans.groupBy(*KEY).agg(runs.alias("removed"))))
 
     removed = F.coalesce("removed", F.array())
