@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm import presets
-from tripmill.llm.byte_bpe import encode_documents
+from tripmill.llm.byte_bpe import decode_sequences, encode_documents
 from tripmill.llm.corpus import saved
 from tripmill.llm.expressions import has_word
 from tripmill.llm.line_dedup import remove_similar_lines
@@ -53,9 +53,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix."""
-    encoded = encode_documents(docs, presets.multilingual_vocabulary())
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """The token ids of every row of the mix, and a digest of the bytes that they decode to."""
+    vocabulary = presets.multilingual_vocabulary()
+    decoded = decode_sequences(encode_documents(docs, vocabulary), vocabulary)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", digest)
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -65,5 +66,13 @@ def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path):
     assert encoded == Counter(doc_id for doc_id, _, _ in odd_documents(300))
 
 
+def test_the_last_stage_decodes_its_ids_to_the_text(spark, tmp_path):
+    rows = odd_documents(300)
+    folder = write_documents(spark, rows, tmp_path)
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    expected = Counter((doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == expected
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, [], tmp_path)).collect() == []
