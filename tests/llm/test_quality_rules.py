@@ -49,6 +49,20 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark):
     assert len(bag(judged.where("host_rejected"), "host_failure_rate")) == 1
 
 
+def test_symbols_and_repeated_lines_count_against_a_host(spark):
+    draw = random.Random(2)
+    # The junk is made up for the test.
+    endings = {"symbols": "#" * 7, "few symbols": "#" * 6, "lines": "\nmenu" * 5, "few lines": "\nmenu" * 4}
+    rows = [
+        (None, "\n".join(prose(draw, 10) for _ in range(6)) + ending, host)
+        for host, ending in endings.items()
+        for _ in range(20)
+    ]
+    judged = judge_documents(documents(spark, rows))
+    assert judged.where("base_failed").isEmpty()
+    assert bag(judged.where("kept"), "source") == {"few symbols": 20, "few lines": 20}
+
+
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(5, 200, 3000)

@@ -29,6 +29,9 @@ _START_BITS = 31
 class Rules:
     """A document fails below ``min_words``, or if over ``max_repeat_percent`` of its words are in repeated windows.
 
+    A host's failures are those documents, and also the ones with over ``max_symbol_percent`` symbols per
+    hundred words, or in which over ``max_dup_line_percent`` of the lines with a word equal an earlier one.
+
     A host is rejected if its failure rate is above ``max_host_failure_rate`` both before and after
     shrinking, so a corpus that is mostly junk does not condemn its small, clean hosts. The prior counts
     as at least ``min_prior_documents`` documents, however much the hosts differ.
@@ -38,6 +41,8 @@ class Rules:
     max_repeat_percent: int = 50
     max_host_failure_rate: float = 0.5
     min_prior_documents: float = 10.0
+    max_symbol_percent: int = 10
+    max_dup_line_percent: int = 30
 
 
 @dataclass(frozen=True)
@@ -88,10 +93,14 @@ def judge_documents(
     """
     corpus = Corpus(docs)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    many_symbols = 100 * F.col("n_symbols") > rules.max_symbol_percent * F.col("n_words")
+    many_dup_lines = 100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_lines")
     measured = corpus.rows.select("*", F.inline(_measures(F.col("text")))).withColumns(
         {
             "domain": domain_of(corpus.column(host_column).cast("string")),
-            "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
+            "base_failed": base_failed,
+            "any_failed": base_failed | many_symbols | many_dup_lines,
         }
     )
     # Measuring costs far more than writing, and both the hosts' verdicts and the result need it.
@@ -107,7 +116,7 @@ def _host_verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
     hosts = saved(
         measured.where(F.col("domain").isNotNull())
         .groupBy("domain")
-        .agg(F.count("*").alias("documents"), F.count_if("base_failed").alias("failures"))
+        .agg(F.count("*").alias("documents"), F.count_if("any_failed").alias("failures"))
     )
     prior = BetaPrior.fit(hosts, rules.min_prior_documents)
     shrunk = prior.shrink(F.col("failures"), F.col("documents"))
@@ -116,20 +125,21 @@ def _host_verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _measures(text: Column) -> Column:
-    """The :data:`MEASURES` as an array of one struct, so that they share one split of the text."""
+    """The :data:`MEASURES` and ``n_lines`` as an array of one struct, so that they share one split of the text."""
 
-    def of_words(found: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), has_word)
+    def of_parts(found: Column, lines: Column) -> Column:
         measures = {
             "n_words": F.size(found),
             "word_chars": F.length(F.concat_ws("", found)),
             "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
-            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(found),
+            "n_lines": F.size(lines),
         }
-        return F.array(F.struct(*(measures[name].cast("long").alias(name) for name in MEASURES)))
+        return F.array(F.struct(*(value.cast("long").alias(name) for name, value in measures.items())))
 
-    return let(words(text), of_words)
+    filled = F.filter(F.split(text, "\n"), has_word)
+    return let(words(text), lambda found: let(filled, lambda lines: of_parts(found, lines)))
 
 
 def _repeat_words(found: Column) -> Column:

@@ -21,11 +21,12 @@ measured AS MATERIALIZED (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
            coalesce(covered, 0) AS n_repeat_words,
-           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+           base_failed OR 100 * n_symbols > 10 * n_words OR 100 * n_dup_lines > 30 * len(lines) AS any_failed
     FROM split LEFT JOIN repeats USING (row_id)
 ),
 hosts AS (
-    SELECT source, count(*)::DOUBLE AS n, avg(base_failed::INT) AS rate
+    SELECT source, count(*)::DOUBLE AS n, avg(any_failed::INT) AS rate
     FROM measured
     WHERE source IS NOT NULL
     GROUP BY source
