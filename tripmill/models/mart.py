@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,10 @@ from tripmill.models.staging import STAGED_COLUMNS, YELLOW_CONSTANTS
 from tripmill.operators.aggregates import exact_mean, summarize
 from tripmill.operators.columns import rename_columns
 from tripmill.operators.joins import JoinKind, join_roles
-from tripmill.operators.ranking import position_in_group
+from tripmill.operators.ranking import dedup_first, position_in_group
+from tripmill.operators.skew import in_key_ranges
 from tripmill.schemas import FACT_TRIPS
+from tripmill.tables.layout import Grain, Layout
 from tripmill.tables.views import Relation, ViewModel
 
 # What stands in for a missing payment code, payment label and zone name.
@@ -97,6 +100,24 @@ def trips_deduped(records: Relation, payment_types: Relation, *, order: Sequence
         WHERE place = 1"""
 
 
+def in_pickup_ranges(records: DataFrame) -> DataFrame:
+    """Staged records, gathered so that each task has one span of pickup times. Records that cannot survive may go.
+
+    This one shuffle serves both the ranking of :func:`trips_deduped` and the writing of the fact by day or
+    month, so the fact's rows, which are over twice as wide, need none.
+    """
+
+    def survivors(crowded: DataFrame) -> DataFrame:
+        return dedup_first(crowded.fillna({"payment_type": UNKNOWN_PAYMENT_CODE}), TRIP_KEY, survivor_order())
+
+    return in_key_ranges(records, TRIP_KEY, survivors)
+
+
+def fact_layout(grain: Grain) -> Layout:
+    """How the fact is stored. Hex ids are half of its bytes, and Snappy cannot shorten them."""
+    return replace(Layout.by_pickup(grain), compression="zstd")
+
+
 def dim_zones(zones: DataFrame) -> DataFrame:
     """The zone dimension: one row per location, values unchanged."""
     renamed = rename_columns(zones, {"locationid": "location_id", "zone_name": "zone"})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,10 @@ MAX_TASK_ROWS = 2_000_000
 MIN_TASK_ROWS = 20_000
 MIN_TASKS = 16
 
+# Few enough rows for a task to sort them in memory, even once they are widened.
+MAX_RANGE_ROWS = 200_000
+_KEY_BUCKETS = 1024
+
 
 def group_sizes(rows: DataFrame, group: str) -> dict[Value, int]:
     """The number of rows per value of an SQL expression that has few values, such as a day or a file name."""
@@ -41,3 +45,20 @@ def gather(rows: DataFrame, column: str, sizes: Mapping[Value, int]) -> DataFram
     )
     salted = rows.selectExpr("*", f"spark_partition_id() % CASE {cases} ELSE 1 END AS _salt")
     return salted.hint("rebalance", name, "_salt").drop("_salt")
+
+
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shuffle into consecutive ranges of ``keys``, of a bounded size. Grouping by the keys then needs no shuffle.
+
+    No range can divide a key, so the rows are first counted by a hash of it. Those of the buckets that
+    stand out go through ``collapse``, which must leave few rows per key.
+    """
+    names = list(map(identifier, keys))
+    bucket = f"pmod(xxhash64({', '.join(names)}), {_KEY_BUCKETS})"
+    sizes = group_sizes(rows, bucket)
+    total = sum(sizes.values())
+    task_rows = min(max(total // MIN_TASKS, MIN_TASK_ROWS), MAX_RANGE_ROWS)
+    if crowded := [group for group, size in sizes.items() if size > task_rows + 2 * total // _KEY_BUCKETS]:
+        is_crowded = one_of(bucket, crowded)
+        rows = rows.where(f"NOT ({is_crowded})").unionByName(collapse(rows.where(is_crowded)))
+    return rows.repartitionByRange(max(ceil(total / task_rows), 1), *names)

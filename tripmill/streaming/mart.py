@@ -41,11 +41,11 @@ def maintain_fact(
         return enforce_contract(mart.fct_trips(mart.trips_deduped(contenders, payment_types), zones), FACT_TRIPS)
 
     def handle(records: DataFrame) -> None:
-        touched = merge(fact, records, mart.TRIP_KEY, best_records)
+        touched = merge(fact, records, mart.TRIP_KEY, best_records, mart.in_pickup_ranges)
         if revenue is not None:
             revenue.overwrite_partitions(mart.monthly_zone_revenue(fact.read_months(touched)))
 
-    fact.create_if_absent(FACT_TRIPS, Layout.by_pickup(grain))
+    fact.create_if_absent(FACT_TRIPS, mart.fact_layout(grain))
     if revenue is not None:
         revenue.create_if_absent(mart.monthly_zone_revenue(fact.read()).schema, _REVENUE_LAYOUT)
     catch_up(mart.trips_unioned(staging.stg_green(green), staging.stg_yellow(yellow)), checkpoint, handle)

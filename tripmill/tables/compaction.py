@@ -27,7 +27,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     partitions = summarize(table.files(), [identifier(column)], files="count(*)", small=small).collect()
     chosen = {partition: names for partition, _, names in partitions if len(names) > 1}
     if merged := {StoredFile(partition, name) for partition, names in chosen.items() for name in names}:
-        table.replace_files(merged, table.read_files(merged).drop("_file"))
+        table.replace_files(merged, table.read_files(merged).drop("_file", "_row"))
     after = group_sizes(table.files(), identifier(column))
     return literal_rows(
         table.spark,

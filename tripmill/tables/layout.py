@@ -28,6 +28,7 @@ class Layout:
 
     Spark prunes only on a stored column, so the day or month is kept in ``partition_column``.
     ``keeps_copies`` marks a table of raw rows, one of which may be repeated any number of times.
+    ``compression`` is the files' codec, by default the session's.
     """
 
     time_column: str
@@ -35,6 +36,7 @@ class Layout:
     grain: Grain = "day"
     cluster_by: tuple[str, ...] = ()
     keeps_copies: bool = False
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if self.grain not in ("day", "month"):
@@ -93,8 +95,11 @@ class Layout:
         """
         if sizes is None:
             sizes = self.sizes_of(rows) if self.keeps_copies else {}
-        placed = rows.selectExpr("*", f"{self.partition_value} AS {identifier(self.partition_column)}")
-        return gather(placed, self.partition_column, sizes)
+        return gather(self.with_partition(rows), self.partition_column, sizes)
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, leaving every row in its task."""
+        return rows.selectExpr("*", f"{self.partition_value} AS {identifier(self.partition_column)}")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Order each task's rows as they are to lie in its files."""

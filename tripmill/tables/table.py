@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -141,7 +141,7 @@ class Table:
         return self.scan().where(layout.among(partitions)).drop(layout.partition_column)
 
     def read_with_files(self, partitions: Iterable[Partition]) -> DataFrame:
-        """As :meth:`read_partitions`, with the fields of each row's :class:`StoredFile` in a struct ``_file``."""
+        """As :meth:`read_partitions`, with each row's :class:`StoredFile`, ``_file``, and index in it, ``_row``."""
         return self._with_files(self.require_layout().among(partitions))
 
     def read_files(self, files: Collection[StoredFile]) -> DataFrame:
@@ -203,12 +203,13 @@ class Table:
         self.layout = None
         return self
 
-    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None, gathered: bool = False) -> None:
         """Add ``rows``, aligned by column name, without any matching. Stored files are not touched.
 
-        For ``sizes``, see :meth:`Layout.distribute`.
+        For ``sizes``, see :meth:`Layout.distribute`. Rows are ``gathered`` if each task already holds those
+        of few partitions. They are then written without a shuffle.
         """
-        self._change(rows, sizes)
+        self._change(None if gathered else rows, sizes, [rows] if gathered else [])
 
     def overwrite_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into, and of those ``emptied``.
@@ -218,9 +219,10 @@ class Table:
         self.require_layout()
         self._change(rows, cleared=emptied, overwrite=True)
 
-    def replace_files(self, files: Collection[StoredFile], rows: DataFrame) -> None:
+    def replace_files(self, files: Collection[StoredFile], rows: DataFrame, gathered: Sequence[DataFrame] = ()) -> None:
         """Take out all rows of ``files`` and add ``rows``, in any partitions. No other file is written again.
 
+        Any ``gathered`` rows (see :meth:`append`) are added in the same change, one DataFrame after another.
         The rows may have been read from this table after :meth:`recover`.
         """
         partitions = {file.partition for file in files}
@@ -229,7 +231,7 @@ class Table:
             for partition in partitions
             for path in (self.location / self._folder_of(partition)).children()
         }
-        self._change(rows, cleared=partitions, kept=neighbours - set(files))
+        self._change(rows, gathered=gathered, cleared=partitions, kept=neighbours - set(files))
 
     def recover(self) -> None:
         """Take up what a stopped run left half done. Call this before reading the table in order to write it."""
@@ -257,10 +259,12 @@ class Table:
     def _with_files(self, condition: str) -> DataFrame:
         column = self.require_layout().partition_column
         file = f"struct({identifier(column)} AS partition, _metadata.file_name AS name) AS _file"
-        return self.scan().where(condition).selectExpr("*", file).drop(column)
+        return self.scan().where(condition).selectExpr("*", file, "_metadata.row_index AS _row").drop(column)
 
     def _create(self, schema: StructType, layout: Layout | None) -> None:
         statement = f"CREATE TABLE {self} ({schema.toNullable().toDDL()}) USING parquet"
+        if layout is not None and layout.compression:
+            statement += f" OPTIONS (compression {literal(layout.compression)})"
         if layout is not None:
             statement += f"""
                 PARTITIONED BY ({identifier(layout.partition_column)} DATE)
@@ -268,27 +272,34 @@ class Table:
         self.spark.sql(statement)
         self.layout = layout
 
-    def _arranged(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+    def _arranged(self, rows: DataFrame, sizes: Sizes | None = None, gathered: bool = False) -> DataFrame:
         """``rows`` as they are to lie in the files. A value that its column cannot hold is an error."""
         rows = self.in_column_order(rows)
         if rows.dtypes != (declared := self.dtypes):
             rows = rows.selectExpr(*(f"CAST({identifier(name)} AS {kind})" for name, kind in declared))
-        return self.layout.cluster(self.layout.distribute(rows, sizes)) if self.layout else rows
+        if (layout := self.layout) is None:
+            return rows
+        return layout.cluster(layout.with_partition(rows) if gathered else layout.distribute(rows, sizes))
 
     def _change(
         self,
-        rows: DataFrame,
+        rows: DataFrame | None,
         sizes: Sizes | None = None,
+        gathered: Sequence[DataFrame] = (),
         cleared: Collection[Partition] = (),
         kept: Collection[StoredFile] = (),
         overwrite: bool = False,
     ) -> None:
-        """Add ``rows`` and empty the partitions ``cleared`` of all but the files ``kept``, as one change."""
+        """In one change, add ``rows`` and ``gathered``, and empty the partitions ``cleared`` of all but ``kept``."""
         self._finish_changes()
         folder = OwnFolder(self.location / PENDING_FOLDER, "change")
         try:
             partition_column = self.layout.partition_column if self.layout else None
-            self._arranged(rows, sizes).write.parquet(str(folder), partitionBy=partition_column)
+            compression = self.layout.compression if self.layout else None
+            parts = [] if rows is None else [self._arranged(rows, sizes)]
+            parts += [self._arranged(part, gathered=True) for part in gathered]
+            for part in parts:
+                part.write.parquet(str(folder), "append", partition_column, compression)
         except Exception:
             folder.remove()
             raise
