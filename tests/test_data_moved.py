@@ -14,6 +14,7 @@ from tripmill.models.derived import TripData
 from tripmill.named_queries import named_queries
 from tripmill.operators import skew
 from tripmill.specs import spec_sql
+from tripmill.streaming.replay import replay
 from tripmill.tables import incremental, positions
 from tripmill.tables.layout import Layout
 
@@ -85,3 +86,13 @@ def test_the_records_of_a_hot_trip_collapse_before_they_are_gathered(spark, tmp_
     gathered, labels = mart.in_pickup_ranges(data.unioned()), data["payment_type_lookup"]
     assert max(bag(gathered, "spark_partition_id()").values()) <= 50
     assert bag(mart.trips_deduped(gathered, labels)) == bag(mart.trips_deduped(data.unioned(), labels))
+
+
+def test_keeping_the_revenue_report_current_shuffles_a_trip_once(shuffles_per_trip, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_REGROUPED_ROWS", 100)
+    assert 1 <= shuffles_per_trip("stream_zone_revenue") < 1.5
+
+
+def test_a_replay_keeps_its_copy_of_the_tables_small(spark, tmp_path):
+    replay([spark.range(30)], "id", (10, 20), str(tmp_path), lambda stream: None)
+    assert codecs(tmp_path) == {"ZSTD"}

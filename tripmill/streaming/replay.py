@@ -31,7 +31,7 @@ def replay(
 
         def hold(index: int) -> None:
             numbered = tables[index].selectExpr("*", f"{delivery} AS delivery")
-            numbered.write.partitionBy("delivery").parquet(str(held / inboxes[index].name))
+            numbered.write.partitionBy("delivery").parquet(str(held / inboxes[index].name), compression="zstd")
 
         side_by_side(spark, hold, range(len(tables)))
         for numbers in ([0, 1], [2]):
