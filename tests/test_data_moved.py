@@ -96,3 +96,7 @@ def test_keeping_the_revenue_report_current_shuffles_a_trip_once(shuffles_per_tr
 def test_a_replay_keeps_its_copy_of_the_tables_small(spark, tmp_path):
     replay([spark.range(30)], "id", (10, 20), str(tmp_path), lambda stream: None)
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_a_lookback_shuffles_again_only_the_trips_of_months_with_a_match(shuffles_per_trip):
+    assert 1 <= shuffles_per_trip("fct_trips_lookback") < 1.5

@@ -104,6 +104,11 @@ class TripData:
         wanted = columns or FACT_TRIPS.names
         return mart.fct_trips(self.deduped(wanted, delivered), self.zones(), wanted)
 
+    def gathered_fact(self, delivered: str = "true") -> DataFrame:
+        """The whole fact with one span of pickup times in each task, ready to be stored. Counts the records now."""
+        trips = mart.trips_deduped(mart.in_pickup_ranges(self.unioned(delivered)), self["payment_type_lookup"])
+        return mart.fct_trips(trips, self.zones())
+
     def zone_totals(self, pickups: Interval | None = None) -> DataFrame:
         """The revenue report with only its total and its trip count, optionally for some months only."""
         fact = self.fact("pickup_zone", "pickup_datetime", "service_type", "total_amount")

@@ -20,7 +20,7 @@ from tripmill.schemas import DECIMAL, FACT_TRIPS, TIME_COLUMNS
 from tripmill.scratch import materialized
 from tripmill.tables.catalog import Warehouse
 from tripmill.tables.incremental import merge_above_mark, merge_bound
-from tripmill.tables.layout import Grain, Layout
+from tripmill.tables.layout import Grain
 from tripmill.tables.table import Table
 
 MART_SOURCES = ("green_tripdata", "yellow_tripdata", "fhv_tripdata", "payment_type_lookup", "taxi_zones")
@@ -30,18 +30,24 @@ TARGETS = {"prod": None, "dev": Interval.of("2019-01-01", "2019-02-01")}
 
 
 def refresh_fact(
-    table: Table, fact: DataFrame, full_refresh: bool = False, lookback: timedelta = timedelta(), grain: Grain = "month"
+    table: Table,
+    fact: DataFrame,
+    full_refresh: bool = False,
+    lookback: timedelta = timedelta(),
+    grain: Grain = "month",
+    gathered: bool = False,
 ) -> Table:
     """Bring the stored fact up to date from ``fact``, which must have the declared schema.
 
     The first run and a full refresh store every trip, in partitions of ``grain``. Later runs merge,
     by ``trip_id``, only the trips picked up after the latest stored pickup less ``lookback``. Without
-    a lookback, late trips and corrections stay out until the next full refresh.
+    a lookback, late trips and corrections stay out until the next full refresh. A fact that is
+    ``gathered``, as one derived from :func:`mart.in_pickup_ranges` is, is not shuffled again for writing.
     """
     enforce_contract(fact, FACT_TRIPS)
     if full_refresh or not table.exists():
-        return table.replace(fact, Layout.by_pickup(grain), FACT_TRIPS)
-    merge_above_mark(table, fact, ["trip_id"], lookback)
+        return table.replace(fact, mart.fact_layout(grain), FACT_TRIPS, gathered=gathered)
+    merge_above_mark(table, fact, ["trip_id"], lookback, gathered)
     return table
 
 

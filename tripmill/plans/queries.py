@@ -204,8 +204,9 @@ def _build_mart(spark: SparkSession, data_dir: str, target: str) -> MartBuild:
 
 def _refresh_fact_twice(spark: SparkSession, data_dir: str, lookback: timedelta) -> DataFrame:
     data = TripData(spark, data_dir)
-    fact = refresh_fact(Namespace.scratch(spark).table("fct_trips"), data.fact(delivered=FILES_UP_TO_2019))
-    return refresh_fact(fact, data.fact(), lookback=lookback).read()
+    fact = Namespace.scratch(spark).table("fct_trips")
+    refresh_fact(fact, data.gathered_fact(FILES_UP_TO_2019), gathered=True)
+    return refresh_fact(fact, data.gathered_fact(), lookback=lookback, gathered=True).read()
 
 
 def _interval_job(data: TripData, months: Interval | None = None) -> IntervalJob:

@@ -166,19 +166,20 @@ class Table:
         layout: Layout | None = None,
         schema: StructType | None = None,
         sizes: Sizes | None = None,
+        gathered: bool = False,
     ) -> Table:
         """Create or replace the table. ``schema`` supplies column order and descriptions, if given.
 
         The new table is built under another name and takes this one only when complete. A failed
-        build leaves the old table as it was, and ``rows`` may be derived from it. For ``sizes``, see
-        :meth:`Layout.distribute`.
+        build leaves the old table as it was, and ``rows`` may be derived from it. For ``sizes`` and
+        ``gathered``, see :meth:`append`.
         """
         self._finish_swaps()
         swap = uuid.uuid4().hex[:8]
         successor = self._sibling(_BUILDING, swap)
         try:
             successor._create(schema or rows.schema, layout)
-            successor._arranged(rows, sizes).write.insertInto(str(successor))
+            successor._arranged(rows, sizes, gathered).write.insertInto(str(successor))
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
             raise
