@@ -100,3 +100,7 @@ def test_a_replay_keeps_its_copy_of_the_tables_small(spark, tmp_path):
 
 def test_a_lookback_shuffles_again_only_the_trips_of_months_with_a_match(shuffles_per_trip):
     assert 1 <= shuffles_per_trip("fct_trips_lookback") < 1.5
+
+
+def test_a_build_shuffles_a_trip_once_for_the_fact_and_three_times_for_the_checks(shuffles_per_trip):
+    assert 1 <= shuffles_per_trip("mart_build") < 4.5

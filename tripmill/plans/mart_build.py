@@ -114,8 +114,8 @@ def build_mart(
     zones = marts.table("dim_zones").replace(mart.dim_zones(sources["taxi_zones"].read()))
     fact = marts.table("fct_trips")
     bound = None if full_refresh or not fact.exists() else merge_bound(fact, lookback)
-    trips = deduped.read() if bound is None else trips_after(sources, bound, pickups)
-    refresh_fact(fact, mart.fct_trips(trips, zones.read()), full_refresh, lookback, grain)
+    trips = _gathered_trips(unioned.read(), sources) if bound is None else trips_after(sources, bound, pickups)
+    refresh_fact(fact, mart.fct_trips(trips, zones.read()), full_refresh, lookback, grain, gathered=True)
     revenue = marts.table("monthly_zone_revenue").replace(mart.monthly_zone_revenue(fact.read()))
     return MartBuild(
         {"staging": [green, yellow, fhv], "intermediate": [unioned, deduped], "marts": [zones, fact, revenue]},
@@ -124,7 +124,7 @@ def build_mart(
 
 
 def trips_after(sources: Mapping[str, Table], bound: str, pickups: Interval | None = None) -> DataFrame:
-    """The deduplicated trips picked up after the SQL ``bound``.
+    """The deduplicated trips picked up after the SQL ``bound``, gathered by pickup time.
 
     The published views hide the raw tables' partitions, so a filter on them would open every one.
     """
@@ -132,7 +132,7 @@ def trips_after(sources: Mapping[str, Table], bound: str, pickups: Interval | No
         model(sources[f"{service}_tripdata"].read_after(TIME_COLUMNS[service][0], bound), pickups=pickups)
         for service, model in (("green", staging.stg_green), ("yellow", staging.stg_yellow))
     )
-    return mart.trips_deduped(mart.trips_unioned(green, yellow), sources["payment_type_lookup"].read())
+    return _gathered_trips(mart.trips_unioned(green, yellow), sources)
 
 
 def check_mart(
@@ -160,5 +160,9 @@ def check_stored_models(
     if "trips_deduped" in suite.checks:
         # The view ranks all records whenever it is read, so it is read once, for the columns that are checked.
         checked = sorted({check.column for check in suite.checks["trips_deduped"]})
-        rows["trips_deduped"] = materialized(rows["trips_deduped"].select(*checked))
+        rows["trips_deduped"] = materialized(rows["trips_deduped"].select(*checked), compression="zstd")
     return suite.run(rows, store)
+
+
+def _gathered_trips(records: DataFrame, sources: Mapping[str, Table]) -> DataFrame:
+    return mart.trips_deduped(mart.in_pickup_ranges(records), sources["payment_type_lookup"].read())
