@@ -104,3 +104,7 @@ def test_a_lookback_shuffles_again_only_the_trips_of_months_with_a_match(shuffle
 
 def test_a_build_shuffles_a_trip_once_for_the_fact_and_three_times_for_the_checks(shuffles_per_trip):
     assert 1 <= shuffles_per_trip("mart_build") < 4.5
+
+
+def test_drift_shuffles_a_trip_once_for_each_fact_and_once_for_each_fingerprint(shuffles_per_trip):
+    assert 1 <= shuffles_per_trip("fact_drift") < 4.25
