@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -10,7 +11,10 @@ import pytest
 
 from tests.llm.samples import documents, numbered, odd_documents, prose, words_of
 from tests.support import assert_same_rows
+from tripmill.llm import lm_scoring
+from tripmill.llm.corpus import saved
 from tripmill.llm.lm_scoring import ModelSettings, score_documents
+from tripmill.session import changed_settings
 
 
 def grams(text, vocabulary, order):
@@ -62,6 +66,29 @@ def test_every_word_that_meets_the_count_has_its_own_token(spark, settings):
     assert_exact_losses(spark, rows, [many, many, f"{long} {long} once"], settings)
 
 
+def test_a_corpus_of_rare_word_pairs_is_scored_with_few_stored_bytes_per_token(spark, monkeypatch):
+    stored = []
+
+    def measured(rows):
+        step = saved(rows)
+        stored.extend(os.path.getsize(path.removeprefix("file://")) for path in step.inputFiles())
+        return step
+
+    monkeypatch.setattr(lm_scoring, "saved", measured)
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(2000)}" for _ in range(2000)) for _ in range(100)]
+    assert_exact_losses(spark, numbered(texts), texts[:20], ModelSettings(broadcast_grams=2000))
+    assert sum(stored) < 12 * 100 * 2000
+
+
+def test_counts_meet_across_chunks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_CHUNK_TOKENS", 500)
+    draw = random.Random(4)
+    texts = [prose(draw, 80, 60) for _ in range(40)] + [f"a{count} b " * count for count in (254, 255, 256)]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_exact_losses(spark, numbered(texts), texts[30:], ModelSettings())
+
+
 def assert_exact_losses(spark, rows, examples, settings):
     vocabulary = set()
     for texts in (examples, [row[1] for row in rows]):
