@@ -1,4 +1,4 @@
-"""How much the fact's writers shuffle and store, on made-up trips."""
+"""How much the fact's writers read, shuffle and store, on made-up trips."""
 
 from __future__ import annotations
 
@@ -36,25 +36,31 @@ def trips_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("trips"), yellow_tripdata=records)
 
 
-@pytest.fixture
-def shuffles_per_trip(spark, trips_dir):
-    """Runs a query, compares it with its SQL, and gives the rows that it shuffled for each trip."""
+def total_of(spark, counter, work):
+    """The sum of one of Spark's counters over the stages that ``work`` runs."""
     context = spark.sparkContext
 
-    def shuffled_by_stage():
+    def by_stage():
         context._jsc.sc().listenerBus().waitUntilEmpty()
         no_quantiles = context._gateway.new_array(context._jvm.double, 0)
         stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
         while stages.hasNext():
             stage = stages.next()
-            yield stage.stageId(), stage.shuffleWriteRecords()
+            yield stage.stageId(), getattr(stage, counter)()
+
+    last = max((stage for stage, _ in by_stage()), default=-1)
+    work()
+    return sum(count for stage, count in by_stage() if stage > last)
+
+
+@pytest.fixture
+def shuffles_per_trip(spark, trips_dir):
+    """Runs a query, compares it with its SQL, and gives the rows that it shuffled for each trip."""
 
     def run(name):
-        last = max((stage for stage, _ in shuffled_by_stage()), default=-1)
         assert_same_rows(named_queries()[name](spark, trips_dir).collect(), run_sql(trips_dir, spec_sql(name))[1])
-        return sum(rows for stage, rows in shuffled_by_stage() if stage > last) / TRIPS
 
-    return run
+    return lambda name: total_of(spark, "shuffleWriteRecords", lambda: run(name)) / TRIPS
 
 
 def codecs(folder):
@@ -78,6 +84,28 @@ def test_rows_are_replaced_by_position_a_few_files_at_a_time(spark, namespace, m
     assert codecs(table.location) == {"ZSTD"}
 
 
+def test_a_corrected_file_is_read_only_for_its_keys_its_matches_and_its_copy(spark, namespace, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_REGROUPED_ROWS", 100)
+    schema, times = "time TIMESTAMP_NTZ, id BIGINT, note STRING", [None, at("2019-01-01")]
+    stored = [(time, number, "old") for time in times for number in [*range(1000), 500, None]]
+    table = namespace.table("trips").replace(frame(spark, schema, *stored), Layout("time", "day"))
+    batch = [(time, number, "new") for time in times for number in (500, None)]
+    rows = frame(spark, schema, *batch)
+    read = total_of(spark, "inputRecords", lambda: incremental.merge_upsert(table, rows, ["time", "id"]))
+    assert bag(table.read()) == Counter([row for row in stored if row[1] not in (500, None)] + batch)
+    assert 1 <= read / len(stored) < 3.5
+
+
+def test_files_are_counted_if_their_positions_do_not_show_how_large_they_are(spark, namespace):
+    rows = spark.range(300).selectExpr("TIMESTAMP_NTZ '2019-01-01 00:00:00' AS time")
+    table = namespace.table("trips").replace(rows, Layout("time", "day"))
+    stored = table.read_with_files(table.partitions())
+    first_row = positions.Positions(table, stored.where("_row = 0"))
+    assert first_row.files_exceed(299) and not first_row.files_exceed(300)
+    assert not positions.Positions(table, stored).files_exceed(300)
+    assert not positions.Positions(table, stored.where("false")).files_exceed(0)
+
+
 def test_the_records_of_a_hot_trip_collapse_before_they_are_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 50)
     records = [trip("yellow", None, payment_type=code or None, tip_amount=-code) for code in range(300)]

stream_fct_trips: stop scanning corrected files only to count them

Symptom: Every batch that corrected a stored trip read the affected files four times, once only to learn whether they are large.
Evidence: On 2.7 million raw trips the query read 15,858,820 rows in 120 stages, and 1,804,841 of those rows went into the counts.
Fix: A merge now tells from the positions of the replaced rows how large their files are at least, and counts only if that leaves the answer open. It decides as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2657 -> 2516 s, shuffle 2.91 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 24.70 -> 18.07 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 11332 -> 11295 s, shuffle 45.18 -> 29.29 GB, spill 13.23 -> 14.92 GB, read 161.68 -> 111.85 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 1040 -> 1409 MB; with hot keys, at 1 GB of input CPU 2268 -> 2093 s, shuffle 2.90 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 25.23 -> 18.40 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -213,7 +213,7 @@ def _matches(table: Table, searched: set[Partition], batch: DataFrame, keys: Seq
 def _replace_rows(table: Table, replaced: Positions, added: DataFrame, gathered: Sequence[DataFrame]) -> None:
     """Write the files of the ``replaced`` rows again without them, and add new rows, as one change."""
     files, neighbours = replaced.files, replaced.neighbours()
-    if files and table.read_files(files).count() > MAX_REGROUPED_ROWS:
+    if replaced.files_exceed(MAX_REGROUPED_ROWS):
         with changed_settings(table.spark, _SMALL_SPLITS):
             table.replace_files(files, added, [*neighbours, *gathered])
     else:

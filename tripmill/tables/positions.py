@@ -30,13 +30,22 @@ class Positions:
         self._table = table
         blocks = ["_file", "_row DIV 64 AS _block"]
         self._masks = materialized(summarize(located, blocks, _mask="bit_or(shiftleft(1L, int(_row % 64)))"))
-        self._counts = {StoredFile(*file): masks for file, masks in self._masks.groupBy("_file").count().collect()}
+        by_file = summarize(self._masks, ["_file"], masks="count(*)", least_rows="max(_block) * 64 + 1").collect()
+        self._counts = {StoredFile(*file): masks for file, masks, _ in by_file}
+        self._least_rows = sum(file.least_rows for file in by_file)
 
     @property
     def files(self) -> set[StoredFile]:
         """The files that hold any of the rows."""
         return set(self._counts)
 
+    def files_exceed(self, rows: int) -> bool:
+        """Whether the files hold more than that many rows in all.
+
+        A file reaches at least to its last position, so they are counted only if that leaves the answer open.
+        """
+        return bool(self.files) and (self._least_rows > rows or self._table.read_files(self.files).count() > rows)
+
     def rows(self) -> list[DataFrame]:
         """The whole rows, with their ``_file`` and ``_row``."""
         return [self._joined(files, "left_semi") for files in self._groups()]
