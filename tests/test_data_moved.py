@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,6 +117,25 @@ def test_the_records_of_a_hot_trip_collapse_before_they_are_gathered(spark, tmp_
     assert bag(mart.trips_deduped(gathered, labels)) == bag(mart.trips_deduped(data.unioned(), labels))
 
 
+def test_quiet_days_stay_whole_and_a_busy_day_is_divided_by_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 200)
+    busy = at("2019-01-10 08:00")
+    records = [trip("yellow", at("2019-01-01") + timedelta(hours=hour)) for hour in range(600)]
+    records += [trip("yellow", pickup) for pickup in (datetime.min, datetime.max)]
+    for pickup, zone, total in product((busy, None), [*range(300), None], (1, 2)):
+        records.append(trip("yellow", pickup, pulocationid=zone, total_amount=total))
+    data = TripData(spark, write_tables(tmp_path, yellow_tripdata=records))
+    gathered, labels = mart.in_pickup_ranges(data.unioned()), data["payment_type_lookup"]
+    tasks_of_day = Counter(day for day, _ in bag(gathered, "date(pickup_datetime)", "spark_partition_id()"))
+    assert {day for day, tasks in tasks_of_day.items() if tasks > 1} == {busy.date(), None}
+    assert max(bag(gathered, "spark_partition_id()").values()) <= 200
+    assert bag(mart.trips_deduped(gathered, labels)) == bag(mart.trips_deduped(data.unioned(), labels))
+
+
+def test_gathering_no_records_gives_an_empty_fact(spark, tmp_path):
+    assert TripData(spark, write_tables(tmp_path)).gathered_fact().collect() == []
+
+
 def test_keeping_the_revenue_report_current_shuffles_a_trip_once(shuffles_per_trip, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_REGROUPED_ROWS", 100)
     assert 1 <= shuffles_per_trip("stream_zone_revenue") < 1.5
@@ -130,6 +150,11 @@ def test_a_lookback_shuffles_again_only_the_trips_of_months_with_a_match(shuffle
     assert 1 <= shuffles_per_trip("fct_trips_lookback") < 1.5
 
 
+def test_a_fact_is_gathered_in_two_passes_over_its_records(spark, trips_dir):
+    read = total_of(spark, "inputRecords", lambda: TripData(spark, trips_dir).gathered_fact().collect())
+    assert 1 <= read / TRIPS < 2.5
+
+
 def test_a_build_shuffles_a_trip_once_for_the_fact_and_three_times_for_the_checks(shuffles_per_trip):
     assert 1 <= shuffles_per_trip("mart_build") < 4.5
 

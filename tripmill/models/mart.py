@@ -15,7 +15,7 @@ from tripmill.operators.aggregates import exact_mean, summarize
 from tripmill.operators.columns import rename_columns
 from tripmill.operators.joins import JoinKind, join_roles
 from tripmill.operators.ranking import dedup_first, position_in_group
-from tripmill.operators.skew import in_key_ranges
+from tripmill.operators.skew import RANGE_COLUMN, in_key_ranges
 from tripmill.schemas import FACT_TRIPS
 from tripmill.tables.layout import Grain, Layout
 from tripmill.tables.views import Relation, ViewModel
@@ -85,15 +85,17 @@ def trips_unioned(green: Relation, yellow: Relation) -> str:
 def trips_deduped(records: Relation, payment_types: Relation, *, order: Sequence[str] | None = None) -> str:
     """The first record of each trip in :func:`survivor_order`, with a stable id and its payment label.
 
-    Ids and labels are added after the shuffle, so that it does not have to carry them.
+    Ids and labels are added after the shuffle, so that it does not have to carry them. Records from
+    :func:`in_pickup_ranges` are ranked within their ranges, which needs no other shuffle.
     """
+    group = [*TRIP_KEY, RANGE_COLUMN] if RANGE_COLUMN in dict(records.dtypes) else TRIP_KEY
     unchanged = [name for name in STAGED_COLUMNS if name not in ("vendor_id", "payment_type")]
     return f"""
         WITH defaulted AS (
             SELECT * EXCEPT (payment_type), coalesce(payment_type, {UNKNOWN_PAYMENT_CODE}) AS payment_type
             FROM {records}
         ),
-        placed AS (SELECT *, {position_in_group(TRIP_KEY, order or survivor_order())} AS place FROM defaulted)
+        placed AS (SELECT *, {position_in_group(group, order or survivor_order())} AS place FROM defaulted)
         SELECT {surrogate_key(TRIP_KEY)} AS trip_id, vendor_id, service_type, {", ".join(unchanged)},
                payment_type, coalesce(description, {literal(UNKNOWN_PAYMENT)}) AS payment_type_description
         FROM placed LEFT JOIN {payment_types} USING (payment_type)

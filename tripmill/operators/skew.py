@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.functions.quoting import Value, identifier, one_of
-from tripmill.operators.aggregates import summarize
+from tripmill.functions.times import day_of
+from tripmill.operators.aggregates import as_rows, summarize
+from tripmill.operators.columns import literal_rows
+from tripmill.schemas import INTEGER, declare
 
 # A writing task gets at most this many rows of one group. A small batch is still spread over some
 # tasks, but none is started for only a few rows.
@@ -20,6 +24,10 @@ MIN_TASKS = 16
 MAX_RANGE_ROWS = 200_000
 _KEY_BUCKETS = 1024
 
+RANGE_COLUMN = "_range"
+# The number of the day under which rows without a time are gathered. It precedes all others.
+_NO_DAY = -(2**32)
+
 
 def group_sizes(rows: DataFrame, group: str) -> dict[Value, int]:
     """The number of rows per value of an SQL expression that has few values, such as a day or a file name."""
@@ -48,17 +56,48 @@ def gather(rows: DataFrame, column: str, sizes: Mapping[Value, int]) -> DataFram
 
 
 def in_key_ranges(rows: DataFrame, keys: Sequence[str], collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Shuffle into consecutive ranges of ``keys``, of a bounded size. Grouping by the keys then needs no shuffle.
+    """Shuffle into ranges of a bounded size: consecutive days of the first key, a time, or a share of a busy day.
+
+    Each row gets the number of its range, which follows from its key, in :data:`RANGE_COLUMN`. Grouping by
+    the keys and that column needs no shuffle. The ranges come from a count of the rows by day, so
+    unlike those of ``repartitionByRange`` they take no further pass for a sample.
 
-    No range can divide a key, so the rows are first counted by a hash of it. Those of the buckets that
+    No range can divide a key, so the same pass counts the rows by a hash of it. Those of the buckets that
     stand out go through ``collapse``, which must leave few rows per key.
     """
     names = list(map(identifier, keys))
-    bucket = f"pmod(xxhash64({', '.join(names)}), {_KEY_BUCKETS})"
-    sizes = group_sizes(rows, bucket)
-    total = sum(sizes.values())
+    key_hash = f"xxhash64({', '.join(names)})"
+    day, bucket = f"coalesce(unix_date({day_of(names[0])}), {_NO_DAY})", f"pmod({key_hash}, {_KEY_BUCKETS})"
+    day_sizes, bucket_sizes = _sizes_by_each(rows, [day, bucket])
+    total = sum(day_sizes.values())
     task_rows = min(max(total // MIN_TASKS, MIN_TASK_ROWS), MAX_RANGE_ROWS)
-    if crowded := [group for group, size in sizes.items() if size > task_rows + 2 * total // _KEY_BUCKETS]:
+    if crowded := [group for group, size in bucket_sizes.items() if size > task_rows + 2 * total // _KEY_BUCKETS]:
         is_crowded = one_of(bucket, crowded)
         rows = rows.where(f"NOT ({is_crowded})").unionByName(collapse(rows.where(is_crowded)))
-    return rows.repartitionByRange(max(ceil(total / task_rows), 1), *names)
+
+    ranges = list(_ranges_of_days(day_sizes, task_rows))
+    calendar = literal_rows(rows.sparkSession, ranges, declare(_day=INTEGER, _first=INTEGER, _shares=INTEGER))
+    numbered = rows.join(F.broadcast(calendar), F.expr(f"{day} = _day"), "left").selectExpr(
+        *map(identifier, rows.columns), f"int(_first + pmod({key_hash}, _shares)) AS {RANGE_COLUMN}"
+    )
+    return numbered.repartitionById(max((first + shares for _, first, shares in ranges), default=1), RANGE_COLUMN)
+
+
+def _sizes_by_each(rows: DataFrame, groups: Sequence[str]) -> list[dict[Value, int]]:
+    """The :func:`group_sizes` for each of several SQL expressions of one type, from one pass."""
+    values = rows.selectExpr(as_rows({"which": str(index), "value": group} for index, group in enumerate(groups)))
+    sizes = [{} for _ in groups]
+    for (which, value), size in group_sizes(values, "struct(which, value)").items():
+        sizes[which][value] = size
+    return sizes
+
+
+def _ranges_of_days(sizes: Mapping[int, int], task_rows: int) -> Iterator[tuple[int, int, int]]:
+    """Each day with its first range and its number of ranges. A day joins those before it if it fits in whole."""
+    ranges = room = 0
+    for day, size in sorted(sizes.items()):
+        shares = ceil(size / task_rows)
+        if size > room:
+            ranges, room = ranges + shares, task_rows
+        room -= size
+        yield day, ranges - shares, shares

@@ -37,7 +37,8 @@ def maintain_fact(
     """
 
     def best_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        contenders = arrived.unionByName(stored.selectExpr(*arrived.columns))
+        # Only records without a stored rival are gathered, and so have a column for their range.
+        contenders = arrived.unionByName(stored, allowMissingColumns=True).selectExpr(*arrived.columns)
         return enforce_contract(mart.fct_trips(mart.trips_deduped(contenders, payment_types), zones), FACT_TRIPS)
 
     def handle(records: DataFrame) -> None:
