@@ -141,6 +141,24 @@ def test_keeping_the_revenue_report_current_shuffles_a_trip_once(shuffles_per_tr
     assert 1 <= shuffles_per_trip("stream_zone_revenue") < 1.5
 
 
+def test_a_merge_combines_each_batch_row_once(spark, namespace):
+    schema, times = "time TIMESTAMP_NTZ, id BIGINT, note STRING", [None, at("2019-01-01")]
+    stored = [(time, number, "old") for time in times for number in (None, 1, 1, 2)]
+    table = namespace.table("trips").replace(frame(spark, schema, *stored), Layout("time", "day"))
+    batch = [(time, *row) for time in times for row in [(None, "changed"), (1, None), (2, "old"), (3, "new")]]
+    combined = spark.sparkContext.accumulator(0)
+
+    def counted(blocks):
+        for block in blocks:
+            combined.add(block.num_rows)
+            yield block
+
+    rows = frame(spark, schema, *batch)
+    incremental.merge(table, rows, ["time", "id"], lambda _, incoming: incoming.mapInArrow(counted, schema))
+    assert bag(table.read()) == Counter(batch)
+    assert combined.value == len(batch)
+
+
 def test_a_replay_keeps_its_copy_of_the_tables_small(spark, tmp_path):
     replay([spark.range(30)], "id", (10, 20), str(tmp_path), lambda stream: None)
     assert codecs(tmp_path) == {"ZSTD"}

stream_zone_revenue: rank a batch's contested trips once

Symptom: Every batch that met stored trips was scanned, joined with them and ranked twice: to find the replaced rows, and again to write their successors.
Evidence: On the small sf0.01 tables the query ran 118 stages, 66 of them scans, and read 169,996 rows from cached batches.
Fix: A merge writes the winners of the matched keys to its scratch folder once, and both comparisons read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2168 -> 2059 s, shuffle 3.01 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 17.91 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 10481 -> 8939 s, shuffle 45.69 -> 29.23 GB, spill 14.49 -> 14.25 GB, read 160.12 -> 109.39 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 1208 -> 1074 MB; with hot keys, at 1 GB of input CPU 2242 -> 1954 s, shuffle 2.99 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 25.50 -> 18.28 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -112,7 +112,8 @@ def merge(
         contenders = incoming.where(can_match_in(contested))
         located = union_all([materialized(rows) for rows in hits.rows()])
         matched = located.drop("_file", "_row")
-        winners = combine(matched, semi_join(contenders, matched, keys))
+        # Two jobs compare the winners with the stored rows. Each would otherwise join and combine the batch anew.
+        winners = materialized(combine(matched, semi_join(contenders, matched, keys)))
         replaced = Positions(table, anti_join(located, winners, matched.columns))
         changed = anti_join(winners, matched, matched.columns)
         near, far = anti_join(contenders, matched, keys), incoming.where(f"NOT {can_match_in(contested)}")
