@@ -168,7 +168,8 @@ def test_a_lookback_shuffles_again_only_the_trips_of_months_with_a_match(shuffle
     assert 1 <= shuffles_per_trip("fct_trips_lookback") < 1.5
 
 
-def test_a_fact_is_gathered_in_two_passes_over_its_records(spark, trips_dir):
+def test_a_fact_is_gathered_in_two_passes_over_its_records(spark, trips_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 3000)
     read = total_of(spark, "inputRecords", lambda: TripData(spark, trips_dir).gathered_fact().collect())
     assert 1 <= read / TRIPS < 2.5
 
